@@ -1,0 +1,31 @@
+"""Uncompressed BMP bytes to pixels."""
+
+import struct
+
+import numpy as np
+
+from classgauge.functions.png import unpack_samples
+
+SIGNATURE = b"BM"
+
+_FILE_HEADER = 14
+_PLAIN, _BIT_FIELDS = 0, 3
+
+
+def decode(content: bytes) -> np.ndarray:
+    """Pixels from 0 to 255, shaped height by width by red, green and blue."""
+    start, header, width, height, _, depth, packing = struct.unpack_from("<IIiiHHI", content, 10)
+    if header < 40 or width <= 0 or packing not in (_PLAIN, _BIT_FIELDS):
+        raise ValueError("this kind of BMP is not supported")
+    stride = (width * depth + 31) // 32 * 4
+    rows = np.frombuffer(content, np.uint8, stride * abs(height), start).reshape(abs(height), stride)
+    if depth <= 8:
+        palette = np.frombuffer(content[_FILE_HEADER + header : start], np.uint8).reshape(-1, 4)
+        pixels = palette[unpack_samples(rows, depth)[:, :width], 2::-1]
+    elif depth == 24:
+        pixels = rows[:, : 3 * width].reshape(-1, width, 3)[..., ::-1]
+    else:
+        usual = {16: (0x7C00, 0x03E0, 0x001F), 32: (0xFF0000, 0x00FF00, 0x0000FF)}[depth]
+        masks = np.array(struct.unpack_from("<III", content, 54) if packing == _BIT_FIELDS else usual)
+        pixels = (rows.view(f"<u{depth // 8}")[:, :width, None] & masks) * 255 / np.maximum(masks, 1)
+    return pixels[::-1] if height > 0 else pixels

@@ -1,0 +1,132 @@
+"""The brightness channel of a Huffman-coded JPEG, after ITU-T T.81.
+
+Colour is not rebuilt. A progressive file's refinement scans, which only add the lowest
+bits of fine detail, are skipped, since pictures are reduced to thumbnails anyway.
+"""
+
+import re
+import struct
+from bisect import bisect_right
+from itertools import accumulate, product
+from math import ceil
+
+import numpy as np
+
+SIGNATURE = b"\xff\xd8"
+
+# Marker codes.
+_SEQUENTIAL, _EXTENDED, _PROGRESSIVE = 0xC0, 0xC1, 0xC2
+_HUFFMAN, _END, _SCAN, _QUANTISER, _RESTART = 0xC4, 0xD9, 0xDA, 0xDB, 0xDD
+
+_ZIGZAG = sorted(product(range(8), repeat=2), key=lambda at: (sum(at), at[0] if sum(at) % 2 else at[1]))
+_WAVES = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) * np.sqrt([[1 / 8]] + [[1 / 4]] * 7)
+_BASIS = np.array([np.outer(_WAVES[down], _WAVES[across]).ravel() for down, across in _ZIGZAG])
+
+
+class _Bits:
+    """Reads codes and numbers from one restart interval."""
+
+    def __init__(self, data: bytes):
+        padded = np.frombuffer(data.replace(b"\xff\x00", b"\xff") + b"\0\0\0", np.uint8).astype(np.int32)
+        self.windows = (padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]).tolist()
+        self.at = 0
+
+    def take(self, count: int) -> int:
+        value = self.windows[self.at >> 3] >> (24 - (self.at & 7) - count) & ((1 << count) - 1)
+        self.at += count
+        return value
+
+    def signed(self, count: int) -> int:
+        value = self.take(count)
+        return value if 2 * value >> count else value + 1 - (1 << count)
+
+    def symbol(self, table: tuple) -> int:
+        ends, lengths, symbols = table
+        place = bisect_right(ends, self.take(16))
+        self.at -= 16 - lengths[place]
+        return symbols[place]
+
+
+class _Decoder:
+    def __init__(self):
+        self.codes, self.quantisers, self.interval = {}, {}, 0
+
+    def read_header(self, marker: int, body: bytes) -> None:
+        if marker in (_SEQUENTIAL, _EXTENDED, _PROGRESSIVE):
+            self.height, self.width = struct.unpack_from(">HH", body, 1)
+            parts = list(struct.iter_unpack("BBB", body[6:]))
+            self.sampling = {part: (factors & 15, factors >> 4) for part, factors, _ in parts}
+            self.luma, _, self.luma_quantiser = parts[0]
+            self.blocks = {}
+        elif marker == _RESTART:
+            self.interval = int.from_bytes(body)
+        while marker == _HUFFMAN and body:
+            lengths = [length for length, count in enumerate(body[1:17], 1) for _ in range(count)]
+            self.codes[body[0]] = list(accumulate(1 << 16 - length for length in lengths)), lengths, body[17:]
+            body = body[17 + len(lengths) :]
+        while marker == _QUANTISER and body:
+            self.quantisers[body[0] & 15] = table = np.frombuffer(body, ">u2" if body[0] >> 4 else "u1", 64, 1)
+            body = body[1 + table.nbytes :]
+
+    def grid(self, down: int, across: int) -> tuple[int, int]:
+        """Rows and columns of blocks at these sampling factors."""
+        most_down, most_across = map(max, zip(*self.sampling.values()))
+        return ceil(self.height * down / most_down / 8), ceil(self.width * across / most_across / 8)
+
+    def read_scan(self, header: bytes, data: bytes) -> None:
+        tables, (first, last, precision) = dict(struct.iter_unpack("BB", header[1:-3])), header[-3:]
+        if self.luma not in tables or precision >> 4:
+            return
+        shapes = {part: self.sampling[part] if len(tables) > 1 else (1, 1) for part in tables}
+        rows, columns = self.grid(1, 1) if len(tables) > 1 else self.grid(*self.sampling[self.luma])
+        intervals = iter(re.split(rb"\xff[\xd0-\xd7]", data))
+        for unit in range(rows * columns):
+            if unit % (self.interval or rows * columns) == 0:
+                bits, levels, empty_blocks = _Bits(next(intervals, b"")), dict.fromkeys(tables, 0), 0
+            for part, (down, across) in shapes.items():
+                for y, x in product(range(down), range(across)):
+                    place = unit // columns * down + y, unit % columns * across + x
+                    block = self.blocks.setdefault(place, [0] * 64) if part == self.luma else [0] * 64
+                    if first == 0:
+                        levels[part] += bits.signed(bits.symbol(self.codes[tables[part] >> 4]))
+                        block[0] = levels[part] << precision
+                    if empty_blocks:
+                        empty_blocks -= 1
+                    elif last:
+                        codes = self.codes[16 | tables[part] & 15]
+                        empty_blocks = _read_details(bits, codes, block, max(first, 1), last, precision)
+
+    def pixels(self) -> np.ndarray:
+        rows, columns = self.grid(*self.sampling[self.luma])
+        blocks = np.array([self.blocks[place] for place in product(range(rows), range(columns))])
+        tiles = (blocks * self.quantisers[self.luma_quantiser] @ _BASIS + 128).reshape(rows, columns, 8, 8)
+        return tiles.swapaxes(1, 2).reshape(8 * rows, 8 * columns, 1)[: self.height, : self.width].clip(0, 255)
+
+
+def _read_details(bits: _Bits, codes: tuple, block: list[int], at: int, last: int, shift: int) -> int:
+    """Fill a block's AC coefficients; return how many following blocks have none."""
+    while at <= last:
+        zeros, size = divmod(bits.symbol(codes), 16)
+        if size:
+            block[at + zeros] = bits.signed(size) << shift
+        elif zeros < 15:
+            return (1 << zeros) - 1 + bits.take(zeros)
+        at += zeros + 1
+    return 0
+
+
+def decode(content: bytes) -> np.ndarray:
+    """Brightness from 0 to 255, shaped height by width by one channel."""
+    next_marker = re.compile(rb"\xff+([^\x00\xd0-\xd7\xff])").search
+    decoder, found = _Decoder(), next_marker(content, len(SIGNATURE))
+    while found and found[1][0] != _END:
+        marker, start = found[1][0], found.end()
+        end = start + int.from_bytes(content[start : start + 2])
+        found = next_marker(content, end)
+        if found and marker == _SCAN:
+            decoder.read_scan(content[start + 2 : end], content[end : found.start()])
+        elif found:
+            decoder.read_header(marker, content[start + 2 : end])
+    if not found:
+        raise ValueError("the picture data ends early")
+    return decoder.pixels()

@@ -1,0 +1,72 @@
+"""PNG bytes to pixels, after ISO/IEC 15948. Transparency is ignored."""
+
+import struct
+import zlib
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
+# Samples per pixel by colour type, and the Adam7 passes as (top, left, row step, column step).
+_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_ADAM7 = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
+_PALETTE_TYPE = 3
+
+
+def _chunks(content: bytes) -> dict[bytes, bytearray]:
+    chunks: dict[bytes, bytearray] = {}
+    at = len(SIGNATURE)
+    while b"IEND" not in chunks:
+        length, kind = struct.unpack_from(">I4s", content, at)
+        chunks.setdefault(kind, bytearray()).extend(content[at + 8 : at + 8 + length])
+        at += length + 12
+    return chunks
+
+
+def _paeth(left: int, up: int, corner: int) -> int:
+    return min(left, up, corner, key=lambda value: abs(left + up - corner - value))
+
+
+def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
+    rows = np.zeros((len(lines) + 1, lines.shape[1] - 1 + step), np.uint8)
+    rows[1:, step:] = lines[:, 1:]
+    for number in np.flatnonzero(lines[:, 0]):
+        kind, above, row = lines[number, 0], rows[number], rows[number + 1]
+        if kind == 1:
+            row[:] = row.reshape(-1, step).cumsum(axis=0, dtype=np.uint8).ravel()
+        elif kind == 2:
+            row += above
+        else:
+            guess = {3: lambda left, up, _: (left + up) // 2, 4: _paeth}[kind]
+            values, ups = row.tolist(), above.tolist()
+            for at in range(step, len(values)):
+                values[at] = (values[at] + guess(values[at - step], ups[at], ups[at - step])) & 255
+            row[:] = values
+    return rows[1:, step:]
+
+
+def unpack_samples(rows: np.ndarray, depth: int) -> np.ndarray:
+    """Rows of bytes as rows of big-endian samples of ``depth`` bits."""
+    if depth == 8:
+        return rows
+    return np.unpackbits(rows, axis=1).reshape(len(rows), -1, depth) @ (1 << np.arange(depth)[::-1])
+
+
+def decode(content: bytes) -> np.ndarray:
+    """Pixels from 0 to 255, shaped height by width by one or three channels."""
+    chunks = _chunks(content)
+    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    channels = _CHANNELS[colour]
+    data = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8)
+    if 8 * len(data) < width * height * channels * max(depth, 1):
+        raise ValueError("the picture data ends early")
+    pixels = np.zeros((height, width, channels), np.uint16)
+    for top, left, down, across in _ADAM7 if interlaced else [(0, 0, 1, 1)]:
+        part = pixels[top::down, left::across]
+        if part.size:
+            lines, data = np.split(data, [len(part) * (1 + (part[0].size * depth + 7) // 8)])
+            rows = _unfilter(lines.reshape(len(part), -1), max(1, channels * depth // 8))
+            part[:] = unpack_samples(rows, depth)[:, : part[0].size].reshape(part.shape)
+    if colour == _PALETTE_TYPE:
+        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[pixels[..., 0]]
+    return pixels[..., : 3 if channels > 2 else 1] * (255 / (2**depth - 1))
