@@ -5,7 +5,9 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
 
 from classgauge.catalogue import all_jobs
 from classgauge.operators.examples import FeatureSource
@@ -54,7 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
         inputs = command.add_argument_group("input")
         for option, meaning in _INPUT_OPTIONS.items():
             inputs.add_argument(_flag(option), metavar="PATH", help=meaning)
-        inputs.add_argument("--thumbnails", type=int, metavar="SIDE", help="take the images' features from their pixels")
+        inputs.add_argument("--thumbnails", type=int, metavar="SIDE", help="use pixels instead of image_features")
+        inputs.add_argument("--pillow", action="store_true", help="make those thumbnails with Pillow")
         options = command.add_argument_group("job options")
         for parameter in _job_parameters(job):
             _add_job_option(options, parameter)
@@ -64,17 +67,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    given = vars(build_parser().parse_args(arguments))
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    features = FeatureSource.pictures(given["thumbnails"]) if given["thumbnails"] else None
+def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run the job that the arguments name, then save and print its result as they ask."""
+    given, job = vars(arguments), arguments.job
+    features = FeatureSource.pictures(arguments.thumbnails, arguments.pillow) if arguments.thumbnails else None
     source = Inputs(**{option: given[option] for option in _INPUT_OPTIONS}, features=features)
-    spark, job = build_session(), given["job"]
     result = job(spark, source, **{parameter.name: given[parameter.name] for parameter in _job_parameters(job)})
-    if given["save"]:
-        result.write.parquet(given["save"])
-        result = spark.read.parquet(given["save"])
-    result.show(given["show"], truncate=False)
+    if arguments.save:
+        result.write.parquet(arguments.save)
+        result = spark.read.parquet(arguments.save)
+    result.show(arguments.show, truncate=False)
+
+
+def main() -> None:
+    arguments = build_parser().parse_args()
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    with build_session() as spark:
+        run(spark, arguments)
 
 
 if __name__ == "__main__":

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from classgauge.functions.vectors import all_between
+
 ANSWER_TYPE = "array<struct<tag_name: string, probability: double>>"
 
 
@@ -16,17 +18,21 @@ def is_usable_entry(entry: Column) -> Column:
     return entry["tag_name"].isNotNull() & is_probability(entry["probability"])
 
 
-def probability_map(entries: Column) -> Column:
-    """Tag to probability, in answer order. A repeated tag keeps its first place and last value."""
-    tags = F.array_distinct(entries["tag_name"])
+def probability_map(answer: Column) -> Column:
+    """An answer's usable entries as a map, in order. A repeated tag keeps its first place and last value.
+
+    Most answers need no cleaning. Array built-ins find that out, and spare them the slower lambdas.
+    """
+    distinct_tags = F.array_except(answer["tag_name"], F.array(F.lit(None)))
+    is_clean = (F.size(distinct_tags) == F.size(answer)) & all_between(answer["probability"], 0.0, 1.0)
 
     def last_value(tag: Column) -> Column:
-        return F.element_at(F.filter(entries, lambda entry: entry["tag_name"] == tag), -1)["probability"]
+        same_tag = F.filter(answer, lambda entry: (entry["tag_name"] == tag) & is_probability(entry["probability"]))
+        return F.element_at(same_tag, -1)["probability"]
 
-    no_repeats = F.size(tags) == F.size(entries)
-    return F.when(no_repeats, F.map_from_entries(entries)).otherwise(
-        F.map_from_arrays(tags, F.transform(tags, last_value))
-    )
+    usable_tags = F.array_distinct(F.filter(answer, is_usable_entry)["tag_name"])
+    cleaned = F.map_from_arrays(usable_tags, F.transform(usable_tags, last_value))
+    return F.when(is_clean, F.map_from_entries(answer)).otherwise(cleaned)
 
 
 def top_probability(probs: Column) -> Column:

@@ -1,8 +1,4 @@
-"""The brightness channel of a Huffman-coded JPEG, after ITU-T T.81.
-
-Colour is not rebuilt. A progressive file's refinement scans, which only add the lowest
-bits of fine detail, are skipped, since pictures are reduced to thumbnails anyway.
-"""
+"""The brightness channel of a sequential or progressive Huffman-coded JPEG, after ITU-T T.81."""
 
 import re
 import struct
@@ -30,6 +26,7 @@ class _Bits:
         padded = np.frombuffer(data.replace(b"\xff\x00", b"\xff") + b"\0\0\0", np.uint8).astype(np.int32)
         self.windows = (padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]).tolist()
         self.at = 0
+        self.ended_blocks = 0
 
     def take(self, count: int) -> int:
         value = self.windows[self.at >> 3] >> (24 - (self.at & 7) - count) & ((1 << count) - 1)
@@ -46,6 +43,16 @@ class _Bits:
         self.at -= 16 - lengths[place]
         return symbols[place]
 
+    def coefficient(self, table: tuple) -> tuple[int, int]:
+        """How many zeros come before the next value, and that value. At a block's end, 64 zeros."""
+        if not self.ended_blocks:
+            zeros, size = divmod(self.symbol(table), 16)
+            if size or zeros == 15:
+                return zeros, self.signed(size)
+            self.ended_blocks = (1 << zeros) + self.take(zeros)
+        self.ended_blocks -= 1
+        return 64, 0
+
 
 class _Decoder:
     def __init__(self):
@@ -75,26 +82,27 @@ class _Decoder:
 
     def read_scan(self, header: bytes, data: bytes) -> None:
         tables, (first, last, precision) = dict(struct.iter_unpack("BB", header[1:-3])), header[-3:]
-        if self.luma not in tables or precision >> 4:
+        if self.luma not in tables:
             return
+        refining, shift = divmod(precision, 16)
+        details = _refine_details if refining else _read_details
         shapes = {part: self.sampling[part] if len(tables) > 1 else (1, 1) for part in tables}
         rows, columns = self.grid(1, 1) if len(tables) > 1 else self.grid(*self.sampling[self.luma])
         intervals = iter(re.split(rb"\xff[\xd0-\xd7]", data))
         for unit in range(rows * columns):
             if unit % (self.interval or rows * columns) == 0:
-                bits, levels, empty_blocks = _Bits(next(intervals, b"")), dict.fromkeys(tables, 0), 0
+                bits, levels = _Bits(next(intervals, b"")), dict.fromkeys(tables, 0)
             for part, (down, across) in shapes.items():
                 for y, x in product(range(down), range(across)):
                     place = unit // columns * down + y, unit % columns * across + x
                     block = self.blocks.setdefault(place, [0] * 64) if part == self.luma else [0] * 64
-                    if first == 0:
+                    if first == 0 and refining:
+                        block[0] |= bits.take(1) << shift
+                    elif first == 0:
                         levels[part] += bits.signed(bits.symbol(self.codes[tables[part] >> 4]))
-                        block[0] = levels[part] << precision
-                    if empty_blocks:
-                        empty_blocks -= 1
-                    elif last:
-                        codes = self.codes[16 | tables[part] & 15]
-                        empty_blocks = _read_details(bits, codes, block, max(first, 1), last, precision)
+                        block[0] = levels[part] << shift
+                    if last:
+                        details(bits, self.codes[16 | tables[part] & 15], block, max(first, 1), last, shift)
 
     def pixels(self) -> np.ndarray:
         rows, columns = self.grid(*self.sampling[self.luma])
@@ -103,16 +111,28 @@ class _Decoder:
         return tiles.swapaxes(1, 2).reshape(8 * rows, 8 * columns, 1)[: self.height, : self.width].clip(0, 255)
 
 
-def _read_details(bits: _Bits, codes: tuple, block: list[int], at: int, last: int, shift: int) -> int:
-    """Fill a block's AC coefficients; return how many following blocks have none."""
+def _read_details(bits: _Bits, codes: tuple, block: list[int], at: int, last: int, shift: int) -> None:
+    """Fill a block's AC coefficients from ``at`` to ``last``."""
     while at <= last:
-        zeros, size = divmod(bits.symbol(codes), 16)
-        if size:
-            block[at + zeros] = bits.signed(size) << shift
-        elif zeros < 15:
-            return (1 << zeros) - 1 + bits.take(zeros)
+        zeros, value = bits.coefficient(codes)
+        if value:
+            block[at + zeros] = value << shift
         at += zeros + 1
-    return 0
+
+
+def _refine_details(bits: _Bits, codes: tuple, block: list[int], at: int, last: int, shift: int) -> None:
+    """Add one more bit to the coefficients that are set, and place new ones among the zeros."""
+    while at <= last:
+        zeros, value = bits.coefficient(codes)
+        while at <= last and (block[at] or zeros):
+            if block[at]:
+                block[at] += (bits.take(1) << shift) * (1 if block[at] > 0 else -1)
+            else:
+                zeros -= 1
+            at += 1
+        if value:
+            block[at] = value << shift
+        at += 1
 
 
 def decode(content: bytes) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Checks on feature vectors, and their passage between Arrow and numpy inside tasks."""
 
 import math
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,19 @@ def is_finite(number: Column) -> Column:
     return number.isNotNull() & (F.abs(number) < math.inf)
 
 
+def all_between(numbers: Column, low: float, high: float) -> Column:
+    """Whether a non-empty array holds only numbers in the closed range: no null and no NaN.
+
+    Unlike ``forall``, these built-ins are compiled. ``array_contains`` is null, not false, if it
+    meets a null.
+    """
+    in_range = (F.array_min(numbers) >= low) & (F.array_max(numbers) <= high)
+    return (in_range & ~F.array_contains(numbers, math.inf)).eqNullSafe(True)
+
+
 def vector_problem(vector: Column, width: int) -> Column:
     """Null for exactly ``width`` finite numbers, else ``no_features`` or ``bad_features``."""
-    usable = (F.size(vector) == width) & F.forall(vector, is_finite)
+    usable = (F.size(vector) == width) & all_between(vector, -sys.float_info.max, sys.float_info.max)
     return F.when(vector.isNull(), "no_features").when(~usable, "bad_features")
 
 

@@ -7,7 +7,7 @@ the gradient and each class's curvature. L-BFGS scaled by that curvature needs a
 
 from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -24,6 +24,8 @@ from classgauge.sources.files import Journal
 _MEMORY = 20
 _MAX_HALVINGS = 40
 _SUFFICIENT_DECREASE = 1e-4
+# An outlier's curvature comes and goes from step to step, so the scaling follows it slowly.
+_CURVATURE_KEPT = 0.8
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,9 @@ class _Point:
     lowest_possible: float
 
     def scaled(self, direction: np.ndarray) -> np.ndarray:
-        return np.linalg.solve(self.curvature, direction[..., None])[..., 0]
+        """Divide by the curvature. Moving all labels alike changes no probability, so that part is removed."""
+        per_label = np.linalg.solve(self.curvature, direction[..., None])[..., 0]
+        return per_label - per_label.mean(axis=0)
 
 
 def _evaluate(examples: DataFrame, labels: list[str], penalty: float, parameters: np.ndarray) -> _Point:
@@ -94,7 +98,8 @@ def _next_point(evaluate: Callable[[np.ndarray], _Point], point: _Point, history
         trial = evaluate(point.parameters + step)
         if trial.objective < point.objective + _SUFFICIENT_DECREASE * np.vdot(step, point.gradient):
             history.append((step, trial.gradient - point.gradient))
-            return trial
+            curvature = _CURVATURE_KEPT * point.curvature + (1 - _CURVATURE_KEPT) * trial.curvature
+            return replace(trial, curvature=curvature, lowest_possible=max(point.lowest_possible, trial.lowest_possible))
         step = step / 2
     raise TrainingError(f"The fit stalled at an objective of {point.objective} before reaching the tolerance.")
 

@@ -17,7 +17,8 @@ from classgauge.operators.ordering import SLICE, running_totals, slice_by_range
 from classgauge.runtime import broadcast_if_small, checkpoint
 
 CURVE = ["model", "label"]
-_POINTS_PER_SLICE = 1 << 16
+_POINTS_PER_SLICE = 2**16
+_LAST_SLICE = 2**31 - 1
 
 
 def one_vs_rest(outcomes: DataFrame) -> DataFrame:
@@ -60,36 +61,46 @@ def class_totals(steps: DataFrame, *aggregates: Column) -> DataFrame:
     return totals.where(F.col("listed") > 0).withColumn("negatives", everyone - F.col("positives"))
 
 
+def _end_steps(steps: DataFrame) -> DataFrame:
+    """Each class's origin, and its step at probability 0 if any outcome is left for it."""
+    above_zero = F.col("threshold") > 0
+    classes = class_totals(
+        steps,
+        F.sum(F.when(above_zero, F.col("new_tp")).otherwise(0)).alias("tp"),
+        F.sum(F.when(above_zero, F.col("new_fp")).otherwise(0)).alias("fp"),
+    )
+    ends = f"""inline(array(
+        named_struct('threshold', null, 'new_tp', 0, 'new_fp', 0, 'listed', listed, '{SLICE}', -1),
+        named_struct('threshold', 0d, 'new_tp', positives - tp, 'new_fp', negatives - fp, 'listed', 0,
+                     '{SLICE}', {_LAST_SLICE})
+    ))"""
+    return classes.selectExpr(*CURVE, ends).where("listed + new_tp + new_fp > 0")
+
+
 def curve_points(outcomes: DataFrame) -> DataFrame:
     """One point per model, class and distinct probability, by falling ``threshold``.
 
     ``tp`` and ``fp`` count the outcomes at or above the threshold, ``new_tp`` and ``new_fp``
-    those exactly at it. Point 0 is the origin, which even a class without outcomes has.
+    those exactly at it. Point 0 is the origin, which even a class without outcomes has. Every
+    point carries its class's ``listed``, ``positives`` and ``negatives``.
     """
     order = [F.desc("threshold")]
     counted = one_vs_rest(outcomes).groupBy(*CURVE, F.col("probability").alias("threshold")).agg(*side_counts())
-    steps = slice_by_range(counted, CURVE, order)
-    above_zero = F.col("threshold") > 0
-    amounts = {"point_no": F.lit(1), "tp": F.col("new_tp"), "fp": F.col("new_fp")}
-    reached = (F.sum(F.when(above_zero, amount).otherwise(0)).alias(f"last_{name}") for name, amount in amounts.items())
-    classes = broadcast_if_small(class_totals(steps, *reached))
-
-    inner = running_totals(steps.where(above_zero).drop("listed"), CURVE, order, amounts).join(classes, CURVE)
-    origin = classes.withColumns(
-        {"threshold": F.lit(None)} | dict.fromkeys([*amounts, "new_tp", "new_fp"], F.lit(0))
+    steps = slice_by_range(counted, order)
+    all_steps = steps.where("threshold > 0").withColumn("listed", F.lit(0)).unionByName(checkpoint(_end_steps(steps)))
+    amounts = {"position": F.lit(1), "tp": F.col("new_tp"), "fp": F.col("new_fp"), "outcomes": F.col("listed")}
+    return (
+        running_totals(all_steps, CURVE, order, amounts)
+        .where("outcomes_total > 0")
+        .selectExpr(
+            *CURVE,
+            "position - 1 AS point_no",
+            *("threshold", "tp", "fp", "new_tp", "new_fp"),
+            "outcomes_total AS listed",
+            "tp_total AS positives",
+            "fp_total AS negatives",
+        )
     )
-    at_zero = classes.withColumns(
-        {
-            "point_no": F.col("last_point_no") + 1,
-            "threshold": F.lit(0.0),
-            "tp": F.col("positives"),
-            "fp": F.col("negatives"),
-            "new_tp": F.col("positives") - F.col("last_tp"),
-            "new_fp": F.col("negatives") - F.col("last_fp"),
-        }
-    ).where(F.col("new_tp") + F.col("new_fp") > 0)
-    columns = [*CURVE, "point_no", "threshold", "tp", "fp", "new_tp", "new_fp", "listed", "positives", "negatives"]
-    return inner.select(columns).union(origin.select(columns)).union(at_zero.select(columns))
 
 
 def with_rates(points: DataFrame) -> DataFrame:
@@ -102,7 +113,8 @@ def area_under_curves(points: DataFrame) -> DataFrame:
     twice_area = F.sum(F.col("new_fp").cast("double") * (2 * F.col("tp") - F.col("new_tp")))
     twice_pairs = 2.0 * F.col("positives") * F.col("negatives")
     per_class = points.groupBy(*CURVE, "listed", "positives", "negatives")
-    areas = per_class.agg(share_or_nan(twice_area, twice_pairs).alias("auc"))
+    # Beyond 2**53 pairs, rounding could otherwise lift a perfect curve above 1.
+    areas = per_class.agg(share_or_nan(F.least(twice_area, twice_pairs), twice_pairs).alias("auc"))
     return areas.withColumn("macro_auc", F.avg("auc").over(Window.partitionBy("model")))
 
 

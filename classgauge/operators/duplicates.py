@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classgauge.runtime import checkpoint
+from classgauge.runtime import checkpoint, salt_count
 
 # What becomes of an image at upload.
 OK = "OK"
@@ -45,8 +45,7 @@ def _with_group_values(prints: DataFrame, values: Mapping[str, tuple[Callable, C
     Copies are spread over salted subgroups. Only the subgroups' results meet in one task, and
     they join back by digest and salt.
     """
-    salts = 4 * int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = prints.withColumn("salt", F.pmod(F.xxhash64("file_id"), F.lit(salts)))
+    salted = prints.withColumn("salt", F.pmod(F.xxhash64("file_id"), F.lit(salt_count(prints.sparkSession))))
     subgroups = (
         salted.where(F.col("sha256").isNotNull())
         .groupBy("sha256", "salt")

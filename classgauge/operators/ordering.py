@@ -2,7 +2,7 @@
 
 A window partitioned by class sorts each class in a single task. Here the order is first
 cut into *slices*; windows then span one slice of one group, and each slice adds the total
-of the slices before it. A class that holds a third of all rows gets a third of the slices.
+of the slices before it. However large a class is, no window holds more than one slice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,13 +17,15 @@ SLICE = "slice_no"
 Order = Sequence[Column | str]
 
 
-def slice_by_range(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+def slice_by_range(rows: DataFrame, order: Order) -> DataFrame:
     """Add a slice number that never falls along ``order``, with about equally many rows per slice.
 
     Spark samples the range bounds, so two evaluations could cut differently; the checkpoint
-    fixes one cut for every later reader and retry.
+    fixes one cut for every later reader and retry. Sorting here, on the order alone, is cheap
+    and saves the later sort by group more than it costs.
     """
-    return checkpoint(rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_totals(sliced: DataFrame, group: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
@@ -51,7 +53,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, slices: Col
 
     Callers that know how the order is distributed pass ``slices`` and save the range shuffle.
     """
-    sliced = slice_by_range(rows, group, order) if slices is None else rows.withColumn(SLICE, slices)
+    sliced = slice_by_range(rows, order) if slices is None else rows.withColumn(SLICE, slices)
     numbered = running_totals(sliced, group, order, {"position": F.lit(1)})
     return numbered.withColumnRenamed("position_total", "group_size")
 

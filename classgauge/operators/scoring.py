@@ -59,12 +59,8 @@ def read_answers(responses: DataFrame) -> DataFrame:
         .when(F.exists("predictions", answers.is_usable_entry), SCORED)
         .otherwise(EMPTY)
     )
-    return with_prediction(
-        responses.withColumn("status", status)
-        .withColumn("predictions", F.when(is_scored(), F.filter("predictions", answers.is_usable_entry)))
-        .withColumn("probs", answers.probability_map(F.col("predictions")))
-        .drop("predictions")
-    )
+    probs = F.when(is_scored(), answers.probability_map(F.col("predictions")))
+    return with_prediction(responses.withColumn("status", status).withColumn("probs", probs).drop("predictions"))
 
 
 def distinct_answers(responses: DataFrame) -> DataFrame:
@@ -102,7 +98,8 @@ def call_scorer(images: DataFrame, scorer: Scorer, calls_per_second: float | Non
     if calls_per_second is not None:
         if calls_per_second <= 0:
             raise ValueError(f"The call rate must be positive, not {calls_per_second}.")
-        tasks = max(1, min(images.rdd.getNumPartitions(), images.sparkSession.sparkContext.defaultParallelism))
+        cores = images.sparkSession.sparkContext.defaultParallelism
+        tasks = max(1, min(images.rdd.getNumPartitions(), cores, int(calls_per_second)))
         images, pause = images.coalesce(tasks), tasks / calls_per_second
     answer_type = DataType.fromDDL(answers.ANSWER_TYPE)
     arrow_type = to_arrow_type(answer_type)

@@ -3,22 +3,22 @@
 Each class's positives and negatives are each stood in for by a fixed number of evenly
 spaced quantiles. The error is one of rank, so it doesn't matter where probabilities crowd:
 a share read off a sketch is wrong by at most ``1 / (2 * QUANTILES) + 1 / ACCURACY``, which
-is 0.001, and an AUC by at most twice that. Only sketches are shuffled.
+is below 0.001, and an AUC by at most twice that. Only sketches are shuffled.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classgauge.operators.curves import CURVE, class_totals, one_vs_rest, side_counts
 
-QUANTILES = 1000
+# A power of two, so that dividing by it is exact.
+QUANTILES = 1024
 ACCURACY = 2000
 
 
 def sketched_points(outcomes: DataFrame) -> DataFrame:
     """Approximate ``curve_points``: at most ``2 * QUANTILES + 1`` per class, with fractional counts."""
-    midpoints = F.expr(f"array({', '.join(f'{rank!r}d' for rank in ((np.arange(QUANTILES) + 0.5) / QUANTILES).tolist())})")
+    midpoints = F.expr(f"array({', '.join(f'{(rank + 0.5) / QUANTILES}d' for rank in range(QUANTILES))})")
     sides = (
         one_vs_rest(outcomes)
         .groupBy(*CURVE, "positive")

@@ -52,7 +52,7 @@ def upload_history(results: DataFrame) -> DataFrame:
         .groupBy(*group, "batch_id")
         .agg(F.min("uploaded_at").alias("first_at"), *status_counts("failed"))
     )
-    sliced = slice_by_range(batches, group, order)
+    sliced = slice_by_range(batches, order)
     through_label = F.sum("ok").over(Window.partitionBy("project").orderBy("label"))
     label_starts = (
         sliced.groupBy(*group).agg(F.sum("ok").alias("ok")).select(*group, (through_label - F.col("ok")).alias("start"))

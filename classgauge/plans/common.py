@@ -8,13 +8,14 @@ from classgauge.operators.examples import feature_items
 from classgauge.operators.metrics import confusion_counts
 from classgauge.operators.scoring import SCORED, failures, scored
 from classgauge.runtime import checkpoint
-from classgauge.sources.inputs import Source, read_table
+from classgauge.sources.inputs import Source, class_list_is_small, read_table
 from classgauge.sources.store import Workspace
 
 
 def class_names(spark: SparkSession, source: Source) -> DataFrame:
-    """The chosen classes with their display names."""
-    return read_table(spark, source, "class_names")
+    """The chosen classes with their display names, for lookups: broadcast if their files are small."""
+    classes = read_table(spark, source, "class_names")
+    return F.broadcast(classes) if class_list_is_small(spark, source) else classes
 
 
 def all_images(spark: SparkSession, source: Source) -> DataFrame:

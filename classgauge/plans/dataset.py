@@ -39,11 +39,12 @@ def prepare_dataset(
     a folder is skipped with a warning. The report counts what was written.
     """
     workspace = Workspace(spark, output)
-    files, listed = read_table(spark, source, "image_files"), class_names(spark, source)
+    files, listed = read_table(spark, source, "image_files"), read_table(spark, source, "class_names")
+    chosen = classes.in_classes(classes.labelled_images(files), class_names(spark, source))
     audit, images = concurrently(
         spark,
         partial(workspace.write, "class_audit", classes.audit_classes(files, listed)),
-        partial(splits.stratified_split, classes.in_classes(classes.labelled_images(files), listed), ratio, seed),
+        partial(splits.stratified_split, chosen, ratio, seed),
     )
     missing = audit.where(F.col("status") == "missing")
     for row in collect_bounded(missing, "listed classes without a folder"):
@@ -84,7 +85,7 @@ def label_registry(spark: SparkSession, source: Source, output: str | None = Non
 
 def class_folder_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Check the class list against the tree: ready, empty and missing classes, and unlisted folders."""
-    return classes.audit_classes(read_table(spark, source, "image_files"), class_names(spark, source))
+    return classes.audit_classes(read_table(spark, source, "image_files"), read_table(spark, source, "class_names"))
 
 
 def min_support_classes(

@@ -9,6 +9,7 @@ from classgauge.defaults import REPORT_LENGTH
 from classgauge.functions import paths
 from classgauge.operators import confidence, duplicates, errors
 from classgauge.operators.classes import with_display_name, with_pair_names
+from classgauge.operators.lookup import look_up
 from classgauge.operators.metrics import confusion_counts
 from classgauge.plans.common import all_images, class_names, saved_counts
 from classgauge.runtime import broadcast_if_small, checkpoint, concurrently
@@ -54,7 +55,7 @@ def analyze_saved_errors(
 
 def misclassified_images(spark: SparkSession, source: Source) -> DataFrame:
     """List every wrong prediction with its file and readable class names, for a person to look through."""
-    wrong = errors.wrong_predictions(_predictions(spark, source)).join(_paths(spark, source), "file_id", "left")
+    wrong = look_up(errors.wrong_predictions(_predictions(spark, source)), _paths(spark, source), "file_id")
     return with_pair_names(wrong, class_names(spark, source)).select(
         "run", "file_id", "path", "true_label", "predicted_label", "true_name", "predicted_name", "confidence"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 8 * 2**20
 MAX_COLLECTED_ROWS = 200_000
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -72,6 +73,11 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS)
     return fetched
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts to cut a hot key so that it reaches nearly every shuffle partition."""
+    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly per-row work, share a scan among all cores if it has fewer partitions than that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -36,6 +36,11 @@ class Location:
         system, path = self._handles()
         return system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        system, path = self._handles()
+        return system.getContentSummary(path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._matches(pattern))
@@ -44,6 +49,14 @@ class Location:
         """How many names in this folder match a glob pattern."""
         return len(self._matches(pattern))
 
+    def rename_matches(self, pattern: str, name: str) -> None:
+        """Give each matching file, which the caller has just written, this name within its own folder."""
+        system, _ = self._handles()
+        for status in self._matches(pattern):
+            target = status.getPath().getParent().suffix(f"/{name}")
+            if system.exists(target) or not system.rename(status.getPath(), target):
+                raise OSError(f"Could not name {target.toString()}.")
+
     def _matches(self, pattern: str):
         system, path = (Location(self.spark, literal_path(self.path)) / pattern)._handles()
         return system.globStatus(path) or []
@@ -96,14 +109,17 @@ class Journal:
 def read_text_files(spark: SparkSession, root: str, pattern: str, id_column: str) -> DataFrame:
     """One row per UTF-8 file under ``root``: a stable id, ``run``, ``written_at`` and ``body``.
 
-    A file's run is the name of the folder that holds it.
+    A file's run is the name of the folder that holds it, which may also be written ``run=NAME``
+    or ``model=NAME``, as in this library's own output.
     """
     files = spark.read.format("binaryFile").load(
         literal_path(root), pathGlobFilter=pattern, recursiveFileLookup=True
     )
+    folder = F.element_at(F.split("path", "/"), -2)
+    escaped = F.replace(F.regexp_substr(folder, F.lit("(?<=^run=|^model=).*")), F.lit("+"), F.lit("%2B"))
     return files.select(
         F.xxhash64("path").alias(id_column),
-        F.element_at(F.split("path", "/"), -2).alias("run"),
+        F.coalesce(F.try_url_decode(escaped), folder).alias("run"),
         F.col("modificationTime").alias("written_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )

@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 
 from classgauge.functions.answers import ANSWER_TYPE
 from classgauge.operators.examples import FeatureSource
-from classgauge.sources.files import read_text_files
-from classgauge.sources.tree import read_file_tree
+from classgauge.runtime import MAX_BROADCAST_BYTES
+from classgauge.sources.files import Location, read_text_files
+from classgauge.sources.tree import read_class_folders, read_file_tree
 
 SCHEMAS = {
     "class_names": "label string, display_name string",
@@ -35,7 +36,10 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """Where a job's input lies. Each field after ``tables`` takes the place of one table."""
+    """Where a job's input lies. Each field after ``tables`` takes the place of one table.
+
+    Given a ``tree`` but neither ``tables`` nor a ``class_list``, every folder is a chosen class.
+    """
 
     tables: str | None = None  # folder that holds <table name>.parquet
     tree: str | None = None  # class folders with pictures, for image_files
@@ -64,6 +68,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
             return read_file_tree(spark, str(root))
         case "class_names", Inputs(class_list=path) if path:
             return spark.read.csv(str(path), SCHEMAS[name], header=True, escape='"')
+        case "class_names", Inputs(tables=None, tree=root) if root:
+            return read_class_folders(spark, str(root))
         case "prediction_csv_files", Inputs(prediction_csvs=root) if root:
             return read_text_files(spark, str(root), "*.csv", "csv_id")
         case "eval_summaries", Inputs(summaries=root) if root:
@@ -73,6 +79,13 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
 
 
+def class_list_is_small(spark: SparkSession, source: Source) -> bool:
+    """Whether the class list is stored in files small enough to broadcast. No job is run to find out."""
+    inputs = source if isinstance(source, Inputs) else Inputs(source)
+    path = inputs.class_list or (inputs.tables and table_path(source, "class_names"))
+    return bool(path) and Location(spark, path).size() <= MAX_BROADCAST_BYTES
+
+
 def read_features(spark: SparkSession, source: Source) -> FeatureSource:
     """Where jobs that start from the images get their features; by default from ``image_features``."""
     if isinstance(source, Inputs) and source.features:

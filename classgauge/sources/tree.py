@@ -26,6 +26,14 @@ def _open(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", root).rstrip("/"))
 
 
+def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The folders directly under ``root`` as a class list, each named after itself."""
+    system, base = _open(root)
+    entries = system.get_file_info(fs.FileSelector(base))
+    labels = pa.array([entry.base_name for entry in entries if entry.type == fs.FileType.Directory], pa.string())
+    return spark.createDataFrame(pa.table({"label": labels, "display_name": labels}))
+
+
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` in the layout of the ``image_files`` table.
 

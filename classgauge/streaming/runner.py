@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classgauge.runtime import session_settings
+from classgauge.runtime import salt_count, session_settings
 from classgauge.sources.files import Location
 from classgauge.sources.inputs import SCHEMAS, Source, read_table, table_path
 from classgauge.sources.store import Workspace
@@ -14,7 +14,10 @@ MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 4096
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def stream_table(workspace: Workspace, source: Source, name: str, arrival: Sequence[str]) -> DataFrame:
@@ -40,8 +43,7 @@ def first_seen(stream: DataFrame, keys: Sequence[str], spread_by: str) -> DataFr
     Streaming deduplication has no map-side step, so a key with very many rows would flood one
     task. Rows are therefore thinned in salted subgroups first.
     """
-    salts = 2 * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = stream.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted = stream.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salt_count(stream.sparkSession))))
     return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))
 
 
@@ -65,7 +67,7 @@ def run_stream(
             rows.unpersist()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(each_batch).trigger(availableNow=True)
-    with session_settings(spark, {_STATE_PROVIDER: spark.conf.get(_STATE_PROVIDER, None) or _ROCKSDB}):
+    with session_settings(spark, {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK):
         query = writer.start(checkpointLocation=workspace.within("stream_checkpoint").path)
     try:
         query.awaitTermination()

@@ -1,11 +1,12 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from classgauge.runtime import build_session
+from classgauge.runtime import build_session, session_settings
 from classgauge.sources.inputs import SCHEMAS
-from classgauge.sources.store import Workspace
+from classgauge.sources.store import Table, Workspace
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -52,3 +53,32 @@ def empty(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Without merged partitions or automatic broadcasts, small input takes the paths that large input does."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture
+def stopping_at(monkeypatch):
+    """Run a block that is stopped when a table's n-th version has its files written but is not yet recorded."""
+
+    @contextmanager
+    def stop(table_name: str, version: int):
+        write = Table._write
+
+        def write_then_stop(table, rows, folder, *others):
+            written = write(table, rows, folder, *others)
+            if table.root.path.endswith(f"/{table_name}") and folder.startswith(f"version={version:06d}"):
+                raise OSError("stopped by the test")
+            return written
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Table, "_write", write_then_stop)
+            yield
+
+    return stop

@@ -1,6 +1,9 @@
 """Building small input tables and comparing results."""
 
+import io
 import math
+from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -45,7 +48,7 @@ def run_sql(source: str, statement: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet(?)", [str(files)])
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sort_key(value: object) -> tuple:
@@ -77,3 +80,47 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
     for got_row, wanted_row in zip(got, wanted):
         assert _alike(got_row, wanted_row), f"got {got_row}, wanted {wanted_row}"
     assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def share_correct(rows: DataFrame) -> float:
+    """The share of rows that predict their true label."""
+    pairs = tuples(rows, "true_label", "predicted_label")
+    return sum(truth == guess for truth, guess in pairs) / len(pairs)
+
+
+def image_rows(source: str, chosen: bool = True) -> list[dict]:
+    """The images of a folder of tables with their labels, found in plain Python."""
+    listed = {row["label"] for row in read_rows(source, "class_names")}
+    images = []
+    for row in read_rows(source, "image_files"):
+        label, *rest = row["path"].split("/")
+        is_image = label and len(rest) == 1 and rest[0].lower().endswith((".jpg", ".jpeg", ".png", ".bmp"))
+        if is_image and (label in listed or not chosen):
+            images.append(row | {"label": label, "file_name": rest[0]})
+    return images
+
+
+def example_rows(source: str) -> dict[int, tuple[str, list[float]]]:
+    """Label and features of each usable example of a chosen class, found in plain Python."""
+    listed = {row["label"] for row in read_rows(source, "class_names")}
+    return {
+        row["file_id"]: (row["label"], row["features"])
+        for row in read_rows(source, "image_features")
+        if row["label"] in listed
+        and len(row["features"] or []) == 24
+        and all(value is not None and math.isfinite(value) for value in row["features"])
+    }
+
+
+def assert_four_fifths_train(rows: DataFrame, label: str = "label") -> None:
+    """Assert that exactly floor(0.8 * n) rows of each class are on the training side and the rest test."""
+    sides = Counter(tuples(rows, label, "split"))
+    for name, size in Counter(name for name, _ in sides.elements()).items():
+        assert (sides[name, "train"], sides[name, "test"]) == (size * 4 // 5, size - size * 4 // 5), name
