@@ -117,13 +117,15 @@ def accuracy_report(counts: DataFrame) -> DataFrame:
 
 
 def matrix_rows(counts: DataFrame) -> DataFrame:
-    """One row per run and true class, with the map ``cells`` from predicted label to count."""
-    cell = F.when(F.col("predicted_label").isNotNull(), F.struct("predicted_label", "n"))
-    return counts.groupBy("run", "true_label").agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
+    """One row per run and class, with the map ``cells`` from predicted class to count. Other predictions fall out."""
+    classes = counts.select("run", F.col("true_label").alias("predicted_label"), F.lit(True).alias("is_class"))
+    cell = F.when(F.col("is_class"), F.struct("predicted_label", "n"))
+    per_class = counts.join(classes.distinct(), ["run", "predicted_label"], "left").groupBy("run", "true_label")
+    return per_class.agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
 
 
 def dense_matrix(rows: DataFrame) -> DataFrame:
-    """Unfold ``matrix_rows`` into every cell of each run's matrix; predictions of no class fall out."""
+    """Unfold ``matrix_rows`` into every cell of each run's matrix, zeros included."""
     classes = rows.groupBy("run").agg(F.sort_array(F.collect_list("true_label")).alias("classes"))
     return (
         rows.join(classes, "run")

@@ -45,7 +45,8 @@ def running_totals(sliced: DataFrame, group: Sequence[str], order: Order, amount
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {name: F.col(f"carried.{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return sliced.join(offsets, keys).withColumns(totals).drop("carried", SLICE)
+    # A hash join shares the window's shuffle and needs no sort of its own.
+    return sliced.join(offsets.hint("shuffle_hash"), keys).withColumns(totals).drop("carried", SLICE)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, slices: Column | None = None) -> DataFrame:

@@ -1,5 +1,9 @@
 """Cutting images into upload batches, and accounting for what a training service accepted."""
 
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +12,9 @@ from classgauge.operators.duplicates import DUPLICATE, OK
 from classgauge.operators.ordering import number_rows, running_totals, slice_by_range
 from classgauge.runtime import broadcast_if_small
 
+# Takes a label and a batch of (file name, bytes), and answers with one status per file.
+Uploader = Callable[[str, list[tuple[str, bytes | None]]], Sequence[str]]
+
 
 def is_accepted() -> Column:
     """Whether ``status`` says that the service holds the image, as new or as a copy."""
@@ -43,6 +50,30 @@ def batch_report(marked: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return batched.groupBy("label", "batch_no").agg(F.count("*").alias("images"), *status_counts("rejected"))
 
 
+def send_batches(images: DataFrame, uploader: Uploader, size: int = BATCH_SIZE) -> DataFrame:
+    """Hand each batch's names and bytes to ``uploader``; return every image's ``status`` and ``uploaded_at``.
+
+    Batches are numbered from the ids alone, and each is one small group, so a large class is sent
+    by many tasks. A call that raises fails its own batch. Store the result before reading it twice.
+    """
+
+    def send(batch: pa.Table) -> pa.Table:
+        batch, sent_at = batch.sort_by("file_id"), datetime.now(UTC)
+        files = list(zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()))
+        try:
+            statuses = pa.array(uploader(batch["label"][0].as_py(), files), pa.string())
+            answered = batch.append_column("status", statuses)
+        except Exception as error:
+            answered = batch.append_column("status", pa.repeat(f"Error: {type(error).__name__}: {error}", len(files)))
+        results = answered.select(["label", "batch_no", "file_id", "status"])
+        return results.append_column("uploaded_at", pa.repeat(sent_at, len(files)))
+
+    numbers = assign_batches(images.select("file_id", "label"), size).select("file_id", "batch_no")
+    batched = images.select("file_id", "label", "file_name", "content").join(numbers, "file_id")
+    schema = "label string, batch_no bigint, file_id bigint, status string, uploaded_at timestamp"
+    return batched.groupBy("label", "batch_no").applyInArrow(send, schema)
+
+
 def upload_history(results: DataFrame) -> DataFrame:
     """The service's answers per batch, numbered within the label, with the project's running total."""
     group, order = ["project", "label"], ["first_at", "batch_id"]

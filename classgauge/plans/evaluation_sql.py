@@ -2,8 +2,9 @@
 
 from classgauge.plans.common_sql import CURVES, MODEL_REPORT, OUTCOMES, RANK_SUM_AUC, SAVED_REPORT, display_name
 
-EVALUATE_MODEL = f"""
-WITH {OUTCOMES}, {MODEL_REPORT}, {CURVES}, {RANK_SUM_AUC}
+# Follows the subqueries ``outcomes``, ``scored`` and ``entries``.
+FIRST_MODEL_METRICS = f"""
+{MODEL_REPORT}, {CURVES}, {RANK_SUM_AUC}
 SELECT *, avg(auc) OVER () AS macro_auc
 FROM (SELECT label, {display_name("c.label")} AS display_name, listed, support, "precision", recall, f1,
              coalesce(aucs.auc, 'NaN'::DOUBLE) AS auc, accuracy
@@ -11,6 +12,8 @@ FROM (SELECT label, {display_name("c.label")} AS display_name, listed, support,
       WHERE model = 'v1' AND run = 'v1')
 """
 
+EVALUATE_MODEL = f"WITH {OUTCOMES}, {FIRST_MODEL_METRICS}"
+
 CONFUSION_MATRIX = f"""
 WITH {SAVED_REPORT},
 cells AS (SELECT run, true_label, predicted_label, count(*) AS n FROM saved_predictions GROUP BY ALL)

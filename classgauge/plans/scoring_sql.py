@@ -1,6 +1,7 @@
 """What the scoring jobs return, in DuckDB SQL."""
 
 from classgauge.plans.common_sql import EXPORTED_SCORES, IMAGES, OUTCOMES
+from classgauge.plans.evaluation_sql import FIRST_MODEL_METRICS
 
 PREDICT_TEST_SET = f"""
 WITH {OUTCOMES}
@@ -18,18 +19,37 @@ SELECT unnest((SELECT list(DISTINCT model) FROM tags)), file_id, label, NULL, NU
 FROM feature_rows WHERE usable IS NOT TRUE
 """
 
-SCORE_WITH_USER_SCORER = f"""
-WITH {IMAGES},
+_DRY_RUN = f"""
+{IMAGES},
 answers AS (
     SELECT file_id, labels,
            [1 + ('0x' || substr(digest, 2 * (i % 32) + 1, 2))::INT FOR i IN range(len(labels))] AS weights
     FROM (SELECT *, (SELECT list(label ORDER BY label) FROM class_names) AS labels FROM chosen_images)
     WHERE regexp_matches(hex(content), '^(89504E47|FFD8|424D)')
+),
+outcomes AS (
+    SELECT 'v1' AS model, file_id AS response_id, label AS true_label, weights IS NOT NULL AS is_scored,
+           labels[list_position(weights, list_max(weights))] AS predicted_label,
+           list_max(weights) / list_sum(weights) AS confidence
+    FROM chosen_images LEFT JOIN answers USING (file_id)
 )
-SELECT file_id, label AS true_label, CASE WHEN weights IS NULL THEN 'failed' ELSE 'scored' END AS status,
-       labels[list_position(weights, list_max(weights))] AS predicted_label,
-       list_max(weights) / list_sum(weights) AS confidence
-FROM chosen_images LEFT JOIN answers USING (file_id)
+"""
+
+SCORE_WITH_USER_SCORER = f"""
+WITH {_DRY_RUN}
+SELECT response_id AS file_id, true_label, CASE WHEN is_scored THEN 'scored' ELSE 'failed' END AS status,
+       predicted_label, confidence
+FROM outcomes
+"""
+
+EVALUATE_USER_SCORER = f"""
+WITH {_DRY_RUN},
+scored AS (SELECT * FROM outcomes WHERE is_scored),
+entries AS (
+    SELECT file_id AS response_id, unnest(labels) AS tag, unnest(weights) / list_sum(weights) AS probability
+    FROM answers
+),
+{FIRST_MODEL_METRICS}
 """
 
 SCORING_FAILURES = f"""

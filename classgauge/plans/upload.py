@@ -54,6 +54,33 @@ def upload_training_images(
     )
 
 
+def dry_run_uploader(_label: str, files: list[tuple[str, bytes | None]]) -> list[str]:
+    """An uploader that sends nothing and accepts every file that has content."""
+    return [duplicates.OK if content else "ErrorNoContent" for _, content in files]
+
+
+def upload_with_user_uploader(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    uploader: uploads.Uploader | None = None,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Send the chosen images to a training service through ``uploader``, batch by batch, and report its answers.
+
+    Answers are appended to ``upload_log``. Run again with the same ``output``, the job sends and
+    reports only the images that the log doesn't show as accepted. Without an uploader it is a dry run.
+    """
+    log, images = Workspace(spark, output).table("upload_log"), chosen_images(spark, source)
+    if log.exists():
+        images = images.join(log.read().where(uploads.is_accepted()), "file_id", "left_anti")
+    attempt = f"attempt-{len(log.loads()) + 1}"
+    log.append(uploads.send_batches(images, uploader or dry_run_uploader, batch_size), attempt)
+    batches = log.read(attempt).groupBy("label", "batch_no")
+    return batches.agg(F.count("*").alias("images"), *uploads.status_counts("failed"))
+
+
 def assign_upload_batches(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Cut each chosen class into numbered batches, for a service that limits their size."""
     return uploads.assign_batches(chosen_images(spark, source).select("file_id", "label"), batch_size)

@@ -29,6 +29,12 @@ SELECT label, batch_no, (dense_rank() OVER (ORDER BY label) - 1)::INT AS tag_id,
 FROM batches
 """
 
+UPLOAD_WITH_USER_UPLOADER = f"""
+WITH {IMAGES}
+SELECT label, batch_no, count(*) AS images, count(digest) AS ok, 0::BIGINT AS duplicates, images - ok AS failed
+FROM (SELECT label, digest, {_BATCH_NO} AS batch_no FROM chosen_images) GROUP BY label, batch_no
+"""
+
 ASSIGN_UPLOAD_BATCHES = f"""
 WITH {IMAGES}
 SELECT *, (row_number() OVER (batch ORDER BY file_id))::INT AS slot, (count(*) OVER batch)::INT AS batch_size

@@ -31,6 +31,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # A whole job builds and compiles many small plans.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     ).getOrCreate()

@@ -1,9 +1,10 @@
 """The tables that jobs read, from Parquet or from the real files that they stand for."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from classgauge.functions.answers import ANSWER_TYPE
 from classgauge.operators.examples import FeatureSource
@@ -93,13 +94,21 @@ def read_features(spark: SparkSession, source: Source) -> FeatureSource:
     return FeatureSource(table=read_table(spark, source, "image_features"))
 
 
+def _field_names(data_type: DataType, prefix: str = "") -> Iterator[str]:
+    if isinstance(data_type, ArrayType):
+        yield from _field_names(data_type.elementType, prefix)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield prefix + field.name
+            yield from _field_names(field.dataType, f"{prefix}{field.name}.")
+
+
 def validate_table(spark: SparkSession, source: Source, name: str) -> None:
-    """Fail if the stored table lacks a declared column or type, which would read as all null."""
-    stored = dict(spark.read.parquet(table_path(source, name)).dtypes)
-    problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
-        for field in StructType.fromDDL(SCHEMAS[name])
-        if stored.get(field.name) != field.dataType.simpleString()
-    ]
-    if problems:
-        raise ValueError(f"{name} has the wrong schema: {'; '.join(problems)}.")
+    """Fail if the stored table lacks a declared field, nested or not.
+
+    A field of the wrong type fails the read by itself, but a missing one would silently read as null.
+    """
+    stored = spark.read.parquet(table_path(source, name)).schema
+    missing = set(_field_names(StructType.fromDDL(SCHEMAS[name]))) - set(_field_names(stored))
+    if missing:
+        raise ValueError(f"{name} lacks {', '.join(sorted(missing))}.")

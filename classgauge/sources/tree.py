@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from classgauge.operators.ordering import number_rows
 from classgauge.runtime import checkpoint
 
-_ENTRY = pa.schema([("path", pa.string()), ("modified_at", pa.timestamp("us", "UTC")), ("is_folder", pa.bool_())])
+_FILES_PER_TASK = 5000
+_BYTES_PER_BATCH = 32 * 2**20
+_ENTRY = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
 
 
 def _open(root: str) -> tuple[fs.FileSystem, str]:
@@ -67,8 +69,16 @@ def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
             return None
 
     @F.arrow_udf("binary")
-    def contents(paths: pa.Array) -> pa.Array:
-        return pa.array([read_file(path) for path in paths.to_pylist()], pa.binary())
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            held, size = [], 0
+            for path in paths.to_pylist():
+                if size > _BYTES_PER_BATCH:
+                    yield pa.array(held, pa.binary())
+                    held, size = [], 0
+                held.append(read_file(path))
+                size += len(held[-1] or b"")
+            yield pa.array(held, pa.binary())
 
     def entries_of(folders: DataFrame) -> DataFrame:
         spread = folders.select("path").repartition(tasks, "path")
@@ -79,9 +89,10 @@ def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
         level = entries_of(level.where("is_folder"))
         entries = entries.unionByName(level)
 
-    numbered = number_rows(entries.where(~F.col("is_folder")), [], ["path"])
-    files = numbered.select(F.col("position").alias("file_id"), "path", "modified_at")
-    return checkpoint(files.repartition(tasks, "file_id")).withColumn("content", contents("path"))
+    files = entries.where(~F.col("is_folder"))
+    numbered = number_rows(files, [], ["path"]).select(F.col("position").alias("file_id"), "path", "modified_at")
+    readers = max(tasks, files.count() // _FILES_PER_TASK)
+    return checkpoint(numbered.repartition(readers, "file_id")).withColumn("content", contents("path"))
 
 
 def write_file_tree(files: DataFrame, root: str) -> int:

@@ -17,10 +17,6 @@ from classgauge.sources.store import Workspace
 from classgauge.streaming.runner import run_stream, stream_table
 
 
-def _responses(workspace: Workspace, source: Source) -> DataFrame:
-    return stream_table(workspace, source, "score_responses", ["received_at", "response_id"])
-
-
 def stream_predictions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append each arriving answer, once, to ``predictions`` or to ``failures``."""
     workspace = Workspace(spark, output)
@@ -28,7 +24,8 @@ def stream_predictions(spark: SparkSession, source: Source, output: str | None =
     def store(outcomes: DataFrame, load: str) -> None:
         workspace.append_all(load, predictions=scoring.scored(outcomes), failures=scoring.failures(outcomes))
 
-    run_stream(workspace, scoring.read_answers(_responses(workspace, source).dropDuplicates(["response_id"])), store)
+    responses = stream_table(workspace, source, "score_responses").dropDuplicates(["response_id"])
+    run_stream(workspace, scoring.read_answers(responses), store)
     return read_outcomes(workspace).select(
         "response_id", "model", "file_id", "true_label", "status", "predicted_label", "confidence"
     )
@@ -37,7 +34,7 @@ def stream_predictions(spark: SparkSession, source: Source, output: str | None =
 def stream_class_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep every run's ``class_report`` current while its predictions come in. State is the confusion counts."""
     workspace = Workspace(spark, output)
-    predictions = stream_table(workspace, source, "saved_predictions", ["scored_at", "file_id"])
+    predictions = stream_table(workspace, source, "saved_predictions")
 
     def store(counts: DataFrame, _load: str) -> None:
         workspace.table("class_report").replace(metrics.class_report(counts))
@@ -49,7 +46,7 @@ def stream_class_report(spark: SparkSession, source: Source, output: str | None
 def stream_hourly_accuracy(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep each model's accuracy and failures per hour of the call in ``hourly_accuracy``, late answers included."""
     workspace = Workspace(spark, output)
-    calls = scoring.read_answers(_responses(workspace, source)).select(
+    calls = scoring.read_answers(stream_table(workspace, source, "score_responses")).select(
         "response_id",
         "model",
         utc_hour(F.col("created_at")).alias("hour_start"),
@@ -93,7 +90,7 @@ def stream_model_disagreement(
     again is compared only with its neighbours in time.
     """
     workspace = Workspace(spark, output)
-    responses = _responses(workspace, source)
+    responses = stream_table(workspace, source, "score_responses")
 
     def side(model: str, name: str, *columns: str) -> DataFrame:
         predictions = scoring.scored(scoring.read_answers(responses.where(F.col("model") == model)))

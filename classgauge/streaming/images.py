@@ -24,7 +24,7 @@ def stream_image_ingest(spark: SparkSession, source: Source, output: str | None
     agree even if a batch is replayed between them.
     """
     workspace = Workspace(spark, output)
-    files = stream_table(workspace, source, "image_files", ["modified_at", "file_id"])
+    files = stream_table(workspace, source, "image_files")
     images = labelled_images(files).join(class_names(spark, source).select("label"), "label")
     arrivals = images.select("file_id", "label", "file_name", "content", content_digest().alias("sha256"))
     readable = arrivals.where(F.length("content") > 0).select("file_id", "sha256")
@@ -50,7 +50,7 @@ def stream_upload_progress(spark: SparkSession, source: Source, output: str | No
     Every figure is a count of distinct facts, so neither order nor redelivery changes it.
     """
     workspace = Workspace(spark, output)
-    results = stream_table(workspace, source, "upload_results", ["uploaded_at", "result_id"])
+    results = stream_table(workspace, source, "upload_results")
 
     def fact(name: Column | str, subject: Column) -> Column:
         return F.struct(F.lit(name).alias("fact"), subject.alias("subject"))
@@ -109,6 +109,6 @@ def stream_score_features(
         stored = workspace.table("predictions").read(load)
         confusion.merge(stored.withColumns({"images": F.lit(1), "confidence_sum": F.col("confidence")}), load)
 
-    run_stream(workspace, feature_items(stream_table(workspace, source, "image_features", ["file_id"]), width), store)
+    run_stream(workspace, feature_items(stream_table(workspace, source, "image_features"), width), store)
     mean_confidence = (F.col("confidence_sum") / F.col("images")).alias("mean_confidence")
     return confusion.read().select("true_label", "predicted_label", "images", mean_confidence)

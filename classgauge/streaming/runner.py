@@ -1,12 +1,13 @@
 """Reading a table as a stream, and running a stream into stored tables exactly once."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classgauge.runtime import salt_count, session_settings
-from classgauge.sources.files import Location
+from classgauge.sources.files import Location, literal_path
 from classgauge.sources.inputs import SCHEMAS, Source, read_table, table_path
 from classgauge.sources.store import Workspace
 
@@ -20,19 +21,22 @@ _STATE_ON_DISK = {
 }
 
 
-def stream_table(workspace: Workspace, source: Source, name: str, arrival: Sequence[str]) -> DataFrame:
+def stream_table(workspace: Workspace, source: Source, name: str) -> DataFrame:
     """An input table as a stream of several batches.
 
-    A folder of Parquet files is followed in place. A table that is one file is first cut, along
-    the ``arrival`` columns, into pieces in the workspace's ``inbox``.
+    A folder of Parquet files is followed in place. A table that is one file is first cut into
+    pieces in the workspace's ``inbox``, since a batch can't hold less than a file.
     """
     spark, path = workspace.spark, table_path(source, name)
     stored = read_table(spark, source, name)
     if Location(spark, path).is_file():
         inbox = workspace.table("inbox")
         if not inbox.exists():
-            inbox.replace(stored.repartitionByRange(MIN_BATCHES, *arrival))
-        stored, (path,) = inbox.read(), inbox.folders()
+            pieces = MIN_BATCHES * stored.rdd.getNumPartitions()
+            with inbox.replacing_files() as folder:
+                stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / pieces)).parquet(folder)
+        path = literal_path(inbox.folders()[0])
+        stored = spark.read.schema(SCHEMAS[name]).parquet(path)
     files_per_batch = min(max(len(stored.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 

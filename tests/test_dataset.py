@@ -8,6 +8,7 @@ import pytest
 from classgauge.operators import splits
 from classgauge.plans import dataset
 from classgauge.sources.inputs import Inputs
+from classgauge.sources.tree import read_file_tree
 from tests.support import assert_four_fifths_train, assert_rows, at, image_rows, read_rows, tuples, write_tables
 
 # Class sizes and how many of each class train.
@@ -138,3 +139,8 @@ def test_the_audit_counts_copies_on_the_training_side(spark, awkward, as_if_larg
         expected.append((file_id, len(others), others.count("train"), sides[file_id] == "test" and "train" in others))
     assert_rows(result.drop("label", "split"), expected)
     assert_four_fifths_train(result)
+
+
+def test_large_files_come_back_in_several_batches_with_their_own_bytes(spark, tree, tmp_path, monkeypatch):
+    monkeypatch.setattr("classgauge.sources.tree._BYTES_PER_BATCH", 10)
+    assert dict(tuples(read_file_tree(spark, str(tmp_path / "tree")), "path", "content")) == tree

@@ -50,7 +50,7 @@ def test_responses_with_another_nested_schema_are_refused(spark, awkward, tmp_pa
         "* EXCEPT (predictions)", "CAST(predictions AS array<struct<tag: string, probability: double>>)"
     )
     renamed.write.parquet(str(tmp_path / "score_responses.parquet"))
-    with pytest.raises(ValueError, match="predictions should be"):
+    with pytest.raises(ValueError, match="lacks predictions.tag_name"):
         scoring.predict_test_set(spark, str(tmp_path))
 
 

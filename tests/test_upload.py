@@ -44,3 +44,18 @@ def test_distinct_estimates_stay_within_five_percent(spark, request, tables):
     for kind, label, images, estimate in result:
         exact = len(set(contents[kind, label]))
         assert abs(estimate - exact) <= max(2, 0.05 * exact) and estimate <= images
+
+
+def test_a_second_upload_sends_only_what_the_first_left_open(spark, tmp_path, workspace):
+    files = [(number, f"{'ab'[number // 5]}/{number}.png", at(0), bytes([number])) for number in range(7)]
+    source = write_tables(tmp_path, class_names=[("a", "A"), ("b", "B")], image_files=files)
+
+    def unreliable(label, batch):
+        answers = {("a", "0.png", b"\0"): ["OK", "OKDuplicate"], ("a", "2.png", b"\2"): ["OK", "ErrorSize"]}
+        return ["too few"] if label == "b" else answers[label, *batch[0]]
+
+    first = upload.upload_with_user_uploader(spark, source, workspace.path, uploader=unreliable, batch_size=2)
+    assert tuples(first) == [("a", 1, 2, 1, 1, 0), ("a", 2, 2, 1, 0, 1), ("a", 3, 1, 0, 0, 1), ("b", 1, 2, 0, 0, 2)]
+    second = upload.upload_with_user_uploader(spark, source, workspace.path, batch_size=2)
+    assert tuples(second) == [("a", 1, 2, 2, 0, 0), ("b", 1, 2, 2, 0, 0)]
+    assert upload.upload_with_user_uploader(spark, source, workspace.path).isEmpty()
