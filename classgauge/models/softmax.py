@@ -99,7 +99,8 @@ def _next_point(evaluate: Callable[[np.ndarray], _Point], point: _Point, history
         if trial.objective < point.objective + _SUFFICIENT_DECREASE * np.vdot(step, point.gradient):
             history.append((step, trial.gradient - point.gradient))
             curvature = _CURVATURE_KEPT * point.curvature + (1 - _CURVATURE_KEPT) * trial.curvature
-            return replace(trial, curvature=curvature, lowest_possible=max(point.lowest_possible, trial.lowest_possible))
+            lowest_possible = max(point.lowest_possible, trial.lowest_possible)
+            return replace(trial, curvature=curvature, lowest_possible=lowest_possible)
         step = step / 2
     raise TrainingError(f"The fit stalled at an objective of {point.objective} before reaching the tolerance.")
 

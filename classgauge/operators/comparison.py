@@ -1,21 +1,10 @@
-"""Comparing runs through their reports, and models through their answers on the same images."""
+"""Comparing runs through their class reports and confusion counts."""
 
-import zlib
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classgauge.defaults import SEED
-from classgauge.functions.answers import is_confusion, is_correct
-from classgauge.functions.vectors import is_finite
-from classgauge.operators.curves import area_under_curves, curve_points
-from classgauge.operators.metrics import class_number, class_report, confusion_counts
-from classgauge.operators.ordering import number_rows
-from classgauge.operators.scoring import latest_predictions
-from classgauge.runtime import checkpoint
+from classgauge.functions.answers import is_confusion
+from classgauge.operators.metrics import class_number
 
 
 def of_run(rows: DataFrame, run: str) -> DataFrame:
@@ -59,138 +48,19 @@ def largest_gains(report: DataFrame) -> DataFrame:
 
 def shifted_confusions(counts: DataFrame, before: str, after: str) -> DataFrame:
     """Every confusion of either run, with its count and rate in both and whether it is new, kept or gone."""
-    runs = {"v1": before, "v2": after}
-    true_class = Window.partitionBy("true_label")
-    errors = (
-        F.sum(F.when(F.col("run") == run, F.col("n")).otherwise(0)).alias(f"errors_{side}") for side, run in runs.items()
-    )
-    rates = {f"rate_{side}": F.try_divide(f"errors_{side}", F.sum(f"errors_{side}").over(true_class)) for side in runs}
+
+    def rows_of(run: str) -> Column:
+        return F.sum(F.when(F.col("run") == run, F.col("n")).otherwise(0))
+
+    def share_of_class(rows: str) -> Column:
+        return F.try_divide(rows, F.sum(rows).over(Window.partitionBy("true_label")))
+
     trend = F.when(F.col("errors_v1") == 0, "new").when(F.col("errors_v2") == 0, "gone").otherwise("kept")
     return (
         counts.where(F.col("run").isin(before, after))
         .groupBy("true_label", "predicted_label")
-        .agg(*errors)
-        .withColumns(rates)
+        .agg(rows_of(before).alias("errors_v1"), rows_of(after).alias("errors_v2"))
+        .withColumns({"rate_v1": share_of_class("errors_v1"), "rate_v2": share_of_class("errors_v2")})
         .where(is_confusion())
         .withColumns({"errors_delta": F.col("errors_v2") - F.col("errors_v1"), "trend": trend})
     )
-
-
-def f1_intervals(report: DataFrame, before: str, after: str, draws: int = 10_000, seed: int = SEED) -> DataFrame:
-    """A bootstrap 95% interval for each shared class's change in F1.
-
-    A class's F1 depends only on how many rows are its hits and how many its misses or false
-    alarms. Redrawing a run's rows is therefore a multinomial draw over those counts, and no
-    prediction is read again.
-    """
-
-    def kinds(run: str, name: str) -> DataFrame:
-        hits = F.col("correct")
-        mistakes = F.col("support") + F.col("predicted") - 2 * hits
-        others = F.sum("support").over(Window.partitionBy("run")) - hits - mistakes
-        return of_run(report, run).select("label", F.col("f1").alias(f"f1_{name}"), F.array(hits, mistakes, others).alias(name))
-
-    def redraw(random: np.random.Generator, counts: list[int]) -> np.ndarray:
-        hits, mistakes, _ = random.multinomial(sum(counts), np.divide(counts, sum(counts)), draws).T
-        return 2 * hits / np.maximum(2 * hits + mistakes, 1)
-
-    def intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bounds = np.empty((2, batch.num_rows))
-            for place, row in enumerate(batch.to_pylist()):
-                random = np.random.default_rng([seed, zlib.crc32(row["label"].encode())])
-                deltas = redraw(random, row["after"]) - redraw(random, row["before"])
-                bounds[:, place] = np.quantile(deltas, [0.025, 0.975], method="inverted_cdf")
-            kept = batch.select(["label", "f1_delta"])
-            yield kept.append_column("delta_low", pa.array(bounds[0])).append_column("delta_high", pa.array(bounds[1]))
-
-    shared = kinds(before, "before").join(kinds(after, "after"), "label")
-    return (
-        shared.withColumn("f1_delta", F.col("f1_after") - F.col("f1_before"))
-        .mapInArrow(intervals, "label string, f1_delta double, delta_low double, delta_high double")
-        .withColumn("clear", (F.col("delta_low") > 0) | (F.col("delta_high") < 0))
-    )
-
-
-def summary_changes(summaries: DataFrame) -> DataFrame:
-    """Compare each summary with the one before it in its run; neighbours meet by number, not in a window."""
-    f1s = F.transform_values(F.map_filter("per_class", lambda _, row: is_finite(row["f1"])), lambda _, row: row["f1"])
-    slim = checkpoint(summaries.select("summary_id", "run", "written_at", "accuracy", f1s.alias("f1s")))
-    numbered = number_rows(slim, ["run"], ["written_at", "summary_id"])
-    previous = numbered.select(
-        "run", (F.col("position") + 1).alias("position"), F.struct("summary_id", "accuracy", "f1s").alias("previous")
-    )
-    losses = F.map_zip_with("f1s", "previous.f1s", lambda label, now, then: F.struct((then - now).alias("loss"), label.alias("label")))
-    shared = F.filter(F.map_values(losses), lambda change: change["loss"].isNotNull())
-
-    def how_many(changes: Column) -> Column:
-        return F.array_size(changes).cast("bigint")
-
-    return (
-        numbered.join(previous, ["run", "position"], "left")
-        .withColumn("shared", shared)
-        .select(
-            "summary_id",
-            "run",
-            "accuracy",
-            F.col("previous.summary_id").alias("previous_id"),
-            (F.col("accuracy") - F.col("previous.accuracy")).alias("accuracy_delta"),
-            how_many(F.col("shared")).alias("shared_classes"),
-            how_many(F.filter("shared", lambda change: change["loss"] < 0)).alias("improved"),
-            how_many(F.filter("shared", lambda change: change["loss"] > 0)).alias("worsened"),
-            F.array_min("shared")["label"].alias("best_label"),
-        )
-    )
-
-
-def pair_by_image(predictions: DataFrame, before: str, after: str, value: Column) -> DataFrame:
-    """Per image, ``value`` of each model's latest prediction as ``v1`` and ``v2``, and its newest ``label``."""
-    model = F.col("model")
-
-    def latest(name: str) -> Column:
-        return F.max_by("value", F.when(model == name, F.struct("created_at", "response_id")))
-
-    label = F.max_by("true_label", F.struct(model == after, "created_at", "response_id"))
-    per_image = predictions.where(model.isin(before, after)).withColumn("value", value).groupBy("file_id")
-    return per_image.agg(label.alias("label"), latest(before).alias("v1"), latest(after).alias("v2"))
-
-
-def changed_predictions(predictions: DataFrame, before: str, after: str) -> DataFrame:
-    """Count each class's images by which of the two models gets them right."""
-    v1, v2 = F.col("v1"), F.col("v2")
-    kinds = {
-        "both_right": v1 & v2,
-        "repaired": ~v1 & v2,
-        "broken": v1 & ~v2,
-        "both_wrong": ~v1 & ~v2,
-        "only_v1": v2.isNull(),
-        "only_v2": v1.isNull(),
-    }
-    per_class = pair_by_image(predictions, before, after, is_correct()).groupBy("label")
-    return per_class.agg(*(F.count_if(condition).alias(name) for name, condition in kinds.items()))
-
-
-def auc_on_shared_images(predictions: DataFrame, before: str, after: str) -> DataFrame:
-    """Both models' AUC per class, over exactly the images that both have scored."""
-    shared = pair_by_image(predictions, before, after, F.col("probs")).dropna(subset=["v1", "v2"])
-    sides = (F.struct(F.lit(side).alias("model"), F.col(side).alias("probs")) for side in ("v1", "v2"))
-    outcomes = shared.select(F.col("label").alias("true_label"), F.inline(F.array(*sides)))
-    per_class = area_under_curves(curve_points(outcomes)).groupBy("label", "positives", "negatives")
-    aucs = per_class.agg(*(F.max(F.when(F.col("model") == side, F.col("auc"))).alias(f"auc_{side}") for side in ("v1", "v2")))
-    return aucs.withColumn("auc_delta", F.col("auc_v2") - F.col("auc_v1"))
-
-
-def leaderboard(predictions: DataFrame) -> DataFrame:
-    """Rank models by accuracy, with macro F1, on the images that all of them have scored."""
-    latest = checkpoint(latest_predictions(predictions, "true_label", "predicted_label"))
-    model_count = latest.agg(F.count_distinct("model")).scalar()
-    shared = latest.withColumn("models", F.count("*").over(Window.partitionBy("file_id"))).where(
-        F.col("models") == model_count
-    )
-    results = (
-        class_report(confusion_counts(shared, "model"))
-        .groupBy(F.col("run").alias("model"))
-        .agg(F.sum("support").alias("shared_files"), F.max("accuracy").alias("accuracy"), F.avg("f1").alias("macro_f1"))
-    )
-    rank = F.row_number().over(Window.partitionBy("shared_files").orderBy(F.desc("accuracy"), "model"))
-    return latest.groupBy("model").agg(F.count("*").alias("scored_files")).join(results, "model").withColumn("rank", rank)

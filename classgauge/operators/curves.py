@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from classgauge.functions.answers import probability_of
 from classgauge.functions.ratios import share_or_nan, share_or_zero
 from classgauge.operators.ordering import SLICE, running_totals, slice_by_range
-from classgauge.runtime import broadcast_if_small, checkpoint
+from classgauge.runtime import checkpoint
 
 CURVE = ["model", "label"]
 _POINTS_PER_SLICE = 2**16
@@ -69,12 +69,12 @@ def _end_steps(steps: DataFrame) -> DataFrame:
         F.sum(F.when(above_zero, F.col("new_tp")).otherwise(0)).alias("tp"),
         F.sum(F.when(above_zero, F.col("new_fp")).otherwise(0)).alias("fp"),
     )
-    ends = f"""inline(array(
-        named_struct('threshold', null, 'new_tp', 0, 'new_fp', 0, 'listed', listed, '{SLICE}', -1),
-        named_struct('threshold', 0d, 'new_tp', positives - tp, 'new_fp', negatives - fp, 'listed', 0,
-                     '{SLICE}', {_LAST_SLICE})
-    ))"""
-    return classes.selectExpr(*CURVE, ends).where("listed + new_tp + new_fp > 0")
+    none = F.lit(0)
+    origin = F.struct(F.lit(None), none, none, F.col("listed"), F.lit(-1))
+    left_tp, left_fp = F.col("positives") - F.col("tp"), F.col("negatives") - F.col("fp")
+    at_zero = F.struct(F.lit(0.0), left_tp, left_fp, none, F.lit(_LAST_SLICE))
+    ends = F.array(*(step.cast(steps.drop(*CURVE).schema.toNullable()) for step in (origin, at_zero)))
+    return classes.select(*CURVE, F.inline(ends)).where("listed + new_tp + new_fp > 0")
 
 
 def curve_points(outcomes: DataFrame) -> DataFrame:
@@ -87,20 +87,12 @@ def curve_points(outcomes: DataFrame) -> DataFrame:
     order = [F.desc("threshold")]
     counted = one_vs_rest(outcomes).groupBy(*CURVE, F.col("probability").alias("threshold")).agg(*side_counts())
     steps = slice_by_range(counted, order)
+    # From here on only origins carry ``listed``, so a tag that is no class totals 0.
     all_steps = steps.where("threshold > 0").withColumn("listed", F.lit(0)).unionByName(checkpoint(_end_steps(steps)))
     amounts = {"position": F.lit(1), "tp": F.col("new_tp"), "fp": F.col("new_fp"), "outcomes": F.col("listed")}
-    return (
-        running_totals(all_steps, CURVE, order, amounts)
-        .where("outcomes_total > 0")
-        .selectExpr(
-            *CURVE,
-            "position - 1 AS point_no",
-            *("threshold", "tp", "fp", "new_tp", "new_fp"),
-            "outcomes_total AS listed",
-            "tp_total AS positives",
-            "fp_total AS negatives",
-        )
-    )
+    points = running_totals(all_steps, CURVE, order, amounts).where("outcomes_total > 0")
+    totals = ("outcomes_total AS listed", "tp_total AS positives", "fp_total AS negatives")
+    return points.selectExpr(*CURVE, "position - 1 AS point_no", "threshold", "tp", "fp", "new_tp", "new_fp", *totals)
 
 
 def with_rates(points: DataFrame) -> DataFrame:

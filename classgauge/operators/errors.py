@@ -35,8 +35,9 @@ def class_errors(counts: DataFrame) -> DataFrame:
 def error_report(counts: DataFrame, length: int = REPORT_LENGTH) -> DataFrame:
     """Each run's error analysis in three sections: ``overall``, the top ``pair`` rows and ``class`` rows."""
     classes = class_errors(counts)
-    overall = accuracy_report(counts).select("run", F.lit(1).alias("rank"), "errors", F.col("predictions").alias("total"))
-    pairs = frequent_confusions(counts, length).join(classes.select("run", "true_label", "total"), ["run", "true_label"])
+    class_sizes = classes.select("run", "true_label", "total")
+    overall = accuracy_report(counts).selectExpr("run", "1 AS rank", "errors", "predictions AS total")
+    pairs = frequent_confusions(counts, length).join(class_sizes, ["run", "true_label"])
     sections = (
         pairs.withColumn("section", F.lit("pair"))
         .unionByName(classes.withColumn("section", F.lit("class")), allowMissingColumns=True)

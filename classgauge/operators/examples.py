@@ -11,9 +11,14 @@ from classgauge.functions.vectors import vector_problem
 from classgauge.runtime import spread
 
 
+def checked(rows: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
+    """Add the ``error`` of rows whose ``features`` aren't exactly ``width`` finite numbers."""
+    return rows.withColumn("error", vector_problem(F.col("features"), width))
+
+
 def feature_items(features: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
-    """One checked item per image of the feature table. Works on streams too."""
-    return features.dropDuplicates(["file_id"]).withColumn("error", vector_problem(F.col("features"), width))
+    """One checked item per image of the feature table."""
+    return checked(features.dropDuplicates(["file_id"]), width)
 
 
 def usable(items: DataFrame) -> DataFrame:
@@ -41,8 +46,7 @@ class FeatureSource:
         """The images as checked items. Their ``content`` is their own, or is looked up in ``bytes_from``."""
         if self.table is not None:
             vectors = self.table.select("file_id", "features").dropDuplicates(["file_id"])
-            items = images.drop("content").join(vectors, "file_id", "left")
-            return items.withColumn("error", vector_problem(F.col("features"), self.width))
+            return checked(images.drop("content").join(vectors, "file_id", "left"), self.width)
         if bytes_from is not None:
             # Decoding before the join keeps the bytes out of the shuffle.
             return images.join(self.of(bytes_from.select("file_id", "content")), "file_id")

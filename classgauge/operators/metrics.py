@@ -140,7 +140,8 @@ def top_k_report(predictions: DataFrame, depths: tuple[int, ...] = (1, 3, 5)) ->
     """Per model and class, the share of distinct responses whose first k tags include the true one."""
     rank = F.col("rank")
     return (
-        predictions.select("response_id", "model", "true_label", rank_of(F.col("probs"), F.col("true_label")).alias("rank"))
+        predictions.withColumn("rank", rank_of(F.col("probs"), F.col("true_label")))
+        .select("response_id", "model", "true_label", "rank")
         .distinct()
         .groupBy("model", "true_label")
         .agg(

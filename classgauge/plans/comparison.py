@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgauge.defaults import FIRST_MODEL, FIRST_RUN, SECOND_MODEL, SECOND_RUN, SEED
-from classgauge.operators import comparison
+from classgauge.operators import bootstrap, comparison, history, pairing
 from classgauge.operators.charts import comparison_bars
 from classgauge.operators.classes import with_display_name
 from classgauge.operators.metrics import class_report
@@ -100,28 +100,28 @@ def f1_delta_intervals(
     spark: SparkSession, source: Source, *, before: str = FIRST_RUN, after: str = SECOND_RUN, seed: int = SEED
 ) -> DataFrame:
     """Tell real gains from noise with a bootstrap 95% interval for each class's change in F1."""
-    return comparison.f1_intervals(_saved_report(spark, source, before, after), before, after, seed=seed)
+    return bootstrap.f1_intervals(_saved_report(spark, source, before, after), before, after, seed=seed)
 
 
 def summary_history(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each valid summary file with its run's previous one: accuracy, and classes that gained or lost."""
-    return comparison.summary_changes(valid_summaries(parse_summaries(read_table(spark, source, "eval_summaries"))))
+    return history.summary_changes(valid_summaries(parse_summaries(read_table(spark, source, "eval_summaries"))))
 
 
 def compare_models_auc(
     spark: SparkSession, source: Source, *, before: str = FIRST_MODEL, after: str = SECOND_MODEL
 ) -> DataFrame:
     """Compare two published models' AUC per class on exactly the images that both have scored."""
-    return comparison.auc_on_shared_images(_predictions(spark, source), before, after)
+    return pairing.auc_on_shared_images(_predictions(spark, source), before, after)
 
 
 def prediction_changes(
     spark: SparkSession, source: Source, *, before: str = FIRST_MODEL, after: str = SECOND_MODEL
 ) -> DataFrame:
     """Pair two models' predictions image by image, and count per class what retraining repaired and broke."""
-    return comparison.changed_predictions(_predictions(spark, source), before, after)
+    return pairing.changed_predictions(_predictions(spark, source), before, after)
 
 
 def model_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all published models by accuracy, with macro F1, on the images that all of them have scored."""
-    return comparison.leaderboard(_predictions(spark, source))
+    return pairing.leaderboard(_predictions(spark, source))

@@ -7,7 +7,7 @@ from classgauge.defaults import FEATURE_COUNT
 from classgauge.models.exported import import_models, predict_with_each
 from classgauge.operators.classes import labelled_images
 from classgauge.operators.duplicates import DUPLICATE, OK, REJECTED, content_digest
-from classgauge.operators.examples import feature_items, unusable, usable
+from classgauge.operators.examples import checked, unusable, usable
 from classgauge.operators.scoring import scored
 from classgauge.operators.uploads import is_accepted
 from classgauge.plans.common import class_names
@@ -28,7 +28,7 @@ def stream_image_ingest(spark: SparkSession, source: Source, output: str | None
     images = labelled_images(files).join(class_names(spark, source).select("label"), "label")
     arrivals = images.select("file_id", "label", "file_name", "content", content_digest().alias("sha256"))
     readable = arrivals.where(F.length("content") > 0).select("file_id", "sha256")
-    firsts = first_seen(readable, ["sha256"], spread_by="file_id").withColumn("is_first", F.lit(True))
+    firsts = first_seen(readable, "sha256").withColumn("is_first", F.lit(True))
     log = workspace.table("ingest_log")
 
     def store(batch: DataFrame, load: str) -> None:
@@ -64,9 +64,9 @@ def stream_upload_progress(spark: SparkSession, source: Source, output: str | No
         fact("sent", F.col("file_id")),
         fact("accepted", F.when(is_accepted(), F.col("file_id"))),
     )
-    facts = results.select("project", "label", "result_id", "uploaded_at", F.inline(stated))
+    facts = results.select("project", "label", "uploaded_at", F.inline(stated))
     progress = (
-        first_seen(facts.where(F.isnotnull("subject")), ["project", "label", "fact", "subject"], spread_by="result_id")
+        first_seen(facts.where(F.isnotnull("subject")), "project", "label", "fact", "subject")
         .groupBy("project", "label")
         .agg(
             how_many("batch").alias("batches"),
@@ -109,6 +109,7 @@ def stream_score_features(
         stored = workspace.table("predictions").read(load)
         confusion.merge(stored.withColumns({"images": F.lit(1), "confidence_sum": F.col("confidence")}), load)
 
-    run_stream(workspace, feature_items(stream_table(workspace, source, "image_features"), width), store)
+    features = first_seen(stream_table(workspace, source, "image_features"), "file_id")
+    run_stream(workspace, checked(features, width), store)
     mean_confidence = (F.col("confidence_sum") / F.col("images")).alias("mean_confidence")
     return confusion.read().select("true_label", "predicted_label", "images", mean_confidence)

@@ -1,12 +1,12 @@
 """Reading a table as a stream, and running a stream into stored tables exactly once."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from classgauge.runtime import salt_count, session_settings
+from classgauge.runtime import session_settings
 from classgauge.sources.files import Location, literal_path
 from classgauge.sources.inputs import SCHEMAS, Source, read_table, table_path
 from classgauge.sources.store import Workspace
@@ -14,6 +14,7 @@ from classgauge.sources.store import Workspace
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 4096
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -41,14 +42,31 @@ def stream_table(workspace: Workspace, source: Source, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """One row per key, from the earliest batch that holds it.
+def first_seen(stream: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, from the earliest batch that holds it. Select the needed columns first.
 
     Streaming deduplication has no map-side step, so a key with very many rows would flood one
-    task. Rows are therefore thinned in salted subgroups first.
+    task. Repeats are therefore dropped within each Arrow batch before the shuffle, without state.
     """
-    salted = stream.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salt_count(stream.sparkSession))))
-    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates(list(keys))
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Choices for what the session leaves open.
+
+    State never expires, so it belongs on disk. Each state partition costs a commit per batch,
+    so a single machine gets one per core instead of Spark's 200.
+    """
+    context = spark.sparkContext
+    settings = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
+    if context.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        settings[_PARTITIONS] = str(context.defaultParallelism)
+    return settings
 
 
 def run_stream(
@@ -56,8 +74,8 @@ def run_stream(
 ) -> None:
     """Hand every available batch to ``store_batch`` with its load name, then stop.
 
-    After a crash Spark replays the open batch under the same name, and tables skip loads that they
-    have applied. State has no expiry, so it is kept in RocksDB unless the session chooses a store.
+    After a crash Spark replays the open batch under the same name, and tables skip the loads
+    that they have applied.
     """
     spark = workspace.spark
 
@@ -71,7 +89,7 @@ def run_stream(
             rows.unpersist()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(each_batch).trigger(availableNow=True)
-    with session_settings(spark, {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK):
+    with session_settings(spark, _state_settings(spark)):
         query = writer.start(checkpointLocation=workspace.within("stream_checkpoint").path)
     try:
         query.awaitTermination()

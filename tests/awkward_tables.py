@@ -6,7 +6,7 @@ import random
 
 from tests.support import at
 
-LISTED = ["arch", "Arch", "arch ", "NA", "bow, low", 'the "T"', "é", "é", "007", "a.b`c", "50%=x", "ｚ", "𝓩"]
+LISTED = ["arch", "Arch", "arch ", "NA", "bow, low", 'the "T"', "é", "e\u0301", "007", "a.b`c", "50%=x", "ｚ", "𝓩"]
 LABELS = [*LISTED, "stray", "TOTAL", "random", "[x]{y}\\"]
 PROBABILITIES = [0.0, -0.0, 1.0, 0.5, 0.5, 0.15, 0.35, 0.95, 1e-300, 1 - 1e-16, None, math.nan, -0.1, 87.0, math.inf]
 
@@ -58,9 +58,12 @@ def _score_responses(pick: random.Random) -> list[tuple]:
         created = pick.choice([0, 30, 60, 60.001, 119, 120, 180, 45_000])
         received = created + pick.choice([0, 60, 60.001, 4000])
         model, label = pick.choice(["v1", "v1", "v2", "v2", "v3/é *"]), pick.choice(LABELS)
-        rows.append((response_id, model, pick.randrange(240, 330), label, at(created), at(received), pick.choice(errors), answer()))
-    rows += [(10_001 + place, model, 1, "all failed", at(0), at(0), "Down", None) for place, model in enumerate(["v1", "v2", "dead"])]
-    rows += [(20_000 + file_id, "one class", file_id, "arch", at(0), at(0), None, [("arch", 0.5)]) for file_id in range(240, 300)]
+        file_id, error = pick.randrange(240, 330), pick.choice(errors)
+        rows.append((response_id, model, file_id, label, at(created), at(received), error, answer()))
+    for place, model in enumerate(["v1", "v2", "dead"]):
+        rows.append((10_001 + place, model, 1, "all failed", at(0), at(0), "Down", None))
+    for file_id in range(240, 300):
+        rows.append((20_000 + file_id, "one class", file_id, "arch", at(0), at(0), None, [("arch", 0.5)]))
     return rows + pick.sample(rows, 60)
 
 
@@ -89,7 +92,8 @@ def _upload_results(pick: random.Random) -> list[tuple]:
 
 def _prediction_csv_files(pick: random.Random) -> list[tuple]:
     header = 'image,true_label,predicted_label,confidence,prob_NA,"prob_bow, low"'
-    numbers = ["1", "0.", ".5", "+.5", "5E-1", "-0", "1.01", "-1e-9", "1e999", "NaN", "0.5d", " 0.5", "0x1p-1", "1e", "", '"0,5"', '"0.5"']
+    numbers = ["1", "0.", ".5", "+.5", "5E-1", "-0", '"0.5"']
+    numbers += ["1.01", "-1e-9", "1e999", "NaN", "0.5d", " 0.5", "0x1p-1", "1e", "", '"0,5"']
     records = [
         "a.png,NA,NA,0.9,0.9,0.1",
         "a.png,NA,NA,0.9,0.9,0.1",
@@ -123,13 +127,15 @@ def _eval_summaries(pick: random.Random) -> list[tuple]:
     def summary() -> str:
         f1s = [0.25, 0.5, 0.75, 1, math.nan, "0.5", None]
         per_class = {label: {"precision": 0.5, "recall": 1, "f1": pick.choice(f1s)} for label in pick.sample(LABELS, 9)}
-        return json.dumps({"accuracy": pick.random(), "per_class": per_class}, indent=2, ensure_ascii=pick.random() < 0.5)
+        document = {"accuracy": pick.random(), "per_class": per_class}
+        return json.dumps(document, indent=2, ensure_ascii=pick.random() < 0.5)
 
     one_class = '"per_class": {"arch": {"f1": 0.5}}'
     valid = [
         '{"accuracy": NaN, "macro_auc": NaN, "per_class": {"only": {"auc": NaN, "support": 3}}}',
         '{"accuracy": "x", "accuracy": 1, "per_class": {"a": {"f1": 0}, "a": {"f1": 0.1, "f1": 0.2}}}',
-        '{"accuracy": 0, "macro_auc": "NaN", "per_class": {"a": 1, "b": null, "": [], "c": {"f1": true, "support": 2.5}}}',
+        '{"accuracy": 0, "macro_auc": "NaN", "per_class": {"a": 1, "b": null, "": []}}',
+        '{"accuracy": 0, "per_class": {"c": {"f1": true, "support": 2.5}}}',
     ]
     invalid = [None, "", "[]", "3", summary()[:-2], summary() + "x", summary() + summary(), f"{{{one_class}}}"]
     invalid += [f'{{"accuracy": {value}, {one_class}}}' for value in ('"0.5"', '"NaN"', "true", "null")]
@@ -144,7 +150,7 @@ def _run_info_files(pick: random.Random) -> list[tuple]:
         "PROJECT_ID={0}\nITERATION_ID={1}\n",
         "PROJECT_ID={0}\r\nITERATION_ID={1}",
         " \x0bPROJECT_ID={0}\t\x0c\nITERATION_ID=old\nNOTE=a=b\n=\nITERATION_ID= {1}==\n",
-        "PROJECT_ID={0} \nITERATION_ID=𝓩é{1}\n",
+        "PROJECT_ID={0}\xa0\nITERATION_ID=𝓩é{1}\n",
         "PROJECT_ID={0}\nITERATION_ID={1}\nITERATION_ID=\n",
         "PROJECT_ID={0}\nITERATION_ID={1}\n\n",
         "PROJECT_ID ={0}\nITERATION_ID={1}\n",
@@ -159,9 +165,9 @@ def _run_info_files(pick: random.Random) -> list[tuple]:
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    pick = random.Random(seed)
+    pick, listed = random.Random(seed), [*LISTED, "absent", "hollow", "single"]
     return {
-        "class_names": [(label, f"Name {place % 9}") for place, label in enumerate([*LISTED, "absent", "hollow", "single"])],
+        "class_names": [(label, f"Name {place % 9}") for place, label in enumerate(listed)],
         "image_files": _image_files(pick),
         "image_features": _image_features(pick),
         "exported_models": _exported_models(pick),

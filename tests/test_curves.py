@@ -12,7 +12,8 @@ from tests.support import assert_rows, at, run_sql, tuples, write_tables
 
 
 def outcomes_of(spark, *rows):
-    return spark.createDataFrame([("m", *row) for row in rows], "model string, true_label string, probs map<string, double>")
+    schema = "model string, true_label string, probs map<string, double>"
+    return spark.createDataFrame([("m", *row) for row in rows], schema)
 
 
 @pytest.fixture(scope="module")
@@ -81,5 +82,5 @@ def test_sketched_curves_are_within_their_bound(spark, request, tables):
         exact_fpr, exact_tpr = np.transpose(exact[curve])
         assert len(tprs) == 101 and tprs == sorted(tprs) and tprs[-1] == 1
         for percent, tpr in enumerate(tprs):
-            low, high = (exact_tpr[exact_fpr <= percent / 100 + slack].max(initial=0) + slack for slack in (-0.001, 0.001))
-            assert low <= tpr <= high
+            low, high = (exact_tpr[exact_fpr <= percent / 100 + slack].max(initial=0) for slack in (-0.001, 0.001))
+            assert low - 0.001 <= tpr <= high + 0.001

@@ -11,8 +11,11 @@ from classgauge.sources.inputs import Inputs
 from classgauge.sources.tree import read_file_tree
 from tests.support import assert_four_fifths_train, assert_rows, at, image_rows, read_rows, tuples, write_tables
 
+TREE_TABLES = ("image_files", "class_names")
+
 # Class sizes and how many of each class train.
-TRAINING_SIZES = {1: 0, 4: 3, 5: 4, 54: 43, 55: 44, 57: 45, 61: 48, 62: 49, 68: 54, 69: 55, 71: 56, 72: 57, 73: 58, 87: 69}
+CLASS_SIZES = (1, 4, 5, 54, 55, 57, 61, 62, 68, 69, 71, 72, 73, 87, 30_001)
+TRAINING_SIZES = (0, 3, 4, 43, 44, 45, 48, 49, 54, 55, 56, 57, 58, 69, 24_000)
 
 
 def items_of(spark, sizes):
@@ -21,7 +24,7 @@ def items_of(spark, sizes):
 
 
 def test_each_class_is_cut_at_the_floor_of_its_share(spark, as_if_large):
-    sizes = TRAINING_SIZES | {30_001: 24_000}
+    sizes = dict(zip(CLASS_SIZES, TRAINING_SIZES, strict=True))
     counted = splits.stratified_split(items_of(spark, sizes)).groupBy("class_size").pivot("split", ["train"]).count()
     assert dict(tuples(counted.fillna(0))) == sizes
 
@@ -112,9 +115,9 @@ def test_the_stable_split_is_near_its_share_and_never_moves_an_image(spark, larg
     for drawn in sides.values():
         assert abs(drawn.count("train") - 0.8 * len(drawn)) <= 2 * math.sqrt(len(drawn))
 
-    some = {name: [tuple(row.values()) for row in read_rows(large_sample, name)] for name in ("image_files", "class_names")}
-    some["image_files"] = random.Random(1).sample(some["image_files"], 500)
-    assert set(tuples(dataset.approx_stable_split(spark, write_tables(tmp_path, **some)))) < set(whole)
+    files, classes = ([tuple(row.values()) for row in read_rows(large_sample, name)] for name in TREE_TABLES)
+    fewer = write_tables(tmp_path, image_files=random.Random(1).sample(files, 500), class_names=classes)
+    assert set(tuples(dataset.approx_stable_split(spark, fewer))) < set(whole)
     assert tuples(dataset.approx_stable_split(spark, large_sample, seed=43)) != whole
 
 

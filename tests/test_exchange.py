@@ -49,19 +49,24 @@ def test_an_export_replaces_the_earlier_one(spark, awkward, answers, workspace):
 
 
 def test_csv_records_land_in_exactly_one_table(spark, tmp_path, workspace):
-    body = 'image,true_label,predicted_label,confidence,"prob_a,b",prob_c\r\nx,c,"a,b",.9,9e-1,0.1\r\n\r\ny,c,c,n/a,0,1\r\nz,"c'
+    header = 'image,true_label,predicted_label,confidence,"prob_a,b",prob_c'
+    # The last two records are damaged on purpose for the test.
+    body = "\r\n".join([header, 'x,c,"a,b",.9,9e-1,0.1', "", "y,c,c,n/a,0,1", 'z,"c'])
     (tmp_path / "trial").mkdir()
     (tmp_path / "trial" / "saved.csv").write_bytes(body.encode())
-    exchange.read_prediction_csv(spark, Inputs(prediction_csvs=str(tmp_path / "trial")), workspace.path)
+    source = Inputs(write_tables(tmp_path, class_names=[("c", "Ç")]), prediction_csvs=str(tmp_path / "trial"))
+    exchange.read_prediction_csv(spark, source, workspace.path)
     probabilities = [{"tag_name": "a,b", "probability": 0.9}, {"tag_name": "c", "probability": 0.1}]
-    assert tuples(workspace.read("records"), "run", "image", "true_prob", "probabilities") == [("trial", "x", 0.1, probabilities)]
+    records = tuples(workspace.read("records"), "run", "image", "true_prob", "probabilities")
+    assert records == [("trial", "x", 0.1, probabilities)]
     rejected = tuples(workspace.read("rejected_records"), "record_no", "status", "line")
     assert rejected == [(2, "bad_number", "y,c,c,n/a,0,1"), (3, "bad_shape", 'z,"c')]
 
-    errors.analyze_saved_errors(spark, Inputs(write_tables(tmp_path, class_names=[("c", "Ç")]), prediction_csvs=str(tmp_path / "trial")), workspace.path)
+    errors.analyze_saved_errors(spark, source, workspace.path)
     assert tuples(workspace.read("rejected_records"), "line") == [('z,"c',)]
     assert tuples(workspace.read("wrong_records"), "image") == [("x",)]
-    assert tuples(workspace.read("error_report"), "section", "true_name", "total") == [("class", "Ç", 2), ("overall", None, 2), ("pair", "Ç", 2)]
+    report = tuples(workspace.read("error_report"), "section", "true_name", "total")
+    assert report == [("class", "Ç", 2), ("overall", None, 2), ("pair", "Ç", 2)]
 
 
 def test_summary_files_hold_exactly_the_short_form(spark, tmp_path, workspace):
@@ -98,7 +103,8 @@ def test_an_evaluation_writes_every_report_and_replaces_earlier_ones(spark, answ
     assert len(csv_rows(files_of(workspace, "prediction_csv", "*/*.csv"))) == 2
     averages = workspace.read("report").where("row_kind = 'average'").select("label", "recall")
     assert_rows(averages, [("accuracy", 0.5), ("macro avg", 1 / 3), ("weighted avg", 0.5)])
-    assert [n for *_, n in tuples(workspace.read("confusion_matrix"), "row_no", "column_no", "n")] == [0, 0, 1, 0, 0, 0, 0, 0, 1]
+    cells = tuples(workspace.read("confusion_matrix"), "row_no", "column_no", "n")
+    assert [n for *_, n in cells] == [0, 0, 1, 0, 0, 0, 0, 0, 1]
     assert workspace.read("metric_bars").where("display_name = 'Ñ'").count() == 3
     assert tuples(workspace.read("roc_lines").where("display_name = 'Ñ'"), "fpr", "tpr") == [(0, 0), (1, 0), (1, 1)]
     (file,) = files_of(workspace, "summary", "*/*.json")
@@ -110,7 +116,8 @@ def test_an_evaluation_writes_every_report_and_replaces_earlier_ones(spark, answ
 def test_one_evaluations_files_are_the_next_jobs_input(spark, answers, workspace):
     first, second = workspace.within("first"), workspace.within("second")
     report = evaluation.evaluate_model(spark, answers, first.path)
-    source = Inputs(answers, summaries=first.table("summary").folders()[0], prediction_csvs=first.table("prediction_csv").folders()[0])
+    (summaries,), (csvs,) = first.table("summary").folders(), first.table("prediction_csv").folders()
+    source = Inputs(answers, summaries=summaries, prediction_csvs=csvs)
     columns = ["label", "precision", "recall", "f1", "auc", "support", "accuracy", "macro_auc"]
     assert_rows(exchange.read_eval_summaries(spark, source).select(columns), report.select(columns))
     overall = errors.analyze_saved_errors(spark, source).where("section = 'overall'")

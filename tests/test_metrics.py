@@ -45,7 +45,8 @@ def test_a_weak_class_that_retraining_repairs(spark):
 
 def test_averages_agree_with_sparks_own_evaluator(spark):
     pick = random.Random(2)
-    rows = [("r", truth, pick.choice([truth, float(pick.randrange(4))])) for truth in pick.choices([0.0, 1.0, 1.0, 2.0, 3.0], k=500)]
+    truths = pick.choices([0.0, 1.0, 1.0, 2.0, 3.0], k=500)
+    rows = [("r", truth, pick.choice([truth, float(pick.randrange(4))])) for truth in truths]
     predictions = spark.createDataFrame(rows, "run string, true_label double, predicted_label double")
     averages = metrics.report_averages(metrics.class_report(metrics.confusion_counts(predictions)))
     ours = {row.label: row for row in averages.collect()}
@@ -58,9 +59,11 @@ def test_averages_agree_with_sparks_own_evaluator(spark):
 def test_captions_round_the_exact_binary_value(spark):
     heights = [step / 1000 for step in range(1001)]
     heights += [math.nextafter(step / 200, side) for step in range(1, 200, 2) for side in (0, 1)]
-    report = spark.createDataFrame([("r", "a", *[height] * 3) for height in heights], ["run", "label", *metrics.METRICS])
+    rows = [("r", "a", height, height, height) for height in heights]
+    report = spark.createDataFrame(rows, ["run", "label", *metrics.METRICS])
     bars = charts.report_bars(report, spark.createDataFrame([], "label string, display_name string"))
-    assert dict(tuples(bars, "height", "caption")) == {height: f"{height:.2f}" if height else None for height in heights}
+    captions = {height: f"{height:.2f}" if height else None for height in heights}
+    assert dict(tuples(bars, "height", "caption")) == captions
 
 
 @pytest.mark.parametrize("tables", ["large_sample", "awkward"])
@@ -90,11 +93,13 @@ def test_f1_intervals_match_a_bootstrap_over_the_rows_themselves(spark, awkward)
     }
 
     def f1s(run: str, label: str) -> np.ndarray:
-        truth, guess = (np.array([row[side] == label for row in runs[run]], float) for side in ("true_label", "predicted_label"))
+        truth = np.array([row["true_label"] == label for row in runs[run]], float)
+        guess = np.array([row["predicted_label"] == label for row in runs[run]], float)
         return 2 * (weights[run] @ (truth * guess)) / np.maximum(weights[run] @ (truth + guess), 1)
 
     result = tuples(f1_delta_intervals(spark, awkward))
-    assert {row[0] for row in result} == set.intersection(*({row["true_label"] for row in own} for own in runs.values()))
+    shared = set.intersection(*({row["true_label"] for row in own} for own in runs.values()))
+    assert {row[0] for row in result} == shared
     for label, delta, low, high, clear in result:
         deltas = f1s("advanced", label) - f1s("quick", label)
         outer_low, inner_low, inner_high, outer_high = np.quantile(deltas[1:], [0.005, 0.06, 0.94, 0.995])

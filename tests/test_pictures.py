@@ -82,7 +82,8 @@ def test_a_model_learns_from_pixels_and_is_saved_with_its_preparation(spark, sam
     assert tuples(result, "file_id") == sorted((image["file_id"],) for image in image_rows(sample))
     assert_four_fifths_train(result, "true_label")
     assert share_correct(result.where("split = 'test' AND status = 'scored'")) > 0.7
-    assert_rows(workspace.read("undecodable_images").select("file_id"), result.where("status = 'failed'").select("file_id"))
+    failed = tuples(result.where("status = 'failed'"), "file_id")
+    assert tuples(workspace.read("undecodable_images"), "file_id") == failed
     model = ModelRegistry(workspace).load("v1")
     again = model.predict(FeatureSource.pictures(**model.preparation).of(chosen_images(spark, sample)))
     assert_rows(again.select("file_id", "predicted_label"), result.select("file_id", "predicted_label"))
@@ -102,7 +103,8 @@ def test_a_network_is_tuned_exported_and_reused_for_other_classes(spark, sample,
     assert json.loads(session.get_modelmeta().custom_metadata_map["labels"]) == network.labels
 
     unlisted = {image["label"] for image in image_rows(sample, chosen=False)} - set(network.labels)
-    (tmp_path / "others.csv").write_text("label,display_name\n" + "".join(f'"{label}",x\n' for label in unlisted), "utf-8")
+    lines = ["label,display_name", *(f'"{label}",x' for label in unlisted)]
+    (tmp_path / "others.csv").write_text("\n".join(lines), "utf-8")
     source = Inputs(sample, class_list=str(tmp_path / "others.csv"))
     reused = pictures.fine_tune_image_network(spark, source, pretrained=folder).first()
     assert reused.accuracy_pretrained == 0 and reused.accuracy_tuned > 0.25

@@ -16,7 +16,8 @@ def columns_read(rows) -> set[str]:
 
 
 @pytest.mark.parametrize(
-    "name", ["class_folder_audit", "approx_stable_split", "scoring_coverage", "accuracy_by_file_type", "misclassified_images"]
+    "name",
+    ["class_folder_audit", "approx_stable_split", "scoring_coverage", "accuracy_by_file_type", "misclassified_images"],
 )
 def test_jobs_about_paths_read_no_picture_bytes(spark, sample, name):
     read = columns_read(all_jobs()[name](spark, sample))
@@ -24,7 +25,8 @@ def test_jobs_about_paths_read_no_picture_bytes(spark, sample, name):
 
 
 def test_reports_read_only_the_labels(spark, sample):
-    assert columns_read(evaluation.metric_bars(spark, sample)) == {"run", "true_label", "predicted_label", "label", "display_name"}
+    read = columns_read(evaluation.metric_bars(spark, sample))
+    assert read == {"run", "true_label", "predicted_label", "label", "display_name"}
 
 
 def test_the_choice_of_runs_and_models_reaches_the_scan(spark, sample):

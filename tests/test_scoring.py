@@ -5,7 +5,7 @@ import pytest
 
 from classgauge.operators.scoring import read_answers
 from classgauge.plans import scoring
-from tests.support import assert_rows, at, example_rows, read_rows, share_correct, tuples, write_tables
+from tests.support import at, example_rows, read_rows, share_correct, tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -35,13 +35,15 @@ def test_every_response_is_stored_as_a_prediction_or_a_failure(spark, awkward, w
 
 def test_a_rerun_for_one_model_replaces_only_its_rows(spark, tmp_path, workspace):
     def source(name: str, *calls: tuple) -> str:
-        rows = [(number, model, 1, "a", at(0), at(0), error, [("a", 0.6), ("b", 0.4)]) for number, model, error in calls]
+        rows = [(number, model, 1, "a", at(0), at(0), error, probs) for number, model, error in calls]
         return write_tables(tmp_path / name, score_responses=rows)
 
-    scoring.predict_test_set(spark, source("old", (1, "v1", None), (2, "v1", "x"), (3, "v2", None), (4, "v2", "y")), workspace.path)
-    scoring.predict_test_set(spark, source("new", (5, "v1", None), (6, "v2", None)), workspace.path, model="v1")
     probs = [("a", 0.6), ("b", 0.4)]
-    assert tuples(workspace.read("predictions"), "response_id", "model", "probs") == [(3, "v2", probs), (5, "v1", probs)]
+    old = source("old", (1, "v1", None), (2, "v1", "x"), (3, "v2", None), (4, "v2", "y"))
+    scoring.predict_test_set(spark, old, workspace.path)
+    scoring.predict_test_set(spark, source("new", (5, "v1", None), (6, "v2", None)), workspace.path, model="v1")
+    predictions = tuples(workspace.read("predictions"), "response_id", "model", "probs")
+    assert predictions == [(3, "v2", probs), (5, "v1", probs)]
     assert tuples(workspace.read("failures"), "response_id", "error") == [(4, "y")]
 
 
@@ -86,5 +88,6 @@ def test_a_model_loaded_by_name_predicts_as_it_did_before_saving(spark, sample,
     result = scoring.score_with_published_model(spark, sample, workspace.path)
     assert result.count() == len({row["file_id"] for row in read_rows(sample, "image_features")})
     assert result.where("NOT predicted_label <=> label_before_saving").isEmpty()
-    assert_rows(result.where("confidence IS NULL").select("file_id", "status"), workspace.read("failures").select("file_id", "status"))
+    failures = tuples(workspace.read("failures"), "file_id", "status")
+    assert tuples(result.where("confidence IS NULL"), "file_id", "status") == failures
     assert share_correct(result.where(result.file_id.isin(list(example_rows(sample))))) > 0.75

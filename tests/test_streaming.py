@@ -3,19 +3,20 @@ import hashlib
 import pytest
 
 from classgauge.streaming import answers, answers_sql, images, images_sql
-from tests.support import assert_rows, at, image_rows, run_sql, tuples, write_rows, write_tables
+from tests.support import assert_rows, at, image_rows, run_sql, tuples, write_rows
 
 
 @pytest.mark.parametrize(
     ("job", "statement", "table"),
     [
-        pytest.param(answers.stream_predictions, answers_sql.STREAM_PREDICTIONS, "failures", id="predictions"),
-        pytest.param(answers.stream_class_report, answers_sql.STREAM_CLASS_REPORT, "class_report", id="report"),
-        pytest.param(answers.stream_hourly_accuracy, answers_sql.STREAM_HOURLY_ACCURACY, "hourly_accuracy", id="hours"),
-        pytest.param(answers.stream_model_disagreement, answers_sql.STREAM_MODEL_DISAGREEMENT, "disagreements", id="pairs"),
-        pytest.param(images.stream_upload_progress, images_sql.STREAM_UPLOAD_PROGRESS, "upload_progress", id="uploads"),
-        pytest.param(images.stream_score_features, images_sql.STREAM_SCORE_FEATURES, "live_confusion", id="features"),
+        (answers.stream_predictions, answers_sql.STREAM_PREDICTIONS, "failures"),
+        (answers.stream_class_report, answers_sql.STREAM_CLASS_REPORT, "class_report"),
+        (answers.stream_hourly_accuracy, answers_sql.STREAM_HOURLY_ACCURACY, "hourly_accuracy"),
+        (answers.stream_model_disagreement, answers_sql.STREAM_MODEL_DISAGREEMENT, "disagreements"),
+        (images.stream_upload_progress, images_sql.STREAM_UPLOAD_PROGRESS, "upload_progress"),
+        (images.stream_score_features, images_sql.STREAM_SCORE_FEATURES, "live_confusion"),
     ],
+    ids=["predictions", "report", "hours", "pairs", "uploads", "features"],
 )
 def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward, workspace, stopping_at, job, statement, table):
     with stopping_at(table, 2):
@@ -26,9 +27,10 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward, workspace, sto
 
 def test_an_answer_delivered_again_months_later_counts_once(spark, tmp_path, workspace):
     def deliver(name: str, *calls: tuple) -> list[tuple]:
-        rows = [(number, "v1", 1, "a", at(created), at(received), None, [("a", 1.0)]) for number, created, received in calls]
+        rows = [(number, "v1", 1, "a", at(made), at(logged), None, [("a", 1.0)]) for number, made, logged in calls]
         write_rows(tmp_path / "score_responses.parquet" / f"{name}.parquet", "score_responses", rows)
-        return tuples(answers.stream_hourly_accuracy(spark, str(tmp_path), workspace.path), "hour_start", "calls", "late")
+        hours = answers.stream_hourly_accuracy(spark, str(tmp_path), workspace.path)
+        return tuples(hours, "hour_start", "calls", "late")
 
     assert deliver("first", (1, 5, 6), (2, 120_000, 120_000)) == [(at(0), 1, 0), (at(120_000), 1, 0)]
     assert deliver("second", (1, 5, 6), (3, 59, 120_001)) == [(at(0), 2, 1), (at(120_000), 1, 0)]
