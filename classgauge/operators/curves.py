@@ -18,7 +18,7 @@ from classgauge.runtime import checkpoint
 
 CURVE = ["model", "label"]
 _POINTS_PER_SLICE = 2**16
-_LAST_SLICE = 2**31 - 1
+_LAST_SLICE = 2**63 - 1
 
 
 def one_vs_rest(outcomes: DataFrame) -> DataFrame:

@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from classgauge.runtime import checkpoint
 
 SLICE = "slice_no"
+_SLICE_BITS = 17
 
 Order = Sequence[Column | str]
 
 
 def slice_by_range(rows: DataFrame, order: Order) -> DataFrame:
-    """Add a slice number that never falls along ``order``, with about equally many rows per slice.
+    """Add a slice number that never falls along ``order``, with at most ``2 ** _SLICE_BITS`` rows per slice.
 
     Spark samples the range bounds, so two evaluations could cut differently; the checkpoint
     fixes one cut for every later reader and retry. Sorting here, on the order alone, is cheap
     and saves the later sort by group more than it costs.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
+    return checkpoint(ranged.withColumn(SLICE, F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)))
 
 
 def running_totals(sliced: DataFrame, group: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
@@ -54,6 +55,9 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, slices: Col
 
     Callers that know how the order is distributed pass ``slices`` and save the range shuffle.
     """
+    if not group:
+        # Only the slices' totals meet in one task, so Spark's warning about a global window would mislead.
+        return number_rows(rows.withColumn("whole", F.lit(0)), ["whole"], order, slices).drop("whole")
     sliced = slice_by_range(rows, order) if slices is None else rows.withColumn(SLICE, slices)
     numbered = running_totals(sliced, group, order, {"position": F.lit(1)})
     return numbered.withColumnRenamed("position_total", "group_size")

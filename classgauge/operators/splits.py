@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 
 from classgauge.defaults import FOLDS, SEED, TRAIN_RATIO
 from classgauge.operators.ordering import SLICE, number_rows
-from classgauge.runtime import broadcast_if_small
-
-# The hash's top bits cut every class into 4,096 even slices.
-_SLICE_BITS = 12
+from classgauge.runtime import broadcast_if_small, salt_count
 
 
 def _draw(key: str, seed: int) -> Column:
@@ -23,8 +20,9 @@ def _place(seed: int) -> Column:
     return F.struct(_draw("file_id", seed).alias("draw"), "file_id")
 
 
-def _slice(seed: int) -> Column:
-    return F.shiftright(_draw("file_id", seed), 64 - _SLICE_BITS)
+def _slice(items: DataFrame, seed: int) -> Column:
+    """The hash's top bits, which cut every class into several even slices per shuffle partition."""
+    return F.shiftright(_draw("file_id", seed), 64 - salt_count(items.sparkSession).bit_length())
 
 
 def _side(trains: Column) -> Column:
@@ -48,7 +46,7 @@ def stratified_split(items: DataFrame, ratio: float = TRAIN_RATIO, seed: int = S
     item is then compared with that one, so neither the items nor their bytes are shuffled.
     """
     _check_ratio(ratio)
-    keys = items.select("label", _place(seed).alias("place"), _slice(seed).alias(SLICE))
+    keys = items.select("label", _place(seed).alias("place"), _slice(items, seed).alias(SLICE))
     per_class = Window.partitionBy("label")
     before = F.sum("count").over(per_class.orderBy(SLICE)) - F.col("count")
     cut_slices = (
@@ -76,7 +74,7 @@ def stable_split(items: DataFrame, key: str, ratio: float = TRAIN_RATIO, seed: i
 
 def deal_folds(items: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1; within a class the folds differ in size by one at most."""
-    numbered = number_rows(items, ["label"], [_place(seed)], slices=_slice(seed))
+    numbered = number_rows(items, ["label"], [_place(seed)], slices=_slice(items, seed))
     return numbered.select(*items.columns, ((F.col("position") - 1) % folds + 1).cast("int").alias("fold"))
 
 

@@ -17,10 +17,14 @@ from classgauge.sources.tree import write_file_tree
 
 log = logging.getLogger(__name__)
 
+_IMAGES_PER_WRITER = 20_000
 
-def _write_by_side_and_class(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
-    """Rebalancing gives each folder few, full files and shares a large class among many writers."""
-    return workspace.write(name, rows.hint("rebalance", "split", "label"), ["split", "label"])
+
+def _write_by_side_and_class(workspace: Workspace, name: str, items: DataFrame, *columns: str) -> DataFrame:
+    """Write split items so that each folder gets few, full files and a large class is shared among many writers."""
+    part = F.pmod(F.hash("file_id"), F.ceil(F.col("class_size") / _IMAGES_PER_WRITER))
+    balanced = items.select(*columns, part.alias("part")).hint("rebalance", "split", "label", "part")
+    return workspace.write(name, balanced.drop("part"), ["split", "label"])
 
 
 def prepare_dataset(
@@ -50,8 +54,7 @@ def prepare_dataset(
     for row in collect_bounded(missing, "listed classes without a folder"):
         log.warning("Class %r has no folder and is skipped.", row.label)
 
-    images = images.select("file_id", "file_name", "content", "split", "label")
-    written = _write_by_side_and_class(workspace, "images", images)
+    written = _write_by_side_and_class(workspace, "images", images, "file_id", "file_name", "content", "split", "label")
     if as_files:
         with workspace.table("tree").replacing_files() as folder:
             write_file_tree(written.withColumn("path", F.concat_ws("/", "split", "label", "file_name")), folder)
@@ -99,9 +102,8 @@ def stratified_split(
     spark: SparkSession, source: Source, output: str | None = None, *, ratio: float = TRAIN_RATIO, seed: int = SEED
 ) -> DataFrame:
     """Write a ``split_manifest`` that divides each chosen class exactly and repeatably. No bytes are read."""
-    images = chosen_images(spark, source).select("file_id", "label")
-    manifest = splits.stratified_split(images, ratio, seed).select("file_id", "label", "class_size", "split")
-    return _write_by_side_and_class(Workspace(spark, output), "split_manifest", manifest)
+    workspace, images = Workspace(spark, output), splits.stratified_split(chosen_images(spark, source), ratio, seed)
+    return _write_by_side_and_class(workspace, "split_manifest", images, "file_id", "label", "class_size", "split")
 
 
 def approx_stable_split(
@@ -119,7 +121,7 @@ def deduplicated_split(
     digests = images.select("file_id", "label", duplicates.content_digest().alias("sha256"))
     kept = splits.stratified_split(checkpoint(duplicates.originals(digests).drop("sha256")), ratio, seed)
     with_bytes = images.select("file_id", "file_name", "content").join(kept, "file_id")
-    written = _write_by_side_and_class(Workspace(spark, output), "images", with_bytes)
+    written = _write_by_side_and_class(Workspace(spark, output), "images", with_bytes, *with_bytes.columns)
     return written.select("file_id", "label", "copies", "class_size", "split")
 
 

@@ -9,7 +9,7 @@ from classgauge.defaults import BATCH_SIZE
 from classgauge.operators import duplicates, uploads
 from classgauge.operators.classes import with_tag_id
 from classgauge.plans.common import all_images, chosen_images
-from classgauge.runtime import checkpoint, concurrently
+from classgauge.runtime import broadcast_if_small, checkpoint, concurrently
 from classgauge.sources.inputs import Source, read_table
 from classgauge.sources.store import Table, Workspace
 
@@ -39,7 +39,9 @@ def upload_training_images(
     workspace, images = Workspace(spark, output), chosen_images(spark, source)
     prints = duplicates.fingerprints(images)
     marked, tags = concurrently(
-        spark, partial(checkpoint, duplicates.mark_duplicates(prints)), partial(register_tags, workspace, prints)
+        spark,
+        partial(checkpoint, duplicates.mark_duplicates(prints)),
+        lambda: broadcast_if_small(register_tags(workspace, prints)),
     )
     accepted = marked.where(F.col("status") == duplicates.OK).select("file_id", "label", "sha256").join(tags, "label")
     total, report, _ = concurrently(

@@ -1,9 +1,10 @@
 """Session helpers that keep jobs safe on a cluster: shared storage, size checks, concurrency."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,6 +15,8 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 MAX_COLLECTED_ROWS = 200_000
 MAX_CONCURRENT_ACTIONS = 8
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 class TooLargeError(RuntimeError):
     """Something that must fit in one process, such as a model or a CSV header, does not."""
@@ -97,15 +100,19 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's values back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    """Apply SQL settings for the length of a block, then put the caller's values back.
+
+    Blocks of different threads take turns, so that none undoes another's settings.
+    """
+    with _SETTINGS_LOCK if settings else nullcontext():
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

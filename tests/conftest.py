@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from classgauge.runtime import build_session, session_settings
+from classgauge.runtime import build_session
 from classgauge.sources.inputs import SCHEMAS
 from classgauge.sources.store import Table, Workspace
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import planned_as_if_large, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,9 +57,7 @@ def workspace(spark, tmp_path) -> Workspace:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Without merged partitions or automatic broadcasts, small input takes the paths that large input does."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with planned_as_if_large(spark):
         yield
 
 

@@ -3,14 +3,15 @@
 import io
 import math
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -82,6 +83,19 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
     assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"
 
 
+@contextmanager
+def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Without merged partitions or automatic broadcasts, small input takes the paths that large input does."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -7,6 +7,7 @@ import pytest
 
 from classgauge.operators import splits
 from classgauge.plans import dataset
+from classgauge.runtime import session_settings
 from classgauge.sources.inputs import Inputs
 from classgauge.sources.tree import read_file_tree
 from tests.support import assert_four_fifths_train, assert_rows, at, image_rows, read_rows, tuples, write_tables
@@ -42,7 +43,8 @@ def test_a_share_outside_zero_and_one_is_refused(spark, ratio):
 def test_the_split_follows_the_seed_and_not_the_order_of_rows(spark):
     items = items_of(spark, [500, 501])
     split = tuples(splits.stratified_split(items), "file_id", "split")
-    assert tuples(splits.stratified_split(items.repartition(7)), "file_id", "split") == split
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert tuples(splits.stratified_split(items.repartition(7)), "file_id", "split") == split
     assert tuples(splits.stratified_split(items, seed=43), "file_id", "split") != split
     assert 30 < sum(side == "test" for _, side in split[:250]) < 70
 

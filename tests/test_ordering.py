@@ -16,7 +16,8 @@ def skewed_rows() -> list[tuple[str, int, int]]:
     return [(pick.choice(["hot", pick.choice("abcdefgh")]), key, pick.randrange(5)) for key in keys]
 
 
-def test_running_totals_equal_a_plain_loop(spark, as_if_large):
+def test_running_totals_equal_a_plain_loop(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("classgauge.operators.ordering._SLICE_BITS", 6)
     rows = skewed_rows()
     so_far, expected = Counter(), []
     for group, key, amount in sorted(rows):
