@@ -72,10 +72,10 @@ class Classifier(ABC):
     labels: Sequence[str]
     preparation: dict | None = field(default=None, kw_only=True)
 
-    def predict(self, items: DataFrame) -> DataFrame:
-        """One outcome per item; items with an ``error`` come out as failed."""
+    def predict(self, items: DataFrame, name: str = "unnamed") -> DataFrame:
+        """One outcome per item, with ``name`` as its ``model``; items with an ``error`` come out as failed."""
         scored = self._with_probabilities(items)
-        return as_outcomes(scored.withColumn("probs", self.by_label(F.col("probs"))))
+        return as_outcomes(scored.withColumns({"probs": self.by_label(F.col("probs")), "model": F.lit(name)}))
 
     def by_label(self, probabilities: Column) -> Column:
         """An array in the order of ``labels`` as a map."""

@@ -43,7 +43,8 @@ def stratified_split(items: DataFrame, ratio: float = TRAIN_RATIO, seed: int = S
     """Add ``class_size`` and ``split``: exactly ``floor(ratio * class_size)`` of each class train.
 
     Only the slice in which a class's cut falls is sorted, to find the first test item. Every
-    item is then compared with that one, so neither the items nor their bytes are shuffled.
+    item is then compared with that one, so neither the items nor their bytes are shuffled. The
+    labels and ids are read three times, so checkpoint items that are costly to compute.
     """
     _check_ratio(ratio)
     keys = items.select("label", _place(seed).alias("place"), _slice(items, seed).alias(SLICE))

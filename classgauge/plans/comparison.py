@@ -75,12 +75,23 @@ def compare_with_saved_summary(
 
 
 def compare_runs(
-    spark: SparkSession, source: Source, output: str | None = None, *, before: str = FIRST_RUN, after: str = SECOND_RUN
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    before: str = FIRST_RUN,
+    after: str = SECOND_RUN,
+    strict: bool = False,
 ) -> DataFrame:
-    """Compare two saved runs class by class and overall, and write the chart data and the unmatched classes."""
+    """Compare two saved runs class by class and overall, and write the chart data.
+
+    Classes that the earlier run lacks are listed in ``classes_without_baseline``; with ``strict`` they fail the job.
+    """
     report = _saved_report(spark, source, before, after)
     earlier, later = comparison.of_run(report, before), comparison.of_run(report, after)
     compared = write_comparison(Workspace(spark, output), earlier, later, class_names(spark, source))
+    if strict and not comparison.classes_without_baseline(compared).isEmpty():
+        raise ValueError(f"Run {before!r} lacks classes of run {after!r}.")
     return compared.select("label", "class_no", "display_name", *F1_CHANGE, *ACCURACY_CHANGE)
 
 

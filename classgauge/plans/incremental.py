@@ -51,7 +51,10 @@ def merge_responses(workspace: Workspace, load: str, rows: DataFrame) -> None:
 def upsert_latest_predictions(
     spark: SparkSession, source: Source, output: str | None = None, *, loads: int = LOADS
 ) -> DataFrame:
-    """Keep each model's current prediction per image; a failed or older answer never displaces it."""
+    """Keep each model's current prediction per image; a failed or older answer never displaces it.
+
+    The stored tables are read with ``current_predictions`` and ``failed_responses``.
+    """
     workspace = Workspace(spark, output)
     for load, rows in cut_into_loads(workspace, responses(spark, source), "received_at", loads).items():
         merge_responses(workspace, load, rows)
@@ -137,7 +140,10 @@ def merge_images(workspace: Workspace, load: str, images: DataFrame) -> None:
 def incremental_image_store(
     spark: SparkSession, source: Source, output: str | None = None, *, loads: int = LOADS
 ) -> DataFrame:
-    """Keep a training set that holds each picture once, counting later copies as duplicates."""
+    """Keep a training set that holds each picture once, counting later copies as duplicates.
+
+    The bytes are in ``contents``; what is known about each picture is read with ``content_index``.
+    """
     workspace = Workspace(spark, output)
     for load, images in cut_into_loads(workspace, chosen_images(spark, source), "modified_at", loads).items():
         merge_images(workspace, load, images)

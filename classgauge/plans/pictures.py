@@ -93,8 +93,7 @@ def fine_tune_image_network(
         (Location(spark, path) / "model.onnx").write_bytes(to_onnx(tuned))
 
     def report(model: Network) -> DataFrame:
-        predictions = model.predict(on_side(chosen, "test")).withColumn("run", F.lit("test"))
-        return checkpoint(class_report(confusion_counts(predictions)))
+        return class_report(checkpoint(confusion_counts(model.predict(on_side(chosen, "test")), "model")))
 
     compared = compare_reports(*concurrently(spark, partial(report, base), partial(report, tuned)))
     columns = (

@@ -76,14 +76,15 @@ def _improve(
     model = replace(best_trial(trials).model, preparation=features.preparation)
     registry.publish(model, SECOND_MODEL, registry.lookup(FIRST_MODEL).project_id)
 
-    def outcomes(items: DataFrame) -> DataFrame:
-        return model.predict(items).withColumn("model", F.lit(SECOND_MODEL))
+    def write_validation() -> None:
+        counts = checkpoint(metrics.confusion_counts(model.predict(on_side(examples, "test"), SECOND_MODEL), "model"))
+        second.write("validation", metrics.pooled_metrics(metrics.class_report(counts)))
 
-    validation = metrics.class_report(metrics.confusion_counts(outcomes(on_side(examples, "test")), "model"))
-    report, _ = concurrently(
+    report, *_ = concurrently(
         spark,
-        partial(write_short_evaluation, second, outcomes(test_items)),
-        partial(second.write_all, validation=metrics.pooled_metrics(validation), trials=trial_report(spark, trials)),
+        partial(write_short_evaluation, second, model.predict(test_items, SECOND_MODEL)),
+        partial(second.write, "trials", trial_report(spark, trials)),
+        write_validation,
     )
     return write_comparison(workspace, read_summaries(first.table("summary")), report, classes)
 
@@ -109,8 +110,7 @@ def improve_and_compare(
     def first_model() -> DataFrame:
         model = fit_quick(training, width)
         ModelRegistry(workspace).publish(model, FIRST_MODEL)
-        outcomes = model.predict(test).withColumn("model", F.lit(FIRST_MODEL))
-        return write_short_evaluation(workspace.within(FIRST_MODEL), outcomes)
+        return write_short_evaluation(workspace.within(FIRST_MODEL), model.predict(test, FIRST_MODEL))
 
     first, for_search = concurrently(spark, first_model, lambda: checkpoint(stratified_split(training, seed=seed)))
     classes = class_names(spark, source)
@@ -153,7 +153,7 @@ def evaluate_stage(spark: SparkSession, source: Source, output: str) -> DataFram
         model = ModelRegistry(workspace).load(FIRST_MODEL)
         images = on_side(workspace.read("images"), "test").withColumnRenamed("file_name", "image").drop("split")
         items = workspace.write("test_items", _features_for(spark, source, model).of(images))
-        outcomes = model.predict(items).withColumn("model", F.lit(FIRST_MODEL))
+        outcomes = model.predict(items, FIRST_MODEL)
         return write_full_evaluation(workspace.within(FIRST_MODEL), outcomes, class_names(spark, source))
 
 

@@ -31,12 +31,11 @@ SHORT_ID_LENGTH = 8
 
 
 def training_performance(predictions: DataFrame) -> DataFrame:
-    """Precision, recall and average precision per label of stored held-out predictions, and the pooled two."""
-    named = predictions.withColumn("model", F.lit("held-out"))
+    """Precision, recall and average precision per label of one model's stored predictions, and the pooled two."""
     report, points = concurrently(
         predictions.sparkSession,
-        partial(checkpoint, metrics.class_report(metrics.confusion_counts(named, "model"))),
-        partial(curves.curve_points, named),
+        partial(checkpoint, metrics.class_report(metrics.confusion_counts(predictions, "model"))),
+        partial(curves.curve_points, predictions),
     )
     pooled = metrics.pooled_metrics(report).select(
         "run", F.col("precision").alias("global_precision"), F.col("recall").alias("global_recall")
@@ -64,7 +63,8 @@ def train_iteration(
         examples = workspace.write("examples", stratified_split(usable(items), seed=seed))
         model = discriminant.fit_quick(on_side(examples, "train"), features.width)
         saved = ModelRegistry(workspace).save_iteration(replace(model, preparation=features.preparation))
-        return saved, checkpoint(training_performance(checkpoint(model.predict(on_side(examples, "test")))))
+        held_out = checkpoint(model.predict(on_side(examples, "test"), saved))
+        return saved, checkpoint(training_performance(held_out))
 
     (iteration_id, judged), tags, *_ = concurrently(
         workspace.spark,
@@ -174,7 +174,7 @@ def cross_validated_performance(
 
     def predict_fold(fold: int) -> DataFrame:
         others = discriminant.merge_moments(moments[other] for other in sorted(moments) if other != fold)
-        return discriminant.linear_discriminant(others).predict(examples.where(F.col("fold") == fold))
+        return discriminant.linear_discriminant(others).predict(examples.where(F.col("fold") == fold), "other folds")
 
     predictions = workspace.write("predictions", reduce(DataFrame.union, map(predict_fold, moments)))
     workspace.write("performance", training_performance(predictions))

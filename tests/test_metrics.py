@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from classgauge.operators import charts, comparison, metrics
 from classgauge.plans import errors
-from classgauge.plans.comparison import f1_delta_intervals
+from classgauge.plans.comparison import compare_runs, f1_delta_intervals
 from tests.support import assert_rows, read_rows, tuples
 
 
@@ -43,6 +43,13 @@ def test_a_weak_class_that_retraining_repairs(spark):
     assert [round(100 * value, 2) for value in accuracies] == [84.34, 93.98, 9.64]
 
 
+def test_a_class_that_the_earlier_run_lacks_is_reported_or_refused(spark, awkward, workspace):
+    with pytest.raises(ValueError, match="'quick' lacks classes"):
+        compare_runs(spark, awkward, workspace.path, strict=True)
+    assert tuples(workspace.read("classes_without_baseline"), "label") == [("arch",)]
+    assert compare_runs(spark, awkward, before="advanced", after="réplica/2", strict=True).count() == 4
+
+
 def test_averages_agree_with_sparks_own_evaluator(spark):
     pick = random.Random(2)
     truths = pick.choices([0.0, 1.0, 1.0, 2.0, 3.0], k=500)
