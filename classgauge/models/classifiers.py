@@ -89,6 +89,8 @@ class Classifier(ABC):
 
     @staticmethod
     def load(folder: Location) -> "Classifier":
+        if not (folder / "model.json").exists():
+            raise FileNotFoundError(f"No complete model is saved at {folder.path}.")
         description = json.loads((folder / "model.json").read_bytes())
         kind = {kind.__name__: kind for kind in Classifier.__subclasses__()}[description["kind"]]
         return kind(description["labels"], *kind._load_parameters(folder), preparation=description["preparation"])

@@ -18,7 +18,7 @@ from classgauge.runtime import checkpoint
 
 CURVE = ["model", "label"]
 _POINTS_PER_SLICE = 2**16
-_LAST_SLICE = 2**63 - 1
+_FIRST_SLICE, _LAST_SLICE = -1, 2**63 - 1
 
 
 def one_vs_rest(outcomes: DataFrame) -> DataFrame:
@@ -69,12 +69,14 @@ def _end_steps(steps: DataFrame) -> DataFrame:
         F.sum(F.when(above_zero, F.col("new_tp")).otherwise(0)).alias("tp"),
         F.sum(F.when(above_zero, F.col("new_fp")).otherwise(0)).alias("fp"),
     )
-    none = F.lit(0)
-    origin = F.struct(F.lit(None), none, none, F.col("listed"), F.lit(-1))
+
+    def step(slice_no: int, **values: Column | float | None) -> Column:
+        return F.struct(F.lit(slice_no).alias(SLICE), *(F.lit(value).alias(name) for name, value in values.items()))
+
     left_tp, left_fp = F.col("positives") - F.col("tp"), F.col("negatives") - F.col("fp")
-    at_zero = F.struct(F.lit(0.0), left_tp, left_fp, none, F.lit(_LAST_SLICE))
-    ends = F.array(*(step.cast(steps.drop(*CURVE).schema.toNullable()) for step in (origin, at_zero)))
-    return classes.select(*CURVE, F.inline(ends)).where("listed + new_tp + new_fp > 0")
+    origin = step(_FIRST_SLICE, threshold=None, new_tp=0, new_fp=0, listed=F.col("listed"))
+    at_zero = step(_LAST_SLICE, threshold=0.0, new_tp=left_tp, new_fp=left_fp, listed=0)
+    return classes.select(*CURVE, F.inline(F.array(origin, at_zero))).where("listed + new_tp + new_fp > 0")
 
 
 def curve_points(outcomes: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def counts_at_thresholds(outcomes: DataFrame, percents: Sequence[int]) -> DataFr
 
     def accepted(side: str, total: str) -> Column:
         high_enough = F.filter("bands", lambda band: band["reached"] >= F.col("threshold_pct"))
-        listed = F.aggregate(high_enough[side], F.lit(0).cast("bigint"), lambda total, count: total + count)
+        listed = F.aggregate(high_enough[side], F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
         return F.when(F.col("threshold_pct") > 0, listed).otherwise(F.col(total))
 
     tp, fp = F.col("tp"), F.col("fp")

@@ -55,7 +55,7 @@ def upsert_latest_predictions(
 
     The stored tables are read with ``current_predictions`` and ``failed_responses``.
     """
-    workspace = Workspace(spark, output)
+    workspace = Workspace(spark, output).reserved_for("upsert_latest_predictions")
     for load, rows in cut_into_loads(workspace, responses(spark, source), "received_at", loads).items():
         merge_responses(workspace, load, rows)
     return current_predictions(workspace).read()
@@ -76,7 +76,7 @@ def incremental_confusion_counts(
     spark: SparkSession, source: Source, output: str | None = None, *, loads: int = LOADS
 ) -> DataFrame:
     """Keep daily confusion counts, so that reports never have to reread old predictions."""
-    workspace = Workspace(spark, output)
+    workspace = Workspace(spark, output).reserved_for("incremental_confusion_counts")
     predictions = read_table(spark, source, "saved_predictions")
     for load, rows in cut_into_loads(workspace, predictions, "scored_at", loads).items():
         merge_confusion_counts(workspace, load, rows)
@@ -144,7 +144,7 @@ def incremental_image_store(
 
     The bytes are in ``contents``; what is known about each picture is read with ``content_index``.
     """
-    workspace = Workspace(spark, output)
+    workspace = Workspace(spark, output).reserved_for("incremental_image_store")
     for load, images in cut_into_loads(workspace, chosen_images(spark, source), "modified_at", loads).items():
         merge_images(workspace, load, images)
     return content_index(workspace).read()

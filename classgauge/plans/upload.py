@@ -71,8 +71,9 @@ def upload_with_user_uploader(
 ) -> DataFrame:
     """Send the chosen images to a training service through ``uploader``, batch by batch, and report its answers.
 
-    Answers are appended to ``upload_log``. Run again with the same ``output``, the job sends and
-    reports only the images that the log doesn't show as accepted. Without an uploader it is a dry run.
+    Answers are appended to ``upload_log`` once all batches are sent. Run again with the same ``output``,
+    the job sends and reports only the images that the log doesn't show as accepted. Without an uploader
+    it is a dry run.
     """
     log, images = Workspace(spark, output).table("upload_log"), chosen_images(spark, source)
     if log.exists():

@@ -4,10 +4,13 @@ import json
 import posixpath
 import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = r"\A\uFEFF"
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
@@ -28,6 +31,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, as Spark resolves it."""
+        system, path = self._handles()
+        return quote(system.makeQualified(path).toString(), safe=":/@")
+
     def exists(self) -> bool:
         system, path = self._handles()
         return system.exists(path)
@@ -110,7 +118,8 @@ def read_text_files(spark: SparkSession, root: str, pattern: str, id_column: str
     """One row per UTF-8 file under ``root``: a stable id, ``run``, ``written_at`` and ``body``.
 
     A file's run is the name of the folder that holds it, which may also be written ``run=NAME``
-    or ``model=NAME``, as in this library's own output.
+    or ``model=NAME``, as in this library's own output. As everywhere in Spark, files of no length
+    and names that start with ``_`` or ``.`` are passed over.
     """
     files = spark.read.format("binaryFile").load(
         literal_path(root), pathGlobFilter=pattern, recursiveFileLookup=True
@@ -121,5 +130,5 @@ def read_text_files(spark: SparkSession, root: str, pattern: str, id_column: str
         F.xxhash64("path").alias(id_column),
         F.coalesce(F.try_url_decode(escaped), folder).alias("run"),
         F.col("modificationTime").alias("written_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), _BYTE_ORDER_MARK, "").alias("body"),
     )

@@ -128,6 +128,16 @@ class Workspace:
     def path(self) -> str:
         return self.root.path
 
+    def reserved_for(self, job: str) -> "Workspace":
+        """Tie the folder to a job that resumes from it, so that no job takes another's progress for its own."""
+        owners = self.journal("owner")
+        number, owner = owners.latest()
+        if not number:
+            owners.add(1, {"job": job})
+        elif owner["job"] != job:
+            raise ValueError(f"{self.path} holds the progress of {owner['job']}; {job} needs a folder of its own.")
+        return self
+
     def within(self, name: str) -> "Workspace":
         return Workspace(self.spark, (self.root / name).path)
 

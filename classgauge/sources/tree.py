@@ -2,9 +2,9 @@
 
 Spark's ``binaryFile`` source hides empty files and names that start with ``_`` or ``.``.
 All of those count as images here, so the tree is listed with Arrow's file systems instead.
+A folder that holds no file at all leaves no row, and so counts as missing.
 """
 
-import os
 import posixpath
 import re
 from collections.abc import Iterator
@@ -16,21 +16,21 @@ from pyspark.sql import functions as F
 
 from classgauge.operators.ordering import number_rows
 from classgauge.runtime import checkpoint
+from classgauge.sources.files import Location
 
 _FILES_PER_TASK = 5000
 _BYTES_PER_BATCH = 32 * 2**20
 _ENTRY = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    if root.startswith("file:") or "://" not in root:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub(r"^file:/*", "/", root))
-    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", root).rstrip("/"))
+def _open(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's view of the place that Spark means by ``root``."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", Location(spark, root).uri()))
 
 
 def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
     """The folders directly under ``root`` as a class list, each named after itself."""
-    system, base = _open(root)
+    system, base = _open(spark, root)
     entries = system.get_file_info(fs.FileSelector(base))
     labels = pa.array([entry.base_name for entry in entries if entry.type == fs.FileType.Directory], pa.string())
     return spark.createDataFrame(pa.table({"label": labels, "display_name": labels}))
@@ -43,7 +43,7 @@ def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     fetched only if ``content`` is selected, spread evenly however large a single folder is;
     a file that can't be read has null content.
     """
-    system, base = _open(root)
+    system, base = _open(spark, root)
     if system.get_file_info(base).type != fs.FileType.Directory:
         raise FileNotFoundError(f"No folder at {root}.")
     tasks = spark.sparkContext.defaultParallelism
@@ -100,7 +100,7 @@ def write_file_tree(files: DataFrame, root: str) -> int:
 
     Rows without content are left out. A retried task writes the same bytes to the same names.
     """
-    system, base = _open(root)
+    system, base = _open(files.sparkSession, root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,7 +19,7 @@ from classgauge.streaming.runner import first_seen, run_stream, stream_table
 
 def stream_predictions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append each arriving answer, once, to ``predictions`` or to ``failures``."""
-    workspace = Workspace(spark, output)
+    workspace = Workspace(spark, output).reserved_for("stream_predictions")
 
     def store(outcomes: DataFrame, load: str) -> None:
         workspace.append_all(load, predictions=scoring.scored(outcomes), failures=scoring.failures(outcomes))
@@ -33,7 +33,7 @@ def stream_predictions(spark: SparkSession, source: Source, output: str | None =
 
 def stream_class_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep every run's ``class_report`` current while its predictions come in. State is the confusion counts."""
-    workspace = Workspace(spark, output)
+    workspace = Workspace(spark, output).reserved_for("stream_class_report")
     predictions = stream_table(workspace, source, "saved_predictions")
 
     def store(counts: DataFrame, _load: str) -> None:
@@ -45,7 +45,7 @@ def stream_class_report(spark: SparkSession, source: Source, output: str | None
 
 def stream_hourly_accuracy(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep each model's accuracy and failures per hour of the call in ``hourly_accuracy``, late answers included."""
-    workspace = Workspace(spark, output)
+    workspace = Workspace(spark, output).reserved_for("stream_hourly_accuracy")
     calls = scoring.read_answers(stream_table(workspace, source, "score_responses")).select(
         "response_id",
         "model",
@@ -89,7 +89,7 @@ def stream_model_disagreement(
     The streams join on the image and a two-hour period, so an image that is scored again and
     again is compared only with its neighbours in time.
     """
-    workspace = Workspace(spark, output)
+    workspace = Workspace(spark, output).reserved_for("stream_model_disagreement")
     responses = stream_table(workspace, source, "score_responses")
 
     def side(model: str, name: str, *columns: str) -> DataFrame:

@@ -23,7 +23,7 @@ def stream_image_ingest(spark: SparkSession, source: Source, output: str | None
     State holds only the digests seen so far. The store follows the log as written, so the two
     agree even if a batch is replayed between them.
     """
-    workspace = Workspace(spark, output)
+    workspace = Workspace(spark, output).reserved_for("stream_image_ingest")
     files = stream_table(workspace, source, "image_files")
     images = labelled_images(files).join(class_names(spark, source).select("label"), "label")
     arrivals = images.select("file_id", "label", "file_name", "content", content_digest().alias("sha256"))
@@ -49,7 +49,7 @@ def stream_upload_progress(spark: SparkSession, source: Source, output: str | No
     Each result states a few facts, such as "this batch was sent" or "this file was accepted".
     Every figure is a count of distinct facts, so neither order nor redelivery changes it.
     """
-    workspace = Workspace(spark, output)
+    workspace = Workspace(spark, output).reserved_for("stream_upload_progress")
     results = stream_table(workspace, source, "upload_results")
 
     def fact(name: Column | str, subject: Column) -> Column:
@@ -94,7 +94,7 @@ def stream_score_features(
 
     Images without usable features go to ``unusable_features``.
     """
-    workspace = Workspace(spark, output)
+    workspace = Workspace(spark, output).reserved_for("stream_score_features")
     models = import_models(read_table(spark, source, "exported_models").where(F.col("model") == model), width)
 
     def add_up(cells: DataFrame) -> DataFrame:

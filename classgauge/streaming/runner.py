@@ -25,8 +25,8 @@ _STATE_ON_DISK = {
 def stream_table(workspace: Workspace, source: Source, name: str) -> DataFrame:
     """An input table as a stream of several batches.
 
-    A folder of Parquet files is followed in place. A table that is one file is first cut into
-    pieces in the workspace's ``inbox``, since a batch can't hold less than a file.
+    A folder of Parquet files is followed in place. A table that is one file is taken as final
+    and cut once into pieces in the workspace's ``inbox``, since a batch can't hold less than a file.
     """
     spark, path = workspace.spark, table_path(source, name)
     stored = read_table(spark, source, name)

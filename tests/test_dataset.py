@@ -12,6 +12,7 @@ from classgauge.sources.inputs import Inputs
 from classgauge.sources.tree import read_file_tree
 from tests.support import assert_four_fifths_train, assert_rows, at, image_rows, read_rows, tuples, write_tables
 
+TREE = "fotos del año #1"
 TREE_TABLES = ("image_files", "class_names")
 
 # Class sizes and how many of each class train.
@@ -86,8 +87,8 @@ def tree(tmp_path) -> dict[str, bytes]:
     files = {f"{label}/{name}": f"{label}{name}".encode() for label in ("bow, low", "_é ") for name in names}
     files |= {"root.png": b"root", "bow, low/empty.png": b""}
     for path, content in files.items():
-        (tmp_path / "tree" / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "tree" / path).write_bytes(content)
+        (tmp_path / TREE / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / TREE / path).write_bytes(content)
     return files
 
 
@@ -95,12 +96,12 @@ def tree(tmp_path) -> dict[str, bytes]:
 def test_real_folders_give_the_same_rows_as_the_table(spark, tree, tmp_path, job):
     rows = [(file_id, path, at(0), tree[path]) for file_id, path in enumerate(sorted(tree), 1)]
     tables = write_tables(tmp_path, image_files=rows, class_names=[("_é ", "E")])
-    assert_rows(job(spark, Inputs(tables, tree=str(tmp_path / "tree"))), job(spark, tables))
+    assert_rows(job(spark, Inputs(tables, tree=str(tmp_path / TREE))), job(spark, tables))
 
 
 def test_real_folders_are_prepared_into_real_folders(spark, tree, tmp_path, workspace):
     (tmp_path / "classes.csv").write_text('label,display_name\n"bow, low",Bow\n', "utf-8")
-    source = Inputs(tree=str(tmp_path / "tree"), class_list=str(tmp_path / "classes.csv"))
+    source = Inputs(tree=str(tmp_path / TREE), class_list=str(tmp_path / "classes.csv"))
     dataset.prepare_dataset(spark, source, workspace.path, as_files=True)
     (root,) = map(Path, workspace.table("tree").folders())
     copies = list(root.glob("*/*/*"))
@@ -148,4 +149,4 @@ def test_the_audit_counts_copies_on_the_training_side(spark, awkward, as_if_larg
 
 def test_large_files_come_back_in_several_batches_with_their_own_bytes(spark, tree, tmp_path, monkeypatch):
     monkeypatch.setattr("classgauge.sources.tree._BYTES_PER_BATCH", 10)
-    assert dict(tuples(read_file_tree(spark, str(tmp_path / "tree")), "path", "content")) == tree
+    assert dict(tuples(read_file_tree(spark, str(tmp_path / TREE)), "path", "content")) == tree

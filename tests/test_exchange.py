@@ -53,7 +53,7 @@ def test_csv_records_land_in_exactly_one_table(spark, tmp_path, workspace):
     # The last two records are damaged on purpose for the test.
     body = "\r\n".join([header, 'x,c,"a,b",.9,9e-1,0.1', "", "y,c,c,n/a,0,1", 'z,"c'])
     (tmp_path / "trial").mkdir()
-    (tmp_path / "trial" / "saved.csv").write_bytes(body.encode())
+    (tmp_path / "trial" / "saved.csv").write_bytes(body.encode("utf-8-sig"))
     source = Inputs(write_tables(tmp_path, class_names=[("c", "Ç")]), prediction_csvs=str(tmp_path / "trial"))
     exchange.read_prediction_csv(spark, source, workspace.path)
     probabilities = [{"tag_name": "a,b", "probability": 0.9}, {"tag_name": "c", "probability": 0.1}]
