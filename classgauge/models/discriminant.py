@@ -16,8 +16,10 @@ from classgauge.functions.vectors import to_matrix
 from classgauge.models.classifiers import Gaussians, Network, require_two_classes
 from classgauge.models.sums import Terms, sum_arrays
 
-# Added to every variance, as a share of their mean, so that few or constant features still give a model.
+# Added to every variance, as a share of the typical one, so that few examples or constant features still give a model.
 _RIDGE = 1e-3
+# Variances this far below the features' mean square are rounding noise.
+_NOISE = 1e-12
 
 # Per label, the sum over its examples of the outer product of (1, features) with itself.
 Moments = Mapping[str, np.ndarray]
@@ -63,8 +65,10 @@ class _Estimates:
         self.means = sums[:, 0, 1:] / self.counts[:, None]
         self.scatters = sums[:, 1:, 1:] - sums[:, 1:, :1] * self.means[:, None, :]
         pooled = self.scatters.sum(axis=0) / self.counts.sum()
-        spread = max(pooled.diagonal().mean(), _RIDGE * self.means.var(axis=0).mean())
-        self.floor = _RIDGE * (spread if spread > 0 else 1.0)
+        variances = np.linalg.eigvalsh(pooled)
+        variances = variances[variances > _NOISE * sums[:, 1:, 1:].sum(axis=0).trace() / self.counts.sum()]
+        # The median, because one outlier or one feature on a large scale would dominate a mean.
+        self.floor = _RIDGE * (np.median(variances) if variances.size else 1.0)
         self.pooled = pooled + self.floor * np.eye(len(pooled))
         self.log_priors = np.log(self.counts / self.counts.sum())
 

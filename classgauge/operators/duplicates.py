@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classgauge.runtime import checkpoint, salt_count
+from classgauge.runtime import broadcast_if_small, checkpoint, salt_count
 
 # What becomes of an image at upload.
 OK = "OK"
@@ -63,6 +63,11 @@ def originals(prints: DataFrame) -> DataFrame:
     return firsts.select("first.file_id", "first.label", "sha256", "copies")
 
 
+def without_images(images: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The images that aren't ``dropped``. Those are usually few, and then no bytes need to be shuffled."""
+    return images.join(broadcast_if_small(dropped.select("file_id")), "file_id", "left_anti")
+
+
 def mark_duplicates(prints: DataFrame) -> DataFrame:
     """Add each image's upload ``status``, its ``original_id`` and the number of ``copies``."""
     grouped = _with_group_values(prints, {"original": (F.min, _upload_order()), "copies": (F.sum, F.lit(1))})

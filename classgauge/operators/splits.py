@@ -39,12 +39,10 @@ def on_side(items: DataFrame, side: str) -> DataFrame:
     return items.where(F.col("split") == side)
 
 
-def stratified_split(items: DataFrame, ratio: float = TRAIN_RATIO, seed: int = SEED) -> DataFrame:
-    """Add ``class_size`` and ``split``: exactly ``floor(ratio * class_size)`` of each class train.
+def class_cuts(items: DataFrame, ratio: float, seed: int) -> DataFrame:
+    """Each label's ``class_size`` and the place of its ``first_test`` item in the shuffled order.
 
-    Only the slice in which a class's cut falls is sorted, to find the first test item. Every
-    item is then compared with that one, so neither the items nor their bytes are shuffled. The
-    labels and ids are read three times, so checkpoint items that are costly to compute.
+    Counts per slice show in which slice a class's cut falls, and only that slice is sorted.
     """
     _check_ratio(ratio)
     keys = items.select("label", _place(seed).alias("place"), _slice(items, seed).alias(SLICE))
@@ -63,8 +61,21 @@ def stratified_split(items: DataFrame, ratio: float = TRAIN_RATIO, seed: int = S
         .where(F.col("rank") == F.col("cut_rank"))
         .select("label", "class_size", F.col("place").alias("first_test"))
     )
-    with_cut = items.join(broadcast_if_small(cuts), "label")
-    return with_cut.withColumn("split", _side(_place(seed) < F.col("first_test"))).drop("first_test")
+    return broadcast_if_small(cuts)
+
+
+def apply_cuts(items: DataFrame, cuts: DataFrame, seed: int) -> DataFrame:
+    """Add ``class_size`` and ``split`` by comparing each item with its class's cut."""
+    return items.join(cuts, "label").withColumn("split", _side(_place(seed) < F.col("first_test"))).drop("first_test")
+
+
+def stratified_split(items: DataFrame, ratio: float = TRAIN_RATIO, seed: int = SEED) -> DataFrame:
+    """Add ``class_size`` and ``split``: exactly ``floor(ratio * class_size)`` of each class train.
+
+    The items themselves are not shuffled. Their labels and ids are read three times, so
+    checkpoint items that are costly to compute.
+    """
+    return apply_cuts(items, class_cuts(items, ratio, seed), seed)
 
 
 def stable_split(items: DataFrame, key: str, ratio: float = TRAIN_RATIO, seed: int = SEED) -> DataFrame:

@@ -17,6 +17,7 @@ from classgauge.sources.tree import write_file_tree
 
 log = logging.getLogger(__name__)
 
+_IMAGE_COLUMNS = ("file_id", "file_name", "content", "split", "label")
 _IMAGES_PER_WRITER = 20_000
 
 
@@ -54,7 +55,7 @@ def prepare_dataset(
     for row in collect_bounded(missing, "listed classes without a folder"):
         log.warning("Class %r has no folder and is skipped.", row.label)
 
-    written = _write_by_side_and_class(workspace, "images", images, "file_id", "file_name", "content", "split", "label")
+    written = _write_by_side_and_class(workspace, "images", images, *_IMAGE_COLUMNS)
     if as_files:
         with workspace.table("tree").replacing_files() as folder:
             write_file_tree(written.withColumn("path", F.concat_ws("/", "split", "label", "file_name")), folder)
@@ -118,11 +119,15 @@ def deduplicated_split(
 ) -> DataFrame:
     """Drop copies and then split, so that no picture is on both sides; write the kept ``images``."""
     images = chosen_images(spark, source)
-    digests = images.select("file_id", "label", duplicates.content_digest().alias("sha256"))
-    kept = splits.stratified_split(checkpoint(duplicates.originals(digests).drop("sha256")), ratio, seed)
-    with_bytes = images.select("file_id", "file_name", "content").join(kept, "file_id")
-    written = _write_by_side_and_class(Workspace(spark, output), "images", with_bytes, *with_bytes.columns)
-    return written.select("file_id", "label", "copies", "class_size", "split")
+    prints = duplicates.fingerprints(images)
+    originals = checkpoint(duplicates.originals(prints).select("file_id", "label", "copies"))
+    kept, cuts = concurrently(
+        spark,
+        partial(duplicates.without_images, images, prints.join(originals, "file_id", "left_anti")),
+        partial(splits.class_cuts, originals, ratio, seed),
+    )
+    _write_by_side_and_class(Workspace(spark, output), "images", splits.apply_cuts(kept, cuts, seed), *_IMAGE_COLUMNS)
+    return splits.apply_cuts(originals, cuts, seed).select("file_id", "label", "copies", "class_size", "split")
 
 
 def split_duplicate_audit(

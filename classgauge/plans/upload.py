@@ -19,12 +19,19 @@ def register_tags(workspace: Workspace, images: DataFrame) -> DataFrame:
     return workspace.write("tags", with_tag_id(images.select("label").distinct()))
 
 
-def _fill_store(store: Table, images: DataFrame, accepted: DataFrame) -> int:
-    """Store the accepted images' bytes, unless the store holds exactly those already; return their number."""
-    total, signature = accepted.agg(F.count("*"), F.bit_xor(F.xxhash64(*accepted.columns))).first()
-    load = f"{total}-images-{signature}"
+def _fill_store(store: Table, images: DataFrame, marked: DataFrame, tags: DataFrame) -> int:
+    """Store the images marked as new, unless the store holds exactly those already; return their number."""
+    is_new = F.col("status") == duplicates.OK
+    signature = F.bit_xor(F.xxhash64("file_id", "label", "tag_id", "sha256"))
+    (total, content_key), new_images = concurrently(
+        images.sparkSession,
+        marked.where(is_new).join(tags, "label").agg(F.count("*"), signature).first,
+        partial(duplicates.without_images, images, marked.where(~is_new)),
+    )
+    load = f"{total}-images-{content_key}"
     if store.loads()[-1:] != [load]:
-        store.replace(images.select("file_id", "file_name", "content").join(accepted, "file_id"), load=load)
+        tagged = new_images.join(tags, "label")
+        store.replace(tagged.select("file_id", "file_name", "content", "label", "tag_id"), load=load)
     return total
 
 
@@ -43,10 +50,9 @@ def upload_training_images(
         partial(checkpoint, duplicates.mark_duplicates(prints)),
         lambda: broadcast_if_small(register_tags(workspace, prints)),
     )
-    accepted = marked.where(F.col("status") == duplicates.OK).select("file_id", "label", "sha256").join(tags, "label")
     total, report, _ = concurrently(
         spark,
-        partial(_fill_store, workspace.table("image_store"), images, accepted),
+        partial(_fill_store, workspace.table("image_store"), images, marked, tags),
         lambda: workspace.write("batch_report", uploads.batch_report(marked, batch_size)),
         partial(workspace.write, "rejected_images", duplicates.rejected_images(prints)),
     )

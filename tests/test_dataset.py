@@ -133,6 +133,7 @@ def test_the_deduplicated_split_keeps_the_first_of_each_picture(spark, awkward,
     assert_rows(result.select("label", "file_id", "copies"), [(*min(group), len(group)) for group in alike.values()])
     assert_four_fifths_train(result)
     assert tuples(workspace.read("images"), "content") == sorted((content,) for content in alike)
+    assert tuples(workspace.read("images"), "file_id", "label", "split") == tuples(result, "file_id", "label", "split")
 
 
 def test_the_audit_counts_copies_on_the_training_side(spark, awkward, as_if_large):

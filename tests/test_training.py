@@ -74,6 +74,15 @@ def test_unusable_features_are_set_aside(spark, tmp_path, workspace):
     assert errors == [(10, "no_features"), (11, "bad_features"), (12, "bad_features"), (13, "bad_features")]
 
 
+def test_an_outlier_and_uneven_scales_do_not_spoil_the_quick_model(spark, tmp_path):
+    vectors = np.random.default_rng(1).normal(size=(300, 24)) * [1000, 0, *[0.1] * 22]
+    vectors[:, 2] += np.arange(300) % 3
+    vectors[:5] = 1e4
+    rows = [(number, "abc"[number % 3], vector) for number, vector in enumerate(vectors.tolist())]
+    source = write_tables(tmp_path, image_features=rows, class_names=[(label, label) for label in "abc"])
+    assert share_correct(training.train_quick_classifier(spark, source).where("split = 'test'")) > 0.9
+
+
 def test_one_class_is_not_enough(spark, one_class):
     with pytest.raises(TrainingError, match="at least two classes"):
         training.train_quick_classifier(spark, one_class)
