@@ -65,12 +65,12 @@ def send_batches(images: DataFrame, uploader: Uploader, size: int = BATCH_SIZE)
             answered = batch.append_column("status", statuses)
         except Exception as error:
             answered = batch.append_column("status", pa.repeat(f"Error: {type(error).__name__}: {error}", len(files)))
-        results = answered.select(["label", "batch_no", "file_id", "status"])
+        results = answered.select(["label", "batch_no", "file_id", "file_name", "status"])
         return results.append_column("uploaded_at", pa.repeat(sent_at, len(files)))
 
     numbers = assign_batches(images.select("file_id", "label"), size).select("file_id", "batch_no")
     batched = images.select("file_id", "label", "file_name", "content").join(numbers, "file_id")
-    schema = "label string, batch_no bigint, file_id bigint, status string, uploaded_at timestamp"
+    schema = "label string, batch_no bigint, file_id bigint, file_name string, status string, uploaded_at timestamp"
     return batched.groupBy("label", "batch_no").applyInArrow(send, schema)
 
 

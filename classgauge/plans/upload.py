@@ -83,7 +83,8 @@ def upload_with_user_uploader(
     """
     log, images = Workspace(spark, output).table("upload_log"), chosen_images(spark, source)
     if log.exists():
-        images = images.join(log.read().where(uploads.is_accepted()), "file_id", "left_anti")
+        # By name, because the ids of a real tree shift when it grows.
+        images = images.join(log.read().where(uploads.is_accepted()), ["label", "file_name"], "left_anti")
     attempt = f"attempt-{len(log.loads()) + 1}"
     log.append(uploads.send_batches(images, uploader or dry_run_uploader, batch_size), attempt)
     batches = log.read(attempt).groupBy("label", "batch_no")

@@ -68,7 +68,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         case "image_files", Inputs(tree=root) if root:
             return read_file_tree(spark, str(root))
         case "class_names", Inputs(class_list=path) if path:
-            return spark.read.csv(str(path), SCHEMAS[name], header=True, escape='"')
+            listed = spark.read.csv(str(path), SCHEMAS[name], header=True, escape='"')
+            return listed.dropna(subset="label").dropDuplicates(["label"])
         case "class_names", Inputs(tables=None, tree=root) if root:
             return read_class_folders(spark, str(root))
         case "prediction_csv_files", Inputs(prediction_csvs=root) if root:

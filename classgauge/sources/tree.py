@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from classgauge.operators.ordering import number_rows
 from classgauge.runtime import checkpoint
@@ -39,9 +40,9 @@ def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` in the layout of the ``image_files`` table.
 
-    Folders are listed level by level, in parallel. ``file_id`` rises in path order. Bytes are
-    fetched only if ``content`` is selected, spread evenly however large a single folder is;
-    a file that can't be read has null content.
+    Folders are listed level by level, in parallel. ``file_id`` counts along the paths, so it holds
+    only while the tree stays the same. Bytes are fetched only if ``content`` is selected, spread evenly
+    however large a single folder is; a file that can't be read has null content.
     """
     system, base = _open(spark, root)
     if system.get_file_info(base).type != fs.FileType.Directory:
@@ -81,8 +82,8 @@ def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
             yield pa.array(held, pa.binary())
 
     def entries_of(folders: DataFrame) -> DataFrame:
-        spread = folders.select("path").repartition(tasks, "path")
-        return checkpoint(spread.mapInArrow(list_folders, "path string, modified_at timestamp, is_folder boolean"))
+        dealt = folders.select("path").repartition(tasks, "path")
+        return checkpoint(dealt.mapInArrow(list_folders, from_arrow_schema(_ENTRY)))
 
     entries = level = entries_of(spark.range(1).select(F.lit("").alias("path")))
     while not level.where("is_folder").isEmpty():

@@ -58,4 +58,6 @@ def test_a_second_upload_sends_only_what_the_first_left_open(spark, tmp_path, wo
     assert tuples(first) == [("a", 1, 2, 1, 1, 0), ("a", 2, 2, 1, 0, 1), ("a", 3, 1, 0, 0, 1), ("b", 1, 2, 0, 0, 2)]
     second = upload.upload_with_user_uploader(spark, source, workspace.path, batch_size=2)
     assert tuples(second) == [("a", 1, 2, 2, 0, 0), ("b", 1, 2, 2, 0, 0)]
-    assert upload.upload_with_user_uploader(spark, source, workspace.path).isEmpty()
+    grown = [(0, "a/!new.png", at(0), b"new"), *((file_id + 1, *rest) for file_id, *rest in files)]
+    upload.upload_with_user_uploader(spark, write_tables(tmp_path, image_files=grown), workspace.path)
+    assert tuples(workspace.table("upload_log").read("attempt-3"), "file_name") == [("!new.png",)]
