@@ -2,7 +2,8 @@
 
 Each ``merge_*`` function applies one named load and does nothing if that name was applied
 before, so it can be called from any scheduler. The jobs feed a whole table through them in
-loads cut by time; run again with the same ``output``, they go on at the first unfinished load.
+loads cut by time; run again with the same ``output``, they go on at the first unfinished load
+and then take the files that the table has gained.
 """
 
 from functools import partial
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from classgauge.functions.times import month_of, utc_date
 from classgauge.operators import scoring
+from classgauge.operators.classes import in_classes, labelled_images
 from classgauge.operators.duplicates import content_digest, rejected_images
-from classgauge.plans.common import chosen_images, responses
+from classgauge.plans.common import class_names
 from classgauge.runtime import checkpoint, concurrently
-from classgauge.sources.inputs import Source, read_table
-from classgauge.sources.merging import LayeredTable, cut_into_loads, merge_partitions
+from classgauge.sources.inputs import Source
+from classgauge.sources.loads import pending_loads
+from classgauge.sources.merging import LayeredTable, merge_partitions
 from classgauge.sources.store import Workspace
 
 LOADS = 3
@@ -56,7 +59,7 @@ def upsert_latest_predictions(
     The stored tables are read with ``current_predictions`` and ``failed_responses``.
     """
     workspace = Workspace(spark, output).reserved_for("upsert_latest_predictions")
-    for load, rows in cut_into_loads(workspace, responses(spark, source), "received_at", loads).items():
+    for load, rows in pending_loads(workspace, source, "score_responses", "received_at", loads):
         merge_responses(workspace, load, rows)
     return current_predictions(workspace).read()
 
@@ -77,8 +80,7 @@ def incremental_confusion_counts(
 ) -> DataFrame:
     """Keep daily confusion counts, so that reports never have to reread old predictions."""
     workspace = Workspace(spark, output).reserved_for("incremental_confusion_counts")
-    predictions = read_table(spark, source, "saved_predictions")
-    for load, rows in cut_into_loads(workspace, predictions, "scored_at", loads).items():
+    for load, rows in pending_loads(workspace, source, "saved_predictions", "scored_at", loads):
         merge_confusion_counts(workspace, load, rows)
     return workspace.read("daily_confusion").drop("month")
 
@@ -145,6 +147,6 @@ def incremental_image_store(
     The bytes are in ``contents``; what is known about each picture is read with ``content_index``.
     """
     workspace = Workspace(spark, output).reserved_for("incremental_image_store")
-    for load, images in cut_into_loads(workspace, chosen_images(spark, source), "modified_at", loads).items():
-        merge_images(workspace, load, images)
+    for load, files in pending_loads(workspace, source, "image_files", "modified_at", loads):
+        merge_images(workspace, load, in_classes(labelled_images(files), class_names(spark, source)))
     return content_index(workspace).read()

@@ -81,6 +81,14 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
 
 
+def growing_folder(spark: SparkSession, source: Source, name: str) -> Location | None:
+    """The table's folder if it is one of Parquet files, which can gain more; None for one file or a real tree."""
+    if name == "image_files" and isinstance(source, Inputs) and source.tree:
+        return None
+    table = Location(spark, table_path(source, name))
+    return None if table.is_file() else table
+
+
 def class_list_is_small(spark: SparkSession, source: Source) -> bool:
     """Whether the class list is stored in files small enough to broadcast. No job is run to find out."""
     inputs = source if isinstance(source, Inputs) else Inputs(source)

@@ -1,0 +1,63 @@
+"""Cutting an input table into named loads that stay the same from run to run."""
+
+import itertools
+from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from classgauge.sources.files import Location, literal_path
+from classgauge.sources.inputs import Source, growing_folder, read_table
+from classgauge.sources.store import Workspace
+
+
+def _file_names(table: DataFrame, folder: Location) -> set[str]:
+    """The table's files relative to its folder, so that a moved table isn't taken for a new one."""
+    prefix = unquote(urlsplit(folder.uri()).path)
+    return {unquote(urlsplit(file).path).removeprefix(f"{prefix}/") for file in table.inputFiles()}
+
+
+def _time_cuts(rows: DataFrame, time_column: str, count: int) -> list[int]:
+    """Bounds, in microseconds, of ``count`` equal spans that cover the rows."""
+    micros = F.unix_micros(time_column)
+    first, last = rows.agg(F.min(micros), F.max(micros)).fillna(0).first()
+    return [first + (last + 1 - first) * step // count for step in range(count + 1)]
+
+
+def pending_loads(
+    workspace: Workspace, source: Source, name: str, time_column: str, count: int
+) -> Iterator[tuple[str, DataFrame]]:
+    """The name and rows of each unfinished load of a table. Asking for the next one marks the last as finished.
+
+    The files that a Parquet folder has gained since the last call form a *delivery*, which is cut
+    into ``count`` loads by time. So late rows are found, and old files are not read again. Any other
+    table is taken as final and is one delivery. Deliveries and cuts are kept in the workspace.
+    """
+    if count < 1:
+        raise ValueError(f"There must be at least one load, not {count}.")
+    spark, journal = workspace.spark, workspace.journal("deliveries")
+    table, folder = read_table(spark, source, name), growing_folder(spark, source, name)
+
+    def rows_of(files: list[str]) -> DataFrame:
+        if folder is None:
+            return table
+        paths = (literal_path((folder / file).path) for file in files)
+        return spark.read.schema(table.schema).option("basePath", folder.path).parquet(*paths)
+
+    def load(files: list[str], start: int, end: int) -> DataFrame:
+        since, until = (F.timestamp_micros(F.lit(bound)) for bound in (start, end))
+        return rows_of(files).where((F.col(time_column) >= since) & (F.col(time_column) < until))
+
+    entry, state = journal.latest()
+    deliveries, finished = state.get("deliveries", []), state.get("finished", 0)
+    seen = {file for delivery in deliveries for file in delivery["files"]}
+    new_files = sorted(_file_names(table, folder) - seen) if folder else []
+    entries = itertools.count(entry + 1)
+    if new_files or not deliveries:
+        deliveries.append({"files": new_files, "cuts": _time_cuts(rows_of(new_files), time_column, count)})
+        journal.add(next(entries), {"deliveries": deliveries, "finished": finished})
+    spans = [(delivery["files"], *span) for delivery in deliveries for span in itertools.pairwise(delivery["cuts"])]
+    for place, span in enumerate(spans[finished:], finished + 1):
+        yield f"load-{place}", load(*span)
+        journal.add(next(entries), {"deliveries": deliveries, "finished": place})

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from classgauge.runtime import session_settings
-from classgauge.sources.files import Location, literal_path
-from classgauge.sources.inputs import SCHEMAS, Source, read_table, table_path
+from classgauge.sources.files import literal_path
+from classgauge.sources.inputs import SCHEMAS, Source, growing_folder, read_table
 from classgauge.sources.store import Workspace
 
 MIN_BATCHES = 3
@@ -25,21 +25,20 @@ _STATE_ON_DISK = {
 def stream_table(workspace: Workspace, source: Source, name: str) -> DataFrame:
     """An input table as a stream of several batches.
 
-    A folder of Parquet files is followed in place. A table that is one file is taken as final
-    and cut once into pieces in the workspace's ``inbox``, since a batch can't hold less than a file.
+    A folder of Parquet files is followed in place. Any other table is taken as final and cut once
+    into pieces in the workspace's ``inbox``, since a batch can't hold less than a file.
     """
-    spark, path = workspace.spark, table_path(source, name)
-    stored = read_table(spark, source, name)
-    if Location(spark, path).is_file():
-        inbox = workspace.table("inbox")
-        if not inbox.exists():
-            pieces = MIN_BATCHES * stored.rdd.getNumPartitions()
-            with inbox.replacing_files() as folder:
-                stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / pieces)).parquet(folder)
-        path = literal_path(inbox.folders()[0])
-        stored = spark.read.schema(SCHEMAS[name]).parquet(path)
-    files_per_batch = min(max(len(stored.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    spark, schema = workspace.spark, SCHEMAS[name]
+    folder, inbox = growing_folder(spark, source, name), workspace.table("inbox")
+    if not folder and not inbox.exists():
+        rows = read_table(spark, source, name)
+        pieces = MIN_BATCHES * max(rows.rdd.getNumPartitions(), 1)
+        with inbox.replacing_files() as new_folder:
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(new_folder)
+    path = literal_path(folder.path if folder else inbox.folders()[0])
+    files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    files_per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def first_seen(stream: DataFrame, *keys: str) -> DataFrame:

@@ -2,6 +2,7 @@ import hashlib
 
 import pytest
 
+from classgauge.sources.inputs import Inputs
 from classgauge.streaming import answers, answers_sql, images, images_sql
 from tests.support import assert_rows, at, image_rows, run_sql, tuples, write_rows
 
@@ -59,3 +60,11 @@ def test_ingest_accepts_each_picture_once_and_never_changes_a_status(spark, awkw
         assert [digest for digest, status in batch if status == "OK"] == sorted(new)
         seen |= new
     assert len(log.loads()) == 3
+
+
+def test_a_real_tree_can_be_ingested(spark, tmp_path):
+    for path, content in {"a/1.png": b"same", "b/2.png": b"same", "b/_3.png": b""}.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    statuses = tuples(images.stream_image_ingest(spark, Inputs(tree=str(tmp_path))), "status")
+    assert statuses == [("OK",), ("OKDuplicate",), ("Rejected",)]
