@@ -27,26 +27,27 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
-    def _handles(self):
+    def handles(self):
+        """The Hadoop file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
         """The absolute path with its scheme, as Spark resolves it."""
-        system, path = self._handles()
+        system, path = self.handles()
         return quote(system.makeQualified(path).toString(), safe=":/@")
 
     def exists(self) -> bool:
-        system, path = self._handles()
+        system, path = self.handles()
         return system.exists(path)
 
     def is_file(self) -> bool:
-        system, path = self._handles()
+        system, path = self.handles()
         return system.isFile(path)
 
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
-        system, path = self._handles()
+        system, path = self.handles()
         return system.getContentSummary(path).getLength()
 
     def names(self, pattern: str) -> list[str]:
@@ -59,18 +60,18 @@ class Location:
 
     def rename_matches(self, pattern: str, name: str) -> None:
         """Give each matching file, which the caller has just written, this name within its own folder."""
-        system, _ = self._handles()
+        system, _ = self.handles()
         for status in self._matches(pattern):
             target = status.getPath().getParent().suffix(f"/{name}")
             if system.exists(target) or not system.rename(status.getPath(), target):
                 raise OSError(f"Could not name {target.toString()}.")
 
     def _matches(self, pattern: str):
-        system, path = (Location(self.spark, literal_path(self.path)) / pattern)._handles()
+        system, path = (Location(self.spark, literal_path(self.path)) / pattern).handles()
         return system.globStatus(path) or []
 
     def read_bytes(self) -> bytes:
-        system, path = self._handles()
+        system, path = self.handles()
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes())
@@ -79,7 +80,7 @@ class Location:
 
     def write_bytes(self, content: bytes, rewrite: bool = False) -> None:
         """Create the file. It must not exist yet, unless the caller made it and asks to ``rewrite``."""
-        system, path = self._handles()
+        system, path = self.handles()
         stream = system.create(path, rewrite)
         try:
             stream.write(content)
@@ -90,8 +91,8 @@ class Location:
         """Create the file so that a reader sees all of it or nothing."""
         draft = Location(self.spark, posixpath.dirname(self.path)) / f"draft-{uuid.uuid4().hex}"
         draft.write_bytes(content)
-        system, path = self._handles()
-        if system.exists(path) or not system.rename(draft._handles()[1], path):
+        system, path = self.handles()
+        if system.exists(path) or not system.rename(draft.handles()[1], path):
             raise FileExistsError(f"{self.path} was written by another job in the meantime.")
 
 
