@@ -267,16 +267,16 @@ def _later_occurrences(state: DataFrame, sort: _Sort, range_size: int) -> DataFr
     def ask(body: bytes) -> Questions:
         numbers, starts, *stack, slots = unpack(body)
         first = _first_places(slots)
-        string_at = np.repeat(numbers, np.diff(starts[1:], prepend=0, append=len(slots)))
-        entries = np.column_stack([*sort.entries(stack, first), string_at[first]])
-        return ((number, entries[run]) for number, run in _by_range(sort, entries[:, :-1], splitters.value))
+        own = np.repeat(np.arange(len(starts)), np.diff(starts[1:], prepend=0, append=len(slots)))[first]
+        entries = np.column_stack([*sort.entries(stack, first), numbers[own], first - starts[own]])
+        return ((number, entries[run]) for number, run in _by_range(sort, entries[:, :-2], splitters.value))
 
     def answer(number: int, questions: Arrays) -> Arrays:
         entries = np.concatenate(questions)
-        ranks, strings = _ranks(sort, entries[:, :-1]), entries[:, -1]
-        earliest = np.full(ranks.max() + 1, strings.max())
-        np.minimum.at(earliest, ranks, strings)
-        return split_like((strings == earliest[ranks]).astype(np.uint8), questions)
+        ranks, places = _ranks(sort, entries[:, :-2]), dense_ranks(entries[:, -2:].T)
+        earliest = np.full(ranks.max() + 1, len(places))
+        np.minimum.at(earliest, ranks, places)
+        return split_like((places == earliest[ranks]).astype(np.uint8), questions)
 
     def finish(block: int, body: bytes, answers: Arrays) -> pa.Table:
         numbers, starts, *_, slots = unpack(body)
