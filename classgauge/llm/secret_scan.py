@@ -42,7 +42,7 @@ CHARACTER_CLASSES = (
         "entropy_base64",
         string.ascii_letters + string.digits + "+/_-",
         20,
-        3.85,
+        3.6,
         r"\A(?=.*[G-Zg-z])(?=.*(?:[A-Za-z][0-9]++[A-Za-z]|[a-z][A-Z]{2}))",
     ),
 )

@@ -3,8 +3,9 @@
 import random
 
 from classgauge.llm import personal_data, queries
+from classgauge.llm.tables import read_table
 from tests.llm.brute_force import PERSONAL_DATA, span_report
-from tests.llm.corpus import frame, numbered, prose, texts_of, write_table
+from tests.llm.corpus import numbered, prose, texts_of, write_table
 from tests.support import assert_rows, plan_of
 
 
@@ -25,11 +26,12 @@ def test_adjacent_overlapping_and_failing_matches(spark, tmp_path):
     _assert_base_spans(spark, write_table(tmp_path, "documents", numbered(texts)))
 
 
-def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, as_if_large):
+def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, tmp_path, as_if_large):
     revealing = [f"{prose(n, 30)} Quixley of Marlowvale the nurse, ann@mail.example.org" for n in range(4)]
     copies = ["Zanzor wrote to bob@mail.example.org"] * 5
     ordinary = [f"{prose(n, 30)} the nurse of the market" for n in range(10, 60)]
-    result = personal_data.sanitise(frame(spark, numbered([*revealing, *copies, *ordinary])))
+    folder = write_table(tmp_path, "documents", numbered([*revealing, *copies, *ordinary]))
+    result = personal_data.sanitise(read_table(spark, folder, "documents"))
     assert "Python" not in plan_of(result)
     rows = sorted(result.collect())
     assert [row.text for row in rows[:4]] == [f"{prose(n, 30)} [REMOVED] of Mar* the nurse, [EMAIL]" for n in range(4)]

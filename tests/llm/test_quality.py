@@ -38,12 +38,12 @@ def test_constraints_hold_even_against_the_labels():
     assert (bound.probability(moved) >= bound.probability(features) - 1e-12).all()
 
 
-def test_held_out_labels_are_predicted_better_than_by_the_base_rules(spark, large_sample):
+def test_the_trees_catch_held_out_junk_that_passes_the_base_rules(spark, large_sample):
     docs, labels = read_table(spark, large_sample, "documents"), read_table(spark, large_sample, "labels")
     model = quality.fit_quality_model(docs, labels.where("doc_id % 2 = 0"), max_rows=1000)
     judged = docs.join(labels.where("doc_id % 2 = 1"), "doc_id").select("quality", quality.quality_verdict(model).alias("v"))
     good, kept, failed = np.array(tuples(judged.select("quality", "v.kept", "v.base_failed")), bool).T
-    assert np.mean(kept == good) > 0.99 > 0.97 > np.mean(~failed == good)
+    assert np.mean(kept[~failed] == good[~failed]) > 0.99 > 0.97 > np.mean(good[~failed])
 
 
 def test_without_labels_only_the_base_rules_reject(spark):
