@@ -7,7 +7,7 @@ owner hears of it only once from each block.
 """
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,24 +30,25 @@ Questions = Iterable[tuple[int, np.ndarray]]
 Arrays = list[np.ndarray]
 
 
-def pack(arrays: Sequence[np.ndarray]) -> bytes:
-    """Compress arrays of non-negative integers, column by column and byte plane by byte plane."""
-    parts = []
-    for array in arrays:
-        width = (int(array.max(initial=0)).bit_length() + 7) // 8
-        planes = array.T.ravel().view(np.uint8).reshape(-1, array.itemsize)[:, :width].T
-        parts.append((array.dtype.str, array.shape, [plane.tobytes() for plane in planes]))
-    return zstandard.compress(pickle.dumps(parts))
+def pack(array: np.ndarray) -> bytes:
+    """Compress an integer array column by column and byte plane by byte plane, leaving out unused high bytes."""
+    columns = []
+    for column in np.atleast_2d(array.T):
+        column = np.ascontiguousarray(column).view(f"u{array.itemsize}")
+        highest = column.max(initial=0)
+        column = column.astype(np.min_scalar_type(highest), copy=False)
+        shifts = range(0, int(highest).bit_length(), 8)
+        columns.append([(column >> shift).astype(np.uint8).tobytes() for shift in shifts])
+    return zstandard.compress(pickle.dumps((array.dtype.str, array.shape, columns)), 1)
 
 
-def unpack(packed: bytes) -> Arrays:
-    arrays = []
-    for dtype, shape, planes in pickle.loads(zstandard.decompress(packed)):
-        array = np.zeros(shape[::-1], dtype)
+def unpack(packed: bytes) -> np.ndarray:
+    dtype, shape, columns = pickle.loads(zstandard.decompress(packed))
+    array = np.zeros((len(columns), shape[0]), dtype)
+    for column, planes in zip(array, columns):
         for place, plane in enumerate(planes):
-            array.reshape(-1).view(np.uint8)[place :: array.itemsize] = np.frombuffer(plane, np.uint8)
-        arrays.append(array.T)
-    return arrays
+            column.view(np.uint8)[place :: array.itemsize] = np.frombuffer(plane, np.uint8)
+    return array.T.reshape(shape)
 
 
 def numbered_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -113,19 +114,19 @@ def consult_owners(
         for batch in batches:
             for block, body in zip(batch["block"].to_pylist(), batch["body"]):
                 messages = [
-                    {"block": block, "part": part, "owner": owner, "payload": pack([question])}
+                    {"block": block, "part": part, "owner": owner, "payload": pack(question)}
                     for part, (owner, question) in enumerate(ask(body.as_py()))
                 ]
                 if messages:
                     yield pa.RecordBatch.from_pylist(messages)
 
     def reply(messages: pa.Table) -> pa.Table:
-        questions = [unpack(payload.as_py())[0] for payload in messages["payload"]]
-        answers = pa.array([pack([values]) for values in answer(messages["owner"][0].as_py(), questions)])
+        questions = [unpack(payload.as_py()) for payload in messages["payload"]]
+        answers = pa.array([pack(values) for values in answer(messages["owner"][0].as_py(), questions)])
         return messages.drop_columns("payload").append_column("payload", answers)
 
     def receive(block: pa.Table, messages: pa.Table) -> pa.Table:
-        answers = [unpack(payload.as_py())[0] for payload in messages.sort_by("part")["payload"]]
+        answers = [unpack(payload.as_py()) for payload in messages.sort_by("part")["payload"]]
         return finish(block["block"][0].as_py(), block["body"][0].as_py(), answers).cast(result_schema)
 
     blocks, result_schema = blocks.select("block", "body"), to_arrow_schema(StructType.fromDDL(schema))

@@ -4,7 +4,8 @@ Sorting suffixes moves many bytes for each byte of text, so two lossless steps f
 change the result. Each window of text is represented by an anchor, a substring chosen by the window's
 content alone (winnowing); a window whose anchor occurs once in the corpus can't be repeated and is left
 out. And byte-identical passages enter the sort once, which also keeps large groups of copies from
-crowding any task. All other repeats are found by the suffix sort in ``suffix_array``.
+crowding any task; they are then screened again, with longer anchors. All other repeats are found
+by the suffix sort in ``suffix_array``.
 """
 
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from classgauge.llm.arrays import GOLDEN, bytes_of, run_starts, scramble
 from classgauge.llm.blocks import BLOCK_BYTES, with_corpus_counts
 from classgauge.llm.suffix_array import repeated_prefixes
-from classgauge.llm.tables import StoredRows, document_key, stored
+from classgauge.llm.tables import StoredRows, document_key
 
 MIN_LENGTH = 8
 
@@ -26,51 +27,49 @@ _MAX_PASSAGE = 4096
 _WINDOWS_AT_ONCE = 2**15
 
 
-def _anchor_length(length: int) -> int:
-    """About two thirds of a window, in whole machine words: longer anchors match less but are more numerous."""
-    return 8 * max(length // 12, 1)
+def _anchor_changes(words: np.ndarray, windows: int, choices: int) -> np.ndarray:
+    """The windows at which the anchor changes, and the new anchors' positions.
 
-
-def _anchor_positions(words: np.ndarray, windows: int, choices: int) -> np.ndarray:
-    """For each window, the first of its ``choices`` positions at which the next eight bytes hash lowest."""
-    positions, steps = np.empty(windows, np.int32), np.arange(_WINDOWS_AT_ONCE + choices, dtype=np.uint64)
+    A window's anchor starts at the first of its ``choices`` positions whose next eight bytes hash lowest.
+    """
+    changes, steps = [np.zeros((2, 0), np.int64)], np.arange(_WINDOWS_AT_ONCE + choices, dtype=np.uint32)
     for start in range(0, windows, _WINDOWS_AT_ONCE):
-        hashes = words[start : min(start + _WINDOWS_AT_ONCE, windows) + choices - 1] * GOLDEN
-        lowest, covered = hashes >> 32 << 32 | steps[: len(hashes)], 1
+        hashes = words[start : min(start + _WINDOWS_AT_ONCE, windows) + choices - 1] * GOLDEN >> 48
+        lowest, covered = hashes.astype(np.uint32) << 16 | steps[: len(hashes)], 1
         while covered < choices:
             step = min(covered, choices - covered)
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-        positions[start : start + len(lowest)] = start + lowest.astype(np.uint32)
-    return positions
+        changed = np.flatnonzero(run_starts(lowest))
+        changes.append(start + np.array([changed, lowest[changed] & 0xFFFF]))
+    changes = np.hstack(changes)
+    return changes[:, run_starts(changes[1])]
 
 
-def _anchored_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+def _anchored_runs(texts: pa.Array, length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: its hash and position, the first window and the one after the last."""
     data, offsets = bytes_of(texts)
-    padded = np.append(data, np.zeros(length + 8, np.uint8))
-    words = np.ndarray(len(data) + length, "<u8", padded, strides=(1,))
-    anchors = _anchor_positions(words, len(data), length - _anchor_length(length) + 1)
-    cut_off = np.minimum(np.diff(offsets), length - 1)
-    stretches = np.column_stack([np.diff(offsets) - cut_off, cut_off]).ravel()
-    anchors[np.repeat(np.tile([False, True], len(texts)), stretches)] = -1
-
-    borders = np.append(np.flatnonzero(run_starts(anchors)), len(data))
-    whole = anchors[borders[:-1]] >= 0
-    starts, ends = borders[:-1][whole], borders[1:][whole]
-    positions, hashes = anchors[starts].astype(np.int64), np.zeros(len(starts), np.uint64)
-    for offset in range(0, _anchor_length(length), 8):
-        hashes = scramble(hashes + words[positions + offset])
-    return hashes, positions, starts, ends
-
-
-def _passages(rows: pa.RecordBatch, counts: np.ndarray, *runs: np.ndarray, length: int) -> pa.Table:
-    """Join adjacent runs whose anchors recur into passages, cut where their content says so that copies agree."""
+    words = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+    choices = min(length - anchor_length + 1, _WINDOWS_AT_ONCE)
+    starts, positions = _anchor_changes(words, len(data) - length + 1, choices)
+    row = np.searchsorted(offsets, positions, "right") - 1
+    ends = np.minimum(np.append(starts, len(data))[1:], offsets[row + 1] - length + 1)
+    starts = np.maximum(starts, offsets[row])
+    positions, starts, ends = (values[starts < ends] for values in (positions, starts, ends))
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in range(0, anchor_length, 8):
+        hashes = hashes * GOLDEN + words[offset:][positions]
+    return scramble(hashes), positions, starts, ends
+
+
+def _passages(rows: pa.RecordBatch, counts: np.ndarray, *runs: np.ndarray, length: int, cut: bool) -> pa.Table:
+    """Join adjacent runs whose anchors recur into passages, ``cut`` by their content if copies are to agree."""
     data, offsets = bytes_of(rows["text"])
     hashes, positions, starts, ends = (values[counts > 1] for values in runs)
     row = np.searchsorted(offsets, starts, "right") - 1
-    by_content = run_starts(hashes) & (hashes % _ANCHORS_PER_PASSAGE == 0)
+    by_content = cut & run_starts(hashes) & (hashes % _ANCHORS_PER_PASSAGE == 0)
     opens = by_content | run_starts((starts - offsets[row]) // _MAX_PASSAGE) | (starts != np.roll(ends, 1))
-    lowest = np.lexsort((hashes, np.cumsum(opens)))[opens]
+    lowest = np.minimum.reduceat(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), np.flatnonzero(opens))
+    lowest = lowest.astype(np.uint32)
     row, starts, ends = row[opens], starts[opens], ends[np.roll(opens, -1)] + length - 1
     return pa.table(
         {
@@ -83,39 +82,51 @@ def _passages(rows: pa.RecordBatch, counts: np.ndarray, *runs: np.ndarray, lengt
     )
 
 
-def _recurring_passages(passages: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    """The parts of ``passages`` whose windows have anchors that recur among them. No two parts share a window."""
-    key = dict(passages.dtypes)["document"]
-    return with_corpus_counts(
-        passages.select("document", "start", "text"),
-        partial(_anchored_runs, length=length),
-        partial(_passages, length=length),
-        f"document {key}, start bigint, text binary, anchor bigint, anchor_at bigint",
-        block_bytes,
-    )
+def _recurring_passages(passages: DataFrame, length: int, share: float, cut: bool, block_bytes: int) -> StoredRows:
+    """The parts of ``passages`` whose windows have anchors that recur among them. No two parts share a window.
+
+    Anchors are a ``share`` of a window long, in whole machine words. Longer ones match less but are more numerous.
+    """
+    schema = f"document {dict(passages.dtypes)['document']}, start bigint, text binary, anchor bigint, anchor_at bigint"
+    extract = partial(_anchored_runs, length=length, anchor_length=8 * max(int(share * length) // 8, 1))
+    finish = partial(_passages, length=length, cut=cut)
+    rows = passages.select("document", "start", "text")
+    return StoredRows(with_corpus_counts(rows, extract, finish, schema, block_bytes))
 
 
 def _repeated_spans(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    """Possibly overlapping spans (``document``, ``start``, ``end``) that together cover all repeated windows."""
-    start, place = F.col("start"), ["document", "start"]
-    recurring = StoredRows(_recurring_passages(texts.withColumn("start", F.lit(0)), length, block_bytes))
-    firsts = recurring.rows.groupBy("text").agg(F.min(F.struct(*place)).alias("first"))
+    """Per ``document``, sorted ``spans`` over its repeated windows, as ``start << 32 | end``. They may overlap."""
+    start, end = F.col("start"), F.col("start") + F.length("text")
+    recurring = _recurring_passages(texts.withColumn("start", F.lit(0)), length, 2 / 3, True, block_bytes)
+    firsts = recurring.rows.groupBy("text").agg(F.min(F.struct("document", "start")).alias("first"))
     distinct = StoredRows(firsts.select("first.*", "text"))
-    extents = recurring.rows.select(*place, (start + F.length("text")).alias("end"))
-    copies = recurring.replaced_by(extents.join(distinct.rows, place, "left_anti")).rows
+    contested = _recurring_passages(distinct.rows, length, 0.9, False, block_bytes)
+
+    key = [F.col("document.unnamed"), F.coalesce("document.doc_id", F.lit(0)), F.col("document.text_hash"), start]
+    unnamed, doc_id, text_hash, offset = (F.col("key")[place] for place in range(len(key)))
+    document = F.struct(unnamed == 1, F.when(unnamed == 0, doc_id), text_hash).cast(dict(texts.dtypes)["document"])
+    runs = repeated_prefixes(contested.rows, key, length, block_bytes // 8)
+
+    def spans_of(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.select("document", (F.shiftleft("start", 32) + F.col("end")).alias(kind))
 
-    contested = distinct.replaced_by(_recurring_passages(distinct.rows, length, block_bytes))
-    strings = stored(contested.rows.orderBy(*place).withColumn("string_no", F.monotonically_increasing_id()))
-    contested.discard()
-    runs = repeated_prefixes(strings, length, block_bytes // 8).join(strings, "string_no")
-    return copies.union(runs.select("document", start + F.col("first"), start + F.col("last") + length))
+    extent = {"start": offset + F.col("first"), "end": offset + F.col("last") + length}
+    spans = spans_of(runs.withColumns({"document": document, **extent}), "run")
+    for kind, passages in (("passage", recurring), ("original", distinct)):
+        spans = spans.unionByName(spans_of(passages.rows.withColumn("end", end), kind), allowMissingColumns=True)
+    copies = F.array_except(F.collect_set("passage"), F.collect_set("original"))
+    repeated = F.sort_array(F.concat(copies, F.collect_set("run"))).alias("spans")
+    result = contested.replaced_by(spans.groupBy("document").agg(repeated))
+    recurring.discard()
+    distinct.discard()
+    return result.rows
 
 
 def _without_spans(text: bytes, spans: np.ndarray) -> dict:
-    """Merge sorted spans, given as rows of start and end, and cut them out of the text."""
-    reach = np.maximum.accumulate(spans[:, 1])
-    opens = spans[:, 0] > np.append(-1, reach)[:-1]
-    starts, ends = spans[opens, 0].tolist(), reach[np.roll(opens, -1)].tolist()
+    """Merge the spans of ``_repeated_spans`` and cut them out of the text."""
+    reach = np.maximum.accumulate(spans & 0xFFFFFFFF)
+    opens = spans >> 32 > np.append(-1, reach)[:-1]
+    starts, ends = (spans[opens] >> 32).tolist(), reach[np.roll(opens, -1)].tolist()
     return {
         "removed": [{"start": start, "end": end} for start, end in zip(starts, ends)],
         "kept": b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])),
@@ -125,7 +136,7 @@ def _without_spans(text: bytes, spans: np.ndarray) -> dict:
 def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut from each text, as UTF-8, every byte covered by ``length`` bytes that also start earlier.
 
-    Earlier means in a document of smaller ``doc_id``, or before in the same one; matches may overlap but
+    Earlier means in a document of smaller integer ``doc_id``, or before in the same one; matches may overlap but
     never cross documents. Returns one row per row of ``docs``: ``doc_id``, the maximal ``removed`` spans
     (byte ``start`` and exclusive ``end``) and the ``kept`` bytes, which may end within a character.
 
@@ -139,11 +150,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = BLOCK_
     @F.arrow_udf("removed array<struct<start: bigint, end: bigint>>, kept binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         extent = pa.struct({"start": pa.int64(), "end": pa.int64()})
-        rows = (_without_spans(text.as_py(), own.values.to_numpy().reshape(-1, 2)) for text, own in zip(texts, spans))
+        rows = (_without_spans(text.as_py(), own.values.to_numpy()) for text, own in zip(texts, spans))
         return pa.array(rows, pa.struct({"removed": pa.list_(extent), "kept": pa.binary()}))
 
     texts = docs.select(document_key(), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    spans = _repeated_spans(texts, length, block_bytes).groupBy("document")
-    spans = spans.agg(F.flatten(F.sort_array(F.collect_set(F.array("start", "end")))).alias("spans"))
+    spans = _repeated_spans(texts, length, block_bytes)
     result = cut("text", F.coalesce("spans", F.array()))
-    return texts.join(spans, "document", "left").select("document.doc_id", result.alias("cut")).select("doc_id", "cut.*")
+    rows = texts.join(spans, "document", "left")
+    return rows.select("document.doc_id", result.alias("cut")).select("doc_id", "cut.*")

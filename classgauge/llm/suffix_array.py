@@ -11,20 +11,21 @@ After Kärkkäinen, Sanders and Burkhardt, "Linear work suffix array constructio
 Suffixes are ordered by their first ``length`` symbols only, so the recursion is as deep as the logarithm
 of ``length``, whatever the size of the text. No hash takes part, and the result is exact.
 
-The text stays in blocks, each with a stack of one array per level; 0 stands where no symbol or whole
-prefix is. Every sort is a sample sort over all blocks, to which a block sends only its distinct entries.
+The text stays in blocks, each with a stack of one packed array per level; 0 stands where no symbol or
+whole prefix is. Every sort is a sample sort over all blocks, to which a block sends only its distinct entries.
 """
 
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classgauge.llm.arrays import bytes_of, dense_ranks, offsets_of, ranges, true_runs
+from classgauge.llm.arrays import bytes_of, dense_ranks, list_array, offsets_of, ranges, true_runs
 from classgauge.llm.blocks import Arrays, Questions, consult_owners, joined, numbered_blocks, pack, split_like, unpack
 from classgauge.llm.tables import StoredRows
 
@@ -32,13 +33,17 @@ MAX_RANGES = 2**16
 
 _SAMPLES_PER_RANGE = 32
 _BYTE_BITS, _NAME_BITS, _RANK_BITS = 9, 63, 32
-_ALIGNMENT = 27
+_ALIGNMENT = 9
+# So few symbols take hardly more room than the entry of a merge, and end the recursion.
+_DIRECT_LENGTH = 12
 # For each position modulo 3, the two shifts that lead to a sampled position.
 _SHIFTS = ((1, 2), (0, 1), (0, 2))
 # Which of its two ranks an entry (row) uses against another (column): that of their first common shift.
 _COMMON_RANK = np.array([[own.index(min({*own} & {*other})) for other in _SHIFTS] for own in _SHIFTS])
 _STATE = "block bigint, body binary, entries bigint, sample array<binary>"
 
+_Stack = list[bytes]
+
 
 def _whole_prefixes(symbols: np.ndarray, length: int) -> np.ndarray:
     """Whether ``length`` symbols without a gap start at each position."""
@@ -59,7 +64,7 @@ def _words(symbols: np.ndarray, positions: np.ndarray, count: int, bits: int) ->
     """The ``count`` symbols from each position on, packed into as few columns as possible."""
     columns = []
     for offset in range(count):
-        following = symbols[offset:][positions]
+        following = symbols[offset:][positions].astype(np.int64, copy=False)
         columns.append(columns.pop() << bits | following if offset % (63 // bits) else following)
     return columns
 
@@ -77,13 +82,15 @@ class _DirectSort:
     bits: int
     sampled: bool
 
-    def wanted(self, stack: Arrays) -> np.ndarray:
-        whole = _whole_prefixes(stack[-1], self.length)
+    reads = 1
+
+    def wanted(self, symbols: np.ndarray) -> np.ndarray:
+        whole = _whole_prefixes(symbols, self.length)
         return whole[_sampled_positions(len(whole))] if self.sampled else whole
 
-    def entries(self, stack: Arrays, places: np.ndarray) -> Arrays:
-        positions = _sampled_positions(len(stack[-1]))[places] if self.sampled else places
-        return [np.zeros_like(places), *_words(stack[-1], positions, self.length, self.bits)]
+    def entries(self, places: np.ndarray, symbols: np.ndarray) -> Arrays:
+        positions = _sampled_positions(len(symbols))[places] if self.sampled else places
+        return [np.zeros_like(places), *_words(symbols, positions, self.length, self.bits)]
 
     def keys(self, entries: np.ndarray, own: int, other: int) -> np.ndarray:
         return _as_bytes(entries[:, 1:])
@@ -91,7 +98,7 @@ class _DirectSort:
     def differ(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         return (before != after).any(axis=1)
 
-    def pushed(self, stack: Arrays, names: np.ndarray) -> Arrays:
+    def pushed(self, stack: _Stack, names: bytes) -> _Stack:
         return [*stack, names] if self.sampled else [*stack[:-1], names]
 
 
@@ -106,6 +113,8 @@ class _Merge:
     length: int
     bits: int
 
+    reads = 2
+
     @property
     def rank_length(self) -> int:
         """How many triples a rank may cover without reaching beyond the prefix at any shift."""
@@ -115,13 +124,13 @@ class _Merge:
     def _first_rank(self) -> int:
         return 2 if 2 * self.bits <= 63 else 3
 
-    def wanted(self, stack: Arrays) -> np.ndarray:
-        return _whole_prefixes(stack[-2], self.length)
+    def wanted(self, symbols: np.ndarray) -> np.ndarray:
+        return _whole_prefixes(symbols, self.length)
 
-    def entries(self, stack: Arrays, places: np.ndarray) -> Arrays:
-        symbols, residues, covered = stack[-2], places % 3, 3 * self.rank_length
-        rank_at = np.zeros_like(symbols)
-        rank_at[_sampled_positions(len(symbols))] = stack[-1]
+    def entries(self, places: np.ndarray, symbols: np.ndarray, sampled_ranks: np.ndarray) -> Arrays:
+        residues, covered = places % 3, 3 * self.rank_length
+        rank_at = np.zeros(len(symbols), np.int64)
+        rank_at[_sampled_positions(len(symbols))] = sampled_ranks
         ranks = [rank_at[places + shifts[residues]] for shifts in np.array(_SHIFTS).T]
         tail = _words(symbols, places + covered, self.length - covered, self.bits)
         return [residues, *_words(symbols, places, 2, self.bits), *ranks, *tail]
@@ -137,7 +146,7 @@ class _Merge:
         symbols_differ = np.delete(before != after, [0, first, first + 1], axis=1).any(axis=1)
         return symbols_differ | (common_rank(before, after) != common_rank(after, before))
 
-    def pushed(self, stack: Arrays, names: np.ndarray) -> Arrays:
+    def pushed(self, stack: _Stack, names: bytes) -> _Stack:
         return [*stack[:-2], names]
 
 
@@ -147,7 +156,7 @@ _Sort = _DirectSort | _Merge
 def _sorts(length: int, bits: int) -> list[_Sort]:
     """The sorts that replace the string on top of each stack by the ranks of its suffixes."""
     merge = _Merge(length, bits)
-    if merge.rank_length < 1:
+    if length <= _DIRECT_LENGTH:
         return [_DirectSort(length, bits, sampled=False)]
     if bits == _BYTE_BITS:
         # Triples of bytes are numbers that sort as they do, so blocks name them by themselves.
@@ -155,41 +164,48 @@ def _sorts(length: int, bits: int) -> list[_Sort]:
     return [_DirectSort(3, bits, sampled=True), *_sorts(merge.rank_length, _NAME_BITS), merge]
 
 
-def _first_stack(strings: pa.RecordBatch, recurses: bool) -> Arrays:
-    """A block's string numbers, their starts, their bytes raised by one and, for a recursion, its first names.
+def _first_stack(strings: pa.RecordBatch, recurses: bool) -> _Stack:
+    """A block's string keys, their starts, their bytes raised by one and, for a recursion, its first names.
 
     Gaps put every anchor on a multiple of the sampling period, so that like strings give the same entries.
     """
-    strings = strings.sort_by("string_no")
-    data, offsets = bytes_of(strings["text"])
-    sizes, leads = np.diff(offsets), -strings["anchor_at"].to_numpy() % _ALIGNMENT
-    slots = offsets_of(((leads + sizes) // _ALIGNMENT + 1) * _ALIGNMENT)
-    symbols, starts = np.zeros(slots[-1], np.int64), slots[:-1] + leads
-    symbols[ranges(starts, sizes)] = data.astype(np.int64) + 1
-    stack = [strings["string_no"].to_numpy(), starts, symbols]
+    keys = strings["key"].flatten().to_numpy().reshape(len(strings), -1)
+    order = np.lexsort(keys.T[::-1])
+    data, offsets = bytes_of(strings["text"].take(order))
+    sizes, leads = np.diff(offsets), -strings["anchor_at"].to_numpy()[order] % _ALIGNMENT
+    rooms = offsets_of(((leads + sizes) // _ALIGNMENT + 1) * _ALIGNMENT)
+    symbols, starts = np.zeros(rooms[-1], np.int16), rooms[:-1] + leads
+    symbols[ranges(starts, sizes)] = data.astype(np.int16) + 1
+    stack = [keys[order], starts, symbols]
     if recurses:
         positions = _sampled_positions(len(symbols))
-        (triples,) = _words(np.append(symbols, [0, 0]), positions, 3, _BYTE_BITS)
-        stack.append(triples * _whole_prefixes(symbols, 3)[positions])
-    return stack
+        (triples,) = _words(np.pad(symbols, (0, 2)), positions, 3, _BYTE_BITS)
+        stack.append(triples.astype(np.int32) * _whole_prefixes(symbols, 3)[positions])
+    return list(map(pack, stack))
+
+
+def _top(stack: _Stack, count: int) -> Arrays:
+    return list(map(unpack, stack[-count:]))
 
 
 def _first_places(slots: np.ndarray) -> np.ndarray:
     """Where each of a block's distinct entries, in their order, first occurs."""
-    first = np.full(slots.max() + 1, len(slots))
+    first = np.full(slots.max(initial=0) + 1, len(slots))
     np.minimum.at(first, slots, np.arange(len(slots)))
     return first[1:]
 
 
-def _sorted_locally(sort: _Sort, block: int, stack: Arrays, range_size: int) -> pa.Table:
-    """A block's state: its stack, each place's slot among its distinct entries, and a sample of those."""
-    wanted = sort.wanted(stack)
-    slots = np.zeros(len(wanted), np.int64)
-    slots[wanted] = 1 + dense_ranks(sort.entries(stack, np.flatnonzero(wanted)))
-    first = _first_places(slots)
+def _sorted_locally(sort: _Sort, block: int, stack: _Stack, range_size: int) -> pa.Table:
+    """A block's state: its stack, topped by each place's slot among its distinct entries, and a sample of those."""
+    levels = _top(stack, sort.reads)
+    wanted = sort.wanted(levels[0])
+    entries, slots = sort.entries(np.flatnonzero(wanted), *levels), np.zeros(len(wanted), np.int32)
+    slots[wanted] = 1 + dense_ranks(entries)
+    first = _first_places(slots[wanted])
     drawn = np.random.default_rng(block).choice(first, -(-len(first) * _SAMPLES_PER_RANGE // range_size))
-    sample = pa.array([[row.tobytes() for row in np.column_stack(sort.entries(stack, drawn))]], pa.list_(pa.binary()))
-    return pa.table({"block": [block], "body": [pack([*stack, slots])], "entries": [len(first)], "sample": sample})
+    sample = [row.tobytes() for row in np.column_stack([column[drawn] for column in entries])]
+    state = {"block": block, "body": pickle.dumps([*stack, pack(slots)]), "entries": len(first), "sample": sample}
+    return pa.Table.from_pylist([state])
 
 
 def _merged_order(sort: _Sort, entries: np.ndarray) -> np.ndarray:
@@ -246,55 +262,60 @@ def _advance(state: DataFrame, sort: _Sort, following: _Sort, range_size: int) -
     splitters = state.sparkSession.sparkContext.broadcast(_splitters(sort, state, range_size))
 
     def ask(body: bytes) -> Questions:
-        *stack, slots = unpack(body)
-        entries = np.column_stack(sort.entries(stack, _first_places(slots)))
+        *levels, slots = _top(pickle.loads(body), sort.reads + 1)
+        entries = np.column_stack(sort.entries(_first_places(slots), *levels))
         return ((number, entries[run]) for number, run in _by_range(sort, entries, splitters.value))
 
     def answer(number: int, questions: Arrays) -> Arrays:
         return split_like(number << _RANK_BITS | _ranks(sort, np.concatenate(questions)), questions)
 
     def finish(block: int, body: bytes, answers: Arrays) -> pa.Table:
-        *stack, slots = unpack(body)
-        return _sorted_locally(following, block, sort.pushed(stack, np.append(0, joined(answers))[slots]), range_size)
+        *stack, slots = pickle.loads(body)
+        names = np.append(0, joined(answers))[unpack(slots)]
+        return _sorted_locally(following, block, sort.pushed(stack, pack(names)), range_size)
 
     return consult_owners(state, ask, answer, finish, _STATE)
 
 
-def _later_occurrences(state: DataFrame, sort: _Sort, range_size: int) -> DataFrame:
+def _later_occurrences(state: DataFrame, sort: _Sort, range_size: int, key_length: int) -> DataFrame:
     """Finish the last sort, and report all but the first of each run of equal prefixes."""
     splitters = state.sparkSession.sparkContext.broadcast(_splitters(sort, state, range_size))
 
     def ask(body: bytes) -> Questions:
-        numbers, starts, *stack, slots = unpack(body)
+        keys, starts, *levels, slots = map(unpack, pickle.loads(body))
         first = _first_places(slots)
-        own = np.repeat(np.arange(len(starts)), np.diff(starts[1:], prepend=0, append=len(slots)))[first]
-        entries = np.column_stack([*sort.entries(stack, first), numbers[own], first - starts[own]])
-        return ((number, entries[run]) for number, run in _by_range(sort, entries[:, :-2], splitters.value))
+        entries, own = np.column_stack(sort.entries(first, *levels)), np.searchsorted(starts, first, "right") - 1
+        placed = np.column_stack([keys[own], first - starts[own], entries])
+        return ((number, placed[run]) for number, run in _by_range(sort, entries, splitters.value))
 
     def answer(number: int, questions: Arrays) -> Arrays:
-        entries = np.concatenate(questions)
-        ranks, places = _ranks(sort, entries[:, :-2]), dense_ranks(entries[:, -2:].T)
-        earliest = np.full(ranks.max() + 1, len(places))
-        np.minimum.at(earliest, ranks, places)
-        return split_like((places == earliest[ranks]).astype(np.uint8), questions)
+        places, entries = np.hsplit(np.concatenate(questions), [key_length + 1])
+        ranks, earliest = _ranks(sort, entries), np.ones(len(entries), bool)
+        for column in places.T:
+            lowest = np.full(ranks.max() + 1, column.max())
+            np.minimum.at(lowest, ranks[earliest], column[earliest])
+            earliest &= column == lowest[ranks]
+        return split_like(earliest.astype(np.uint8), questions)
 
     def finish(block: int, body: bytes, answers: Arrays) -> pa.Table:
-        numbers, starts, *_, slots = unpack(body)
+        stack = pickle.loads(body)
+        keys, starts, slots = (unpack(stack[place]) for place in (0, 1, -1))
         repeated = slots > 0
         repeated[_first_places(slots)[joined(answers) > 0]] = False
         first, end = true_runs(repeated)
         own = np.searchsorted(starts, first, "right") - 1
-        return pa.table({"string_no": numbers[own], "first": first - starts[own], "last": end - 1 - starts[own]})
+        key = list_array(np.full(len(own), key_length), keys[own].ravel())
+        return pa.table({"key": key, "first": first - starts[own], "last": end - 1 - starts[own]})
 
-    return consult_owners(state, ask, answer, finish, "string_no bigint, first bigint, last bigint")
+    return consult_owners(state, ask, answer, finish, "key array<bigint>, first bigint, last bigint")
 
 
-def repeated_prefixes(strings: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    """Find every position whose next ``length`` bytes also start earlier, or in a string of lower number.
+def repeated_prefixes(strings: DataFrame, key: Sequence[Column], length: int, block_bytes: int) -> DataFrame:
+    """Find every position whose next ``length`` bytes also start earlier, or in a string of lower key.
 
-    ``strings`` is a stored table of a unique, non-negative ``string_no``, a binary ``text`` much shorter
-    than a block, and two hints that only affect speed: like strings should have the same ``anchor`` at their
-    offset ``anchor_at``. Returns runs of positions: ``string_no``, ``first`` and ``last``.
+    ``strings`` is a stored table with non-null integer ``key`` columns, a binary ``text`` of at least ``length``
+    bytes but much shorter than a block, and two hints that only affect speed: like strings should have the
+    same ``anchor`` at their offset ``anchor_at``. Returns runs of positions: ``key`` as a list, ``first``, ``last``.
     """
     sorts, range_size = _sorts(length, _BYTE_BITS), block_bytes // 2
 
@@ -302,8 +323,9 @@ def repeated_prefixes(strings: DataFrame, length: int, block_bytes: int) -> Data
         for block, rows in numbered_blocks(batches, block_bytes):
             yield from _sorted_locally(sorts[0], block, _first_stack(rows, len(sorts) > 1), range_size).to_batches()
 
-    alike = strings.select("string_no", "text", "anchor", "anchor_at").repartitionByRange("anchor", "string_no")
+    keyed = strings.withColumn("key", F.array(*(part.cast("bigint") for part in key)))
+    alike = keyed.select("key", "text", "anchor", "anchor_at").repartitionByRange("anchor", "key")
     state = StoredRows(alike.sortWithinPartitions("anchor").mapInArrow(begin, _STATE))
     for sort, following in zip(sorts, sorts[1:]):
         state = state.replaced_by(_advance(state.rows, sort, following, range_size))
-    return state.replaced_by(_later_occurrences(state.rows, sorts[-1], range_size)).rows
+    return state.replaced_by(_later_occurrences(state.rows, sorts[-1], range_size, len(key))).rows

@@ -16,7 +16,13 @@ SCHEMAS = {
 }
 
 # A row may hold megabytes, so the writer looks at its buffers often and keeps row groups small.
-_WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+_WRITE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+}
 # A written table ends its lineage, so nothing will read the shuffle files behind it again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 

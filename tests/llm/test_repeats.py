@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from classgauge.llm import queries, repeats, suffix_array
+from classgauge.llm.blocks import pack
 from classgauge.llm.tables import document_key, read_table
 from tests.llm.brute_force import sha256, without_repeats
 from tests.llm.corpus import edited, frame, numbered, prose
@@ -14,21 +15,22 @@ from tests.support import assert_rows
 
 
 @settings(deadline=None, database=None)
-@given(st.text("ab\0", min_size=1, max_size=9), st.lists(st.integers(0, 199), max_size=4), st.integers(1, 130))
+@given(st.text("ab\0", min_size=1, max_size=9), st.lists(st.integers(0, 599), max_size=4), st.integers(1, 450))
 def test_the_recursion_ranks_suffixes_as_sorting_them_does(period, changes, length):
-    text = bytearray((period * 200).encode()[:200])
+    text = bytearray((period * 600).encode()[:600])
     for place in changes:
         text[place] = 255
     sorts = suffix_array._sorts(length, suffix_array._BYTE_BITS)
-    strings = pa.record_batch({"string_no": [0], "text": [bytes(text)], "anchor_at": [len(changes)]})
+    strings = pa.record_batch({"key": [[0]], "text": [bytes(text)], "anchor_at": [len(changes)]})
     stack = suffix_array._first_stack(strings, len(sorts) > 1)
     for sort in sorts:
-        names = sort.wanted(stack).astype(np.int64)
-        names[names > 0] = suffix_array._ranks(sort, np.column_stack(sort.entries(stack, np.flatnonzero(names))))
-        stack = sort.pushed(stack, names)
+        levels = suffix_array._top(stack, sort.reads)
+        names = sort.wanted(levels[0]).astype(np.int64)
+        names[names > 0] = suffix_array._ranks(sort, np.column_stack(sort.entries(np.flatnonzero(names), *levels)))
+        stack = sort.pushed(stack, pack(names))
     prefixes = [bytes(text[start : start + length]) for start in range(len(text) - length + 1)]
     in_order = sorted(set(prefixes))
-    assert stack[-1][stack[-1] > 0].tolist() == [1 + in_order.index(prefix) for prefix in prefixes]
+    assert names[names > 0].tolist() == [1 + in_order.index(prefix) for prefix in prefixes]
 
 
 def test_the_report_equals_brute_force(spark, any_corpus):
