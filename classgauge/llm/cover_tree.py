@@ -84,7 +84,8 @@ class DualTreeSearch:
             group, nodes = pending.pop()
             nodes, _ = self._surviving(group, nodes)
             is_leaf = not self.query_tree.children[group]
-            opens = (self.tree.children[nodes] > 0) & (is_leaf | (self.tree.radius[nodes] >= self.query_tree.radius[group]))
+            is_wider = self.tree.radius[nodes] >= self.query_tree.radius[group]
+            opens = (self.tree.children[nodes] > 0) & (is_leaf | is_wider)
             if opens.any():
                 pending.append((group, np.append(nodes[~opens], self.tree.children_of(nodes[opens]))))
             elif is_leaf:

@@ -11,7 +11,9 @@ PAGE, MAIN, ARTICLE = range(3)
 # Kinds of HTML element.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = frozenset("aside dialog footer menu nav".split())
 _BLOCKS = _HEADINGS | _FURNITURE | frozenset(
     """address article blockquote body caption center dd details div dl dt fieldset figcaption figure form header
@@ -37,6 +39,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|layout|tag|category)[-_]\S*|[-_](?:has|with|no)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Decimal references of thousands of digits, which Python refuses to convert, and the digits that decide them.
+_ENDLESS_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -142,7 +146,7 @@ def split_blocks(html: str) -> list[Block]:
     """
     segmenter = _Segmenter()
     # Browsers take marked sections for comments, whereas Python's parser may reject them.
-    segmenter.feed(html.replace("<![", "<! ["))
+    segmenter.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     segmenter.close()
     segmenter.end_block()
     return segmenter.blocks

@@ -185,7 +185,8 @@ def fit_language_model(docs: DataFrame, clusters: int = 4, seed_documents: int =
     Rows without a language or a letter are ignored, as are other columns; repeated rows each count.
     Without any rows the model knows no language, and more than ``MAX_LANGUAGES`` are refused.
     """
-    labelled = docs.select("doc_id", "lang", _lettered_text("text").alias("text")).where("lang IS NOT NULL AND text <> ''")
+    labelled = docs.select("doc_id", "lang", _lettered_text("text").alias("text"))
+    labelled = labelled.where("lang IS NOT NULL AND text <> ''")
     sizes = dict(collect_bounded(labelled.groupBy("lang").count(), "languages", MAX_LANGUAGES))
     seeds = _seeded(labelled, sizes, _inverse_frequencies(labelled, sum(sizes.values())), clusters, seed_documents)
     return _refined(labelled, seeds) if len(seeds.languages) else seeds

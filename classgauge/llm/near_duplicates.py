@@ -160,15 +160,20 @@ def _with_root(rows: DataFrame, roots: DataFrame, column: str, name: str) -> Dat
     return found.withColumn(name, F.coalesce("found", column)).drop("found")
 
 
-def _node_roots(nodes: DataFrame, percent: int) -> DataFrame:
-    """The ``digest`` of every node with the ``root`` of its component."""
+def _candidate_entries(nodes: DataFrame, percent: int) -> StoredRows:
+    """The prefix entries that could lead to a link, with their token's ``leader`` and number of ``tiles``."""
     entries = _prefix_entries(nodes, percent)
     tiles = F.ceil(F.count("*") / _TILE_NODES).alias("tiles")
     tokens = entries.groupBy("token").agg(
         F.min("node").alias("leader"), F.max("node").alias("last"), F.min("size").alias("least_size"), tiles
     )
     entries = entries.join(tokens.where("leader < last"), "token")
-    entries = StoredRows(entries.where(_could_link(F.col("rest"), "least_size", percent)).drop("last", "least_size"))
+    return StoredRows(entries.where(_could_link(F.col("rest"), "least_size", percent)).drop("last", "least_size"))
+
+
+def _node_roots(nodes: DataFrame, percent: int) -> DataFrame:
+    """The ``digest`` of every node with the ``root`` of its component."""
+    entries = _candidate_entries(nodes, percent)
     first_roots = component_roots(_verified(stored(_leader_pairs(entries.rows)), nodes, percent))
 
     placed = _with_root(_with_root(entries.rows, first_roots, "node", "root"), first_roots, "leader", "leader_root")
@@ -178,7 +183,42 @@ def _node_roots(nodes: DataFrame, percent: int) -> DataFrame:
     return _with_root(named, component_roots(links), "root", "root").select("digest", "root")
 
 
-def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _members_and_nodes(docs: DataFrame, width: int, percent: int, block_bytes: int) -> tuple[DataFrame, StoredRows]:
+    """Each document with its set's ``digest``, null if it can't link, and the distinct sets, most typical first."""
+    texts = docs.select(document_key(), text_or_empty().alias("text"))
+    schema = f"document {texts.dtypes[0][1]}, size bigint, digest binary, typicality double, tokens array<bigint>"
+    extract, finish = partial(_shingles, width=width), partial(_ordered_sets, percent=percent)
+    sets = StoredRows(with_corpus_counts(texts, extract, finish, schema, block_bytes))
+
+    distinct = sets.rows.dropna(subset="digest").drop("document").dropDuplicates(["digest"])
+    typical_first = distinct.orderBy(F.desc("typicality"), "digest")
+    nodes = StoredRows(typical_first.withColumn("node", F.monotonically_increasing_id()))
+    return sets.replaced_by(sets.rows.select("document", F.col("size").alias("n_shingles"), "digest")).rows, nodes
+
+
+def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
+    """The whole join behind ``group_near_duplicates``, by the same rules, as links and memberships.
+
+    Links (``document``, ``other``) join the lowest keys of different sets, and memberships give each
+    ``document`` the lowest key of its own set as ``representative``. Near copies have quadratically
+    many links, so ask for groups unless the links themselves are wanted.
+    """
+    members, nodes = _members_and_nodes(docs, width, percent, BLOCK_BYTES)
+    entries = _candidate_entries(nodes.rows, percent)
+    apart = entries.rows.withColumns({"root": F.col("node"), "leader_root": F.col("leader")})
+    links = _verified(entries.replaced_by(_remaining_pairs(apart, percent)).rows, nodes.rows, percent)
+    lowest = members.groupBy("digest").agg(F.min("document").alias("representative"))
+    for end in ("node", "other"):
+        keys = nodes.rows.join(lowest, "digest").select("node", "representative").toDF(end, f"{end}_key")
+        links = links.join(keys, end)
+    ends = F.least("node_key", "other_key").alias("document"), F.greatest("node_key", "other_key").alias("other")
+    representative = F.coalesce("representative", "document").alias("representative")
+    return links.select(*ends), members.join(lowest, "digest", "left").select("document", representative)
+
+
+def group_near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 75, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles are at least ``percent`` alike, and name the groups.
 
     A-Z are lower-cased, and a shorter text is one shingle. Returns one row per row of ``docs``: its
@@ -188,15 +228,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, bl
     copies, a shared id by itself is no link, and null ids come last. Other columns are ignored, and no
     rows give no rows.
     """
-    texts = docs.select(document_key(), text_or_empty().alias("text"))
-    schema = f"document {texts.dtypes[0][1]}, size bigint, digest binary, typicality double, tokens array<bigint>"
-    extract, finish = partial(_shingles, width=width), partial(_ordered_sets, percent=percent)
-    sets = StoredRows(with_corpus_counts(texts, extract, finish, schema, block_bytes))
-
-    distinct = sets.rows.dropna(subset="digest").drop("document").dropDuplicates(["digest"])
-    typical_first = distinct.orderBy(F.desc("typicality"), "digest")
-    nodes = StoredRows(typical_first.withColumn("node", F.monotonically_increasing_id()))
-    members = sets.replaced_by(sets.rows.select("document", F.col("size").alias("n_shingles"), "digest")).rows
+    members, nodes = _members_and_nodes(docs, width, percent, block_bytes)
     linkable = nodes.replaced_by(members.join(_node_roots(nodes.rows, percent), "digest")).rows
 
     lowest = linkable.groupBy("root").agg(F.min("document").alias("representative"))

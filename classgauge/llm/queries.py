@@ -8,7 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classgauge.llm import language, mixing, near_duplicates, personal_data, pieces, quality, repeats, search, secret_scan
+from classgauge.llm import (
+    language,
+    mixing,
+    near_duplicates,
+    personal_data,
+    pieces,
+    quality,
+    repeats,
+    search,
+    secret_scan,
+)
 from classgauge.llm.boosting import Forest
 from classgauge.llm.main_text import main_text
 from classgauge.llm.spans import Rule, let, listed, of_kinds

@@ -101,6 +101,7 @@ def entropy(characters: str) -> float:
 def top_scores(queries: list[tuple[int, list[int]]], vectors: list[tuple[int, list[int]]], k: int) -> list[tuple]:
     rows = []
     for query_id, query in queries:
-        scores = sorted((-sum(map(math.prod, zip(query, own))), vec_id) for vec_id, own in vectors if vec_id != query_id)
+        others = ((vec_id, own) for vec_id, own in vectors if vec_id != query_id)
+        scores = sorted((-sum(map(math.prod, zip(query, own))), vec_id) for vec_id, own in others)
         rows += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], 1)]
     return rows

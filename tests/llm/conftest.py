@@ -8,7 +8,8 @@ from tests.llm.corpus import odd_documents, write_table
 def odd_corpus(spark, tmp_path_factory) -> str:
     """The odd documents, with labels that are null, repeated, conflicting or of no document."""
     folder = tmp_path_factory.mktemp("odd_corpus")
-    labels = [(n, 1, 0) for n in (1, 1, 10, 999, *range(100, 130))] + [(10, 0, 0), (4, 0, None), (None, 1, 0), (5, None, 1)]
+    labels = [(n, 1, 0) for n in (1, 1, 10, 999, *range(100, 130))]
+    labels += [(10, 0, 0), (4, 0, None), (None, 1, 0), (5, None, 1)]
     write_table(folder, "labels", labels)
     return write_table(folder, "documents", odd_documents())
 

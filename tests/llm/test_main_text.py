@@ -2,7 +2,7 @@ import html
 import re
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from classgauge.llm import queries
@@ -35,7 +35,8 @@ def test_null_empty_long_and_repeated_pages(spark, tmp_path, empty_corpus):
 
 
 def test_without_marks_short_blocks_inherit_from_their_decided_neighbours():
-    page = f"<div>Log in</div>{MENU}<h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}</p>{MENU}<div>Top</div>{MENU}<div>© 2020</div>"
+    page = f"<div>Log in</div>{MENU}<h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}</p>"
+    page += f"{MENU}<div>Top</div>{MENU}<div>© 2020</div>"
     assert article_text(page) == f"Title\n{FIRST}\nYes.\n{SECOND}"
 
 
@@ -66,7 +67,8 @@ def test_furniture_is_dropped_wherever_it_stands(furniture, wrapper):
 
 
 def test_references_white_space_and_breaks():
-    page = "<form><article><header><h1>A &amp;amp; B</h1>By me</header><p> un<b>broken</b>\n&#x1F600;<br>x&lt;y<br> <br>Next"
+    page = "<form><article><header><h1>A &amp;amp; B</h1>By me</header>"
+    page += "<p> un<b>broken</b>\n&#x1F600;<br>x&lt;y<br> <br>Next"
     assert article_text(page) == "A &amp; B\nunbroken 😀 x<y\nNext"
 
 
@@ -75,6 +77,7 @@ def test_a_heading_can_open_the_comments():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/&#;=' ", "<p", "<a href", "</a>", "<td>", "<![", "<!--", "<article>", "x", "9" * 5000])))
+@given(st.lists(st.sampled_from([*"<>/&#;=' x", "<p", "<a href", "</a>", "<td>", "<![", "<!--", "<article>"])))
+@example(["&#", "9" * 5000])
 def test_broken_markup_never_raises(parts):
     assert isinstance(article_text("".join(parts)), str)

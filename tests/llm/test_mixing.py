@@ -20,7 +20,8 @@ def test_the_excess_over_a_cap_is_shared_again_until_none_is_left():
 @given(st.lists(st.tuples(st.integers(0, 50), st.integers(0, 60)), min_size=1, max_size=6), st.integers(0, 120))
 def test_seats_go_to_the_highest_quotients_one_by_one(parties, house):
     votes, limits = zip(*parties)
-    quotients = [(-vote / (2 * seat + 1), n) for n, (vote, limit) in enumerate(parties) for seat in range(limit) if vote]
+    bids = ((party, vote, seat) for party, (vote, limit) in enumerate(parties) for seat in range(limit) if vote)
+    quotients = [(-vote / (2 * seat + 1), party) for party, vote, seat in bids]
     won = Counter(party for _, party in sorted(quotients)[:house])
     seats = mixing.sainte_lague(np.array(votes, float), house, np.array(limits))
     assert seats.tolist() == [won[party] for party in range(len(votes))]
@@ -34,7 +35,8 @@ def test_every_shard_mirrors_the_targets():
 
 def test_every_row_is_measured_and_taken_at_most_twice(spark, any_corpus):
     mix = queries.source_mix(spark, any_corpus).toArrow()
-    assert_rows(mix.select(["doc_id", "size"]), [(doc_id, len(words_of(text))) for doc_id, text in texts_of(any_corpus)])
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text in texts_of(any_corpus)]
+    assert_rows(mix.select(["doc_id", "size"]), sizes)
     assert all(0 <= taken <= 2 * size for size, taken in tuples(mix, "size", "taken"))
     per_source = mix.group_by(["source_size", "target"]).aggregate([("size", "sum"), ("taken", "sum")])
     for source_size, target, size, taken in tuples(per_source):

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 
@@ -47,6 +48,17 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 3 * len(texts)
 
 
+def test_the_whole_join_links_the_representatives_of_different_sets(spark):
+    texts = [edited(prose(0, 100), seed % 30, seed % 5) for seed in range(40)] + [None, prose(1, 50)]
+    sets = [shingle_set(text) for text in texts]
+    firsts = sorted({sets.index(own) for own in sets})
+    links, members = near_duplicates.similar_pairs(frame(spark, numbered(texts)))
+    expected = [pair for pair in combinations(firsts, 2) if linked_groups([sets[place] for place in pair]) == [0, 0]]
+    assert_rows(links.selectExpr("document.doc_id", "other.doc_id AS other"), expected)
+    memberships = members.selectExpr("document.doc_id", "representative.doc_id AS lowest")
+    assert_rows(memberships, list(enumerate(map(sets.index, sets))))
+
+
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 300)), (7, 7), (900, 900)]

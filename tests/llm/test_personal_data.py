@@ -19,7 +19,7 @@ def test_the_report_equals_brute_force(spark, any_corpus):
 
 
 def test_adjacent_overlapping_and_failing_matches(spark, tmp_path):
-    parts = ["a@b.c", "_", ".", "@", " ", "-", "+", "😀", "1", "255.", "256.", "0007.", "4111 1111 1111 1111", "+1 (555) 010-9999"]
+    parts = ["a@b.c", *"_.@ -+😀1", "255.", "256.", "0007.", "4111 1111 1111 1111", "+1 (555) 010-9999"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(1500)]
     texts += ["9" * 30 + ".1.1.1", "1.2.3.4.5.6.7.8", "1 " * 50_000, "x@" + "a." * 30_000, "é 10.0.0.1 " * 5000]

@@ -24,7 +24,7 @@ def test_the_report_equals_encoding_each_text_whole(spark, any_corpus, model):
 
 
 def test_runs_of_markers_and_rare_characters_survive_many_blocks_and_owners(spark, model):
-    draw, parts = random.Random(0), [" ", " ", " " * 19, "▁", "\n", "\r", "\t", "the", "a", "ing", "é", "😀", "<s>", "7", ";"]
+    draw, parts = random.Random(0), [*"  ▁\n\r\taé😀7;", " " * 19, "the", "ing", "<s>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(1500)]
     library = SentencePieceProcessor(model_proto=model)
     encoded = pieces.encode(frame(spark, numbered(texts)), model, block_bytes=4096)

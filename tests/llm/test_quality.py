@@ -30,7 +30,8 @@ def test_the_report_equals_brute_force(spark, any_corpus):
 def test_constraints_hold_even_against_the_labels():
     draw = np.random.default_rng(0)
     features = draw.random((3000, 3))
-    labels = (np.sin(9 * features[:, 0]) + features[:, 0] - features[:, 1] + np.cos(7 * features[:, 2]) > 0).astype(float)
+    first, second, third = features.T
+    labels = (np.sin(9 * first) + first - second + np.cos(7 * third) > 0).astype(float)
     free, bound = (fit_forest(features, labels, np.array(directions)) for directions in ([0, 0, 0], [1, -1, 0]))
     assert np.mean((free.probability(features) > 0.5) == labels) > 0.95
     moved = features + draw.random((3000, 3)) * [0.3, -0.3, 0]
@@ -41,7 +42,7 @@ def test_constraints_hold_even_against_the_labels():
 def test_the_trees_catch_held_out_junk_that_passes_the_base_rules(spark, large_sample):
     docs, labels = read_table(spark, large_sample, "documents"), read_table(spark, large_sample, "labels")
     model = quality.fit_quality_model(docs, labels.where("doc_id % 2 = 0"), max_rows=1000)
-    judged = docs.join(labels.where("doc_id % 2 = 1"), "doc_id").select("quality", quality.quality_verdict(model).alias("v"))
+    judged = docs.join(labels.where("doc_id % 2 = 1"), "doc_id").withColumn("v", quality.quality_verdict(model))
     good, kept, failed = np.array(tuples(judged.select("quality", "v.kept", "v.base_failed")), bool).T
     assert np.mean(kept[~failed] == good[~failed]) > 0.99 > 0.97 > np.mean(good[~failed])
 

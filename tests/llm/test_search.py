@@ -19,7 +19,8 @@ def _assert_exact(spark, folder: str) -> None:
     vectors = [
         (row["vec_id"], tuple(math.floor(256 * x) for x in row["embedding"]))
         for row in read_rows(folder, "embeddings")
-        if None not in (row["vec_id"], row["embedding"]) and all(x is not None and abs(x) < 1e9 for x in row["embedding"])
+        if None not in (row["vec_id"], row["embedding"])
+        and all(x is not None and abs(x) < 1e9 for x in row["embedding"])
     ]
     asked = [vector for vector in set(vectors) if vector[0] % 50 == 0]
     assert_rows(queries.nearest_vectors(spark, folder), top_scores(asked, vectors, 5))
@@ -51,7 +52,8 @@ def test_the_report_equals_brute_force(spark, request, folder):
 @pytest.mark.parametrize("others", [0, 70])
 def test_ties_broken_vectors_and_too_few_candidates(spark, tmp_path, others):
     rows = [(0, [1.0, -0.3], 0), (-50, [4e6, 3e6 + 0.25], None), (100, [], 0), (7, [-1.0], 0)]
-    rows += [(150, None, 0), (200, [1.0, None], 0), (1, [math.nan, 9.0], 0), (2, [math.inf, 0.0], 0), (None, [9.0, 9.0], 0)]
+    rows += [(150, None, 0), (200, [1.0, None], 0), (None, [9.0, 9.0], 0)]
+    rows += [(1, [math.nan, 9.0], 0), (2, [math.inf, 0.0], 0)]
     rows += [(3, [1e30, 0.0], 0)] + [(299 + n // 2, [0.5, 0.5, 5e6], 0) for n in range(others)]
     _assert_exact(spark, write_table(tmp_path, "embeddings", rows))
 
