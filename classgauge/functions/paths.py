@@ -38,3 +38,12 @@ def has_image_extension(path: Column) -> Column:
 def is_image(path: Column) -> Column:
     """Whether the file counts as a labelled image. Its bytes play no part in that."""
     return is_in_class_folder(path) & has_image_extension(path)
+
+
+def is_writable(path: Column) -> Column:
+    """Whether every segment can be a name on disk: not empty, ``.`` or ``..``, without NUL, and within 255 bytes."""
+
+    def is_name(segment: Column) -> Column:
+        return ~segment.isin("", ".", "..") & ~segment.contains("\0") & (F.octet_length(segment) <= 255)
+
+    return F.forall(F.split(path, "/"), is_name)

@@ -34,13 +34,17 @@ def with_pair_names(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return with_display_name(named, classes, "predicted_label", "predicted_name")
 
 
-def discover_classes(files: DataFrame) -> DataFrame:
-    """Every top folder as a ``label``, with its number of ``files`` at any depth and of ``images``."""
+def discover_classes(files: DataFrame, known_folders: DataFrame | None = None) -> DataFrame:
+    """Every top folder as a ``label``, with its number of ``files`` at any depth and of ``images``.
+
+    A folder without any file shows only if it is among the labels of ``known_folders``.
+    """
     path = F.col("path")
     folders = files.groupBy(paths.folder_of(path).alias("label")).agg(
         F.count("*").alias("files"), F.count_if(paths.is_image(path)).alias("images")
     )
-    return folders.where(F.col("label").isNotNull())
+    folders = folders.where(F.col("label").isNotNull())
+    return folders if known_folders is None else folders.join(known_folders.select("label"), "label", "full").fillna(0)
 
 
 def with_tag_id(labels: DataFrame) -> DataFrame:
@@ -49,9 +53,9 @@ def with_tag_id(labels: DataFrame) -> DataFrame:
     return numbered.select(*labels.columns, (F.col("position") - 1).cast("int").alias("tag_id"))
 
 
-def audit_classes(files: DataFrame, classes: DataFrame) -> DataFrame:
-    """Give each folder and listed class a ``status``: ready, empty, missing or unlisted."""
-    both = discover_classes(files).join(classes.select("label", F.lit(True).alias("listed")), "label", "full")
+def audit_classes(folders: DataFrame, classes: DataFrame) -> DataFrame:
+    """Give each discovered folder and listed class a ``status``: ready, empty, missing or unlisted."""
+    both = folders.join(classes.select("label", F.lit(True).alias("listed")), "label", "full")
     status = (
         F.when(F.col("listed").isNull(), "unlisted")
         .when(F.col("files").isNull(), "missing")

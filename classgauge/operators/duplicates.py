@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classgauge.runtime import broadcast_if_small, checkpoint, salt_count
+from classgauge.runtime import MAX_BROADCAST_ROWS, checkpoint, salt_count
 
 # What becomes of an image at upload.
 OK = "OK"
@@ -18,6 +18,8 @@ REJECTED = "Rejected"
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+# A Bloom filter of this many 64-bit words wrongly suspects 3 images in 100 when 30 million are dropped.
+_FILTER_WORDS = 2**22
 
 
 def content_digest() -> Column:
@@ -64,8 +66,20 @@ def originals(prints: DataFrame) -> DataFrame:
 
 
 def without_images(images: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The images that aren't ``dropped``. Those are usually few, and then no bytes need to be shuffled."""
-    return images.join(broadcast_if_small(dropped.select("file_id")), "file_id", "left_anti")
+    """The images that aren't ``dropped``, with as few bytes shuffled as possible.
+
+    A short list of ids is broadcast. Of a long one a Bloom filter of fixed size is, and only the
+    images that it suspects go through an exact join.
+    """
+    ids = checkpoint(dropped.select("file_id"))
+    if ids.count() <= MAX_BROADCAST_ROWS:
+        return images.join(F.broadcast(ids), "file_id", "left_anti")
+    word = F.pmod(F.xxhash64("file_id"), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(file_id, {seed}))" for seed in range(3)))
+    marks = F.broadcast(checkpoint(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("marked"))))
+    suspected = (word == marks["word"]) & (marks["marked"].bitwiseAND(bits) == bits)
+    cleared = images.join(marks, suspected, "left_semi").join(ids, "file_id", "left_anti")
+    return images.join(marks, suspected, "left_anti").unionByName(cleared)
 
 
 def mark_duplicates(prints: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgauge.defaults import MAX_CLASSES, MIN_CLASS_IMAGES, SEED, TRAIN_RATIO
-from classgauge.functions.paths import extension_of
+from classgauge.functions.paths import extension_of, is_writable
 from classgauge.operators import classes, duplicates, splits
 from classgauge.plans.common import all_images, chosen_images, class_names
-from classgauge.runtime import checkpoint, collect_bounded, concurrently
-from classgauge.sources.inputs import Source, read_table
-from classgauge.sources.store import Workspace
-from classgauge.sources.tree import write_file_tree
+from classgauge.runtime import broadcast_if_small, checkpoint, concurrently, spread
+from classgauge.sources.inputs import Source, read_table, tree_of
+from classgauge.sources.store import Workspace, delivering
+from classgauge.sources.tree import file_contents, read_class_folders, write_file_tree
 
 log = logging.getLogger(__name__)
 
@@ -28,40 +28,71 @@ def _write_by_side_and_class(workspace: Workspace, name: str, items: DataFrame,
     return workspace.write(name, balanced.drop("part"), ["split", "label"])
 
 
+def _folders(source: Source, files: DataFrame) -> DataFrame:
+    """The top folders with their counts. Unlike a table, a real tree can have folders without any file."""
+    tree = tree_of(source)
+    return classes.discover_classes(files, read_class_folders(files.sparkSession, tree) if tree else None)
+
+
 def prepare_dataset(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    *,
-    ratio: float = TRAIN_RATIO,
-    seed: int = SEED,
-    as_files: bool = False,
+    spark: SparkSession, source: Source, output: str | None = None, *, ratio: float = TRAIN_RATIO, seed: int = SEED
 ) -> DataFrame:
     """Split the chosen classes into train and test sets, write both and report their sizes.
 
-    The table ``images`` holds each image's name and bytes, partitioned by side and class.
-    With ``as_files``, ``tree`` also holds them as ``side/class/name``. A listed class without
-    a folder is skipped with a warning. The report counts what was written.
+    The table ``images`` holds each image's name and bytes, partitioned by side and class. A listed
+    class without a folder is skipped with a warning. The report counts what was written.
     """
     workspace = Workspace(spark, output)
     files, listed = read_table(spark, source, "image_files"), read_table(spark, source, "class_names")
     chosen = classes.in_classes(classes.labelled_images(files), class_names(spark, source))
     audit, images = concurrently(
         spark,
-        partial(workspace.write, "class_audit", classes.audit_classes(files, listed)),
+        partial(workspace.write, "class_audit", classes.audit_classes(_folders(source, files), listed)),
         partial(splits.stratified_split, chosen, ratio, seed),
     )
     missing = audit.where(F.col("status") == "missing")
-    for row in collect_bounded(missing, "listed classes without a folder"):
+    for row in missing.toLocalIterator():
         log.warning("Class %r has no folder and is skipped.", row.label)
 
     written = _write_by_side_and_class(workspace, "images", images, *_IMAGE_COLUMNS)
-    if as_files:
-        with workspace.table("tree").replacing_files() as folder:
-            write_file_tree(written.withColumn("path", F.concat_ws("/", "split", "label", "file_name")), folder)
     return workspace.write("split_report", splits.split_report(written, listed.join(missing, "label", "left_anti")))
 
 
+def export_split_folders(
+    spark: SparkSession, source: Source, output: str | None = None, *, ratio: float = TRAIN_RATIO, seed: int = SEED
+) -> DataFrame:
+    """Deliver the train and test sets as real files in ``train/<class>/`` and ``test/<class>/``, for other tools.
+
+    Every listed class with a source folder gets both folders. The table ``split_files`` says of each image
+    that it is ``unreadable``, has a ``bad_name``, or was ``written``, with the size and digest of its
+    file as read back. A rerun sets both earlier folders aside before the new ones appear.
+    """
+    workspace, sides = Workspace(spark, output), ["train", "test"]
+    files, listed = read_table(spark, source, "image_files"), class_names(spark, source)
+    chosen = classes.in_classes(classes.labelled_images(files), listed)
+    firsts = chosen.groupBy("path").agg(F.min("file_id").alias("file_id"))
+    shadowed = chosen.join(firsts, "file_id", "left_anti").select("file_id", F.lit(True).alias("shadowed"))
+    images = splits.stratified_split(chosen, ratio, seed).join(broadcast_if_small(shadowed), "file_id", "left")
+
+    has_bad_name = F.col("shadowed") | ~is_writable(F.col("path"))
+    status = F.when(F.isnull("content"), "unreadable").when(has_bad_name, "bad_name").otherwise("written")
+    target = F.when(status == "written", F.concat_ws("/", "split", "path"))
+    planned = images.withColumns({"status": status, "path": target})
+    planned = planned.select("file_id", "label", "file_name", "split", "status", "path", "content")
+    labels = classes.in_classes(_folders(source, files), listed).where(is_writable(F.col("label")))
+    folders = labels.withColumn("split", F.explode(F.lit(sides))).select(
+        F.format_string("%s/%s/", "split", "label").alias("path"), F.lit(None).cast("binary").alias("content")
+    )
+    with delivering(workspace.root, *sides) as draft:
+        write_file_tree(folders, draft.path)
+        written = write_file_tree(spread(planned), draft.path)
+
+    content = file_contents(spark, workspace.path, "out_path")
+    read_back = written.withColumnRenamed("path", "out_path").withColumn("content", content)
+    measures = {"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
+    return workspace.write("split_files", read_back.withColumns(measures).drop("content"))
+
+
 def scan_labelled_tree(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write a ``manifest`` of every image in the tree, with its size and content fingerprint."""
     manifest = all_images(spark, source).select(
@@ -82,14 +113,15 @@ def skipped_files_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def label_registry(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write ``labels``: every folder of the tree with a tag id in sorted order, a display name and its size."""
-    numbered = classes.with_tag_id(classes.discover_classes(read_table(spark, source, "image_files")))
+    numbered = classes.with_tag_id(_folders(source, read_table(spark, source, "image_files")))
     named = classes.with_display_name(numbered, class_names(spark, source))
     return Workspace(spark, output).write("labels", named.select("label", "tag_id", "display_name", "images"))
 
 
 def class_folder_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Check the class list against the tree: ready, empty and missing classes, and unlisted folders."""
-    return classes.audit_classes(read_table(spark, source, "image_files"), read_table(spark, source, "class_names"))
+    folders = _folders(source, read_table(spark, source, "image_files"))
+    return classes.audit_classes(folders, read_table(spark, source, "class_names"))
 
 
 def min_support_classes(

@@ -3,10 +3,10 @@
 Each ``merge_*`` function applies one named load and does nothing if that name was applied
 before, so it can be called from any scheduler. The jobs feed a whole table through them in
 loads cut by time; run again with the same ``output``, they go on at the first unfinished load
-and then take the files that the table has gained.
+and then take what the table has gained.
 """
 
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from classgauge.functions.times import month_of, utc_date
 from classgauge.operators import scoring
 from classgauge.operators.classes import in_classes, labelled_images
-from classgauge.operators.duplicates import content_digest, rejected_images
+from classgauge.operators.duplicates import content_digest, rejected_images, without_images
 from classgauge.plans.common import class_names
 from classgauge.runtime import checkpoint, concurrently
 from classgauge.sources.inputs import Source
-from classgauge.sources.loads import pending_loads
+from classgauge.sources.loads import pending_loads, pending_spans
 from classgauge.sources.merging import LayeredTable, merge_partitions
 from classgauge.sources.store import Workspace
 
@@ -101,16 +101,14 @@ def content_index(workspace: Workspace) -> LayeredTable:
     return LayeredTable(workspace.table("content_index"), _combine_sightings)
 
 
-def merge_images(workspace: Workspace, load: str, images: DataFrame) -> None:
-    """Merge a load of images into the store, and note it in ``load_report`` and ``rejected_images``.
+def stored_pictures(workspace: Workspace) -> DataFrame:
+    """The ``sha256`` and ``content`` of every distinct picture."""
+    return workspace.read("content_keys").join(workspace.read("contents"), "file_id").select("sha256", "content")
 
-    New pictures are appended to ``contents``, so stored bytes are never rewritten; known ones only
-    update the index. The index is merged last: until then a restart sees the same pictures as new.
-    """
-    index = content_index(workspace)
-    if index.has_load(load):
-        return
-    sightings = checkpoint(
+
+def _sightings(images: DataFrame) -> DataFrame:
+    """Each image as a row of the index, from a single pass over the bytes."""
+    return checkpoint(
         images.select(
             content_digest().alias("sha256"),
             F.length("content").cast("bigint").alias("size_bytes"),
@@ -119,8 +117,22 @@ def merge_images(workspace: Workspace, load: str, images: DataFrame) -> None:
             F.lit(0).alias("duplicates"),
             F.col("modified_at").alias("first_seen"),
             F.col("modified_at").alias("last_seen"),
+            "modified_at",
         )
     )
+
+
+def merge_images(workspace: Workspace, load: str, images: DataFrame, sightings: DataFrame | None = None) -> None:
+    """Merge a load of images into the store, and note it in ``load_report`` and ``rejected_images``.
+
+    New pictures are appended to ``contents``, so stored bytes are never rewritten; known ones are dropped
+    by id and only update the index. The index is merged last: until then a restart sees the same
+    pictures as new. A caller that has hashed the images already passes their ``sightings``.
+    """
+    index = content_index(workspace)
+    if index.has_load(load):
+        return
+    sightings = sightings or _sightings(images)
     readable = sightings.where(F.isnotnull("sha256"))
     new = readable.groupBy("sha256").agg(F.min("file_id").alias("file_id"))
     if index.table.exists():
@@ -134,8 +146,9 @@ def merge_images(workspace: Workspace, load: str, images: DataFrame) -> None:
         (F.count("sha256") - new_images).alias("duplicates"),
         F.count_if(F.isnull("sha256")).alias("rejected"),
     )
-    contents = images.select("file_id", "content").join(new, "file_id").select("sha256", "content")
-    workspace.append_all(load, contents=contents, rejected_images=rejected_images(sightings), load_report=report)
+    contents = without_images(images.select("file_id", "content"), sightings.join(new, "file_id", "left_anti"))
+    rejected = rejected_images(sightings)
+    workspace.append_all(load, contents=contents, content_keys=new, rejected_images=rejected, load_report=report)
     index.merge(readable, load)
 
 
@@ -144,9 +157,15 @@ def incremental_image_store(
 ) -> DataFrame:
     """Keep a training set that holds each picture once, counting later copies as duplicates.
 
-    The bytes are in ``contents``; what is known about each picture is read with ``content_index``.
+    The bytes are read with ``stored_pictures``, and what is known about each picture with ``content_index``.
     """
     workspace = Workspace(spark, output).reserved_for("incremental_image_store")
-    for load, files in pending_loads(workspace, source, "image_files", "modified_at", loads):
-        merge_images(workspace, load, in_classes(labelled_images(files), class_names(spark, source)))
+
+    @lru_cache(maxsize=1)
+    def hashed(delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
+        images = in_classes(labelled_images(delivery), class_names(spark, source))
+        return images, _sightings(images)
+
+    for load, delivery, span in pending_spans(workspace, source, "image_files", "modified_at", loads):
+        merge_images(workspace, load, *(rows.where(span) for rows in hashed(delivery)))
     return content_index(workspace).read()

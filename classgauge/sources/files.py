@@ -6,10 +6,10 @@ import re
 import uuid
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-_BYTE_ORDER_MARK = r"\A\uFEFF"
+# Folders in which the library keeps its books, unfinished output and replaced output.
+JOURNAL, STAGING, SUPERSEDED = "_journal", "_staging", "_superseded"
 
 
 def literal_path(path: str) -> str:
@@ -27,6 +27,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, posixpath.dirname(self.path))
+
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
+
     def handles(self):
         """The Hadoop file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -66,6 +74,13 @@ class Location:
             if system.exists(target) or not system.rename(status.getPath(), target):
                 raise OSError(f"Could not name {target.toString()}.")
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a new path, at which nothing lies yet."""
+        (system, path), (_, new_path) = self.handles(), target.handles()
+        system.mkdirs(new_path.getParent())
+        if system.exists(new_path) or not system.rename(path, new_path):
+            raise FileExistsError(f"{target.path} was written by another job in the meantime.")
+
     def _matches(self, pattern: str):
         system, path = (Location(self.spark, literal_path(self.path)) / pattern).handles()
         return system.globStatus(path) or []
@@ -89,11 +104,9 @@ class Location:
 
     def write_atomically(self, content: bytes) -> None:
         """Create the file so that a reader sees all of it or nothing."""
-        draft = Location(self.spark, posixpath.dirname(self.path)) / f"draft-{uuid.uuid4().hex}"
+        draft = self.parent / f"draft-{uuid.uuid4().hex}"
         draft.write_bytes(content)
-        system, path = self.handles()
-        if system.exists(path) or not system.rename(draft.handles()[1], path):
-            raise FileExistsError(f"{self.path} was written by another job in the meantime.")
+        draft.move_to(self)
 
 
 class Journal:
@@ -105,7 +118,10 @@ class Journal:
     def latest(self) -> tuple[int, dict]:
         """The newest entry's number and content; ``(0, {})`` before the first."""
         number = self.folder.count("*.json")
-        return number, json.loads(self._entry(number).read_bytes()) if number else {}
+        return number, self.read(number) if number else {}
+
+    def read(self, number: int) -> dict:
+        return json.loads(self._entry(number).read_bytes())
 
     def add(self, number: int, state: dict) -> None:
         """Write entry ``number``. Fails if another writer took that number first."""
@@ -113,23 +129,3 @@ class Journal:
 
     def _entry(self, number: int) -> Location:
         return self.folder / f"{number:08d}.json"
-
-
-def read_text_files(spark: SparkSession, root: str, pattern: str, id_column: str) -> DataFrame:
-    """One row per UTF-8 file under ``root``: a stable id, ``run``, ``written_at`` and ``body``.
-
-    A file's run is the name of the folder that holds it, which may also be written ``run=NAME``
-    or ``model=NAME``, as in this library's own output. As everywhere in Spark, files of no length
-    and names that start with ``_`` or ``.`` are passed over.
-    """
-    files = spark.read.format("binaryFile").load(
-        literal_path(root), pathGlobFilter=pattern, recursiveFileLookup=True
-    )
-    folder = F.element_at(F.split("path", "/"), -2)
-    escaped = F.replace(F.regexp_substr(folder, F.lit("(?<=^run=|^model=).*")), F.lit("+"), F.lit("%2B"))
-    return files.select(
-        F.xxhash64("path").alias(id_column),
-        F.coalesce(F.try_url_decode(escaped), folder).alias("run"),
-        F.col("modificationTime").alias("written_at"),
-        F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), _BYTE_ORDER_MARK, "").alias("body"),
-    )

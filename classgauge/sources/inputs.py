@@ -9,14 +9,17 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from classgauge.functions.answers import ANSWER_TYPE
 from classgauge.operators.examples import FeatureSource
 from classgauge.runtime import MAX_BROADCAST_BYTES
-from classgauge.sources.files import Location, read_text_files
-from classgauge.sources.tree import read_class_folders, read_file_tree
+from classgauge.sources.files import Location
+from classgauge.sources.tree import read_class_folders, read_file_tree, read_text_files
 
 SCHEMAS = {
     "class_names": "label string, display_name string",
     "image_files": "file_id bigint, path string, modified_at timestamp, content binary",
     "image_features": "file_id bigint, label string, features array<float>",
     "exported_models": "model string, tag_name string, bias double, weights array<double>",
+    "picture_networks": (
+        "network string, layer bigint, unit bigint, tag_name string, bias double, weights array<double>"
+    ),
     "score_responses": (
         "response_id bigint, model string, file_id bigint, true_label string, created_at timestamp,"
         f" received_at timestamp, error string, predictions {ANSWER_TYPE}"
@@ -73,20 +76,22 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
         case "class_names", Inputs(tables=None, tree=root) if root:
             return read_class_folders(spark, str(root))
         case "prediction_csv_files", Inputs(prediction_csvs=root) if root:
-            return read_text_files(spark, str(root), "*.csv", "csv_id")
+            return read_text_files(spark, str(root), "csv", "csv_id")
         case "eval_summaries", Inputs(summaries=root) if root:
-            return read_text_files(spark, str(root), "*.json", "summary_id")
+            return read_text_files(spark, str(root), "json", "summary_id")
         case "run_info_files", Inputs(run_infos=root) if root:
-            return read_text_files(spark, str(root), "*.txt", "info_id").drop("run")
+            return read_text_files(spark, str(root), "txt", "info_id").drop("run")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
 
 
-def growing_folder(spark: SparkSession, source: Source, name: str) -> Location | None:
-    """The table's folder if it is one of Parquet files, which can gain more; None for one file or a real tree."""
-    if name == "image_files" and isinstance(source, Inputs) and source.tree:
-        return None
-    table = Location(spark, table_path(source, name))
-    return None if table.is_file() else table
+def tree_of(source: Source) -> str | None:
+    """The real folder tree that stands for ``image_files``, if there is one."""
+    return str(source.tree) if isinstance(source, Inputs) and source.tree else None
+
+
+def has_table(spark: SparkSession, source: Source, name: str) -> bool:
+    has_tables = not isinstance(source, Inputs) or source.tables is not None
+    return has_tables and Location(spark, table_path(source, name)).exists()
 
 
 def class_list_is_small(spark: SparkSession, source: Source) -> bool:

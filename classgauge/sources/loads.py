@@ -1,17 +1,39 @@
-"""Cutting an input table into named loads that stay the same from run to run."""
+"""Following an input table as it grows, and cutting it into named loads that stay the same from run to run."""
 
-import itertools
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classgauge.sources.files import Location, literal_path
-from classgauge.sources.inputs import Source, growing_folder, read_table
+from classgauge.sources.inputs import SCHEMAS, Source, read_table, table_path, tree_of
 from classgauge.sources.store import Workspace
 
 
+def arrivals(workspace: Workspace, source: Source, name: str, files_per_task: int = 1) -> Location:
+    """A folder that holds every row that an input table has had so far, and only ever gains Parquet files.
+
+    A table that is such a folder is followed in place. Of a real tree or a single file, whatever the
+    workspace's ``inbox`` lacks is added there: images by their path, other rows by their values.
+    """
+    spark = workspace.spark
+    if not (name == "image_files" and tree_of(source)):
+        table = Location(spark, table_path(source, name))
+        if not table.is_file():
+            return table
+    inbox, new = workspace.root / "inbox", read_table(spark, source, name)
+    tasks = max(new.rdd.getNumPartitions(), 1)
+    if inbox.exists():
+        taken = spark.read.schema(SCHEMAS[name]).parquet(literal_path(inbox.path))
+        new = new.join(taken, "path", "left_anti") if name == "image_files" else new.exceptAll(taken)
+    if (count := new.count()) or not inbox.exists():
+        new.write.option("maxRecordsPerFile", math.ceil(count / tasks / files_per_task)).parquet(inbox.path, "append")
+    return inbox
+
+
 def _file_names(table: DataFrame, folder: Location) -> set[str]:
     """The table's files relative to its folder, so that a moved table isn't taken for a new one."""
     prefix = unquote(urlsplit(folder.uri()).path)
@@ -25,39 +47,45 @@ def _time_cuts(rows: DataFrame, time_column: str, count: int) -> list[int]:
     return [first + (last + 1 - first) * step // count for step in range(count + 1)]
 
 
-def pending_loads(
+def pending_spans(
     workspace: Workspace, source: Source, name: str, time_column: str, count: int
-) -> Iterator[tuple[str, DataFrame]]:
-    """The name and rows of each unfinished load of a table. Asking for the next one marks the last as finished.
+) -> Iterator[tuple[str, DataFrame, Column]]:
+    """Each unfinished load's name, delivery and span of time. Asking for the next marks the last as finished.
 
-    The files that a Parquet folder has gained since the last call form a *delivery*, which is cut
-    into ``count`` loads by time. So late rows are found, and old files are not read again. Any other
-    table is taken as final and is one delivery. Deliveries and cuts are kept in the workspace.
+    The files that have arrived since the last call form a *delivery*, which is cut into ``count`` loads
+    by time. So late rows are found, and old files are not read again. Each delivery is recorded once.
     """
     if count < 1:
         raise ValueError(f"There must be at least one load, not {count}.")
-    spark, journal = workspace.spark, workspace.journal("deliveries")
-    table, folder = read_table(spark, source, name), growing_folder(spark, source, name)
+    folder = arrivals(workspace, source, name)
+    deliveries, progress = workspace.journal("deliveries"), workspace.journal("finished_loads")
 
-    def rows_of(files: list[str]) -> DataFrame:
-        if folder is None:
-            return table
-        paths = (literal_path((folder / file).path) for file in files)
-        return spark.read.schema(table.schema).option("basePath", folder.path).parquet(*paths)
-
-    def load(files: list[str], start: int, end: int) -> DataFrame:
-        since, until = (F.timestamp_micros(F.lit(bound)) for bound in (start, end))
-        return rows_of(files).where((F.col(time_column) >= since) & (F.col(time_column) < until))
-
-    entry, state = journal.latest()
-    deliveries, finished = state.get("deliveries", []), state.get("finished", 0)
-    seen = {file for delivery in deliveries for file in delivery["files"]}
-    new_files = sorted(_file_names(table, folder) - seen) if folder else []
-    entries = itertools.count(entry + 1)
-    if new_files or not deliveries:
-        deliveries.append({"files": new_files, "cuts": _time_cuts(rows_of(new_files), time_column, count)})
-        journal.add(next(entries), {"deliveries": deliveries, "finished": finished})
-    spans = [(delivery["files"], *span) for delivery in deliveries for span in itertools.pairwise(delivery["cuts"])]
-    for place, span in enumerate(spans[finished:], finished + 1):
-        yield f"load-{place}", load(*span)
-        journal.add(next(entries), {"deliveries": deliveries, "finished": place})
+    def rows_of(*files: Location) -> DataFrame:
+        reader = workspace.spark.read.schema(SCHEMAS[name]).option("basePath", folder.path)
+        return reader.parquet(*(literal_path(file.path) for file in files))
+
+    recorded, new_files = deliveries.latest()[0], _file_names(rows_of(folder), folder)
+    for number in range(1, recorded + 1):
+        new_files.difference_update(deliveries.read(number)["files"])
+    if new_files or not recorded:
+        recorded, cuts = recorded + 1, _time_cuts(rows_of(*(folder / file for file in new_files)), time_column, count)
+        deliveries.add(recorded, {"files": sorted(new_files), "cuts": cuts})
+
+    finished, place = progress.latest()[0], 0
+    for delivery in map(deliveries.read, range(1, recorded + 1)):
+        rows = None
+        for bounds in pairwise(delivery["cuts"]):
+            place += 1
+            if place > finished:
+                rows = rows or rows_of(*(folder / file for file in delivery["files"]))
+                since, until = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
+                yield f"load-{place}", rows, (F.col(time_column) >= since) & (F.col(time_column) < until)
+                progress.add(place, {})
+
+
+def pending_loads(
+    workspace: Workspace, source: Source, name: str, time_column: str, count: int
+) -> Iterator[tuple[str, DataFrame]]:
+    """The name and rows of each load of ``pending_spans``."""
+    for load, delivery, span in pending_spans(workspace, source, name, time_column, count):
+        yield load, delivery.where(span)

@@ -2,7 +2,9 @@
 
 Every write goes to a new folder and is then recorded in the table's journal. So a job
 that stops halfway leaves the last complete table readable, a rerun replaces a table in
-one step, a named load is applied at most once, and nothing is ever deleted.
+one step, and a named load is applied at most once. What a write replaces is moved to the
+workspace's ``_superseded`` folder, so that no reader of the table's folder meets it; no
+output is ever deleted.
 """
 
 import uuid
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from classgauge.runtime import concurrently, shared_folder
-from classgauge.sources.files import Journal, Location, literal_path
+from classgauge.sources.files import JOURNAL, STAGING, SUPERSEDED, Journal, Location, literal_path
 
 # The folder name that Spark gives an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -34,7 +36,8 @@ class Table:
 
     def __init__(self, root: Location):
         self.root = root
-        self._journal = Journal(root / "_journal")
+        self._journal = Journal(root / JOURNAL)
+        self._superseded = root.parent / SUPERSEDED / root.name
 
     def exists(self) -> bool:
         return self._journal.latest()[0] > 0
@@ -48,9 +51,8 @@ class Table:
         return [f"{self.root.path}/{name}" for name in self._current()["folders"]]
 
     def superseded_folders(self) -> list[str]:
-        """Replaced or unfinished versions, which may be cleared while no job uses the table."""
-        current = {name.split("/")[0] for name in self._journal.latest()[1].get("folders", [])}
-        return [f"{self.root.path}/{name}" for name in self.root.names("version=*") if name not in current]
+        """Where replaced and unfinished versions were moved. They may be cleared at any time."""
+        return [(self._superseded / name).path for name in self._superseded.names("version=*")]
 
     def read(self, load: str | None = None) -> DataFrame:
         """The current rows, or only those that ``load`` wrote."""
@@ -101,12 +103,23 @@ class Table:
     def _next_version(self, load: str | None) -> Iterator[tuple[str, dict]]:
         number, state = self._journal.latest()
         version = f"version={number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        state = {"folders": [], "loads": {}, **state}
+        state = {"folders": [], "loads": {}, "replaced": [], **state}
+        # The last writer may have stopped before it got to this.
+        self._set_aside(state["replaced"])
+        earlier = set(state["folders"])
         yield version, state
         if load is not None:
             state["loads"].pop(load, None)
             state["loads"][load] = version
+        unfinished = self.root.names(f"version={number + 1:06d}-*")
+        state["replaced"] = sorted(earlier.union(unfinished) - {version, *state["folders"]})
         self._journal.add(number + 1, state)
+        self._set_aside(state["replaced"])
+
+    def _set_aside(self, names: Sequence[str]) -> None:
+        for name in names:
+            if (self.root / name).exists():
+                (self.root / name).move_to(self._superseded / name)
 
     def _write(self, rows: DataFrame, version: str, partition_by: Sequence[str], state: dict) -> list[str]:
         folder = self.root / version
@@ -117,6 +130,54 @@ class Table:
         return [f"{version}/{name}" for name in folder.names(f"{partition_by[0]}=*")]
 
 
+@contextmanager
+def delivering(root: Location, *names: str) -> Iterator[Location]:
+    """Yield a new folder; if the block succeeds, the ``names`` in it take the place of those in ``root``.
+
+    All earlier ones are set aside before the first new one arrives, so a reader never sees two runs mixed.
+    """
+    version = f"version={uuid.uuid4().hex}"
+    draft = root / STAGING / version
+    yield draft
+    for name in names:
+        if (root / name).exists():
+            (root / name).move_to(root / SUPERSEDED / name / version)
+    for name in names:
+        if (draft / name).exists():
+            (draft / name).move_to(root / name)
+
+
+class FixedTable:
+    """A plain folder without versions or a journal, for other tools to read. It can only be replaced whole."""
+
+    def __init__(self, root: Location):
+        self.root = root
+
+    def read(self) -> DataFrame:
+        return self.root.spark.read.parquet(literal_path(self.root.path))
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        with self.replacing_files() as folder:
+            rows.write.parquet(folder, partitionBy=list(partition_by))
+
+    @contextmanager
+    def replacing_files(self) -> Iterator[str]:
+        with delivering(self.root.parent, self.root.name) as draft:
+            yield (draft / self.root.name).path
+
+
+class ScratchFolder(Location):
+    """A new folder in the shared folder, for what a job needs only while it runs."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        """Remove the folder, which this object made."""
+        system, path = self.handles()
+        system.delete(path, True)
+
+
 class Workspace:
     """A job's output folder. Without a path, a new one is made in the shared folder."""
 
@@ -163,3 +224,10 @@ class Workspace:
     def append_all(self, load: str, **tables: DataFrame) -> None:
         """Add one load to several independent tables at the same time."""
         concurrently(self.spark, *(partial(self.table(name).append, rows, load) for name, rows in tables.items()))
+
+
+class FixedWorkspace(Workspace):
+    """An output folder whose tables lie at the same paths after every run."""
+
+    def table(self, name: str) -> FixedTable:
+        return FixedTable(self.root / name)

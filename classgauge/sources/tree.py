@@ -1,26 +1,27 @@
 """Real folder trees of the form ``root/label/name.jpg``, read and written in tasks.
 
 Spark's ``binaryFile`` source hides empty files and names that start with ``_`` or ``.``.
-All of those count as images here, so the tree is listed with Arrow's file systems instead.
-A folder that holds no file at all leaves no row, and so counts as missing.
+All of those count here, so the tree is listed with Arrow's file systems instead.
 """
 
 import posixpath
 import re
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from classgauge.operators.ordering import number_rows
+from classgauge.functions.paths import extension_of
 from classgauge.runtime import checkpoint
-from classgauge.sources.files import Location
+from classgauge.sources.files import JOURNAL, STAGING, SUPERSEDED, Location
 
 _FILES_PER_TASK = 5000
 _BYTES_PER_BATCH = 32 * 2**20
+_BYTE_ORDER_MARK = r"\A\uFEFF"
 _ENTRY = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
 
 
@@ -37,83 +38,122 @@ def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"label": labels, "display_name": labels}))
 
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` in the layout of the ``image_files`` table.
-
-    Folders are listed level by level, in parallel. ``file_id`` counts along the paths, so it holds
-    only while the tree stays the same. Bytes are fetched only if ``content`` is selected, spread evenly
-    however large a single folder is; a file that can't be read has null content.
-    """
+def file_contents(spark: SparkSession, root: str, path: str = "path") -> Column:
+    """The bytes of the file at each relative path; null without a path or if the file can't be read."""
     system, base = _open(spark, root)
-    if system.get_file_info(base).type != fs.FileType.Directory:
-        raise FileNotFoundError(f"No folder at {root}.")
-    tasks = spark.sparkContext.defaultParallelism
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["path"].to_pylist():
-                entries = [
-                    {
-                        "path": posixpath.join(folder, info.base_name),
-                        "modified_at": info.mtime,
-                        "is_folder": info.type == fs.FileType.Directory,
-                    }
-                    for info in system.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-                ]
-                yield pa.RecordBatch.from_pylist(entries, _ENTRY)
-
-    def read_file(path: str) -> bytes | None:
+    def read_file(name: str) -> bytes | None:
         try:
-            with system.open_input_file(f"{base}/{path}") as stream:
+            with system.open_input_file(f"{base}/{name}") as stream:
                 return stream.read()
         except (FileNotFoundError, PermissionError):
             return None
 
     @F.arrow_udf("binary")
     def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for paths in batches:
+        for names in batches:
             held, size = [], 0
-            for path in paths.to_pylist():
+            for name in names.to_pylist():
                 if size > _BYTES_PER_BATCH:
                     yield pa.array(held, pa.binary())
                     held, size = [], 0
-                held.append(read_file(path))
+                held.append(read_file(name) if name else None)
                 size += len(held[-1] or b"")
             yield pa.array(held, pa.binary())
 
+    return contents(path)
+
+
+def _list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` and ``modified_at`` of every file under ``root``, listed level by level and in parallel."""
+    system, base = _open(spark, root)
+    if system.get_file_info(base).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"No folder at {root}.")
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+            for infos in batched(system.get_file_info(fs.FileSelector(posixpath.join(base, folder))), _FILES_PER_TASK):
+                paths = [posixpath.join(folder, info.base_name) for info in infos]
+                kinds = [info.type == fs.FileType.Directory for info in infos]
+                yield pa.record_batch([paths, [info.mtime for info in infos], kinds], schema=_ENTRY)
+
     def entries_of(folders: DataFrame) -> DataFrame:
-        dealt = folders.select("path").repartition(tasks, "path")
+        dealt = folders.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
         return checkpoint(dealt.mapInArrow(list_folders, from_arrow_schema(_ENTRY)))
 
     entries = level = entries_of(spark.range(1).select(F.lit("").alias("path")))
     while not level.where("is_folder").isEmpty():
         level = entries_of(level.where("is_folder"))
         entries = entries.unionByName(level)
+    return entries.where(~F.col("is_folder")).drop("is_folder")
 
-    files = entries.where(~F.col("is_folder"))
-    numbered = number_rows(files, [], ["path"]).select(F.col("position").alias("file_id"), "path", "modified_at")
-    readers = max(tasks, files.count() // _FILES_PER_TASK)
-    return checkpoint(numbered.repartition(readers, "file_id")).withColumn("content", contents("path"))
 
+def _path_id() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id")
 
-def write_file_tree(files: DataFrame, root: str) -> int:
-    """Write each row's ``content`` to its relative ``path`` under a new folder; return the count.
 
-    Rows without content are left out. A retried task writes the same bytes to the same names.
+def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` in the layout of the ``image_files`` table.
+
+    ``file_id`` is a hash of the relative path, so it stays the same when the tree grows or moves.
+    Bytes are fetched only if ``content`` is selected, spread evenly however large a single folder is;
+    a file that can't be read has null content.
+    """
+    files = _list_files(spark, root).select(_path_id(), "*")
+    count, ids = files.select(F.count("*"), F.count_distinct("file_id")).first()
+    if ids < count:
+        raise ValueError(f"Two paths under {root} hash to one id; load this tree into an image_files table instead.")
+    readers = max(spark.sparkContext.defaultParallelism, count // _FILES_PER_TASK)
+    return checkpoint(files.repartition(readers, "file_id")).withColumn("content", file_contents(spark, root))
+
+
+def _read_one_file(file: Location) -> DataFrame:
+    system, path = _open(file.spark, file.path)
+    entry = file.name, system.get_file_info(path).mtime
+    row = file.spark.createDataFrame([entry], "path string, modified_at timestamp")
+    return row.select(_path_id(), "*", file_contents(file.spark, file.parent.path or ".").alias("content"))
+
+
+def read_text_files(spark: SparkSession, root: str, extension: str, id_column: str) -> DataFrame:
+    """One row per UTF-8 file at or under ``root``: a stable id, ``run``, ``written_at`` and ``body``.
+
+    Every file with the ``extension``, in any letter case, counts, except in this library's bookkeeping
+    folders. A file's run is the name of the folder that holds it, which may also be written ``run=NAME``
+    or ``model=NAME``, as in this library's own output.
+    """
+    top = Location(spark, root)
+    files = _read_one_file(top) if top.is_file() else read_file_tree(spark, root)
+    segments = F.split("path", "/")
+    folder = F.coalesce(F.try_element_at(segments, F.lit(-2)), F.lit(top.parent.name if top.is_file() else top.name))
+    escaped = F.replace(F.regexp_substr(folder, F.lit("(?<=^run=|^model=).*")), F.lit("+"), F.lit("%2B"))
+    is_bookkeeping = F.arrays_overlap(segments, F.lit([JOURNAL, STAGING, SUPERSEDED]))
+    return files.where((extension_of(F.col("path")) == extension) & ~is_bookkeeping).select(
+        F.col("file_id").alias(id_column),
+        F.coalesce(F.try_url_decode(escaped), folder).alias("run"),
+        F.col("modified_at").alias("written_at"),
+        F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), _BYTE_ORDER_MARK, "").alias("body"),
+    )
+
+
+def write_file_tree(files: DataFrame, root: str) -> DataFrame:
+    """Write each row's ``content`` to its relative ``path`` under a new folder; return the rows without content.
+
+    A row without a path writes nothing, and one without content only makes its path's folder.
+    A retried task writes the same bytes to the same names.
     """
     system, base = _open(files.sparkSession, root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = batch["path"].to_pylist()
-            if any(".." in path.split("/") for path in paths):
-                raise ValueError(f"A path leads out of {base}.")
-            for folder in {posixpath.dirname(path) for path in paths}:
+            for folder in {posixpath.dirname(path) for path in paths if path}:
+                if ".." in folder.split("/"):
+                    raise ValueError(f"A path leads out of {base}.")
                 system.create_dir(f"{base}/{folder}")
             for path, content in zip(paths, batch["content"]):
-                with system.open_output_stream(f"{base}/{path}", compression=None) as stream:
-                    stream.write(content.as_buffer())
-            yield batch.select(["path"])
+                if path and content.is_valid:
+                    with system.open_output_stream(f"{base}/{path}", compression=None) as stream:
+                        stream.write(content.as_buffer())
+            yield batch.drop_columns("content")
 
-    readable = files.where(F.col("content").isNotNull()).select("path", "content")
-    return readable.mapInArrow(write_files, "path string").count()
+    return checkpoint(files.mapInArrow(write_files, files.drop("content").schema))

@@ -14,7 +14,7 @@ from classgauge.plans.common import read_outcomes
 from classgauge.sources.inputs import Source
 from classgauge.sources.merging import merge_partitions
 from classgauge.sources.store import Workspace
-from classgauge.streaming.runner import first_seen, run_stream, stream_table
+from classgauge.streaming.runner import run_stream, stream_table
 
 
 def stream_predictions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def stream_predictions(spark: SparkSession, source: Source, output: str | None =
     def store(outcomes: DataFrame, load: str) -> None:
         workspace.append_all(load, predictions=scoring.scored(outcomes), failures=scoring.failures(outcomes))
 
-    responses = first_seen(stream_table(workspace, source, "score_responses"), "response_id")
+    responses = stream_table(workspace, source, "score_responses").dropDuplicates(["response_id"])
     run_stream(workspace, scoring.read_answers(responses), store)
     return read_outcomes(workspace).select(
         "response_id", "model", "file_id", "true_label", "status", "predicted_label", "confidence"
@@ -55,7 +55,7 @@ def stream_hourly_accuracy(spark: SparkSession, source: Source, output: str | No
         (F.unix_micros("received_at") - F.unix_micros("created_at") > HOUR_MICROS).alias("late"),
     )
     hours = (
-        first_seen(calls, "response_id")
+        calls.dropDuplicates(["response_id"])
         .groupBy("model", "hour_start")
         .agg(
             F.count("*").alias("calls"),
@@ -101,7 +101,7 @@ def stream_model_disagreement(
             "file_id",
             *columns,
         )
-        return first_seen(named, f"response_{name}")
+        return named.dropDuplicates([f"response_{name}"])
 
     hour = F.expr("INTERVAL 1 HOUR")
     earliest, latest = F.col("at_v1") - hour, F.col("at_v1") + hour

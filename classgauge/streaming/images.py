@@ -1,17 +1,21 @@
 """Streams over arriving images, their features and their uploads."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgauge.defaults import FEATURE_COUNT
 from classgauge.models.exported import import_models, predict_with_each
 from classgauge.operators.classes import labelled_images
-from classgauge.operators.duplicates import DUPLICATE, OK, REJECTED, content_digest
+from classgauge.operators.duplicates import DUPLICATE, OK, REJECTED, content_digest, without_images
 from classgauge.operators.examples import checked, unusable, usable
 from classgauge.operators.scoring import scored
 from classgauge.operators.uploads import is_accepted
 from classgauge.plans.common import class_names
-from classgauge.sources.inputs import Source, read_table
+from classgauge.runtime import collect_bounded
+from classgauge.sources.files import literal_path
+from classgauge.sources.inputs import SCHEMAS, Source, read_table
 from classgauge.sources.merging import LayeredTable
 from classgauge.sources.store import Workspace
 from classgauge.streaming.runner import first_seen, run_stream, stream_table
@@ -20,26 +24,28 @@ from classgauge.streaming.runner import first_seen, run_stream, stream_table
 def stream_image_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Log each arriving image's status in ``ingest_log``, and append new pictures to ``image_store``.
 
-    State holds only the digests seen so far. The store follows the log as written, so the two
-    agree even if a batch is replayed between them.
+    Each image is hashed once, and only ids and digests pass through the stream and its state; the new
+    pictures' bytes are then copied from the batch's own files. The store follows the log as written, so
+    the two agree even if a batch is replayed between them.
     """
     workspace = Workspace(spark, output).reserved_for("stream_image_ingest")
-    files = stream_table(workspace, source, "image_files")
-    images = labelled_images(files).join(class_names(spark, source).select("label"), "label")
-    arrivals = images.select("file_id", "label", "file_name", "content", content_digest().alias("sha256"))
-    readable = arrivals.where(F.length("content") > 0).select("file_id", "sha256")
-    firsts = first_seen(readable, "sha256").withColumn("is_first", F.lit(True))
-    log = workspace.table("ingest_log")
-
-    def store(batch: DataFrame, load: str) -> None:
-        arrived = batch.where(F.isnull("is_first")).drop("is_first")
-        marked = arrived.join(batch.where("is_first").select("file_id", "is_first"), "file_id", "left")
-        status = F.when(F.isnull("sha256"), REJECTED).when(F.col("is_first"), OK).otherwise(DUPLICATE)
-        log.append(marked.select("file_id", "label", "sha256", status.alias("status")), load)
-        new = log.read(load).where(F.col("status") == OK)
-        workspace.table("image_store").append(arrived.join(new, "file_id", "left_semi"), load)
-
-    run_stream(workspace, arrivals.unionByName(firsts, allowMissingColumns=True), store)
+    log, labels = workspace.table("ingest_log"), class_names(spark, source).select("label")
+
+    def store(claims: DataFrame, load: str) -> None:
+        is_first = F.bool_or(F.col("claim") == F.col("sha256"))
+        status = F.when(F.isnull("sha256"), REJECTED).when(is_first, OK).otherwise(DUPLICATE)
+        log.append(claims.groupBy("file_id", "label", "sha256").agg(status.alias("status")), load)
+        origins = collect_bounded(claims.select("origin").distinct(), "files in a batch")
+        files = spark.read.schema(SCHEMAS["image_files"]).parquet(*(literal_path(unquote(row[0])) for row in origins))
+        arrived = labelled_images(files).join(labels, "label").select("file_id", "label", "file_name", "content")
+        others = arrived.join(log.read(load).where(F.col("status") == OK), "file_id", "left_anti")
+        workspace.table("image_store").append(without_images(arrived, others), load)
+
+    arriving = stream_table(workspace, source, "image_files").withColumn("origin", F.col("_metadata.file_path"))
+    prints = labelled_images(arriving).join(labels, "label").withColumn("sha256", content_digest())
+    # An image claims its own id, which gets it logged, and its digest, which only the first such image wins.
+    claim = F.explode(F.array_compact(F.array(F.col("file_id").cast("string"), "sha256"))).alias("claim")
+    run_stream(workspace, first_seen(prints.select("file_id", "label", "sha256", "origin", claim), "claim"), store)
     return log.read()
 
 
@@ -109,7 +115,7 @@ def stream_score_features(
         stored = workspace.table("predictions").read(load)
         confusion.merge(stored.withColumns({"images": F.lit(1), "confidence_sum": F.col("confidence")}), load)
 
-    features = first_seen(stream_table(workspace, source, "image_features"), "file_id")
+    features = stream_table(workspace, source, "image_features").dropDuplicates(["file_id"])
     run_stream(workspace, checked(features, width), store)
     mean_confidence = (F.col("confidence_sum") / F.col("images")).alias("mean_confidence")
     return confusion.read().select("true_label", "predicted_label", "images", mean_confidence)

@@ -1,6 +1,5 @@
 """Reading a table as a stream, and running a stream into stored tables exactly once."""
 
-import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -8,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classgauge.runtime import session_settings
 from classgauge.sources.files import literal_path
-from classgauge.sources.inputs import SCHEMAS, Source, growing_folder, read_table
+from classgauge.sources.inputs import SCHEMAS, Source
+from classgauge.sources.loads import arrivals
 from classgauge.sources.store import Workspace
 
 MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 4096
+MAX_BYTES_PER_BATCH = 512 * 2**30
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -23,26 +23,15 @@ _STATE_ON_DISK = {
 
 
 def stream_table(workspace: Workspace, source: Source, name: str) -> DataFrame:
-    """An input table as a stream of several batches.
-
-    A folder of Parquet files is followed in place. Any other table is taken as final and cut once
-    into pieces in the workspace's ``inbox``, since a batch can't hold less than a file.
-    """
-    spark, schema = workspace.spark, SCHEMAS[name]
-    folder, inbox = growing_folder(spark, source, name), workspace.table("inbox")
-    if not folder and not inbox.exists():
-        rows = read_table(spark, source, name)
-        pieces = MIN_BATCHES * max(rows.rdd.getNumPartitions(), 1)
-        with inbox.replacing_files() as new_folder:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(new_folder)
-    path = literal_path(folder.path if folder else inbox.folders()[0])
-    files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    files_per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    """What has arrived of an input table, as a stream of several batches. A batch can't hold less than a file."""
+    folder = arrivals(workspace, source, name, MIN_BATCHES)
+    batch_bytes = min(folder.size() // MIN_BATCHES + 1, MAX_BYTES_PER_BATCH)
+    reader = workspace.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(literal_path(folder.path))
 
 
 def first_seen(stream: DataFrame, *keys: str) -> DataFrame:
-    """One row per key, from the earliest batch that holds it. Select the needed columns first.
+    """``dropDuplicates`` for narrow rows whose keys repeat heavily.
 
     Streaming deduplication has no map-side step, so a key with very many rows would flood one
     task. Repeats are therefore dropped within each Arrow batch before the shuffle, without state.

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -37,6 +38,14 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_files(root: Path, files: dict[str, bytes]) -> str:
+    """Write files at their relative paths and return the root."""
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
 def read_rows(source: str, table: str) -> list[dict]:
     return pq.read_table(f"{source}/{table}.parquet").to_pylist()
 
@@ -103,6 +112,27 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list that, after the block, holds the physical plan of every action run in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = newest()
+    yield plans
+    executions = map(store.execution, range(before + 1, newest() + 1))
+    plans += [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
+
+
+def shuffles_of(column: str, plans: list[str]) -> int:
+    """How many different shuffles in the plans carry a column of that name."""
+    exchange = rf"\) Exchange\n(Input.*\b{column}#.*)\nArguments: (\w+\(\w*)"
+    return sum(len(set(re.findall(exchange, plan))) for plan in plans)
+
+
 def share_correct(rows: DataFrame) -> float:
     """The share of rows that predict their true label."""
     pairs = tuples(rows, "true_label", "predicted_label")

@@ -1,3 +1,4 @@
+import hashlib
 import math
 import random
 from collections import Counter, defaultdict
@@ -5,12 +6,21 @@ from pathlib import Path
 
 import pytest
 
-from classgauge.operators import splits
+from classgauge.operators import duplicates, splits
 from classgauge.plans import dataset
 from classgauge.runtime import session_settings
 from classgauge.sources.inputs import Inputs
 from classgauge.sources.tree import read_file_tree
-from tests.support import assert_four_fifths_train, assert_rows, at, image_rows, read_rows, tuples, write_tables
+from tests.support import (
+    assert_four_fifths_train,
+    assert_rows,
+    at,
+    image_rows,
+    read_rows,
+    tuples,
+    write_files,
+    write_tables,
+)
 
 TREE = "fotos del año #1"
 TREE_TABLES = ("image_files", "class_names")
@@ -78,6 +88,7 @@ def test_preparing_again_shows_nothing_of_the_earlier_sets(spark, awkward, works
     smaller = write_tables(tmp_path, class_names=[("a", "A")], image_files=[(1, "a/x.png", at(0), b"x")])
     report = dataset.prepare_dataset(spark, smaller, workspace.path)
     assert tuples(workspace.read("images")) == [(1, "x.png", b"x", "test", "a")]
+    assert spark.read.parquet(f"{workspace.path}/images").count() == 1
     assert tuples(report) == [("class", "a", "A", 1, 1, 0, 1), ("total", "TOTAL", None, 1, 1, 0, 1)]
 
 
@@ -86,27 +97,63 @@ def tree(tmp_path) -> dict[str, bytes]:
     names = ["_a.png", ".b.JPG", "5%20+c.bmp", 'd, "e".jpeg', "f:g[1].png", "notes.txt", "old/h.png", "old/er/i.png"]
     files = {f"{label}/{name}": f"{label}{name}".encode() for label in ("bow, low", "_é ") for name in names}
     files |= {"root.png": b"root", "bow, low/empty.png": b""}
-    for path, content in files.items():
-        (tmp_path / TREE / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / TREE / path).write_bytes(content)
+    write_files(tmp_path / TREE, files)
     return files
 
 
 @pytest.mark.parametrize("job", [dataset.scan_labelled_tree, dataset.skipped_files_report, dataset.stratified_split])
 def test_real_folders_give_the_same_rows_as_the_table(spark, tree, tmp_path, job):
-    rows = [(file_id, path, at(0), tree[path]) for file_id, path in enumerate(sorted(tree), 1)]
+    ids = tuples(read_file_tree(spark, str(tmp_path / TREE)).select("file_id", "path"))
+    rows = [(file_id, path, at(0), tree[path]) for file_id, path in ids]
     tables = write_tables(tmp_path, image_files=rows, class_names=[("_é ", "E")])
     assert_rows(job(spark, Inputs(tables, tree=str(tmp_path / TREE))), job(spark, tables))
 
 
-def test_real_folders_are_prepared_into_real_folders(spark, tree, tmp_path, workspace):
-    (tmp_path / "classes.csv").write_text('label,display_name\n"bow, low",Bow\n', "utf-8")
-    source = Inputs(tree=str(tmp_path / TREE), class_list=str(tmp_path / "classes.csv"))
-    dataset.prepare_dataset(spark, source, workspace.path, as_files=True)
-    (root,) = map(Path, workspace.table("tree").folders())
-    copies = list(root.glob("*/*/*"))
+def test_real_folders_are_exported_to_fixed_folders_without_mixing_runs(spark, tree, tmp_path, workspace):
+    (tmp_path / TREE / "bare").mkdir()
+    (tmp_path / "classes.csv").write_text('label,display_name\n"bow, low",Bow\nbare,Bare\nabsent,A\n', "utf-8")
+    source, root = Inputs(tree=str(tmp_path / TREE), class_list=str(tmp_path / "classes.csv")), Path(workspace.path)
+    dataset.export_split_folders(spark, source, workspace.path, ratio=0.2)
+    report = dataset.export_split_folders(spark, source, workspace.path)
+    copies = list(root.glob("t*/*/*"))
     assert Counter(copy.parts[-3] for copy in copies) == {"train": 4, "test": 2}
     assert all(copy.read_bytes() == tree["/".join(copy.parts[-2:])] for copy in copies)
+    assert Counter(folder.name for folder in root.glob("t*/*")) == {"bow, low": 2, "bare": 2}
+    digests = [(str(copy.relative_to(root)), hashlib.sha256(copy.read_bytes()).hexdigest()) for copy in copies]
+    assert_rows(report.select("out_path", "sha256"), digests)
+
+
+def test_images_that_cannot_be_exported_are_reported(spark, tmp_path):
+    files = [
+        ("a/lost.png", None, "unreadable", None),
+        ("a/lost.png", b"x", "bad_name", None),
+        ("../up.png", b"x", "bad_name", None),
+        ("a/\0.png", b"x", "bad_name", None),
+        (f"a/{'é' * 126}.png", b"x", "bad_name", None),
+        (f"a/{'é' * 125}x.png", b"xy", "written", 2),
+        ("a/empty.png", b"", "written", 0),
+    ]
+    rows = [(number, path, at(0), content) for number, (path, content, *_) in enumerate(files)]
+    source = write_tables(tmp_path, image_files=rows, class_names=[("a", ""), ("..", "")])
+    report = tuples(dataset.export_split_folders(spark, source), "file_id", "status", "size_bytes")
+    assert report == [(number, *file[2:]) for number, file in enumerate(files)]
+
+
+def test_an_empty_real_folder_is_a_class_without_images(spark, tmp_path, workspace, caplog):
+    source = Inputs(tree=write_files(tmp_path / "tree", {"a/1.png": b"1"}))
+    (tmp_path / "tree" / "bare").mkdir()
+    assert ("class", "bare", "bare", 1, 0, 0, 0) in tuples(dataset.prepare_dataset(spark, source, workspace.path))
+    assert tuples(workspace.read("class_audit"), "label", "status") == [("a", "ready"), ("bare", "empty")]
+    assert not caplog.messages
+
+
+@pytest.mark.parametrize("filter_words", [1, 64])
+def test_too_many_ids_to_broadcast_are_dropped_exactly(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(duplicates, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(duplicates, "_FILTER_WORDS", filter_words)
+    images = spark.range(-500, 500).selectExpr("string(id) AS content", "id AS file_id")
+    kept = duplicates.without_images(images, images.where("file_id % 7 = 0"))
+    assert_rows(kept, images.where("file_id % 7 <> 0"))
 
 
 def test_the_stable_split_is_near_its_share_and_never_moves_an_image(spark, large_sample, tmp_path):

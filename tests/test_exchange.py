@@ -6,7 +6,7 @@ import pytest
 
 from classgauge.plans import comparison, errors, evaluation, exchange
 from classgauge.sources.inputs import Inputs
-from tests.support import assert_rows, at, read_rows, tuples, write_tables
+from tests.support import assert_rows, at, read_rows, tuples, write_files, write_tables
 
 ANSWERS = [
     (1, "v1", 11, "é, x ", at(0), at(0), None, [("é, x ", 0.75), ("NA", 0.25)]),
@@ -129,3 +129,15 @@ def test_one_evaluations_files_are_the_next_jobs_input(spark, answers, workspace
     assert tuples(second.read("comparison_bars").where("label = 'NA'"), "series", "height") == [("v1", 0), ("v2", 1)]
     assert tuples(second.read("failures"), "response_id", "status") == [(5, "empty")]
     assert list(json.loads(files_of(second, "summary", "*/*.json")[0].read_bytes())) == ["accuracy", "per_class"]
+
+
+def test_real_files_are_read_whatever_their_names_and_empty_ones_are_quarantined(spark, tmp_path, workspace):
+    summary = b'{"accuracy": 1, "per_class": {"a": {"f1": 1}}}'
+    records = b"image,true_label,predicted_label,confidence,prob_a\n1.png,a,a,1,1\n"
+    files = {f"r/{name}": summary for name in ("_x.json", ".y.json", "Z.JSON")} | {"r/empty.json": b""}
+    root = write_files(tmp_path / "in", files | {f"_r/{name}": records for name in ("_x.csv", ".y.csv", "Z.CSV")})
+    source = Inputs(summaries=root, prediction_csvs=root)
+    assert tuples(exchange.read_eval_summaries(spark, source, workspace.path), "run") == [("r",)] * 3
+    assert tuples(workspace.read("invalid_summaries"), "reason") == [("empty_file",)]
+    assert tuples(exchange.read_prediction_csv(spark, source), "run", "status") == [("_r", "ok")] * 3
+    assert tuples(exchange.read_eval_summaries(spark, Inputs(summaries=f"{root}/r/_x.json")), "run") == [("r",)]

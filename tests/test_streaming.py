@@ -4,7 +4,7 @@ import pytest
 
 from classgauge.sources.inputs import Inputs
 from classgauge.streaming import answers, answers_sql, images, images_sql
-from tests.support import assert_rows, at, image_rows, run_sql, tuples, write_rows
+from tests.support import assert_rows, at, image_rows, run_sql, tuples, write_files, write_rows
 
 
 @pytest.mark.parametrize(
@@ -62,9 +62,11 @@ def test_ingest_accepts_each_picture_once_and_never_changes_a_status(spark, awkw
     assert len(log.loads()) == 3
 
 
-def test_a_real_tree_can_be_ingested(spark, tmp_path):
-    for path, content in {"a/1.png": b"same", "b/2.png": b"same", "b/_3.png": b""}.items():
-        (tmp_path / path).parent.mkdir(exist_ok=True)
-        (tmp_path / path).write_bytes(content)
-    statuses = tuples(images.stream_image_ingest(spark, Inputs(tree=str(tmp_path))), "status")
-    assert statuses == [("OK",), ("OKDuplicate",), ("Rejected",)]
+def test_a_growing_tree_is_followed_and_old_statuses_stay(spark, tmp_path, workspace):
+    source = Inputs(tree=write_files(tmp_path / "tree", {"a/1.png": b"same", "b/2.png": b"same", "b/_3.png": b""}))
+    first = tuples(images.stream_image_ingest(spark, source, workspace.path))
+    assert sorted(status for *_, status in first) == ["OK", "OKDuplicate", "Rejected"]
+    write_files(tmp_path / "tree", {"a/0.png": b"same", "a/4.png": b"new"})
+    second = tuples(images.stream_image_ingest(spark, source, workspace.path))
+    assert len(second) == 5 and sorted(status for *_, status in set(second) - set(first)) == ["OK", "OKDuplicate"]
+    assert tuples(workspace.read("image_store"), "content") == [(b"new",), (b"same",)]
