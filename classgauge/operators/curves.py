@@ -2,8 +2,8 @@
 
 Two things keep these cheap. Absent tags are never expanded: they all have probability 0,
 so they form each curve's last step, whose size follows from the class totals. And equal
-probabilities are counted before the shuffle, after which each curve is accumulated in
-range slices, by as many tasks as its length calls for.
+probabilities are counted before the one shuffle that sorts them, after which each curve is
+accumulated where it lies, by as many tasks as its length calls for.
 """
 
 from collections.abc import Sequence
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from classgauge.functions.answers import probability_of
 from classgauge.functions.ratios import share_or_nan, share_or_zero
-from classgauge.operators.ordering import SLICE, running_totals, slice_by_range
-from classgauge.runtime import checkpoint
+from classgauge.operators.ordering import SLICE, RangeSums, running_totals
+from classgauge.runtime import broadcast_if_small, checkpoint
 
 CURVE = ["model", "label"]
 _POINTS_PER_SLICE = 2**16
-_FIRST_SLICE, _LAST_SLICE = -1, 2**63 - 1
+_POINT = ("point_no", "threshold", "tp", "fp", "new_tp", "new_fp")
 
 
 def one_vs_rest(outcomes: DataFrame) -> DataFrame:
@@ -61,22 +61,17 @@ def class_totals(steps: DataFrame, *aggregates: Column) -> DataFrame:
     return totals.where(F.col("listed") > 0).withColumn("negatives", everyone - F.col("positives"))
 
 
-def _end_steps(steps: DataFrame) -> DataFrame:
-    """Each class's origin, and its step at probability 0 if any outcome is left for it."""
-    above_zero = F.col("threshold") > 0
-    classes = class_totals(
-        steps,
-        F.sum(F.when(above_zero, F.col("new_tp")).otherwise(0)).alias("tp"),
-        F.sum(F.when(above_zero, F.col("new_fp")).otherwise(0)).alias("fp"),
-    )
+def _end_points(classes: DataFrame) -> DataFrame:
+    """Each class's origin, and its point at probability 0 if any outcome is left for it."""
 
-    def step(slice_no: int, **values: Column | float | None) -> Column:
-        return F.struct(F.lit(slice_no).alias(SLICE), *(F.lit(value).alias(name) for name, value in values.items()))
+    def point(*values: Column | float | None) -> Column:
+        return F.struct(*(F.lit(value).alias(name) for name, value in zip(_POINT, values, strict=True)))
 
-    left_tp, left_fp = F.col("positives") - F.col("tp"), F.col("negatives") - F.col("fp")
-    origin = step(_FIRST_SLICE, threshold=None, new_tp=0, new_fp=0, listed=F.col("listed"))
-    at_zero = step(_LAST_SLICE, threshold=0.0, new_tp=left_tp, new_fp=left_fp, listed=0)
-    return classes.select(*CURVE, F.inline(F.array(origin, at_zero))).where("listed + new_tp + new_fp > 0")
+    negatives = F.col("negatives")
+    left = F.col("zero_tp_total"), negatives - F.col("fp_total")
+    last = point(F.col("inner_total") + 1, 0.0, F.col("tp_total"), negatives, *left)
+    ends = F.array(point(0, None, 0, 0, 0, 0), last)
+    return classes.select("*", F.inline(ends)).where("point_no = 0 OR new_tp + new_fp > 0")
 
 
 def curve_points(outcomes: DataFrame) -> DataFrame:
@@ -86,15 +81,17 @@ def curve_points(outcomes: DataFrame) -> DataFrame:
     those exactly at it. Point 0 is the origin, which even a class without outcomes has. Every
     point carries its class's ``listed``, ``positives`` and ``negatives``.
     """
-    order = [F.desc("threshold")]
     counted = one_vs_rest(outcomes).groupBy(*CURVE, F.col("probability").alias("threshold")).agg(*side_counts())
-    steps = slice_by_range(counted, order)
-    # From here on only origins carry ``listed``, so a tag that is no class totals 0.
-    all_steps = steps.where("threshold > 0").withColumn("listed", F.lit(0)).unionByName(checkpoint(_end_steps(steps)))
-    amounts = {"position": F.lit(1), "tp": F.col("new_tp"), "fp": F.col("new_fp"), "outcomes": F.col("listed")}
-    points = running_totals(all_steps, CURVE, order, amounts).where("outcomes_total > 0")
-    totals = ("outcomes_total AS listed", "tp_total AS positives", "fp_total AS negatives")
-    return points.selectExpr(*CURVE, "position - 1 AS point_no", "threshold", "tp", "fp", "new_tp", "new_fp", *totals)
+    sums = RangeSums(counted, CURVE, [F.desc("threshold")], tp=F.col("new_tp"), fp=F.col("new_fp"))
+    inner = (F.col("threshold") > 0).cast("int")
+    offsets = sums.offsets(listed=F.col("listed"), inner=inner, zero_tp=F.col("new_tp") * (1 - inner))
+    everyone = F.sum(F.when(F.col("opens"), F.col("tp_total"))).over(Window.partitionBy("model"))
+    # A tag that is no class has nothing listed, and its steps drop out in the join.
+    of_classes = offsets.where("listed_total > 0")
+    offsets = broadcast_if_small(of_classes.withColumn("negatives", everyone - F.col("tp_total")))
+    steps = sums.corrected(offsets).where("threshold > 0").withColumnRenamed("position", "point_no")
+    columns = (*CURVE, *_POINT, "listed_total AS listed", "tp_total AS positives", "negatives")
+    return steps.selectExpr(*columns).union(_end_points(offsets.where("opens")).selectExpr(*columns))
 
 
 def with_rates(points: DataFrame) -> DataFrame:

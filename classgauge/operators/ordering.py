@@ -1,16 +1,18 @@
 """Exact ranks and running totals inside groups of any size.
 
 A window partitioned by class sorts each class in a single task. Here the order is first
-cut into *slices*; windows then span one slice of one group, and each slice adds the total
-of the slices before it. However large a class is, no window holds more than one slice.
+cut into *slices*; sums then run within one slice, and each slice adds the total of its
+group's earlier slices. However large a class is, no task holds more than its share.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classgauge.runtime import checkpoint
+from classgauge.runtime import broadcast_if_small, checkpoint
 
 SLICE = "slice_no"
 _SLICE_BITS = 17
@@ -46,20 +48,79 @@ def running_totals(sliced: DataFrame, group: Sequence[str], order: Order, amount
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {name: F.col(f"carried.{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    # A hash join shares the window's shuffle and needs no sort of its own.
-    return sliced.join(offsets.hint("shuffle_hash"), keys).withColumns(totals).drop("carried", SLICE)
+    return sliced.join(offsets, keys).withColumns(totals).drop("carried", SLICE)
+
+
+def _sums_so_far(amounts: Mapping[str, Column]) -> Column:
+    """A struct of each non-null integer amount's sum over the partition's rows up to and including this one."""
+    names = list(amounts)
+
+    @F.arrow_udf(", ".join(f"{name} bigint" for name in names))
+    def sums_so_far(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        carried = [0] * len(names)
+        for batch in batches:
+            sums = [pc.cumulative_sum(values, start) for values, start in zip(batch.flatten(), carried)]
+            carried = [values[-1].as_py() for values in sums]
+            yield pa.StructArray.from_arrays(sums, names)
+
+    fields = (amount.cast("bigint").alias(name) for name, amount in amounts.items())
+    return sums_so_far.asNondeterministic()(F.struct(*fields))
+
+
+class RangeSums:
+    """Positions and running sums inside groups from a single shuffle of the rows.
+
+    Rows are sorted by group and order, so a slice is a partition and holds few groups. Sums run through
+    each partition, and one small row of ``offsets`` per group and slice corrects them. Group keys must not be null.
+    """
+
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Order, **amounts: Column):
+        self._group, self._amounts = list(group), {"position": F.lit(1), **amounts}
+        ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+        if amounts:
+            ranged = ranged.withColumn("sums", _sums_so_far(amounts)).select(*rows.columns, "sums.*")
+        places = {SLICE: F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+        # Spark samples the range bounds; the checkpoint fixes one cut for every later reader and retry.
+        self._rows = checkpoint(ranged.withColumns(places))
+
+    def offsets(self, **others: Column) -> DataFrame:
+        """Per group and slice, whether it ``opens`` the group, and the group's ``<name>_total`` of all amounts."""
+        amounts = self._amounts | others
+        slices = Window.partitionBy(*self._group).orderBy(SLICE)
+        per_slice = self._rows.groupBy(*self._group, SLICE).agg(
+            *(F.sum(amount).alias(f"{name}_total") for name, amount in amounts.items()),
+            *(F.max_by(name, "position").alias(f"{name}_end") for name in self._amounts),
+        )
+        shifts = {name: F.sum(f"{name}_total").over(slices) - F.col(f"{name}_end") for name in self._amounts}
+        return per_slice.select(
+            *self._group,
+            SLICE,
+            (F.row_number().over(slices) == 1).alias("opens"),
+            *(shift.alias(f"{name}_shift") for name, shift in shifts.items()),
+            *(F.sum(f"{name}_total").over(Window.partitionBy(*self._group)).alias(f"{name}_total") for name in amounts),
+        )
+
+    def corrected(self, offsets: DataFrame) -> DataFrame:
+        """The rows with ``position`` from 1, their running sums, and the other columns of ``offsets``."""
+        shifts = {name: f"{name}_shift" for name in self._amounts}
+        rows = self._rows.join(offsets, [*self._group, SLICE])
+        rows = rows.withColumns({name: F.col(name) + F.col(shift) for name, shift in shifts.items()})
+        return rows.drop(SLICE, "opens", *shifts.values())
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, slices: Column | None = None) -> DataFrame:
     """Add ``position``, from 1 along a tie-free ``order`` inside each group, and ``group_size``.
 
-    Callers that know how the order is distributed pass ``slices`` and save the range shuffle.
+    Callers that know how the order is distributed pass ``slices`` and save sampling and storing it.
     """
     if not group:
         # Only the slices' totals meet in one task, so Spark's warning about a global window would mislead.
         return number_rows(rows.withColumn("whole", F.lit(0)), ["whole"], order, slices).drop("whole")
-    sliced = slice_by_range(rows, order) if slices is None else rows.withColumn(SLICE, slices)
-    numbered = running_totals(sliced, group, order, {"position": F.lit(1)})
+    if slices is None:
+        sums = RangeSums(rows, group, order)
+        numbered = sums.corrected(broadcast_if_small(sums.offsets()))
+    else:
+        numbered = running_totals(rows.withColumn(SLICE, slices), group, order, {"position": F.lit(1)})
     return numbered.withColumnRenamed("position_total", "group_size")
 
 

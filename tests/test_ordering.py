@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from classgauge.operators.components import component_roots
 from classgauge.operators.lookup import look_up
-from classgauge.operators.ordering import SLICE, number_rows, running_totals, slice_by_range
+from classgauge.operators.ordering import SLICE, RangeSums, number_rows, running_totals, slice_by_range
 from tests.support import assert_rows, tuples
 
 
@@ -28,6 +28,14 @@ def test_running_totals_equal_a_plain_loop(spark, as_if_large, monkeypatch):
     assert_rows(totals.select("group", "key", "sum", "sum_total"), [(*row, so_far[row[0]]) for row in expected])
 
 
+def test_offsets_grow_with_groups_plus_partitions(spark, as_if_large):
+    rows = spark.range(150_000).selectExpr("if(id < 50000, -1, id % 10000) AS curve", "id", "id % 3 AS amount")
+    sums = RangeSums(rows, ["curve"], ["id"], so_far=F.col("amount"))
+    assert 10_001 < sums.offsets().count() < 10_001 + 8
+    by_window = rows.selectExpr("id", "sum(amount) OVER (PARTITION BY curve ORDER BY id)")
+    assert by_window.exceptAll(sums.corrected(sums.offsets()).select("id", "so_far")).isEmpty()
+
+
 def test_a_hot_group_is_shared_among_slices(spark, as_if_large):
     sliced = slice_by_range(spark.createDataFrame(skewed_rows(), "group string, key bigint, amount int"), ["key"])
     sizes = Counter(tuples(sliced.where("group = 'hot'"), SLICE))
