@@ -57,7 +57,6 @@ def build_parser() -> argparse.ArgumentParser:
         for option, meaning in _INPUT_OPTIONS.items():
             inputs.add_argument(_flag(option), metavar="PATH", help=meaning)
         inputs.add_argument("--thumbnails", type=int, metavar="SIDE", help="use pixels instead of image_features")
-        inputs.add_argument("--pillow", action="store_true", help="make those thumbnails with Pillow")
         options = command.add_argument_group("job options")
         for parameter in _job_parameters(job):
             _add_job_option(options, parameter)
@@ -70,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that the arguments name, then save and print its result as they ask."""
     given, job = vars(arguments), arguments.job
-    features = FeatureSource.pictures(arguments.thumbnails, arguments.pillow) if arguments.thumbnails else None
+    features = FeatureSource.pictures(arguments.thumbnails) if arguments.thumbnails else None
     source = Inputs(**{option: given[option] for option in _INPUT_OPTIONS}, features=features)
     result = job(spark, source, **{parameter.name: given[parameter.name] for parameter in _job_parameters(job)})
     if arguments.save:

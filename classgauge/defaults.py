@@ -11,11 +11,16 @@ SEED = 42
 FOLDS = 5
 BATCH_SIZE = 64
 
+# How many images go to a service before its answers are stored, and how long that may take at a limited rate.
+WAVE_SIZE = 50_000
+WAVE_SECONDS = 600
+
 # Length of a feature vector, and the time that a model search may take.
 FEATURE_COUNT = 24
 BUDGET_HOURS = 1.0
 
-# Names of the first and the retrained model, and of their saved runs.
+# Names of the pretrained network, of the first and the retrained model, and of their saved runs.
+BASE_NETWORK = "base"
 FIRST_MODEL = "v1"
 SECOND_MODEL = "v2"
 FIRST_RUN = "quick"

@@ -1,72 +1,87 @@
-"""From a picture's bytes to a feature vector: a grey thumbnail with even contrast."""
-
-import io
+"""What a picture's bytes say about it, and how decoded pixels become a feature vector."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from classgauge.functions import bmp, jpeg, png
 from classgauge.functions.vectors import to_vectors
 
 THUMBNAIL_SIDE = 8
 
-_DECODERS = {png.SIGNATURE: png.decode, jpeg.SIGNATURE: jpeg.decode, bmp.SIGNATURE: bmp.decode}
-# Shares of red, green and blue in brightness, after ITU-R BT.601.
-_LUMA = np.array([0.299, 0.587, 0.114])
+# How PNG, JPEG and BMP files begin, and the last chunk of a PNG file.
+PICTURE_STARTS = _PNG, _JPEG, _BMP = b"\x89PNG", b"\xff\xd8", b"BM"
+_PNG_END = b"IEND\xaeB`\x82"
+# Shares of blue, green and red in brightness, after ITU-R BT.601.
+_LUMA = np.array([0.114, 0.587, 0.299], np.float32)
+
+
+def picture_problem(content: Column) -> Column:
+    """Why the bytes can't be a whole PNG, JPEG or BMP picture; null if they may be one.
+
+    Decoders quietly fill in a cut-off JPEG, so this looks for a marker that ends its last scan.
+    """
+    is_png, is_jpeg, is_bmp = (F.startswith(content, F.lit(start)) for start in PICTURE_STARTS)
+    last_scan = F.substring_index(F.decode(content, "ISO-8859-1"), "\xff\xda", -1)
+    is_cut = is_png & ~F.contains(content, F.lit(_PNG_END)) | is_jpeg & ~last_scan.rlike(r"\xFF[^\x00\xC4\xD0-\xD7]")
+    return (
+        F.when(content.isNull() | (F.length(content) == 0), "the file has no content")
+        .when(~(is_png | is_jpeg | is_bmp), "the file is no PNG, JPEG or BMP picture")
+        .when(is_cut, "the picture is cut off")
+    )
+
 
+def is_deep_grey(content: Column) -> Column:
+    """Whether the bytes are a grey PNG of 16 bits a sample, with or without alpha."""
+    return F.startswith(content, F.lit(_PNG)) & F.substring(content, 25, 2).isin(b"\x10\x00", b"\x10\x04")
 
-def decode_grey(content: bytes | None, use_pillow: bool = False) -> np.ndarray:
-    """A PNG, JPEG or BMP picture, known by its first bytes, as a matrix of brightness."""
-    if not content:
-        raise ValueError("the file has no content")
-    decode = next((decode for signature, decode in _DECODERS.items() if content.startswith(signature)), None)
-    if decode is None:
-        raise ValueError("the file is no PNG, JPEG or BMP picture")
-    if use_pillow:
-        from PIL import Image
 
-        return np.asarray(Image.open(io.BytesIO(content)).convert("F"))
-    pixels = decode(content)
-    return pixels @ _LUMA if pixels.shape[2] == 3 else pixels[..., 0]
+def as_eight_bit(content: Column) -> Column:
+    """Relabel a deep grey PNG as one of twice the channels, the first of which is then its high byte.
+
+    Spark's image source would otherwise keep the low byte.
+    """
+    relabelled = F.when(F.substring(content, 26, 1) == b"\x00", b"\x08\x04").otherwise(b"\x08\x06")
+    return F.when(is_deep_grey(content), F.overlay(content, relabelled, 25)).otherwise(content)
 
 
-def _resampling(length: int, side: int) -> np.ndarray:
-    """A tent filter that maps ``length`` pixels to ``side``, enlarging or reducing."""
-    if not length:
-        raise ValueError("the picture has no pixels")
+def _tent_filter(length: int, side: int) -> np.ndarray:
     scale = length / side
     distance = np.abs(np.subtract.outer((np.arange(side) + 0.5) * scale, np.arange(length) + 0.5))
-    weights = np.maximum(1 - distance / max(scale, 1), 0)
-    return weights / weights.sum(axis=1, keepdims=True)
+    return np.maximum(1 - distance / max(scale, 1), 0)
+
 
+def _box_filter(length: int, side: int) -> np.ndarray:
+    borders = np.arange(side + 1)[:, None] * length / side
+    return np.diff(np.clip(borders - np.arange(length), 0, 1), axis=0)
 
-def picture_features(content: Column, side: int = THUMBNAIL_SIDE, use_pillow: bool = False) -> Column:
-    """A struct of ``features``, ``side * side`` pixels of mean 0 and spread 1, or else an ``error``.
 
-    The built-in decoders suit small pictures. For photographs, install Pillow on the executors
-    and set ``use_pillow``.
+def thumbnail(image: Column, red_only: Column, side: int, plain: bool) -> Column:
+    """``side * side`` grey levels, row by row, of a decoded ``image`` as Spark's image source gives it.
+
+    A ``plain`` thumbnail holds each grid cell's mean level, from 0 to 1. Any other is smoothed and
+    brought to mean 0 and spread 1, so that lighting matters less.
     """
 
-    @F.arrow_udf("features array<float>, error string")
-    def thumbnails(contents: pa.Array) -> pa.Array:
-        pixels, errors, filters = [], [], {}
-        for value in contents:
-            try:
-                grey = decode_grey(value.as_py(), use_pillow)
-                if grey.shape not in filters:
-                    filters[grey.shape] = [_resampling(length, side) for length in grey.shape]
-                down, across = filters[grey.shape]
-                pixels.append(down @ grey @ across.T)
-                errors.append(None)
-            except ImportError:
-                raise
-            except Exception as error:
-                errors.append(f"{type(error).__name__}: {error}")
-        matrix = np.reshape(pixels, (-1, side * side))
-        matrix = (matrix - matrix.mean(axis=1, keepdims=True)) / np.maximum(matrix.std(axis=1, keepdims=True), 1)
-        features = to_vectors(matrix.astype(np.float32), np.array([error is None for error in errors], bool))
-        return pa.StructArray.from_arrays([features, pa.array(errors, pa.string())], ["features", "error"])
-
-    return thumbnails(content)
+    def resampling(length: int) -> np.ndarray:
+        weights = (_box_filter if plain else _tent_filter)(length, side)
+        return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    @F.arrow_udf("array<float>")
+    def thumbnails(images: pa.Array, only_red: pa.Array) -> pa.Array:
+        shapes = zip(*(images.field(name).to_pylist() for name in ("height", "width", "nChannels")))
+        shares, levels, filters = np.full(3, 1 / 3, np.float32) if plain else _LUMA, [], {}
+        for shape, data, red in zip(shapes, images.field("data"), only_red.to_pylist()):
+            pixels = np.frombuffer(data.as_buffer(), np.uint8).reshape(shape)[..., :3]
+            if shape not in filters:
+                filters[shape] = resampling(shape[0]), resampling(shape[1])
+            down, across = filters[shape]
+            levels.append(down @ (pixels[..., -1] if red or shape[2] == 1 else pixels @ shares) @ across.T)
+        matrix = np.reshape(levels, (-1, side * side))
+        if plain:
+            matrix = matrix / 255
+        else:
+            matrix = (matrix - matrix.mean(axis=1, keepdims=True)) / np.maximum(matrix.std(axis=1, keepdims=True), 1)
+        return to_vectors(matrix.astype(np.float32), np.ones(len(matrix), bool))
+
+    return thumbnails(image, red_only)

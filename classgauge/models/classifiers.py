@@ -17,6 +17,9 @@ from classgauge.functions.vectors import to_matrix, to_vectors
 from classgauge.operators.scoring import FAILED, SCORED, with_prediction
 from classgauge.sources.files import Location
 
+# For Spark ML fits that are to stop on their tolerance alone.
+UNLIMITED_ITERATIONS = 2**31 - 1
+
 
 class TrainingError(RuntimeError):
     """No model could be fitted."""
@@ -28,17 +31,24 @@ def require_two_classes(labels: Sequence[str]) -> None:
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
-    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
+    powers = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def _softmax_column(features: Column, width: int, scores: Callable[[np.ndarray], np.ndarray]) -> Column:
+def _mapped_vectors(features: Column, width: int, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Apply a function of matrices to the vectors that aren't null."""
+
     @F.arrow_udf("array<double>")
-    def probabilities(vectors: pa.Array) -> pa.Array:
-        present = vectors.is_valid().to_numpy(zero_copy_only=False)
-        return to_vectors(softmax(scores(to_matrix(vectors, width))), present)
+    def apply_model(vectors: pa.Array) -> pa.Array:
+        return to_vectors(function(to_matrix(vectors, width)), vectors.is_valid().to_numpy(zero_copy_only=False))
+
+    return apply_model(features)
+
 
-    return probabilities(features)
+def _through_sigmoids(values: np.ndarray, layers: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    for weights, bias in layers:
+        values = (1 + np.tanh((values @ weights.T + bias) / 2)) / 2
+    return values
 
 
 def _save_arrays(folder: Location, arrays: Sequence[np.ndarray]) -> None:
@@ -64,7 +74,7 @@ def as_outcomes(items: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Classifier(ABC):
-    """``labels`` are in code-point order, so ties go to the lowest.
+    """``labels`` are in code-point order, so ties go to the lowest. Every kind has the ``width`` of its features.
 
     ``preparation`` holds the arguments of ``FeatureSource.pictures`` if the model reads pictures.
     """
@@ -74,12 +84,14 @@ class Classifier(ABC):
 
     def predict(self, items: DataFrame, name: str = "unnamed") -> DataFrame:
         """One outcome per item, with ``name`` as its ``model``; items with an ``error`` come out as failed."""
+        if not self.labels:
+            items = items.withColumn("error", F.coalesce("error", F.lit("no_tags")))
         scored = self._with_probabilities(items)
         return as_outcomes(scored.withColumns({"probs": self.by_label(F.col("probs")), "model": F.lit(name)}))
 
     def by_label(self, probabilities: Column) -> Column:
         """An array in the order of ``labels`` as a map."""
-        return F.map_from_arrays(F.lit(list(self.labels)), probabilities)
+        return F.map_from_arrays(F.lit(list(self.labels)).cast("array<string>"), probabilities)
 
     def save(self, folder: Location) -> None:
         """Write the model into a new folder. Its description comes last and marks it complete."""
@@ -115,16 +127,23 @@ class Network(Classifier):
 
     layers: Sequence[tuple[np.ndarray, np.ndarray]]
 
+    @property
+    def width(self) -> int:
+        return self.layers[0][0].shape[1]
+
     def probabilities(self, features: Column) -> Column:
         *hidden, (weights, bias) = self.layers
 
-        def scores(values: np.ndarray) -> np.ndarray:
-            for inner_weights, inner_bias in hidden:
-                values = (1 + np.tanh((values @ inner_weights.T + inner_bias) / 2)) / 2
+        def predict(values: np.ndarray) -> np.ndarray:
             # Unlike a matrix product, einsum rounds alike for every row and tag, so ties stay ties.
-            return np.einsum("ij,kj->ik", values, weights) + bias
+            return softmax(np.einsum("ij,kj->ik", _through_sigmoids(values, hidden), weights) + bias)
+
+        return _mapped_vectors(features, self.width, predict)
 
-        return _softmax_column(features, self.layers[0][0].shape[1], scores)
+    def embedding(self, features: Column) -> Column:
+        """The outputs of the last hidden layer, stretched to lie between -1 and 1."""
+        hidden = self.layers[:-1]
+        return _mapped_vectors(features, self.width, lambda values: 2 * _through_sigmoids(values, hidden) - 1)
 
     def _with_probabilities(self, items: DataFrame) -> DataFrame:
         return items.withColumn("probs", self.probabilities(usable_features()))
@@ -140,23 +159,29 @@ class Network(Classifier):
 
 @dataclass(frozen=True, eq=False)
 class Gaussians(Classifier):
-    """One normal distribution per label: its mean, a matrix that whitens it, and its log weight."""
+    """Along shared ``axes``, one normal distribution per label: its mean, its whitening matrix and its log weight."""
 
+    axes: np.ndarray
     means: np.ndarray
     whitening: np.ndarray
     log_weights: np.ndarray
 
+    @property
+    def width(self) -> int:
+        return len(self.axes)
+
     def _with_probabilities(self, items: DataFrame) -> DataFrame:
-        shapes, log_weights = list(zip(self.means, self.whitening)), self.log_weights
+        axes, shapes, log_weights = self.axes, list(zip(self.means, self.whitening)), self.log_weights
 
-        def scores(values: np.ndarray) -> np.ndarray:
+        def predict(values: np.ndarray) -> np.ndarray:
+            values = values @ axes
             distances = [np.square((values - mean) @ whitening).sum(axis=1) for mean, whitening in shapes]
-            return log_weights - np.column_stack(distances) / 2
+            return softmax(log_weights - np.column_stack(distances) / 2)
 
-        return items.withColumn("probs", _softmax_column(usable_features(), self.means.shape[1], scores))
+        return items.withColumn("probs", _mapped_vectors(usable_features(), self.width, predict))
 
     def _save_parameters(self, folder: Location) -> None:
-        _save_arrays(folder, [self.means, self.whitening, self.log_weights])
+        _save_arrays(folder, [self.axes, self.means, self.whitening, self.log_weights])
 
     @staticmethod
     def _load_parameters(folder: Location) -> Sequence:

@@ -1,11 +1,13 @@
 """Gaussian discriminant analysis: the quick way to train.
 
-These models depend on the examples only through each class's count, sum and sum of outer
-products. One pass without a shuffle of examples gives those, and then any number of
-variants, or all models of a cross-validation, follow without reading the data again.
+The linear model depends on the examples only through each class's count and sum, and one
+matrix of products for all classes together. One pass without a shuffle of examples gives
+those, for every fold of a cross-validation at once. Quadratic models take one more pass, for
+each class's own matrix along a bounded number of axes, and any number of them share it.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,63 +18,103 @@ from classgauge.functions.vectors import to_matrix
 from classgauge.models.classifiers import Gaussians, Network, require_two_classes
 from classgauge.models.sums import Terms, sum_arrays
 
+QUADRATIC_AXES = 64
+
 # Added to every variance, as a share of the typical one, so that few examples or constant features still give a model.
 _RIDGE = 1e-3
 # Variances this far below the features' mean square are rounding noise.
 _NOISE = 1e-12
 
-# Per label, the sum over its examples of the outer product of (1, features) with itself.
-Moments = Mapping[str, np.ndarray]
+
+@dataclass(frozen=True)
+class Moments:
+    """Per label the sum of (1, features), and over all examples the sum of the features' outer products."""
+
+    sums: Mapping[str, np.ndarray]
+    products: np.ndarray
+
+
+@dataclass(frozen=True)
+class ClassShapes:
+    """Axes as columns, and per label the sum of the outer products of (1, features along those axes)."""
+
+    axes: np.ndarray
+    products: Mapping[str, np.ndarray]
+
+
+def _groups(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each distinct value of the columns, and the places of its rows."""
+    places = pa.table(batch.select(columns)).append_column("place", pa.array(np.arange(len(batch))))
+    groups = places.group_by(list(columns), use_threads=False).aggregate([("place", "list")])
+    keys = zip(*(groups[name].to_pylist() for name in columns))
+    return zip(keys, (members.values.to_numpy() for members in groups["place_list"]))
 
 
 def moments_per_fold(examples: DataFrame, width: int) -> dict[int, Moments]:
-    """The class moments of every ``fold``, from one pass over the examples."""
+    """The moments of every ``fold``, from one pass over the examples."""
 
     def terms(batch: pa.RecordBatch) -> Terms:
-        values = np.insert(to_matrix(batch["features"], width), 0, 1.0, axis=1)
-        groups = batch.select(["fold", "label"]).to_pandas().groupby(["fold", "label"]).indices
-        for (fold, label), members in groups.items():
-            yield (int(fold), label), values[members].T @ values[members]
+        values = to_matrix(batch["features"], width)
+        for key, members in _groups(batch, "fold"):
+            yield key, values[members].T @ values[members]
+        for key, members in _groups(batch, "fold", "label"):
+            yield key, np.append(len(members), values[members].sum(axis=0))
+
+    totals = sum_arrays(examples.select("fold", "label", "features"), terms)
 
-    folds: dict[int, dict[str, np.ndarray]] = {}
-    for (fold, label), total in sum_arrays(examples.select("fold", "label", "features"), terms).items():
-        folds.setdefault(fold, {})[label] = total.reshape(width + 1, width + 1)
-    return folds
+    def moments_of(fold: int) -> Moments:
+        sums = {key[1]: total for key, total in totals.items() if key[0] == fold and len(key) > 1}
+        return Moments(sums, totals[(fold,)].reshape(width, width))
+
+    return {key[0]: moments_of(key[0]) for key in totals if len(key) == 1}
 
 
 def class_moments(examples: DataFrame, width: int) -> Moments:
-    """The class moments of all examples."""
-    return moments_per_fold(examples.withColumn("fold", F.lit(0)), width).get(0, {})
+    """The moments of all examples."""
+    return merge_moments(moments_per_fold(examples.withColumn("fold", F.lit(0)), width).values())
 
 
 def merge_moments(parts: Iterable[Moments]) -> Moments:
     """The moments of several sets of examples taken together."""
-    merged: dict[str, np.ndarray] = {}
+    sums, products = {}, np.float64(0)
     for part in parts:
-        for label, total in part.items():
-            merged[label] = merged.get(label, 0.0) + total
-    return merged
+        products = products + part.products
+        for label, total in part.sums.items():
+            sums[label] = sums.get(label, 0.0) + total
+    return Moments(sums, products)
 
 
 class _Estimates:
-    """Class sizes, means and scatter matrices, and the covariance pooled over classes."""
+    """Class sizes and means, and the covariance pooled over classes."""
 
     def __init__(self, moments: Moments):
-        self.labels = sorted(moments)
+        self.labels = sorted(moments.sums)
         require_two_classes(self.labels)
-        sums = np.stack([moments[label] for label in self.labels])
-        self.counts = sums[:, 0, 0]
-        self.means = sums[:, 0, 1:] / self.counts[:, None]
-        self.scatters = sums[:, 1:, 1:] - sums[:, 1:, :1] * self.means[:, None, :]
-        pooled = self.scatters.sum(axis=0) / self.counts.sum()
+        sums = np.stack([moments.sums[label] for label in self.labels])
+        self.counts, self.means = sums[:, 0], sums[:, 1:] / sums[:, :1]
+        pooled = (moments.products - sums[:, 1:].T @ self.means) / self.counts.sum()
         variances = np.linalg.eigvalsh(pooled)
-        variances = variances[variances > _NOISE * sums[:, 1:, 1:].sum(axis=0).trace() / self.counts.sum()]
+        variances = variances[variances > _NOISE * moments.products.trace() / self.counts.sum()]
         # The median, because one outlier or one feature on a large scale would dominate a mean.
         self.floor = _RIDGE * (np.median(variances) if variances.size else 1.0)
         self.pooled = pooled + self.floor * np.eye(len(pooled))
         self.log_priors = np.log(self.counts / self.counts.sum())
 
 
+def class_shapes(examples: DataFrame, moments: Moments, most_axes: int = QUADRATIC_AXES) -> ClassShapes:
+    """Measure every class along the ``most_axes`` principal axes of the examples, or all if there are fewer."""
+    known = _Estimates(moments)
+    centre = known.counts @ known.means / known.counts.sum()
+    axes = np.linalg.eigh(moments.products / known.counts.sum() - np.outer(centre, centre))[1][:, -most_axes:]
+
+    def terms(batch: pa.RecordBatch) -> Terms:
+        values = np.insert(to_matrix(batch["features"], len(axes)) @ axes, 0, 1.0, axis=1)
+        return ((key, values[members].T @ values[members]) for key, members in _groups(batch, "label"))
+
+    totals = sum_arrays(examples.select("label", "features"), terms)
+    return ClassShapes(axes, {label: total.reshape(axes.shape[1] + 1, -1) for (label,), total in totals.items()})
+
+
 def linear_discriminant(moments: Moments) -> Network:
     """A linear model: all classes share one covariance."""
     known = _Estimates(moments)
@@ -81,15 +123,17 @@ def linear_discriminant(moments: Moments) -> Network:
     return Network(known.labels, [(weights, bias)])
 
 
-def quadratic_discriminant(moments: Moments, pooling: float = 1.0) -> Gaussians:
-    """A covariance per class, as if ``pooling`` more examples per feature had shown the pooled one."""
-    known = _Estimates(moments)
+def quadratic_discriminant(shapes: ClassShapes, pooling: float = 1.0) -> Gaussians:
+    """A covariance per class, as if ``pooling`` more examples per axis had shown the pooled one."""
+    labels = sorted(shapes.products)
+    sums = np.stack([shapes.products[label] for label in labels])
+    known = _Estimates(Moments(dict(zip(labels, sums[:, 0])), sums[:, 1:, 1:].sum(axis=0)))
+    scatters = sums[:, 1:, 1:] - sums[:, 1:, :1] * known.means[:, None, :]
     borrowed = pooling * len(known.pooled)
-    covariances = (known.scatters + borrowed * known.pooled) / (known.counts + borrowed)[:, None, None]
-    variances, axes = np.linalg.eigh(covariances)
+    variances, turns = np.linalg.eigh((scatters + borrowed * known.pooled) / (known.counts + borrowed)[:, None, None])
     variances = np.maximum(variances, known.floor)
     log_weights = known.log_priors - np.log(variances).sum(axis=1) / 2
-    return Gaussians(known.labels, known.means, axes / np.sqrt(variances)[:, None, :], log_weights)
+    return Gaussians(labels, shapes.axes, known.means, turns / np.sqrt(variances)[:, None, :], log_weights)
 
 
 def fit_quick(examples: DataFrame, width: int) -> Network:

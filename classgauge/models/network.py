@@ -1,59 +1,94 @@
-"""A compact picture network: pretraining, and fine-tuning of all its weights for other classes."""
+"""Compact picture networks: importing or pretraining one, and adapting it to other classes."""
 
+import math
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from classgauge.models.classifiers import Network, require_two_classes
+from classgauge.models.classifiers import UNLIMITED_ITERATIONS, Network, require_two_classes
+from classgauge.models.discriminant import fit_quick
 from classgauge.runtime import collect_bounded
 
+Layer = tuple[np.ndarray, np.ndarray]
 
-def _labels_of(examples: DataFrame) -> list[str]:
+
+class MalformedNetworkError(ValueError):
+    """A table's rows don't make up a whole network."""
+
+
+def _on_sigmoids(layer: Layer) -> Layer:
+    """A layer that read tanh units, rewritten to read sigmoid units, by tanh(z) = 2 * sigmoid(2 * z) - 1."""
+    weights, bias = layer
+    return 2 * weights, bias - weights.sum(axis=1)
+
+
+def _problem(layers: list[list[Row]]) -> str | None:
+    numbers = [units[0].layer for units in layers]
+    if len(layers) < 2 or numbers != list(range(1, len(layers) + 1)) or not all(row.tag_name for row in layers[-1]):
+        return "a layer is missing"
+    if any([row.unit for row in units] != list(range(len(units))) for units in layers):
+        return "a unit is missing or repeated"
+    if len({row.tag_name for row in layers[-1]}) < len(layers[-1]):
+        return "a tag repeats"
+    pixels = max(math.isqrt(len(layers[0][0].weights or ())), 1) ** 2
+    if any(len(row.weights or ()) != size for units, size in zip(layers, [pixels, *map(len, layers)]) for row in units):
+        return "a list of weights has the wrong length"
+    if not all(np.isfinite(np.array([row.bias, *row.weights], float)).all() for units in layers for row in units):
+        return "a number is null or not finite"
+    return None
+
+
+def import_network(rows: DataFrame, name: str) -> Network:
+    """The tanh network of that name in a ``picture_networks`` table, which reads plain square thumbnails."""
+    own = rows.where(F.col("network") == name).distinct().orderBy("layer", "unit")
+    grouped = [list(units) for _, units in groupby(collect_bounded(own, "units"), lambda row: row.layer)]
+    if problem := _problem(grouped):
+        raise MalformedNetworkError(f"The network {name!r} is malformed: {problem}.")
+    grouped[-1].sort(key=lambda row: row.tag_name)
+    first, *later = (tuple(np.array([row[part] for row in units]) for part in ("weights", "bias")) for units in grouped)
+    *hidden, top = first, *map(_on_sigmoids, later)
+    layers = [*((2 * weights, 2 * bias) for weights, bias in hidden), top]
+    preparation = {"side": math.isqrt(first[0].shape[1]), "plain": True}
+    return Network([row.tag_name for row in grouped[-1]], layers, preparation=preparation)
+
+
+def random_network(examples: DataFrame, preparation: dict, hidden: Sequence[int], seed: int) -> Network:
+    """An untrained network for the examples' labels and for thumbnails made with ``preparation``."""
     labels = sorted(row.label for row in collect_bounded(examples.select("label").distinct(), "labels"))
     require_two_classes(labels)
-    return labels
+    random = np.random.default_rng(seed)
+    layers = [
+        (random.normal(0, inputs**-0.5, (outputs, inputs)), np.zeros(outputs))
+        for inputs, outputs in pairwise([preparation["side"] ** 2, *hidden, len(labels)])
+    ]
+    return Network(labels, layers, preparation=preparation)
+
+
+def with_new_head(pretrained: Network, examples: DataFrame) -> Network:
+    """Keep the hidden layers as they are, and fit an output layer for the examples' labels in one pass."""
+    *hidden, (weights, _) = pretrained.layers
+    head = fit_quick(examples.withColumn("features", pretrained.embedding(F.col("features"))), weights.shape[1])
+    return Network(head.labels, [*hidden, _on_sigmoids(head.layers[0])], preparation=pretrained.preparation)
 
 
-def _train(start: Network, examples: DataFrame, iterations: int) -> Network:
-    """Improve all of a network's weights with Spark ML, which keeps them in one column-major vector."""
+def train_network(start: Network, examples: DataFrame, tolerance: float) -> Network:
+    """Improve all weights with Spark ML until twenty steps gain less than ``tolerance`` of the first loss."""
     sizes = [start.layers[0][0].shape[1], *(len(bias) for _, bias in start.layers)]
+    # Spark ML keeps all weights in one column-major vector.
     flat = np.concatenate([array.ravel(order="F") for layer in start.layers for array in layer])
     indexed = StringIndexerModel.from_labels(list(start.labels), "label", "label_no").transform(examples)
-    trainer = MultilayerPerceptronClassifier(
-        labelCol="label_no", layers=sizes, initialWeights=Vectors.dense(flat), maxIter=iterations
-    )
+    trainer = MultilayerPerceptronClassifier(labelCol="label_no", layers=sizes, initialWeights=Vectors.dense(flat))
+    trainer.setMaxIter(UNLIMITED_ITERATIONS).setTol(tolerance)
     flat = trainer.fit(indexed.select("label_no", array_to_vector("features").alias("features"))).weights.toArray()
     layers = []
     for inputs, outputs in pairwise(sizes):
         weights, bias, flat = np.split(flat, [inputs * outputs, (inputs + 1) * outputs])
         layers.append((weights.reshape(inputs, outputs).T.copy(), bias))
     return Network(start.labels, layers, preparation=start.preparation)
-
-
-def pretrain(examples: DataFrame, preparation: dict, hidden: Sequence[int], iterations: int, seed: int) -> Network:
-    """Train a network from random weights on thumbnails made with ``preparation``."""
-    labels, random = _labels_of(examples), np.random.default_rng(seed)
-    layers = [
-        (random.normal(0, inputs**-0.5, (outputs, inputs)), np.zeros(outputs))
-        for inputs, outputs in pairwise([preparation["side"] ** 2, *hidden, len(labels)])
-    ]
-    return _train(Network(labels, layers, preparation=preparation), examples, iterations)
-
-
-def fine_tune(pretrained: Network, examples: DataFrame, iterations: int) -> Network:
-    """Give the network an output layer for the examples' labels, then train all layers further.
-
-    Labels that it knows keep their output weights as a start; new ones start at zero.
-    """
-    labels = _labels_of(examples)
-    *hidden, (weights, bias) = pretrained.layers
-    known = dict(zip(pretrained.labels, zip(weights, bias)))
-    rows, biases = zip(*(known.get(label, (np.zeros(weights.shape[1]), 0.0)) for label in labels))
-    start = Network(labels, [*hidden, (np.array(rows), np.array(biases))], preparation=pretrained.preparation)
-    return _train(start, examples, iterations)

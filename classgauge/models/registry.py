@@ -52,15 +52,18 @@ class ModelRegistry:
         """One row per project and publish name."""
         return self._table.read()
 
-    def lookup(self, name: str) -> Row:
-        """The entry published under ``name``; the newest, if several projects use the name."""
+    def lookup(self, name: str, project_id: str | None = None) -> Row:
+        """The entry that a project has published under ``name``; without a project, the newest of any."""
         entry = None
         if self._table.exists():
-            entry = self.entries().where(F.col("publish_name") == name).orderBy(*map(F.desc, _NEWEST_LAST)).first()
+            in_project = F.lit(True) if project_id is None else F.col("project_id") == project_id
+            named = self.entries().where((F.col("publish_name") == name) & in_project)
+            entry = named.orderBy(*map(F.desc, _NEWEST_LAST)).first()
         if entry is None:
-            raise MissingOutputError(f"No model is published as {name!r} in {self._workspace.path}.")
+            owner = "" if project_id is None else f" by project {project_id!r}"
+            raise MissingOutputError(f"No model is published as {name!r}{owner} in {self._workspace.path}.")
         return entry
 
-    def load(self, name: str) -> Classifier:
-        """Load a model from storage by its publish name alone."""
-        return Classifier.load(self._iterations / self.lookup(name).iteration_id)
+    def load(self, name: str, project_id: str | None = None) -> Classifier:
+        """Load from storage the model that ``lookup`` finds."""
+        return Classifier.load(self._iterations / self.lookup(name, project_id).iteration_id)

@@ -17,14 +17,23 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classgauge.defaults import FEATURE_COUNT
 from classgauge.functions.answers import is_correct
-from classgauge.models.classifiers import Classifier, SparkModel, TrainingError, require_two_classes
-from classgauge.models.discriminant import Moments, class_moments, linear_discriminant, quadratic_discriminant
+from classgauge.models import discriminant
+from classgauge.models.classifiers import (
+    UNLIMITED_ITERATIONS,
+    Classifier,
+    SparkModel,
+    TrainingError,
+    require_two_classes,
+)
 from classgauge.operators.splits import on_side
+from classgauge.sources.store import Workspace
 
 log = logging.getLogger(__name__)
 
 _CANCEL_EVERY_SECONDS = 0.1
+_TOLERANCE = 1e-3
 
 
 @dataclass
@@ -35,18 +44,25 @@ class TrainingSet:
     width: int
 
     @cached_property
-    def moments(self) -> Moments:
-        return class_moments(self.examples, self.width)
+    def moments(self) -> discriminant.Moments:
+        return discriminant.class_moments(self.examples, self.width)
+
+    @cached_property
+    def shapes(self) -> discriminant.ClassShapes:
+        return discriminant.class_shapes(self.examples, self.moments)
 
     @property
     def size(self) -> int:
-        return round(sum(total[0, 0] for total in self.moments.values()))
+        return round(sum(total[0] for total in self.moments.sums.values()))
 
 
 @dataclass(frozen=True)
 class Candidate:
+    """A way to fit a model. A search whose budget doesn't cover a ``required`` one fails."""
+
     settings: str
     fit: Callable[[TrainingSet], Classifier]
+    required: bool = False
 
 
 @dataclass(frozen=True)
@@ -63,7 +79,7 @@ def spark_candidate(settings: str, *stages: Estimator | Transformer) -> Candidat
     """A candidate made of ``pyspark.ml`` stages that read ``features`` and ``label`` and give ``probability``."""
 
     def fit(training: TrainingSet) -> SparkModel:
-        labels = sorted(training.moments)
+        labels = sorted(training.moments.sums)
         require_two_classes(labels)
         indexed = StringIndexerModel.from_labels(labels, "label", "label_no").transform(training.examples)
         rows = indexed.select(F.col("label_no").alias("label"), array_to_vector("features").alias("features"))
@@ -72,23 +88,26 @@ def spark_candidate(settings: str, *stages: Estimator | Transformer) -> Candidat
     return Candidate(settings, fit)
 
 
-def default_candidates() -> list[Candidate]:
-    """Cheapest first, so that a short budget still gives a model. The discriminants share one pass."""
+def default_candidates(width: int = FEATURE_COUNT) -> list[Candidate]:
+    """Four required discriminants, which share two passes, and then regressions that are fitted to convergence."""
+
+    def linear(training: TrainingSet) -> Classifier:
+        return discriminant.linear_discriminant(training.moments)
 
     def quadratic(pooling: float) -> Candidate:
         settings = f"quadratic discriminant, pooling {pooling:g}"
-        return Candidate(settings, lambda training: quadratic_discriminant(training.moments, pooling))
+        return Candidate(settings, lambda training: discriminant.quadratic_discriminant(training.shapes, pooling), True)
+
+    def logistic(penalty: float) -> Candidate:
+        degree = 2 if width <= discriminant.QUADRATIC_AXES else 1
+        fit = LogisticRegression(family="multinomial", regParam=penalty, maxIter=UNLIMITED_ITERATIONS, tol=_TOLERANCE)
+        return spark_candidate(
+            f"logistic regression on degree-{degree} terms, L2 {penalty:g}",
+            PolynomialExpansion(degree=degree, inputCol="features", outputCol="terms"),
+            fit.setFeaturesCol("terms"),
+        )
 
-    return [
-        Candidate("linear discriminant", lambda training: linear_discriminant(training.moments)),
-        quadratic(4),
-        quadratic(0.5),
-        spark_candidate(
-            "logistic regression on degree-2 terms, L2 0.01, 15 iterations",
-            PolynomialExpansion(degree=2, inputCol="features", outputCol="terms"),
-            LogisticRegression(featuresCol="terms", family="multinomial", regParam=0.01, maxIter=15),
-        ),
-    ]
+    return [Candidate("linear discriminant", linear, True), *map(quadratic, (4, 0.5, 1.5)), *map(logistic, (0.01, 0.1))]
 
 
 def _until(spark: SparkSession, deadline: float, work: Callable[[], Trial]) -> Trial | None:
@@ -110,9 +129,7 @@ def _until(spark: SparkSession, deadline: float, work: Callable[[], Trial]) -> T
     return None if cancelled and future.exception() else future.result()
 
 
-def search(
-    split_examples: DataFrame, width: int, budget_hours: float, candidates: Sequence[Candidate] | None = None
-) -> list[Trial]:
+def search(split_examples: DataFrame, width: int, budget_hours: float, candidates: Sequence[Candidate]) -> list[Trial]:
     """Fit each candidate on the ``train`` side and count its hits on the ``test`` side, while the budget lasts."""
     deadline = time.monotonic() + 3600 * budget_hours
     training = TrainingSet(on_side(split_examples, "train"), width)
@@ -124,14 +141,14 @@ def search(
         return Trial(number, candidate.settings, model, training.size, total, correct)
 
     trials = []
-    for number, candidate in enumerate(default_candidates() if candidates is None else candidates, 1):
+    for number, candidate in enumerate(candidates, 1):
         trial = _until(split_examples.sparkSession, deadline, partial(try_candidate, number, candidate))
         if trial is None:
             log.warning("The training budget ran out at candidate %d (%s).", number, candidate.settings)
             break
         trials.append(trial)
-    if not trials:
-        raise TrainingError(f"No candidate finished within the budget of {budget_hours:g} hours.")
+    if not trials or any(candidate.required for candidate in candidates[len(trials) :]):
+        raise TrainingError(f"Only {len(trials)} candidates finished within the budget of {budget_hours:g} hours.")
     return trials
 
 
@@ -140,14 +157,18 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: trial.correct)
 
 
-def trial_report(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
-    """One row per trial, with its accuracy and whether it was chosen."""
-    columns = ("candidate_no", "settings", "fit_examples", "validation_examples", "correct")
+def write_trials(workspace: Workspace, trials: Sequence[Trial], candidates: Sequence[Candidate]) -> DataFrame:
+    """Write the ``unfinished_candidates``, and write and return ``trials``: their accuracy and which was chosen."""
+    spark, columns = workspace.spark, ("candidate_no", "settings", "fit_examples", "validation_examples", "correct")
     rows = spark.createDataFrame(pa.table({name: [getattr(trial, name) for trial in trials] for name in columns}))
-    return rows.withColumns(
+    report = rows.withColumns(
         {
             "candidate_no": F.col("candidate_no").cast("int"),
             "accuracy": F.try_divide("correct", "validation_examples"),
             "chosen": F.col("candidate_no") == best_trial(trials).candidate_no,
         }
     )
+    numbers = pa.array(range(1, len(candidates) + 1), pa.int32())
+    offered = pa.table({"candidate_no": numbers, "settings": [candidate.settings for candidate in candidates]})
+    workspace.write_all(trials=report, unfinished_candidates=spark.createDataFrame(offered[len(trials) :]))
+    return workspace.read("trials")

@@ -2,13 +2,14 @@
 
 Spark ML's logistic regression neither penalises the bias nor resumes from saved parameters,
 so this fit has its own loop. Each step costs one pass over the examples, which yields the loss,
-the gradient and each class's curvature. L-BFGS scaled by that curvature needs about a dozen.
+the gradient and an estimate of the curvature: one vector per class and one matrix for all.
+L-BFGS scaled by that estimate needs about a dozen.
 """
 
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,17 +39,34 @@ class SoftmaxFit:
 
 @dataclass(frozen=True)
 class _Point:
-    """Parameters, one row of bias and weights per label, and the objective's shape there."""
+    """Parameters, one row of bias and weights per label, and the objective's shape there.
+
+    Weighing each example by how unsure a label is of it, ``centres`` holds each label's sum of
+    (1, features), and ``products`` all labels' sum of their outer products.
+    """
 
     parameters: np.ndarray
     objective: float
     gradient: np.ndarray
-    curvature: np.ndarray
+    centres: np.ndarray
+    products: np.ndarray
+    penalty: float
     lowest_possible: float
 
+    @cached_property
+    def _curvature(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Shared axes along which each label's curvature is a diagonal plus the outer product of one vector."""
+        weights = np.maximum(self.centres[:, :1], np.finfo(float).tiny)
+        vectors = self.centres / np.sqrt(weights)
+        spreads, axes = np.linalg.eigh(self.products - vectors.T @ vectors)
+        return axes, weights / weights.sum() * np.maximum(spreads, 0) + 2 * self.penalty, vectors @ axes
+
     def scaled(self, direction: np.ndarray) -> np.ndarray:
         """Divide by the curvature. Moving all labels alike changes no probability, so that part is removed."""
-        per_label = np.linalg.solve(self.curvature, direction[..., None])[..., 0]
+        axes, diagonals, vectors = self._curvature
+        plain, along = direction @ axes / diagonals, vectors / diagonals
+        excess = (vectors * plain).sum(axis=1, keepdims=True) / (1 + (vectors * along).sum(axis=1, keepdims=True))
+        per_label = (plain - excess * along) @ axes.T
         return per_label - per_label.mean(axis=0)
 
 
@@ -64,17 +82,19 @@ def _evaluate(examples: DataFrame, labels: list[str], penalty: float, parameters
         yield ("loss",), np.array([loss.sum(), len(values)])
         variances = probs * (1 - probs)
         probs[truth] -= 1
-        for place, gradient in enumerate(probs.T @ values):
-            yield (place,), np.vstack([gradient, (values.T * variances[:, place]) @ values])
+        yield ("gradient",), probs.T @ values
+        yield ("centres",), variances.T @ values
+        yield ("products",), (values.T * variances.sum(axis=1)) @ values
 
     sums = sum_arrays(examples, terms)
     loss, count = sums[("loss",)]
-    means = np.stack([sums[(place,)] for place in range(len(labels))]).reshape(-1, size + 1, size) / count
+    means = (sums[(name,)].reshape(-1, size) / count for name in ("gradient", "centres", "products"))
+    gradient, centres, products = means
     objective = float(loss / count + penalty * np.square(parameters).sum())
-    gradient = means[:, 0] + 2 * penalty * parameters
+    gradient = gradient + 2 * penalty * parameters
     # The penalty makes the objective strongly convex, so the gradient bounds how far it can still fall.
     lowest_possible = objective - np.square(gradient).sum() / (4 * penalty)
-    return _Point(parameters, objective, gradient, means[:, 1:] + 2 * penalty * np.eye(size), lowest_possible)
+    return _Point(parameters, objective, gradient, centres, products, penalty, lowest_possible)
 
 
 def _downhill(point: _Point, history: deque) -> np.ndarray:
@@ -98,9 +118,12 @@ def _next_point(evaluate: Callable[[np.ndarray], _Point], point: _Point, history
         trial = evaluate(point.parameters + step)
         if trial.objective < point.objective + _SUFFICIENT_DECREASE * np.vdot(step, point.gradient):
             history.append((step, trial.gradient - point.gradient))
-            curvature = _CURVATURE_KEPT * point.curvature + (1 - _CURVATURE_KEPT) * trial.curvature
-            lowest_possible = max(point.lowest_possible, trial.lowest_possible)
-            return replace(trial, curvature=curvature, lowest_possible=lowest_possible)
+            return replace(
+                trial,
+                centres=_CURVATURE_KEPT * point.centres + (1 - _CURVATURE_KEPT) * trial.centres,
+                products=_CURVATURE_KEPT * point.products + (1 - _CURVATURE_KEPT) * trial.products,
+                lowest_possible=max(point.lowest_possible, trial.lowest_possible),
+            )
         step = step / 2
     raise TrainingError(f"The fit stalled at an objective of {point.objective} before reaching the tolerance.")
 

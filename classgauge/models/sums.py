@@ -1,4 +1,4 @@
-"""Sums of small arrays over all examples: the one distributed step that the fits share."""
+"""Sums of arrays over all examples: the one distributed step that the fits share."""
 
 import json
 from collections.abc import Callable, Iterable, Iterator
@@ -7,31 +7,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from classgauge.runtime import TooLargeError
-
-MAX_NUMBERS = 20_000_000
-_MAX_DIRECT_TASKS = 16
-
 Terms = Iterable[tuple[tuple, np.ndarray]]
 
 
-def _add_up(terms: Terms) -> dict[tuple, np.ndarray]:
-    totals: dict[tuple, np.ndarray] = {}
-    for key, values in terms:
-        totals[key] = totals.get(key, 0.0) + values.ravel()
-        if len(totals) * values.size > MAX_NUMBERS:
-            raise TooLargeError(f"The model would need more than {MAX_NUMBERS:,} numbers.")
-    return totals
-
-
 def _stored_terms(batch: pa.RecordBatch) -> Terms:
-    for key, total in zip(batch["key"].to_pylist(), batch["total"].to_pylist()):
-        yield tuple(json.loads(key)), np.frombuffer(total)
+    for key, total in zip(batch["key"].to_pylist(), batch["total"]):
+        yield tuple(json.loads(key)), np.frombuffer(total.as_py())
 
 
 def _sum_per_task(rows: DataFrame, terms: Callable[[pa.RecordBatch], Terms]) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = _add_up(term for batch in batches for term in terms(batch))
+        totals: dict[tuple, np.ndarray] = {}
+        for key, values in (term for batch in batches for term in terms(batch)):
+            totals[key] = totals.get(key, 0.0) + values.ravel()
         if totals:
             keys, sums = [json.dumps(key) for key in totals], [total.tobytes() for total in totals.values()]
             yield pa.record_batch({"key": keys, "total": sums})
@@ -40,12 +28,10 @@ def _sum_per_task(rows: DataFrame, terms: Callable[[pa.RecordBatch], Terms]) ->
 
 
 def sum_arrays(rows: DataFrame, terms: Callable[[pa.RecordBatch], Terms]) -> dict[tuple, np.ndarray]:
-    """Sum, by key, the arrays that ``terms`` yields for each batch of stored rows. Sums come back flat.
+    """Sum, by key, the arrays that ``terms`` yields for each batch of rows. Sums come back flat.
 
-    Each task sends one sum per key. Beyond a handful of tasks those are added up in a shuffle
-    first, so what is fetched has the size of the model, not of the data or the cluster.
+    Each task sends one sum per key, and those are added up in a shuffle, so what is fetched has the
+    size of the model, not of the data or the cluster.
     """
-    sums = _sum_per_task(rows, terms)
-    if rows.rdd.getNumPartitions() > _MAX_DIRECT_TASKS:
-        sums = _sum_per_task(sums.repartition("key"), _stored_terms)
-    return _add_up(term for batch in sums.toArrow().to_batches() for term in _stored_terms(batch))
+    sums = _sum_per_task(_sum_per_task(rows, terms).repartition("key"), _stored_terms)
+    return dict(term for batch in sums.toArrow().to_batches() for term in _stored_terms(batch))

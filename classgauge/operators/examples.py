@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classgauge.defaults import FEATURE_COUNT
-from classgauge.functions.pictures import THUMBNAIL_SIDE, picture_features
+from classgauge.functions.pictures import THUMBNAIL_SIDE
 from classgauge.functions.vectors import vector_problem
-from classgauge.runtime import spread
+from classgauge.sources.pictures import with_thumbnails
 
 
 def checked(rows: DataFrame, width: int = FEATURE_COUNT) -> DataFrame:
@@ -38,9 +38,9 @@ class FeatureSource:
     preparation: dict | None = None
 
     @classmethod
-    def pictures(cls, side: int = THUMBNAIL_SIDE, use_pillow: bool = False) -> "FeatureSource":
+    def pictures(cls, side: int = THUMBNAIL_SIDE, plain: bool = False) -> "FeatureSource":
         """Features are thumbnails. A saved model's ``preparation`` holds these arguments."""
-        return cls(side * side, preparation={"side": side, "use_pillow": use_pillow})
+        return cls(side * side, preparation={"side": side, "plain": plain})
 
     def of(self, images: DataFrame, bytes_from: DataFrame | None = None) -> DataFrame:
         """The images as checked items. Their ``content`` is their own, or is looked up in ``bytes_from``."""
@@ -50,5 +50,4 @@ class FeatureSource:
         if bytes_from is not None:
             # Decoding before the join keeps the bytes out of the shuffle.
             return images.join(self.of(bytes_from.select("file_id", "content")), "file_id")
-        decoded = spread(images).withColumn("decoded", picture_features(F.col("content"), **self.preparation))
-        return decoded.select("*", "decoded.*").drop("content", "decoded")
+        return with_thumbnails(images, **self.preparation)

@@ -50,11 +50,11 @@ def batch_report(marked: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return batched.groupBy("label", "batch_no").agg(F.count("*").alias("images"), *status_counts("rejected"))
 
 
-def send_batches(images: DataFrame, uploader: Uploader, size: int = BATCH_SIZE) -> DataFrame:
-    """Hand each batch's names and bytes to ``uploader``; return every image's ``status`` and ``uploaded_at``.
+def send_batches(images: DataFrame, uploader: Uploader) -> DataFrame:
+    """Hand each ``batch_no``'s names and bytes to ``uploader``; return each image's ``status`` and ``uploaded_at``.
 
-    Batches are numbered from the ids alone, and each is one small group, so a large class is sent
-    by many tasks. A call that raises fails its own batch. Store the result before reading it twice.
+    Each batch is one small group, so a large class is sent by many tasks. A call that raises fails
+    its own batch. Store the result before reading it twice.
     """
 
     def send(batch: pa.Table) -> pa.Table:
@@ -68,8 +68,7 @@ def send_batches(images: DataFrame, uploader: Uploader, size: int = BATCH_SIZE)
         results = answered.select(["label", "batch_no", "file_id", "file_name", "status"])
         return results.append_column("uploaded_at", pa.repeat(sent_at, len(files)))
 
-    numbers = assign_batches(images.select("file_id", "label"), size).select("file_id", "batch_no")
-    batched = images.select("file_id", "label", "file_name", "content").join(numbers, "file_id")
+    batched = images.select("file_id", "label", "batch_no", "file_name", "content")
     schema = "label string, batch_no bigint, file_id bigint, file_name string, status string, uploaded_at timestamp"
     return batched.groupBy("label", "batch_no").applyInArrow(send, schema)
 

@@ -1,0 +1,30 @@
+"""Work that costs money or hours, cut into waves whose results can be stored one at a time."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from classgauge.operators.ordering import Order, number_rows
+from classgauge.runtime import MAX_BROADCAST_ROWS, collect_bounded
+
+
+def assign_waves(work: DataFrame, order: Order, size: int, slot: Column | None = None) -> DataFrame:
+    """Add a ``wave`` of about ``size`` images along ``order``. Given each one's ``slot``, batches stay whole."""
+    if not 1 <= size <= MAX_BROADCAST_ROWS:
+        raise ValueError(f"A wave must hold between 1 and {MAX_BROADCAST_ROWS:,} images, not {size}.")
+    ahead = F.col("position") - (1 if slot is None else slot)
+    return number_rows(work, [], order).select(*work.columns, F.floor(ahead / size).alias("wave"))
+
+
+def in_waves(images: DataFrame, work: DataFrame) -> Iterator[DataFrame]:
+    """The images of each wave of stored ``work``, joined with its other columns; one empty wave if there is no work.
+
+    A wave's ids are broadcast, so no bytes are shuffled. Their range reaches a table's scan, and
+    the semi-join is applied to a real tree before its files are read.
+    """
+    extents = collect_bounded(work.groupBy("wave").agg(F.min("file_id"), F.max("file_id")), "waves")
+    for wave, lowest, highest in sorted(extents) or [(0, 0, 0)]:
+        members = F.broadcast(work.where(F.col("wave") == wave).drop("wave"))
+        chosen = images.where(F.col("file_id").between(lowest, highest)).join(members, "file_id", "left_semi")
+        yield chosen.join(members, "file_id")

@@ -1,14 +1,17 @@
 """Reading and writing steps that several jobs share."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classgauge.models.classifiers import Classifier
 from classgauge.operators.classes import in_classes, labelled_images
-from classgauge.operators.examples import feature_items
+from classgauge.operators.examples import FeatureSource, feature_items
 from classgauge.operators.metrics import confusion_counts
 from classgauge.operators.scoring import SCORED, failures, scored
 from classgauge.runtime import checkpoint
-from classgauge.sources.inputs import Source, class_list_is_small, read_table
+from classgauge.sources.inputs import Source, class_list_is_small, read_features, read_table
 from classgauge.sources.store import Workspace
 
 
@@ -28,6 +31,18 @@ def chosen_images(spark: SparkSession, source: Source) -> DataFrame:
     return in_classes(all_images(spark, source), class_names(spark, source))
 
 
+def on_work_list(images: DataFrame, folder: str | None, table: str) -> DataFrame:
+    """The images that a work list in another job's output ``folder`` names; all of them without a folder."""
+    return images.join(Workspace(images.sparkSession, folder).read(table), "file_id", "left_semi") if folder else images
+
+
+def features_for(spark: SparkSession, source: Source, model: Classifier) -> FeatureSource:
+    """The kind of features that ``model`` was trained on."""
+    if model.preparation:
+        return FeatureSource.pictures(**model.preparation)
+    return replace(read_features(spark, source), width=model.width)
+
+
 def chosen_items(spark: SparkSession, source: Source, width: int) -> DataFrame:
     """The checked feature rows of the chosen classes, computed once for the passes that follow."""
     features = in_classes(read_table(spark, source, "image_features"), class_names(spark, source))

@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classgauge.defaults import FIRST_MODEL, SEED, TRAIN_RATIO
+from classgauge.defaults import BASE_NETWORK, FIRST_MODEL, SEED, TRAIN_RATIO
 from classgauge.functions.pictures import THUMBNAIL_SIDE
 from classgauge.models.classifiers import Classifier, Network, TrainingError
-from classgauge.models.discriminant import class_moments, quadratic_discriminant
-from classgauge.models.network import fine_tune, pretrain
+from classgauge.models.discriminant import class_moments, class_shapes, quadratic_discriminant
+from classgauge.models.network import import_network, random_network, train_network, with_new_head
 from classgauge.models.onnx import to_onnx
 from classgauge.models.registry import ModelRegistry
-from classgauge.operators.classes import in_classes, with_display_name
+from classgauge.operators.classes import with_display_name
 from classgauge.operators.comparison import compare_reports
 from classgauge.operators.examples import FeatureSource, unusable, usable
 from classgauge.operators.metrics import class_report, confusion_counts
@@ -21,15 +21,15 @@ from classgauge.operators.splits import on_side, stratified_split
 from classgauge.plans.common import all_images, chosen_images, class_names
 from classgauge.runtime import checkpoint, concurrently
 from classgauge.sources.files import Location
-from classgauge.sources.inputs import Source
-from classgauge.sources.store import Workspace
+from classgauge.sources.inputs import Source, has_table, read_table
+from classgauge.sources.store import FixedWorkspace, Workspace
 
 
 def _split_thumbnails(
     workspace: Workspace, images: DataFrame, features: FeatureSource, ratio: float, seed: int
 ) -> DataFrame:
     """Decode every image once and split them all; those that aren't pictures go to ``undecodable_images``."""
-    items = checkpoint(features.of(images.select("file_id", "label", "content")))
+    items = features.of(images.select("file_id", "label", "content"))
     split_items, _ = concurrently(
         workspace.spark,
         partial(stratified_split, items, ratio, seed),
@@ -44,7 +44,6 @@ def train_from_image_bytes(
     output: str | None = None,
     *,
     side: int = THUMBNAIL_SIDE,
-    use_pillow: bool = False,
     ratio: float = TRAIN_RATIO,
     seed: int = SEED,
 ) -> DataFrame:
@@ -52,42 +51,76 @@ def train_from_image_bytes(
 
     The model is published as ``v1`` together with the way its thumbnails are made.
     """
-    workspace, features = Workspace(spark, output), FeatureSource.pictures(side, use_pillow)
+    workspace, features = Workspace(spark, output), FeatureSource.pictures(side)
     items = _split_thumbnails(workspace, chosen_images(spark, source), features, ratio, seed)
-    model = quadratic_discriminant(class_moments(usable(on_side(items, "train")), features.width))
+    examples = usable(on_side(items, "train"))
+    model = quadratic_discriminant(class_shapes(examples, class_moments(examples, features.width)))
     ModelRegistry(workspace).publish(replace(model, preparation=features.preparation), FIRST_MODEL)
     return model.predict(items).select("file_id", "true_label", "split", "status", "predicted_label", "confidence")
 
 
+def extract_image_features(
+    spark: SparkSession, source: Source, output: str | None = None, *, network: str = BASE_NETWORK
+) -> DataFrame:
+    """Turn every picture of the tree into a feature vector: the last hidden layer of a pretrained network.
+
+    The vectors are written to ``image_features.parquet``, so ``output`` can serve the training jobs as
+    their folder of tables. Files that are no whole pictures go to ``undecodable_images``.
+    """
+    workspace, images = FixedWorkspace(spark, output), all_images(spark, source).select("file_id", "label", "content")
+    model = import_network(read_table(spark, source, "picture_networks"), network)
+    items = FeatureSource.pictures(**model.preparation).of(images)
+    features = model.embedding(F.col("features")).cast("array<float>").alias("features")
+    vectors, failed = concurrently(
+        spark,
+        partial(workspace.write, "image_features.parquet", usable(items).select("file_id", "label", features)),
+        partial(workspace.write, "undecodable_images", unusable(items).drop("features")),
+    )
+    status = F.when(F.isnull("error"), "ok").otherwise("failed").alias("status")
+    return vectors.unionByName(failed, allowMissingColumns=True).select("file_id", "label", status, "features")
+
+
+def _pretrained_network(spark: SparkSession, source: Source, folder: str | None, name: str) -> Network | None:
+    if folder:
+        saved = Classifier.load(Location(spark, folder))
+        if not (isinstance(saved, Network) and saved.preparation and len(saved.layers) > 1):
+            raise TrainingError(f"{folder} holds no picture network.")
+        return saved
+    if has_table(spark, source, "picture_networks"):
+        return import_network(read_table(spark, source, "picture_networks"), name)
+    return None
+
+
 def fine_tune_image_network(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
     *,
+    network: str = BASE_NETWORK,
     pretrained: str | None = None,
+    side: int = THUMBNAIL_SIDE,
     hidden_units: int = 48,
-    iterations: int = 30,
-    use_pillow: bool = False,
+    tolerance: float = 0.05,
     ratio: float = TRAIN_RATIO,
     seed: int = SEED,
 ) -> DataFrame:
-    """Adapt a compact picture network to the chosen classes, export it, and report test metrics before and after.
+    """Adapt a pretrained picture network to the chosen classes, export it, and report test metrics before and after.
 
-    ``pretrained`` is the folder of a saved network, such as an earlier run's ``network``. Without
-    one, a network is first pretrained on the training side of every folder in the tree. The tuned
-    network is written to ``network``, also as ``model.onnx``.
+    The start is the folder ``pretrained``, such as an earlier run's ``network``, or else ``network`` of the
+    table ``picture_networks``. Lacking both, one of ``side`` and ``hidden_units`` is pretrained on the
+    folders that are not chosen. It gets a new output layer, which is what the report calls pretrained, and
+    then all its weights are trained to ``tolerance``. It is written to ``network``, also as ``model.onnx``.
     """
     workspace, classes = Workspace(spark, output), class_names(spark, source)
-    base = Classifier.load(Location(spark, pretrained)) if pretrained else None
-    if base and not (isinstance(base, Network) and base.preparation):
-        raise TrainingError(f"{pretrained} holds no picture network.")
-    features = FeatureSource.pictures(base.preparation["side"] if base else THUMBNAIL_SIDE, use_pillow)
-    images = chosen_images(spark, source) if base else all_images(spark, source)
-    items = usable(_split_thumbnails(workspace, images, features, ratio, seed))
-
-    base = base or pretrain(on_side(items, "train"), features.preparation, [hidden_units], iterations, seed)
-    chosen = in_classes(items, classes)
-    tuned = fine_tune(base, on_side(chosen, "train"), iterations)
+    base = _pretrained_network(spark, source, pretrained, network)
+    features = FeatureSource.pictures(**base.preparation) if base else FeatureSource.pictures(side)
+    if base is None:
+        others = usable(features.of(all_images(spark, source).join(classes, "label", "left_anti")))
+        base = train_network(random_network(others, features.preparation, [hidden_units], seed), others, tolerance)
+
+    chosen = usable(_split_thumbnails(workspace, chosen_images(spark, source), features, ratio, seed))
+    base = with_new_head(base, on_side(chosen, "train"))
+    tuned = train_network(base, on_side(chosen, "train"), tolerance)
     with workspace.table("network").replacing_files() as path:
         tuned.save(Location(spark, path))
         (Location(spark, path) / "model.onnx").write_bytes(to_onnx(tuned))

@@ -1,28 +1,28 @@
 """The whole way from a raw tree to a comparison: prepare, train, publish, evaluate, improve.
 
 Stages share one output folder and hand over only through what they store there, so each can
-run in a process of its own. The folder's ``progress`` journal lists the finished ones.
+run in a process of its own. The folder's ``progress`` journal lists the finished ones and
+the source and settings that each was run with.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
+from dataclasses import fields, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgauge.defaults import BUDGET_HOURS, FEATURE_COUNT, FIRST_MODEL, SECOND_MODEL, SEED, TRAIN_RATIO
-from classgauge.models.classifiers import Classifier
 from classgauge.models.discriminant import fit_quick
 from classgauge.models.registry import ModelRegistry
-from classgauge.models.search import Candidate, best_trial, search, trial_report
+from classgauge.models.search import Candidate, TrainingSet, best_trial, default_candidates, search, write_trials
 from classgauge.operators import metrics
 from classgauge.operators.classes import with_pair_names
 from classgauge.operators.errors import error_report
 from classgauge.operators.examples import FeatureSource, usable
 from classgauge.operators.splits import on_side, stratified_split
-from classgauge.plans.common import chosen_items, class_names
+from classgauge.plans.common import chosen_items, class_names, features_for
 from classgauge.plans.comparison import ACCURACY_CHANGE, F1_CHANGE, write_comparison
 from classgauge.plans.dataset import prepare_dataset
 from classgauge.plans.evaluation import write_full_evaluation, write_short_evaluation
@@ -35,24 +35,33 @@ from classgauge.sources.summaries import read_summaries
 STAGES = ("prepare", "train", "publish", "evaluate", "improve")
 
 
-def finished_stages(workspace: Workspace) -> list[str]:
-    """The stages whose stored output is complete and current."""
-    return workspace.journal("progress").latest()[1].get("finished", [])
+def finished_stages(workspace: Workspace) -> dict[str, dict]:
+    """The stages whose stored output is complete and current, each with the settings that it ran with."""
+    return workspace.journal("progress").latest()[1].get("finished", {})
+
+
+def _settings(source: Source, candidates: Sequence[Candidate] | None = None, **options: float) -> dict:
+    """What decides a stage's output, in a form that the journal can hold."""
+    inputs = source if isinstance(source, Inputs) else Inputs(source)
+    paths = {field.name: str(getattr(inputs, field.name) or "") for field in fields(inputs) if field.name != "features"}
+    features = inputs.features and [inputs.features.width, inputs.features.preparation]
+    tried = [candidate.settings for candidate in candidates or ()]
+    return paths | options | {"features": features, "candidates": tried}
 
 
 @contextmanager
-def _stage(spark: SparkSession, output: str, name: str) -> Iterator[Workspace]:
+def _stage(spark: SparkSession, output: str, name: str, settings: dict) -> Iterator[Workspace]:
     """Refuse to start before the earlier stages are finished. Starting makes this and all later ones unfinished."""
     workspace = Workspace(spark, output)
-    earlier = STAGES[: STAGES.index(name)]
-    progress = workspace.journal("progress")
+    progress, earlier = workspace.journal("progress"), {}
     entry, state = progress.latest()
-    for needed in earlier:
-        if needed not in state.get("finished", []):
+    for needed in STAGES[: STAGES.index(name)]:
+        if needed not in state.get("finished", {}):
             raise MissingOutputError(f"The {name} stage needs a finished {needed} stage in {workspace.path}.")
+        earlier[needed] = state["finished"][needed]
     progress.add(entry + 1, {"finished": earlier})
     yield workspace
-    progress.add(entry + 2, {"finished": [*earlier, name]})
+    progress.add(entry + 2, {"finished": earlier | {name: settings}})
 
 
 def _improve(
@@ -64,8 +73,12 @@ def _improve(
     budget_hours: float,
     candidates: Sequence[Candidate] | None,
 ) -> DataFrame:
-    """Analyse v1's stored errors, search on ``examples`` (split for validation), publish v2 and compare."""
+    """Analyse v1's stored errors, search on ``examples`` (split for validation), publish v2 and compare.
+
+    The winning candidate is fitted again on all the examples before it is published.
+    """
     spark, registry = workspace.spark, ModelRegistry(workspace)
+    candidates = candidates or default_candidates(features.width)
     first, second = workspace.within(FIRST_MODEL), workspace.within(SECOND_MODEL)
 
     def analyse_errors() -> None:
@@ -73,17 +86,20 @@ def _improve(
         first.write("error_report", with_pair_names(error_report(counts), classes))
 
     _, trials = concurrently(spark, analyse_errors, partial(search, examples, features.width, budget_hours, candidates))
-    model = replace(best_trial(trials).model, preparation=features.preparation)
+    best = best_trial(trials)
+    refitted = candidates[best.candidate_no - 1].fit(TrainingSet(examples, features.width))
+    model = replace(refitted, preparation=features.preparation)
     registry.publish(model, SECOND_MODEL, registry.lookup(FIRST_MODEL).project_id)
 
     def write_validation() -> None:
-        counts = checkpoint(metrics.confusion_counts(model.predict(on_side(examples, "test"), SECOND_MODEL), "model"))
+        held_out = best.model.predict(on_side(examples, "test"), SECOND_MODEL)
+        counts = checkpoint(metrics.confusion_counts(held_out, "model"))
         second.write("validation", metrics.pooled_metrics(metrics.class_report(counts)))
 
     report, *_ = concurrently(
         spark,
         partial(write_short_evaluation, second, model.predict(test_items, SECOND_MODEL)),
-        partial(second.write, "trials", trial_report(spark, trials)),
+        partial(write_trials, second, trials, candidates),
         write_validation,
     )
     return write_comparison(workspace, read_summaries(first.table("summary")), report, classes)
@@ -125,34 +141,29 @@ def prepare_stage(
     spark: SparkSession, source: Source, output: str, *, ratio: float = TRAIN_RATIO, seed: int = SEED
 ) -> DataFrame:
     """Stage 1: write the train and test sets."""
-    with _stage(spark, output, "prepare"):
+    with _stage(spark, output, "prepare", _settings(source, ratio=ratio, seed=seed)):
         return prepare_dataset(spark, source, output, ratio=ratio, seed=seed)
 
 
 def train_stage(spark: SparkSession, source: Source, output: str, *, seed: int = SEED) -> DataFrame:
     """Stage 2: fit the quick model on the stored train set and write its run info."""
-    with _stage(spark, output, "train") as workspace:
+    with _stage(spark, output, "train", _settings(source, seed=seed)) as workspace:
         training = on_side(workspace.read("images"), "train")
         return train_iteration(workspace, training, read_features(spark, source), seed=seed)
 
 
 def publish_stage(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Stage 3: publish the iteration that the stored run info names as ``v1``."""
-    with _stage(spark, output, "publish") as workspace:
+    with _stage(spark, output, "publish", _settings(source)) as workspace:
         return publish_model(spark, Inputs(run_infos=workspace.within("run_info").path), output)
 
 
-def _features_for(spark: SparkSession, source: Source, model: Classifier) -> FeatureSource:
-    """The kind of features that ``model`` was trained on."""
-    return FeatureSource.pictures(**model.preparation) if model.preparation else read_features(spark, source)
-
-
 def evaluate_stage(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Stage 4: score the stored test set with ``v1`` and write every report on it under ``v1``."""
-    with _stage(spark, output, "evaluate") as workspace:
+    with _stage(spark, output, "evaluate", _settings(source)) as workspace:
         model = ModelRegistry(workspace).load(FIRST_MODEL)
         images = on_side(workspace.read("images"), "test").withColumnRenamed("file_name", "image").drop("split")
-        items = workspace.write("test_items", _features_for(spark, source, model).of(images))
+        items = workspace.write("test_items", features_for(spark, source, model).of(images))
         outcomes = model.predict(items, FIRST_MODEL)
         return write_full_evaluation(workspace.within(FIRST_MODEL), outcomes, class_names(spark, source))
 
@@ -166,8 +177,8 @@ def improve_stage(
     candidates: Sequence[Candidate] | None = None,
 ) -> DataFrame:
     """Stage 5: analyse v1's errors, retrain with a larger budget, publish ``v2`` and compare the two."""
-    with _stage(spark, output, "improve") as workspace:
-        features = _features_for(spark, source, ModelRegistry(workspace).load(FIRST_MODEL))
+    with _stage(spark, output, "improve", _settings(source, candidates, budget_hours=budget_hours)) as workspace:
+        features = features_for(spark, source, ModelRegistry(workspace).load(FIRST_MODEL))
         examples, test_items = workspace.read("examples"), workspace.read("test_items")
         return _improve(workspace, examples, test_items, features, class_names(spark, source), budget_hours, candidates)
 
@@ -184,7 +195,8 @@ def run_all_stages(
 ) -> DataFrame:
     """Run every stage that ``output`` doesn't hold finished yet, and report both models per class.
 
-    To redo a stage with other input or settings, run it by itself; the later ones then follow here.
+    A stage that was finished with another source or other settings is redone, as are all after it. To
+    redo one because the data at the same path have changed, run it by itself; the later ones follow here.
     """
     workspace = Workspace(spark, output)
     stages = (
@@ -194,8 +206,9 @@ def run_all_stages(
         evaluate_stage,
         partial(improve_stage, budget_hours=budget_hours, candidates=candidates),
     )
-    for stage in stages[len(finished_stages(workspace)) :]:
-        stage(spark, source, workspace.path)
+    for name, stage in zip(STAGES, map(partial, stages)):
+        if finished_stages(workspace).get(name) != _settings(source, **stage.keywords):
+            stage(spark, source, workspace.path)
 
     first, second = (workspace.within(model).read("class_metrics") for model in (FIRST_MODEL, SECOND_MODEL))
     sizes = workspace.read("split_report").where(F.col("row_kind") == "class")

@@ -14,7 +14,7 @@ from classgauge.models import discriminant
 from classgauge.models.classifiers import TrainingError
 from classgauge.models.exported import export_model
 from classgauge.models.registry import ModelRegistry
-from classgauge.models.search import Candidate, best_trial, search, trial_report
+from classgauge.models.search import Candidate, best_trial, default_candidates, search, write_trials
 from classgauge.models.softmax import fit_softmax
 from classgauge.operators import curves, duplicates, metrics
 from classgauge.operators.examples import FeatureSource, unusable, usable
@@ -145,12 +145,15 @@ def train_advanced_search(
     seed: int = SEED,
     width: int = FEATURE_COUNT,
 ) -> DataFrame:
-    """Try candidate models within a time budget and publish the one that validates best as ``v2``."""
-    workspace = Workspace(spark, output)
+    """Try candidate models within a time budget and publish the one that validates best as ``v2``.
+
+    Candidates that the budget left no time for are listed in ``unfinished_candidates``.
+    """
+    workspace, candidates = Workspace(spark, output), candidates or default_candidates(width)
     examples = stratified_split(usable(chosen_items(spark, source, width)), seed=seed)
     trials = search(examples, width, budget_hours, candidates)
     ModelRegistry(workspace).publish(best_trial(trials).model, SECOND_MODEL)
-    return workspace.write("trials", trial_report(spark, trials))
+    return write_trials(workspace, trials, candidates)
 
 
 def cross_validated_performance(

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classgauge.defaults import BATCH_SIZE
+from classgauge.defaults import BATCH_SIZE, WAVE_SIZE
 from classgauge.operators import duplicates, uploads
 from classgauge.operators.classes import with_tag_id
-from classgauge.plans.common import all_images, chosen_images
+from classgauge.operators.waves import assign_waves, in_waves
+from classgauge.plans.common import all_images, chosen_images, on_work_list
 from classgauge.runtime import broadcast_if_small, checkpoint, concurrently
 from classgauge.sources.inputs import Source, read_table
 from classgauge.sources.store import Table, Workspace
@@ -74,20 +75,28 @@ def upload_with_user_uploader(
     *,
     uploader: uploads.Uploader | None = None,
     batch_size: int = BATCH_SIZE,
+    wave_size: int = WAVE_SIZE,
+    work_list: str | None = None,
 ) -> DataFrame:
     """Send the chosen images to a training service through ``uploader``, batch by batch, and report its answers.
 
-    Answers are appended to ``upload_log`` once all batches are sent. Run again with the same ``output``,
-    the job sends and reports only the images that the log doesn't show as accepted. Without an uploader
-    it is a dry run.
+    Answers are appended to ``upload_log`` after every wave. Run again with the same ``output``, the job
+    sends and reports only the images that the log doesn't show as accepted, so a stop repeats one wave
+    at most. ``work_list`` is the output folder of ``resume_upload`` and limits the job to its images.
+    Without an uploader the job is a dry run.
     """
-    log, images = Workspace(spark, output).table("upload_log"), chosen_images(spark, source)
+    workspace, images = Workspace(spark, output), chosen_images(spark, source)
+    log = workspace.table("upload_log")
+    pending, earlier_waves = on_work_list(images, work_list, "upload_work_list"), len(log.loads())
     if log.exists():
-        # By name, because the ids of a real tree shift when it grows.
-        images = images.join(log.read().where(uploads.is_accepted()), ["label", "file_name"], "left_anti")
-    attempt = f"attempt-{len(log.loads()) + 1}"
-    log.append(uploads.send_batches(images, uploader or dry_run_uploader, batch_size), attempt)
-    batches = log.read(attempt).groupBy("label", "batch_no")
+        # By name, which stays the same even if a table numbers its files anew.
+        pending = pending.join(log.read().where(uploads.is_accepted()), ["label", "file_name"], "left_anti")
+    batched = uploads.assign_batches(pending.select("file_id", "label"), batch_size)
+    work = assign_waves(batched, ["label", "file_id"], wave_size, F.col("slot")).select("file_id", "batch_no", "wave")
+    for number, wave in enumerate(in_waves(images, workspace.write("upload_waves", work)), earlier_waves + 1):
+        answers = uploads.send_batches(wave, uploader or dry_run_uploader)
+        log.append(answers.withColumn("wave", F.lit(number)), f"wave-{number}")
+    batches = log.read().where(F.col("wave") > earlier_waves).groupBy("label", "batch_no")
     return batches.agg(F.count("*").alias("images"), *uploads.status_counts("failed"))
 
 

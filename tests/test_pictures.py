@@ -1,22 +1,32 @@
 import json
+import struct
 from pathlib import Path
 
 import numpy as np
 import onnxruntime
 import pytest
 
-from classgauge.functions.pictures import decode_grey
 from classgauge.models.classifiers import Classifier
+from classgauge.models.network import MalformedNetworkError, import_network, random_network, train_network
 from classgauge.models.registry import ModelRegistry
 from classgauge.operators.examples import FeatureSource, usable
+from classgauge.operators.splits import on_side, stratified_split
 from classgauge.plans import pictures
 from classgauge.plans.common import chosen_images
-from classgauge.runtime import checkpoint
 from classgauge.sources.files import Location
-from classgauge.sources.inputs import Inputs
-from tests.support import assert_four_fifths_train, assert_rows, image_rows, share_correct, tuples
+from classgauge.sources.inputs import Inputs, read_table
+from tests.support import (
+    assert_four_fifths_train,
+    assert_rows,
+    at,
+    image_rows,
+    read_rows,
+    share_correct,
+    tuples,
+    write_tables,
+)
 
-WIDTH, HEIGHT = 37, 21
+WIDTH, HEIGHT = 13, 7
 
 
 def java_picture(spark, file_type: str, pixel_type: str, progressive: bool = False) -> tuple[bytes, np.ndarray]:
@@ -39,37 +49,50 @@ def java_picture(spark, file_type: str, pixel_type: str, progressive: bool = Fal
         raster, top = read.getRaster(), 2 ** read.getColorModel().getPixelSize() - 1
         return content, np.array([[raster.getSample(x, y, 0) * 255 / top for x in range(WIDTH)] for y in range(HEIGHT)])
     packed = np.array([[read.getRGB(x, y) for x in range(WIDTH)] for y in range(HEIGHT)])
-    return content, (packed[..., None] >> [16, 8, 0] & 255) @ [0.299, 0.587, 0.114]
+    return content, (packed[..., None] >> [16, 8, 0] & 255).mean(axis=2)
 
 
-@pytest.mark.parametrize(
-    ("file_type", "pixel_type", "progressive", "mean_error"),
-    [
-        ("png", "TYPE_BYTE_GRAY", False, 0),
-        ("png", "TYPE_USHORT_GRAY", False, 0),
-        ("png", "TYPE_BYTE_BINARY", True, 0),
-        ("png", "TYPE_BYTE_INDEXED", False, 0),
-        ("png", "TYPE_INT_RGB", True, 0),
-        ("png", "TYPE_INT_ARGB", False, 0),
-        ("bmp", "TYPE_BYTE_BINARY", False, 0),
-        ("bmp", "TYPE_BYTE_INDEXED", False, 0),
-        ("bmp", "TYPE_USHORT_565_RGB", False, 0.5),
-        ("bmp", "TYPE_3BYTE_BGR", False, 0),
-        ("jpeg", "TYPE_BYTE_GRAY", False, 0.5),
-        ("jpeg", "TYPE_INT_RGB", False, 0.5),
-        ("jpeg", "TYPE_INT_RGB", True, 0.5),
-    ],
-)
-def test_decoding_agrees_with_java(spark, file_type, pixel_type, progressive, mean_error):
-    content, expected = java_picture(spark, file_type, pixel_type, progressive)
-    assert np.abs(decode_grey(content) - expected).mean() <= mean_error + 1e-9
+def grid_means(levels: np.ndarray, side: int) -> np.ndarray:
+    """The mean of each cell of a square grid over the picture, by enlarging it until cells hold whole pixels."""
+    enlarged = levels.repeat(side, axis=0).repeat(side, axis=1)
+    return enlarged.reshape(side, len(levels), side, -1).mean(axis=(1, 3)).ravel() / 255
+
+
+def run_length_bmp() -> tuple[bytes, np.ndarray]:
+    palette, runs = bytes([40, 40, 40, 0, 200, 200, 200, 0]), bytes([4, 1, 0, 0, 1, 1, 3, 0, 0, 1])
+    header = struct.pack("<2sI4xIIiiHHII8xII", b"BM", 62 + len(runs), 62, 40, 4, 2, 1, 8, 1, len(runs), 2, 2)
+    return header + palette + runs, np.array([[200, 40, 40, 40], [200] * 4])
+
+
+def test_every_kind_of_picture_gives_its_stored_grey_levels(spark, monkeypatch):
+    monkeypatch.setattr("classgauge.sources.pictures._FILES_PER_WAVE", 8)
+    kinds = [
+        ("png", "TYPE_BYTE_GRAY", False),
+        ("png", "TYPE_USHORT_GRAY", False),
+        ("png", "TYPE_BYTE_BINARY", True),
+        ("png", "TYPE_BYTE_INDEXED", False),
+        ("png", "TYPE_INT_RGB", True),
+        ("png", "TYPE_INT_ARGB", False),
+        ("bmp", "TYPE_BYTE_BINARY", False),
+        ("bmp", "TYPE_BYTE_INDEXED", False),
+        ("bmp", "TYPE_USHORT_565_RGB", False),
+        ("bmp", "TYPE_3BYTE_BGR", False),
+        ("jpeg", "TYPE_BYTE_GRAY", False),
+        ("jpeg", "TYPE_INT_RGB", False),
+        ("jpeg", "TYPE_INT_RGB", True),
+    ]
+    contents, levels = zip(*(java_picture(spark, *kind) for kind in kinds), run_length_bmp())
+    images = spark.createDataFrame(list(enumerate(contents)), "file_id bigint, content binary")
+    thumbnails = tuples(FeatureSource.pictures(16, plain=True).of(images), "file_id", "features")
+    for (number, features), expected in zip(thumbnails, levels, strict=True):
+        assert features == pytest.approx(grid_means(expected, 16), abs=1 / 255), number
 
 
 def test_files_that_are_no_whole_pictures_get_an_error(spark):
     whole = [java_picture(spark, file_type, "TYPE_3BYTE_BGR")[0] for file_type in ("png", "jpeg", "bmp")]
     # The damage is made up for the test.
     damaged = [None, b"", b"<html>", b"BM" + bytes(60), b"\xff\xd8\xff\xd9"]
-    damaged += [content[:length] for content in whole for length in (12, len(content) // 2)]
+    damaged += [content[:length] for content in whole for length in (12, len(content) // 2, len(content) - 9)]
     images = spark.createDataFrame(list(enumerate(whole + damaged)), "file_id bigint, content binary")
     items = tuples(FeatureSource.pictures(side=5).of(images), "file_id", "features", "error")
     assert [error is None for *_, error in items] == [True] * len(whole) + [False] * len(damaged)
@@ -89,13 +112,63 @@ def test_a_model_learns_from_pixels_and_is_saved_with_its_preparation(spark, sam
     assert_rows(again.select("file_id", "predicted_label"), result.select("file_id", "predicted_label"))
 
 
+def test_large_thumbnails_can_be_trained_on(spark, sample):
+    result = pictures.train_from_image_bytes(spark, sample, side=32)
+    assert share_correct(result.where("split = 'test' AND status = 'scored'")) > 0.6
+
+
+def test_features_are_the_second_tanh_layer_over_the_grid_means(spark, sample, tmp_path, workspace):
+    content, levels = java_picture(spark, "png", "TYPE_INT_RGB")
+    units = read_rows(sample, "picture_networks")
+    files = [(1, "a/1.jpg", at(0), content), (2, "b/2.png", at(0), content[:-20]), (3, "a/3.txt", at(0), content)]
+    source = write_tables(tmp_path, image_files=files, picture_networks=[tuple(unit.values()) for unit in units])
+    values = grid_means(levels, 16)
+    for layer in (1, 2):
+        rows = (row for row in units if (row["network"], row["layer"]) == ("base", layer))
+        own = sorted((row["unit"], row["bias"], row["weights"]) for row in rows)
+        values = np.tanh([bias + np.dot(weights, values) for _, bias, weights in own])
+    whole, cut = tuples(pictures.extract_image_features(spark, source, workspace.path))
+    assert whole == (1, "a", "ok", pytest.approx(values, abs=1e-5)) and cut == (2, "b", "failed", None)
+    assert tuples(read_table(spark, workspace.path, "image_features")) == [(1, "a", whole[3])]
+
+
+@pytest.mark.parametrize(
+    ("column", "damaged", "problem"),
+    [
+        ("network", "if(layer = 3, 'other', network)", "layer is missing"),
+        ("network", "if(layer = 1 AND unit = 5, 'other', network)", "unit is missing"),
+        ("network", "if(layer = 1 AND unit = 63, 'other', network)", "wrong length"),
+        ("tag_name", "if(layer = 3, 'same', '')", "tag repeats"),
+        ("bias", "if(unit = 0, double('NaN'), bias)", "not finite"),
+    ],
+)
+def test_a_malformed_network_is_refused(spark, sample, column, damaged, problem):
+    # The damage is made up for the test.
+    rows = read_table(spark, sample, "picture_networks").selectExpr(f"* EXCEPT ({column})", f"{damaged} AS {column}")
+    with pytest.raises(MalformedNetworkError, match=problem):
+        import_network(rows, "base")
+
+
+def test_without_a_network_one_is_pretrained_on_the_other_folders(spark, sample, tmp_path, monkeypatch):
+    for table in ("image_files", "class_names"):
+        (tmp_path / f"{table}.parquet").write_bytes(Path(sample, f"{table}.parquet").read_bytes())
+    learned = []
+    monkeypatch.setattr(pictures, "train_network", lambda start, *_: learned.append(start) or start)
+    pictures.fine_tune_image_network(spark, str(tmp_path), side=6)
+    assert set(learned[0].labels).isdisjoint(learned[1].labels) and learned[1].width == 36
+
+
 def test_a_network_is_tuned_exported_and_reused_for_other_classes(spark, sample, workspace, tmp_path):
     report = pictures.fine_tune_image_network(spark, sample, workspace.path).first()
     assert report.accuracy_tuned > 0.7
 
     (folder,) = workspace.table("network").folders()
     network = Classifier.load(Location(spark, folder))
-    items = usable(checkpoint(FeatureSource.pictures(**network.preparation).of(chosen_images(spark, sample))))
+    items = usable(stratified_split(FeatureSource.pictures(**network.preparation).of(chosen_images(spark, sample))))
+    untrained = random_network(items, network.preparation, [64, 24], seed=1)
+    from_scratch = train_network(untrained, on_side(items, "train"), tolerance=0.05)
+    assert report.accuracy_tuned > share_correct(from_scratch.predict(on_side(items, "test")))
+
     features = np.array([vector for _, vector in tuples(items, "file_id", "features")], np.float32)
     on_spark = [[value for _, value in probs] for _, probs in tuples(network.predict(items), "file_id", "probs")]
     session = onnxruntime.InferenceSession(Path(folder, "model.onnx"))
@@ -107,4 +180,4 @@ def test_a_network_is_tuned_exported_and_reused_for_other_classes(spark, sample,
     (tmp_path / "others.csv").write_text("\n".join(lines), "utf-8")
     source = Inputs(sample, class_list=str(tmp_path / "others.csv"))
     reused = pictures.fine_tune_image_network(spark, source, pretrained=folder).first()
-    assert reused.accuracy_pretrained == 0 and reused.accuracy_tuned > 0.25
+    assert reused.accuracy_tuned > 0.25

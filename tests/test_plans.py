@@ -8,7 +8,7 @@ from classgauge.catalogue import all_jobs
 from classgauge.operators.splits import stratified_split
 from classgauge.plans import common, comparison, dataset, evaluation
 from classgauge.sources import inputs
-from tests.support import plan_of
+from tests.support import executed_plans, plan_of, shuffles_of
 
 
 def columns_read(rows) -> set[str]:
@@ -41,3 +41,15 @@ def test_splitting_shuffles_no_items(spark, sample, as_if_large):
 def test_a_large_class_list_is_not_broadcast(spark, sample, as_if_large, monkeypatch):
     monkeypatch.setattr(inputs, "MAX_BROADCAST_BYTES", 10)
     assert "Broadcast" not in plan_of(dataset.approx_stable_split(spark, sample))
+
+
+@pytest.mark.parametrize(
+    ("name", "byte_shuffles"),
+    [("upload_with_user_uploader", 1), ("incremental_image_store", 0), ("stream_image_ingest", 0)],
+)
+def test_picture_bytes_stay_out_of_shuffles_and_are_hashed_once(spark, awkward, as_if_large, name, byte_shuffles):
+    with executed_plans(spark) as plans:
+        all_jobs()[name](spark, awkward)
+    assert shuffles_of("content", plans) == byte_shuffles
+    hashed = [set(re.findall(r"sha2\((content#\d+)", plan)) for plan in plans]
+    assert sum(map(len, hashed)) <= (3 if name.startswith("stream") else 1)

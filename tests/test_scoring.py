@@ -73,6 +73,23 @@ def test_a_scorer_is_called_once_per_image_and_a_failure_loses_only_that_one(spa
     assert len(list(tmp_path.glob("call-*"))) == 20
 
 
+def test_a_stopped_scoring_repeats_only_the_open_wave(spark, twenty_images, tmp_path, workspace, stopping_at):
+    def scorer(_content):
+        (tmp_path / f"call-{uuid.uuid4()}").touch()
+        return {"a": 1.0}
+
+    with stopping_at("pass-1", 2):
+        scoring.score_with_user_scorer(spark, twenty_images, workspace.path, scorer=scorer, wave_size=8)
+    assert scoring.score_with_user_scorer(spark, twenty_images, workspace.path, scorer=scorer).count() == 20
+    assert len(list(tmp_path.glob("call-*"))) == 20 + 8
+
+    write_tables(tmp_path / "in", score_responses=[(1, "v2", 0, "a", at(0), at(0), None, [("a", 1.0)])])
+    scoring.resume_scoring(spark, twenty_images, str(tmp_path / "open"))
+    options = {"scorer": lambda _content: {"b": 1.0}, "work_list": str(tmp_path / "open")}
+    anew = scoring.score_with_user_scorer(spark, twenty_images, workspace.path, **options)
+    assert tuples(anew, "file_id", "predicted_label") == [(number, "b") for number in range(1, 20)]
+
+
 def test_the_call_rate_holds_across_tasks(spark, twenty_images):
     start = time.time()
 

@@ -6,7 +6,7 @@ import pytest
 
 from classgauge.models.classifiers import TrainingError
 from classgauge.models.registry import ModelRegistry
-from classgauge.models.search import default_candidates
+from classgauge.models.search import Candidate, default_candidates
 from classgauge.operators.examples import FeatureSource
 from classgauge.plans import stages
 from classgauge.sources.inputs import Inputs
@@ -50,7 +50,7 @@ def test_a_stage_refuses_missing_or_unfinished_input(spark, awkward, workspace,
 def test_a_restarted_run_redoes_no_finished_stage_and_gives_the_same_rows(spark, sample, workspace, stopping_at):
     with stopping_at("test_items", 1):
         stages.run_all_stages(spark, sample, workspace.path)
-    assert stages.finished_stages(workspace) == ["prepare", "train", "publish"]
+    assert list(stages.finished_stages(workspace)) == ["prepare", "train", "publish"]
     restarted = stages.run_all_stages(spark, sample, workspace.path)
     assert not workspace.table("images").superseded_folders() and not workspace.table("examples").superseded_folders()
     assert_rows(restarted, stages.run_all_stages(spark, sample))
@@ -66,6 +66,18 @@ def test_a_restarted_run_redoes_no_finished_stage_and_gives_the_same_rows(spark,
     trained_on = set(tuples(workspace.read("examples"), "file_id"))
     assert trained_on < set(tuples(workspace.read("images").where("split = 'train'"), "file_id"))
 
+    with stopping_at("images", 2):
+        stages.run_all_stages(spark, sample, workspace.path, seed=7)
+    assert not stages.finished_stages(workspace)
+
+
+def test_the_winner_is_fitted_again_on_all_training_examples(spark, awkward):
+    sizes, linear = [], default_candidates()[0]
+    noting = Candidate("noting", lambda training: sizes.append(training.size) or linear.fit(training))
+    stages.improve_and_compare(spark, awkward, candidates=[noting])
+    classes = Counter(label for label, _ in example_rows(awkward).values())
+    assert sizes[0] < sizes[1] == sum(size * 4 // 5 for size in classes.values())
+
 
 def test_a_whole_run_needs_nothing_but_picture_folders(spark, sample, tmp_path):
     images = image_rows(sample)

@@ -50,10 +50,20 @@ def one_class(spark, tmp_path) -> str:
 def test_moments_equal_a_local_sum_however_the_rows_are_divided(awkward, items, partitions):
     moments = discriminant.class_moments(checkpoint(usable(items).repartition(partitions)), 24)
     examples = example_rows(awkward).values()
-    assert moments.keys() == {label for label, _ in examples}
-    for label, total in moments.items():
-        rows = np.array([[1, *features] for own, features in examples if own == label])
-        assert total == pytest.approx(rows.T @ rows)
+    assert moments.sums.keys() == {label for label, _ in examples}
+    for label, total in moments.sums.items():
+        assert total == pytest.approx(np.sum([[1, *features] for own, features in examples if own == label], axis=0))
+    rows = np.array([features for _, features in examples])
+    assert moments.products == pytest.approx(rows.T @ rows)
+
+
+def test_many_classes_with_wide_features_train_and_cross_validate(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    vectors = np.tile(draw.normal(size=(107, 512)), (15, 1)) + draw.normal(size=(107 * 15, 512))
+    rows = [(number, f"c{number % 107}", vector) for number, vector in enumerate(vectors.tolist())]
+    source = write_tables(tmp_path, image_features=rows, class_names=[(f"c{n}", "") for n in range(107)])
+    assert share_correct(training.train_quick_classifier(spark, source, width=512).where("split = 'test'")) > 0.95
+    assert share_correct(training.cross_validated_performance(spark, source, width=512)) > 0.95
 
 
 def test_the_quick_model_predicts_held_out_examples(spark, sample, workspace):
@@ -166,7 +176,20 @@ def test_a_candidate_that_overruns_the_budget_is_cancelled(spark, items):
     trials = search(examples, 24, 8 / 3600, [linear, endless, linear])
     assert [trial.candidate_no for trial in trials] == [1] and time.monotonic() - started < 30
     with pytest.raises(TrainingError, match="budget"):
-        search(examples, 24, 0)
+        search(examples, 24, 0, default_candidates())
+
+
+def test_the_budget_must_cover_the_required_candidates(spark, awkward, workspace, monkeypatch):
+    def within_budget(count: int) -> None:
+        in_time = iter([True] * count)
+        monkeypatch.setattr("classgauge.models.search._until", lambda _, __, work: next(in_time, None) and work())
+
+    within_budget(4)
+    assert training.train_advanced_search(spark, awkward, workspace.path).count() == 4
+    assert tuples(workspace.read("unfinished_candidates"), "candidate_no") == [(5,), (6,)]
+    within_budget(3)
+    with pytest.raises(TrainingError, match="Only 3 candidates"):
+        training.train_advanced_search(spark, awkward)
 
 
 def test_cross_validation_predicts_each_fold_from_the_others(spark, sample, workspace):

@@ -1,4 +1,5 @@
-from collections import defaultdict
+import uuid
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -60,4 +61,30 @@ def test_a_second_upload_sends_only_what_the_first_left_open(spark, tmp_path, wo
     assert tuples(second) == [("a", 1, 2, 2, 0, 0), ("b", 1, 2, 2, 0, 0)]
     grown = [(0, "a/!new.png", at(0), b"new"), *((file_id + 1, *rest) for file_id, *rest in files)]
     upload.upload_with_user_uploader(spark, write_tables(tmp_path, image_files=grown), workspace.path)
-    assert tuples(workspace.table("upload_log").read("attempt-3"), "file_name") == [("!new.png",)]
+    assert tuples(workspace.table("upload_log").read("wave-3"), "file_name") == [("!new.png",)]
+
+
+def test_a_stopped_upload_repeats_only_the_open_wave(spark, tmp_path, workspace, stopping_at):
+    files = [(number, f"a/{number}.png", at(0), b"x") for number in range(12)]
+    source = write_tables(tmp_path, class_names=[("a", "A")], image_files=files)
+
+    def noting(_label, batch):
+        (tmp_path / f"call_{batch[0][0]}_{uuid.uuid4()}").touch()
+        return ["OK"] * len(batch)
+
+    options = {"uploader": noting, "batch_size": 2, "wave_size": 4}
+    with stopping_at("upload_log", 2):
+        upload.upload_with_user_uploader(spark, source, workspace.path, **options)
+    upload.upload_with_user_uploader(spark, source, workspace.path, **options)
+    calls = Counter(call.name.split("_")[1] for call in tmp_path.glob("call_*"))
+    assert calls == {"0.png": 1, "2.png": 1, "4.png": 2, "6.png": 2, "8.png": 1, "10.png": 1}
+    assert tuples(workspace.read("upload_log"), "file_id") == [(number,) for number in range(12)]
+
+
+def test_an_upload_can_be_limited_to_a_work_list(spark, tmp_path, workspace):
+    files = [(number, f"a/{number}.png", at(0), b"x") for number in range(3)]
+    results = [(1, "main", 1, "a", 0, "OK", at(0)), (2, "main", 1, "a", 1, "ErrorSize", at(0))]
+    source = write_tables(tmp_path, class_names=[("a", "A")], image_files=files, upload_results=results)
+    upload.resume_upload(spark, source, str(tmp_path / "open"))
+    upload.upload_with_user_uploader(spark, source, workspace.path, work_list=str(tmp_path / "open"))
+    assert tuples(workspace.read("upload_log"), "file_id") == [(1,), (2,)]
