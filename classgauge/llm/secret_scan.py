@@ -35,11 +35,12 @@ class CharacterClass:
     mixture: str
 
 
+# Hexadecimal, base32 and base64 strings.
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", string.hexdigits, 20, 3.0, r"\A(?=.*[0-9])(?=.*[A-Fa-f])"),
-    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 20, 3.6, r"\A(?=.*[2-7])(?=.*[G-Z])"),
+    CharacterClass("random_hex", string.hexdigits, 20, 3.0, r"\A(?=.*[0-9])(?=.*[A-Fa-f])"),
+    CharacterClass("random_upper", string.ascii_uppercase + "234567", 20, 3.6, r"\A(?=.*[2-7])(?=.*[G-Z])"),
     CharacterClass(
-        "entropy_base64",
+        "random_mixed",
         string.ascii_letters + string.digits + "+/_-",
         20,
         3.6,

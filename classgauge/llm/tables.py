@@ -1,12 +1,11 @@
 """The corpus tables, and intermediate tables in the folder that all executors share."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classgauge.runtime import session_settings, shared_folder
-from classgauge.sources.files import Location, literal_path
+from classgauge.runtime import session_settings
+from classgauge.sources.files import literal_path
+from classgauge.sources.store import ScratchFolder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -43,15 +42,14 @@ class StoredRows:
 
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
-        self._folder = Location(spark, shared_folder(spark)) / f"corpus-{uuid.uuid4().hex}"
+        self._folder = ScratchFolder(spark)
         with session_settings(spark, _FREE_SHUFFLES):
             rows.write.options(**_WRITE_OPTIONS).parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(literal_path(self._folder.path))
 
     def discard(self) -> None:
         """Remove the folder that this object made, once nothing will read the rows again."""
-        system, path = self._folder.handles()
-        system.delete(path, True)
+        self._folder.discard()
 
     def replaced_by(self, rows: DataFrame) -> "StoredRows":
         """Store ``rows``, the last thing to be computed from these, and then discard these."""
