@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 PAGE, MAIN, ARTICLE = range(3)
@@ -14,6 +15,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+_CONTAINERS = frozenset("center div section td".split())
 _FURNITURE = frozenset("aside dialog footer menu nav".split())
 _BLOCKS = _HEADINGS | _FURNITURE | frozenset(
     """address article blockquote body caption center dd details div dl dt fieldset figcaption figure form header
@@ -45,10 +47,11 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Place(NamedTuple):
-    """What an open element passes on to all that it holds."""
+    """What an open element passes on to all that it holds. ``container`` numbers the nearest general container."""
 
     tag: str = ""
     block_tag: str = ""
+    container: int = 0
     region: int = PAGE
     unseen: bool = False
     furniture: bool = False
@@ -57,7 +60,12 @@ class Place(NamedTuple):
     heading: bool = False
     link: bool = False
 
-    def inside(self, tag: str, attributes: dict[str, str | None]) -> "Place":
+    @property
+    def is_paragraph(self) -> bool:
+        """Whether text here is in a paragraph, heading or list of some container, rather than loose in it."""
+        return bool(self.container) and self.block_tag not in _CONTAINERS
+
+    def inside(self, tag: str, attributes: dict[str, str | None], number: int) -> "Place":
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))} if names else set()
         is_main = tag == "main" or attributes.get("role") == "main"
@@ -68,6 +76,7 @@ class Place(NamedTuple):
         return Place(
             tag,
             tag if tag in _BLOCKS else self.block_tag,
+            number if tag in _CONTAINERS else self.container,
             max(self.region, ARTICLE if is_article else MAIN if is_main else PAGE),
             self.unseen or tag in _UNSEEN or bool(hidden),
             not is_main and (self.furniture or tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)),
@@ -79,7 +88,7 @@ class Place(NamedTuple):
         )
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Block:
     text: str
     words: list[str]
@@ -91,7 +100,7 @@ class _Segmenter(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [Place()], Counter()
+        self._open, self._open_tags, self._numbers = [Place()], Counter(), count(1)
         self._parts: list[str] = []
         self._linked, self._after_break, self._place = 0, False, Place()
 
@@ -106,7 +115,7 @@ class _Segmenter(HTMLParser):
         elif tag == "a":
             self._close("a")
         if tag not in _VOID:
-            place = self._open[-1].inside(tag, dict(attrs))
+            place = self._open[-1].inside(tag, dict(attrs), next(self._numbers))
             # Furniture within a line of text is dropped from it, rather than condemning the whole block.
             inline_furniture = tag not in _BLOCKS and place.furniture and not self._open[-1].furniture
             self._open.append(place._replace(unseen=True) if inline_furniture else place)

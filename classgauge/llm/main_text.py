@@ -7,10 +7,11 @@ menus or its article, the marks count as evidence too. Pages are handled where t
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -100,19 +101,38 @@ def _inherited(blocks: list[Block], labels: list[Label], edge: Label) -> list[bo
     ]
 
 
+def _both_passes(blocks: list[Block], rules: BlockRules, in_article: bool) -> set[Block]:
+    """The blocks that are kept. The edges of an article count as good neighbours, those of a page as bad."""
+    labels = [Label.BAD if _is_furniture(block) else rules.label(block, in_article) for block in blocks]
+    return set(compress(blocks, _inherited(blocks, labels, Label.GOOD if in_article else Label.BAD)))
+
+
+def _unmarked_article(blocks: list[Block], good: set[Block]) -> list[Block]:
+    """The paragraphs of the container with most of the good ones, or with the title if there are none."""
+    paragraphs, sizes = [block for block in blocks if block.place.is_paragraph], Counter()
+    for block in paragraphs:
+        if block in good or block.place.block_tag == "h1" and not good:
+            sizes[block.place.container] += len(block.text)
+    home = max(sizes, key=sizes.get, default=None)
+    return [block for block in paragraphs if block.place.container == home and not _NOTICE.search(block.text)]
+
+
 def article_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The kept blocks of one page in order, one to a line."""
     blocks = split_blocks(html)
     own = [block for block in blocks if not _is_furniture(block)]
     region = _article_region(own)
+    own = [block for block in own if block.place.region >= region]
     if region > PAGE:
-        blocks = [block for block in own if block.place.region >= region]
-    labels = [Label.BAD if _is_furniture(block) else rules.label(block, region > PAGE) for block in blocks]
+        good = _both_passes(own, rules, in_article=True)
+    else:
+        good = _both_passes(blocks, rules, in_article=False)
+        good |= _both_passes(_unmarked_article(own, good), rules, in_article=True)
     kept = []
-    for block, good in zip(blocks, _inherited(blocks, labels, Label.GOOD if region > PAGE else Label.BAD)):
-        if kept and block.place.heading and not _is_furniture(block) and _COMMENTS_HEADING.fullmatch(block.text):
+    for block in own:
+        if kept and block.place.heading and _COMMENTS_HEADING.fullmatch(block.text):
             break
-        if good:
+        if block in good:
             kept.append(block.text)
     return "\n".join(kept)
 

@@ -40,6 +40,12 @@ def test_without_marks_short_blocks_inherit_from_their_decided_neighbours():
     assert article_text(page) == f"Title\n{FIRST}\nYes.\n{SECOND}"
 
 
+def test_short_paragraphs_at_the_edge_of_the_articles_container_are_kept():
+    around = f"<div>{MENU}</div><div><p>Buy now</div><div>%s</div><div><p>Imprint</div>"
+    assert article_text(around % f"<p>First.<p>{FIRST}<p>Last.") == f"First.\n{FIRST}\nLast."
+    assert article_text(around % "<h1>Title</h1><p>Nothing more.") == "Title\nNothing more."
+
+
 def test_without_marks_long_blocks_need_stop_words_and_few_links():
     keywords, linked = "cheap flights hotels deals " * 9, f"<a href='/x'>{OTHER}</a> more"
     assert article_text(f"<div>{keywords}</div><p>{FIRST}</p><div>{linked}</div>") == FIRST
