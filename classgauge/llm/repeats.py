@@ -4,15 +4,15 @@ Sorting suffixes moves many bytes for each byte of text, so two lossless steps f
 change the result. Each window of text is represented by an anchor, a substring chosen by the window's
 content alone (winnowing); a window whose anchor occurs once in the corpus can't be repeated and is left
 out. And byte-identical passages enter the sort once, which also keeps large groups of copies from
-crowding any task; they are then screened again, with longer anchors. All other repeats are found
-by the suffix sort in ``suffix_array``.
+crowding any task; they are then joined up and screened again, with longer anchors. All other
+repeats are found by the suffix sort in ``suffix_array``.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classgauge.llm.arrays import GOLDEN, bytes_of, run_starts, scramble
@@ -94,13 +94,25 @@ def _recurring_passages(passages: DataFrame, length: int, share: float, cut: boo
     return StoredRows(with_corpus_counts(rows, extract, finish, schema, block_bytes))
 
 
+def _stitched(passages: DataFrame, length: int) -> DataFrame:
+    """Join passages whose windows follow one another, so that the bytes that they share are there only once."""
+    start, text, in_order = F.col("start"), F.col("text"), Window.partitionBy("document").orderBy("start")
+    follows = start.eqNullSafe(F.lag(start + F.length(text) - length + 1).over(in_order))
+    part = F.struct(start, F.when(follows, F.substr(text, F.lit(length))).otherwise(text).alias("text")).alias("part")
+    parts = passages.select("document", part, F.max(F.when(~follows, start)).over(in_order).alias("start"))
+    whole = F.expr("listagg(part.text) WITHIN GROUP (ORDER BY part.start)")
+    return parts.groupBy("document", "start").agg(whole.alias("text"))
+
+
 def _repeated_spans(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
     """Per ``document``, sorted ``spans`` over its repeated windows, as ``start << 32 | end``. They may overlap."""
     start, end = F.col("start"), F.col("start") + F.length("text")
     recurring = _recurring_passages(texts.withColumn("start", F.lit(0)), length, 2 / 3, True, block_bytes)
     firsts = recurring.rows.groupBy("text").agg(F.min(F.struct("document", "start")).alias("first"))
     distinct = StoredRows(firsts.select("first.*", "text"))
-    contested = _recurring_passages(distinct.rows, length, 0.9, False, block_bytes)
+    stitched = StoredRows(_stitched(distinct.rows, length))
+    contested = _recurring_passages(stitched.rows, length, 0.9, False, block_bytes)
+    stitched.discard()
 
     key = [F.col("document.unnamed"), F.coalesce("document.doc_id", F.lit(0)), F.col("document.text_hash"), start]
     unnamed, doc_id, text_hash, offset = (F.col("key")[place] for place in range(len(key)))

@@ -95,8 +95,8 @@ class _DirectSort:
     def keys(self, entries: np.ndarray, own: int, other: int) -> np.ndarray:
         return _as_bytes(entries[:, 1:])
 
-    def differ(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        return (before != after).any(axis=1)
+    def ranks(self, entries: np.ndarray) -> np.ndarray:
+        return 1 + dense_ranks(entries.T)
 
     def pushed(self, stack: _Stack, names: bytes) -> _Stack:
         return [*stack, names] if self.sampled else [*stack[:-1], names]
@@ -138,7 +138,14 @@ class _Merge:
     def keys(self, entries: np.ndarray, own: int, other: int) -> np.ndarray:
         return _as_bytes(np.delete(entries, [0, self._first_rank + 1 - _COMMON_RANK[own, other]], axis=1))
 
-    def differ(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    def ranks(self, entries: np.ndarray) -> np.ndarray:
+        """Ranks from 1 that rise wherever a prefix differs from the adjacent one."""
+        order = _merged_order(self, entries)
+        ordered, ranks = entries[order], np.empty_like(order)
+        ranks[order] = 1 + offsets_of(self._differ(ordered[:-1], ordered[1:]))
+        return ranks
+
+    def _differ(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         def common_rank(own: np.ndarray, other: np.ndarray) -> np.ndarray:
             return np.where(_COMMON_RANK[own[:, 0], other[:, 0]], own[:, first + 1], own[:, first])
 
@@ -225,14 +232,6 @@ def _merged_order(sort: _Sort, entries: np.ndarray) -> np.ndarray:
     return order
 
 
-def _ranks(sort: _Sort, entries: np.ndarray) -> np.ndarray:
-    """Ranks from 1 that rise wherever a prefix differs from the adjacent one."""
-    order = _merged_order(sort, entries)
-    ordered, ranks = entries[order], np.empty_like(order)
-    ranks[order] = 1 + offsets_of(sort.differ(ordered[:-1], ordered[1:]))
-    return ranks
-
-
 def _splitters(sort: _Sort, state: DataFrame, range_size: int) -> np.ndarray:
     """Entries that cut the order into at most ``MAX_RANGES`` even ranges."""
     count = min(1 + (state.agg(F.sum("entries")).first()[0] or 0) // range_size, MAX_RANGES)
@@ -267,7 +266,7 @@ def _advance(state: DataFrame, sort: _Sort, following: _Sort, range_size: int) -
         return ((number, entries[run]) for number, run in _by_range(sort, entries, splitters.value))
 
     def answer(number: int, questions: Arrays) -> Arrays:
-        return split_like(number << _RANK_BITS | _ranks(sort, np.concatenate(questions)), questions)
+        return split_like(number << _RANK_BITS | sort.ranks(np.concatenate(questions)), questions)
 
     def finish(block: int, body: bytes, answers: Arrays) -> pa.Table:
         *stack, slots = pickle.loads(body)
@@ -290,7 +289,7 @@ def _later_occurrences(state: DataFrame, sort: _Sort, range_size: int, key_lengt
 
     def answer(number: int, questions: Arrays) -> Arrays:
         places, entries = np.hsplit(np.concatenate(questions), [key_length + 1])
-        ranks, earliest = _ranks(sort, entries), np.ones(len(entries), bool)
+        ranks, earliest = sort.ranks(entries), np.ones(len(entries), bool)
         for column in places.T:
             lowest = np.full(ranks.max() + 1, column.max())
             np.minimum.at(lowest, ranks[earliest], column[earliest])

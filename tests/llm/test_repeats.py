@@ -26,7 +26,7 @@ def test_the_recursion_ranks_suffixes_as_sorting_them_does(period, changes, leng
     for sort in sorts:
         levels = suffix_array._top(stack, sort.reads)
         names = sort.wanted(levels[0]).astype(np.int64)
-        names[names > 0] = suffix_array._ranks(sort, np.column_stack(sort.entries(np.flatnonzero(names), *levels)))
+        names[names > 0] = sort.ranks(np.column_stack(sort.entries(np.flatnonzero(names), *levels)))
         stack = sort.pushed(stack, pack(names))
     prefixes = [bytes(text[start : start + length]) for start in range(len(text) - length + 1)]
     in_order = sorted(set(prefixes))
