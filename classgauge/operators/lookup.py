@@ -8,14 +8,17 @@ from classgauge.runtime import salt_count
 _HOT_SHARE = 0.01
 
 
-def look_up(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def look_up(rows: DataFrame, dimension: DataFrame, key: str, once_per: str | None = None) -> DataFrame:
     """Add the columns of a large ``dimension`` with unique keys to stored ``rows``.
 
     One pass without a shuffle names at most 100 keys, among them all that hold over 1% of the rows.
-    Only those are salted, so only their dimension rows are copied.
+    Only those are salted, so only their dimension rows are copied. Given ``once_per``, rows
+    that repeat its value are dropped in the same shuffle.
     """
     (hot_keys,) = rows.freqItems([key], _HOT_SHARE).first()
     salts = F.when(F.col(key).isin(hot_keys), salt_count(rows.sparkSession)).otherwise(1)
-    left = rows.withColumn("salt", F.pmod(F.monotonically_increasing_id(), salts).cast("int"))
+    draw = F.xxhash64(once_per) if once_per else F.monotonically_increasing_id()
+    left = rows.withColumn("salt", F.pmod(draw, salts).cast("int"))
     right = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right, [key, "salt"], "left").drop("salt")
+    joined = left.join(right, [key, "salt"], "left")
+    return (joined.dropDuplicates([key, "salt", once_per]) if once_per else joined).drop("salt")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgauge.functions.paths import file_name_of
+from classgauge.operators.lookup import look_up
 from classgauge.operators.metrics import METRICS, class_report
-from classgauge.operators.scoring import distinct_answers, scored
+from classgauge.operators.scoring import read_answers, scored
 from classgauge.plans.common import responses, saved_counts
 from classgauge.runtime import checkpoint
 from classgauge.sources import prediction_csv, summaries
@@ -39,11 +40,8 @@ def export_prediction_csv(spark: SparkSession, source: Source, output: str | Non
     answers = responses(spark, source)
     classes = class_lists(answers, "model")
     names = read_table(spark, source, "image_files").select("file_id", file_name_of(F.col("path")).alias("image"))
-    predictions = (
-        scored(distinct_answers(answers))
-        .join(names, "file_id", "left")
-        .withColumn("image", F.coalesce("image", F.col("file_id").cast("string")))
-    )
+    named = look_up(answers, names, "file_id", once_per="response_id")
+    predictions = scored(read_answers(named)).withColumn("image", F.coalesce("image", F.col("file_id").cast("string")))
     table = Workspace(spark, output).table("prediction_csv")
     prediction_csv.write_prediction_csv(table, predictions, classes)
     return prediction_csv.read_exported_csv(table, classes)
