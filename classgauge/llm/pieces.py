@@ -79,24 +79,31 @@ def _segment(processor: SentencePieceProcessor, questions: Arrays) -> Arrays:
     return np.split(asked.flatten().to_numpy() + 1, asked.offsets.to_numpy()[borders[1:-1]])
 
 
-def encode(docs: DataFrame, model: bytes, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _decoded(processor: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
+    texts = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in ids)
+    return pa.array(texts, pa.string())
+
+
+def encode(docs: DataFrame, model: bytes, round_trip: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and the ``ids`` of its whole text, without begin and end ids.
 
-    ``model`` comes from ``load_model``. Null and empty texts get no ids, and a text longer than a block is a
-    block by itself. Ids may be null or repeat, since they are only passed on. Other columns are ignored,
-    and no rows give no rows.
+    ``model`` comes from ``load_model``. A ``round_trip`` adds the text that the ids give back as ``decoded``,
+    in the same task, which spares the second Python process that ``decode`` would need.
+
+    Null and empty texts get no ids, and a text longer than a block is a block by itself. A ``doc_id`` may
+    be null or repeat, since it is only passed on. Other columns are ignored, and no rows give no rows.
     """
     blocks, owners = text_blocks(docs.select("doc_id", text_or_empty().alias("text")), block_bytes)
     shared_model = docs.sparkSession.sparkContext.broadcast(model)
 
+    def processor() -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=shared_model.value)
+
     def ask(body: bytes) -> Questions:
         distinct = _chunks(rows_of(body)["text"])[0].dictionary
         order, owner = _asking_order(distinct, owners)
         return ((number, bytes_of(distinct.take(own))[0]) for number, own in by_owner(owner, order))
 
-    def answer(owner: int, questions: Arrays) -> Arrays:
-        return _segment(SentencePieceProcessor(model_proto=shared_model.value), questions)
-
     def join_back(block: int, body: bytes, answers: Arrays) -> pa.Table:
         rows, ended = rows_of(body), joined(answers).astype(np.int32)
         chunks, first_chunks = _chunks(rows["text"])
@@ -104,9 +111,13 @@ def encode(docs: DataFrame, model: bytes, block_bytes: int = BLOCK_BYTES) -> Dat
         places = np.argsort(_asking_order(chunks.dictionary, owners)[0])
         ids = table.take(places[chunks.indices.to_numpy()])
         per_text = pa.ListArray.from_arrays(ids.offsets.take(first_chunks), ids.flatten())
-        return pa.table({"doc_id": rows["doc_id"], "ids": per_text})
+        result = {"doc_id": rows["doc_id"], "ids": per_text}
+        if round_trip:
+            result["decoded"] = _decoded(processor(), per_text)
+        return pa.table(result)
 
-    return consult_owners(blocks, ask, answer, join_back, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>")
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>" + (", decoded string" if round_trip else "")
+    return consult_owners(blocks, ask, lambda _, questions: _segment(processor(), questions), join_back, schema)
 
 
 def decode(ids: Column | str, model: bytes) -> Column:
@@ -115,8 +126,6 @@ def decode(ids: Column | str, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
-        for batch in batches:
-            texts = [processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in batch]
-            yield pa.array(texts, pa.string())
+        return (_decoded(processor, batch) for batch in batches)
 
     return decode_ids(ids)

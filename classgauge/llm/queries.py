@@ -48,21 +48,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_report(encoded: DataFrame, model: bytes) -> DataFrame:
-    """Add to ``pieces.encode`` rows their number of ids, and digests of the ids and of the text that they decode to."""
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("ids").cast("bigint"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-            "decoded_sha256": F.sha2(pieces.decode("ids", model), 256),
-        }
+def token_report(docs: DataFrame) -> DataFrame:
+    """Each row's SentencePiece ``ids``, their number, and digests of them and of the text that they decode to."""
+    return pieces.encode(docs, pieces.load_model(PIECE_MODEL), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the SentencePiece model and decode it again."""
-    model = pieces.load_model(PIECE_MODEL)
-    return token_report(pieces.encode(read_table(spark, folder, "documents"), model), model).drop("ids")
+    return token_report(read_table(spark, folder, "documents")).drop("ids")
 
 
 def _span_report(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
