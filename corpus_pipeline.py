@@ -8,7 +8,7 @@ no rows. What a stage does with nulls, long texts and repeated rows is said in i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classgauge.llm import mixing, near_duplicates, pieces, quality, queries, secret_scan
+from classgauge.llm import mixing, near_duplicates, quality, queries, secret_scan
 from classgauge.llm.tables import StoredRows, read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -43,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeated or not, its ``ids``, their number and digests. Null and empty texts have no ids."""
-    model = pieces.load_model(queries.PIECE_MODEL)
-    return queries.token_report(pieces.encode(docs, model), model)
+    return queries.token_report(docs)
 
 
 STAGES = [
