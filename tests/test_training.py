@@ -171,7 +171,7 @@ def test_the_search_keeps_the_candidate_that_validates_best(spark, sample, works
 
 def test_a_candidate_that_overruns_the_budget_is_cancelled(spark, items):
     endless = Candidate("endless", lambda _: spark.range(10**15).where("sha2(string(id), 256) = ''").count())
-    examples, linear = stratified_split(usable(items)), default_candidates()[0]
+    examples, linear = stratified_split(usable(items)), Candidate("optional", default_candidates()[0].fit)
     started = time.monotonic()
     trials = search(examples, 24, 8 / 3600, [linear, endless, linear])
     assert [trial.candidate_no for trial in trials] == [1] and time.monotonic() - started < 30
