@@ -1,6 +1,6 @@
 """Small helpers for the Arrow and numpy arrays that tasks work on."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -61,26 +61,51 @@ def binary_array(data: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(data)])
 
 
-def dense_ranks(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """Number the distinct rows of non-negative columns from 0, in lexicographic order.
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
 
-    Columns are packed into one machine word while they fit, since sorting words is many times faster.
-    """
 
-    def ranked(values: np.ndarray) -> np.ndarray:
-        return np.unique(values, return_inverse=True)[1]
+def _ranked(values: np.ndarray) -> np.ndarray:
+    """Dense ranks of non-negative numbers. Where a number leaves room for its place, a plain sort gives the order."""
+    place_bits = len(values).bit_length()
+    if _bits(values) + place_bits > 63:
+        order = values.argsort()
+    else:
+        order = np.sort(values << place_bits | np.arange(len(values))) & 2**place_bits - 1
+    ranks = np.empty_like(order)
+    ranks[order] = np.cumsum(run_starts(values[order])) - 1
+    return ranks
 
-    def bits(values: np.ndarray) -> int:
-        return int(np.max(values, initial=0)).bit_length()
 
-    packed = np.int64(0)
-    for column in columns:
-        if bits(packed) + bits(column) > 63:
-            packed = ranked(packed)
-        if bits(packed) + bits(column) > 63:
-            column = ranked(column)
-        packed = packed << bits(column) | column
-    return ranked(packed)
+def dense_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Number the distinct rows of non-negative columns from 0, in lexicographic order.
+
+    Rows are ranked by as many columns as fit one machine word. Only the groups whose rows then
+    still differ are ranked further.
+    """
+    packed, *rest = columns
+    if rest and _bits(packed) + _bits(rest[0]) > 63:
+        packed = _ranked(packed)
+    if rest and _bits(packed) + _bits(rest[0]) > 63:
+        rest[0] = _ranked(rest[0])
+    while rest and _bits(packed) + _bits(rest[0]) <= 63:
+        packed = packed << _bits(rest[0]) | rest.pop(0)
+    groups = _ranked(packed)
+    if not rest:
+        return groups
+
+    member, sizes = np.empty(groups.max() + 1, np.int64), np.ones(groups.max() + 1, np.int64)
+    member[groups] = np.arange(len(groups))
+    fellow = member[groups]
+    sizes[groups[np.any([column != column[fellow] for column in rest], axis=0)]] = 0
+    mixed = np.flatnonzero(sizes[groups] == 0)
+    finer = dense_ranks([column[mixed] for column in (groups, *rest)])
+    refined = offsets_of(sizes)[groups[mixed]] + finer
+    parent = np.empty(finer.max(initial=-1) + 1, np.int64)
+    parent[finer] = groups[mixed]
+    ranks = offsets_of(sizes + np.bincount(parent, minlength=len(sizes)))[groups]
+    ranks[mixed] = refined
+    return ranks
 
 
 def dense_codes(values: np.ndarray) -> np.ndarray:

@@ -35,10 +35,9 @@ def pack(array: np.ndarray) -> bytes:
     columns = []
     for column in np.atleast_2d(array.T):
         column = np.ascontiguousarray(column).view(f"u{array.itemsize}")
-        highest = column.max(initial=0)
-        column = column.astype(np.min_scalar_type(highest), copy=False)
-        shifts = range(0, int(highest).bit_length(), 8)
-        columns.append([(column >> shift).astype(np.uint8).tobytes() for shift in shifts])
+        width = (int(column.max(initial=0)).bit_length() + 7) // 8
+        planes = column.view(np.uint8).reshape(-1, array.itemsize)[:, :width].T.copy()
+        columns.append([plane.tobytes() for plane in planes])
     return zstandard.compress(pickle.dumps((array.dtype.str, array.shape, columns)), 1)
 
 

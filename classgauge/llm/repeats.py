@@ -136,6 +136,8 @@ def _repeated_spans(texts: DataFrame, length: int, block_bytes: int) -> DataFram
 
 def _without_spans(text: bytes, spans: np.ndarray) -> dict:
     """Merge the spans of ``_repeated_spans`` and cut them out of the text."""
+    if not len(spans):
+        return {"removed": [], "kept": text}
     reach = np.maximum.accumulate(spans & 0xFFFFFFFF)
     opens = spans >> 32 > np.append(-1, reach)[:-1]
     starts, ends = (spans[opens] >> 32).tolist(), reach[np.roll(opens, -1)].tolist()

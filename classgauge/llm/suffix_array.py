@@ -69,6 +69,11 @@ def _words(symbols: np.ndarray, positions: np.ndarray, count: int, bits: int) ->
     return columns
 
 
+def _matrix(columns: Arrays) -> np.ndarray:
+    """The columns side by side, each kept in one piece, which is how they are packed."""
+    return np.array(columns).T
+
+
 def _as_bytes(entries: np.ndarray) -> np.ndarray:
     """Each row as one byte string that sorts as the row does."""
     return entries.astype(">i8", order="C").view(f"S{8 * entries.shape[1]}").ravel()
@@ -262,7 +267,7 @@ def _advance(state: DataFrame, sort: _Sort, following: _Sort, range_size: int) -
 
     def ask(body: bytes) -> Questions:
         *levels, slots = _top(pickle.loads(body), sort.reads + 1)
-        entries = np.column_stack(sort.entries(_first_places(slots), *levels))
+        entries = _matrix(sort.entries(_first_places(slots), *levels))
         return ((number, entries[run]) for number, run in _by_range(sort, entries, splitters.value))
 
     def answer(number: int, questions: Arrays) -> Arrays:
@@ -283,8 +288,8 @@ def _later_occurrences(state: DataFrame, sort: _Sort, range_size: int, key_lengt
     def ask(body: bytes) -> Questions:
         keys, starts, *levels, slots = map(unpack, pickle.loads(body))
         first = _first_places(slots)
-        entries, own = np.column_stack(sort.entries(first, *levels)), np.searchsorted(starts, first, "right") - 1
-        placed = np.column_stack([keys[own], first - starts[own], entries])
+        entries, own = _matrix(sort.entries(first, *levels)), np.searchsorted(starts, first, "right") - 1
+        placed = _matrix([*keys.T[:, own], first - starts[own], *entries.T])
         return ((number, placed[run]) for number, run in _by_range(sort, entries, splitters.value))
 
     def answer(number: int, questions: Arrays) -> Arrays:

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from classgauge.llm import queries, repeats, suffix_array
+from classgauge.llm.arrays import dense_ranks
 from classgauge.llm.blocks import pack
 from classgauge.llm.tables import document_key, read_table
 from tests.llm.brute_force import sha256, without_repeats
@@ -33,6 +34,13 @@ def test_the_recursion_ranks_suffixes_as_sorting_them_does(period, changes, leng
     assert names[names > 0].tolist() == [1 + in_order.index(prefix) for prefix in prefixes]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**20, 2**40, 2**62])] * 5), max_size=40))
+def test_rows_of_wide_numbers_are_ranked_in_order(rows):
+    in_order = sorted(set(rows))
+    assert dense_ranks(np.array(rows, np.int64).reshape(-1, 5).T).tolist() == list(map(in_order.index, rows))
+
+
 def test_the_report_equals_brute_force(spark, any_corpus):
     rows = read_table(spark, any_corpus, "documents").select(document_key(), "text").orderBy("document").collect()
     distinct = dict(rows)
