@@ -100,6 +100,12 @@ def test_files_that_are_no_whole_pictures_get_an_error(spark):
     assert np.shape(thumbnails) == (3, 25) and np.ptp(thumbnails, axis=0).max() < 0.2
 
 
+@pytest.mark.parametrize("rows", [[], [(1, None)]])
+def test_a_tree_without_any_picture_is_no_error(spark, rows):
+    items = FeatureSource.pictures().of(spark.createDataFrame(rows, "file_id bigint, content binary"))
+    assert tuples(items) == [(1, None, "the file has no content")] * len(rows)
+
+
 def test_a_model_learns_from_pixels_and_is_saved_with_its_preparation(spark, sample, workspace):
     result = pictures.train_from_image_bytes(spark, sample, workspace.path)
     assert tuples(result, "file_id") == sorted((image["file_id"],) for image in image_rows(sample))
