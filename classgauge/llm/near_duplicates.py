@@ -239,5 +239,7 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """One row, with all its columns, of each group of ``group_near_duplicates``: the one of lowest id."""
     kept = group_near_duplicates(docs, width, percent).where("document = representative")
-    rows = docs.select(document_key(), F.struct("*").alias("row")).dropDuplicates(["document"])
+    # With keys of one type, down to which fields may be null, the join reuses the shuffle of the texts.
+    key = document_key().cast(kept.schema["document"].dataType).alias("document")
+    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["document"])
     return rows.join(kept, "document", "left_semi").select("row.*")

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -7,7 +8,7 @@ from classgauge.llm import near_duplicates, queries
 from classgauge.llm.components import component_roots
 from tests.llm.brute_force import linked_groups, shingle_set
 from tests.llm.corpus import edited, frame, numbered, prose, texts_of
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def test_the_report_equals_brute_force(spark, any_corpus):
@@ -35,7 +36,7 @@ def test_chains_borderline_pairs_and_large_groups_without_their_original(spark,
     assert_rows(groups.selectExpr("document.doc_id", "representative.doc_id AS lowest"), list(enumerate(expected)))
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+def test_a_group_of_near_copies_takes_few_comparisons_and_one_shuffle_of_rows(spark, as_if_large, monkeypatch):
     compared, verified = [], near_duplicates._verified
 
     def counting(pairs, *others):
@@ -44,7 +45,9 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
     texts = [edited(prose(0, 200), seed, seed % 4) for seed in range(1000)]
-    assert near_duplicates.drop_near_duplicates(frame(spark, numbered(texts))).collect() == numbered(texts[:1])
+    kept = near_duplicates.drop_near_duplicates(frame(spark, numbered(texts)))
+    assert len(re.findall(r"\) Exchange\nInput.*(?:row|first)#", plan_of(kept))) == 1
+    assert kept.collect() == numbered(texts[:1])
     assert sum(compared) < 3 * len(texts)
 
 
