@@ -79,7 +79,9 @@ class VectorIndex:
         candidates; different queries of one id are ranked apart. Without queries or vectors there are no rows.
         """
         queries = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct()
-        queries = stored(queries.withColumn("query_no", F.monotonically_increasing_id()))
+        # Components beyond the longest indexed vector would only meet zeros.
+        scoring_part = F.slice("vector", 1, self.width)
+        queries = stored(queries.withColumns({"vector": scoring_part, "query_no": F.monotonically_increasing_id()}))
         no_floor = F.lit(LOWEST_SCORE)
         first_visits = queries.withColumns({"floor": no_floor, "cell": self._best_cell()})
         floors = self._visit(first_visits, k, first_block_only=True).where(F.col("rank") == k)

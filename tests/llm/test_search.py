@@ -65,3 +65,14 @@ def test_many_cells_blocks_and_tiles_with_a_hot_vector(spark, as_if_large):
     rows = spark.createDataFrame(vectors, "vec_id bigint, vector array<bigint>")
     found = search.VectorIndex(rows, block_rows=64).top_k(rows.where("vec_id % 2 = 0"), 4)
     assert_rows(found, top_scores(vectors[::2], vectors, 4))
+
+
+@pytest.mark.parametrize(
+    ("indexed", "expected"),
+    [([(1, [2, 0]), (2, [0, 3])], [(9, 1, 2, 3), (9, 2, 1, 2)]), ([], [])],
+    ids=["narrow index", "empty index"],
+)
+def test_a_query_may_be_longer_than_every_indexed_vector(spark, indexed, expected):
+    schema = "vec_id bigint, vector array<bigint>"
+    index = search.VectorIndex(spark.createDataFrame(indexed, schema))
+    assert_rows(index.top_k(spark.createDataFrame([(9, [1, 1, 7])], schema), 5), expected)
