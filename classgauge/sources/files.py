@@ -4,6 +4,8 @@ import json
 import posixpath
 import re
 import uuid
+from bisect import bisect_left
+from itertools import count
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -62,10 +64,6 @@ class Location:
         """The sorted names in this folder that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._matches(pattern))
 
-    def count(self, pattern: str) -> int:
-        """How many names in this folder match a glob pattern."""
-        return len(self._matches(pattern))
-
     def rename_matches(self, pattern: str, name: str) -> None:
         """Give each matching file, which the caller has just written, this name within its own folder."""
         system, _ = self.handles()
@@ -116,8 +114,12 @@ class Journal:
         self.folder = folder
 
     def latest(self) -> tuple[int, dict]:
-        """The newest entry's number and content; ``(0, {})`` before the first."""
-        number = self.folder.count("*.json")
+        """The newest entry's number and content; ``(0, {})`` before the first.
+
+        Entries are numbered without gaps, so a few probes find the newest without listing the folder.
+        """
+        free = next(2**power for power in count() if self._is_free(2**power))
+        number = bisect_left(range(free), True, lo=free // 2 + 1, key=self._is_free) - 1
         return number, self.read(number) if number else {}
 
     def read(self, number: int) -> dict:
@@ -127,5 +129,8 @@ class Journal:
         """Write entry ``number``. Fails if another writer took that number first."""
         self._entry(number).write_atomically(json.dumps(state).encode())
 
+    def _is_free(self, number: int) -> bool:
+        return not self._entry(number).exists()
+
     def _entry(self, number: int) -> Location:
         return self.folder / f"{number:08d}.json"

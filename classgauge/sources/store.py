@@ -57,13 +57,11 @@ class Table:
     def read(self, load: str | None = None) -> DataFrame:
         """The current rows, or only those that ``load`` wrote."""
         state = self._current()
-        schema = StructType.fromJson(state["schema"])
-        names = state["folders"] if load is None else [state["loads"][load]]
-        reader = self.root.spark.read.schema(schema).option("basePath", self.root.path)
-        rows = reader.parquet(*(literal_path(f"{self.root.path}/{name}") for name in names))
-        if state["partition_by"]:
-            rows = rows.fillna("", state["partition_by"])
-        return rows.select(*schema.names)
+        if load is None:
+            return self._rows_of(state["folders"], state)
+        if load not in state["loads"] or not (self.root / state["loads"][load]).exists():
+            raise MissingOutputError(f"{self.root.path} does not keep the rows of {load} apart.")
+        return self._rows_of([state["loads"][load]], state)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), load: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -77,6 +75,17 @@ class Table:
         with self._next_version(load) as (version, state):
             state["folders"] += self._write(rows, version, (), state)
 
+    def compact(self) -> None:
+        """Rewrite the folders of all appended loads but the newest as one, without changing the table's rows.
+
+        Every load stays applied. Only the newest, which a stopped job needs to resume, can still be read by itself.
+        """
+        current = self._current()
+        if len(current["folders"]) < 3 or current["partition_by"]:
+            return
+        with self._next_version(None) as (version, state):
+            state["folders"][:-1] = self._write(self._rows_of(state["folders"][:-1], state), version, (), state)
+
     def replace_partitions(
         self, rows: DataFrame, column: str, values: Sequence[str], load: str | None = None
     ) -> None:
@@ -99,6 +108,14 @@ class Table:
             raise MissingOutputError(f"No finished table at {self.root.path}.")
         return state
 
+    def _rows_of(self, names: Sequence[str], state: dict) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        reader = self.root.spark.read.schema(schema).option("basePath", self.root.path)
+        rows = reader.parquet(*(literal_path(f"{self.root.path}/{name}") for name in names))
+        if state["partition_by"]:
+            rows = rows.fillna("", state["partition_by"])
+        return rows.select(*schema.names)
+
     @contextmanager
     def _next_version(self, load: str | None) -> Iterator[tuple[str, dict]]:
         number, state = self._journal.latest()
