@@ -6,7 +6,10 @@ a privacy model for document redaction and sanitization" (2016)::
 
     disclosure = PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log(p(entity))
 
-It is 1 if the term occurs nowhere else and 0 if it says nothing. Terms are paired only with entities
+It nears 1 if the term occurs nowhere else and is 0 if it says nothing. To discount chance meetings,
+p(entity | term) is estimated as if the term stood in one more document, drawn at random.
+
+Terms are paired only with entities
 within a fixed distance, so the pairs grow with the mentions and not with their square.
 """
 
@@ -75,7 +78,14 @@ def _mentions(text: Column, entities: Column, reach: int) -> Column:
     return let(padded, lambda points: F.transform(entities, lambda found: mention(points, found)))
 
 
-def _revealing_forms(texts: DataFrame, holders: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
+def _discloses(with_both: Column, documents: int, max_disclosure: float) -> Column:
+    """Whether a form found in ``with_form`` documents says too much of an entity found in ``with_entity``."""
+    share = F.col("with_entity") / documents
+    given_form = (with_both + share) / (F.col("with_form") + 1)
+    return F.log(given_form / share) > -max_disclosure * F.log(share)
+
+
+def _revealing_forms(texts: DataFrame, holders: DataFrame, max_disclosure: float) -> DataFrame:
     """Per ``digest`` of a text, the forms near its entities that are ``revealing`` of them."""
     distinct = holders.groupBy("digest").agg(F.count("*").alias("copies"), F.first("mentions").alias("mentions"))
     mentioned = distinct.select("copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
@@ -83,13 +93,12 @@ def _revealing_forms(texts: DataFrame, holders: DataFrame, max_disclosure: float
     near = stored(near.select("digest", "copies", "entity", F.explode("forms").alias("form")).distinct())
 
     with_entity = mentioned.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    with_form = texts.select(F.explode(_forms(F.col("text"))).alias("form")).groupBy("form").count()
-    with_both = near.groupBy("entity", "form").agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-    counts = with_both.where(F.col("texts") >= min_texts).join(with_entity, "entity").join(with_form, "form")
+    with_form = texts.select(F.explode(_forms(F.col("text"))).alias("form"))
+    with_form = with_form.groupBy("form").agg(F.count("*").alias("with_form"))
+    with_both = near.groupBy("entity", "form").agg(F.sum("copies").alias("with_both"))
+    counts = with_both.join(with_entity, "entity").join(with_form, "form")
 
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual = F.log(F.col("with_both") / F.col("count")) + information
-    revealing = counts.where(mutual > max_disclosure * information).select("entity", "form")
+    revealing = counts.where(_discloses(F.col("with_both"), texts.count(), max_disclosure)).select("entity", "form")
     return near.join(revealing, ["entity", "form"]).groupBy("digest").agg(F.collect_set("form").alias("revealing"))
 
 
@@ -104,16 +113,16 @@ def _term_spans(text: Column, revealing: Column) -> Column:
     return F.when(revealing.isNull(), no_spans()).otherwise(locate(text, _TERM, to_span))
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 3, reach: int = 100) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, reach: int = 100) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, its ``spans`` and the sanitised ``text``.
 
     Entities become markers such as ``[EMAIL]``. A term is sanitised throughout a document if it stands
-    within ``reach`` code points of an entity there and in at least ``min_texts`` different texts, and
+    within ``reach`` code points of an entity there, and
     discloses over ``max_disclosure`` of it. It is generalised to its first letters, or removed if even
     those disclose too much. Documents without an entity are left alone and never shuffled.
 
     A null text counts as empty, and long texts are read whole. Ids may be null or repeat, since they are
-    only passed on. Repeated rows each count towards the probabilities but are one text for ``min_texts``.
+    only passed on. Repeated rows each count towards the probabilities.
     Other columns are ignored, and no rows give no rows.
     """
     text = F.col("text")
@@ -123,7 +132,7 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 3, r
     holders = scanned.where(F.size("entities") > 0).withColumn("digest", F.unhex(F.md5(text)))
     holders = stored(holders.withColumn("mentions", _mentions(text, F.col("entities"), reach)))
 
-    judged = holders.join(_revealing_forms(texts, holders, max_disclosure, min_texts), "digest", "left")
+    judged = holders.join(_revealing_forms(texts, holders, max_disclosure), "digest", "left")
     judged = judged.withColumn("spans", F.sort_array(F.concat("entities", _term_spans(text, F.col("revealing")))))
     changed = judged.select("doc_id", "spans", replace_spans(text, F.col("spans")).alias("text"))
     return changed.union(scanned.where(F.size("entities") == 0).select("doc_id", no_spans(), "text"))

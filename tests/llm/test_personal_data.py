@@ -5,7 +5,7 @@ import random
 from classgauge.llm import personal_data, queries
 from classgauge.llm.tables import read_table
 from tests.llm.brute_force import PERSONAL_DATA, span_report
-from tests.llm.corpus import numbered, prose, texts_of, write_table
+from tests.llm.corpus import frame, numbered, prose, texts_of, write_table
 from tests.support import assert_rows, plan_of
 
 
@@ -14,6 +14,10 @@ def _assert_base_spans(spark, folder: str) -> None:
     assert_rows(queries.personal_data_spans(spark, folder).drop("spans"), expected)
 
 
+def _sanitised(spark, texts: list[str], **settings) -> list[str]:
+    return [row.text for row in sorted(personal_data.sanitise(frame(spark, numbered(texts)), **settings).collect())]
+
+
 def test_the_report_equals_brute_force(spark, any_corpus):
     _assert_base_spans(spark, any_corpus)
 
@@ -36,4 +40,12 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, tmp_pa
     rows = sorted(result.collect())
     assert [row.text for row in rows[:4]] == [f"{prose(n, 30)} [REMOVED] of Mar* the nurse, [EMAIL]" for n in range(4)]
     assert [span.kind for span in rows[0].spans] == ["removed", "generalised", "email"]
-    assert [row.text for row in rows[4:]] == ["Zanzor wrote to [EMAIL]"] * 5 + ordinary
+    assert [row.text for row in rows[4:]] == ["[REMOVED] [REMOVED] to [EMAIL]"] * 5 + ordinary
+
+
+def test_entities_of_one_or_two_texts_are_protected_but_chance_meetings_stay(spark):
+    once = "Zanzor the nurse, bob@mail.example.org"
+    twice = ["Quixley at 10.0.0.1", "the Quixley at 10.0.0.1"]
+    ordinary = ["the nurse"] * 2 + ["at the market"] * 2000
+    expected = ["[REMOVED] the nurse, [EMAIL]", "[REMOVED] at [IP]", "the [REMOVED] at [IP]"]
+    assert _sanitised(spark, [once, *twice, *ordinary]) == expected + ordinary
