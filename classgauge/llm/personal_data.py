@@ -1,7 +1,7 @@
 """Remove personal data, and the words that would give it away, with DataFrame operations alone.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Corpus counts
-then measure what each word near an entity reveals about it, as in Sánchez and Batet, "C-sanitized:
+then measure what each word of an entity's documents reveals about it, as in Sánchez and Batet, "C-sanitized:
 a privacy model for document redaction and sanitization" (2016)::
 
     disclosure = PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log(p(entity))
@@ -9,20 +9,33 @@ a privacy model for document redaction and sanitization" (2016)::
 It nears 1 if the term occurs nowhere else and is 0 if it says nothing. To discount chance meetings,
 p(entity | term) is estimated as if the term stood in one more document, drawn at random.
 
-Terms are paired only with entities
-within a fixed distance, so the pairs grow with the mentions and not with their square.
+Two steps keep the pairs few without changing any score: entities found in the very same texts are
+scored as one, and a term is not paired with an entity if their own counts already rule the pair out.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classgauge.llm.spans import Rule, code_points, excerpt, find_spans, let, locate, no_spans, replace_spans, span
+from classgauge.llm.spans import (
+    Rule,
+    blank_spans,
+    code_points,
+    excerpt,
+    find_spans,
+    let,
+    locate,
+    no_spans,
+    replace_spans,
+    span,
+)
 from classgauge.llm.tables import stored
 from classgauge.llm.words import text_or_empty
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = _TERM_CHARACTER + "+"
 _STEM_LENGTH = 3
+# A text with more pairs than this is spread over several keys, and so over several tasks.
+_PAIRS_PER_SLICE = 50_000
 
 
 def _digits(match: Column) -> Column:
@@ -62,20 +75,15 @@ def _forms(text: Column) -> Column:
     return let(terms, lambda found: F.array_union(found, F.transform(found, _generalised)))
 
 
-def _mentions(text: Column, entities: Column, reach: int) -> Column:
-    """Each entity of a text with the forms of the whole terms within ``reach`` code points of it."""
+def _entity_keys(text: Column, entities: Column) -> Column:
+    """One key for each different entity of a text, however it is spelt."""
 
-    def mention(points: Column, found: Column) -> Column:
-        start, end = found["start"] + reach + 1, found["end"] + reach + 1
-        sides = excerpt(points, start - reach - 1, start), excerpt(points, end, end + reach + 1)
-        around = F.regexp_replace(F.concat_ws(" ", *sides), rf"\A{_TERM}|(?<!{_TERM_CHARACTER}){_TERM}+\z", "")
-        value = excerpt(points, start, end)
+    def key(points: Column, found: Column) -> Column:
+        value = excerpt(points, found["start"], found["end"])
         canonical = F.when(found["kind"].isin("card", "phone"), _digits(value)).otherwise(F.lower(value))
-        return F.struct(F.xxhash64(found["kind"], canonical).alias("entity"), _forms(around).alias("forms"))
+        return F.xxhash64(found["kind"], canonical)
 
-    margin = F.lit(" " * (reach + 1))
-    padded = code_points(F.concat(margin, text, margin))
-    return let(padded, lambda points: F.transform(entities, lambda found: mention(points, found)))
+    return F.array_distinct(let(code_points(text), lambda points: F.transform(entities, lambda one: key(points, one))))
 
 
 def _discloses(with_both: Column, documents: int, max_disclosure: float) -> Column:
@@ -85,54 +93,93 @@ def _discloses(with_both: Column, documents: int, max_disclosure: float) -> Colu
     return F.log(given_form / share) > -max_disclosure * F.log(share)
 
 
+def _entity_groups(distinct: DataFrame) -> DataFrame:
+    """For each ``slice`` of a text, its groups of entities. The entities of a ``group`` occur in the same texts."""
+    mentioned = distinct.select("digest", "copies", "slices", F.explode("keys").alias("entity"))
+    group = F.bit_xor(F.xxhash64("digest")).alias("group")
+    counted = mentioned.groupBy("entity").agg(F.sum("copies").alias("with_entity"), group)
+    groups = mentioned.join(counted, "entity").select("digest", "slices", "group", "with_entity").distinct()
+    return groups.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
+
+
+def _counted_forms(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The forms of each ``distinct`` text, dealt over its slices, and the number of all ``texts`` that have each."""
+    whole = texts.select(F.explode(_forms(F.col("text"))).alias("form"), F.lit(1).alias("copies"))
+    attached = distinct.select(F.explode("attached"), "copies")
+    counted = whole.union(attached).groupBy("form").agg(F.sum("copies").alias("with_form"))
+    forms = distinct.select("digest", "copies", "slices", F.explode(F.concat("forms", "attached")).alias("form"))
+    return forms.withColumn("slice", F.pmod(F.xxhash64("form"), F.col("slices"))).drop("slices").join(counted, "form")
+
+
+def _distinct_texts(holders: DataFrame) -> DataFrame:
+    """Each text once: its ``copies``, entity ``keys``, ``forms``, and the further forms ``attached`` to an entity."""
+    text, entities = F.col("text"), F.col("entities")
+    firsts = (F.first(name).alias(name) for name in ("text", "entities"))
+    distinct = holders.groupBy("digest").agg(F.count("*").alias("copies"), *firsts)
+    distinct = distinct.withColumns({"keys": _entity_keys(text, entities), "forms": _forms(text)})
+    attached = F.array_except(_forms(blank_spans(text, entities)), "forms").alias("attached")
+    slices = F.ceil(F.size("keys").cast("bigint") * F.size("forms") / _PAIRS_PER_SLICE)
+    return distinct.select("digest", "copies", "keys", "forms", attached, F.greatest(slices, F.lit(1)).alias("slices"))
+
+
 def _revealing_forms(texts: DataFrame, holders: DataFrame, max_disclosure: float) -> DataFrame:
-    """Per ``digest`` of a text, the forms near its entities that are ``revealing`` of them."""
-    distinct = holders.groupBy("digest").agg(F.count("*").alias("copies"), F.first("mentions").alias("mentions"))
-    mentioned = distinct.select("copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    near = distinct.select("digest", "copies", F.inline("mentions"))
-    near = stored(near.select("digest", "copies", "entity", F.explode("forms").alias("form")).distinct())
+    """Per ``digest`` of a text, the sorted forms in it that are ``revealing`` of one of its entities."""
+    distinct, documents = stored(_distinct_texts(holders)), texts.count()
+    could_disclose = _discloses(F.least("with_entity", "with_form"), documents, max_disclosure)
+    pairs = _counted_forms(texts, distinct).join(_entity_groups(distinct), ["digest", "slice"]).where(could_disclose)
+    pairs = stored(pairs.drop("slice"))
+
+    counts = pairs.groupBy("group", "form", "with_entity", "with_form").agg(F.sum("copies").alias("with_both"))
+    revealing = counts.where(_discloses(F.col("with_both"), documents, max_disclosure)).select("group", "form")
+    found = pairs.join(revealing, ["group", "form"])
+    return found.groupBy("digest").agg(F.sort_array(F.collect_set("form")).alias("revealing"))
+
+
+def _is_among(value: Column, ordered: Column) -> Column:
+    """Binary search in a sorted array that isn't empty, since a long text may have many revealing forms."""
+    powers = F.sequence(F.log2(F.size(ordered)).cast("int"), F.lit(0))
+
+    def search(sought: Column) -> Column:
+        def advance(at: Column, power: Column) -> Column:
+            further = at + F.pow(2, power).cast("int")
+            return F.when(F.get(ordered, further) <= sought, further).otherwise(at)
 
-    with_entity = mentioned.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    with_form = texts.select(F.explode(_forms(F.col("text"))).alias("form"))
-    with_form = with_form.groupBy("form").agg(F.count("*").alias("with_form"))
-    with_both = near.groupBy("entity", "form").agg(F.sum("copies").alias("with_both"))
-    counts = with_both.join(with_entity, "entity").join(with_form, "form")
+        return F.get(ordered, F.aggregate(powers, F.lit(0), advance)) == sought
 
-    revealing = counts.where(_discloses(F.col("with_both"), texts.count(), max_disclosure)).select("entity", "form")
-    return near.join(revealing, ["entity", "form"]).groupBy("digest").agg(F.collect_set("form").alias("revealing"))
+    return let(value, search)
 
 
 def _term_spans(text: Column, revealing: Column) -> Column:
     def to_span(match: Column, end: Column) -> Column:
         term, rank = F.lower(match), len(ENTITY_RULES)
-        hides = (F.length(term) > _STEM_LENGTH) & ~F.array_contains(revealing, _generalised(term))
+        hides = (F.length(term) > _STEM_LENGTH) & ~_is_among(_generalised(term), revealing)
         generalised = span(match, end, rank, "generalised", _generalised(match))
         removed = span(match, end, rank + 1, "removed", F.lit("[REMOVED]"))
-        return F.when(F.array_contains(revealing, term), F.when(hides, generalised).otherwise(removed))
+        return F.when(_is_among(term, revealing), F.when(hides, generalised).otherwise(removed))
 
-    return F.when(revealing.isNull(), no_spans()).otherwise(locate(text, _TERM, to_span))
+    return F.when(revealing.isNull(), no_spans()).otherwise(let(text, lambda bound: locate(bound, _TERM, to_span)))
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, reach: int = 100) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, its ``spans`` and the sanitised ``text``.
 
-    Entities become markers such as ``[EMAIL]``. A term is sanitised throughout a document if it stands
-    within ``reach`` code points of an entity there, and
-    discloses over ``max_disclosure`` of it. It is generalised to its first letters, or removed if even
-    those disclose too much. Documents without an entity are left alone and never shuffled.
+    Entities become markers such as ``[EMAIL]``. A term is sanitised throughout a document if it discloses
+    over ``max_disclosure`` of any entity of that document, however far apart the two stand. It is generalised
+    to its first letters, or removed if even those disclose too much. Documents without an entity are left
+    alone and never shuffled.
 
     A null text counts as empty, and long texts are read whole. Ids may be null or repeat, since they are
     only passed on. Repeated rows each count towards the probabilities.
     Other columns are ignored, and no rows give no rows.
     """
-    text = F.col("text")
+    text, entities = F.col("text"), F.col("entities")
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     # Exploding a list of one keeps Spark from copying the search into the filters below.
     scanned = texts.withColumn("entities", F.explode(F.array(find_spans(text, ENTITY_RULES))))
-    holders = scanned.where(F.size("entities") > 0).withColumn("digest", F.unhex(F.md5(text)))
-    holders = stored(holders.withColumn("mentions", _mentions(text, F.col("entities"), reach)))
+    holders = stored(scanned.where(F.size("entities") > 0).withColumn("digest", F.unhex(F.md5(text))))
 
     judged = holders.join(_revealing_forms(texts, holders, max_disclosure), "digest", "left")
-    judged = judged.withColumn("spans", F.sort_array(F.concat("entities", _term_spans(text, F.col("revealing")))))
+    terms = _term_spans(blank_spans(text, entities), F.col("revealing"))
+    judged = judged.withColumn("spans", F.sort_array(F.concat(entities, terms)))
     changed = judged.select("doc_id", "spans", replace_spans(text, F.col("spans")).alias("text"))
     return changed.union(scanned.where(F.size("entities") == 0).select("doc_id", no_spans(), "text"))

@@ -109,6 +109,19 @@ def replace_spans(text: Column, spans: Column) -> Column:
     return let(spans, replaced)
 
 
+def blank_spans(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of sorted ``spans``, which may overlap. All else keeps its position."""
+
+    def blanks(reach: Column) -> Column:
+        def blank(found: Column, at: Column) -> Column:
+            start = F.greatest(found["start"], F.get(reach, at - 1))
+            return found.withField("start", start).withField("replacement", F.repeat(F.lit(" "), found["end"] - start))
+
+        return F.transform(spans, blank)
+
+    return replace_spans(text, let(_running(spans["end"], F.size(spans), F.greatest), blanks))
+
+
 def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
     return F.filter(spans, lambda found: found["kind"].isin(*kinds))
 

@@ -1,6 +1,9 @@
 """All addresses and numbers in these tests are made up."""
 
+import math
 import random
+import re
+from collections import Counter
 
 from classgauge.llm import personal_data, queries
 from classgauge.llm.tables import read_table
@@ -14,8 +17,8 @@ def _assert_base_spans(spark, folder: str) -> None:
     assert_rows(queries.personal_data_spans(spark, folder).drop("spans"), expected)
 
 
-def _sanitised(spark, texts: list[str], **settings) -> list[str]:
-    return [row.text for row in sorted(personal_data.sanitise(frame(spark, numbered(texts)), **settings).collect())]
+def _sanitised(spark, texts: list[str]) -> list[str]:
+    return [row.text for row in sorted(personal_data.sanitise(frame(spark, numbered(texts))).collect())]
 
 
 def test_the_report_equals_brute_force(spark, any_corpus):
@@ -49,3 +52,43 @@ def test_entities_of_one_or_two_texts_are_protected_but_chance_meetings_stay(spa
     ordinary = ["the nurse"] * 2 + ["at the market"] * 2000
     expected = ["[REMOVED] the nurse, [EMAIL]", "[REMOVED] at [IP]", "the [REMOVED] at [IP]"]
     assert _sanitised(spark, [once, *twice, *ordinary]) == expected + ordinary
+
+
+def test_a_name_is_sanitised_however_far_it_stands_from_the_entity(spark):
+    gaps = [" ".join(["the"] * words) for words in (1, 2, 3, *range(500, 507))]
+    letters, ordinary = [f"Quixley {gap} ann@mail.example.org" for gap in gaps], ["the market"] * 200
+    assert _sanitised(spark, letters + ordinary) == [f"[REMOVED] {gap} [EMAIL]" for gap in gaps] + ordinary
+
+
+def test_terms_attached_to_entities_or_after_overlapping_ones_keep_their_place(spark):
+    texts, ordinary = ["😀 Quixley10.0.0.1 the a@10.0.0.2.org Zanzor"] * 5, ["the market"] * 100
+    assert _sanitised(spark, texts + ordinary) == ["😀 [REMOVED][IP] the [EMAIL] [REMOVED]"] * 5 + ordinary
+
+
+def test_grouping_pruning_and_slicing_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "_PAIRS_PER_SLICE", 7)
+    draw = random.Random(0)
+    bodies = [prose(draw.randrange(150), 12) for _ in range(300)]
+    addresses = [[f"10.0.0.{draw.randrange(120)}" for _ in range(draw.randrange(4))] for _ in bodies]
+    addresses = [own + [address.replace("10.", "11.") for address in own[:1]] for own in addresses]
+    texts = [", ".join([body, *own]) for body, own in zip(bodies, addresses)]
+    with_term = Counter(term for body in bodies for term in set(re.findall("[a-z]+", body)))
+    with_entity = Counter(address for own in addresses for address in set(own))
+    with_both = Counter(
+        (address, term)
+        for body, own in zip(bodies, addresses)
+        for address in set(own)
+        for term in set(re.findall("[a-z]+", body))
+    )
+
+    def disclosure(address: str, term: str) -> float:
+        share = with_entity[address] / len(texts)
+        return 1 - math.log((with_both[address, term] + share) / (with_term[term] + 1)) / math.log(share)
+
+    expected = [
+        [term.span() for term in re.finditer("[a-z]+", body) if any(disclosure(one, term[0]) > 0.7 for one in own)]
+        for body, own in zip(bodies, addresses)
+    ]
+    rows = sorted(personal_data.sanitise(frame(spark, numbered(texts)), max_disclosure=0.7).collect())
+    assert any(expected)
+    assert [[(span.start, span.end) for span in row.spans if span.kind != "ip"] for row in rows] == expected
