@@ -47,7 +47,10 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Place(NamedTuple):
-    """What an open element passes on to all that it holds. ``container`` numbers the nearest general container."""
+    """What an open element passes on to all that it holds. ``container`` numbers the nearest general container.
+
+    ``depth`` counts the general containers, articles and main parts that are open.
+    """
 
     tag: str = ""
     block_tag: str = ""
@@ -59,6 +62,7 @@ class Place(NamedTuple):
     in_header: bool = False
     heading: bool = False
     link: bool = False
+    depth: int = 0
 
     @property
     def is_paragraph(self) -> bool:
@@ -85,15 +89,19 @@ class Place(NamedTuple):
             not (is_main or is_article) and (self.in_header or tag == "header" or "header" in words),
             tag in _HEADINGS or self.heading and tag not in _BLOCKS,
             self.link or tag == "a" and "href" in attributes,
+            self.depth + (tag in _CONTAINERS or is_main or is_article),
         )
 
 
 @dataclass(slots=True, eq=False)
 class Block:
+    """``shared_depth`` is the depth of the innermost element that holds both this block and the one before."""
+
     text: str
     words: list[str]
     link_density: float
     place: Place
+    shared_depth: int
 
 
 class _Segmenter(HTMLParser):
@@ -103,6 +111,7 @@ class _Segmenter(HTMLParser):
         self._open, self._open_tags, self._numbers = [Place()], Counter(), count(1)
         self._parts: list[str] = []
         self._linked, self._after_break, self._place = 0, False, Place()
+        self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag == "br" and self._after_break:
@@ -138,7 +147,9 @@ class _Segmenter(HTMLParser):
     def end_block(self) -> None:
         if words := "".join(self._parts).split():
             text = " ".join(words)
-            self.blocks.append(Block(text, words, self._linked / (len(text) - len(words) + 1), self._place))
+            link_density = self._linked / (len(text) - len(words) + 1)
+            self.blocks.append(Block(text, words, link_density, self._place, self._shared_depth))
+            self._shared_depth = self._place.depth
         self._parts, self._linked = [], 0
 
     def _close(self, tag: str) -> None:
@@ -146,6 +157,7 @@ class _Segmenter(HTMLParser):
         remaining = self._open_tags[tag] - 1
         while 0 <= remaining < self._open_tags[tag]:
             self._open_tags[self._open.pop().tag] -= 1
+        self._shared_depth = min(self._shared_depth, self._open[-1].depth)
 
 
 def split_blocks(html: str) -> list[Block]:

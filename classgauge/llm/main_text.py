@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate, compress
+from itertools import accumulate, compress, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,9 +23,15 @@ from classgauge.llm.words import STOP_WORDS, text_or_empty
 # Wording of legal notices, and headings that open the readers' comments, in the languages of the stop words.
 _NOTICE = re.compile(r"\A(copyright )?©|all rights reserved|(we use|site uses) cookies", re.IGNORECASE)
 _COMMENTS_HEADING = re.compile(
-    r"(\d+ |reader |leave a )?(comments?|reply|replies|responses|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?",
+    r"(?P<lead>\d+ |reader |leave a )?(comments?|reply|replies|responses|kommentare?|commentaires?|comentarios?)"
+    r"(?P<count> \(\d+\))?:?",
     re.IGNORECASE,
 )
+# A line that names a comment's writer, and a link or form label that invites an answer.
+_BYLINE = re.compile(r"([A-ZÀ-Þ]\S* ){1,3}(says|said|wrote|sagt|schrieb|dit|a écrit|dice|escribió) ?:")
+_INVITATION = re.compile(
+    r"(reply|antworten|répondre|responder|(add|leave|post|your) (a )?(comment|reply)):?", re.IGNORECASE
+)
 
 
 class Label(Enum):
@@ -117,8 +123,41 @@ def _unmarked_article(blocks: list[Block], good: set[Block]) -> list[Block]:
     return [block for block in paragraphs if block.place.container == home and not _NOTICE.search(block.text)]
 
 
+def _section(blocks: list[Block], at: int) -> list[Block]:
+    """The blocks under the heading ``at``, up to its container's end or a heading of the same or a higher level.
+
+    A container that holds nothing but the heading doesn't count, nor does a heading in the furniture.
+    """
+    depth, level = max(block.shared_depth for block in blocks[at : at + 2]), blocks[at].place.block_tag
+
+    def belongs(block: Block) -> bool:
+        opens_next = block.place.heading and block.place.block_tag <= level and not _is_furniture(block)
+        return block.shared_depth >= depth and not opens_next
+
+    return list(takewhile(belongs, (blocks[later] for later in range(at + 1, len(blocks)))))
+
+
+def _shows_readers(block: Block) -> bool:
+    is_control = block.place.link or block.place.in_form
+    return bool(_BYLINE.fullmatch(block.text) or is_control and _INVITATION.fullmatch(block.text))
+
+
+def _comments(blocks: list[Block], at: int, in_article: bool) -> list[Block]:
+    """The readers' comments that the block ``at`` opens, if any, with their heading.
+
+    A marked article may have a section of that name itself, so there it takes a further sign: a count or an
+    invitation in the heading, a byline or reply link below it, or nothing below it but furniture.
+    """
+    heading = blocks[at]
+    if not (heading.place.heading and (wording := _COMMENTS_HEADING.fullmatch(heading.text))):
+        return []
+    section = _section(blocks, at)
+    has_sign = wording["lead"] or wording["count"] or any(map(_shows_readers, section))
+    return [heading, *section] if not in_article or has_sign or all(map(_is_furniture, section)) else []
+
+
 def article_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The kept blocks of one page in order, one to a line."""
+    """The kept blocks of one page in order, one to a line. Sections of readers' comments are left out."""
     blocks = split_blocks(html)
     own = [block for block in blocks if not _is_furniture(block)]
     region = _article_region(own)
@@ -128,11 +167,11 @@ def article_text(html: str, rules: BlockRules = BlockRules()) -> str:
     else:
         good = _both_passes(blocks, rules, in_article=False)
         good |= _both_passes(_unmarked_article(own, good), rules, in_article=True)
-    kept = []
-    for block in own:
-        if kept and block.place.heading and _COMMENTS_HEADING.fullmatch(block.text):
-            break
-        if block in good:
+    kept, remaining = [], set(own)
+    for at, block in enumerate(blocks):
+        if kept and block in remaining:
+            remaining.difference_update(_comments(blocks, at, in_article=region > PAGE))
+        if block in remaining and block in good:
             kept.append(block.text)
     return "\n".join(kept)
 

@@ -82,6 +82,30 @@ def test_a_heading_can_open_the_comments():
     assert article_text(f"<p>{FIRST}<h3>2 Comments</h3><p>{OTHER}") == FIRST
 
 
+@pytest.mark.parametrize("heading", ["Comments", "Comment", "Reply", "Responses"])
+def test_a_marked_article_keeps_its_own_section_of_that_name(heading):
+    page = f"<article><p>{FIRST}<h2>{heading}</h2><p>{OTHER}<h2>Errors</h2><p>{SECOND}</article>"
+    assert article_text(page) == f"{FIRST}\n{heading}\n{OTHER}\nErrors\n{SECOND}"
+
+
+# The readers' comments below are made up for the tests.
+@pytest.mark.parametrize(
+    "comments",
+    [
+        f"<h2>2 Comments</h2><p>{OTHER}<h3>Older</h3><div><p>{OTHER}</div>",
+        f"<div><h2>Comments (2)</h2></div><div><p>{OTHER}</div><aside><h2>Offers</h2></aside><p>{OTHER}",
+        f"<h2>Comments</h2><p>Ann Quixley says:<p>{OTHER}",
+        f"<h2>Responses</h2><p>{OTHER}<p><a href='#answer'>Reply</a>",
+        f"<h2>Comments</h2><div class='comment'><p>{OTHER}</div>",
+    ],
+    ids=["counted", "wrapped", "byline", "reply link", "marked"],
+)
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_comments_end_with_their_container_or_at_the_next_heading(comments, wrapper):
+    assert article_text(f"<{wrapper}><p>{FIRST}<section>{comments}</section><div><p>{SECOND}") == f"{FIRST}\n{SECOND}"
+    assert article_text(f"<{wrapper}><p>{FIRST}{comments}<h2>More</h2><p>{SECOND}") == f"{FIRST}\nMore\n{SECOND}"
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([*"<>/&#;=' x", "<p", "<a href", "</a>", "<td>", "<![", "<!--", "<article>"])))
 @example(["&#", "9" * 5000])
