@@ -159,12 +159,16 @@ class Network(Classifier):
 
 @dataclass(frozen=True, eq=False)
 class Gaussians(Classifier):
-    """Along shared ``axes``, one normal distribution per label: its mean, its whitening matrix and its log weight."""
+    """Along shared ``axes``, one normal distribution per label: its mean, its whitening matrix and its log weight.
+
+    If there are more features than axes, each label's ``slopes`` add a linear score for the rest.
+    """
 
     axes: np.ndarray
     means: np.ndarray
     whitening: np.ndarray
     log_weights: np.ndarray
+    slopes: np.ndarray | None = None
 
     @property
     def width(self) -> int:
@@ -172,16 +176,19 @@ class Gaussians(Classifier):
 
     def _with_probabilities(self, items: DataFrame) -> DataFrame:
         axes, shapes, log_weights = self.axes, list(zip(self.means, self.whitening)), self.log_weights
+        slopes = self.slopes
 
         def predict(values: np.ndarray) -> np.ndarray:
+            linear = log_weights if slopes is None else log_weights + values @ slopes.T
             values = values @ axes
             distances = [np.square((values - mean) @ whitening).sum(axis=1) for mean, whitening in shapes]
-            return softmax(log_weights - np.column_stack(distances) / 2)
+            return softmax(linear - np.column_stack(distances) / 2)
 
         return items.withColumn("probs", _mapped_vectors(usable_features(), self.width, predict))
 
     def _save_parameters(self, folder: Location) -> None:
-        _save_arrays(folder, [self.axes, self.means, self.whitening, self.log_weights])
+        arrays = self.axes, self.means, self.whitening, self.log_weights, self.slopes
+        _save_arrays(folder, [array for array in arrays if array is not None])
 
     @staticmethod
     def _load_parameters(folder: Location) -> Sequence:

@@ -4,6 +4,7 @@ The linear model depends on the examples only through each class's count and sum
 matrix of products for all classes together. One pass without a shuffle of examples gives
 those, for every fold of a cross-validation at once. Quadratic models take one more pass, for
 each class's own matrix along a bounded number of axes, and any number of them share it.
+Along all other axes they tell the classes apart by their means, with the pooled covariance.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -36,10 +37,14 @@ class Moments:
 
 @dataclass(frozen=True)
 class ClassShapes:
-    """Axes as columns, and per label the sum of the outer products of (1, features along those axes)."""
+    """Axes as columns, and per label the sum of the outer products of (1, features along those axes).
+
+    The ``moments`` of the same examples cover all features.
+    """
 
     axes: np.ndarray
     products: Mapping[str, np.ndarray]
+    moments: Moments
 
 
 def _groups(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple[tuple, np.ndarray]]:
@@ -112,7 +117,8 @@ def class_shapes(examples: DataFrame, moments: Moments, most_axes: int = QUADRAT
         return ((key, values[members].T @ values[members]) for key, members in _groups(batch, "label"))
 
     totals = sum_arrays(examples.select("label", "features"), terms)
-    return ClassShapes(axes, {label: total.reshape(axes.shape[1] + 1, -1) for (label,), total in totals.items()})
+    products = {label: total.reshape(axes.shape[1] + 1, -1) for (label,), total in totals.items()}
+    return ClassShapes(axes, products, moments)
 
 
 def linear_discriminant(moments: Moments) -> Network:
@@ -123,6 +129,14 @@ def linear_discriminant(moments: Moments) -> Network:
     return Network(known.labels, [(weights, bias)])
 
 
+def _beyond_axes(shapes: ClassShapes) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and biases for what the other axes add: the linear scores of all features less those of the axes."""
+    known, axes = _Estimates(shapes.moments), shapes.axes
+    along_axes = axes @ np.linalg.pinv(axes.T @ known.pooled @ axes, hermitian=True) @ axes.T
+    weights = known.means @ (np.linalg.pinv(known.pooled, hermitian=True) - along_axes)
+    return weights, -(weights * known.means).sum(axis=1) / 2
+
+
 def quadratic_discriminant(shapes: ClassShapes, pooling: float = 1.0) -> Gaussians:
     """A covariance per class, as if ``pooling`` more examples per axis had shown the pooled one."""
     labels = sorted(shapes.products)
@@ -133,7 +147,9 @@ def quadratic_discriminant(shapes: ClassShapes, pooling: float = 1.0) -> Gaussia
     variances, turns = np.linalg.eigh((scatters + borrowed * known.pooled) / (known.counts + borrowed)[:, None, None])
     variances = np.maximum(variances, known.floor)
     log_weights = known.log_priors - np.log(variances).sum(axis=1) / 2
-    return Gaussians(labels, shapes.axes, known.means, turns / np.sqrt(variances)[:, None, :], log_weights)
+    whitening = turns / np.sqrt(variances)[:, None, :]
+    slopes, bias = _beyond_axes(shapes) if shapes.axes.shape[1] < len(shapes.axes) else (None, 0.0)
+    return Gaussians(labels, shapes.axes, known.means, whitening, log_weights + bias, slopes)
 
 
 def fit_quick(examples: DataFrame, width: int) -> Network:

@@ -17,7 +17,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classgauge.defaults import FEATURE_COUNT
 from classgauge.functions.answers import is_correct
 from classgauge.models import discriminant
 from classgauge.models.classifiers import (
@@ -88,7 +87,7 @@ def spark_candidate(settings: str, *stages: Estimator | Transformer) -> Candidat
     return Candidate(settings, fit)
 
 
-def default_candidates(width: int = FEATURE_COUNT) -> list[Candidate]:
+def default_candidates() -> list[Candidate]:
     """Four required discriminants, which share two passes, and then regressions that are fitted to convergence."""
 
     def linear(training: TrainingSet) -> Classifier:
@@ -99,11 +98,10 @@ def default_candidates(width: int = FEATURE_COUNT) -> list[Candidate]:
         return Candidate(settings, lambda training: discriminant.quadratic_discriminant(training.shapes, pooling), True)
 
     def logistic(penalty: float) -> Candidate:
-        degree = 2 if width <= discriminant.QUADRATIC_AXES else 1
         fit = LogisticRegression(family="multinomial", regParam=penalty, maxIter=UNLIMITED_ITERATIONS, tol=_TOLERANCE)
         return spark_candidate(
-            f"logistic regression on degree-{degree} terms, L2 {penalty:g}",
-            PolynomialExpansion(degree=degree, inputCol="features", outputCol="terms"),
+            f"logistic regression on degree-2 terms, L2 {penalty:g}",
+            PolynomialExpansion(degree=2, inputCol="features", outputCol="terms"),
             fit.setFeaturesCol("terms"),
         )
 

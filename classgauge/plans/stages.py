@@ -78,7 +78,7 @@ def _improve(
     The winning candidate is fitted again on all the examples before it is published.
     """
     spark, registry = workspace.spark, ModelRegistry(workspace)
-    candidates = candidates or default_candidates(features.width)
+    candidates = candidates or default_candidates()
     first, second = workspace.within(FIRST_MODEL), workspace.within(SECOND_MODEL)
 
     def analyse_errors() -> None:

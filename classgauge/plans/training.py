@@ -149,7 +149,7 @@ def train_advanced_search(
 
     Candidates that the budget left no time for are listed in ``unfinished_candidates``.
     """
-    workspace, candidates = Workspace(spark, output), candidates or default_candidates(width)
+    workspace, candidates = Workspace(spark, output), candidates or default_candidates()
     examples = stratified_split(usable(chosen_items(spark, source, width)), seed=seed)
     trials = search(examples, width, budget_hours, candidates)
     ModelRegistry(workspace).publish(best_trial(trials).model, SECOND_MODEL)

@@ -157,6 +157,24 @@ def test_every_kind_of_model_survives_publishing(items, workspace):
         registry.load("Best")
 
 
+def test_quadratic_models_see_differences_beyond_their_principal_axes(spark, workspace):
+    values = np.random.default_rng(0).normal(size=(1200, 80))
+    values[:, -1] = values[:, -1] / 100 + np.arange(1200) % 2 / 5
+    rows = [(number, "ab"[number % 2], vector, None) for number, vector in enumerate(values.tolist())]
+    wide = spark.createDataFrame(rows, "file_id bigint, label string, features array<double>, error string")
+    registry, examples = ModelRegistry(workspace), TrainingSet(wide.where("file_id < 1000"), 80)
+    registry.publish(discriminant.quadratic_discriminant(examples.shapes), "wide")
+    assert share_correct(registry.load("wide").predict(wide.where("file_id >= 1000"))) == 1
+
+
+def test_regressions_see_products_of_features_however_wide_the_input(spark, tmp_path):
+    signs = [(1.0, 1.0), (-1.0, -1.0), (1.0, -1.0), (-1.0, 1.0)] * 15
+    rows = [(number, "ab"[one == other], [one, *[0.0] * 63, other]) for number, (one, other) in enumerate(signs)]
+    source = write_tables(tmp_path, class_names=[("a", "A"), ("b", "B")], image_features=rows)
+    trials = training.train_advanced_search(spark, source, width=65).where("settings LIKE 'logistic%'")
+    assert tuples(trials, "accuracy") == [(1.0,), (1.0,)]
+
+
 def test_the_search_keeps_the_candidate_that_validates_best(spark, sample, workspace):
     trials = sorted(training.train_advanced_search(spark, sample, workspace.path).collect())
     sizes = Counter(label for label, _ in example_rows(sample).values())
