@@ -5,9 +5,13 @@ import posixpath
 import re
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Folders in which the library keeps its books, unfinished output and replaced output.
@@ -19,6 +23,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
 
 
+@contextmanager
+def whole_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """For tasks: yield a stream whose bytes appear at ``path`` all at once, or not at all."""
+    folder = posixpath.dirname(path)
+    system.create_dir(folder)
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    with system.open_output_stream(draft) as stream:
+        yield stream
+    system.move(draft, path)
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop file systems."""
 
@@ -47,6 +62,10 @@ class Location:
         system, path = self.handles()
         return quote(system.makeQualified(path).toString(), safe=":/@")
 
+    def for_tasks(self) -> tuple[fs.FileSystem, str]:
+        """The same place as an Arrow file system and path, which Python tasks can use."""
+        return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", self.uri()))
+
     def exists(self) -> bool:
         system, path = self.handles()
         return system.exists(path)
