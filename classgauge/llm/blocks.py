@@ -4,27 +4,38 @@ Documents are packed into blocks of a few megabytes. A block sends its *distinct
 owners of those keys; each owner answers all blocks at once; and the answers return to their block, which
 puts them back by position. Spark shuffles compressed arrays, and however frequent a key is, its
 owner hears of it only once from each block.
+
+No block or owner sends more than about ``FAN_OUT`` messages. With more owners than that, arrays are bundled
+and pass through relays, at one more shuffle each way for every further power of ``FAN_OUT``.
 """
 
+import math
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
+from itertools import count
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from classgauge.llm.arrays import cuts_by_size, offsets_of, run_starts
 
 BLOCK_BYTES = 8 * 2**20
+FAN_OUT = 1024
 
 _ROW_BYTES = 64
-_MESSAGES = "block bigint, part bigint, owner bigint, payload binary"
+_MESSAGES = pa.schema({"station": pa.int64(), "labels": pa.binary(), "items": pa.binary()})
 
 Questions = Iterable[tuple[int, np.ndarray]]
 Arrays = list[np.ndarray]
@@ -96,8 +107,84 @@ def joined(answers: Arrays) -> np.ndarray:
     return np.concatenate(answers) if answers else np.zeros(0, np.int64)
 
 
+class _Letter(NamedTuple):
+    """The question of that ``part`` of a block, or the answer to it."""
+
+    block: int
+    part: int
+    owner: int
+    items: np.ndarray
+
+
+def _posted(letters: Iterable[_Letter], station_of: Callable[[_Letter], int]) -> pa.Table:
+    """One message for each station, with all the letters that go there."""
+    bags = defaultdict(list)
+    for letter in letters:
+        bags[station_of(letter)].append(letter)
+    labels = [pack(np.array([(*letter[:3], len(letter.items)) for letter in bag])) for bag in bags.values()]
+    items = [pack(np.concatenate([letter.items for letter in bag])) for bag in bags.values()]
+    return pa.table([list(bags), labels, items], schema=_MESSAGES)
+
+
+def _opened(messages: pa.Table) -> Iterator[_Letter]:
+    for labels, items in zip(messages["labels"], messages["items"]):
+        items, start = unpack(items.as_py()), 0
+        for block, part, owner, size in unpack(labels.as_py()).tolist():
+            yield _Letter(block, part, owner, items[start : start + size])
+            start += size
+
+
+def _route(owners: int, to_owner: bool) -> list[Callable[[_Letter], int]]:
+    """A letter's station after each hop. Each hop swaps one digit of its sender's number for its addressee's."""
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= owners)
+    radix = math.ceil(owners ** (1 / hops))
+
+    def waypoint(span: int, letter: _Letter) -> int:
+        home = xxhash.xxh3_64_intdigest(letter.block.to_bytes(8)) % owners
+        origin, target = (home, letter.owner) if to_owner else (letter.owner, home)
+        return target - target % span + origin % span
+
+    waypoints = [partial(waypoint, radix**left) for left in range(hops - 1, 0, -1)]
+    return [*waypoints, attrgetter("owner" if to_owner else "block")]
+
+
+def _relayed(messages: DataFrame, station_of: Callable[[_Letter], int]) -> DataFrame:
+    return messages.groupBy("station").applyInArrow(lambda bags: _posted(_opened(bags), station_of), messages.schema)
+
+
+def _at_owners(blocks: DataFrame, owners: int, ask: Callable[[bytes], Questions]) -> GroupedData:
+    first, *later = _route(owners, to_owner=True)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, body in zip(batch["block"].to_pylist(), batch["body"]):
+                letters = (_Letter(block, part, *question) for part, question in enumerate(ask(body.as_py())))
+                yield from _posted(letters, first).to_batches()
+
+    sent = blocks.select("block", "body").mapInArrow(send, from_arrow_schema(_MESSAGES))
+    return reduce(_relayed, later, sent).groupBy("station")
+
+
+def inform_owners(
+    blocks: DataFrame,
+    owners: int,
+    tell: Callable[[bytes], Questions],
+    finish: Callable[[int, Arrays], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Send the arrays that ``tell`` makes of each body to their owners, and return what ``finish`` makes of them."""
+    result_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def receive(messages: pa.Table) -> pa.Table:
+        arrays = [letter.items for letter in _opened(messages)]
+        return finish(messages["station"][0].as_py(), arrays).cast(result_schema)
+
+    return _at_owners(blocks, owners, tell).applyInArrow(receive, schema)
+
+
 def consult_owners(
     blocks: DataFrame,
+    owners: int,
     ask: Callable[[bytes], Questions],
     answer: Callable[[int, Arrays], Arrays],
     finish: Callable[[int, bytes, Arrays], pa.Table],
@@ -105,32 +192,24 @@ def consult_owners(
 ) -> DataFrame:
     """Send each block's questions to their owners, and return what ``finish`` makes of the answers.
 
-    ``ask`` turns a body into (owner, question) pairs. ``answer`` gets an owner with all its questions and
-    returns an answer for each. ``finish`` gets a block's number, body and answers in the order asked.
+    ``ask`` turns a body into (owner, question) pairs, with owners numbered from 0. ``answer`` gets an owner with
+    all its questions and returns an answer for each. ``finish`` gets a block's number, body and answers in the
+    order asked.
     """
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, body in zip(batch["block"].to_pylist(), batch["body"]):
-                messages = [
-                    {"block": block, "part": part, "owner": owner, "payload": pack(question)}
-                    for part, (owner, question) in enumerate(ask(body.as_py()))
-                ]
-                if messages:
-                    yield pa.RecordBatch.from_pylist(messages)
+    first, *later = _route(owners, to_owner=False)
 
     def reply(messages: pa.Table) -> pa.Table:
-        questions = [unpack(payload.as_py()) for payload in messages["payload"]]
-        answers = pa.array([pack(values) for values in answer(messages["owner"][0].as_py(), questions)])
-        return messages.drop_columns("payload").append_column("payload", answers)
+        letters = list(_opened(messages))
+        answers = answer(letters[0].owner, [letter.items for letter in letters])
+        return _posted((letter._replace(items=items) for letter, items in zip(letters, answers, strict=True)), first)
 
     def receive(block: pa.Table, messages: pa.Table) -> pa.Table:
-        answers = [unpack(payload.as_py()) for payload in messages.sort_by("part")["payload"]]
+        answers = [letter.items for letter in sorted(_opened(messages), key=attrgetter("part"))]
         return finish(block["block"][0].as_py(), block["body"][0].as_py(), answers).cast(result_schema)
 
     blocks, result_schema = blocks.select("block", "body"), to_arrow_schema(StructType.fromDDL(schema))
-    replies = blocks.mapInArrow(send, _MESSAGES).groupBy("owner").applyInArrow(reply, _MESSAGES)
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(receive, schema)
+    replies = reduce(_relayed, later, _at_owners(blocks, owners, ask).applyInArrow(reply, from_arrow_schema(_MESSAGES)))
+    return blocks.groupBy("block").cogroup(replies.groupBy("station")).applyInArrow(receive, schema)
 
 
 def with_corpus_counts(
@@ -165,4 +244,4 @@ def with_corpus_counts(
         extracted = extract(own["text"])
         return finish(own, joined(answers)[np.unique(keys_of(extracted[0]), return_inverse=True)[1]], *extracted)
 
-    return consult_owners(blocks, ask, answer, put_back, schema)
+    return consult_owners(blocks, owners, ask, answer, put_back, schema)

@@ -27,9 +27,14 @@ _SPACE = ord(" ")
 _CHUNK_START = 0xFF
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Read a file from ``folder``, by default ``$TOKENIZER_DIR``."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
+
+
 def load_model(name: str, folder: str | None = None) -> bytes:
-    """Read a model file from ``folder``, by default ``$TOKENIZER_DIR``; refuse one that chunks can't encode."""
-    model = (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
+    """Read a ``tokenizer_file`` that holds a SentencePiece model; refuse one that chunks can't encode."""
+    model = tokenizer_file(name, folder)
     processor = SentencePieceProcessor(model_proto=model)
     pieces = processor.id_to_piece(list(range(processor.vocab_size())))
     if MARKER not in pieces or any(MARKER in piece.lstrip(MARKER) for piece in pieces):
@@ -117,7 +122,7 @@ def encode(docs: DataFrame, model: bytes, round_trip: bool = False, block_bytes:
         return pa.table(result)
 
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>" + (", decoded string" if round_trip else "")
-    return consult_owners(blocks, ask, lambda _, questions: _segment(processor(), questions), join_back, schema)
+    return consult_owners(blocks, owners, ask, lambda _, asked: _segment(processor(), asked), join_back, schema)
 
 
 def decode(ids: Column | str, model: bytes) -> Column:

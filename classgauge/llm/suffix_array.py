@@ -278,7 +278,7 @@ def _advance(state: DataFrame, sort: _Sort, following: _Sort, range_size: int) -
         names = np.append(0, joined(answers))[unpack(slots)]
         return _sorted_locally(following, block, sort.pushed(stack, pack(names)), range_size)
 
-    return consult_owners(state, ask, answer, finish, _STATE)
+    return consult_owners(state, len(splitters.value) + 1, ask, answer, finish, _STATE)
 
 
 def _later_occurrences(state: DataFrame, sort: _Sort, range_size: int, key_length: int) -> DataFrame:
@@ -311,7 +311,8 @@ def _later_occurrences(state: DataFrame, sort: _Sort, range_size: int, key_lengt
         key = list_array(np.full(len(own), key_length), keys[own].ravel())
         return pa.table({"key": key, "first": first - starts[own], "last": end - 1 - starts[own]})
 
-    return consult_owners(state, ask, answer, finish, "key array<bigint>, first bigint, last bigint")
+    schema = "key array<bigint>, first bigint, last bigint"
+    return consult_owners(state, len(splitters.value) + 1, ask, answer, finish, schema)
 
 
 def repeated_prefixes(strings: DataFrame, key: Sequence[Column], length: int, block_bytes: int) -> DataFrame:
