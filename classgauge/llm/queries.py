@@ -9,24 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgauge.llm import (
+    alignment,
     language,
     mixing,
     near_duplicates,
     personal_data,
+    phrases,
     pieces,
     quality,
     repeats,
     search,
     secret_scan,
+    token_links,
 )
 from classgauge.llm.boosting import Forest
+from classgauge.llm.byte_tokens import byte_level_tokenizer, piece_tokenizer
 from classgauge.llm.main_text import main_text
+from classgauge.llm.ngram_model import fit_ngram_model
 from classgauge.llm.spans import Rule, let, listed, of_kinds
-from classgauge.llm.tables import read_table
+from classgauge.llm.tables import StoredRows, read_table
 from classgauge.llm.words import text_or_empty
+from classgauge.sources.store import ScratchFolder
 
 SOURCE_WEIGHTS = mixing.repeating_weights(5, 2, 1)
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +128,39 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of copies and near copies, named by its smallest id."""
     groups = near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"))
     return groups.select("document.doc_id", "n_shingles", F.col("representative.doc_id").alias("component_id"))
+
+
+def ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model from which a fifth of the documents is held out."""
+    docs, scratch = read_table(spark, folder, "documents"), ScratchFolder(spark)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    try:
+        model = fit_ngram_model(docs.where(~held_out), scratch.path)
+        scores = model.score(docs)
+    finally:
+        scratch.discard()
+    scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("bigint")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words that occur at least 100 times."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    tokenizers = byte_level_tokenizer(BYTE_LEVEL_MODEL), piece_tokenizer(PIECE_MODEL)
+    aligned = alignment.align(read_table(spark, folder, "documents"), *tokenizers)
+    lengths = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    linked = StoredRows(
+        aligned.select(
+            "doc_id",
+            *(F.size(column).cast("bigint").alias(name) for name, column in lengths.items()),
+            token_links.links().alias("links"),
+            token_links.groups_digest().alias("groups_sha256"),
+        )
+    )
+    supported = linked.rows.withColumn("support", token_links.link_support(token_links.link_counts(linked.rows)))
+    n_links = F.size("links").cast("bigint").alias("n_links")
+    return linked.replaced_by(supported.select("doc_id", *lengths, n_links, "support.*", "groups_sha256")).rows

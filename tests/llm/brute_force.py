@@ -3,7 +3,7 @@
 import hashlib
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 
@@ -105,3 +105,66 @@ def top_scores(queries: list[tuple[int, list[int]]], vectors: list[tuple[int, li
         scores = sorted((-sum(map(math.prod, zip(query, own))), vec_id) for vec_id, own in others)
         rows += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], 1)]
     return rows
+
+
+def lowered(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
+class NgramCounts:
+    """Interpolated absolute discounting over counts in a dictionary. ``None`` is a text's end, and its start."""
+
+    def __init__(self, texts: Iterable[str | None], order: int = 3, discount: float = 0.75):
+        self.order, self.discount, self.following = order, discount, defaultdict(Counter)
+        for tokens in map(self.tokens_of, texts):
+            for place in range(1, len(tokens)):
+                for start in range(max(place - order + 1, 0), place + 1):
+                    self.following[tokens[start:place]][tokens[place]] += 1
+        self.words = self.following.pop((), Counter())
+        self.size = self.words.total()
+        self.totals = {context: successors.total() for context, successors in self.following.items()}
+        self.step = math.log10(max(self.size, 1) / min(discount, 1 - discount)) / 254
+
+    @staticmethod
+    def tokens_of(text: str | None) -> tuple:
+        return None, *words_of(lowered(text)), None
+
+    def rounded(self, share: float) -> float:
+        return 10 ** (self.step * round(math.log10(share) / self.step)) if share else 0.0
+
+    def chance(self, context: tuple, token: str | None, rounded=float) -> float:
+        if not context:
+            return (self.words[token] + 0.5) / (self.size + 0.5 * (len(self.words) + 1))
+        shorter = self.chance(context[1:], token, rounded)
+        if context not in self.totals:
+            return shorter
+        successors, total = self.following[context], self.totals[context]
+        own, backoff = max(successors[token] - self.discount, 0) / total, self.discount * len(successors) / total
+        return rounded(own) + rounded(backoff) * shorter
+
+    def report(self, text: str | None) -> tuple[int, int, float, float]:
+        tokens = self.tokens_of(text)
+        contexts = [tokens[max(place - self.order + 1, 0) : place] for place in range(1, len(tokens))]
+        base = math.fsum(math.log10(self.chance((), token)) for token in tokens[1:])
+        score = math.fsum(math.log10(self.chance(*pair, self.rounded)) for pair in zip(contexts, tokens[1:]))
+        return len(contexts), sum(token in self.words for token in tokens[1:]), base, score
+
+
+def strongest_phrases(texts: Iterable[str | None], top: int, min_count: int, longest: int = 5) -> list[tuple]:
+    """One language's (rank, phrase, a, l, r, n, score), from the counts of every phrase."""
+    pieces = (piece for text in texts for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered(text)))
+    pieces = [tuple(re.findall(r"[^\x20\x09]+", piece)) for piece in pieces]
+
+    def parts(words: tuple) -> Iterable[tuple]:
+        return (words[at : at + size] for size in range(1, longest + 1) for at in range(len(words) - size + 1))
+
+    counts, n = Counter(part for words in pieces for part in parts(words)), sum(map(len, pieces))
+    candidates = {phrase: a for phrase, a in counts.items() if len(phrase) > 1 and a >= min_count}
+    dropped = {part for whole, a in candidates.items() for part in parts(whole) if part != whole and a >= counts[part]}
+    rows = []
+    for phrase in candidates.keys() - dropped:
+        cuts = ((cut, counts[phrase[:cut]], counts[phrase[cut:]]) for cut in range(1, len(phrase)))
+        score, _, left, right = min((1000 * counts[phrase] * n // math.prod(cut[1:]), *cut) for cut in cuts)
+        rows.append((" ".join(phrase), counts[phrase], left, right, n, score))
+    rows.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+    return [(rank, *row) for rank, row in enumerate(rows[:top], 1)]
