@@ -1,88 +1,80 @@
 """Tables that are kept current load by load.
 
-Each ``merge_*`` function applies one named load and does nothing if that name was applied
-before, so it can be called from any scheduler. The jobs feed a whole table through them in
-loads cut by time; run again with the same ``output``, they go on at the first unfinished load
-and then take what the table has gained.
+A load is a batch of Spark's file source: the files that a table has gained, or a span of time of a table in a
+single file. Run again with the same ``output``, a job goes on at the first unfinished load and then takes what
+is new. The ``merge_*`` functions do nothing for a load name that they have applied, so any scheduler can call them.
 """
 
-from functools import lru_cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgauge.functions.times import month_of, utc_date
 from classgauge.operators import scoring
-from classgauge.operators.classes import in_classes, labelled_images
 from classgauge.operators.duplicates import content_digest, rejected_images, without_images
-from classgauge.plans.common import class_names
+from classgauge.operators.ordering import latest_rows
 from classgauge.runtime import checkpoint, concurrently
 from classgauge.sources.inputs import Source
-from classgauge.sources.loads import pending_loads, pending_spans
-from classgauge.sources.merging import LayeredTable, merge_partitions
+from classgauge.sources.merging import BucketedTable, merge_partitions
 from classgauge.sources.store import Workspace
-
-LOADS = 3
+from classgauge.streaming.runner import MIN_BATCHES, follow_images, run_batches, run_stream, stream_table
 
 _DAILY_CELL = ["run", "scored_on", "true_label", "predicted_label"]
 
 
-def current_predictions(workspace: Workspace) -> LayeredTable:
-    """Each model's newest prediction per image."""
+def _newest(predictions: DataFrame) -> DataFrame:
+    return scoring.latest_predictions(predictions, "true_label", "predicted_label", "confidence")
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return scoring.latest_predictions(rows, "true_label", "predicted_label", "confidence")
 
-    return LayeredTable(workspace.table("current_predictions"), combine)
+def _prediction_table(workspace: Workspace) -> BucketedTable:
+    return BucketedTable(workspace.root / "current_predictions", "model", "file_id")
 
 
-def failed_responses(workspace: Workspace) -> LayeredTable:
-    """Every unscored response, once."""
-    return LayeredTable(workspace.table("failed_responses"), lambda rows: rows.dropDuplicates(["response_id"]))
+def current_predictions(workspace: Workspace) -> DataFrame:
+    """Each model's newest prediction per image, as of the last complete load. Reading it takes no shuffle."""
+    return _newest(_prediction_table(workspace).read())
 
 
-def merge_responses(workspace: Workspace, load: str, rows: DataFrame) -> None:
-    """Upsert a load of raw answers into the current predictions, and keep its failures."""
-    outcomes = scoring.read_answers(rows)
+def merge_responses(workspace: Workspace, rows: DataFrame, load: str) -> None:
+    """Upsert a load of raw answers into the current predictions, and add new failures to ``failed_responses``."""
+    outcomes, failed = scoring.read_answers(rows), BucketedTable(workspace.root / "failed_responses", "response_id")
     concurrently(
         workspace.spark,
-        partial(current_predictions(workspace).merge, scoring.scored(outcomes), load),
-        partial(failed_responses(workspace).merge, scoring.failures(outcomes), load),
+        partial(_prediction_table(workspace).append, _newest(scoring.scored(outcomes)), load),
+        partial(failed.append, failed.without_stored(scoring.failures(outcomes).dropDuplicates(failed.keys)), load),
     )
 
 
 def upsert_latest_predictions(
-    spark: SparkSession, source: Source, output: str | None = None, *, loads: int = LOADS
+    spark: SparkSession, source: Source, output: str | None = None, *, loads: int = MIN_BATCHES
 ) -> DataFrame:
     """Keep each model's current prediction per image; a failed or older answer never displaces it.
 
-    The stored tables are read with ``current_predictions`` and ``failed_responses``.
+    The stored predictions are read with ``current_predictions``.
     """
     workspace = Workspace(spark, output).reserved_for("upsert_latest_predictions")
-    for load, rows in pending_loads(workspace, source, "score_responses", "received_at", loads):
-        merge_responses(workspace, load, rows)
-    return current_predictions(workspace).read()
-
-
-def merge_confusion_counts(workspace: Workspace, load: str, predictions: DataFrame) -> None:
-    """Add a load of predictions to ``daily_confusion``, rewriting only the months that it touches."""
-
-    def combine(cells: DataFrame) -> DataFrame:
-        return cells.groupBy(*_DAILY_CELL, "month").agg(F.sum("n").alias("n"))
-
-    dated = predictions.withColumn("scored_on", utc_date(F.col("scored_at")))
-    counts = dated.groupBy(*_DAILY_CELL).agg(F.count("*").alias("n")).withColumn("month", month_of(F.col("scored_on")))
-    merge_partitions(workspace.table("daily_confusion"), counts, combine, "month", load)
+    responses = stream_table(workspace, source, "score_responses", loads, "received_at")
+    run_batches(workspace, responses, partial(merge_responses, workspace))
+    return current_predictions(workspace)
 
 
 def incremental_confusion_counts(
-    spark: SparkSession, source: Source, output: str | None = None, *, loads: int = LOADS
+    spark: SparkSession, source: Source, output: str | None = None, *, loads: int = MIN_BATCHES
 ) -> DataFrame:
-    """Keep daily confusion counts, so that reports never have to reread old predictions."""
+    """Keep daily confusion counts, so that reports never have to reread old predictions.
+
+    The counts are the stream's state, and a load rewrites only the months of ``daily_confusion`` that it changes.
+    """
     workspace = Workspace(spark, output).reserved_for("incremental_confusion_counts")
-    for load, rows in pending_loads(workspace, source, "saved_predictions", "scored_at", loads):
-        merge_confusion_counts(workspace, load, rows)
-    return workspace.read("daily_confusion").drop("month")
+    table = workspace.table("daily_confusion")
+    predictions = stream_table(workspace, source, "saved_predictions", loads, "scored_at")
+    dated = predictions.withColumn("scored_on", utc_date(F.col("scored_at")))
+    counts = dated.groupBy(*_DAILY_CELL).agg(F.count("*").alias("n")).withColumn("month", month_of(F.col("scored_on")))
+    # A count only ever grows, so the highest is the newest.
+    newest = partial(latest_rows, keys=_DAILY_CELL, order=["n"])
+    run_stream(workspace, counts, lambda changed, _load: merge_partitions(table, changed, newest, "month"), "update")
+    return table.read().drop("month")
 
 
 def _combine_sightings(rows: DataFrame) -> DataFrame:
@@ -96,9 +88,13 @@ def _combine_sightings(rows: DataFrame) -> DataFrame:
     )
 
 
-def content_index(workspace: Workspace) -> LayeredTable:
+def _index_table(workspace: Workspace) -> BucketedTable:
+    return BucketedTable(workspace.root / "content_index", "sha256")
+
+
+def content_index(workspace: Workspace) -> DataFrame:
     """One row per distinct picture: its earliest image, its number of duplicates, and when it was seen."""
-    return LayeredTable(workspace.table("content_index"), _combine_sightings)
+    return _combine_sightings(_index_table(workspace).read())
 
 
 def stored_pictures(workspace: Workspace) -> DataFrame:
@@ -117,27 +113,23 @@ def _sightings(images: DataFrame) -> DataFrame:
             F.lit(0).alias("duplicates"),
             F.col("modified_at").alias("first_seen"),
             F.col("modified_at").alias("last_seen"),
-            "modified_at",
         )
     )
 
 
-def merge_images(workspace: Workspace, load: str, images: DataFrame, sightings: DataFrame | None = None) -> None:
+def merge_images(workspace: Workspace, images: DataFrame, load: str) -> None:
     """Merge a load of images into the store, and note it in ``load_report`` and ``rejected_images``.
 
-    New pictures are appended to ``contents``, so stored bytes are never rewritten; known ones are dropped
-    by id and only update the index. The index is merged last: until then a restart sees the same
-    pictures as new. A caller that has hashed the images already passes their ``sightings``.
+    The index is bucketed by digest, so only the load's own digests are shuffled to find the new pictures.
+    Those are appended to ``contents``, and stored bytes are never rewritten. The index is written last: until
+    then a restart sees the same pictures as new.
     """
-    index = content_index(workspace)
+    index = _index_table(workspace)
     if index.has_load(load):
         return
-    sightings = sightings or _sightings(images)
-    readable = sightings.where(F.isnotnull("sha256"))
-    new = readable.groupBy("sha256").agg(F.min("file_id").alias("file_id"))
-    if index.table.exists():
-        new = new.join(index.table.read(), "sha256", "left_anti")
-    new = checkpoint(new)
+    sightings = _sightings(images)
+    distinct = _combine_sightings(sightings.where(F.isnotnull("sha256")))
+    new = checkpoint(index.without_stored(distinct.select("sha256", "file_id")))
 
     new_images = F.lit(new.count()).cast("bigint")
     report = sightings.agg(
@@ -149,23 +141,16 @@ def merge_images(workspace: Workspace, load: str, images: DataFrame, sightings:
     contents = without_images(images.select("file_id", "content"), sightings.join(new, "file_id", "left_anti"))
     rejected = rejected_images(sightings)
     workspace.append_all(load, contents=contents, content_keys=new, rejected_images=rejected, load_report=report)
-    index.merge(readable, load)
+    index.append(distinct, load)
 
 
 def incremental_image_store(
-    spark: SparkSession, source: Source, output: str | None = None, *, loads: int = LOADS
+    spark: SparkSession, source: Source, output: str | None = None, *, loads: int = MIN_BATCHES
 ) -> DataFrame:
     """Keep a training set that holds each picture once, counting later copies as duplicates.
 
     The bytes are read with ``stored_pictures``, and what is known about each picture with ``content_index``.
     """
     workspace = Workspace(spark, output).reserved_for("incremental_image_store")
-
-    @lru_cache(maxsize=1)
-    def hashed(delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
-        images = in_classes(labelled_images(delivery), class_names(spark, source))
-        return images, _sightings(images)
-
-    for load, delivery, span in pending_spans(workspace, source, "image_files", "modified_at", loads):
-        merge_images(workspace, load, *(rows.where(span) for rows in hashed(delivery)))
-    return content_index(workspace).read()
+    follow_images(workspace, source, partial(merge_images, workspace), loads)
+    return content_index(workspace)

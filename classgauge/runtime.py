@@ -9,13 +9,14 @@ from contextlib import contextmanager, nullcontext
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 8 * 2**20
 MAX_COLLECTED_ROWS = 200_000
 MAX_CONCURRENT_ACTIONS = 8
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCK, _SOURCES_LOCK = threading.RLock(), threading.Lock()
 
 
 class TooLargeError(RuntimeError):
@@ -86,6 +87,25 @@ def salt_count(spark: SparkSession) -> int:
     return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """Into how many parts to cut state or buckets, which keep their number for good.
+
+    Each costs a file per batch, so a single machine that leaves it open gets one per core instead of Spark's 200.
+    """
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    is_open = context.master.startswith("local") and not spark.conf.get(setting, None)
+    return context.defaultParallelism if is_open else int(spark.conf.get(setting))
+
+
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Make a Python data source usable from this thread. Spark looks such sources up in the active session."""
+    session = spark._jsparkSession
+    session.setActiveSession(session)
+    with _SOURCES_LOCK:
+        if not session.sessionState().dataSourceManager().dataSourceExists(source.name()):
+            spark.dataSource.register(source)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly per-row work, share a scan among all cores if it has fewer partitions than that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-# Folders in which the library keeps its books, unfinished output and replaced output.
-JOURNAL, STAGING, SUPERSEDED = "_journal", "_staging", "_superseded"
+# Where the library keeps a table's schema, unfinished output and replaced output.
+LAYOUT, STAGING, SUPERSEDED = "_layout", "_staging", "_superseded"
 
 
 def literal_path(path: str) -> str:
@@ -57,14 +57,22 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The absolute path with its scheme, as Spark resolves it."""
         system, path = self.handles()
-        return quote(system.makeQualified(path).toString(), safe=":/@")
+        return system.makeQualified(path).toString()
+
+    def uri(self) -> str:
+        """That path as a URI for Arrow."""
+        return quote(re.sub(r"^s3a:", "s3:", self.qualified()), safe=":/@")
 
     def for_tasks(self) -> tuple[fs.FileSystem, str]:
         """The same place as an Arrow file system and path, which Python tasks can use."""
-        return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", self.uri()))
+        return fs.FileSystem.from_uri(self.uri())
+
+    def make_folder(self) -> None:
+        system, path = self.handles()
+        system.mkdirs(path)
 
     def exists(self) -> bool:
         system, path = self.handles()
@@ -121,7 +129,7 @@ class Location:
 
     def write_atomically(self, content: bytes) -> None:
         """Create the file so that a reader sees all of it or nothing."""
-        draft = self.parent / f"draft-{uuid.uuid4().hex}"
+        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         draft.write_bytes(content)
         draft.move_to(self)
 

@@ -1,67 +1,90 @@
-"""Keeping stored tables current, load by load.
+"""Two ways to keep a keyed table current: by rewriting partitions, or by adding buckets to those it has.
 
-A table's ``combine`` reduces any mix of stored and new rows to one row per key. It must not
-care about order or grouping, as with sums, minima and "latest wins"; then the table doesn't
-depend on how the input was cut into loads.
+A table's ``combine`` reduces any mix of stored and new rows to one row per key. It must not care about order or
+grouping, as with minima and "latest wins"; then the table doesn't depend on how the input was cut into loads.
 """
 
-from collections.abc import Callable
+import re
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from classgauge.runtime import checkpoint, collect_bounded
+from classgauge.runtime import checkpoint, collect_bounded, lasting_partitions
+from classgauge.sources.files import Location
 from classgauge.sources.store import Table
 
 Combine = Callable[[DataFrame], DataFrame]
 
 
 def merge_partitions(
-    table: Table,
-    rows: DataFrame,
-    combine: Combine,
-    column: str,
-    load: str | None = None,
-    touched: list[str] | None = None,
+    table: Table, rows: DataFrame, combine: Combine, column: str, touched: list[str] | None = None
 ) -> None:
     """Merge ``rows`` by rewriting only the partitions they touch. For keys that cluster, as in time.
 
-    A caller that knows the rows' values of ``column`` passes them as ``touched``.
+    If rows may be merged again after a stop, that must change nothing under ``combine``. A caller that knows
+    the rows' values of ``column`` passes them as ``touched``.
     """
-    if load in table.loads():
-        return
     if touched is None:
         rows = checkpoint(rows)
         touched = [row[0] for row in collect_bounded(rows.select(column).distinct(), f"values of {column} in a load")]
     if table.exists():
+        table.finish_swap()
         rows = table.read().where(F.col(column).isin(touched)).unionByName(rows)
-    table.replace_partitions(combine(rows), column, touched, load)
+    table.replace_partitions(combine(rows), column, touched)
 
 
-class LayeredTable:
-    """A keyed table for keys that scatter, where any load would touch every partition.
+class BucketedTable(Table):
+    """Loads appended as a bucketed Spark table. For keys that scatter, where any load would touch every partition.
 
-    A merge writes only the load's own rows, as a layer that reading combines with the others.
-    Once there are ``max_layers``, the next merge folds them all into one.
+    Joins and aggregations on the ``keys`` read the stored rows where they lie, so a load shuffles only its own.
+    The first load fixes the number of buckets, at the session's number of shuffle partitions.
     """
 
-    def __init__(self, table: Table, combine: Combine, max_layers: int = 8):
-        self.table = table
-        self.combine = combine
-        self.max_layers = max_layers
-
-    def has_load(self, load: str) -> bool:
-        return load in self.table.loads()
-
-    def merge(self, rows: DataFrame, load: str) -> None:
-        """Upsert ``rows``, unless a load of that name was merged before."""
-        if self.has_load(load):
-            return
-        if self.table.exists() and len(self.table.folders()) >= self.max_layers:
-            self.table.replace(self.combine(self.table.read().unionByName(self.combine(rows))), load=load)
-        else:
-            self.table.append(self.combine(rows), load)
-
-    def read(self) -> DataFrame:
-        """One row per key, as of the last complete merge."""
-        return self.combine(self.table.read())
+    def __init__(self, root: Location, *keys: str):
+        super().__init__(root)
+        self.keys = list(keys)
+
+    @cached_property
+    def buckets(self) -> int:
+        return self.layout()["buckets"] if self.exists() else lasting_partitions(self.root.spark)
+
+    def declare(self, schema: StructType, **notes: object) -> None:
+        super().declare(schema, buckets=self.buckets, **notes)
+
+    def read(self, load: str | None = None) -> DataFrame:
+        if load is not None:
+            return super().read(load)
+        columns, keys = StructType.fromJson(self.layout()["schema"]).toNullable().toDDL(), ", ".join(self.keys)
+        location = re.sub(r"(['\\])", r"\\\1", self.root.qualified())
+        with self._catalogue_entry() as name:
+            self.root.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup true)"
+                f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+            )
+            return self.root.spark.table(name)
+
+    def without_stored(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows``, which have distinct keys, whose key the table doesn't hold."""
+        return self._dealt(rows).join(self.read(), self.keys, "left_anti").select(rows.columns) if self.exists() else rows
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, *self.keys)
+
+    def _write(self, rows: DataFrame, folder: Location, partition_by: Sequence[str]) -> None:
+        writer = self._dealt(rows).write.bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
+        with self._catalogue_entry() as name:
+            writer.saveAsTable(name, "parquet", path=folder.qualified())
+
+    @contextmanager
+    def _catalogue_entry(self) -> Iterator[str]:
+        """Spark knows buckets only of catalogued tables. The entry is external, so dropping it leaves the files."""
+        name = f"spark_catalog.default.classgauge_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.root.spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -1,23 +1,21 @@
-"""Where jobs keep their output.
+"""Where jobs keep their output: plain folders at fixed paths, which any Parquet reader can open.
 
-Every write goes to a new folder and is then recorded in the table's journal. So a job
-that stops halfway leaves the last complete table readable, a rerun replaces a table in
-one step, and a named load is applied at most once. What a write replaces is moved to the
-workspace's ``_superseded`` folder, so that no reader of the table's folder meets it; no
-output is ever deleted.
+Output is written under ``_staging`` and then renamed into place, so a job that stops halfway leaves the last
+complete table readable. What a rerun replaces is moved to ``_superseded``; no output is ever deleted.
 """
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from classgauge.runtime import concurrently, shared_folder
-from classgauge.sources.files import JOURNAL, STAGING, SUPERSEDED, Journal, Location, literal_path
+from classgauge.sources.files import LAYOUT, STAGING, SUPERSEDED, Journal, Location, literal_path
 
 # The folder name that Spark gives an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -27,124 +25,8 @@ class MissingOutputError(LookupError):
     """Stored output that a job needs was never written, or its write did not finish."""
 
 
-class Table:
-    """Parquet folders under one path, and a journal that says which of them are current.
-
-    Partition columns must not be null. One job writes to a table at a time; a second
-    writer fails when it tries to record its write.
-    """
-
-    def __init__(self, root: Location):
-        self.root = root
-        self._journal = Journal(root / JOURNAL)
-        self._superseded = root.parent / SUPERSEDED / root.name
-
-    def exists(self) -> bool:
-        return self._journal.latest()[0] > 0
-
-    def loads(self) -> list[str]:
-        """Names of the loads applied so far, oldest first."""
-        return list(self._journal.latest()[1].get("loads", {}))
-
-    def folders(self) -> list[str]:
-        """Full paths of the folders that make up the table now."""
-        return [f"{self.root.path}/{name}" for name in self._current()["folders"]]
-
-    def superseded_folders(self) -> list[str]:
-        """Where replaced and unfinished versions were moved. They may be cleared at any time."""
-        return [(self._superseded / name).path for name in self._superseded.names("version=*")]
-
-    def read(self, load: str | None = None) -> DataFrame:
-        """The current rows, or only those that ``load`` wrote."""
-        state = self._current()
-        if load is None:
-            return self._rows_of(state["folders"], state)
-        if load not in state["loads"] or not (self.root / state["loads"][load]).exists():
-            raise MissingOutputError(f"{self.root.path} does not keep the rows of {load} apart.")
-        return self._rows_of([state["loads"][load]], state)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), load: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        with self._next_version(load) as (version, state):
-            state["folders"] = self._write(rows, version, partition_by, state)
-
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add ``rows``, unless a load of that name was applied before."""
-        if load in self.loads():
-            return
-        with self._next_version(load) as (version, state):
-            state["folders"] += self._write(rows, version, (), state)
-
-    def compact(self) -> None:
-        """Rewrite the folders of all appended loads but the newest as one, without changing the table's rows.
-
-        Every load stays applied. Only the newest, which a stopped job needs to resume, can still be read by itself.
-        """
-        current = self._current()
-        if len(current["folders"]) < 3 or current["partition_by"]:
-            return
-        with self._next_version(None) as (version, state):
-            state["folders"][:-1] = self._write(self._rows_of(state["folders"][:-1], state), version, (), state)
-
-    def replace_partitions(
-        self, rows: DataFrame, column: str, values: Sequence[str], load: str | None = None
-    ) -> None:
-        """Swap the stored rows whose ``column`` is one of ``values`` for ``rows``, which may be none."""
-        replaced = {f"{column}={value or _EMPTY_PARTITION}" for value in values}
-        with self._next_version(load) as (version, state):
-            kept = [name for name in state["folders"] if unquote(name.split("/")[-1]) not in replaced]
-            state["folders"] = kept + self._write(rows, version, [column], state)
-
-    @contextmanager
-    def replacing_files(self) -> Iterator[str]:
-        """Yield a new folder for files of any format; it becomes the table if the block succeeds."""
-        with self._next_version(None) as (version, state):
-            yield f"{self.root.path}/{version}"
-            state["folders"] = [version]
-
-    def _current(self) -> dict:
-        number, state = self._journal.latest()
-        if not number:
-            raise MissingOutputError(f"No finished table at {self.root.path}.")
-        return state
-
-    def _rows_of(self, names: Sequence[str], state: dict) -> DataFrame:
-        schema = StructType.fromJson(state["schema"])
-        reader = self.root.spark.read.schema(schema).option("basePath", self.root.path)
-        rows = reader.parquet(*(literal_path(f"{self.root.path}/{name}") for name in names))
-        if state["partition_by"]:
-            rows = rows.fillna("", state["partition_by"])
-        return rows.select(*schema.names)
-
-    @contextmanager
-    def _next_version(self, load: str | None) -> Iterator[tuple[str, dict]]:
-        number, state = self._journal.latest()
-        version = f"version={number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        state = {"folders": [], "loads": {}, "replaced": [], **state}
-        # The last writer may have stopped before it got to this.
-        self._set_aside(state["replaced"])
-        earlier = set(state["folders"])
-        yield version, state
-        if load is not None:
-            state["loads"].pop(load, None)
-            state["loads"][load] = version
-        unfinished = self.root.names(f"version={number + 1:06d}-*")
-        state["replaced"] = sorted(earlier.union(unfinished) - {version, *state["folders"]})
-        self._journal.add(number + 1, state)
-        self._set_aside(state["replaced"])
-
-    def _set_aside(self, names: Sequence[str]) -> None:
-        for name in names:
-            if (self.root / name).exists():
-                (self.root / name).move_to(self._superseded / name)
-
-    def _write(self, rows: DataFrame, version: str, partition_by: Sequence[str], state: dict) -> list[str]:
-        folder = self.root / version
-        rows.write.parquet(folder.path, partitionBy=list(partition_by))
-        state.update(schema=rows.schema.jsonValue(), partition_by=list(partition_by))
-        if not partition_by:
-            return [version]
-        return [f"{version}/{name}" for name in folder.names(f"{partition_by[0]}=*")]
+def _new_version() -> str:
+    return f"version={uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -153,7 +35,7 @@ def delivering(root: Location, *names: str) -> Iterator[Location]:
 
     All earlier ones are set aside before the first new one arrives, so a reader never sees two runs mixed.
     """
-    version = f"version={uuid.uuid4().hex}"
+    version = _new_version()
     draft = root / STAGING / version
     yield draft
     for name in names:
@@ -164,30 +46,108 @@ def delivering(root: Location, *names: str) -> Iterator[Location]:
             (draft / name).move_to(root / name)
 
 
-class FixedTable:
-    """A plain folder without versions or a journal, for other tools to read. It can only be replaced whole."""
+class Table:
+    """A folder of Parquet files, with a note of their schema so that no rows or odd partition values read back right.
+
+    Partition columns must not be null, and one job writes to a table at a time.
+    """
 
     def __init__(self, root: Location):
-        self.root = root
+        self.root, self.path = root, root.path
+        self._staging, self._superseded = (root.parent / folder / root.name for folder in (STAGING, SUPERSEDED))
+
+    def exists(self) -> bool:
+        return (self.root / LAYOUT).exists()
+
+    def layout(self) -> dict:
+        """The ``schema``, the ``partition_by`` columns, and whatever else the writer noted."""
+        if not self.exists():
+            raise MissingOutputError(f"No finished table at {self.path}.")
+        return json.loads((self.root / LAYOUT).read_bytes())
 
-    def read(self) -> DataFrame:
-        return self.root.spark.read.parquet(literal_path(self.root.path))
+    def declare(self, schema: StructType, **notes: object) -> None:
+        """Make an empty table for appends or a streaming sink, unless there is one."""
+        if not self.exists():
+            _describe(self.root, schema, **notes)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        with self.replacing_files() as folder:
-            rows.write.parquet(folder, partitionBy=list(partition_by))
+    def superseded_folders(self) -> list[str]:
+        """Where replaced output was moved. It may be cleared at any time."""
+        return [(self._superseded / name).path for name in self._superseded.names("version=*")]
+
+    def read(self, load: str | None = None) -> DataFrame:
+        """All rows, or only those that ``load`` appended."""
+        layout = self.layout()
+        schema, folder = StructType.fromJson(layout["schema"]), self.root if load is None else self.load_folder(load)
+        rows = self.root.spark.read.schema(schema).parquet(literal_path(folder.path))
+        return (rows.fillna("", layout["partition_by"]) if layout["partition_by"] else rows).select(*schema.names)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: object) -> None:
+        """Make ``rows`` the whole table."""
+        with delivering(self.root.parent, self.root.name) as draft:
+            self._write(rows, draft / self.root.name, partition_by)
+            _describe(draft / self.root.name, rows.schema, partition_by, **notes)
 
     @contextmanager
     def replacing_files(self) -> Iterator[str]:
+        """Yield a new folder for files of any format; it becomes the table if the block succeeds."""
         with delivering(self.root.parent, self.root.name) as draft:
             yield (draft / self.root.name).path
 
+    def load_folder(self, load: str) -> Location:
+        return self.root / f"batch={quote(load, safe='')}"
+
+    def has_load(self, load: str) -> bool:
+        return self.load_folder(load).exists()
+
+    def loads(self) -> list[str]:
+        """The names of the appended loads."""
+        return [unquote(name.removeprefix("batch=")) for name in self.root.names("batch=*")]
+
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Add ``rows`` as the partition ``batch=<load>``, unless that exists, as it does when a batch is replayed."""
+        if not self.has_load(load):
+            self.declare(rows.schema)
+            self._write(rows, draft := self._staging / _new_version(), ())
+            draft.move_to(self.load_folder(load))
+
+    def replace_partitions(self, rows: DataFrame, column: str, values: Sequence[str]) -> None:
+        """Swap the stored rows whose ``column`` is one of ``values`` for ``rows``, which may be none."""
+        if not self.exists():
+            self.replace(rows, [column])
+            return
+        self.finish_swap()
+        self._write(rows, draft := self._staging / _new_version(), [column])
+        replaced = {f"{column}={value or _EMPTY_PARTITION}" for value in values}
+        for name in self.root.names(f"{column}=*"):
+            if unquote(name) in replaced:
+                (draft / name).make_folder()
+        draft.move_to(self._staging / "complete")
+        self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Move in completely written partitions, also those of a job that stopped while it did so."""
+        complete, aside = self._staging / "complete", self._superseded / _new_version()
+        if complete.exists():
+            for name in complete.names("*=*"):
+                if (self.root / name).exists():
+                    (self.root / name).move_to(aside / name)
+                (complete / name).move_to(self.root / name)
+            complete.move_to(aside / STAGING)
+
+    def _write(self, rows: DataFrame, folder: Location, partition_by: Sequence[str]) -> None:
+        rows.write.parquet(folder.path, partitionBy=list(partition_by))
+
+
+def _describe(folder: Location, schema: StructType, partition_by: Sequence[str] = (), **notes: object) -> None:
+    layout = {"schema": schema.jsonValue(), "partition_by": list(partition_by), **notes}
+    (folder / LAYOUT).write_atomically(json.dumps(layout).encode())
+
 
 class ScratchFolder(Location):
-    """A new folder in the shared folder, for what a job needs only while it runs."""
+    """A new folder, by default in the shared folder, for what a job needs only while it runs."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        super().__init__(spark, f"{parent or shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
 
     def discard(self) -> None:
         """Remove the folder, which this object made."""
@@ -241,10 +201,3 @@ class Workspace:
     def append_all(self, load: str, **tables: DataFrame) -> None:
         """Add one load to several independent tables at the same time."""
         concurrently(self.spark, *(partial(self.table(name).append, rows, load) for name, rows in tables.items()))
-
-
-class FixedWorkspace(Workspace):
-    """An output folder whose tables lie at the same paths after every run."""
-
-    def table(self, name: str) -> FixedTable:
-        return FixedTable(self.root / name)

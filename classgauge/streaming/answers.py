@@ -14,18 +14,18 @@ from classgauge.plans.common import read_outcomes
 from classgauge.sources.inputs import Source
 from classgauge.sources.merging import merge_partitions
 from classgauge.sources.store import Workspace
-from classgauge.streaming.runner import run_stream, stream_table
+from classgauge.streaming.runner import append_streams, run_stream, stream_table
 
 
 def stream_predictions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append each arriving answer, once, to ``predictions`` or to ``failures``."""
     workspace = Workspace(spark, output).reserved_for("stream_predictions")
-
-    def store(outcomes: DataFrame, load: str) -> None:
-        workspace.append_all(load, predictions=scoring.scored(outcomes), failures=scoring.failures(outcomes))
-
-    responses = stream_table(workspace, source, "score_responses").dropDuplicates(["response_id"])
-    run_stream(workspace, scoring.read_answers(responses), store)
+    outcomes = scoring.read_answers(stream_table(workspace, source, "score_responses"))
+    append_streams(
+        workspace,
+        predictions=scoring.scored(outcomes).dropDuplicates(["response_id"]),
+        failures=scoring.failures(outcomes).dropDuplicates(["response_id"]),
+    )
     return read_outcomes(workspace).select(
         "response_id", "model", "file_id", "true_label", "status", "predicted_label", "confidence"
     )
@@ -69,8 +69,8 @@ def stream_hourly_accuracy(spark: SparkSession, source: Source, output: str | No
     # An hour's calls only ever grow, so the row with the most is the newest.
     newest = partial(latest_rows, keys=["model", "hour_start"], order=["calls"])
 
-    def store(changed: DataFrame, load: str) -> None:
-        merge_partitions(workspace.table("hourly_accuracy"), changed, newest, "month", load)
+    def store(changed: DataFrame, _load: str) -> None:
+        merge_partitions(workspace.table("hourly_accuracy"), changed, newest, "month")
 
     run_stream(workspace, hours, store, "update")
     return workspace.read("hourly_accuracy").drop("month")
@@ -115,5 +115,5 @@ def stream_model_disagreement(
         .where(F.col("at_v2").between(earliest, latest) & (by_v1 != by_v2))
         .select("response_v1", "response_v2", "file_id", truth, by_v1, by_v2, winner.alias("winner"))
     )
-    run_stream(workspace, pairs, workspace.table("disagreements").append)
+    append_streams(workspace, disagreements=pairs)
     return workspace.read("disagreements")

@@ -1,51 +1,42 @@
 """Streams over arriving images, their features and their uploads."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgauge.defaults import FEATURE_COUNT
 from classgauge.models.exported import import_models, predict_with_each
-from classgauge.operators.classes import labelled_images
-from classgauge.operators.duplicates import DUPLICATE, OK, REJECTED, content_digest, without_images
+from classgauge.operators.duplicates import DUPLICATE, OK, REJECTED, fingerprints, originals, without_images
 from classgauge.operators.examples import checked, unusable, usable
 from classgauge.operators.scoring import scored
 from classgauge.operators.uploads import is_accepted
-from classgauge.plans.common import class_names
-from classgauge.runtime import collect_bounded
 from classgauge.sources.files import literal_path
-from classgauge.sources.inputs import SCHEMAS, Source, read_table
-from classgauge.sources.merging import LayeredTable
+from classgauge.sources.inputs import Source, read_table
+from classgauge.sources.merging import BucketedTable
 from classgauge.sources.store import Workspace
-from classgauge.streaming.runner import first_seen, run_stream, stream_table
+from classgauge.streaming.runner import append_streams, first_seen, follow_images, run_stream, stream_table
 
 
 def stream_image_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Log each arriving image's status in ``ingest_log``, and append new pictures to ``image_store``.
 
-    Each image is hashed once, and only ids and digests pass through the stream and its state; the new
-    pictures' bytes are then copied from the batch's own files. The store follows the log as written, so
-    the two agree even if a batch is replayed between them.
+    Each image is hashed once, and its digest is looked up in the bucketed table ``held_digests``. The store
+    follows the log as written, so the two agree even if a batch is replayed between them.
     """
     workspace = Workspace(spark, output).reserved_for("stream_image_ingest")
-    log, labels = workspace.table("ingest_log"), class_names(spark, source).select("label")
-
-    def store(claims: DataFrame, load: str) -> None:
-        is_first = F.bool_or(F.col("claim") == F.col("sha256"))
-        status = F.when(F.isnull("sha256"), REJECTED).when(is_first, OK).otherwise(DUPLICATE)
-        log.append(claims.groupBy("file_id", "label", "sha256").agg(status.alias("status")), load)
-        origins = collect_bounded(claims.select("origin").distinct(), "files in a batch")
-        files = spark.read.schema(SCHEMAS["image_files"]).parquet(*(literal_path(unquote(row[0])) for row in origins))
-        arrived = labelled_images(files).join(labels, "label").select("file_id", "label", "file_name", "content")
-        others = arrived.join(log.read(load).where(F.col("status") == OK), "file_id", "left_anti")
-        workspace.table("image_store").append(without_images(arrived, others), load)
-
-    arriving = stream_table(workspace, source, "image_files").withColumn("origin", F.col("_metadata.file_path"))
-    prints = labelled_images(arriving).join(labels, "label").withColumn("sha256", content_digest())
-    # An image claims its own id, which gets it logged, and its digest, which only the first such image wins.
-    claim = F.explode(F.array_compact(F.array(F.col("file_id").cast("string"), "sha256"))).alias("claim")
-    run_stream(workspace, first_seen(prints.select("file_id", "label", "sha256", "origin", claim), "claim"), store)
+    log, held = workspace.table("ingest_log"), BucketedTable(workspace.root / "held_digests", "sha256")
+    is_new = F.col("status") == OK
+
+    def store(images: DataFrame, load: str) -> None:
+        if not log.has_load(load):
+            prints = fingerprints(images)
+            new = held.without_stored(originals(prints)).select("file_id", F.lit(OK).alias("status"))
+            status = F.when(F.isnull("sha256"), REJECTED).otherwise(F.coalesce("status", F.lit(DUPLICATE)))
+            log.append(prints.join(new, "file_id", "left").withColumn("status", status), load)
+        logged, pictures = log.read(load), images.select("file_id", "label", "file_name", "content")
+        workspace.table("image_store").append(without_images(pictures, logged.where(~is_new)), load)
+        held.append(logged.where(is_new).select("sha256"), load)
+
+    follow_images(workspace, source, store)
     return log.read()
 
 
@@ -102,20 +93,14 @@ def stream_score_features(
     """
     workspace = Workspace(spark, output).reserved_for("stream_score_features")
     models = import_models(read_table(spark, source, "exported_models").where(F.col("model") == model), width)
+    items = checked(stream_table(workspace, source, "image_features"), width)
+    predictions = scored(predict_with_each(models, usable(items).dropDuplicates(["file_id"])))
+    append_streams(workspace, predictions=predictions, unusable_features=unusable(items).dropDuplicates(["file_id"]))
 
-    def add_up(cells: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("images", "confidence_sum"))
-        return cells.groupBy("true_label", "predicted_label").agg(*sums)
-
-    confusion = LayeredTable(workspace.table("live_confusion"), add_up, max_layers=1)
-
-    def store(items: DataFrame, load: str) -> None:
-        predictions = scored(predict_with_each(models, usable(items)))
-        workspace.append_all(load, predictions=predictions, unusable_features=unusable(items))
-        stored = workspace.table("predictions").read(load)
-        confusion.merge(stored.withColumns({"images": F.lit(1), "confidence_sum": F.col("confidence")}), load)
-
-    features = stream_table(workspace, source, "image_features").dropDuplicates(["file_id"])
-    run_stream(workspace, checked(features, width), store)
-    mean_confidence = (F.col("confidence_sum") / F.col("images")).alias("mean_confidence")
-    return confusion.read().select("true_label", "predicted_label", "images", mean_confidence)
+    stored = spark.readStream.schema(predictions.schema).parquet(literal_path(workspace.table("predictions").path))
+    cells = stored.groupBy("true_label", "predicted_label").agg(
+        F.count("*").alias("images"), F.avg("confidence").alias("mean_confidence")
+    )
+    confusion = workspace.table("live_confusion")
+    run_stream(workspace, cells, lambda rows, _load: confusion.replace(rows), "complete")
+    return confusion.read()

@@ -1,20 +1,30 @@
-"""Reading a table as a stream, and running a stream into stored tables exactly once."""
+"""Reading a table or a tree as a stream, and running streams into stored tables exactly once.
+
+Spark's checkpoint records which batches are done, and replays an open one with the same rows after a stop.
+"""
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from classgauge.runtime import session_settings
+from classgauge.operators.classes import in_classes, labelled_images
+from classgauge.plans.common import class_names
+from classgauge.runtime import lasting_partitions, session_settings
 from classgauge.sources.files import literal_path
-from classgauge.sources.inputs import SCHEMAS, Source
-from classgauge.sources.loads import arrivals
+from classgauge.sources.inbox import arrivals
+from classgauge.sources.inputs import SCHEMAS, Source, chosen_folders, tree_of
 from classgauge.sources.store import Workspace
+from classgauge.sources.tree import file_contents, stream_file_tree
 
 MIN_BATCHES = 3
 MAX_BYTES_PER_BATCH = 512 * 2**30
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+StoreBatch = Callable[[DataFrame, str], None]
+
+_CHECKPOINTS, _BATCHES = "stream_checkpoint", "batches"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -22,10 +32,14 @@ _STATE_ON_DISK = {
 }
 
 
-def stream_table(workspace: Workspace, source: Source, name: str) -> DataFrame:
+def stream_table(
+    workspace: Workspace, source: Source, name: str, batches: int = MIN_BATCHES, time_column: str | None = None
+) -> DataFrame:
     """What has arrived of an input table, as a stream of several batches. A batch can't hold less than a file."""
-    folder = arrivals(workspace, source, name, MIN_BATCHES)
-    batch_bytes = min(folder.size() // MIN_BATCHES + 1, MAX_BYTES_PER_BATCH)
+    if batches < 1:
+        raise ValueError(f"There must be at least one batch, not {batches}.")
+    folder = arrivals(workspace, source, name, batches, time_column)
+    batch_bytes = min(folder.size() // batches + 1, MAX_BYTES_PER_BATCH)
     reader = workspace.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(literal_path(folder.path))
 
@@ -44,42 +58,72 @@ def first_seen(stream: DataFrame, *keys: str) -> DataFrame:
     return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates(list(keys))
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Choices for what the session leaves open.
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Choices for what the session leaves open. State never expires, so it belongs on disk."""
+    state = {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK
+    return {"spark.sql.shuffle.partitions": str(lasting_partitions(spark)), **state}
 
-    State never expires, so it belongs on disk. Each state partition costs a commit per batch,
-    so a single machine gets one per core instead of Spark's 200.
-    """
-    context = spark.sparkContext
-    settings = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_ON_DISK)
-    if context.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
-        settings[_PARTITIONS] = str(context.defaultParallelism)
-    return settings
 
+def _run(workspace: Workspace, writers: dict[str, DataStreamWriter]) -> None:
+    """Run the streams side by side until they have taken all that is available."""
+    with ExitStack() as running:
+        queries = []
+        with session_settings(workspace.spark, _stream_settings(workspace.spark)):
+            for name, writer in writers.items():
+                progress = workspace.root / _CHECKPOINTS / name
+                queries.append(writer.trigger(availableNow=True).start(checkpointLocation=progress.path))
+                running.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()
 
-def run_stream(
-    workspace: Workspace, stream: DataFrame, store_batch: Callable[[DataFrame, str], None], mode: str = "append"
-) -> None:
-    """Hand every available batch to ``store_batch`` with its load name, then stop.
 
-    After a crash Spark replays the open batch under the same name, and tables skip the loads
-    that they have applied.
-    """
-    spark = workspace.spark
+def append_streams(workspace: Workspace, **streams: DataFrame) -> None:
+    """Append each stream to the table of its name through Spark's file sink."""
+    writers = {}
+    for name, stream in streams.items():
+        workspace.table(name).declare(stream.schema)
+        writers[name] = stream.writeStream.format("parquet").option("path", workspace.table(name).path)
+    _run(workspace, writers)
+
+
+def run_batches(workspace: Workspace, stream: DataFrame, store_batch: StoreBatch, mode: str = "append") -> None:
+    """Hand every available batch to ``store_batch`` with its load name, which a replay repeats."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: store_batch(rows, str(number)))
+    _run(workspace, {_BATCHES: writer})
+
 
-    def each_batch(rows: DataFrame, number: int) -> None:
+def run_stream(workspace: Workspace, stream: DataFrame, store_batch: StoreBatch, mode: str = "append") -> None:
+    """``run_batches`` for a stream with state, which must be computed exactly once per batch."""
+
+    def store_once_computed(rows: DataFrame, load: str) -> None:
         rows.persist()
         try:
             # State is committed only by reading the whole batch, which a replay's writers may skip.
             rows.count()
-            store_batch(rows, f"batch-{number}")
+            store_batch(rows, load)
         finally:
             rows.unpersist()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(each_batch).trigger(availableNow=True)
-    with session_settings(spark, _state_settings(spark)):
-        query = writer.start(checkpointLocation=workspace.within("stream_checkpoint").path)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    run_batches(workspace, stream, store_once_computed, mode)
+
+
+def _has_open_batch(workspace: Workspace) -> bool:
+    progress = workspace.root / _CHECKPOINTS / _BATCHES
+    begun, done = (max(map(int, (progress / log).names("[0-9]*")), default=-1) for log in ("offsets", "commits"))
+    return begun > done
+
+
+def follow_images(workspace: Workspace, source: Source, store_batch: StoreBatch, batches: int = MIN_BATCHES) -> None:
+    """Hand the chosen classes' new images to ``store_batch``. Of a real tree only names pass through the stream."""
+    spark, classes = workspace.spark, class_names(workspace.spark, source)
+
+    def store_chosen(files: DataFrame, load: str) -> None:
+        store_batch(in_classes(labelled_images(files), classes), load)
+
+    if tree := tree_of(source):
+        names, content = stream_file_tree(spark, tree, chosen_folders(spark, source)), file_contents(spark, tree)
+        # Spark gives a Python source one batch per run, and the replay of an open batch uses that up.
+        for _ in range(1 + _has_open_batch(workspace)):
+            run_stream(workspace, names, lambda files, load: store_chosen(files.withColumn("content", content), load))
+    else:
+        run_batches(workspace, stream_table(workspace, source, "image_files", batches, "modified_at"), store_chosen)

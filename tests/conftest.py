@@ -1,11 +1,13 @@
 import os
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from classgauge.runtime import build_session
 from classgauge.sources.inputs import SCHEMAS
+from classgauge.sources.merging import BucketedTable
 from classgauge.sources.store import Table, Workspace
 from tests.awkward_tables import awkward_tables
 from tests.support import planned_as_if_large, write_tables
@@ -18,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # An offset of 5:45 shows any day or hour that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -70,20 +73,23 @@ def as_if_large(spark):
 
 @pytest.fixture
 def stopping_at(monkeypatch):
-    """Run a block that is stopped when a table's n-th version has its files written but is not yet recorded."""
+    """Run a block that is stopped when its n-th write to a table is staged but not yet in place."""
 
     @contextmanager
-    def stop(table_name: str, version: int):
-        write = Table._write
+    def stop(table_name: str, nth: int = 1):
+        writes = count(1)
 
-        def write_then_stop(table, rows, folder, *others):
-            written = write(table, rows, folder, *others)
-            if table.root.path.endswith(f"/{table_name}") and folder.startswith(f"version={version:06d}"):
-                raise OSError("stopped by the test")
-            return written
+        def stopping(write):
+            def write_then_stop(table, *others):
+                write(table, *others)
+                if table.root.name == table_name and next(writes) == nth:
+                    raise OSError("stopped by the test")
+
+            return write_then_stop
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Table, "_write", write_then_stop)
+            for kind in (Table, BucketedTable):
+                patch.setattr(kind, "_write", stopping(kind._write))
             yield
 
     return stop

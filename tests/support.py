@@ -133,6 +133,12 @@ def shuffles_of(column: str, plans: list[str]) -> int:
     return sum(len(set(re.findall(exchange, plan))) for plan in plans)
 
 
+def scans_of(table: str, plans: list[str], column: str = "") -> int:
+    """How many different scans in the plans read an input table, or that column of it."""
+    scan = rf"Output .*\b{column}.*\nBatched.*\nLocation: .*/{table}\.parquet"
+    return sum(len(set(re.findall(scan, plan))) for plan in plans)
+
+
 def share_correct(rows: DataFrame) -> float:
     """The share of rows that predict their true label."""
     pairs = tuples(rows, "true_label", "predicted_label")

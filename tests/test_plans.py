@@ -8,6 +8,7 @@ from classgauge.catalogue import all_jobs
 from classgauge.operators.splits import stratified_split
 from classgauge.plans import common, comparison, dataset, evaluation
 from classgauge.sources import inputs
+from classgauge.streaming.runner import MIN_BATCHES
 from tests.support import executed_plans, plan_of, shuffles_of
 
 
@@ -52,4 +53,4 @@ def test_picture_bytes_stay_out_of_shuffles_and_are_hashed_once(spark, awkward,
         all_jobs()[name](spark, awkward)
     assert shuffles_of("content", plans) == byte_shuffles
     hashed = [set(re.findall(r"sha2\((content#\d+)", plan)) for plan in plans]
-    assert sum(map(len, hashed)) <= (3 if name.startswith("stream") else 1)
+    assert sum(map(len, hashed)) <= (0 if name.startswith("upload") else MIN_BATCHES)

@@ -1,4 +1,5 @@
 import hashlib
+from pathlib import Path
 
 import pytest
 
@@ -11,13 +12,38 @@ from tests.support import assert_rows, at, image_rows, run_sql, tuples, write_fi
     ("job", "statement", "table"),
     [
         (answers.stream_predictions, answers_sql.STREAM_PREDICTIONS, "failures"),
+        (answers.stream_model_disagreement, answers_sql.STREAM_MODEL_DISAGREEMENT, "disagreements"),
+        (images.stream_score_features, images_sql.STREAM_SCORE_FEATURES, "unusable_features"),
+    ],
+    ids=["predictions", "pairs", "features"],
+)
+def test_a_sink_batch_that_was_written_but_not_committed_counts_once(spark, awkward, workspace, job, statement, table):
+    job(spark, awkward, workspace.path)
+    whole, root = tuples(workspace.read(table)), Path(workspace.path)
+    for commits in (root / table / "_spark_metadata", root / "stream_checkpoint" / table / "commits"):
+        for name in ("2", ".2.crc"):
+            (commits / name).unlink()
+    assert workspace.read(table).count() <= len(whole)
+    assert_rows(job(spark, awkward, workspace.path), run_sql(awkward, statement))
+    assert_rows(workspace.read(table), whole)
+    assert (root / table / "_spark_metadata" / "2").exists()
+
+
+def test_live_counts_catch_up_with_the_stored_predictions(spark, awkward, workspace, stopping_at):
+    with stopping_at("live_confusion"):
+        images.stream_score_features(spark, awkward, workspace.path)
+    result = images.stream_score_features(spark, awkward, workspace.path)
+    assert_rows(result, run_sql(awkward, images_sql.STREAM_SCORE_FEATURES))
+
+
+@pytest.mark.parametrize(
+    ("job", "statement", "table"),
+    [
         (answers.stream_class_report, answers_sql.STREAM_CLASS_REPORT, "class_report"),
         (answers.stream_hourly_accuracy, answers_sql.STREAM_HOURLY_ACCURACY, "hourly_accuracy"),
-        (answers.stream_model_disagreement, answers_sql.STREAM_MODEL_DISAGREEMENT, "disagreements"),
         (images.stream_upload_progress, images_sql.STREAM_UPLOAD_PROGRESS, "upload_progress"),
-        (images.stream_score_features, images_sql.STREAM_SCORE_FEATURES, "live_confusion"),
     ],
-    ids=["predictions", "report", "hours", "pairs", "uploads", "features"],
+    ids=["report", "hours", "uploads"],
 )
 def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward, workspace, stopping_at, job, statement, table):
     with stopping_at(table, 2):
@@ -62,11 +88,14 @@ def test_ingest_accepts_each_picture_once_and_never_changes_a_status(spark, awkw
     assert len(log.loads()) == 3
 
 
-def test_a_growing_tree_is_followed_and_old_statuses_stay(spark, tmp_path, workspace):
+def test_a_growing_tree_is_followed_without_a_copy_and_old_statuses_stay(spark, tmp_path, workspace, stopping_at):
     source = Inputs(tree=write_files(tmp_path / "tree", {"a/1.png": b"same", "b/2.png": b"same", "b/_3.png": b""}))
-    first = tuples(images.stream_image_ingest(spark, source, workspace.path))
+    with stopping_at("image_store"):
+        images.stream_image_ingest(spark, source, workspace.path)
+    first = tuples(workspace.read("ingest_log"))
     assert sorted(status for *_, status in first) == ["OK", "OKDuplicate", "Rejected"]
-    write_files(tmp_path / "tree", {"a/0.png": b"same", "a/4.png": b"new"})
+    write_files(tmp_path / "tree", {"a/0.png": b"same", "a/1.png": b"same", "a/4.png": b"new"})
     second = tuples(images.stream_image_ingest(spark, source, workspace.path))
     assert len(second) == 5 and sorted(status for *_, status in set(second) - set(first)) == ["OK", "OKDuplicate"]
     assert tuples(workspace.read("image_store"), "content") == [(b"new",), (b"same",)]
+    assert not Path(workspace.path, "inbox").exists()
