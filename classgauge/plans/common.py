@@ -2,17 +2,19 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classgauge.defaults import IMAGE_EXTENSIONS
 from classgauge.models.classifiers import Classifier
 from classgauge.operators.classes import in_classes, labelled_images
 from classgauge.operators.examples import FeatureSource, feature_items
 from classgauge.operators.metrics import confusion_counts
 from classgauge.operators.scoring import SCORED, failures, scored
 from classgauge.runtime import checkpoint
-from classgauge.sources.inputs import Source, class_list_is_small, read_features, read_table
+from classgauge.sources.inputs import Source, chosen_folders, class_list_is_small, read_features, read_table, tree_of
 from classgauge.sources.store import Workspace
+from classgauge.sources.tree import read_file_tree
 
 
 def class_names(spark: SparkSession, source: Source) -> DataFrame:
@@ -21,14 +23,39 @@ def class_names(spark: SparkSession, source: Source) -> DataFrame:
     return F.broadcast(classes) if class_list_is_small(spark, source) else classes
 
 
+def _files(spark: SparkSession, source: Source, chosen: bool, *wanted: Column) -> DataFrame:
+    """The table ``image_files``. Of a real tree, only what is ``wanted``, and maybe only ``chosen``, is listed."""
+    if not (tree := tree_of(source)):
+        return read_table(spark, source, "image_files")
+    folders = chosen_folders(spark, source) if chosen else None
+    return read_file_tree(spark, tree, *wanted, F.lit(True) if folders is None else F.col("folder").isin(folders))
+
+
+def _images(spark: SparkSession, source: Source, chosen: bool) -> DataFrame:
+    may_be_image = (F.col("depth") == 2) & F.col("extension").isin(*IMAGE_EXTENSIONS)
+    return labelled_images(_files(spark, source, chosen, may_be_image))
+
+
+def files_for_chosen(spark: SparkSession, source: Source) -> DataFrame:
+    """At least all files in the chosen classes' folders, images or not."""
+    return _files(spark, source, chosen=True)
+
+
 def all_images(spark: SparkSession, source: Source) -> DataFrame:
     """The images of every folder."""
-    return labelled_images(read_table(spark, source, "image_files"))
+    return _images(spark, source, chosen=False)
 
 
 def chosen_images(spark: SparkSession, source: Source) -> DataFrame:
-    """The images of the chosen classes."""
-    return in_classes(all_images(spark, source), class_names(spark, source))
+    """The images of the chosen classes. Other folders of a real tree are not listed."""
+    return in_classes(_images(spark, source, chosen=True), class_names(spark, source))
+
+
+def versioned_images(spark: SparkSession, source: Source) -> DataFrame:
+    """The chosen images with a ``version`` that changes whenever their bytes may have, and is known without those."""
+    file = () if tree_of(source) else ("_metadata.file_size", "_metadata.file_modification_time")
+    images = _images(spark, source, chosen=True).withColumn("version", F.struct("modified_at", *file))
+    return in_classes(images, class_names(spark, source))
 
 
 def on_work_list(images: DataFrame, folder: str | None, table: str) -> DataFrame:

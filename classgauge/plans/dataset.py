@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from classgauge.defaults import MAX_CLASSES, MIN_CLASS_IMAGES, SEED, TRAIN_RATIO
 from classgauge.functions.paths import extension_of, is_writable
 from classgauge.operators import classes, duplicates, splits
-from classgauge.plans.common import all_images, chosen_images, class_names
+from classgauge.plans.common import all_images, chosen_images, class_names, files_for_chosen
 from classgauge.runtime import broadcast_if_small, checkpoint, concurrently, spread
 from classgauge.sources.inputs import Source, read_table, tree_of
 from classgauge.sources.store import Workspace, delivering
@@ -43,11 +43,12 @@ def prepare_dataset(
     class without a folder is skipped with a warning. The report counts what was written.
     """
     workspace = Workspace(spark, output)
-    files, listed = read_table(spark, source, "image_files"), read_table(spark, source, "class_names")
+    files, listed = files_for_chosen(spark, source), read_table(spark, source, "class_names")
     chosen = classes.in_classes(classes.labelled_images(files), class_names(spark, source))
+    audit = classes.audit_classes(_folders(source, files), listed).where(F.col("status") != "unlisted")
     audit, images = concurrently(
         spark,
-        partial(workspace.write, "class_audit", classes.audit_classes(_folders(source, files), listed)),
+        partial(workspace.write, "class_audit", audit),
         partial(splits.stratified_split, chosen, ratio, seed),
     )
     missing = audit.where(F.col("status") == "missing")
@@ -68,7 +69,7 @@ def export_split_folders(
     file as read back. A rerun sets both earlier folders aside before the new ones appear.
     """
     workspace, sides = Workspace(spark, output), ["train", "test"]
-    files, listed = read_table(spark, source, "image_files"), class_names(spark, source)
+    files, listed = files_for_chosen(spark, source), class_names(spark, source)
     chosen = classes.in_classes(classes.labelled_images(files), listed)
     firsts = chosen.groupBy("path").agg(F.min("file_id").alias("file_id"))
     shadowed = chosen.join(firsts, "file_id", "left_anti").select("file_id", F.lit(True).alias("shadowed"))
@@ -93,9 +94,15 @@ def export_split_folders(
     return workspace.write("split_files", read_back.withColumns(measures).drop("content"))
 
 
-def scan_labelled_tree(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write a ``manifest`` of every image in the tree, with its size and content fingerprint."""
-    manifest = all_images(spark, source).select(
+def scan_labelled_tree(
+    spark: SparkSession, source: Source, output: str | None = None, *, chosen_only: bool = False
+) -> DataFrame:
+    """Write a ``manifest`` of every image in the tree, with its size and content fingerprint.
+
+    With ``chosen_only``, the folders that the class list doesn't name are left out, and of a real tree unopened.
+    """
+    images = chosen_images(spark, source) if chosen_only else all_images(spark, source)
+    manifest = images.select(
         "path",
         "label",
         "file_name",

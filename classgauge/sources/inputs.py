@@ -8,9 +8,9 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from classgauge.functions.answers import ANSWER_TYPE
 from classgauge.operators.examples import FeatureSource
-from classgauge.runtime import MAX_BROADCAST_BYTES
+from classgauge.runtime import MAX_BROADCAST_BYTES, MAX_COLLECTED_ROWS
 from classgauge.sources.files import Location
-from classgauge.sources.tree import read_class_folders, read_file_tree, read_text_files
+from classgauge.sources.tree import file_contents, read_class_folders, read_file_tree, read_text_files
 
 SCHEMAS = {
     "class_names": "label string, display_name string",
@@ -75,8 +75,6 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
             return listed.dropna(subset="label").dropDuplicates(["label"])
         case "class_names", Inputs(tables=None, tree=root) if root:
             return read_class_folders(spark, str(root))
-        case "prediction_csv_files", Inputs(prediction_csvs=root) if root:
-            return read_text_files(spark, str(root), "csv", "csv_id")
         case "eval_summaries", Inputs(summaries=root) if root:
             return read_text_files(spark, str(root), "json", "summary_id")
         case "run_info_files", Inputs(run_infos=root) if root:
@@ -89,6 +87,28 @@ def tree_of(source: Source) -> str | None:
     return str(source.tree) if isinstance(source, Inputs) and source.tree else None
 
 
+def chosen_folders(spark: SparkSession, source: Source) -> list[str] | None:
+    """The only folders of a real tree that need listing; None if all do, or if there are too many to name."""
+    if not class_list_is_small(spark, source):
+        return None
+    listed = read_table(spark, source, "class_names").take(MAX_COLLECTED_ROWS + 1)
+    return [row.label for row in listed] if len(listed) <= MAX_COLLECTED_ROWS else None
+
+
+class ContentCarrier:
+    """The ``column`` that stands for an image's bytes while rows are stored or shuffled: of a real tree, its path."""
+
+    def __init__(self, source: Source):
+        self._tree = tree_of(source)
+        self.column = "path" if self._tree else "content"
+
+    def with_content(self, rows: DataFrame) -> DataFrame:
+        """Swap that column for ``content``."""
+        if not self._tree:
+            return rows
+        return rows.withColumn("content", file_contents(rows.sparkSession, self._tree)).drop("path")
+
+
 def has_table(spark: SparkSession, source: Source, name: str) -> bool:
     has_tables = not isinstance(source, Inputs) or source.tables is not None
     return has_tables and Location(spark, table_path(source, name)).exists()

@@ -1,38 +1,35 @@
 """Real folder trees of the form ``root/label/name.jpg``, read and written in tasks.
 
 Spark's ``binaryFile`` source hides empty files and names that start with ``_`` or ``.``.
-All of those count here, so the tree is listed with Arrow's file systems instead.
+All of those count here, so the tree is listed by the source in ``tree_source`` instead.
 """
 
+import json
 import posixpath
-import re
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from classgauge.functions.paths import extension_of
-from classgauge.runtime import checkpoint
-from classgauge.sources.files import JOURNAL, STAGING, SUPERSEDED, Location
+from classgauge.runtime import checkpoint, register_source
+from classgauge.sources.files import STAGING, SUPERSEDED, Location
+from classgauge.sources.tree_source import ClassFolders
+
+FILES_PER_TASK = 5000
 
-_FILES_PER_TASK = 5000
 _BYTES_PER_BATCH = 32 * 2**20
 _BYTE_ORDER_MARK = r"\A\uFEFF"
-_ENTRY = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()})
-
-
-def _open(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's view of the place that Spark means by ``root``."""
-    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", Location(spark, root).uri()))
+# By how much a file system's clock may lag, or a long upload's time precede its arrival.
+_OVERLAP_SECONDS = 3600
 
 
 def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
     """The folders directly under ``root`` as a class list, each named after itself."""
-    system, base = _open(spark, root)
+    system, base = Location(spark, root).for_tasks()
     entries = system.get_file_info(fs.FileSelector(base))
     labels = pa.array([entry.base_name for entry in entries if entry.type == fs.FileType.Directory], pa.string())
     return spark.createDataFrame(pa.table({"label": labels, "display_name": labels}))
@@ -40,7 +37,7 @@ def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
 
 def file_contents(spark: SparkSession, root: str, path: str = "path") -> Column:
     """The bytes of the file at each relative path; null without a path or if the file can't be read."""
-    system, base = _open(spark, root)
+    system, base = Location(spark, root).for_tasks()
 
     def read_file(name: str) -> bytes | None:
         try:
@@ -64,75 +61,82 @@ def file_contents(spark: SparkSession, root: str, path: str = "path") -> Column:
     return contents(path)
 
 
-def _list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path`` and ``modified_at`` of every file under ``root``, listed level by level and in parallel."""
-    system, base = _open(spark, root)
-    if system.get_file_info(base).type != fs.FileType.Directory:
+def _source_options(spark: SparkSession, root: str) -> dict:
+    """Prepare the session for the source ``class_folders``, and return its options for ``root``."""
+    top = Location(spark, root)
+    if not top.exists() or top.is_file():
         raise FileNotFoundError(f"No folder at {root}.")
+    register_source(spark, ClassFolders)
+    # Without this, Spark refuses every Python source that accepts filters.
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    return {"format": ClassFolders.name(), "path": top.uri(), "tasks": spark.sparkContext.defaultParallelism}
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
-            for infos in batched(system.get_file_info(fs.FileSelector(posixpath.join(base, folder))), _FILES_PER_TASK):
-                paths = [posixpath.join(folder, info.base_name) for info in infos]
-                kinds = [info.type == fs.FileType.Directory for info in infos]
-                yield pa.record_batch([paths, [info.mtime for info in infos], kinds], schema=_ENTRY)
 
-    def entries_of(folders: DataFrame) -> DataFrame:
-        dealt = folders.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
-        return checkpoint(dealt.mapInArrow(list_folders, from_arrow_schema(_ENTRY)))
+def _path_id() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id")
 
-    entries = level = entries_of(spark.range(1).select(F.lit("").alias("path")))
-    while not level.where("is_folder").isEmpty():
-        level = entries_of(level.where("is_folder"))
-        entries = entries.unionByName(level)
-    return entries.where(~F.col("is_folder")).drop("is_folder")
 
+def list_files(spark: SparkSession, root: str, *wanted: Column) -> DataFrame:
+    """The ``file_id``, ``path``, ``modified_at`` and ``size_bytes`` of the files now under ``root``, spread evenly.
 
-def _path_id() -> Column:
-    return F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id")
+    ``wanted`` are conditions on the columns of ``ClassFolders``, and are pushed into the listing. An id is a hash
+    of the relative path, so it stays the same when the tree grows or moves. Of two paths with one hash,
+    the newer file gets a negative id from a second hash.
+    """
+    found = reduce(DataFrame.where, wanted, spark.read.load(**_source_options(spark, root)))
+    files = checkpoint(found.select(_path_id(), "path", "modified_at", "size_bytes"))
+    readers = max(spark.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
+    is_first = F.row_number().over(Window.partitionBy("file_id").orderBy("modified_at", "path")) == 1
+    file_id = F.when(is_first, F.col("file_id")).otherwise(F.xxhash64(F.md5("path")).bitwiseOR(-(2**63)))
+    return checkpoint(files.repartition(readers, "file_id").withColumn("file_id", file_id))
 
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` in the layout of the ``image_files`` table.
+def read_file_tree(spark: SparkSession, root: str, *wanted: Column) -> DataFrame:
+    """The files of ``list_files`` in the layout of the ``image_files`` table.
 
-    ``file_id`` is a hash of the relative path, so it stays the same when the tree grows or moves.
-    Bytes are fetched only if ``content`` is selected, spread evenly however large a single folder is;
-    a file that can't be read has null content.
+    Bytes are fetched only if ``content`` is selected; a file that can't be read has null content.
     """
-    files = _list_files(spark, root).select(_path_id(), "*")
-    count, ids = files.select(F.count("*"), F.count_distinct("file_id")).first()
-    if ids < count:
-        raise ValueError(f"Two paths under {root} hash to one id; load this tree into an image_files table instead.")
-    readers = max(spark.sparkContext.defaultParallelism, count // _FILES_PER_TASK)
-    return checkpoint(files.repartition(readers, "file_id")).withColumn("content", file_contents(spark, root))
+    return list_files(spark, root, *wanted).drop("size_bytes").withColumn("content", file_contents(spark, root))
+
 
+def stream_file_tree(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
+    """The ``file_id``, ``path`` and ``modified_at`` of each file that arrives directly in a top folder, once.
 
-def _read_one_file(file: Location) -> DataFrame:
-    system, path = _open(file.spark, file.path)
-    entry = file.name, system.get_file_info(path).mtime
-    row = file.spark.createDataFrame([entry], "path string, modified_at timestamp")
-    return row.select(_path_id(), "*", file_contents(file.spark, file.parent.path or ".").alias("content"))
+    Only ``folders`` are listed, if given. A file should be moved into place once it is complete.
+    """
+    chosen = {} if folders is None else {"folders": json.dumps(list(folders))}
+    files = spark.readStream.load(**_source_options(spark, root), **chosen, overlapSeconds=_OVERLAP_SECONDS)
+    return files.select(_path_id(), "path", "modified_at").dropDuplicates(["path"])
 
 
-def read_text_files(spark: SparkSession, root: str, extension: str, id_column: str) -> DataFrame:
-    """One row per UTF-8 file at or under ``root``: a stable id, ``run``, ``written_at`` and ``body``.
+def list_text_files(spark: SparkSession, root: str, extension: str) -> tuple[DataFrame, Location]:
+    """The files at or under ``root`` as in ``list_files``, each with its ``run``, and the folder of their paths.
 
-    Every file with the ``extension``, in any letter case, counts, except in this library's bookkeeping
-    folders. A file's run is the name of the folder that holds it, which may also be written ``run=NAME``
-    or ``model=NAME``, as in this library's own output.
+    Every file with the ``extension``, in any letter case, counts, except in this library's folders of unfinished
+    and replaced output. A file's run is the name of the folder that holds it, which may also be written
+    ``run=NAME`` or ``model=NAME``, as in this library's own output.
     """
     top = Location(spark, root)
-    files = _read_one_file(top) if top.is_file() else read_file_tree(spark, root)
+    if top.is_file():
+        system, path = top.for_tasks()
+        file, top = system.get_file_info(path), Location(spark, top.qualified()).parent
+        entry = pa.table({"path": [file.base_name], "modified_at": [file.mtime], "size_bytes": [file.size]})
+        files = spark.createDataFrame(entry).select(_path_id(), "*").where(extension_of(F.col("path")) == extension)
+    else:
+        files = list_files(spark, root, F.col("extension") == extension)
     segments = F.split("path", "/")
-    folder = F.coalesce(F.try_element_at(segments, F.lit(-2)), F.lit(top.parent.name if top.is_file() else top.name))
+    folder = F.coalesce(F.try_element_at(segments, F.lit(-2)), F.lit(top.name))
     escaped = F.replace(F.regexp_substr(folder, F.lit("(?<=^run=|^model=).*")), F.lit("+"), F.lit("%2B"))
-    is_bookkeeping = F.arrays_overlap(segments, F.lit([JOURNAL, STAGING, SUPERSEDED]))
-    return files.where((extension_of(F.col("path")) == extension) & ~is_bookkeeping).select(
-        F.col("file_id").alias(id_column),
-        F.coalesce(F.try_url_decode(escaped), folder).alias("run"),
-        F.col("modified_at").alias("written_at"),
-        F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), _BYTE_ORDER_MARK, "").alias("body"),
-    )
+    current = files.where(~F.arrays_overlap(segments, F.lit([STAGING, SUPERSEDED])))
+    return current.withColumn("run", F.coalesce(F.try_url_decode(escaped), folder)), top
+
+
+def read_text_files(spark: SparkSession, root: str, extension: str, id_column: str) -> DataFrame:
+    """One row per small UTF-8 file of ``list_text_files``: a stable id, ``run``, ``written_at`` and ``body``."""
+    files, folder = list_text_files(spark, root, extension)
+    text = F.make_valid_utf8(file_contents(spark, folder.path).cast("string"))
+    body = F.regexp_replace(text, _BYTE_ORDER_MARK, "").alias("body")
+    return files.select(F.col("file_id").alias(id_column), "run", F.col("modified_at").alias("written_at"), body)
 
 
 def write_file_tree(files: DataFrame, root: str) -> DataFrame:
@@ -141,7 +145,7 @@ def write_file_tree(files: DataFrame, root: str) -> DataFrame:
     A row without a path writes nothing, and one without content only makes its path's folder.
     A retried task writes the same bytes to the same names.
     """
-    system, base = _open(files.sparkSession, root)
+    system, base = Location(files.sparkSession, root).for_tasks()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
