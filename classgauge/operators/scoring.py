@@ -87,19 +87,26 @@ def processed_per_class(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def call_scorer(images: DataFrame, scorer: Scorer, calls_per_second: float | None = None) -> DataFrame:
+def call_scorer(
+    images: DataFrame,
+    scorer: Scorer,
+    calls_per_second: float | None = None,
+    failure_pause: float = 0.0,
+    partitions: int | None = None,
+) -> DataFrame:
     """Send each image's ``content`` through ``scorer`` and return the outcomes.
 
-    An exception fails that image alone and is not retried. ``calls_per_second`` limits the
-    whole job: a fixed number of tasks then share that rate. Checkpoint the result before
-    reading it twice, or the scorer is called twice.
+    An exception fails that image alone and is not retried; its task then waits ``failure_pause`` seconds.
+    ``calls_per_second`` limits the whole job: a fixed number of tasks then share that rate, for which a stream
+    must say how many ``partitions`` its batches have. Store the result before reading it twice, or the scorer
+    is called twice.
     """
     pause = 0.0
     if calls_per_second is not None:
         if calls_per_second <= 0:
             raise ValueError(f"The call rate must be positive, not {calls_per_second}.")
         cores = images.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(images.rdd.getNumPartitions(), cores, int(calls_per_second)))
+        tasks = max(1, min(partitions or images.rdd.getNumPartitions(), cores, int(calls_per_second)))
         images, pause = images.coalesce(tasks), tasks / calls_per_second
     answer_type = DataType.fromDDL(answers.ANSWER_TYPE)
     arrow_type = to_arrow_type(answer_type)
@@ -121,6 +128,8 @@ def call_scorer(images: DataFrame, scorer: Scorer, calls_per_second: float | Non
                     time.sleep(max(0.0, next_call - time.monotonic()))
                     next_call = time.monotonic() + pause
                 results.append(call(content.as_py()))
+                if failure_pause and results[-1][0] is not None:
+                    time.sleep(failure_pause)
             yield (
                 batch.drop_columns("content")
                 .append_column("error", pa.array([error for error, _ in results], pa.string()))

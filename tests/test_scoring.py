@@ -1,11 +1,30 @@
+import os
+import subprocess
+import sys
 import time
 import uuid
+from functools import partial
+from pathlib import Path
 
 import pytest
 
+from classgauge.operators.identity import fingerprint
 from classgauge.operators.scoring import read_answers
 from classgauge.plans import scoring
-from tests.support import at, example_rows, read_rows, share_correct, tuples, write_tables
+from classgauge.sources.inputs import Inputs
+from classgauge.streaming.passes import ChangedPassError
+from tests.support import (
+    at,
+    example_rows,
+    executed_plans,
+    read_rows,
+    scans_of,
+    share_correct,
+    shuffles_of,
+    tuples,
+    write_files,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -73,15 +92,91 @@ def test_a_scorer_is_called_once_per_image_and_a_failure_loses_only_that_one(spa
     assert len(list(tmp_path.glob("call-*"))) == 20
 
 
-def test_a_stopped_scoring_repeats_only_the_open_wave(spark, twenty_images, tmp_path, workspace, stopping_at):
+def counting_scorer(folder: Path, tag: str = "a", fatal_call: int = 0):
+    """A scorer that leaves a file per call, and ends its whole task at the ``fatal_call``."""
+
     def scorer(_content):
-        (tmp_path / f"call-{uuid.uuid4()}").touch()
-        return {"a": 1.0}
+        (folder / f"call-{uuid.uuid4()}").touch()
+        if len(list(folder.glob("call-*"))) == fatal_call:
+            raise SystemExit("stopped by the test")
+        return {tag: 1.0}
+
+    return scorer
+
+
+def test_a_stop_among_the_results_repeats_no_call(spark, twenty_images, tmp_path, workspace, stopping_at):
+    evaluate = partial(scoring.evaluate_user_scorer, spark, twenty_images, workspace.path)
+    with stopping_at("failures"):
+        evaluate(scorer=counting_scorer(tmp_path))
+    assert tuples(evaluate(scorer=counting_scorer(tmp_path)), "support", "accuracy") == [(20, 1.0)]
+    assert len(list(tmp_path.glob("call-*"))) == 20
 
-    with stopping_at("pass-1", 2):
-        scoring.score_with_user_scorer(spark, twenty_images, workspace.path, scorer=scorer, wave_size=8)
-    assert scoring.score_with_user_scorer(spark, twenty_images, workspace.path, scorer=scorer).count() == 20
-    assert len(list(tmp_path.glob("call-*"))) == 20 + 8
+
+def test_an_open_pass_refuses_another_scorer_model_or_source(spark, twenty_images, tmp_path, workspace, stopping_at):
+    score = partial(scoring.score_with_user_scorer, spark, twenty_images, workspace.path)
+    first = counting_scorer(tmp_path)
+    with stopping_at("predictions"):
+        score(scorer=first)
+    with pytest.raises(ChangedPassError, match=f"scorer '{fingerprint(first)}'"):
+        score(scorer=counting_scorer(tmp_path, "b"))
+    with pytest.raises(ChangedPassError, match="model 'v1', not 'v2'"):
+        score(scorer=first, model="v2")
+    write_tables(tmp_path / "in", image_files=[(n, f"a/{n}.png", at(0), bytes([n + 1])) for n in range(20)])
+    with pytest.raises(ChangedPassError, match="begun with images"):
+        score(scorer=counting_scorer(tmp_path, "b"), scorer_id=fingerprint(first))
+    assert tuples(score(scorer=counting_scorer(tmp_path, "b"), start_anew=True), "predicted_label") == [("b",)] * 20
+
+
+def test_a_scorer_is_recognised_in_another_process_but_not_with_other_settings():
+    program = """
+import functools, re, sys, threading, numpy
+from runpy import run_path
+ADDRESS = sys.argv[2]
+class Client:
+    def __init__(self):
+        self.tags, self.lock, self.weights, self.rule = set("abcdef"), threading.Lock(), numpy.ones(3), re.compile("x")
+    def ask(self, content, tries):
+        return content in {"p", "q", "r"}
+ask = functools.partial(Client().ask, tries=2)
+print(run_path(sys.argv[1])["fingerprint"](lambda content: ask(ADDRESS + content)))
+"""
+
+    def in_new_process(address: str, hash_seed: str) -> bytes:
+        command = [sys.executable, "-c", program, fingerprint.__code__.co_filename, address]
+        return subprocess.check_output(command, env=os.environ | {"PYTHONHASHSEED": hash_seed})
+
+    assert in_new_process("east", "1") == in_new_process("east", "2") != in_new_process("west", "1")
+    scorers = [lambda _: {"a": 1}, lambda _: {"b": 1}, partial(dict, a=1), partial(dict, a=2), len, repr]
+    assert len(set(map(fingerprint, scorers))) == len(scorers)
+
+
+def test_the_images_are_scanned_once_however_many_waves_there_are(spark, twenty_images, workspace):
+    with executed_plans(spark) as plans:
+        scoring.score_with_user_scorer(spark, twenty_images, workspace.path, wave_size=5)
+    assert scans_of("image_files", plans) == 1 and shuffles_of("content", plans) == 0
+    assert len(list(Path(workspace.path).glob("passes/*/answers/_spark_metadata/[0-9]*"))) == 4
+    assert not list(Path(workspace.path).glob("passes/*/scratch-*"))
+
+
+def test_of_a_real_tree_only_names_are_laid_out_and_a_failure_is_followed_by_a_pause(spark, tmp_path, workspace):
+    def scorer(content):
+        laid_out = Path(output).glob("passes/*/scratch-*/*.parquet")
+        copied = any(b"content" in file.read_bytes() for file in laid_out)
+        raise ValueError(f"{time.time()} {content.decode()} {copied}")
+
+    output, source = workspace.path, Inputs(tree=write_files(tmp_path / "tree", {"a/1.png": b"x", "a/2.png": b"x"}))
+    scoring.score_with_user_scorer(spark, source, output, scorer=scorer, wave_size=1, failure_pause=2)
+    first, second = (error.split()[1:] for (error,) in tuples(workspace.read("failures"), "error"))
+    assert first[1:] == second[1:] == ["x", "False"] and float(second[0]) - float(first[0]) >= 2
+
+
+def test_a_stopped_scoring_repeats_only_the_open_wave(spark, twenty_images, tmp_path, workspace):
+    scorer = counting_scorer(tmp_path, fatal_call=20)
+    with pytest.raises(Exception, match="stopped by the test"):
+        scoring.score_with_user_scorer(spark, twenty_images, workspace.path, scorer=scorer, wave_size=5)
+    result = scoring.score_with_user_scorer(spark, twenty_images, workspace.path, scorer=scorer)
+    assert tuples(result, "file_id") == [(number,) for number in range(20)]
+    assert len(list(tmp_path.glob("call-*"))) == 20 + 5
 
     write_tables(tmp_path / "in", score_responses=[(1, "v2", 0, "a", at(0), at(0), None, [("a", 1.0)])])
     scoring.resume_scoring(spark, twenty_images, str(tmp_path / "open"))
