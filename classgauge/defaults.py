@@ -14,8 +14,10 @@ BATCH_SIZE = 64
 # How many images go to a service before its answers are stored, and how long that may take at a limited rate.
 WAVE_SIZE = 50_000
 WAVE_SECONDS = 600
+# How many images a task uploads before it stores their answers.
+UPLOAD_WAVE_SIZE = 1024
 
-# Length of a feature vector, and the time that a model search may take.
+# Length of a feature vector, and the most time that a model search takes if it is given no budget.
 FEATURE_COUNT = 24
 BUDGET_HOURS = 1.0
 

@@ -1,9 +1,7 @@
 """Cutting images into upload batches, and accounting for what a training service accepted."""
 
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,9 @@ from classgauge.operators.duplicates import DUPLICATE, OK
 from classgauge.operators.ordering import number_rows, running_totals, slice_by_range
 from classgauge.runtime import broadcast_if_small
 
+# Every task knows where each shipment begins. Beyond this many, a shipment holds several waves.
+MAX_SHIPMENTS = 100_000
+
 # Takes a label and a batch of (file name, bytes), and answers with one status per file.
 Uploader = Callable[[str, list[tuple[str, bytes | None]]], Sequence[str]]
 
@@ -50,27 +51,40 @@ def batch_report(marked: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return batched.groupBy("label", "batch_no").agg(F.count("*").alias("images"), *status_counts("rejected"))
 
 
-def send_batches(images: DataFrame, uploader: Uploader) -> DataFrame:
-    """Hand each ``batch_no``'s names and bytes to ``uploader``; return each image's ``status`` and ``uploaded_at``.
+def _with_shipment(images: DataFrame, spans: DataFrame, most: int) -> DataFrame:
+    """The images whose id lies in one of their label's sorted spans, with its number, by a binary search."""
+    file_id, shipment = F.col("file_id"), F.col("shipment")
+    placed = images.join(spans, "label").withColumn("shipment", F.lit(0))
+    for power in reversed(range(most.bit_length())):
+        further = shipment + 2**power
+        placed = placed.withColumn("shipment", F.when(F.get("firsts", further) <= file_id, further).otherwise(shipment))
+    inside = file_id.between(F.get("firsts", shipment), F.get("lasts", shipment))
+    # A generator does the filtering, because Spark would copy the whole search into a filter.
+    return placed.select(*images.columns, F.explode(F.when(inside, F.array(shipment))).alias("shipment"))
 
-    Each batch is one small group, so a large class is sent by many tasks. A call that raises fails
-    its own batch. Store the result before reading it twice.
-    """
 
-    def send(batch: pa.Table) -> pa.Table:
-        batch, sent_at = batch.sort_by("file_id"), datetime.now(UTC)
-        files = list(zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()))
-        try:
-            statuses = pa.array(uploader(batch["label"][0].as_py(), files), pa.string())
-            answered = batch.append_column("status", statuses)
-        except Exception as error:
-            answered = batch.append_column("status", pa.repeat(f"Error: {type(error).__name__}: {error}", len(files)))
-        results = answered.select(["label", "batch_no", "file_id", "file_name", "status"])
-        return results.append_column("uploaded_at", pa.repeat(sent_at, len(files)))
-
-    batched = images.select("file_id", "label", "batch_no", "file_name", "content")
-    schema = "label string, batch_no bigint, file_id bigint, file_name string, status string, uploaded_at timestamp"
-    return batched.groupBy("label", "batch_no").applyInArrow(send, schema)
+def in_shipments(images: DataFrame, work: DataFrame, batches_per_wave: int) -> DataFrame:
+    """The images that stored ``work`` names, with their ``batch_no``, in order and with every wave in one task.
+
+    That takes one scan and one shuffle of the images. A *shipment* is a span of a label's ids that holds whole
+    waves, so a large class is shared by many tasks. Images find theirs without a shuffle, and meet their rows
+    of ``work`` only there.
+    """
+    waves = work.where(F.col("slot") == 1).count() // batches_per_wave
+    waves_per_shipment = 1 + waves // MAX_SHIPMENTS
+    shipment = F.floor((F.col("batch_no") - 1) / (batches_per_wave * waves_per_shipment)).cast("int")
+    planned = work.select("label", "file_id", "batch_no", shipment.alias("shipment"))
+    spans = planned.groupBy("label", "shipment").agg(F.min("file_id").alias("firsts"), F.max("file_id").alias("lasts"))
+    spans = spans.groupBy("label").agg(*(F.sort_array(F.collect_list(end)).alias(end) for end in ("firsts", "lasts")))
+
+    full_shipments = waves // waves_per_shipment
+    placed = _with_shipment(images, broadcast_if_small(spans), full_shipments)
+    tasks = max(full_shipments, images.sparkSession.sparkContext.defaultParallelism)
+    together = placed.unionByName(planned, allowMissingColumns=True).repartition(tasks, "label", "shipment")
+    order = ["label", "shipment", "file_id"]
+    met = together.withColumn("planned", F.max("batch_no").over(Window.partitionBy(*order)))
+    wanted = met.where(F.isnull("batch_no") & F.isnotnull("planned")).sortWithinPartitions(*order)
+    return wanted.select(*images.columns, F.col("planned").alias("batch_no"))
 
 
 def upload_history(results: DataFrame) -> DataFrame:

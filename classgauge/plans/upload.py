@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classgauge.defaults import BATCH_SIZE, WAVE_SIZE
+from classgauge.defaults import BATCH_SIZE, UPLOAD_WAVE_SIZE
 from classgauge.operators import duplicates, uploads
 from classgauge.operators.classes import with_tag_id
-from classgauge.operators.waves import assign_waves, in_waves
 from classgauge.plans.common import all_images, chosen_images, on_work_list
 from classgauge.runtime import broadcast_if_small, checkpoint, concurrently
-from classgauge.sources.inputs import Source, read_table
+from classgauge.sources.inputs import ContentCarrier, Source, read_table
 from classgauge.sources.store import Table, Workspace
+from classgauge.sources.upload_sink import send_batches
 
 
 def register_tags(workspace: Workspace, images: DataFrame) -> DataFrame:
@@ -29,10 +29,10 @@ def _fill_store(store: Table, images: DataFrame, marked: DataFrame, tags: DataFr
         marked.where(is_new).join(tags, "label").agg(F.count("*"), signature).first,
         partial(duplicates.without_images, images, marked.where(~is_new)),
     )
-    load = f"{total}-images-{content_key}"
-    if store.loads()[-1:] != [load]:
+    holds = f"{total}-images-{content_key}"
+    if not store.exists() or store.layout().get("holds") != holds:
         tagged = new_images.join(tags, "label")
-        store.replace(tagged.select("file_id", "file_name", "content", "label", "tag_id"), load=load)
+        store.replace(tagged.select("file_id", "file_name", "content", "label", "tag_id"), holds=holds)
     return total
 
 
@@ -75,29 +75,26 @@ def upload_with_user_uploader(
     *,
     uploader: uploads.Uploader | None = None,
     batch_size: int = BATCH_SIZE,
-    wave_size: int = WAVE_SIZE,
+    wave_size: int = UPLOAD_WAVE_SIZE,
     work_list: str | None = None,
 ) -> DataFrame:
     """Send the chosen images to a training service through ``uploader``, batch by batch, and report its answers.
 
-    Answers are appended to ``upload_log`` after every wave. Run again with the same ``output``, the job
-    sends and reports only the images that the log doesn't show as accepted, so a stop repeats one wave
-    at most. ``work_list`` is the output folder of ``resume_upload`` and limits the job to its images.
-    Without an uploader the job is a dry run.
+    Each task commits its answers to ``upload_log`` after every wave of about ``wave_size`` images. Run again with
+    the same ``output``, the job sends and reports only the images that the log doesn't show as accepted, so a stop
+    resends only uncommitted batches. ``work_list`` is the output folder of ``resume_upload`` and limits the job
+    to its images. Without an uploader the job is a dry run.
     """
-    workspace, images = Workspace(spark, output), chosen_images(spark, source)
-    log = workspace.table("upload_log")
-    pending, earlier_waves = on_work_list(images, work_list, "upload_work_list"), len(log.loads())
+    workspace, images, carrier = Workspace(spark, output), chosen_images(spark, source), ContentCarrier(source)
+    log, pending = workspace.table("upload_log"), on_work_list(images, work_list, "upload_work_list")
     if log.exists():
         # By name, which stays the same even if a table numbers its files anew.
         pending = pending.join(log.read().where(uploads.is_accepted()), ["label", "file_name"], "left_anti")
-    batched = uploads.assign_batches(pending.select("file_id", "label"), batch_size)
-    work = assign_waves(batched, ["label", "file_id"], wave_size, F.col("slot")).select("file_id", "batch_no", "wave")
-    for number, wave in enumerate(in_waves(images, workspace.write("upload_waves", work)), earlier_waves + 1):
-        answers = uploads.send_batches(wave, uploader or dry_run_uploader)
-        log.append(answers.withColumn("wave", F.lit(number)), f"wave-{number}")
-    batches = log.read().where(F.col("wave") > earlier_waves).groupBy("label", "batch_no")
-    return batches.agg(F.count("*").alias("images"), *uploads.status_counts("failed"))
+    work = uploads.assign_batches(pending.select("file_id", "label"), batch_size)
+    per_wave = max(wave_size // batch_size, 1)
+    shipments = uploads.in_shipments(images.select("file_id", "label", "file_name", carrier.column), work, per_wave)
+    answers = send_batches(carrier.with_content(shipments), uploader or dry_run_uploader, per_wave, log)
+    return answers.groupBy("label", "batch_no").agg(F.count("*").alias("images"), *uploads.status_counts("failed"))
 
 
 def assign_upload_batches(spark: SparkSession, source: Source, *, batch_size: int = BATCH_SIZE) -> DataFrame:

@@ -1,10 +1,28 @@
+import json
 import uuid
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
+from pyspark.sql import functions as F
 
+from classgauge.operators import uploads
 from classgauge.plans import upload
-from tests.support import assert_rows, at, image_rows, tuples, write_tables
+from classgauge.sources import upload_sink
+from classgauge.sources.inputs import Inputs
+from tests.support import (
+    assert_rows,
+    at,
+    executed_plans,
+    image_rows,
+    scans_of,
+    shuffles_of,
+    tuples,
+    write_files,
+    write_tables,
+)
 
 
 def test_the_store_holds_each_picture_once_with_its_name_and_tag(spark, tmp_path, workspace):
@@ -29,7 +47,8 @@ def test_a_restart_stores_no_image_twice(spark, awkward, workspace, stopping_at,
     upload.upload_training_images(spark, awkward, workspace.path)
     contents = {(image["content"],) for image in image_rows(awkward) if image["content"]}
     assert tuples(workspace.read("image_store"), "content") == sorted(contents)
-    assert len(workspace.table("image_store").superseded_folders()) == unfinished_stores
+    assert len(list(Path(workspace.path).glob("_staging/*/image_store"))) == unfinished_stores
+    assert not workspace.table("image_store").superseded_folders()
 
 
 @pytest.mark.parametrize("tables", ["large_sample", "awkward", "empty"])
@@ -61,24 +80,64 @@ def test_a_second_upload_sends_only_what_the_first_left_open(spark, tmp_path, wo
     assert tuples(second) == [("a", 1, 2, 2, 0, 0), ("b", 1, 2, 2, 0, 0)]
     grown = [(0, "a/!new.png", at(0), b"new"), *((file_id + 1, *rest) for file_id, *rest in files)]
     upload.upload_with_user_uploader(spark, write_tables(tmp_path, image_files=grown), workspace.path)
-    assert tuples(workspace.table("upload_log").read("wave-3"), "file_name") == [("!new.png",)]
+    assert tuples(workspace.table("upload_log").read("3"), "file_name") == [("!new.png",)]
 
 
-def test_a_stopped_upload_repeats_only_the_open_wave(spark, tmp_path, workspace, stopping_at):
+def test_a_stopped_upload_resends_only_uncommitted_batches(spark, tmp_path, workspace, monkeypatch):
+    monkeypatch.setattr(uploads, "MAX_SHIPMENTS", 1)
     files = [(number, f"a/{number}.png", at(0), b"x") for number in range(12)]
     source = write_tables(tmp_path, class_names=[("a", "A")], image_files=files)
 
     def noting(_label, batch):
         (tmp_path / f"call_{batch[0][0]}_{uuid.uuid4()}").touch()
+        if len(list(tmp_path.glob("call_*"))) == 4:
+            raise SystemExit("stopped by the test")
         return ["OK"] * len(batch)
 
     options = {"uploader": noting, "batch_size": 2, "wave_size": 4}
-    with stopping_at("upload_log", 2):
+    with pytest.raises(Exception, match="stopped by the test"):
         upload.upload_with_user_uploader(spark, source, workspace.path, **options)
     upload.upload_with_user_uploader(spark, source, workspace.path, **options)
     calls = Counter(call.name.split("_")[1] for call in tmp_path.glob("call_*"))
     assert calls == {"0.png": 1, "2.png": 1, "4.png": 2, "6.png": 2, "8.png": 1, "10.png": 1}
     assert tuples(workspace.read("upload_log"), "file_id") == [(number,) for number in range(12)]
+    outcomes = [json.loads(file.read_bytes()) for file in sorted(Path(workspace.path).glob("upload_log/*/_outcome"))]
+    assert [(outcome["finished"], outcome["images_sent"]) for outcome in outcomes] == [(False, 0), (True, 8)]
+
+
+def test_a_retried_task_skips_the_waves_that_it_has_committed(tmp_path):
+    calls = []
+    writer = upload_sink._BatchWriter(lambda *call: calls.append(call) or ["OK"], 1, fs.LocalFileSystem(), str(tmp_path))
+    rows = pa.record_batch([["a", "b"], [1, 1], [7, 8], ["x", "y"], [b"1", b"2"]], list(upload_sink._Image._fields))
+    writer.write(iter([rows[:1]]))
+    assert vars(writer.write(iter([rows]))) == {"waves_sent": 1, "images_sent": 1, "waves_skipped": 1}
+    assert calls == [("a", [("x", b"1")]), ("b", [("y", b"2")])]
+
+
+def test_a_large_class_is_shipped_by_many_tasks_in_whole_waves(spark, as_if_large):
+    images = spark.range(3000).selectExpr("id * id - 500 AS file_id", "if(id % 10 = 0, 'small', 'large') AS label")
+    work = uploads.assign_batches(images.where("file_id % 7 <> 0 AND file_id > 0"), 16)
+    shipped = uploads.in_shipments(images, work, 3).withColumn("task", F.spark_partition_id()).toArrow()
+    assert_rows(shipped.drop_columns("task"), work.select("file_id", "label", "batch_no"))
+    waves = {(label, (batch - 1) // 3, task) for label, batch, task in tuples(shipped, "label", "batch_no", "task")}
+    assert len(waves) == len({wave[:2] for wave in waves})
+    assert max(Counter(tuples(shipped, "task")).values()) < len(shipped) / 8
+
+
+@pytest.mark.parametrize("is_table", [True, False], ids=["table", "tree"])
+def test_any_number_of_waves_takes_one_scan_and_shuffle_of_bytes_at_most(spark, tmp_path, as_if_large, is_table):
+    files = {f"{'ab'[number % 2]}/{number}.png": bytes([number]) for number in range(24)}
+    rows = [(number, path, at(0), content) for number, (path, content) in enumerate(files.items())]
+    tables = write_tables(tmp_path, class_names=[("a", "A"), ("b", "B")], image_files=rows)
+    source = tables if is_table else Inputs(tables, tree=write_files(tmp_path / "tree", files))
+
+    def checking(label, batch):
+        return ["OK" if files[f"{label}/{name}"] == content else "ErrorContent" for name, content in batch]
+
+    with executed_plans(spark) as plans:
+        report = upload.upload_with_user_uploader(spark, source, uploader=checking, batch_size=2, wave_size=4)
+    assert scans_of("image_files", plans, "content") == shuffles_of("content", plans) == is_table
+    assert tuples(report, "ok") == [(2,)] * 12
 
 
 def test_an_upload_can_be_limited_to_a_work_list(spark, tmp_path, workspace):
