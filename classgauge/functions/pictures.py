@@ -1,19 +1,13 @@
-"""What a picture's bytes say about it, and how decoded pixels become a feature vector."""
+"""What a picture's bytes say about it before they are decoded."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from classgauge.functions.vectors import to_vectors
-
 THUMBNAIL_SIDE = 8
 
 # How PNG, JPEG and BMP files begin, and the last chunk of a PNG file.
 PICTURE_STARTS = _PNG, _JPEG, _BMP = b"\x89PNG", b"\xff\xd8", b"BM"
 _PNG_END = b"IEND\xaeB`\x82"
-# Shares of blue, green and red in brightness, after ITU-R BT.601.
-_LUMA = np.array([0.114, 0.587, 0.299], np.float32)
 
 
 def picture_problem(content: Column) -> Column:
@@ -29,59 +23,3 @@ def picture_problem(content: Column) -> Column:
         .when(~(is_png | is_jpeg | is_bmp), "the file is no PNG, JPEG or BMP picture")
         .when(is_cut, "the picture is cut off")
     )
-
-
-def is_deep_grey(content: Column) -> Column:
-    """Whether the bytes are a grey PNG of 16 bits a sample, with or without alpha."""
-    return F.startswith(content, F.lit(_PNG)) & F.substring(content, 25, 2).isin(b"\x10\x00", b"\x10\x04")
-
-
-def as_eight_bit(content: Column) -> Column:
-    """Relabel a deep grey PNG as one of twice the channels, the first of which is then its high byte.
-
-    Spark's image source would otherwise keep the low byte.
-    """
-    relabelled = F.when(F.substring(content, 26, 1) == b"\x00", b"\x08\x04").otherwise(b"\x08\x06")
-    return F.when(is_deep_grey(content), F.overlay(content, relabelled, 25)).otherwise(content)
-
-
-def _tent_filter(length: int, side: int) -> np.ndarray:
-    scale = length / side
-    distance = np.abs(np.subtract.outer((np.arange(side) + 0.5) * scale, np.arange(length) + 0.5))
-    return np.maximum(1 - distance / max(scale, 1), 0)
-
-
-def _box_filter(length: int, side: int) -> np.ndarray:
-    borders = np.arange(side + 1)[:, None] * length / side
-    return np.diff(np.clip(borders - np.arange(length), 0, 1), axis=0)
-
-
-def thumbnail(image: Column, red_only: Column, side: int, plain: bool) -> Column:
-    """``side * side`` grey levels, row by row, of a decoded ``image`` as Spark's image source gives it.
-
-    A ``plain`` thumbnail holds each grid cell's mean level, from 0 to 1. Any other is smoothed and
-    brought to mean 0 and spread 1, so that lighting matters less.
-    """
-
-    def resampling(length: int) -> np.ndarray:
-        weights = (_box_filter if plain else _tent_filter)(length, side)
-        return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
-
-    @F.arrow_udf("array<float>")
-    def thumbnails(images: pa.Array, only_red: pa.Array) -> pa.Array:
-        shapes = zip(*(images.field(name).to_pylist() for name in ("height", "width", "nChannels")))
-        shares, levels, filters = np.full(3, 1 / 3, np.float32) if plain else _LUMA, [], {}
-        for shape, data, red in zip(shapes, images.field("data"), only_red.to_pylist()):
-            pixels = np.frombuffer(data.as_buffer(), np.uint8).reshape(shape)[..., :3]
-            if shape not in filters:
-                filters[shape] = resampling(shape[0]), resampling(shape[1])
-            down, across = filters[shape]
-            levels.append(down @ (pixels[..., -1] if red or shape[2] == 1 else pixels @ shares) @ across.T)
-        matrix = np.reshape(levels, (-1, side * side))
-        if plain:
-            matrix = matrix / 255
-        else:
-            matrix = (matrix - matrix.mean(axis=1, keepdims=True)) / np.maximum(matrix.std(axis=1, keepdims=True), 1)
-        return to_vectors(matrix.astype(np.float32), np.ones(len(matrix), bool))
-
-    return thumbnails(image, red_only)

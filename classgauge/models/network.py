@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from classgauge.models.classifiers import UNLIMITED_ITERATIONS, Network, require_two_classes
@@ -59,9 +60,27 @@ def import_network(rows: DataFrame, name: str) -> Network:
     return Network([row.tag_name for row in grouped[-1]], layers, preparation=preparation)
 
 
+def export_network(spark: SparkSession, network: Network, name: str) -> DataFrame:
+    """The same function with tanh units, in the layout of ``picture_networks``: the inverse of ``import_network``."""
+    *hidden, top = network.layers
+    first, *later = *((weights / 2, bias / 2) for weights, bias in hidden), top
+    layers = [first, *((weights / 2, bias + weights.sum(axis=1) / 2) for weights, bias in later)]
+    tags = [*([""] * len(bias) for _, bias in hidden), network.labels]
+    units = [
+        {"network": name, "layer": depth, "unit": unit, "tag_name": tag, "bias": bias[unit], "weights": weights[unit]}
+        for depth, ((weights, bias), own_tags) in enumerate(zip(layers, tags), 1)
+        for unit, tag in enumerate(own_tags)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(units))
+
+
+def labels_of(examples: DataFrame) -> list[str]:
+    return sorted(row.label for row in collect_bounded(examples.select("label").distinct(), "labels"))
+
+
 def random_network(examples: DataFrame, preparation: dict, hidden: Sequence[int], seed: int) -> Network:
     """An untrained network for the examples' labels and for thumbnails made with ``preparation``."""
-    labels = sorted(row.label for row in collect_bounded(examples.select("label").distinct(), "labels"))
+    labels = labels_of(examples)
     require_two_classes(labels)
     random = np.random.default_rng(seed)
     layers = [
@@ -71,9 +90,11 @@ def random_network(examples: DataFrame, preparation: dict, hidden: Sequence[int]
     return Network(labels, layers, preparation=preparation)
 
 
-def with_new_head(pretrained: Network, examples: DataFrame) -> Network:
-    """Keep the hidden layers as they are, and fit an output layer for the examples' labels in one pass."""
+def with_new_head(pretrained: Network, examples: DataFrame, labels: Sequence[str]) -> Network:
+    """Keep the hidden layers as they are, and fit an output layer for the examples' ``labels`` in one pass."""
     *hidden, (weights, _) = pretrained.layers
+    if len(labels) == 1:
+        return Network(labels, [*hidden, (0 * weights[:1], np.zeros(1))], preparation=pretrained.preparation)
     head = fit_quick(examples.withColumn("features", pretrained.embedding(F.col("features"))), weights.shape[1])
     return Network(head.labels, [*hidden, _on_sigmoids(head.layers[0])], preparation=pretrained.preparation)
 

@@ -3,14 +3,23 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from classgauge.defaults import BASE_NETWORK, FIRST_MODEL, SEED, TRAIN_RATIO
+from classgauge.functions.answers import is_correct
 from classgauge.functions.pictures import THUMBNAIL_SIDE
 from classgauge.models.classifiers import Classifier, Network, TrainingError
 from classgauge.models.discriminant import class_moments, class_shapes, quadratic_discriminant
-from classgauge.models.network import import_network, random_network, train_network, with_new_head
+from classgauge.models.network import (
+    export_network,
+    import_network,
+    labels_of,
+    random_network,
+    train_network,
+    with_new_head,
+)
 from classgauge.models.onnx import to_onnx
 from classgauge.models.registry import ModelRegistry
 from classgauge.operators.classes import with_display_name
@@ -21,8 +30,11 @@ from classgauge.operators.splits import on_side, stratified_split
 from classgauge.plans.common import all_images, chosen_images, class_names
 from classgauge.runtime import checkpoint, concurrently
 from classgauge.sources.files import Location
-from classgauge.sources.inputs import Source, has_table, read_table
-from classgauge.sources.store import FixedWorkspace, Workspace
+from classgauge.sources.inputs import SCHEMAS, Source, has_table, read_table
+from classgauge.sources.store import Workspace
+
+_TUNED = "tuned"
+_FIGURES = "train_pictures bigint, test_pictures bigint, train_accuracy double, test_accuracy double"
 
 
 def _split_thumbnails(
@@ -67,7 +79,7 @@ def extract_image_features(
     The vectors are written to ``image_features.parquet``, so ``output`` can serve the training jobs as
     their folder of tables. Files that are no whole pictures go to ``undecodable_images``.
     """
-    workspace, images = FixedWorkspace(spark, output), all_images(spark, source).select("file_id", "label", "content")
+    workspace, images = Workspace(spark, output), all_images(spark, source).select("file_id", "label", "content")
     model = import_network(read_table(spark, source, "picture_networks"), network)
     items = FeatureSource.pictures(**model.preparation).of(images)
     features = model.embedding(F.col("features")).cast("array<float>").alias("features")
@@ -91,6 +103,28 @@ def _pretrained_network(spark: SparkSession, source: Source, folder: str | None,
     return None
 
 
+def _side_figures(outcomes: DataFrame) -> dict[str, Column]:
+    """The number of pictures and the accuracy on each side, as literals."""
+    sides = [F.col("split") == side for side in ("train", "test")]
+    accuracies = (F.try_divide(F.count_if(side & is_correct()), F.count_if(side)) for side in sides)
+    values = outcomes.agg(*map(F.count_if, sides), *accuracies).first()
+    return {field.name: F.lit(value).cast(field.dataType) for field, value in zip(StructType.fromDDL(_FIGURES), values)}
+
+
+def _write_performance(workspace: Workspace, base: Network, tuned: Network, test: DataFrame, classes: DataFrame) -> None:
+    def report(model: Network) -> DataFrame:
+        return class_report(checkpoint(confusion_counts(model.predict(test), "model")))
+
+    compared = compare_reports(*concurrently(workspace.spark, partial(report, base), partial(report, tuned)))
+    columns = (
+        F.col(f"{metric}_{version}").alias(f"{metric}_{name}")
+        for metric in ("f1", "accuracy")
+        for version, name in (("v1", "pretrained"), ("v2", "tuned"))
+    )
+    named = with_display_name(compared, classes)
+    workspace.write("performance", named.select("label", "display_name", "support", *columns))
+
+
 def fine_tune_image_network(
     spark: SparkSession,
     source: Source,
@@ -104,35 +138,41 @@ def fine_tune_image_network(
     ratio: float = TRAIN_RATIO,
     seed: int = SEED,
 ) -> DataFrame:
-    """Adapt a pretrained picture network to the chosen classes, export it, and report test metrics before and after.
+    """Adapt a pretrained picture network to the chosen classes, export it, and return its units with its accuracy.
 
     The start is the folder ``pretrained``, such as an earlier run's ``network``, or else ``network`` of the
     table ``picture_networks``. Lacking both, one of ``side`` and ``hidden_units`` is pretrained on the
-    folders that are not chosen. It gets a new output layer, which is what the report calls pretrained, and
-    then all its weights are trained to ``tolerance``. It is written to ``network``, also as ``model.onnx``.
+    folders that are not chosen. It gets a new output layer, and then all its weights are trained to ``tolerance``
+    on the training side of the whole pictures; ``performance`` has the test metrics before and after that.
+
+    The network is exported as ``tuned`` to ``picture_networks.parquet``, and is judged as read back from there.
+    It is also saved in ``network``, with a ``model.onnx``. Without training pictures there are no units.
     """
     workspace, classes = Workspace(spark, output), class_names(spark, source)
     base = _pretrained_network(spark, source, pretrained, network)
-    features = FeatureSource.pictures(**base.preparation) if base else FeatureSource.pictures(side)
+    features = FeatureSource.pictures(**base.preparation) if base else FeatureSource.pictures(side, plain=True)
+    items = features.of(chosen_images(spark, source).select("file_id", "label", "content"))
+    workspace.write("undecodable_images", unusable(items).drop("features"))
+    chosen = stratified_split(usable(items), ratio, seed)
+    training, exported = on_side(chosen, "train"), workspace.table("picture_networks.parquet")
+    if not (labels := labels_of(training)):
+        exported.replace(spark.createDataFrame([], SCHEMAS["picture_networks"]))
+        return spark.createDataFrame([], f"{SCHEMAS['picture_networks']}, {_FIGURES}").drop("network")
+
     if base is None:
         others = usable(features.of(all_images(spark, source).join(classes, "label", "left_anti")))
         base = train_network(random_network(others, features.preparation, [hidden_units], seed), others, tolerance)
-
-    chosen = usable(_split_thumbnails(workspace, chosen_images(spark, source), features, ratio, seed))
-    base = with_new_head(base, on_side(chosen, "train"))
-    tuned = train_network(base, on_side(chosen, "train"), tolerance)
+    base = with_new_head(base, training, labels)
+    tuned = train_network(base, training, tolerance) if len(labels) > 1 else base
+    exported.replace(export_network(spark, tuned, _TUNED))
     with workspace.table("network").replacing_files() as path:
         tuned.save(Location(spark, path))
         (Location(spark, path) / "model.onnx").write_bytes(to_onnx(tuned))
 
-    def report(model: Network) -> DataFrame:
-        return class_report(checkpoint(confusion_counts(model.predict(on_side(chosen, "test")), "model")))
-
-    compared = compare_reports(*concurrently(spark, partial(report, base), partial(report, tuned)))
-    columns = (
-        F.col(f"{metric}_{version}").alias(f"{metric}_{name}")
-        for metric in ("f1", "accuracy")
-        for version, name in (("v1", "pretrained"), ("v2", "tuned"))
+    read_back = replace(import_network(exported.read(), _TUNED), preparation=tuned.preparation)
+    figures, _ = concurrently(
+        spark,
+        partial(_side_figures, read_back.predict(chosen)),
+        partial(_write_performance, workspace, base, read_back, on_side(chosen, "test"), classes),
     )
-    named = with_display_name(compared, classes)
-    return workspace.write("performance", named.select("label", "display_name", "support", *columns))
+    return exported.read().drop("network").withColumns(figures)

@@ -1,45 +1,71 @@
-"""Decoding pictures in the JVM, through Spark's image source.
+"""Decoding pictures in the task that scans them, with the JVM's own ImageIO.
 
-That source reads files, so tasks lay the bytes out in the shared folder. They are decoded in
-waves, which bounds the list of files that Spark holds, and are removed again afterwards.
+``Thumbnail.java`` is a Spark function from bytes to a thumbnail. It is compiled on first use by the compiler that
+Spark ships for its generated code, and added to the session as a jar, so nothing has to be built or installed.
+Neither bytes nor pixels are written, shuffled or sent to Python.
 """
 
-from pyspark.sql import DataFrame
+import threading
+import uuid
+from importlib.resources import files
+from pathlib import Path
+from weakref import WeakSet
+from zipfile import ZipFile
+
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
+
+from classgauge.functions.pictures import picture_problem
+from classgauge.runtime import checkpoint
+
+# A larger picture is decoded in several strips.
+STRIP_PIXELS = 2**24
+
+_FUNCTION = "classgauge_thumbnail"
+_REGISTERING = threading.Lock()
+_SESSIONS: WeakSet[SparkSession] = WeakSet()
+
+
+def _register(spark: SparkSession) -> None:
+    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook(files(__package__).joinpath("Thumbnail.java").read_text("utf-8"))
+    # Spark serves the jar from its own folder to every executor, also to those that join later.
+    jar = Path(SparkFiles.getRootDirectory(), f"classgauge-{uuid.uuid4().hex}.jar")
+    with ZipFile(jar, "w") as archive:
+        for name, code in compiler.getBytecodes().items():
+            archive.writestr(f"{name.replace('.', '/')}.class", bytes(code))
+    spark.sql(f'ADD JAR "{jar.resolve().as_uri()}"')
+    # registerJavaFunction looks for generic types, which this compiler doesn't record.
+    function = compiler.getClassLoader().loadClass("classgauge.Thumbnail").newInstance()
+    session = spark._jsparkSession
+    session.udf().register(_FUNCTION, function, session.parseDataType(ArrayType(FloatType()).json()))
+
+
+def thumbnail(spark: SparkSession, content: Column, side: int, plain: bool) -> Column:
+    """``side * side`` grey levels of a picture's bytes, row by row; null if they can't be decoded.
+
+    A ``plain`` thumbnail holds each grid cell's mean level, from 0 to 1. Any other is smoothed and
+    brought to mean 0 and spread 1, so that lighting matters less.
+    """
+    with _REGISTERING:
+        if spark not in _SESSIONS:
+            _register(spark)
+            _SESSIONS.add(spark)
+    return F.call_function(_FUNCTION, content, F.lit(side), F.lit(plain), F.lit(STRIP_PIXELS))
 
-from classgauge.functions.pictures import as_eight_bit, is_deep_grey, picture_problem, thumbnail
-from classgauge.runtime import checkpoint, session_settings, spread
-from classgauge.sources.files import literal_path
-from classgauge.sources.store import ScratchFolder
-from classgauge.sources.tree import write_file_tree
 
-_FILES_PER_WAVE = 200_000
-_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
-_DEEP_GREY = ".deep"
+def decoded(images: DataFrame, side: int, plain: bool) -> DataFrame:
+    """Swap each image's ``content`` for the ``features`` of its thumbnail, or for an ``error``. Works on streams."""
+    whole = F.when(F.isnull("error"), F.col("content"))
+    checked = images.withColumn("error", picture_problem(F.col("content")))
+    # A generator keeps later filters from being pushed below the decoder, which would run it twice.
+    items = checked.withColumn("features", F.explode(F.array(thumbnail(images.sparkSession, whole, side, plain))))
+    error = F.coalesce("error", F.when(F.isnull("features"), "the picture can't be decoded")).alias("error")
+    return items.select(*images.drop("content").columns, "features", error)
 
 
 def with_thumbnails(images: DataFrame, side: int, plain: bool) -> DataFrame:
-    """Swap each image's ``content`` for the ``features`` of its thumbnail, or for an ``error``. Ids must be unique."""
-    spark, content = images.sparkSession, F.col("content")
-    scratch, waves = ScratchFolder(spark), 1 + images.count() // _FILES_PER_WAVE
-    ending = F.when(is_deep_grey(content), _DEEP_GREY).otherwise("")
-    path = F.format_string("%d/%d%s", F.pmod(F.xxhash64("file_id"), F.lit(waves)), "file_id", ending)
-    row = F.struct(*images.drop("content").columns).alias("row")
-    files = spread(images).select(row, picture_problem(content).alias("error"), "file_id", content)
-    files = files.withColumns({"path": F.when(F.isnull("error"), path), "content": as_eight_bit(content)})
-
-    name = F.substring_index("image.origin", "/", -1)
-    file_id = F.substring_index(name, ".", 1).cast("bigint").alias("file_id")
-    features = thumbnail(F.col("image"), name.endswith(_DEEP_GREY), side, plain).alias("features")
-    try:
-        staged = write_file_tree(files, scratch.path)
-        for wave in (laid_out := scratch.names("[0-9]*")):
-            pictures = spark.read.format("image").load(literal_path((scratch / wave).path), dropInvalid=True)
-            with session_settings(spark, _SMALL_FILES):
-                pictures.select(file_id, features).write.parquet((scratch / f"decoded-{wave}").path)
-        folders = (literal_path((scratch / f"decoded-{wave}").path) for wave in laid_out)
-        decoded = spark.read.schema("file_id bigint, features array<float>").parquet(*folders)
-        error = F.coalesce("error", F.when(F.isnull("features"), "the picture can't be decoded")).alias("error")
-        return checkpoint(staged.join(decoded, "file_id", "left").select("row.*", "features", error))
-    finally:
-        scratch.discard()
+    """``decoded`` images, computed once for the passes that follow."""
+    return checkpoint(decoded(images, side, plain))

@@ -1,4 +1,5 @@
 import json
+import re
 import struct
 from pathlib import Path
 
@@ -7,7 +8,13 @@ import onnxruntime
 import pytest
 
 from classgauge.models.classifiers import Classifier
-from classgauge.models.network import MalformedNetworkError, import_network, random_network, train_network
+from classgauge.models.network import (
+    MalformedNetworkError,
+    export_network,
+    import_network,
+    random_network,
+    train_network,
+)
 from classgauge.models.registry import ModelRegistry
 from classgauge.operators.examples import FeatureSource, usable
 from classgauge.operators.splits import on_side, stratified_split
@@ -15,11 +22,13 @@ from classgauge.plans import pictures
 from classgauge.plans.common import chosen_images
 from classgauge.sources.files import Location
 from classgauge.sources.inputs import Inputs, read_table
+from classgauge.sources.pictures import decoded
 from tests.support import (
     assert_four_fifths_train,
     assert_rows,
     at,
     image_rows,
+    plan_of,
     read_rows,
     share_correct,
     tuples,
@@ -64,8 +73,7 @@ def run_length_bmp() -> tuple[bytes, np.ndarray]:
     return header + palette + runs, np.array([[200, 40, 40, 40], [200] * 4])
 
 
-def test_every_kind_of_picture_gives_its_stored_grey_levels(spark, monkeypatch):
-    monkeypatch.setattr("classgauge.sources.pictures._FILES_PER_WAVE", 8)
+def test_every_kind_of_picture_gives_its_stored_grey_levels_whole_or_in_strips(spark, monkeypatch):
     kinds = [
         ("png", "TYPE_BYTE_GRAY", False),
         ("png", "TYPE_USHORT_GRAY", False),
@@ -83,9 +91,16 @@ def test_every_kind_of_picture_gives_its_stored_grey_levels(spark, monkeypatch):
     ]
     contents, levels = zip(*(java_picture(spark, *kind) for kind in kinds), run_length_bmp())
     images = spark.createDataFrame(list(enumerate(contents)), "file_id bigint, content binary")
-    thumbnails = tuples(FeatureSource.pictures(16, plain=True).of(images), "file_id", "features")
-    for (number, features), expected in zip(thumbnails, levels, strict=True):
-        assert features == pytest.approx(grid_means(expected, 16), abs=1 / 255), number
+    for strip_rows in (HEIGHT, 2):
+        monkeypatch.setattr("classgauge.sources.pictures.STRIP_PIXELS", strip_rows * WIDTH)
+        thumbnails = tuples(FeatureSource.pictures(16, plain=True).of(images), "file_id", "features")
+        for (number, features), expected in zip(thumbnails, levels, strict=True):
+            assert features == pytest.approx(grid_means(expected, 16), abs=1 / 255), (number, strip_rows)
+
+
+def test_pictures_are_decoded_once_in_the_scanning_task(spark, sample):
+    plan = plan_of(usable(decoded(chosen_images(spark, sample), 8, False)))
+    assert plan.count("classgauge_thumbnail(") == 1 and not re.search(r"\bExchange\b|Python|Arrow", plan)
 
 
 def test_files_that_are_no_whole_pictures_get_an_error(spark):
@@ -155,6 +170,21 @@ def test_a_malformed_network_is_refused(spark, sample, column, damaged, problem)
         import_network(rows, "base")
 
 
+def test_a_network_is_exported_as_it_was_imported(spark, sample):
+    rows = read_table(spark, sample, "picture_networks").where("network = 'tuned'")
+    assert_rows(export_network(spark, import_network(rows, "tuned"), "tuned").drop("unit"), rows.drop("unit"))
+
+
+@pytest.mark.parametrize(("count", "top_units"), [(1, []), (2, [("a", 1, 1, 1.0)])], ids=["none", "one class"])
+def test_tuning_with_too_few_training_pictures(spark, sample, tmp_path, count, top_units):
+    content, _ = run_length_bmp()
+    files = [(number, f"a/{number}.png", at(0), content if number < count else b"") for number in range(5)]
+    units = [tuple(unit.values()) for unit in read_rows(sample, "picture_networks")]
+    source = write_tables(tmp_path, image_files=files, class_names=[("a", "A")], picture_networks=units)
+    top = pictures.fine_tune_image_network(spark, source).where("layer = 3")
+    assert tuples(top, "tag_name", "train_pictures", "test_pictures", "test_accuracy") == top_units
+
+
 def test_without_a_network_one_is_pretrained_on_the_other_folders(spark, sample, tmp_path, monkeypatch):
     for table in ("image_files", "class_names"):
         (tmp_path / f"{table}.parquet").write_bytes(Path(sample, f"{table}.parquet").read_bytes())
@@ -165,12 +195,20 @@ def test_without_a_network_one_is_pretrained_on_the_other_folders(spark, sample,
 
 
 def test_a_network_is_tuned_exported_and_reused_for_other_classes(spark, sample, workspace, tmp_path):
-    report = pictures.fine_tune_image_network(spark, sample, workspace.path).first()
-    assert report.accuracy_tuned > 0.7
+    units = sorted(pictures.fine_tune_image_network(spark, sample, workspace.path).collect())
+    report, folder = workspace.read("performance").first(), f"{workspace.path}/network"
+    assert report.accuracy_tuned == units[0].test_accuracy > 0.7
 
-    (folder,) = workspace.table("network").folders()
     network = Classifier.load(Location(spark, folder))
-    items = usable(stratified_split(FeatureSource.pictures(**network.preparation).of(chosen_images(spark, sample))))
+    items = stratified_split(usable(FeatureSource.pictures(**network.preparation).of(chosen_images(spark, sample))))
+    for side in ("train", "test"):
+        truth, values = zip(*tuples(on_side(items, side), "label", "features"))
+        for layer in (1, 2, 3):
+            tags, bias, weights = zip(*(unit[2:5] for unit in units if unit.layer == layer))
+            values = (np.tanh if layer < 3 else np.array)(values @ np.transpose(weights) + bias)
+        hits = np.array(tags, object)[values.argmax(axis=1)] == np.array(truth, object)
+        assert (units[0][f"{side}_pictures"], units[0][f"{side}_accuracy"]) == (len(hits), pytest.approx(hits.mean()))
+    assert list(tags) == network.labels
     untrained = random_network(items, network.preparation, [64, 24], seed=1)
     from_scratch = train_network(untrained, on_side(items, "train"), tolerance=0.05)
     assert report.accuracy_tuned > share_correct(from_scratch.predict(on_side(items, "test")))
@@ -186,4 +224,4 @@ def test_a_network_is_tuned_exported_and_reused_for_other_classes(spark, sample,
     (tmp_path / "others.csv").write_text("\n".join(lines), "utf-8")
     source = Inputs(sample, class_list=str(tmp_path / "others.csv"))
     reused = pictures.fine_tune_image_network(spark, source, pretrained=folder).first()
-    assert reused.accuracy_tuned > 0.25
+    assert reused.test_accuracy > 0.25
