@@ -35,7 +35,7 @@ def analyze_saved_errors(
     Only the labels are needed, so a record with a bad number still counts.
     """
     workspace = Workspace(spark, output)
-    parsed = parse_prediction_csv(read_table(spark, source, "prediction_csv_files"))
+    parsed = parse_prediction_csv(spark, source)
     problem = F.when(~F.col("labelled"), F.struct("status", "line")).alias("problem")
     records = checkpoint(parsed.select("csv_id", "record_no", "run", "image", "true_label", "predicted_label", problem))
     counted = records.where(F.isnull("problem")).drop("problem")

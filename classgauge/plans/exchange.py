@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classgauge.functions.paths import file_name_of
-from classgauge.operators.lookup import look_up
 from classgauge.operators.metrics import METRICS, class_report
-from classgauge.operators.scoring import read_answers, scored
+from classgauge.operators.scoring import distinct_answers
 from classgauge.plans.common import responses, saved_counts
 from classgauge.runtime import checkpoint
 from classgauge.sources import prediction_csv, summaries
 from classgauge.sources.inputs import Source, read_table
 from classgauge.sources.store import Workspace
-from classgauge.sources.wide_csv import class_lists
 
 
 def read_prediction_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -25,7 +23,7 @@ def read_prediction_csv(spark: SparkSession, source: Source, output: str | None
     identity = ["csv_id", "record_no", "run", "status"]
     values = [*prediction_csv.LEADING_COLUMNS, "classes", "true_prob", "prob_sum"]
     is_ok = F.col("status") == "ok"
-    parsed = prediction_csv.parse_prediction_csv(read_table(spark, source, "prediction_csv_files"))
+    parsed = prediction_csv.parse_prediction_csv(spark, source)
     records = checkpoint(parsed.withColumn("line", F.when(~is_ok, F.col("line"))))
     workspace.write_all(
         records=records.where(is_ok).select(*identity, *values, "probabilities"),
@@ -36,15 +34,16 @@ def read_prediction_csv(spark: SparkSession, source: Source, output: str | None
 
 
 def export_prediction_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write each model's predictions to ``prediction_csv``, a column per class, and return them as read back."""
-    answers = responses(spark, source)
-    classes = class_lists(answers, "model")
+    """Write each model's predictions to ``prediction_csv``, a column per class, and return them as read back.
+
+    The responses are scanned once. Both sides of the join with the names are plain shuffles, so
+    adaptive execution splits an image that was scored very often.
+    """
     names = read_table(spark, source, "image_files").select("file_id", file_name_of(F.col("path")).alias("image"))
-    named = look_up(answers, names, "file_id", once_per="response_id")
-    predictions = scored(read_answers(named)).withColumn("image", F.coalesce("image", F.col("file_id").cast("string")))
+    named = distinct_answers(responses(spark, source)).join(names, "file_id", "left")
+    outcomes = named.withColumn("image", F.coalesce("image", F.col("file_id").cast("string")))
     table = Workspace(spark, output).table("prediction_csv")
-    prediction_csv.write_prediction_csv(table, predictions, classes)
-    return prediction_csv.read_exported_csv(table, classes)
+    return prediction_csv.read_exported_csv(table, prediction_csv.write_prediction_csv(table, outcomes))
 
 
 def read_eval_summaries(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -60,4 +59,4 @@ def write_eval_summaries(spark: SparkSession, source: Source, output: str | None
     """Write a short summary file for every saved run to ``summaries``, and return them as read back."""
     table = Workspace(spark, output).table("summaries")
     summaries.write_summaries(table, class_report(saved_counts(spark, source)))
-    return summaries.read_summaries(table).select("run", "label", *METRICS, "accuracy")
+    return summaries.read_summaries(table.root).select("run", "label", *METRICS, "accuracy")

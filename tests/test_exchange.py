@@ -3,10 +3,13 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from classgauge.plans import comparison, errors, evaluation, exchange
+from classgauge.sources import text_splits
 from classgauge.sources.inputs import Inputs
-from tests.support import assert_rows, at, read_rows, tuples, write_files, write_tables
+from classgauge.sources.prediction_csv import parse_prediction_csv
+from tests.support import assert_rows, at, executed_plans, read_rows, scans_of, tuples, write_files, write_tables
 
 ANSWERS = [
     (1, "v1", 11, "é, x ", at(0), at(0), None, [("é, x ", 0.75), ("NA", 0.25)]),
@@ -24,16 +27,17 @@ def answers(spark, tmp_path) -> str:
 
 
 def files_of(workspace, table: str, pattern: str) -> list[Path]:
-    (folder,) = workspace.table(table).folders()
-    return sorted(Path(folder).glob(pattern))
+    return sorted(Path(workspace.path, table).glob(pattern))
 
 
 def csv_rows(files: list[Path]) -> list[dict]:
     return [row for file in files for row in csv.DictReader(file.read_text("utf-8").splitlines())]
 
 
-def test_exported_csv_reads_the_same_in_another_tool(spark, answers, workspace):
-    exchange.export_prediction_csv(spark, answers, workspace.path)
+def test_exported_csv_takes_one_scan_and_reads_the_same_in_another_tool(spark, answers, workspace):
+    with executed_plans(spark) as plans:
+        exchange.export_prediction_csv(spark, answers, workspace.path)
+    assert scans_of("score_responses", plans) == 1
     rows = csv_rows(files_of(workspace, "prediction_csv", "model=v1/*.csv"))
     assert list(rows[0]) == ["image", "true_label", "predicted_label", "confidence", "prob_NA", "prob_na", "prob_é, x "]
     assert sorted(list(row.values()) for row in rows) == [
@@ -69,6 +73,23 @@ def test_csv_records_land_in_exactly_one_table(spark, tmp_path, workspace):
     assert report == [("class", "Ç", 2), ("overall", None, 2), ("pair", "Ç", 2)]
 
 
+@pytest.mark.parametrize("split_bytes", [1, 37, 30_000])
+def test_one_file_is_read_by_several_tasks_with_the_same_records(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(text_splits, "SPLIT_BYTES", split_bytes)
+    # The odd line ends and the cut-off last record are made up for the test.
+    ends, header = ["\n", "\r\n", "\n\r\n\n", "\r\r\n"], 'image,true_label,predicted_label,confidence,"prob_é,b"'
+    records = "".join(f'{"😀" * (n % 23)}{n},"é,b",c,.{n},1{ends[n % 4]}' for n in range(30 + split_bytes // 10))
+    body = "\n" * 50 + f'{header}\r\n{records}z,"c'
+    table = write_tables(tmp_path, prediction_csv_files=[(1, "trial", at(0), body)])
+    folder = write_files(tmp_path / "trial", {"_saved.CSV": body.encode("utf-8-sig"), "empty.csv": b""})
+    parsed = parse_prediction_csv(spark, Inputs(prediction_csvs=folder)).withColumn("task", F.spark_partition_id())
+    parsed = parsed.toArrow()
+    assert len(set(tuples(parsed, "task"))) > 2
+    assert parsed.drop_columns(["csv_id", "task"]).sort_by("record_no").to_pylist() == (
+        parse_prediction_csv(spark, table).drop("csv_id").toArrow().sort_by("record_no").to_pylist()
+    )
+
+
 def test_summary_files_hold_exactly_the_short_form(spark, tmp_path, workspace):
     rows = [(1, "first", "é", guess, None, at(0)) for guess in ("é", "é", None)]
     exchange.write_eval_summaries(spark, write_tables(tmp_path, saved_predictions=rows), workspace.path)
@@ -108,6 +129,7 @@ def test_an_evaluation_writes_every_report_and_replaces_earlier_ones(spark, answ
     assert workspace.read("metric_bars").where("display_name = 'Ñ'").count() == 3
     assert tuples(workspace.read("roc_lines").where("display_name = 'Ñ'"), "fpr", "tpr") == [(0, 0), (1, 0), (1, 1)]
     (file,) = files_of(workspace, "summary", "*/*.json")
+    assert file.read_bytes() == Path(workspace.path, "evaluation_summary.json").read_bytes()
     summary = json.loads(file.read_text("utf-8"))
     assert list(summary) == ["accuracy", "macro_auc", "per_class"]
     assert summary["per_class"]["é, x "] == {"precision": 0.5, "recall": 1, "f1": 2 / 3, "auc": 1, "support": 1}
@@ -116,8 +138,7 @@ def test_an_evaluation_writes_every_report_and_replaces_earlier_ones(spark, answ
 def test_one_evaluations_files_are_the_next_jobs_input(spark, answers, workspace):
     first, second = workspace.within("first"), workspace.within("second")
     report = evaluation.evaluate_model(spark, answers, first.path)
-    (summaries,), (csvs,) = first.table("summary").folders(), first.table("prediction_csv").folders()
-    source = Inputs(answers, summaries=summaries, prediction_csvs=csvs)
+    source = Inputs(answers, summaries=f"{first.path}/summary", prediction_csvs=f"{first.path}/prediction_csv")
     columns = ["label", "precision", "recall", "f1", "auc", "support", "accuracy", "macro_auc"]
     assert_rows(exchange.read_eval_summaries(spark, source).select(columns), report.select(columns))
     overall = errors.analyze_saved_errors(spark, source).where("section = 'overall'")
