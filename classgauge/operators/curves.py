@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from classgauge.functions.answers import probability_of
 from classgauge.functions.ratios import share_or_nan, share_or_zero
-from classgauge.operators.ordering import SLICE, RangeSums, running_totals
-from classgauge.runtime import broadcast_if_small, checkpoint
+from classgauge.operators.ordering import SLICE, RangeSums
+from classgauge.runtime import broadcast_if_small
 
 CURVE = ["model", "label"]
-_POINTS_PER_SLICE = 2**16
 _POINT = ("point_no", "threshold", "tp", "fp", "new_tp", "new_fp")
 
 
@@ -74,24 +73,67 @@ def _end_points(classes: DataFrame) -> DataFrame:
     return classes.select("*", F.inline(ends)).where("point_no = 0 OR new_tp + new_fp > 0")
 
 
-def curve_points(outcomes: DataFrame) -> DataFrame:
+def _slice_ends() -> dict[str, Column]:
+    """Aggregates over a curve's slice: how many ``inner`` points it has, and the steps and marks at its ends."""
+    place = F.when(F.col("threshold") > 0, F.col("position"))
+    picks, names = {"first": F.min_by, "last": F.max_by}, ("new_tp", "new_fp", "repeated")
+    return {"inner": F.count(place)} | {f"{end}_{name}": picks[end](name, place) for end in picks for name in names}
+
+
+def _settle_slice_ends(offsets: DataFrame) -> DataFrame:
+    """Decide what a slice can't see: whether its last point is redundant, and that a curve's first never is.
+
+    ``mended`` is what that adds to the number of marks before the slice's points.
+    """
+    slices = Window.partitionBy(*CURVE).orderBy(SLICE)
+    next_tp = F.coalesce(F.lead("first_new_tp").over(slices), "zero_tp_total")
+    next_fp = F.coalesce(F.lead("first_new_fp").over(slices), F.col("negatives") - F.col("fp_total"))
+    last_no = F.sum("inner").over(slices)
+    is_redundant = (F.col("last_new_tp") == next_tp) & (F.col("last_new_fp") == next_fp) & (last_no > 1)
+    ended = offsets.withColumns({"last_no": last_no, "last_dropped": is_redundant.cast("int")})
+    at_end = F.coalesce(F.col("last_dropped") - F.col("last_repeated"), F.lit(0))
+    change = at_end - F.when(F.col("opens") & (F.col("last_no") > 1), F.col("first_repeated")).otherwise(0)
+    dropped = F.col("marked_total") + F.sum(change).over(Window.partitionBy(*CURVE))
+    return ended.withColumns({"mended": F.sum(change).over(slices) - at_end, "dropped_total": dropped})
+
+
+def _corner_number() -> Column:
+    number = F.col("point_no")
+    dropped = F.when(number == F.col("last_no"), F.col("last_dropped")).otherwise(F.col("repeated"))
+    dropped_before = F.col("repeats") - F.col("repeated") + F.col("mended")
+    return F.when(number == 1, number).when(dropped == 0, number - dropped_before)
+
+
+def curve_points(outcomes: DataFrame, corners: bool = False) -> DataFrame:
     """One point per model, class and distinct probability, by falling ``threshold``.
 
     ``tp`` and ``fp`` count the outcomes at or above the threshold, ``new_tp`` and ``new_fp``
     those exactly at it. Point 0 is the origin, which even a class without outcomes has. Every
     point carries its class's ``listed``, ``positives`` and ``negatives``.
+
+    ``corners`` adds ``corner_no``: null for a redundant point, an inner one whose steps in and out are equal, and
+    a new numbering of the rest. Points are compared where the sort leaves them, so that takes no further shuffle.
     """
     counted = one_vs_rest(outcomes).groupBy(*CURVE, F.col("probability").alias("threshold")).agg(*side_counts())
-    sums = RangeSums(counted, CURVE, [F.desc("threshold")], tp=F.col("new_tp"), fp=F.col("new_fp"))
+    sums = RangeSums(counted, CURVE, [F.desc("threshold")], corners, tp=F.col("new_tp"), fp=F.col("new_fp"))
     inner = (F.col("threshold") > 0).cast("int")
-    offsets = sums.offsets(listed=F.col("listed"), inner=inner, zero_tp=F.col("new_tp") * (1 - inner))
+    totals = {"listed": F.col("listed"), "inner": inner, "zero_tp": F.col("new_tp") * (1 - inner)}
+    if corners:
+        offsets = sums.offsets(_slice_ends(), marked=F.col("repeated") * inner, **totals)
+    else:
+        offsets = sums.offsets(**totals)
     everyone = F.sum(F.when(F.col("opens"), F.col("tp_total"))).over(Window.partitionBy("model"))
     # A tag that is no class has nothing listed, and its steps drop out in the join.
-    of_classes = offsets.where("listed_total > 0")
-    offsets = broadcast_if_small(of_classes.withColumn("negatives", everyone - F.col("tp_total")))
+    offsets = offsets.where("listed_total > 0").withColumn("negatives", everyone - F.col("tp_total"))
+    offsets = broadcast_if_small(_settle_slice_ends(offsets) if corners else offsets)
     steps = sums.corrected(offsets).where("threshold > 0").withColumnRenamed("position", "point_no")
-    columns = (*CURVE, *_POINT, "listed_total AS listed", "tp_total AS positives", "negatives")
-    return steps.selectExpr(*columns).union(_end_points(offsets.where("opens")).selectExpr(*columns))
+    ends = _end_points(offsets.where("opens"))
+    columns = [*CURVE, *_POINT, "listed_total AS listed", "tp_total AS positives", "negatives"]
+    if corners:
+        steps = steps.withColumn("corner_no", _corner_number())
+        ends = ends.withColumn("corner_no", F.greatest(F.col("point_no") - F.col("dropped_total"), F.lit(0)))
+        columns.append("corner_no")
+    return steps.selectExpr(*columns).union(ends.selectExpr(*columns))
 
 
 def with_rates(points: DataFrame) -> DataFrame:
@@ -125,23 +167,9 @@ def best_f1_points(points: DataFrame) -> DataFrame:
 
 
 def thin_points(points: DataFrame) -> DataFrame:
-    """Drop each inner point whose steps in and out are equal, and number the rest anew.
-
-    Points are compared within slices of consecutive numbers. A slice's first point is also lent
-    to the slice before, whose last point needs to see it.
-    """
-    number = F.col("point_no")
-    home = F.floor(number / _POINTS_PER_SLICE)
-    step = F.struct("new_tp", "new_fp")
-    next_step = F.lead(step).over(Window.partitionBy(*CURVE, SLICE).orderBy(number))
-    kept = (
-        points.withColumn(SLICE, F.explode(F.sequence(F.floor((number - 1) / _POINTS_PER_SLICE), home)))
-        .withColumn("redundant", (number > 1) & step.eqNullSafe(next_step))
-        .where((F.col(SLICE) == home) & ~F.col("redundant"))
-        .drop("redundant", "new_tp", "new_fp")
-    )
-    numbered = running_totals(checkpoint(kept), CURVE, [number], {"position": F.lit(1)})
-    return numbered.withColumn("point_no", F.col("position") - 1).drop("position", "position_total")
+    """Of ``curve_points`` with corners, only those, under their new numbers."""
+    corners = points.where(F.isnotnull("corner_no")).withColumn("point_no", F.col("corner_no"))
+    return corners.drop("corner_no", "new_tp", "new_fp")
 
 
 def counts_at_thresholds(outcomes: DataFrame, percents: Sequence[int]) -> DataFrame:

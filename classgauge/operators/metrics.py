@@ -28,6 +28,12 @@ def confusion_counts(predictions: DataFrame, run: str = "run", counted: Column |
     return cells.agg((F.count("*") if counted is None else F.count_if(counted)).alias("n"))
 
 
+def with_empty_classes(counts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Make each (``run``, ``label``) of ``classes`` a class of the counts, even if no row is of it."""
+    empty = classes.select("run", F.col("label").alias("true_label"), F.lit(0).cast("bigint").alias("n"))
+    return counts.unionByName(empty.join(counts, ["run", "true_label"], "left_anti"), allowMissingColumns=True)
+
+
 def label_counts(counts: DataFrame) -> DataFrame:
     """``support``, ``predicted`` and ``correct`` of each label; ``is_class`` if it is ever the true one."""
     n, none = F.col("n"), F.lit(0).cast("bigint")

@@ -6,6 +6,8 @@ group's earlier slices. However large a class is, no task holds more than its sh
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -51,17 +53,24 @@ def running_totals(sliced: DataFrame, group: Sequence[str], order: Order, amount
     return sliced.join(offsets, keys).withColumns(totals).drop("carried", SLICE)
 
 
-def _sums_so_far(amounts: Mapping[str, Column]) -> Column:
+def _equals_next(batch: pa.StructArray, following: pa.StructArray | None) -> pa.Array:
+    """1 for each row that the next one repeats, else 0."""
+    ahead = pa.concat_arrays([batch[1:], pa.nulls(1, batch.type) if following is None else following[:1]])
+    return reduce(pc.and_, map(pc.equal, batch.flatten(), ahead.flatten())).fill_null(False).cast(pa.int64())
+
+
+def _sums_so_far(amounts: Mapping[str, Column], mark_repeats: bool) -> Column:
     """A struct of each non-null integer amount's sum over the partition's rows up to and including this one."""
-    names = list(amounts)
+    names = [*amounts, "repeats", "repeated"] if mark_repeats else list(amounts)
 
     @F.arrow_udf(", ".join(f"{name} bigint" for name in names))
     def sums_so_far(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         carried = [0] * len(names)
-        for batch in batches:
-            sums = [pc.cumulative_sum(values, start) for values, start in zip(batch.flatten(), carried)]
+        for batch, following in pairwise(chain(batches, [None])):
+            marks = [_equals_next(batch, following)] if mark_repeats else []
+            sums = [pc.cumulative_sum(values, start) for values, start in zip([*batch.flatten(), *marks], carried)]
             carried = [values[-1].as_py() for values in sums]
-            yield pa.StructArray.from_arrays(sums, names)
+            yield pa.StructArray.from_arrays([*sums, *marks], names)
 
     fields = (amount.cast("bigint").alias(name) for name, amount in amounts.items())
     return sums_so_far.asNondeterministic()(F.struct(*fields))
@@ -72,29 +81,41 @@ class RangeSums:
 
     Rows are sorted by group and order, so a slice is a partition and holds few groups. Sums run through
     each partition, and one small row of ``offsets`` per group and slice corrects them. Group keys must not be null.
+
+    With ``mark_repeats``, a row is ``repeated`` if the next one of its partition has the same amounts, and
+    ``repeats`` is the running sum of those marks.
     """
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Order, **amounts: Column):
+    def __init__(
+        self, rows: DataFrame, group: Sequence[str], order: Order, mark_repeats: bool = False, **amounts: Column
+    ):
         self._group, self._amounts = list(group), {"position": F.lit(1), **amounts}
+        if mark_repeats:
+            self._amounts["repeats"] = F.col("repeated")
         ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
         if amounts:
-            ranged = ranged.withColumn("sums", _sums_so_far(amounts)).select(*rows.columns, "sums.*")
+            ranged = ranged.withColumn("sums", _sums_so_far(amounts, mark_repeats)).select(*rows.columns, "sums.*")
         places = {SLICE: F.spark_partition_id(), "position": F.monotonically_increasing_id()}
         # Spark samples the range bounds; the checkpoint fixes one cut for every later reader and retry.
         self._rows = checkpoint(ranged.withColumns(places))
 
-    def offsets(self, **others: Column) -> DataFrame:
-        """Per group and slice, whether it ``opens`` the group, and the group's ``<name>_total`` of all amounts."""
-        amounts = self._amounts | others
+    def offsets(self, facts: Mapping[str, Column] | None = None, **others: Column) -> DataFrame:
+        """Per group and slice, whether it ``opens`` the group, and the group's ``<name>_total`` of all amounts.
+
+        ``facts`` are further aggregates over the group's rows in that slice.
+        """
+        amounts, facts = self._amounts | others, facts or {}
         slices = Window.partitionBy(*self._group).orderBy(SLICE)
         per_slice = self._rows.groupBy(*self._group, SLICE).agg(
             *(F.sum(amount).alias(f"{name}_total") for name, amount in amounts.items()),
             *(F.max_by(name, "position").alias(f"{name}_end") for name in self._amounts),
+            *(fact.alias(name) for name, fact in facts.items()),
         )
         shifts = {name: F.sum(f"{name}_total").over(slices) - F.col(f"{name}_end") for name in self._amounts}
         return per_slice.select(
             *self._group,
             SLICE,
+            *facts,
             (F.row_number().over(slices) == 1).alias("opens"),
             *(shift.alias(f"{name}_shift") for name, shift in shifts.items()),
             *(F.sum(f"{name}_total").over(Window.partitionBy(*self._group)).alias(f"{name}_total") for name in amounts),

@@ -7,12 +7,11 @@ from classgauge.operators import curves, sketches
 from classgauge.operators.charts import roc_lines
 from classgauge.operators.scoring import distinct_answers
 from classgauge.plans.common import class_names, responses
-from classgauge.runtime import checkpoint
 from classgauge.sources.inputs import Source
 
 
-def _points(spark: SparkSession, source: Source, *models: str) -> DataFrame:
-    return curves.curve_points(distinct_answers(responses(spark, source, *models)))
+def _points(spark: SparkSession, source: Source) -> DataFrame:
+    return curves.curve_points(distinct_answers(responses(spark, source)))
 
 
 def _sketched_points(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,7 +26,7 @@ def roc_curves(spark: SparkSession, source: Source) -> DataFrame:
 
 def roc_chart_lines(spark: SparkSession, source: Source, *, model: str = FIRST_MODEL) -> DataFrame:
     """Give one model's ROC lines for a chart: no redundant points, each line's AUC, and the diagonal."""
-    points = checkpoint(_points(spark, source, model))
+    points = curves.curve_points(distinct_answers(responses(spark, source, model)), corners=True)
     return roc_lines(points, curves.area_under_curves(points), class_names(spark, source))
 
 

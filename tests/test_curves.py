@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -8,7 +9,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from classgauge.operators import curves
 from classgauge.plans import ranking, ranking_sql
-from tests.support import assert_rows, at, run_sql, tuples, write_tables
+from classgauge.runtime import session_settings
+from tests.support import assert_rows, at, plan_of, run_sql, tuples, write_tables
 
 
 def outcomes_of(spark, *rows):
@@ -50,9 +52,25 @@ def test_auc_agrees_with_counting_pairs_and_with_sparks_evaluator(spark, as_if_l
     assert auc == pytest.approx(BinaryClassificationEvaluator(numBins=0).evaluate(binary))
 
 
-def test_thinning_sees_across_slices(spark, awkward, monkeypatch):
-    monkeypatch.setattr(curves, "_POINTS_PER_SLICE", 3)
-    assert_rows(ranking.roc_chart_lines(spark, awkward), run_sql(awkward, ranking_sql.ROC_CHART_LINES))
+def test_thinning_sees_across_slices_and_batches(spark, awkward, as_if_large):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_rows(ranking.roc_chart_lines(spark, awkward), run_sql(awkward, ranking_sql.ROC_CHART_LINES))
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_corners_are_found_and_numbered_without_another_shuffle(spark, as_if_large, partitions):
+    truths = "aaabbababbbaaaab"
+    rows = [(truth, {"a": 1 - n / 20, "b": (n + 1) / 20, "c": n // 2 / 20}) for n, truth in enumerate(truths)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        points = curves.curve_points(outcomes_of(spark, *rows, ("c", {"x": 1.0})).coalesce(1), corners=True)
+    everything, expected = tuples(points, "label", "point_no", "new_tp", "new_fp", "tp", "fp"), []
+    for label in "abc":
+        own = [row for row in everything if row[0] == label]
+        kept = [row for row, after in zip(own, [*own[1:], ()]) if row[1] < 2 or row[2:4] != after[2:4]]
+        expected += [(label, number, *row[4:]) for number, row in enumerate(kept)]
+    thinned = curves.thin_points(points).select("label", "point_no", "tp", "fp")
+    assert not re.search(r"\bExchange\b", plan_of(thinned)) and len(expected) < len(everything)
+    assert_rows(thinned, expected)
 
 
 def test_crowded_probabilities_stay_apart(spark, crowded, as_if_large):
