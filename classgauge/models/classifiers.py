@@ -159,7 +159,7 @@ class Network(Classifier):
 
 @dataclass(frozen=True, eq=False)
 class Gaussians(Classifier):
-    """Along shared ``axes``, one normal distribution per label: its mean, its whitening matrix and its log weight.
+    """Along shared ``axes``, equally many normal distributions per label, each a mean, whitening matrix and log weight.
 
     If there are more features than axes, each label's ``slopes`` add a linear score for the rest.
     """
@@ -174,17 +174,26 @@ class Gaussians(Classifier):
     def width(self) -> int:
         return len(self.axes)
 
-    def _with_probabilities(self, items: DataFrame) -> DataFrame:
-        axes, shapes, log_weights = self.axes, list(zip(self.means, self.whitening)), self.log_weights
-        slopes = self.slopes
-
-        def predict(values: np.ndarray) -> np.ndarray:
-            linear = log_weights if slopes is None else log_weights + values @ slopes.T
-            values = values @ axes
-            distances = [np.square((values - mean) @ whitening).sum(axis=1) for mean, whitening in shapes]
-            return softmax(linear - np.column_stack(distances) / 2)
+    @property
+    def clusters(self) -> int:
+        return len(self.means) // len(self.labels)
+
+    def cluster_scores(self, label_no: int, along_axes: np.ndarray) -> np.ndarray:
+        """The weighted log density of each row under each of one label's distributions."""
+        own = slice(label_no * self.clusters, (label_no + 1) * self.clusters)
+        whitened = (along_axes - self.means[own, None]) @ self.whitening[own]
+        return self.log_weights[own] - np.einsum("kij,kij->ik", whitened, whitened) / 2
+
+    def scores(self, values: np.ndarray) -> np.ndarray:
+        """Each label's log probability for each row of features, up to a constant per row."""
+        along_axes = values @ self.axes
+        per_cluster = np.stack([self.cluster_scores(number, along_axes) for number in range(len(self.labels))], axis=1)
+        scores = np.logaddexp.reduce(per_cluster, axis=2)
+        return scores if self.slopes is None else scores + values @ self.slopes.T
 
-        return items.withColumn("probs", _mapped_vectors(usable_features(), self.width, predict))
+    def _with_probabilities(self, items: DataFrame) -> DataFrame:
+        probs = _mapped_vectors(usable_features(), self.width, lambda values: softmax(self.scores(values)))
+        return items.withColumn("probs", probs)
 
     def _save_parameters(self, folder: Location) -> None:
         arrays = self.axes, self.means, self.whitening, self.log_weights, self.slopes

@@ -39,7 +39,7 @@ class Moments:
 class ClassShapes:
     """Axes as columns, and per label the sum of the outer products of (1, features along those axes).
 
-    The ``moments`` of the same examples cover all features.
+    A class of several clusters has a stack of such sums. The ``moments`` of the same examples cover all features.
     """
 
     axes: np.ndarray
@@ -47,7 +47,7 @@ class ClassShapes:
     moments: Moments
 
 
-def _groups(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple[tuple, np.ndarray]]:
+def row_groups(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple[tuple, np.ndarray]]:
     """Each distinct value of the columns, and the places of its rows."""
     places = pa.table(batch.select(columns)).append_column("place", pa.array(np.arange(len(batch))))
     groups = places.group_by(list(columns), use_threads=False).aggregate([("place", "list")])
@@ -60,9 +60,9 @@ def moments_per_fold(examples: DataFrame, width: int) -> dict[int, Moments]:
 
     def terms(batch: pa.RecordBatch) -> Terms:
         values = to_matrix(batch["features"], width)
-        for key, members in _groups(batch, "fold"):
+        for key, members in row_groups(batch, "fold"):
             yield key, values[members].T @ values[members]
-        for key, members in _groups(batch, "fold", "label"):
+        for key, members in row_groups(batch, "fold", "label"):
             yield key, np.append(len(members), values[members].sum(axis=0))
 
     totals = sum_arrays(examples.select("fold", "label", "features"), terms)
@@ -114,7 +114,7 @@ def class_shapes(examples: DataFrame, moments: Moments, most_axes: int = QUADRAT
 
     def terms(batch: pa.RecordBatch) -> Terms:
         values = np.insert(to_matrix(batch["features"], len(axes)) @ axes, 0, 1.0, axis=1)
-        return ((key, values[members].T @ values[members]) for key, members in _groups(batch, "label"))
+        return ((key, values[members].T @ values[members]) for key, members in row_groups(batch, "label"))
 
     totals = sum_arrays(examples.select("label", "features"), terms)
     products = {label: total.reshape(axes.shape[1] + 1, -1) for (label,), total in totals.items()}
@@ -138,18 +138,19 @@ def _beyond_axes(shapes: ClassShapes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def quadratic_discriminant(shapes: ClassShapes, pooling: float = 1.0) -> Gaussians:
-    """A covariance per class, as if ``pooling`` more examples per axis had shown the pooled one."""
+    """A covariance per class or cluster, as if ``pooling`` more examples per axis had shown the pooled one."""
     labels = sorted(shapes.products)
-    sums = np.stack([shapes.products[label] for label in labels])
-    known = _Estimates(Moments(dict(zip(labels, sums[:, 0])), sums[:, 1:, 1:].sum(axis=0)))
+    sums = np.concatenate([np.array(shapes.products[label], ndmin=3) for label in labels])
+    known = _Estimates(Moments(dict(enumerate(sums[:, 0])), sums[:, 1:, 1:].sum(axis=0)))
     scatters = sums[:, 1:, 1:] - sums[:, 1:, :1] * known.means[:, None, :]
     borrowed = pooling * len(known.pooled)
     variances, turns = np.linalg.eigh((scatters + borrowed * known.pooled) / (known.counts + borrowed)[:, None, None])
     variances = np.maximum(variances, known.floor)
     log_weights = known.log_priors - np.log(variances).sum(axis=1) / 2
     whitening = turns / np.sqrt(variances)[:, None, :]
-    slopes, bias = _beyond_axes(shapes) if shapes.axes.shape[1] < len(shapes.axes) else (None, 0.0)
-    return Gaussians(labels, shapes.axes, known.means, whitening, log_weights + bias, slopes)
+    slopes, bias = _beyond_axes(shapes) if shapes.axes.shape[1] < len(shapes.axes) else (None, np.zeros(len(labels)))
+    log_weights += bias.repeat(len(sums) // len(labels))
+    return Gaussians(labels, shapes.axes, known.means, whitening, log_weights, slopes)
 
 
 def fit_quick(examples: DataFrame, width: int) -> Network:

@@ -1,12 +1,19 @@
-"""Advanced training: try candidate models within a time budget and keep the one that validates best."""
+"""Advanced training: spend a time budget on candidate models and keep the one that validates best.
+
+A few closed-form models open the search. Then generated mixtures compete in races by successive halving (Jamieson
+and Talwalkar, 2016): all runners share every pass over the examples, and after each stretch the worse half
+drops out. What is rationed is passes, so every candidate is fitted and validated on the same, whole sets.
+"""
 
 import logging
+import threading
 import time
 import uuid
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor, wait
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, wait
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,11 +24,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classgauge.defaults import BUDGET_HOURS, SEED
 from classgauge.functions.answers import is_correct
-from classgauge.models import discriminant
+from classgauge.models import discriminant, mixtures
 from classgauge.models.classifiers import (
     UNLIMITED_ITERATIONS,
     Classifier,
+    Gaussians,
     SparkModel,
     TrainingError,
     require_two_classes,
@@ -31,24 +40,38 @@ from classgauge.sources.store import Workspace
 
 log = logging.getLogger(__name__)
 
+# For each stretch of a race, how many runners take part and how many passes they get.
+RACE = ((8, 3), (4, 1), (2, 2))
+
 _CANCEL_EVERY_SECONDS = 0.1
 _TOLERANCE = 1e-3
+# The final fit is allowed this multiple of the time that it is expected to take.
+_RESERVE = 1.5
+# All work ends this long before the budget does.
+_MARGIN_SECONDS = 0.25
 
 
 @dataclass
 class TrainingSet:
-    """Examples to fit on. Their moments are computed once for all candidates."""
+    """Examples to fit on. Their moments are computed once for all candidates, in ``shared_seconds``."""
 
     examples: DataFrame
     width: int
+    shared_seconds: float = 0.0
 
     @cached_property
     def moments(self) -> discriminant.Moments:
-        return discriminant.class_moments(self.examples, self.width)
+        return self._timed(partial(discriminant.class_moments, self.examples, self.width))
 
     @cached_property
     def shapes(self) -> discriminant.ClassShapes:
-        return discriminant.class_shapes(self.examples, self.moments)
+        return self._timed(partial(discriminant.class_shapes, self.examples, self.moments))
+
+    def _timed[T](self, work: Callable[[], T]) -> T:
+        started = time.monotonic()
+        result = work()
+        self.shared_seconds += time.monotonic() - started
+        return result
 
     @property
     def size(self) -> int:
@@ -68,12 +91,38 @@ class Candidate:
 class Trial:
     candidate_no: int
     settings: str
-    model: Classifier
     fit_examples: int
     validation_examples: int
     correct: int
 
 
+@dataclass(frozen=True)
+class _Contender:
+    """A validated model, with the way to fit its like on more examples and the time that took on the fewer."""
+
+    trial: Trial
+    model: Classifier
+    fit: Callable[[TrainingSet], Classifier]
+    fit_seconds: float
+
+    @property
+    def merit(self) -> tuple[int, int]:
+        return self.trial.correct, -self.trial.candidate_no
+
+
+@dataclass(frozen=True)
+class SearchResult:
+    """``validated`` is the model of the ``best`` trial. ``model`` is its final fit, if one was made in time."""
+
+    trials: Sequence[Trial]
+    unfinished: dict[int, str]
+    best: Trial
+    validated: Classifier
+    model: Classifier
+    budget_seconds: float
+    training_seconds: float
+
+
 def spark_candidate(settings: str, *stages: Estimator | Transformer) -> Candidate:
     """A candidate made of ``pyspark.ml`` stages that read ``features`` and ``label`` and give ``probability``."""
 
@@ -87,8 +136,18 @@ def spark_candidate(settings: str, *stages: Estimator | Transformer) -> Candidat
     return Candidate(settings, fit)
 
 
+def logistic_candidate(penalty: float) -> Candidate:
+    """A regression on all products of two features, fitted to convergence. Its size grows with the width squared."""
+    fit = LogisticRegression(family="multinomial", regParam=penalty, maxIter=UNLIMITED_ITERATIONS, tol=_TOLERANCE)
+    return spark_candidate(
+        f"logistic regression on degree-2 terms, L2 {penalty:g}",
+        PolynomialExpansion(degree=2, inputCol="features", outputCol="terms"),
+        fit.setFeaturesCol("terms"),
+    )
+
+
 def default_candidates() -> list[Candidate]:
-    """Four required discriminants, which share two passes, and then regressions that are fitted to convergence."""
+    """The four required discriminants that open a search. They share two passes."""
 
     def linear(training: TrainingSet) -> Classifier:
         return discriminant.linear_discriminant(training.moments)
@@ -97,76 +156,174 @@ def default_candidates() -> list[Candidate]:
         settings = f"quadratic discriminant, pooling {pooling:g}"
         return Candidate(settings, lambda training: discriminant.quadratic_discriminant(training.shapes, pooling), True)
 
-    def logistic(penalty: float) -> Candidate:
-        fit = LogisticRegression(family="multinomial", regParam=penalty, maxIter=UNLIMITED_ITERATIONS, tol=_TOLERANCE)
-        return spark_candidate(
-            f"logistic regression on degree-2 terms, L2 {penalty:g}",
-            PolynomialExpansion(degree=2, inputCol="features", outputCol="terms"),
-            fit.setFeaturesCol("terms"),
-        )
-
-    return [Candidate("linear discriminant", linear, True), *map(quadratic, (4, 0.5, 1.5)), *map(logistic, (0.01, 0.1))]
+    return [Candidate("linear discriminant", linear, True), *map(quadratic, (4, 0.5, 1.5))]
 
 
-def _until(spark: SparkSession, deadline: float, work: Callable[[], Trial]) -> Trial | None:
-    """Run ``work``; once the deadline passes, cancel its Spark jobs and return None."""
+def _until[T](spark: SparkSession, deadline: float, work: Callable[[], T]) -> T | None:
+    """The result of ``work``, or None at the deadline. Late work is left behind, and its Spark jobs are cancelled."""
     if time.monotonic() >= deadline:
         return None
-    context, tag = spark.sparkContext, f"classgauge-search-{uuid.uuid4().hex}"
+    context, tag, outcome = spark.sparkContext, f"classgauge-search-{uuid.uuid4().hex}", Future()
 
-    def tagged() -> Trial:
-        context.addJobTag(tag)
-        return work()
+    def run_tagged() -> None:
+        try:
+            context.addJobTag(tag)
+            outcome.set_result(work())
+        except Exception as error:
+            outcome.set_exception(error)
 
-    cancelled = False
-    with ThreadPoolExecutor(1) as pool:
-        future = pool.submit(inheritable_thread_target(spark)(tagged))
-        while wait([future], max(deadline - time.monotonic(), _CANCEL_EVERY_SECONDS)).not_done:
+    def cancel_until_done() -> None:
+        while not outcome.done():
             context.cancelJobsWithTag(tag)
-            cancelled = True
-    return None if cancelled and future.exception() else future.result()
-
-
-def search(split_examples: DataFrame, width: int, budget_hours: float, candidates: Sequence[Candidate]) -> list[Trial]:
-    """Fit each candidate on the ``train`` side and count its hits on the ``test`` side, while the budget lasts."""
-    deadline = time.monotonic() + 3600 * budget_hours
-    training = TrainingSet(on_side(split_examples, "train"), width)
-
-    def try_candidate(number: int, candidate: Candidate) -> Trial:
-        model = candidate.fit(training)
-        outcomes = model.predict(on_side(split_examples, "test"))
+            time.sleep(_CANCEL_EVERY_SECONDS)
+
+    threading.Thread(target=inheritable_thread_target(spark)(run_tagged), daemon=True).start()
+    if wait([outcome], deadline - time.monotonic()).done:
+        return outcome.result()
+    threading.Thread(target=cancel_until_done, daemon=True).start()
+    return None
+
+
+def _step_on_all(model: Gaussians, pooling: float, training: TrainingSet) -> Gaussians:
+    """The final fit of a mixture: its clusters are kept, and measured anew on more examples."""
+    examples = training.examples.withColumn("split", F.lit("train"))
+    return mixtures.improve_all([model], [pooling], examples, training.moments)[0][0]
+
+
+class _Search:
+    def __init__(self, split_examples: DataFrame, width: int, end: float, refit: bool):
+        self.examples, self.end, self.refit = split_examples, end, refit
+        self.training = TrainingSet(on_side(split_examples, "train"), width)
+        self.offered: dict[int, str] = {}
+        self.trials: dict[int, Trial] = {}
+        self.leader: _Contender | None = None
+
+    def try_each(self, candidates: Sequence[Candidate]) -> bool:
+        """Fit and validate the candidates in turn; False if time ran out."""
+        self.offered |= {number: candidate.settings for number, candidate in enumerate(candidates, 1)}
+        for number, candidate in enumerate(candidates, 1):
+            is_needed = any(later.required for later in candidates[number - 1 :])
+            if not (contender := self._in_time(partial(self._contender, number, candidate), is_needed)):
+                return False
+            self._record(contender)
+        return True
+
+    def race(self, field: Sequence[mixtures.MixtureSettings]) -> bool:
+        """Run one race; False if time ran out. Its finished stretches count either way."""
+        runners = dict(enumerate(field, len(self.offered) + 1))
+        self.offered |= {number: str(settings) for number, settings in runners.items()}
+        stretches = self._stretches(runners)
+        for _ in RACE:
+            if not (contenders := self._in_time(partial(next, stretches))):
+                return False
+            for contender in contenders:
+                self._record(contender)
+        return True
+
+    def _in_time[T](self, work: Callable[[], T], is_needed: bool = False) -> T | None:
+        """Unless the search fails without it, ``work`` must leave the time for the leader's final fit."""
+        reserve = 0.0
+        if self.refit and self.leader and not is_needed:
+            trial = self.leader.trial
+            reserve = _RESERVE * self.leader.fit_seconds * (1 + trial.validation_examples / max(trial.fit_examples, 1))
+        return _until(self.examples.sparkSession, self.end - reserve, work)
+
+    def _record(self, contender: _Contender) -> None:
+        trial = contender.trial
+        if trial.correct >= self.trials.get(trial.candidate_no, trial).correct:
+            self.trials[trial.candidate_no] = trial
+        if self.leader is None or contender.merit >= self.leader.merit:
+            self.leader = contender
+
+    def _contender(self, number: int, candidate: Candidate) -> _Contender:
+        started = time.monotonic() - self.training.shared_seconds
+        model = candidate.fit(self.training)
+        seconds, outcomes = time.monotonic() - started, model.predict(on_side(self.examples, "test"))
         total, correct = outcomes.agg(F.count("*"), F.count_if(is_correct())).first()
-        return Trial(number, candidate.settings, model, training.size, total, correct)
-
-    trials = []
-    for number, candidate in enumerate(candidates, 1):
-        trial = _until(split_examples.sparkSession, deadline, partial(try_candidate, number, candidate))
-        if trial is None:
-            log.warning("The training budget ran out at candidate %d (%s).", number, candidate.settings)
-            break
-        trials.append(trial)
-    if not trials or any(candidate.required for candidate in candidates[len(trials) :]):
-        raise TrainingError(f"Only {len(trials)} candidates finished within the budget of {budget_hours:g} hours.")
-    return trials
-
-
-def best_trial(trials: Sequence[Trial]) -> Trial:
-    """The trial with the most hits; the earliest on ties."""
-    return max(trials, key=lambda trial: trial.correct)
-
-
-def write_trials(workspace: Workspace, trials: Sequence[Trial], candidates: Sequence[Candidate]) -> DataFrame:
-    """Write the ``unfinished_candidates``, and write and return ``trials``: their accuracy and which was chosen."""
-    spark, columns = workspace.spark, ("candidate_no", "settings", "fit_examples", "validation_examples", "correct")
-    rows = spark.createDataFrame(pa.table({name: [getattr(trial, name) for trial in trials] for name in columns}))
-    report = rows.withColumns(
+        trial = Trial(number, candidate.settings, self.training.size, total, correct)
+        return _Contender(trial, model, candidate.fit, seconds)
+
+    def _stretches(self, runners: dict[int, mixtures.MixtureSettings]) -> Iterator[list[_Contender]]:
+        """After each stretch, its runners from the best on. Its last pass also validates them."""
+        single, moments = discriminant.quadratic_discriminant(self.training.shapes), self.training.moments
+        models = {number: mixtures.first_guess(single, settings) for number, settings in runners.items()}
+        ranking, sizes = list(runners), (self.leader.trial.fit_examples, self.leader.trial.validation_examples)
+        for field, passes in RACE:
+            ranking = ranking[:field]
+            poolings = [runners[number].pooling for number in ranking]
+            for examples in [self.training.examples] * (passes - 1) + [self.examples]:
+                started, judged = time.monotonic(), [models[number] for number in ranking]
+                stepped, hits = mixtures.improve_all(judged, poolings, examples, moments)
+                models = dict(zip(ranking, stepped))
+            two_passes, contenders = 2 * (time.monotonic() - started), []
+            for number, model, pooling, correct in zip(ranking, judged, poolings, hits):
+                trial = Trial(number, str(runners[number]), *sizes, correct)
+                contenders.append(_Contender(trial, model, partial(_step_on_all, model, pooling), two_passes))
+            contenders.sort(key=lambda contender: contender.merit, reverse=True)
+            ranking = [contender.trial.candidate_no for contender in contenders]
+            yield contenders
+
+
+def search(
+    split_examples: DataFrame,
+    width: int,
+    budget_hours: float | None = None,
+    candidates: Sequence[Candidate] | None = None,
+    refit: bool = False,
+    seed: int = SEED,
+) -> SearchResult:
+    """Fit candidates on the ``train`` side and count their hits on the ``test`` side; the earliest of the best wins.
+
+    A stated budget is spent: race follows race, with no ceiling on their number. Without one, the search ends
+    with the first race that brings no gain, which makes it repeatable, or after ``BUDGET_HOURS``.
+    Given ``candidates``, only those are tried.
+
+    With ``refit``, time is kept back to fit the winner on both sides, and that too ends within the budget.
+    If it can't, the validated model stands.
+    """
+    hours, started = BUDGET_HOURS if budget_hours is None else budget_hours, time.monotonic()
+    state = _Search(split_examples, width, started + 3600 * hours - _MARGIN_SECONDS, refit)
+    opening = candidates or default_candidates()
+    goes_on = state.try_each(opening) and not candidates
+    if not state.trials or any(candidate.required for candidate in opening[len(state.trials) :]):
+        raise TrainingError(f"Only {len(state.trials)} candidates finished within the budget of {hours:g} hours.")
+
+    fields = batched(mixtures.generated_settings(seed), RACE[0][0])
+    while goes_on:
+        to_beat = state.leader.trial.correct
+        goes_on = state.race(next(fields)) and (budget_hours is not None or state.leader.trial.correct > to_beat)
+
+    winner, final = state.leader, None
+    if refit:
+        final = _until(split_examples.sparkSession, state.end, partial(winner.fit, TrainingSet(split_examples, width)))
+    seconds = time.monotonic() - started
+    if refit and final is None:
+        log.warning("No time was left to fit %s on all examples; the validated model stands.", winner.trial.settings)
+    unfinished = {number: settings for number, settings in state.offered.items() if number not in state.trials}
+    trials = [state.trials[number] for number in sorted(state.trials)]
+    return SearchResult(trials, unfinished, winner.trial, winner.model, final or winner.model, 3600.0 * hours, seconds)
+
+
+def write_trials(workspace: Workspace, result: SearchResult) -> DataFrame:
+    """Write ``unfinished_candidates`` and ``budget_use``, and write and return ``trials`` with the chosen one."""
+    spark = workspace.spark
+    report = spark.createDataFrame(pa.Table.from_pylist([vars(trial) for trial in result.trials])).withColumns(
         {
             "candidate_no": F.col("candidate_no").cast("int"),
             "accuracy": F.try_divide("correct", "validation_examples"),
-            "chosen": F.col("candidate_no") == best_trial(trials).candidate_no,
+            "chosen": F.col("candidate_no") == result.best.candidate_no,
         }
     )
-    numbers = pa.array(range(1, len(candidates) + 1), pa.int32())
-    offered = pa.table({"candidate_no": numbers, "settings": [candidate.settings for candidate in candidates]})
-    workspace.write_all(trials=report, unfinished_candidates=spark.createDataFrame(offered[len(trials) :]))
+    numbers, settings = pa.array(list(result.unfinished), pa.int32()), pa.array(result.unfinished.values(), pa.string())
+    use = {
+        "budget_seconds": result.budget_seconds,
+        "training_seconds": result.training_seconds,
+        "candidates": pa.scalar(len(result.trials), pa.int32()),
+        "refitted": result.model is not result.validated,
+    }
+    workspace.write_all(
+        trials=report,
+        unfinished_candidates=spark.createDataFrame(pa.table({"candidate_no": numbers, "settings": settings})),
+        budget_use=spark.createDataFrame(pa.Table.from_pylist([use])),
+    )
     return workspace.read("trials")

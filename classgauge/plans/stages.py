@@ -7,25 +7,23 @@ the source and settings that each was run with.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import fields, replace
+from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classgauge.defaults import BUDGET_HOURS, FEATURE_COUNT, FIRST_MODEL, SECOND_MODEL, SEED, TRAIN_RATIO
+from classgauge.defaults import FEATURE_COUNT, FIRST_MODEL, SECOND_MODEL, SEED, TRAIN_RATIO
 from classgauge.models.discriminant import fit_quick
 from classgauge.models.registry import ModelRegistry
-from classgauge.models.search import Candidate, TrainingSet, best_trial, default_candidates, search, write_trials
-from classgauge.operators import metrics
-from classgauge.operators.classes import with_pair_names
-from classgauge.operators.errors import error_report
+from classgauge.models.search import Candidate
 from classgauge.operators.examples import FeatureSource, usable
 from classgauge.operators.splits import on_side, stratified_split
 from classgauge.plans.common import chosen_items, class_names, features_for
 from classgauge.plans.comparison import ACCURACY_CHANGE, F1_CHANGE, write_comparison
 from classgauge.plans.dataset import prepare_dataset
 from classgauge.plans.evaluation import write_full_evaluation, write_short_evaluation
+from classgauge.plans.retraining import retrain, write_error_report
 from classgauge.plans.training import publish_model, train_iteration
 from classgauge.runtime import checkpoint, concurrently
 from classgauge.sources.inputs import Inputs, Source, read_features
@@ -40,7 +38,7 @@ def finished_stages(workspace: Workspace) -> dict[str, dict]:
     return workspace.journal("progress").latest()[1].get("finished", {})
 
 
-def _settings(source: Source, candidates: Sequence[Candidate] | None = None, **options: float) -> dict:
+def _settings(source: Source, candidates: Sequence[Candidate] | None = None, **options: float | None) -> dict:
     """What decides a stage's output, in a form that the journal can hold."""
     inputs = source if isinstance(source, Inputs) else Inputs(source)
     paths = {field.name: str(getattr(inputs, field.name) or "") for field in fields(inputs) if field.name != "features"}
@@ -73,36 +71,15 @@ def _improve(
     budget_hours: float,
     candidates: Sequence[Candidate] | None,
 ) -> DataFrame:
-    """Analyse v1's stored errors, search on ``examples`` (split for validation), publish v2 and compare.
-
-    The winning candidate is fitted again on all the examples before it is published.
-    """
-    spark, registry = workspace.spark, ModelRegistry(workspace)
-    candidates = candidates or default_candidates()
-    first, second = workspace.within(FIRST_MODEL), workspace.within(SECOND_MODEL)
-
-    def analyse_errors() -> None:
-        counts = checkpoint(metrics.confusion_counts(first.read("predictions"), "model"))
-        first.write("error_report", with_pair_names(error_report(counts), classes))
-
-    _, trials = concurrently(spark, analyse_errors, partial(search, examples, features.width, budget_hours, candidates))
-    best = best_trial(trials)
-    refitted = candidates[best.candidate_no - 1].fit(TrainingSet(examples, features.width))
-    model = replace(refitted, preparation=features.preparation)
-    registry.publish(model, SECOND_MODEL, registry.lookup(FIRST_MODEL).project_id)
-
-    def write_validation() -> None:
-        held_out = best.model.predict(on_side(examples, "test"), SECOND_MODEL)
-        counts = checkpoint(metrics.confusion_counts(held_out, "model"))
-        second.write("validation", metrics.pooled_metrics(metrics.class_report(counts)))
-
-    report, *_ = concurrently(
-        spark,
-        partial(write_short_evaluation, second, model.predict(test_items, SECOND_MODEL)),
-        partial(write_trials, second, trials, candidates),
-        write_validation,
+    """Analyse v1's stored errors, search on ``examples`` (split for validation), publish v2 and compare."""
+    registry, first = ModelRegistry(workspace), workspace.within(FIRST_MODEL)
+    project = registry.lookup(FIRST_MODEL).project_id
+    _, report = concurrently(
+        workspace.spark,
+        partial(write_error_report, first, first.read("predictions"), classes),
+        partial(retrain, workspace, registry, project, examples, test_items, features, budget_hours, candidates),
     )
-    return write_comparison(workspace, read_summaries(first.table("summary")), report, classes)
+    return write_comparison(workspace, read_summaries(first.root / "summary"), report, classes)
 
 
 def improve_and_compare(
@@ -110,7 +87,7 @@ def improve_and_compare(
     source: Source,
     output: str | None = None,
     *,
-    budget_hours: float = BUDGET_HOURS,
+    budget_hours: float | None = None,
     candidates: Sequence[Candidate] | None = None,
     seed: int = SEED,
     width: int = FEATURE_COUNT,
@@ -173,7 +150,7 @@ def improve_stage(
     source: Source,
     output: str,
     *,
-    budget_hours: float = BUDGET_HOURS,
+    budget_hours: float | None = None,
     candidates: Sequence[Candidate] | None = None,
 ) -> DataFrame:
     """Stage 5: analyse v1's errors, retrain with a larger budget, publish ``v2`` and compare the two."""
@@ -190,7 +167,7 @@ def run_all_stages(
     *,
     ratio: float = TRAIN_RATIO,
     seed: int = SEED,
-    budget_hours: float = BUDGET_HOURS,
+    budget_hours: float | None = None,
     candidates: Sequence[Candidate] | None = None,
 ) -> DataFrame:
     """Run every stage that ``output`` doesn't hold finished yet, and report both models per class.

@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classgauge.defaults import BUDGET_HOURS, FEATURE_COUNT, FIRST_MODEL, FOLDS, SECOND_MODEL, SEED, TRAIN_RATIO
+from classgauge.defaults import FEATURE_COUNT, FIRST_MODEL, FOLDS, SECOND_MODEL, SEED, TRAIN_RATIO
 from classgauge.models import discriminant
 from classgauge.models.classifiers import TrainingError
 from classgauge.models.exported import export_model
 from classgauge.models.registry import ModelRegistry
-from classgauge.models.search import Candidate, best_trial, default_candidates, search, write_trials
+from classgauge.models.search import Candidate, search, write_trials
 from classgauge.models.softmax import fit_softmax
 from classgauge.operators import curves, duplicates, metrics
 from classgauge.operators.examples import FeatureSource, unusable, usable
@@ -140,20 +140,21 @@ def train_advanced_search(
     source: Source,
     output: str | None = None,
     *,
-    budget_hours: float = BUDGET_HOURS,
+    budget_hours: float | None = None,
     candidates: Sequence[Candidate] | None = None,
     seed: int = SEED,
     width: int = FEATURE_COUNT,
 ) -> DataFrame:
     """Try candidate models within a time budget and publish the one that validates best as ``v2``.
 
-    Candidates that the budget left no time for are listed in ``unfinished_candidates``.
+    A stated budget is spent on ever new candidates; without one the search ends when they stop gaining, or after
+    an hour. Candidates that the budget left no time for are listed in ``unfinished_candidates``.
     """
-    workspace, candidates = Workspace(spark, output), candidates or default_candidates()
-    examples = stratified_split(usable(chosen_items(spark, source, width)), seed=seed)
-    trials = search(examples, width, budget_hours, candidates)
-    ModelRegistry(workspace).publish(best_trial(trials).model, SECOND_MODEL)
-    return write_trials(workspace, trials, candidates)
+    workspace = Workspace(spark, output)
+    examples = checkpoint(stratified_split(usable(chosen_items(spark, source, width)), seed=seed))
+    result = search(examples, width, budget_hours, candidates, seed=seed)
+    ModelRegistry(workspace).publish(result.model, SECOND_MODEL)
+    return write_trials(workspace, result)
 
 
 def cross_validated_performance(

@@ -20,7 +20,7 @@ def test_retraining_beats_the_quick_model_on_the_same_test_set(spark, large_samp
     assert {row.label: row.support for row in rows} == {label: size - size * 4 // 5 for label, size in sizes.items()}
     for model in ("v1", "v2"):
         accuracy = 1 - sum(row[f"errors_{model}"] for row in rows) / sum(row.support for row in rows)
-        (summary,) = Path(workspace.within(model).table("summary").folders()[0]).glob("*/*.json")
+        (summary,) = Path(workspace.path, model, "summary").glob("*/*.json")
         assert rows[0][f"accuracy_{model}"] == json.loads(summary.read_bytes())["accuracy"] == pytest.approx(accuracy)
     assert rows[0].accuracy_v2 > 0.9 and rows[0].accuracy_delta > 0
     assert tuples(ModelRegistry(workspace).entries(), "publish_name") == [("v1",), ("v2",)]
@@ -41,7 +41,7 @@ def test_a_stage_refuses_missing_or_unfinished_input(spark, awkward, workspace,
     stages.prepare_stage(spark, awkward, workspace.path)
     with pytest.raises(MissingOutputError, match="finished train stage"):
         stages.evaluate_stage(spark, awkward, workspace.path)
-    with stopping_at("images", 2):
+    with stopping_at("images"):
         stages.prepare_stage(spark, awkward, workspace.path)
     with pytest.raises(MissingOutputError, match="finished prepare stage"):
         stages.train_stage(spark, awkward, workspace.path)
@@ -66,7 +66,7 @@ def test_a_restarted_run_redoes_no_finished_stage_and_gives_the_same_rows(spark,
     trained_on = set(tuples(workspace.read("examples"), "file_id"))
     assert trained_on < set(tuples(workspace.read("images").where("split = 'train'"), "file_id"))
 
-    with stopping_at("images", 2):
+    with stopping_at("images"):
         stages.run_all_stages(spark, sample, workspace.path, seed=7)
     assert not stages.finished_stages(workspace)
 

@@ -1,4 +1,3 @@
-import time
 from collections import Counter
 from pathlib import Path
 
@@ -10,7 +9,7 @@ from classgauge.models import discriminant, softmax
 from classgauge.models.classifiers import TrainingError
 from classgauge.models.exported import import_models
 from classgauge.models.registry import ModelRegistry
-from classgauge.models.search import Candidate, TrainingSet, default_candidates, search, spark_candidate
+from classgauge.models.search import TrainingSet, default_candidates, logistic_candidate, spark_candidate
 from classgauge.operators.examples import usable
 from classgauge.operators.splits import stratified_split
 from classgauge.plans import training
@@ -171,8 +170,9 @@ def test_regressions_see_products_of_features_however_wide_the_input(spark, tmp_
     signs = [(1.0, 1.0), (-1.0, -1.0), (1.0, -1.0), (-1.0, 1.0)] * 15
     rows = [(number, "ab"[one == other], [one, *[0.0] * 63, other]) for number, (one, other) in enumerate(signs)]
     source = write_tables(tmp_path, class_names=[("a", "A"), ("b", "B")], image_features=rows)
-    trials = training.train_advanced_search(spark, source, width=65).where("settings LIKE 'logistic%'")
+    trials = training.train_advanced_search(spark, source, width=65, candidates=[*map(logistic_candidate, (0.01, 0.1))])
     assert tuples(trials, "accuracy") == [(1.0,), (1.0,)]
+    assert tuples(training.train_advanced_search(spark, source, width=65).where("chosen"), "accuracy") == [(1.0,)]
 
 
 def test_the_search_keeps_the_candidate_that_validates_best(spark, sample, workspace):
@@ -187,29 +187,6 @@ def test_the_search_keeps_the_candidate_that_validates_best(spark, sample, works
     assert share_correct(ModelRegistry(workspace).load("v2").predict(validation)) == chosen.accuracy
 
 
-def test_a_candidate_that_overruns_the_budget_is_cancelled(spark, items):
-    endless = Candidate("endless", lambda _: spark.range(10**15).where("sha2(string(id), 256) = ''").count())
-    examples, linear = stratified_split(usable(items)), Candidate("optional", default_candidates()[0].fit)
-    started = time.monotonic()
-    trials = search(examples, 24, 8 / 3600, [linear, endless, linear])
-    assert [trial.candidate_no for trial in trials] == [1] and time.monotonic() - started < 30
-    with pytest.raises(TrainingError, match="budget"):
-        search(examples, 24, 0, default_candidates())
-
-
-def test_the_budget_must_cover_the_required_candidates(spark, awkward, workspace, monkeypatch):
-    def within_budget(count: int) -> None:
-        in_time = iter([True] * count)
-        monkeypatch.setattr("classgauge.models.search._until", lambda _, __, work: next(in_time, None) and work())
-
-    within_budget(4)
-    assert training.train_advanced_search(spark, awkward, workspace.path).count() == 4
-    assert tuples(workspace.read("unfinished_candidates"), "candidate_no") == [(5,), (6,)]
-    within_budget(3)
-    with pytest.raises(TrainingError, match="Only 3 candidates"):
-        training.train_advanced_search(spark, awkward)
-
-
 def test_cross_validation_predicts_each_fold_from_the_others(spark, sample, workspace):
     result = training.cross_validated_performance(spark, sample, workspace.path)
     assert tuples(result, "file_id") == sorted((file_id,) for file_id in example_rows(sample))
