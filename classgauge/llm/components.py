@@ -1,24 +1,24 @@
 """Connected components of a graph in which one node may have a third of all links.
 
 The alternating star method of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-Each node's lowest neighbour is aggregated and joined back, so no task holds a whole neighbourhood.
+Each node's lowest neighbour is aggregated, stored and joined back, so a large neighbourhood is split among tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classgauge.llm.tables import StoredRows
+from classgauge.llm.tables import Store, StoredRows, scratch_tables
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, store: Store) -> DataFrame:
     """Move each link from its lower end to that end's lowest neighbour."""
-    lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
+    lowest = store(links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest")))
     return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, store: Store) -> DataFrame:
     """Hang each node and its lower neighbours on the lowest of them."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
+    lowest = store(links.groupBy("node").agg(F.min("root").alias("lowest")))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return links.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
@@ -34,5 +34,6 @@ def component_roots(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     stars = StoredRows(downward.where("node <> root").distinct())
     while not _are_stars(stars.rows):
-        stars = stars.replaced_by(_small_star(_large_star(stars.rows)))
+        with scratch_tables() as store:
+            stars = stars.replaced_by(_small_star(_large_star(stars.rows, store), store))
     return stars.rows

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from classgauge.llm.arrays import hash_strings, list_array, offsets_of, run_starts, scramble
 from classgauge.llm.blocks import BLOCK_BYTES, with_corpus_counts
 from classgauge.llm.components import component_roots
-from classgauge.llm.tables import StoredRows, document_key, stored
+from classgauge.llm.tables import StoredRows, document_key, scratch_tables, stored
 from classgauge.llm.words import split_words, text_or_empty
+from classgauge.runtime import salt_count
 
 FURTHER_ORDERS = 2
 
@@ -95,12 +96,16 @@ def _tile(node: str) -> Column:
 
 def _leader_pairs(entries: DataFrame) -> DataFrame:
     """Pair each node with the most typical leader of its tokens, and with the one that leads most of them."""
-    led = entries.where("node <> leader").groupBy("node", "leader")
-    led = led.agg(F.count("*").alias("tokens"), F.max("tiles").alias("tiles"))
-    choice = F.struct("leader", "tiles")
-    chosen = F.array(F.min(choice), F.min_by(choice, F.struct(-F.col("tokens"), "leader")))
-    pairs = led.groupBy("node").agg(F.array_distinct(chosen).alias("chosen")).select("node", F.inline("chosen"))
-    return pairs.select(F.xxhash64("leader", _tile("node")).alias("cell"), "node", F.col("leader").alias("other"))
+    led = entries.where("node <> leader").groupBy("node", "leader").agg(F.count("*").alias("tokens"))
+    chosen = F.array(F.min("leader"), F.min_by("leader", F.struct(-F.col("tokens"), "leader")))
+    per_node = led.groupBy("node").agg(F.array_distinct(chosen).alias("chosen"))
+    return per_node.select("node", F.explode("chosen").alias("other"))
+
+
+def _in_even_cells(pairs: DataFrame) -> DataFrame:
+    """Deal stored pairs, of which a node has two at most, over cells of one size, however many a leader has."""
+    cells = max(pairs.count() // _TILE_NODES, salt_count(pairs.sparkSession))
+    return pairs.withColumn("cell", F.pmod(F.xxhash64("node"), F.lit(cells)))
 
 
 def _remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
@@ -167,14 +172,16 @@ def _candidate_entries(nodes: DataFrame, percent: int) -> StoredRows:
     tokens = entries.groupBy("token").agg(
         F.min("node").alias("leader"), F.max("node").alias("last"), F.min("size").alias("least_size"), tiles
     )
-    entries = entries.join(tokens.where("leader < last"), "token")
-    return StoredRows(entries.where(_could_link(F.col("rest"), "least_size", percent)).drop("last", "least_size"))
+    shared = StoredRows(tokens.where("leader < last"))
+    entries = entries.join(shared.rows, "token").where(_could_link(F.col("rest"), "least_size", percent))
+    return shared.replaced_by(entries.drop("last", "least_size"))
 
 
 def _node_roots(nodes: DataFrame, percent: int) -> DataFrame:
     """The ``digest`` of every node with the ``root`` of its component."""
     entries = _candidate_entries(nodes, percent)
-    first_roots = component_roots(_verified(stored(_leader_pairs(entries.rows)), nodes, percent))
+    with scratch_tables() as store:
+        first_roots = component_roots(_verified(_in_even_cells(store(_leader_pairs(entries.rows))), nodes, percent))
 
     placed = _with_root(_with_root(entries.rows, first_roots, "node", "root"), first_roots, "leader", "leader_root")
     links = _verified(entries.replaced_by(_remaining_pairs(placed, percent)).rows, nodes, percent)
@@ -207,7 +214,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> tuple[D
     entries = _candidate_entries(nodes.rows, percent)
     apart = entries.rows.withColumns({"root": F.col("node"), "leader_root": F.col("leader")})
     links = _verified(entries.replaced_by(_remaining_pairs(apart, percent)).rows, nodes.rows, percent)
-    lowest = members.groupBy("digest").agg(F.min("document").alias("representative"))
+    lowest = stored(members.groupBy("digest").agg(F.min("document").alias("representative")))
     for end in ("node", "other"):
         keys = nodes.rows.join(lowest, "digest").select("node", "representative").toDF(end, f"{end}_key")
         links = links.join(keys, end)
@@ -231,7 +238,7 @@ def group_near_duplicates(
     members, nodes = _members_and_nodes(docs, width, percent, block_bytes)
     linkable = nodes.replaced_by(members.join(_node_roots(nodes.rows, percent), "digest")).rows
 
-    lowest = linkable.groupBy("root").agg(F.min("document").alias("representative"))
+    lowest = stored(linkable.groupBy("root").agg(F.min("document").alias("representative")))
     alone = members.where("digest IS NULL").select("document", "n_shingles", "document")
     return linkable.join(lowest, "root").select("document", "n_shingles", "representative").union(alone)
 

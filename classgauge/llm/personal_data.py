@@ -28,7 +28,7 @@ from classgauge.llm.spans import (
     replace_spans,
     span,
 )
-from classgauge.llm.tables import stored
+from classgauge.llm.tables import Store, scratch_tables, stored
 from classgauge.llm.words import text_or_empty
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
@@ -93,22 +93,33 @@ def _discloses(with_both: Column, documents: int, max_disclosure: float) -> Colu
     return F.log(given_form / share) > -max_disclosure * F.log(share)
 
 
-def _entity_groups(distinct: DataFrame) -> DataFrame:
-    """For each ``slice`` of a text, its groups of entities. The entities of a ``group`` occur in the same texts."""
-    mentioned = distinct.select("digest", "copies", "slices", F.explode("keys").alias("entity"))
+def _mentions(distinct: DataFrame) -> DataFrame:
+    return distinct.select("digest", "copies", "slices", F.explode("keys").alias("entity"))
+
+
+def _counted_entities(distinct: DataFrame) -> DataFrame:
+    """Each entity's number of documents, and its ``group``: the entities that occur in the same texts."""
     group = F.bit_xor(F.xxhash64("digest")).alias("group")
-    counted = mentioned.groupBy("entity").agg(F.sum("copies").alias("with_entity"), group)
-    groups = mentioned.join(counted, "entity").select("digest", "slices", "group", "with_entity").distinct()
+    return _mentions(distinct).groupBy("entity").agg(F.sum("copies").alias("with_entity"), group)
+
+
+def _entity_groups(distinct: DataFrame, entities: DataFrame) -> DataFrame:
+    """For each ``slice`` of a text, its groups of entities."""
+    groups = _mentions(distinct).join(entities, "entity").select("digest", "slices", "group", "with_entity").distinct()
     return groups.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
 
 
 def _counted_forms(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The forms of each ``distinct`` text, dealt over its slices, and the number of all ``texts`` that have each."""
+    """The number of all ``texts`` that have each form."""
     whole = texts.select(F.explode(_forms(F.col("text"))).alias("form"), F.lit(1).alias("copies"))
     attached = distinct.select(F.explode("attached"), "copies")
-    counted = whole.union(attached).groupBy("form").agg(F.sum("copies").alias("with_form"))
+    return whole.union(attached).groupBy("form").agg(F.sum("copies").alias("with_form"))
+
+
+def _sliced_forms(distinct: DataFrame) -> DataFrame:
+    """The forms of each ``distinct`` text, dealt over its slices."""
     forms = distinct.select("digest", "copies", "slices", F.explode(F.concat("forms", "attached")).alias("form"))
-    return forms.withColumn("slice", F.pmod(F.xxhash64("form"), F.col("slices"))).drop("slices").join(counted, "form")
+    return forms.withColumn("slice", F.pmod(F.xxhash64("form"), F.col("slices"))).drop("slices")
 
 
 def _distinct_texts(holders: DataFrame) -> DataFrame:
@@ -122,16 +133,21 @@ def _distinct_texts(holders: DataFrame) -> DataFrame:
     return distinct.select("digest", "copies", "keys", "forms", attached, F.greatest(slices, F.lit(1)).alias("slices"))
 
 
-def _revealing_forms(texts: DataFrame, holders: DataFrame, max_disclosure: float) -> DataFrame:
+def _revealing_forms(texts: DataFrame, holders: DataFrame, max_disclosure: float, store: Store) -> DataFrame:
     """Per ``digest`` of a text, the sorted forms in it that are ``revealing`` of one of its entities."""
-    distinct, documents = stored(_distinct_texts(holders)), texts.count()
+    distinct, documents = store(_distinct_texts(holders)), texts.count()
+    entities = store(_counted_entities(distinct))
     could_disclose = _discloses(F.least("with_entity", "with_form"), documents, max_disclosure)
-    pairs = _counted_forms(texts, distinct).join(_entity_groups(distinct), ["digest", "slice"]).where(could_disclose)
-    pairs = stored(pairs.drop("slice"))
+    # A form too common to disclose the commonest entity discloses none.
+    (commonest,) = entities.agg(F.max("with_entity")).first()
+    counted = _counted_forms(texts, distinct).withColumn("with_entity", F.lit(commonest).cast("bigint"))
+    forms = store(counted.where((F.col("with_form") <= F.col("with_entity")) | could_disclose).drop("with_entity"))
+    pairs = _sliced_forms(distinct).join(forms, "form").join(_entity_groups(distinct, entities), ["digest", "slice"])
+    pairs = store(pairs.where(could_disclose).drop("slice"))
 
     counts = pairs.groupBy("group", "form", "with_entity", "with_form").agg(F.sum("copies").alias("with_both"))
     revealing = counts.where(_discloses(F.col("with_both"), documents, max_disclosure)).select("group", "form")
-    found = pairs.join(revealing, ["group", "form"])
+    found = pairs.join(store(revealing), ["group", "form"])
     return found.groupBy("digest").agg(F.sort_array(F.collect_set("form")).alias("revealing"))
 
 
@@ -166,7 +182,7 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     Entities become markers such as ``[EMAIL]``. A term is sanitised throughout a document if it discloses
     over ``max_disclosure`` of any entity of that document, however far apart the two stand. It is generalised
     to its first letters, or removed if even those disclose too much. Documents without an entity are left
-    alone and never shuffled.
+    alone and never shuffled. No unsanitised copy stays in the shared folder.
 
     A null text counts as empty, and long texts are read whole. Ids may be null or repeat, since they are
     only passed on. Repeated rows each count towards the probabilities.
@@ -176,10 +192,10 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     # Exploding a list of one keeps Spark from copying the search into the filters below.
     scanned = texts.withColumn("entities", F.explode(F.array(find_spans(text, ENTITY_RULES))))
-    holders = stored(scanned.where(F.size("entities") > 0).withColumn("digest", F.unhex(F.md5(text))))
-
-    judged = holders.join(_revealing_forms(texts, holders, max_disclosure), "digest", "left")
     terms = _term_spans(blank_spans(text, entities), F.col("revealing"))
-    judged = judged.withColumn("spans", F.sort_array(F.concat(entities, terms)))
-    changed = judged.select("doc_id", "spans", replace_spans(text, F.col("spans")).alias("text"))
+    with scratch_tables() as store:
+        holders = store(scanned.where(F.size("entities") > 0).withColumn("digest", F.unhex(F.md5(text))))
+        judged = holders.join(store(_revealing_forms(texts, holders, max_disclosure, store)), "digest", "left")
+        judged = judged.withColumn("spans", F.sort_array(F.concat(entities, terms)))
+        changed = stored(judged.select("doc_id", "spans", replace_spans(text, F.col("spans")).alias("text")))
     return changed.union(scanned.where(F.size("entities") == 0).select("doc_id", no_spans(), "text"))

@@ -1,5 +1,8 @@
 """The corpus tables, and intermediate tables in the folder that all executors share."""
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +64,23 @@ class StoredRows:
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` as read back from a compressed table in the shared folder."""
     return StoredRows(rows).rows
+
+
+Store = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Store]:
+    """Yield a function like ``stored`` whose tables are discarded when the block ends.
+
+    Adaptive execution splits a hot join key only between two plain shuffles, so an aggregate is stored
+    before it is joined back to its rows.
+    """
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = StoredRows(rows)
+        made.callback(table.discard)
+        return table.rows
+
+    with ExitStack() as made:
+        yield store

@@ -1,7 +1,11 @@
+import re
+
 import pytest
 
 from classgauge.llm.tables import SCHEMAS
+from classgauge.runtime import session_settings
 from tests.llm.corpus import odd_documents, write_table
+from tests.support import executed_plans
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +29,27 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 @pytest.fixture(params=["sample", "odd_corpus", "empty_corpus"])
 def any_corpus(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def split_joins(spark):
+    """Run an action with broadcasts off and small skew limits, and return the first key of every join it split."""
+    settings = {
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+
+    def run(action) -> set[str]:
+        with session_settings(spark, settings), executed_plans(spark) as plans:
+            action()
+        return {
+            key
+            for plan in plans
+            for key in re.findall(r"\(\d+\) \w+Join\(skew=true\).*\nLeft keys \[\d+\]: \[(\w+)#", plan)
+        }
+
+    return run

@@ -67,3 +67,10 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 300)), (7, 7), (900, 900)]
     expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in [*range(101, 300), 500]]
     assert_rows(component_roots(spark.createDataFrame(links, "one bigint, other bigint")), expected)
+
+
+def test_the_links_of_a_large_star_are_split_among_tasks(spark, split_joins):
+    links = spark.range(2, 20_000, numPartitions=8).selectExpr("if(id = 2, 0L, id)", "1L").toDF("one", "other")
+    roots = []
+    assert "root" in split_joins(lambda: roots.extend(component_roots(links).groupBy("root").count().collect()))
+    assert roots == [(0, 19_998)]

@@ -4,9 +4,11 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 from classgauge.llm import personal_data, queries
 from classgauge.llm.tables import read_table
+from classgauge.runtime import shared_folder
 from tests.llm.brute_force import PERSONAL_DATA, span_report
 from tests.llm.corpus import frame, numbered, prose, texts_of, write_table
 from tests.support import assert_rows, plan_of
@@ -92,3 +94,12 @@ def test_grouping_pruning_and_slicing_lose_no_pair(spark, monkeypatch):
     rows = sorted(personal_data.sanitise(frame(spark, numbered(texts)), max_disclosure=0.7).collect())
     assert any(expected)
     assert [[(span.start, span.end) for span in row.spans if span.kind != "ip"] for row in rows] == expected
+
+
+def test_hot_words_entities_and_copies_are_split_and_no_raw_text_stays_behind(spark, split_joins):
+    texts = [f"Quixley ann@mail.example.org{'!' * (n % 60)}{'?' * (n // 60)}" for n in range(3000)]
+    docs = frame(spark, numbered([*texts, *texts[:1] * 6000, *["the market"] * 9000])).repartition(8)
+    before = set(Path(shared_folder(spark)).glob("scratch-*"))
+    assert split_joins(lambda: personal_data.sanitise(docs)) >= {"entity", "form", "group", "digest"}
+    (left,) = set(Path(shared_folder(spark)).glob("scratch-*")) - before
+    assert spark.read.parquet(str(left)).where("text NOT LIKE '[REMOVED] [EMAIL]%'").isEmpty()
