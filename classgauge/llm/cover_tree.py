@@ -8,6 +8,8 @@ import numpy as np
 from classgauge.llm.arrays import offsets_of, ranges
 
 LOWEST_SCORE = np.iinfo(np.int64).min
+# With its sign, this stands for any score that doesn't fit 64 bits.
+OVERFLOW = np.iinfo(np.int64).max
 
 _LEAF_POINTS = 48
 _MAX_CHILDREN = 8
@@ -35,6 +37,14 @@ def score_bounds(queries: np.ndarray, query_radius: float, centres: np.ndarray,
     return queries @ centres.T + query_norms * radii + query_radius * (norms + radii) + rounding
 
 
+def _exact_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """All inner products, in the fastest type of number that holds them exactly."""
+    largest = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0)) * vectors.shape[1]
+    kind = np.float64 if largest < 2**53 else np.int64 if largest < OVERFLOW else object
+    scores = queries.astype(kind) @ vectors.astype(kind).T
+    return (scores.clip(-OVERFLOW, OVERFLOW) if kind is object else scores).astype(np.int64)
+
+
 class CoverTree:
     """Nodes as parallel arrays; node 0 is the root, and a node covers ``order[start : start + size]``.
 
@@ -74,8 +84,6 @@ class DualTreeSearch:
         self.best = np.repeat(floors[:, None], k, axis=1)
         self.found = [np.zeros((3, 0), np.int64)]
         self.pairs_scored = 0
-        largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * vectors.shape[1]
-        self.exact_type = np.float64 if largest < 2**53 else np.int64
 
     def run(self) -> np.ndarray:
         """Three rows: the place of a query, the id of a vector, and their score."""
@@ -113,9 +121,9 @@ class DualTreeSearch:
             leaves, batch = leaves[batch:], 4 * batch
 
     def _score(self, queries: np.ndarray, members: np.ndarray) -> None:
-        scores = self.queries[queries].astype(self.exact_type) @ self.vectors[members].astype(self.exact_type).T
+        scores = _exact_scores(self.queries[queries], self.vectors[members])
         others = self.query_ids[queries, None] != self.ids[members]
-        scores = np.where(others, scores.astype(np.int64), LOWEST_SCORE)
+        scores = np.where(others, scores, LOWEST_SCORE)
         self.best[queries] = np.partition(np.hstack([self.best[queries], scores]), -self.k)[:, -self.k :]
         rows, columns = np.nonzero(others & (scores >= self.best[queries, :1]))
         self.found.append(np.array([queries[rows], self.ids[members[columns]], scores[rows, columns]]))

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classgauge.functions.vectors import is_finite
 from classgauge.llm.arrays import list_array
-from classgauge.llm.cover_tree import LOWEST_SCORE, DualTreeSearch, farthest_first, score_bounds
-from classgauge.llm.tables import stored
+from classgauge.llm.cover_tree import LOWEST_SCORE, OVERFLOW, DualTreeSearch, farthest_first, score_bounds
+from classgauge.llm.tables import StoredRows, scratch_tables, stored
 from classgauge.operators.ordering import top_rows
 
 MAX_PIVOTS = 512
@@ -27,13 +28,20 @@ _MATCHES = "query_no bigint, query_id bigint, vec_id bigint, score bigint"
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each usable ``embedding``.
 
-    Left out are rows without an id or vector, with a null or non-finite component, or so long that
-    a score might not fit 64 bits. Other columns are ignored.
+    Left out are rows without an id or vector, or with a null or non-finite component. A component that
+    doesn't fit 64 bits once scaled is an error. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < 2.0**63))
-    return usable.select(F.col("vec_id").cast("bigint"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+
+    def scaled(component: Column) -> Column:
+        value = component.cast("double") * scale
+        return F.when(F.abs(value) < 2.0**63, F.floor(value)).otherwise(_too_large("A component of vector %d"))
+
+    usable = embeddings.where(F.col("vec_id").isNotNull() & F.forall("embedding", is_finite))
+    return usable.select(F.col("vec_id").cast("bigint"), F.transform("embedding", scaled).alias("vector"))
+
+
+def _too_large(subject: str) -> Column:
+    return F.raise_error(F.format_string(f"{subject} doesn't fit 64 bits; use a smaller scale.", "vec_id"))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -58,7 +66,8 @@ class VectorIndex:
     """All of ``vectors`` (``vec_id``, integer ``vector``), stored by cell. Only the pivots come from a sample."""
 
     def __init__(self, vectors: DataFrame, block_rows: int = 4096):
-        vectors = stored(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("row_no")))
+        numbered = StoredRows(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("row_no")))
+        vectors = numbered.rows
         count, width = vectors.select(F.count("*"), F.max(F.size("vector"))).first()
         self.block_rows, self.width = block_rows, width or 1
         sample = vectors.orderBy(F.xxhash64("row_no")).limit(PIVOT_SAMPLE).toArrow()["vector"]
@@ -66,33 +75,42 @@ class VectorIndex:
         self.pivots = points[farthest_first(points, min(1 + 2 * count // block_rows, MAX_PIVOTS))[0]]
 
         placed = vectors.withColumn("placed", self._nearest_pivot())
-        self.vectors = stored(placed.select(*vectors.columns, "placed.*"))
+        self._stored = numbered.replaced_by(placed.select(*vectors.columns, "placed.*"))
+        self.vectors = self._stored.rows
         self.radii, self.blocks = np.zeros(len(self.pivots)), np.ones(len(self.pivots), np.int64)
         for cell, rows, radius in self.vectors.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
             self.radii[cell], self.blocks[cell] = radius, -(-rows // block_rows)
 
+    def discard(self) -> None:
+        """Remove the stored index. Results that it gave stay readable."""
+        self._stored.discard()
+
     def top_k(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` highest scores, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
         ``queries`` has the columns of the indexed vectors. A query never matches its own id, and ties go to
         the smaller id. Shorter vectors count as filled with zeros. Repeated rows are one query but several
         candidates; different queries of one id are ranked apart. Without queries or vectors there are no rows.
+        Scores are exact, and it is an error if one that is to be returned doesn't fit 64 bits.
         """
         queries = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct()
         # Components beyond the longest indexed vector would only meet zeros.
         scoring_part = F.slice("vector", 1, self.width)
-        queries = stored(queries.withColumns({"vector": scoring_part, "query_no": F.monotonically_increasing_id()}))
-        no_floor = F.lit(LOWEST_SCORE)
-        first_visits = queries.withColumns({"floor": no_floor, "cell": self._best_cell()})
-        floors = self._visit(first_visits, k, first_block_only=True).where(F.col("rank") == k)
-        floored = queries.join(floors.select("query_no", "score"), "query_no", "left")
-        floored = floored.withColumn("floor", F.coalesce("score", no_floor)).drop("score")
-        visits = floored.withColumn("cell", F.explode(self._reachable_cells()))
-        return self._visit(visits, k, first_block_only=False).select("query_id", "rank", "vec_id", "score")
+        numbered, no_floor = queries.withColumn("query_no", F.monotonically_increasing_id()), F.lit(LOWEST_SCORE)
+        with scratch_tables() as store:
+            queries = store(numbered.withColumn("vector", scoring_part))
+            first_visits = store(queries.withColumns({"floor": no_floor, "cell": self._best_cell()}))
+            floors = self._visit(first_visits, k, first_block_only=True).where(F.col("rank") == k)
+            floored = queries.join(floors.select("query_no", "score"), "query_no", "left")
+            floor = F.when(F.col("score") > -OVERFLOW, F.col("score")).otherwise(no_floor)
+            visits = floored.withColumn("floor", floor).withColumn("cell", F.explode(self._reachable_cells()))
+            best = self._visit(store(visits.drop("score")), k, first_block_only=False)
+            score = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(_too_large("A score of vector %d"))
+            return stored(best.select("query_id", "rank", "vec_id", score.alias("score")))
 
     def _visit(self, visits: DataFrame, k: int, first_block_only: bool) -> DataFrame:
         """Search the blocks of each query's ``cell``, a bounded tile of queries at a time, and rank what is found."""
-        visits, tile_counts = stored(visits), np.zeros(len(self.pivots), np.int64)
+        tile_counts = np.zeros(len(self.pivots), np.int64)
         for cell, rows in visits.groupBy("cell").count().collect():
             tile_counts[cell] = -(-rows // self.block_rows)
         blocks, tiles = (F.lit(counts.tolist())[F.col("cell")] for counts in (self.blocks, tile_counts))

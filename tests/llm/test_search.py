@@ -20,7 +20,7 @@ def _assert_exact(spark, folder: str) -> None:
         (row["vec_id"], tuple(math.floor(256 * x) for x in row["embedding"]))
         for row in read_rows(folder, "embeddings")
         if None not in (row["vec_id"], row["embedding"])
-        and all(x is not None and abs(x) < 1e9 for x in row["embedding"])
+        and all(x is not None and math.isfinite(x) for x in row["embedding"])
     ]
     asked = [vector for vector in set(vectors) if vector[0] % 50 == 0]
     assert_rows(queries.nearest_vectors(spark, folder), top_scores(asked, vectors, 5))
@@ -54,10 +54,18 @@ def test_ties_broken_vectors_and_too_few_candidates(spark, tmp_path, others):
     rows = [(0, [1.0, -0.3], 0), (-50, [4e6, 3e6 + 0.25], None), (100, [], 0), (7, [-1.0], 0)]
     rows += [(150, None, 0), (200, [1.0, None], 0), (None, [9.0, 9.0], 0)]
     rows += [(1, [math.nan, 9.0], 0), (2, [math.inf, 0.0], 0)]
-    rows += [(3, [1e30, 0.0], 0)] + [(299 + n // 2, [0.5, 0.5, 5e6], 0) for n in range(others)]
+    rows += [(3, [1.2e7, 0.0], 0), (0, [1.0, -0.3], 1)] + [(299 + n // 2, [0.5, 0.5, 5e6], 0) for n in range(others)]
     _assert_exact(spark, write_table(tmp_path, "embeddings", rows))
 
 
+def test_every_finite_vector_takes_part_and_only_a_returned_overflow_fails(spark, tmp_path):
+    rows = [(0, [1.0, 0.0], 0), (1, [1.2e7, 3e16], 0), (2, [-3e16, 0.0], 0)] + [(n, [0.5], 0) for n in range(3, 8)]
+    _assert_exact(spark, write_table(tmp_path, "embeddings", rows))
+    for component, subject in [(3e16, "score"), (1e30, "component")]:
+        with pytest.raises(Exception, match=f"A {subject} of vector 9 doesn't fit 64 bits"):
+            queries.nearest_vectors(spark, write_table(tmp_path, "embeddings", [*rows, (9, [component], 0)]))
+
+
 def test_many_cells_blocks_and_tiles_with_a_hot_vector(spark, as_if_large):
     points = _clustered(600)
     points[::3] = points[0]
