@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from classgauge.llm.arrays import offsets_of, run_starts, small_slices
@@ -23,7 +23,7 @@ from classgauge.operators.ordering import top_rows
 from classgauge.runtime import collect_bounded
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+MAX_MODEL_BYTES = 2**30
 SEED_DOCUMENTS = 400
 
 _BUCKET_BITS = 15
@@ -138,17 +138,21 @@ def _spherical_k_means(parts: list[_Vectors], clusters: int) -> np.ndarray:
     return centroids[:, centroids.any(axis=0)]
 
 
-def _seeded(labelled: DataFrame, sizes: dict[str, int], idf: np.ndarray, clusters: int, most: int) -> LanguageModel:
-    """Cluster at most ``most`` documents of each language, chosen by a hash of their text."""
+def _draw() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _seeded(labelled: DataFrame, sizes: list[Row], idf: np.ndarray, clusters: int, most: int) -> LanguageModel:
+    """Cluster at most ``most`` documents of each language, by a hash. Its lowest one is always among them."""
 
     def cluster(sample: pa.Table) -> pa.Table:
         texts = sample.sort_by("rank")["text"].combine_chunks()
         found = _spherical_k_means([_gram_counts(part).weighted(idf) for part in small_slices(texts)], clusters)
         return pa.table({"lang": sample["lang"][:1], "centroids": [found.T.tobytes()]})
 
-    shares = labelled.sparkSession.createDataFrame(list(sizes.items()), "lang string, documents bigint")
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.col("documents"))
-    drawn = labelled.join(F.broadcast(shares), "lang").where(draw < most)
+    shares = labelled.sparkSession.createDataFrame(sizes, "lang string, documents bigint, lowest bigint")
+    is_drawn = (F.pmod(_draw(), F.col("documents")) < most) | (_draw() == F.col("lowest"))
+    drawn = labelled.join(F.broadcast(shares), "lang").where(is_drawn)
     sample = top_rows(drawn, ["lang"], [F.xxhash64("text"), "text"], most)
     rows = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids binary").collect())
     found = [np.frombuffer(row.centroids, np.float32).reshape(-1, _BUCKETS) for row in rows]
@@ -179,16 +183,21 @@ def _lettered_text(column: str) -> Column:
     return F.when(F.col(column).rlike(r"\p{L}"), text_or_empty(column)).otherwise("")
 
 
-def fit_language_model(docs: DataFrame, clusters: int = 4, seed_documents: int = SEED_DOCUMENTS) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, clusters: int = 4, seed_documents: int = SEED_DOCUMENTS, max_model_bytes: int = MAX_MODEL_BYTES
+) -> LanguageModel:
     """Learn up to ``clusters`` centroids for each ``lang`` from its ``text``; ``doc_id`` only helps draw the seeds.
 
     Rows without a language or a letter are ignored, as are other columns; repeated rows each count.
-    Without any rows the model knows no language, and more than ``MAX_LANGUAGES`` are refused.
+    Without any rows the model knows no language. Every task holds the model, at 128 KB a centroid, so more
+    languages than fit ``max_model_bytes`` are refused; by default that is 2,048.
     """
     labelled = docs.select("doc_id", "lang", _lettered_text("text").alias("text"))
     labelled = labelled.where("lang IS NOT NULL AND text <> ''")
-    sizes = dict(collect_bounded(labelled.groupBy("lang").count(), "languages", MAX_LANGUAGES))
-    seeds = _seeded(labelled, sizes, _inverse_frequencies(labelled, sum(sizes.values())), clusters, seed_documents)
+    per_language = labelled.groupBy("lang").agg(F.count("*").alias("documents"), F.min(_draw()))
+    sizes = collect_bounded(per_language, "languages", max_model_bytes // (4 * _BUCKETS * clusters))
+    idf = _inverse_frequencies(labelled, sum(row.documents for row in sizes))
+    seeds = _seeded(labelled, sizes, idf, clusters, seed_documents)
     return _refined(labelled, seeds) if len(seeds.languages) else seeds
 
 

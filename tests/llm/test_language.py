@@ -1,9 +1,12 @@
 import zlib
+from functools import reduce
 
 import numpy as np
+import pytest
 
 from classgauge.llm import language, queries
 from classgauge.llm.tables import read_table
+from classgauge.runtime import TooLargeError
 from tests.llm.corpus import document, frame, numbered, prose, texts_of, write_table
 from tests.support import assert_rows, plan_of, read_rows, tuples
 
@@ -55,3 +58,36 @@ def test_ties_go_to_the_first_language_and_an_empty_model_knows_none(spark):
     tied = language.fit_language_model(frame(spark, [document(1, "same words", "b"), document(2, "same words", "a")]))
     assert [guess.lang for guess in _predicted(spark, tied, ["same words", "42", None])] == ["a", "und", "und"]
     assert tuple(*_predicted(spark, language.fit_language_model(frame(spark, [])), ["words"])) == ("und", 0.0, True)
+
+
+def test_scores_equal_cosines_of_plainly_computed_vectors(spark):
+    def counts(text: str) -> np.ndarray:
+        points = [ord(sign) * sign.isalpha() for sign in f"  {text.lower()}  "]
+        grams = (points[at : at + size] for size in (1, 2, 3) for at in range(len(points) - size + 1))
+        hashes = [reduce(lambda total, point: (total + point) * 0x9E3779B1 % 2**32, gram, 0) for gram in grams]
+        return np.bincount(np.array(hashes) >> 17, minlength=2**15)[1:]
+
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / np.linalg.norm(vector)
+
+    def weighted(text: str) -> np.ndarray:
+        return unit((np.log(np.maximum(counts(text), 1)) + (counts(text) > 0)) * idf)
+
+    learned = {"aa": [prose(1, 30), prose(2, 9), prose(2, 9)], "bb": ["Größe, 12 Äpfel", "schwer zu wiegen"]}
+    idf = 1 + np.log(6 / (1 + sum(counts(text) > 0 for texts in learned.values() for text in texts)))
+    centroids = {lang: unit(sum(map(weighted, texts))) for lang, texts in learned.items()}
+    rows = [document(1, text, lang) for lang, texts in learned.items() for text in texts]
+    unseen, model = [prose(3, 20), "schwere ÄPFEL"], language.fit_language_model(frame(spark, rows), clusters=1)
+    for text, guess in zip(unseen, _predicted(spark, model, unseen)):
+        score, lang = max((weighted(text) @ centroid, lang) for lang, centroid in centroids.items())
+        assert (guess.lang, guess.score) == (lang, pytest.approx(score, abs=1e-5))
+
+
+def test_repeated_rows_keep_their_language_among_hundreds(spark):
+    rows = [document(7, "совсем другие буквы", "ru")] * 5000
+    rows += [document(n, chr(0x4E00 + n) * 3, f"lang {n}") for n in range(256)]
+    model = language.fit_language_model(frame(spark, rows).coalesce(2), clusters=1, seed_documents=1)
+    assert len(model.languages) == 257
+    assert [guess.lang for guess in _predicted(spark, model, ["другие", "\u4e05" * 3])] == ["ru", "lang 5"]
+    with pytest.raises(TooLargeError, match="more than 2 languages"):
+        language.fit_language_model(frame(spark, rows), max_model_bytes=2**20)
