@@ -32,24 +32,50 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Words in a class, id or role that mark what surrounds an article, and names that only describe a layout or topic.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply respond search share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+# Words in a class, id or role that hint at what surrounds an article. Those of the first list also name parts that
+# read like prose: adverts, notices and readers' comments.
+_FOREIGN_WORDS = frozenset(
+    """ad ads advert advertisement advertising adverts alertdialog comment comments complementary consent contentinfo
+    cookie cookies gdpr promo replies reply respond sponsored""".split()
+)
+_FURNITURE_WORDS = _FOREIGN_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs copyright dialog footer masthead menu menubar modal nav navbar navigation
+    newsletter notice pager pagination popup recommended related search share sharing sidebar signup social sponsor
+    subscribe toolbar topbar widget""".split()
+)
+# Names that only describe a layout, a topic or a state.
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?<!\S)(?:has|with|no|layout|tag|category)[-_]\S*|[-_](?:has|with|no)[-_]\S*"
+    r"|(?<!\S)[A-Za-z]+[-_](?:open|closed|enabled|disabled|allowed|free)(?!\S)"
 )
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|layout|tag|category)[-_]\S*|[-_](?:has|with|no)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Decimal references of thousands of digits, which Python refuses to convert, and the digits that decide them.
 _ENDLESS_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+@dataclass(slots=True, eq=False)
+class Hint:
+    """An element that is a form, or whose names suggest that it is no part of the article, inside an ``outer`` one.
+
+    It is ``foreign`` if it says so even of prose. ``title`` holds the words of its id.
+    """
+
+    tag: str
+    foreign: bool
+    title: list[str]
+    outer: "Hint | None"
+
+
+def name_words(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(names)]
+
+
 class Place(NamedTuple):
     """What an open element passes on to all that it holds. ``container`` numbers the nearest general container.
 
-    ``depth`` counts the general containers, articles and main parts that are open.
+    ``depth`` counts the general containers, articles and main parts that are open. ``furniture`` is what a tag
+    such as ``nav`` declares, and ``hint`` the innermost mere suggestion of that. A ``link`` may stay on the page.
     """
 
     tag: str = ""
@@ -58,10 +84,12 @@ class Place(NamedTuple):
     region: int = PAGE
     unseen: bool = False
     furniture: bool = False
+    hint: Hint | None = None
     in_form: bool = False
     in_header: bool = False
     heading: bool = False
     link: bool = False
+    leaves_page: bool = False
     depth: int = 0
 
     @property
@@ -71,24 +99,28 @@ class Place(NamedTuple):
 
     def inside(self, tag: str, attributes: dict[str, str | None], number: int) -> "Place":
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))} if names else set()
+        words = set(name_words(_DESCRIPTIVE_NAME.sub("", names))) if names else set()
         is_main = tag == "main" or attributes.get("role") == "main"
         is_article = tag == "article" or attributes.get("role") == "article"
         if is_main or tag in ("html", "body"):
             words = set()
         hidden = "hidden" in attributes or "style" in attributes and _HIDDEN_STYLE.search(attributes["style"] or "")
+        hint, is_link = None if is_main else self.hint, tag == "a" and "href" in attributes
+        if tag == "form" or not words.isdisjoint(_FURNITURE_WORDS):
+            hint = Hint(tag, not words.isdisjoint(_FOREIGN_WORDS), name_words(attributes.get("id") or ""), hint)
         return Place(
             tag,
             tag if tag in _BLOCKS else self.block_tag,
             number if tag in _CONTAINERS else self.container,
             max(self.region, ARTICLE if is_article else MAIN if is_main else PAGE),
             self.unseen or tag in _UNSEEN or bool(hidden),
-            not is_main and (self.furniture or tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)),
-            # Some sites wrap a whole page in one form.
+            not is_main and (self.furniture or tag in _FURNITURE),
+            hint,
             not (is_main or is_article) and (self.in_form or tag == "form"),
             not (is_main or is_article) and (self.in_header or tag == "header" or "header" in words),
             tag in _HEADINGS or self.heading and tag not in _BLOCKS,
-            self.link or tag == "a" and "href" in attributes,
+            self.link or is_link,
+            self.leaves_page or is_link and not re.match("#.", attributes["href"] or ""),
             self.depth + (tag in _CONTAINERS or is_main or is_article),
         )
 
@@ -126,7 +158,7 @@ class _Segmenter(HTMLParser):
         if tag not in _VOID:
             place = self._open[-1].inside(tag, dict(attrs), next(self._numbers))
             # Furniture within a line of text is dropped from it, rather than condemning the whole block.
-            inline_furniture = tag not in _BLOCKS and place.furniture and not self._open[-1].furniture
+            inline_furniture = tag not in _BLOCKS and place.hint is not self._open[-1].hint
             self._open.append(place._replace(unseen=True) if inline_furniture else place)
             self._open_tags[tag] += 1
 
@@ -142,7 +174,7 @@ class _Segmenter(HTMLParser):
         self._parts.append(data)
         if not data.isspace():
             self._place, self._after_break = place, False
-            self._linked += len("".join(data.split())) if place.link else 0
+            self._linked += len("".join(data.split())) if place.leaves_page else 0
 
     def end_block(self) -> None:
         if words := "".join(self._parts).split():

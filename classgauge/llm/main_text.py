@@ -3,13 +3,14 @@
 The first pass judges each block alone, by its link density, length and density of stop words. The second
 gives each block that this leaves open the label of its nearest decided neighbours. The scheme is that of
 Pomikálek, "Removing boilerplate and duplicate content from web corpora" (2011). Where a page marks its
-menus or its article, the marks count as evidence too. Pages are handled where they lie, without a shuffle.
+menus or its article, the marks are further evidence in the first pass, but class names and forms are believed only
+as far as their own blocks bear them out. Pages are handled where they lie, without a shuffle.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from itertools import accumulate, compress, takewhile
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from classgauge.llm.html_blocks import ARTICLE, MAIN, PAGE, Block, split_blocks
+from classgauge.llm.html_blocks import ARTICLE, MAIN, PAGE, Block, Hint, name_words, split_blocks
 from classgauge.llm.words import STOP_WORDS, text_or_empty
 
 # Wording of legal notices, and headings that open the readers' comments, in the languages of the stop words.
@@ -52,6 +53,18 @@ class BlockRules:
     high_stop_density: float = 0.16
     stop_words: frozenset[str] = STOP_WORDS
 
+    def is_prose(self, block: Block) -> bool:
+        return len(block.text) >= self.long_length and block.link_density <= self.max_link_density / 2
+
+    def stop_density(self, block: Block) -> float:
+        return sum(map(self.stop_words.__contains__, block.text.lower().split())) / len(block.words)
+
+    def for_page(self, prose: list[Block]) -> "BlockRules":
+        """These rules; without those about stop words if the page's prose is in a language that has none here."""
+        known = sum(len(block.text) for block in prose if self.stop_density(block) >= self.low_stop_density)
+        is_known = 4 * known >= sum(len(block.text) for block in prose)
+        return self if is_known else replace(self, low_stop_density=0.0, high_stop_density=0.0)
+
     def label(self, block: Block, in_article: bool) -> Label:
         """Judge a block alone. Few stop words don't condemn a block within a marked article."""
         if block.link_density > self.max_link_density and block.place.block_tag != "h1":
@@ -60,7 +73,7 @@ class BlockRules:
             return Label.BAD
         if len(block.text) < self.short_length:
             return Label.NEARLY_GOOD if in_article else Label.SHORT
-        stop_density = sum(map(self.stop_words.__contains__, block.text.lower().split())) / len(block.words)
+        stop_density = self.stop_density(block)
         if stop_density >= self.high_stop_density and len(block.text) >= self.long_length:
             return Label.GOOD
         if stop_density >= self.low_stop_density or in_article:
@@ -68,10 +81,52 @@ class BlockRules:
         return Label.SHORT if len(block.text) < self.long_length else Label.BAD
 
 
+def _refuted_hints(blocks: list[Block], prose: list[Block]) -> set[Hint]:
+    """The hints that their own content speaks against.
+
+    Prose refutes a hint unless that is foreign, or a form with no more than half of it. Any hint is refuted if
+    it holds the article's title and prose, marks the first article, or has an id that spells its heading.
+    """
+    first_article = next((block for block in blocks if block.place.region == ARTICLE), None)
+    sizes, titled, refuted, long_blocks = Counter(), set(), set(), set(prose)
+    for block in (block for block in blocks if block.place.hint):
+        place, unseen = block.place, [block.place.hint]
+        while unseen[-1] not in sizes and unseen[-1].outer:
+            unseen.append(unseen[-1].outer)
+        sizes.update(dict.fromkeys(reversed(unseen), 0) | {place.hint: len(block.text) * (block in long_blocks)})
+        if place.block_tag == "h1":
+            titled.add(place.hint)
+        is_topic = place.heading and len(place.hint.title) > 1 and place.hint.title == name_words(block.text)
+        opens_article = block is first_article and place.hint.tag in ("article", "form") and not place.in_form
+        if is_topic or opens_article and titled <= {place.hint}:
+            refuted.add(place.hint)
+    total = sum(len(block.text) for block in prose)
+    for hint in reversed(list(sizes)):
+        enough = sizes[hint] > (total / 2 if hint.tag == "form" else 0)
+        if hint in refuted or enough and (not hint.foreign or hint in titled):
+            refuted.add(hint)
+            sizes[hint.outer] += sizes[hint]
+            titled.update([hint.outer] * (hint in titled))
+    return refuted
+
+
+def _weighed(blocks: list[Block], prose: list[Block]) -> list[Block]:
+    """The blocks with their hints settled: one that lies in any that stands is furniture."""
+    refuted, stands = _refuted_hints(blocks, prose), {None: False}
+    for block in (block for block in blocks if block.place.hint):
+        unsettled = [block.place.hint]
+        while unsettled[-1] not in stands:
+            unsettled.append(unsettled[-1].outer)
+        for hint in reversed(unsettled[:-1]):
+            stands[hint] = stands[hint.outer] or hint not in refuted
+        block.place = block.place._replace(furniture=block.place.furniture or stands[block.place.hint])
+    return blocks
+
+
 def _is_furniture(block: Block) -> bool:
     """Whether the markup says that a block is no part of an article. An article's own header keeps its headings."""
     place = block.place
-    return place.furniture or place.in_form or place.in_header and not (place.heading and place.region > PAGE)
+    return place.furniture or place.in_header and not (place.heading and place.region > PAGE)
 
 
 def _article_region(blocks: list[Block]) -> int:
@@ -159,12 +214,14 @@ def _comments(blocks: list[Block], at: int, in_article: bool) -> list[Block]:
 def article_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The kept blocks of one page in order, one to a line. Sections of readers' comments are left out."""
     blocks = split_blocks(html)
-    own = [block for block in blocks if not _is_furniture(block)]
+    prose = [block for block in blocks if rules.is_prose(block) and not _is_furniture(block)]
+    own = [block for block in _weighed(blocks, prose) if not _is_furniture(block)]
     region = _article_region(own)
     own = [block for block in own if block.place.region >= region]
     if region > PAGE:
         good = _both_passes(own, rules, in_article=True)
     else:
+        rules = rules.for_page([block for block in prose if not _is_furniture(block)])
         good = _both_passes(blocks, rules, in_article=False)
         good |= _both_passes(_unmarked_article(own, good), rules, in_article=True)
     kept, remaining = [], set(own)

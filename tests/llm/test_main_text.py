@@ -72,6 +72,38 @@ def test_furniture_is_dropped_wherever_it_stands(furniture, wrapper):
     assert article_text(f"{furniture}<{wrapper}><p>{FIRST}</p>{furniture}<p>{SECOND}</p>") == f"{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<div class='content-sidebar-wrap'><article>",
+        "<div class='ad-wrapper'><div class='share-area'>",
+        "<article class='post comments-open'>",
+        "<article class='post sponsored'>",
+        "<form><div>",
+    ],
+)
+def test_a_class_name_or_form_around_the_article_does_not_erase_it(opening):
+    page = f"{MENU}{opening}<h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}<div class='share'>Tell a friend</div>"
+    assert article_text(f"{page}<div class='comments'><p>{OTHER}") == f"Title\n{FIRST}\nYes.\n{SECOND}"
+
+
+@pytest.mark.parametrize("name", ["related-work", "binary-search", "cookie-dough"])
+def test_a_section_is_not_lost_for_its_id(name):
+    page = f"<article><p>{FIRST}<section id='{name}'><h2>Cookie dough</h2><p>{SECOND}<p>So far.</section></article>"
+    assert article_text(page) == f"{FIRST}\nCookie dough\n{SECOND}\nSo far."
+
+
+def test_anchors_within_the_page_are_no_links():
+    page = f"<article><p>{FIRST}<h2><a href='#s'>Setup</a></h2><p>None.<h2><a href='#u'>Use</a></h2><p>{SECOND}"
+    assert article_text(page) == f"{FIRST}\nSetup\nNone.\nUse\n{SECOND}"
+
+
+def test_without_known_stop_words_length_and_link_density_decide():
+    long = " ".join(["это предложение написано совсем другими буквами"] * 5)
+    page = f"<div>Вход</div>{MENU}<div>{long}</div><div>Да.</div><div>{long}</div><div><a href='/x'>{long}</a></div>"
+    assert article_text(page) == f"{long}\nДа.\n{long}"
+
+
 def test_references_white_space_and_breaks():
     page = "<form><article><header><h1>A &amp;amp; B</h1>By me</header>"
     page += "<p> un<b>broken</b>\n&#x1F600;<br>x&lt;y<br> <br>Next"
