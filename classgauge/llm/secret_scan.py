@@ -26,15 +26,26 @@ SHAPE_RULES = (
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``alphabet`` that match ``mixture`` are secrets if some ``window`` characters reach ``min_bits``."""
+    """Runs of ``alphabet`` that match ``mixture`` are secrets if some ``window`` characters reach ``min_bits``.
+
+    Where a class can spell paths and names, ``readable`` matches their parts, and a run must have more than those.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
     mixture: str
+    readable: str | None = None
 
 
+# What paths, slugs and identifiers are made of: short or numeric segments, words with a vowel, and separators.
+_NAME_PARTS = (
+    r"(?<![A-Za-z0-9])(?:[0-9]++|[A-Za-z0-9]{1,4}+|[A-Z]++)(?![A-Za-z0-9])"
+    r"|(?=[A-Z]?[a-z]{0,3}[aeiouy]|[AEIOU])[A-Z]?[a-z]{3,}+|[/_-]"
+)
+_LEAST_UNREADABLE = 8
+
 # Hexadecimal, base32 and base64 strings.
 CHARACTER_CLASSES = (
     CharacterClass("random_hex", string.hexdigits, 20, 3.0, r"\A(?=.*[0-9])(?=.*[A-Fa-f])"),
@@ -45,15 +56,16 @@ CHARACTER_CLASSES = (
         20,
         3.6,
         r"\A(?=.*[G-Zg-z])(?=.*(?:[A-Za-z][0-9]++[A-Za-z]|[a-z][A-Z]{2}))",
+        _NAME_PARTS,
     ),
 )
 
 # Strings that look random but are harmless: UUIDs, integrity checksums, placeholders and alphabets.
 ALLOW_LIST = (
-    r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z",
-    r"\Asha(1|256|384|512)-",
+    r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}",
+    r"\Asha(1|256|384|512)-.*",
     r"(?i:example|placeholder|changeme|dummy|redacted)",
-    r"(?i:abcdefgh|01234567|12345678|qwertyui)",
+    r"(?i:abcdefgh[i-z]*|012345678?9?|123456789?0?|qwertyui[a-z]*)",
 )
 
 
@@ -86,10 +98,14 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
 
 def _entropy_rule(characters: CharacterClass, allow_list: Sequence[str]) -> Rule:
+    def is_random(rest: Column) -> Column:
+        suspect = (F.length(rest) >= characters.window) & rest.rlike(characters.mixture)
+        if characters.readable:
+            suspect &= F.length(F.regexp_replace(rest, characters.readable, "")) >= _LEAST_UNREADABLE
+        return suspect & (peak_entropy(rest, characters.alphabet, characters.window) >= characters.min_bits)
+
     def is_secret(candidate: Column) -> Column:
-        allowed = candidate.rlike("|".join(f"(?:{entry})" for entry in allow_list)) if allow_list else F.lit(False)
-        entropy = peak_entropy(candidate, characters.alphabet, characters.window)
-        return candidate.rlike(characters.mixture) & ~allowed & (entropy >= characters.min_bits)
+        return let(F.regexp_replace(candidate, "|".join(f"(?:{entry})" for entry in allow_list), ""), is_random)
 
     member = f"[{re.escape(characters.alphabet)}]"
     return Rule(characters.kind, f"(?<!{member}){member}{{{characters.window},}}", is_secret)
@@ -100,7 +116,7 @@ def secret_spans(
 ) -> Column:
     """The spans of ``SHAPE_RULES`` and of high-entropy strings, by start and then kind.
 
-    A string in which a pattern of ``allow_list`` is found gets no entropy span; the shape rules always apply.
+    A string is judged without the parts that a pattern of ``allow_list`` matches; the shape rules always apply.
     """
     return find_spans(text, [*SHAPE_RULES, *(_entropy_rule(characters, allow_list) for characters in classes)])
 
