@@ -14,13 +14,15 @@ import heapq
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from classgauge.llm.arrays import list_array
 from classgauge.llm.words import BLANK, WORD, text_or_empty
-from classgauge.runtime import checkpoint, collect_bounded, salt_count
+from classgauge.runtime import MAX_BROADCAST_BYTES, checkpoint, collect_bounded, salt_count
 
-MAX_QUOTAS = 2_000_000
+MAX_SOURCES = 2_000_000
 
 Weights = Callable[[list[str | None]], Sequence[float]]
 
@@ -93,6 +95,7 @@ def mix_sources(
     block_words: int = 32,
     shards: int = 16,
     seed: int = 42,
+    max_sources: int = MAX_SOURCES,
 ) -> DataFrame:
     """Decide which words of ``docs`` (``doc_id``, ``text``, ``source``) make a mix of ``budget_share`` of their size.
 
@@ -102,7 +105,8 @@ def mix_sources(
 
     Null and empty texts have size 0 and are never taken; a long text spans many blocks. Repeated rows and
     null ids are documents like any other. The result depends on ``seed`` but not on the order of rows.
-    No rows give no rows, and more than ``MAX_QUOTAS`` sources times shards are refused.
+    No rows give no rows. The apportionment takes about 1 KB of memory per source, so more than ``max_sources``
+    are refused.
     """
     spark = docs.sparkSession
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
@@ -115,16 +119,22 @@ def mix_sources(
     )
     slices = checkpoint(rows.groupBy("key", "slice").agg(F.sum("size").alias("size")))
     totals = slices.groupBy(F.col("key")[0]).sum("size")
-    sizes = dict(collect_bounded(totals, "sources", MAX_QUOTAS // shards))
+    sizes = dict(collect_bounded(totals, "sources", max_sources))
 
     sources = sorted(sizes, key=lambda source: (source is None, source))
     caps = max_passes * np.array([sizes[source] for source in sources], np.int64)
     targets = capped_targets(np.array(weights(sources), float), caps, budget_share * sum(sizes.values()))
     ends = block_words * shard_quotas(targets, caps, block_words, shards).cumsum(axis=1)
-    plan = spark.createDataFrame(
-        [([name], sizes[name], float(targets[n]), [0, *ends[n].tolist()]) for n, name in enumerate(sources)],
-        "key array<string>, source_size bigint, target double, borders array<bigint>",
+    quotas = pa.table(
+        {
+            "key": list_array(np.ones(len(sources), int), pa.array(sources, pa.string())),
+            "source_size": pa.array(map(sizes.get, sources), pa.int64()),
+            "target": targets,
+            "borders": list_array(np.full(len(sources), shards + 1), np.pad(ends, [(0, 0), (1, 0)]).ravel()),
+        }
     )
+    plan = spark.createDataFrame(quotas)
+    plan = F.broadcast(plan) if quotas.nbytes <= MAX_BROADCAST_BYTES else plan
 
     def words_before(window: Window) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
@@ -132,18 +142,34 @@ def mix_sources(
     carried = slices.select("key", "slice", words_before(Window.partitionBy("key").orderBy("slice")).alias("carried"))
     in_slice = Window.partitionBy("key", "slice").orderBy("draw", "size")
     lined_up = rows.join(carried, ["key", "slice"]).withColumn("offset", F.col("carried") + words_before(in_slice))
-    mix = lined_up.join(F.broadcast(plan), "key")
+    mix = lined_up.join(plan, "key")
     mix = mix.select("document", "size", "source_size", "target", _takes(max_passes).alias("takes"))
     return mix.withColumn("taken", F.aggregate("takes.n_words", F.lit(0).cast("bigint"), lambda a, b: a + b))
 
 
+def _stretch(first_word: Column, n_words: Column) -> Column:
+    """A mix's ``document`` with only those words of its text."""
+    text, words = F.col("document.text"), rf"(?:{BLANK}*+{WORD}+){{%d}}+"
+    part = F.get(F.regexp_extract_all(text, F.format_string(rf"\A{words}({words})", first_word, n_words)), 0)
+    return F.col("document").withField("text", F.when(n_words < F.col("size"), part).otherwise(text)).alias("document")
+
+
 def mixed_documents(mix: DataFrame) -> DataFrame:
-    """The documents of a mix, once for each pass that takes them.
+    """The documents of a mix, once for each pass that takes them, whatever shards they go to.
 
     Where a source's last block ends inside a document, that copy ends there too.
     """
-    size, text = F.col("size"), F.col("document.text")
-    copies = mix.where(F.col("taken") > 0).withColumn("words", F.explode(F.sequence("taken", F.lit(1), -size)))
-    opening = F.regexp_substr(text, F.format_string(rf"\A(?:{BLANK}*+{WORD}+){{%d}}+", "words"))
-    cut = F.col("document").withField("text", F.when(F.col("words") < size, opening).otherwise(text))
-    return copies.select(cut.alias("document")).select("document.*")
+    copies = mix.withColumn("epoch", F.explode(F.array_distinct("takes.epoch")))
+    own = F.filter("takes", lambda take: take["epoch"] == F.col("epoch"))
+    words = F.aggregate(own["n_words"], F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return copies.select(_stretch(F.lit(0), words)).select("document.*")
+
+
+def sharded_documents(mix: DataFrame) -> DataFrame:
+    """One row per take of a mix: ``shard``, ``epoch`` and the ``document`` with the words taken.
+
+    Each shard holds exactly its quota of every source, so write it with ``partitionBy("shard")`` and any
+    number of shards is a mix at the target weights.
+    """
+    takes = mix.select("document", "size", F.inline("takes"))
+    return takes.select("shard", "epoch", _stretch(F.col("first_word"), F.col("n_words")))

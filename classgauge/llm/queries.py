@@ -37,9 +37,14 @@ BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of 150% of the corpus takes, at two passes at most."""
+    """How many words of each document a mix of 150% of the corpus takes, at two passes at most.
+
+    ``shards`` says where they go, as ``shard:first word:words`` joined by commas.
+    """
     mix = mixing.mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
-    return mix.select("document.doc_id", "size", "source_size", "target", "taken")
+    takes = F.transform("takes", lambda take: F.concat_ws(":", take["shard"], take["first_word"], take["n_words"]))
+    shards = F.array_join(takes, ",").alias("shards")
+    return mix.select("document.doc_id", "size", "source_size", "target", "taken", shards)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +100,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding with all the others."""
     vectors = search.quantise(read_table(spark, folder, "embeddings"))
-    return search.VectorIndex(vectors).top_k(vectors.where(F.col("vec_id") % 50 == 0), 5)
+    index = search.VectorIndex(vectors)
+    try:
+        return index.top_k(vectors.where(F.col("vec_id") % 50 == 0), 5)
+    finally:
+        index.discard()
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,8 @@ WITH pieces AS (
     JOIN frequent rest ON rest.lang = c.lang AND rest.phrase = array_to_string(c.words[cut + 1:], ' ')
     QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, cut) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM scored s
 WHERE NOT EXISTS (SELECT 1 FROM inner_parts i WHERE i.lang = s.lang AND i.phrase = s.phrase AND i.a >= s.a)
 QUALIFY rank <= 2000

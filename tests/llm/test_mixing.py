@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from classgauge.llm import mixing, queries
 from tests.llm.brute_force import words_of
-from tests.llm.corpus import document, frame, odd_documents, prose, texts_of
+from tests.llm.corpus import document, frame, odd_documents, prose, texts_of, write_table
 from tests.support import assert_rows, tuples
 
 
@@ -70,3 +70,26 @@ def test_shards_get_whole_blocks_and_the_mixed_texts_hold_the_words_taken(spark)
     assert per_shard and all(words % 50 == 0 for words in per_shard.values())
     copies = mixing.mixed_documents(mix).collect()
     assert sum(len(words_of(copy.text)) for copy in copies) == sum(row.taken for row in rows)
+    in_shards = Counter()
+    for row in mixing.sharded_documents(mix).collect():
+        in_shards[row.document.source, row.shard] += len(words_of(row.document.text))
+    assert in_shards.items() >= per_shard.items() and in_shards.total() == sum(row.taken for row in rows)
+
+
+def test_the_report_deals_each_shard_the_blocks_of_the_highest_quotients(spark, tmp_path):
+    sizes = {"a": 500, "b": 3000, "c": 2500}
+    rows = [document(n, prose(n, size), source=source) for n, (source, size) in enumerate(sizes.items())]
+    targets, house = [1000, 16_000 / 3, 8000 / 3], round(9000 / 32)
+    bids = sorted((-target / (2 * seat + 1), n) for n, target in enumerate(targets) for seat in range(house))
+    stretches = [bids[house * shard // 16 : house * (shard + 1) // 16] for shard in range(16)]
+    for row in queries.source_mix(spark, write_table(tmp_path, "documents", rows)).collect():
+        expected, words = [32 * sum(n == row.doc_id for _, n in own) for own in stretches], [0] * 16
+        for shard, _, n_words in (map(int, take.split(":")) for take in row.shards.split(",")):
+            words[shard] += n_words
+        assert (row.target, row.taken, words) == (pytest.approx(targets[row.doc_id]), sum(expected), expected)
+
+
+def test_two_hundred_thousand_sources_are_mixed(spark):
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "'two words' AS text", "string(id) AS source")
+    mix = mixing.mix_sources(docs, mixing.repeating_weights(1), block_words=1, shards=2)
+    assert tuples(mix.groupBy("taken").count()) == [(3, 200_000)]
