@@ -111,7 +111,9 @@ def _side_figures(outcomes: DataFrame) -> dict[str, Column]:
     return {field.name: F.lit(value).cast(field.dataType) for field, value in zip(StructType.fromDDL(_FIGURES), values)}
 
 
-def _write_performance(workspace: Workspace, base: Network, tuned: Network, test: DataFrame, classes: DataFrame) -> None:
+def _write_performance(
+    workspace: Workspace, base: Network, tuned: Network, test: DataFrame, classes: DataFrame
+) -> None:
     def report(model: Network) -> DataFrame:
         return class_report(checkpoint(confusion_counts(model.predict(test), "model")))
 

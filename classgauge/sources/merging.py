@@ -70,7 +70,9 @@ class BucketedTable(Table):
 
     def without_stored(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, which have distinct keys, whose key the table doesn't hold."""
-        return self._dealt(rows).join(self.read(), self.keys, "left_anti").select(rows.columns) if self.exists() else rows
+        if not self.exists():
+            return rows
+        return self._dealt(rows).join(self.read(), self.keys, "left_anti").select(rows.columns)
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.buckets, *self.keys)

@@ -70,7 +70,8 @@ def read_line_blocks(spark: SparkSession, root: str, extension: str) -> DataFram
                 yield keys.append_column("lines_before", before).append_column("lines", blocks)
 
     splits = files.where(size > 0).withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(SPLIT_BYTES))))
-    splits = splits.withColumn("end", F.least(F.col("start") + SPLIT_BYTES, size)).repartition(tasks, "file_id", "start")
+    splits = splits.withColumn("end", F.least(F.col("start") + SPLIT_BYTES, size))
+    splits = splits.repartition(tasks, "file_id", "start")
     so_far = Window.partitionBy("file_id").orderBy("start")
     placed = splits.withColumn("found", measure("path", "start", "end")).select(
         *("file_id", "run", "path", "start", "end"),

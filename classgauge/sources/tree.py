@@ -100,13 +100,14 @@ def read_file_tree(spark: SparkSession, root: str, *wanted: Column) -> DataFrame
 
 
 def stream_file_tree(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
-    """The ``file_id``, ``path`` and ``modified_at`` of each file that arrives directly in a top folder, once.
+    """The ``file_id``, ``path`` and ``modified_at`` of each file that arrives directly in a top folder.
 
-    Only ``folders`` are listed, if given. A file should be moved into place once it is complete.
+    Only ``folders`` are listed, if given. A file should be moved into place once it is complete. One that
+    arrived shortly before a batch, or is touched later, comes again in the next.
     """
     chosen = {} if folders is None else {"folders": json.dumps(list(folders))}
     files = spark.readStream.load(**_source_options(spark, root), **chosen, overlapSeconds=_OVERLAP_SECONDS)
-    return files.select(_path_id(), "path", "modified_at").dropDuplicates(["path"])
+    return files.select(_path_id(), "path", "modified_at")
 
 
 def list_text_files(spark: SparkSession, root: str, extension: str) -> tuple[DataFrame, Location]:

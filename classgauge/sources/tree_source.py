@@ -191,7 +191,8 @@ class _ArrivalReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         def after(name: str) -> float:
-            return start["until"] - self.overlap if start["folders"].get(name) == end["folders"][name] else float("-inf")
+            is_known = start["folders"].get(name) == end["folders"][name]
+            return start["until"] - self.overlap if is_known else float("-inf")
 
         present = sorted(item for item in self.tree.top_folders().items() if item[0] in end["folders"])
         return self.tree.partitions((name, facts.size, after(name), end["until"]) for name, facts in present)

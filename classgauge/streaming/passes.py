@@ -66,7 +66,7 @@ def _lay_out(images: DataFrame, columns: list[str], folder: ScratchFolder, image
 
 
 def _refuse_changes(workspace: Workspace, recorded: dict, current: dict) -> None:
-    changes = [f"{part} {recorded[part]!r}, not {value!r}" for part, value in current.items() if recorded[part] != value]
+    changes = [f"{part} {recorded[part]!r}, not {now!r}" for part, now in current.items() if recorded[part] != now]
     if changes:
         raise ChangedPassError(
             f"The unfinished pass in {workspace.path} was begun with {' and '.join(changes)}."

@@ -16,6 +16,7 @@ from classgauge.runtime import lasting_partitions, session_settings
 from classgauge.sources.files import literal_path
 from classgauge.sources.inbox import arrivals
 from classgauge.sources.inputs import SCHEMAS, Source, chosen_folders, tree_of
+from classgauge.sources.merging import BucketedTable
 from classgauge.sources.store import Workspace
 from classgauge.sources.tree import file_contents, stream_file_tree
 
@@ -113,17 +114,27 @@ def _has_open_batch(workspace: Workspace) -> bool:
     return begun > done
 
 
+def _follow_tree(workspace: Workspace, tree: str, folders: list[str] | None, store_batch: StoreBatch) -> None:
+    """Hand over each path once. A batch's names are stored first, so a replay has them even if the tree changed."""
+    seen, content = BucketedTable(workspace.root / "seen_paths", "path"), file_contents(workspace.spark, tree)
+
+    def store_new(names: DataFrame, load: str) -> None:
+        seen.append(seen.without_stored(names), load)
+        store_batch(seen.read(load).withColumn("content", content), load)
+
+    # Spark gives a Python source one batch per run, and the replay of an open batch uses that up.
+    for _ in range(1 + _has_open_batch(workspace)):
+        run_batches(workspace, stream_file_tree(workspace.spark, tree, folders), store_new)
+
+
 def follow_images(workspace: Workspace, source: Source, store_batch: StoreBatch, batches: int = MIN_BATCHES) -> None:
     """Hand the chosen classes' new images to ``store_batch``. Of a real tree only names pass through the stream."""
-    spark, classes = workspace.spark, class_names(workspace.spark, source)
+    classes = class_names(workspace.spark, source)
 
     def store_chosen(files: DataFrame, load: str) -> None:
         store_batch(in_classes(labelled_images(files), classes), load)
 
     if tree := tree_of(source):
-        names, content = stream_file_tree(spark, tree, chosen_folders(spark, source)), file_contents(spark, tree)
-        # Spark gives a Python source one batch per run, and the replay of an open batch uses that up.
-        for _ in range(1 + _has_open_batch(workspace)):
-            run_stream(workspace, names, lambda files, load: store_chosen(files.withColumn("content", content), load))
+        _follow_tree(workspace, tree, chosen_folders(workspace.spark, source), store_chosen)
     else:
         run_batches(workspace, stream_table(workspace, source, "image_files", batches, "modified_at"), store_chosen)

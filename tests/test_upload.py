@@ -106,8 +106,8 @@ def test_a_stopped_upload_resends_only_uncommitted_batches(spark, tmp_path, work
 
 
 def test_a_retried_task_skips_the_waves_that_it_has_committed(tmp_path):
-    calls = []
-    writer = upload_sink._BatchWriter(lambda *call: calls.append(call) or ["OK"], 1, fs.LocalFileSystem(), str(tmp_path))
+    calls, folder = [], (fs.LocalFileSystem(), str(tmp_path))
+    writer = upload_sink._BatchWriter(lambda *call: calls.append(call) or ["OK"], 1, *folder)
     rows = pa.record_batch([["a", "b"], [1, 1], [7, 8], ["x", "y"], [b"1", b"2"]], list(upload_sink._Image._fields))
     writer.write(iter([rows[:1]]))
     assert vars(writer.write(iter([rows]))) == {"waves_sent": 1, "images_sent": 1, "waves_skipped": 1}
