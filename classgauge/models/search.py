@@ -271,21 +271,24 @@ def search(
     candidates: Sequence[Candidate] | None = None,
     refit: bool = False,
     seed: int = SEED,
+    strict: bool = True,
 ) -> SearchResult:
     """Fit candidates on the ``train`` side and count their hits on the ``test`` side; the earliest of the best wins.
 
     A stated budget is spent: race follows race, with no ceiling on their number. Without one, the search ends
     with the first race that brings no gain, which makes it repeatable, or after ``BUDGET_HOURS``.
-    Given ``candidates``, only those are tried.
+    Given ``candidates``, only those are tried. The search fails if none finishes or, if ``strict``, a required one
+    doesn't.
 
     With ``refit``, time is kept back to fit the winner on both sides, and that too ends within the budget.
     If it can't, the validated model stands.
     """
     hours, started = BUDGET_HOURS if budget_hours is None else budget_hours, time.monotonic()
-    state = _Search(split_examples, width, started + 3600 * hours - _MARGIN_SECONDS, refit)
+    budget = round(3600.0 * hours, 6)
+    state = _Search(split_examples, width, started + budget - _MARGIN_SECONDS, refit)
     opening = candidates or default_candidates()
     goes_on = state.try_each(opening) and not candidates
-    if not state.trials or any(candidate.required for candidate in opening[len(state.trials) :]):
+    if not state.trials or strict and any(candidate.required for candidate in opening[len(state.trials) :]):
         raise TrainingError(f"Only {len(state.trials)} candidates finished within the budget of {hours:g} hours.")
 
     fields = batched(mixtures.generated_settings(seed), RACE[0][0])
@@ -301,7 +304,7 @@ def search(
         log.warning("No time was left to fit %s on all examples; the validated model stands.", winner.trial.settings)
     unfinished = {number: settings for number, settings in state.offered.items() if number not in state.trials}
     trials = [state.trials[number] for number in sorted(state.trials)]
-    return SearchResult(trials, unfinished, winner.trial, winner.model, final or winner.model, 3600.0 * hours, seconds)
+    return SearchResult(trials, unfinished, winner.trial, winner.model, final or winner.model, budget, seconds)
 
 
 def write_trials(workspace: Workspace, result: SearchResult) -> DataFrame:

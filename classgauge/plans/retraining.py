@@ -36,13 +36,14 @@ def retrain(
     features: FeatureSource,
     budget_hours: float | None,
     candidates: Sequence[Candidate] | None,
+    strict: bool = True,
 ) -> DataFrame:
     """Search on ``examples`` (split for validation), publish the winner's final fit as v2, and return its test metrics.
 
     Its trials, ``validation`` metrics and short evaluation go to the folder ``v2``, and its summary also to
     ``evaluation_v2_summary.json``. If the search fails, nothing is published or written.
     """
-    result = search(examples, features.width, budget_hours, candidates, refit=True)
+    result = search(examples, features.width, budget_hours, candidates, refit=True, strict=strict)
     model, second = replace(result.model, preparation=features.preparation), workspace.within(SECOND_MODEL)
 
     def write_validation() -> None:

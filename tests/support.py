@@ -135,7 +135,7 @@ def shuffles_of(column: str, plans: list[str]) -> int:
 
 def scans_of(table: str, plans: list[str], column: str = "") -> int:
     """How many different scans in the plans read an input table, or that column of it."""
-    scan = rf"Output .*\b{column}.*\nBatched.*\nLocation: .*/{table}\.parquet"
+    scan = rf"Output \S+ \[(\w+#\d+).*\b{column}.*\nBatched.*\nLocation: .*/{table}\.parquet"
     return sum(len(set(re.findall(scan, plan))) for plan in plans)
 
 
