@@ -7,26 +7,43 @@ second. That is associative, with the empty range as identity, so the ranges of
 different tasks, wherever they happen to cut it, and then reduced in a tree. A short text is one range.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classgauge.llm.arrays import SLICE_BYTES, binary_array, bytes_of, cuts_by_size, list_array, offsets_of, ranges
 from classgauge.llm.blocks import numbered_blocks
-from classgauge.llm.byte_tokens import ByteTokenizer, Encoder, encode_words, word_starts
+from classgauge.llm.byte_tokens import ByteTokenizer, Encoder, word_starts
 from classgauge.llm.words import text_or_empty
 from classgauge.runtime import checkpoint
 
 RANGE_BYTES = 2**16
 FAN_IN = 8
+SIDES = ("a_ids", "a_sizes", "b_ids", "b_sizes")
 
 _BLOCK_BYTES = 16 * 2**20
-_FRAGMENT = "struct<a_ids: array<int>, a_sizes: array<int>, b_ids: array<int>, b_sizes: array<int>, faithful: boolean>"
+_ALIGNED = ", ".join(f"{side} array<int>" for side in SIDES)
+_FRAGMENT = f"struct<{_ALIGNED}, faithful boolean>"
 _RANGE = ("text", "skip", "span")
 
+Step = Callable[[pa.RecordBatch], pa.RecordBatch]
+
+
+class Summary(NamedTuple):
+    """A function from a batch of the four ``SIDES`` to as many rows with the ``columns`` of this schema."""
+
+    of_batch: Step
+    columns: str
+
+
+def _unchanged(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch
+
 
 def empty_fragment() -> Column:
     return F.struct(F.array(), F.lit([0]), F.array(), F.lit([0]), F.lit(True)).cast(_FRAGMENT)
@@ -65,8 +82,8 @@ def _block_fragments(
     data, offsets = bytes_of(block["text"])
     starts = word_starts(data, offsets)
     words, first_words = binary_array(data, starts).dictionary_encode(), np.searchsorted(starts, offsets)
-    tables = [encode_words(encoder, words.dictionary) for encoder in encoders]
-    spelt = np.all([tokenizer.spells(ids, words.dictionary) for tokenizer, ids in zip(tokenizers, tables)], axis=0)
+    encoded = [tokenizer.encode_words(encoder, words.dictionary) for tokenizer, encoder in zip(tokenizers, encoders)]
+    tables, spelt = [table for table, _ in encoded], np.all([own for _, own in encoded], axis=0)
     codes, lengths = words.indices.to_numpy(), [tokenizer.lengths for tokenizer in tokenizers]
 
     for start, end in cuts_by_size(np.diff(offsets) + 1, SLICE_BYTES):
@@ -78,20 +95,30 @@ def _block_fragments(
         ends = [np.cumsum(length[side], dtype=np.int64) for length, side in zip(lengths, ids)]
         first = offsets_of(np.diff(offsets[start : end + 1]) * faithful)[:-1] + rows["skip"].to_numpy() * faithful
         sides = _sides(ids, ends, first, first + rows["span"].to_numpy() * faithful)
-        fragments = pa.StructArray.from_arrays([*sides, faithful], ["a_ids", "a_sizes", "b_ids", "b_sizes", "faithful"])
+        fragments = pa.StructArray.from_arrays([*sides, faithful], [*SIDES, "faithful"])
         yield rows.drop_columns(list(_RANGE)).append_column("fragment", fragments)
 
 
-def _fragments(byte_ranges: DataFrame, tokenizers: Sequence[ByteTokenizer]) -> DataFrame:
+def _fragments(byte_ranges: DataFrame, tokenizers: Sequence[ByteTokenizer], then: Step, schema: str) -> DataFrame:
     """Swap each range for its ``fragment``. A range is ``span`` bytes after the first ``skip`` of whole words."""
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = None
         for _, block in numbered_blocks(batches, _BLOCK_BYTES):
             encoders = encoders or [tokenizer.open() for tokenizer in tokenizers]
-            yield from _block_fragments(block, tokenizers, encoders)
+            yield from map(then, _block_fragments(block, tokenizers, encoders))
+
+    return byte_ranges.mapInArrow(tokenise, schema)
+
 
-    return byte_ranges.mapInArrow(tokenise, f"{byte_ranges.drop(*_RANGE).schema.toDDL()}, fragment {_FRAGMENT}")
+def _groups(whole: pa.StructArray) -> pa.RecordBatch:
+    """The sides of whole texts' fragments. A text ends with a token of each side, so its open suffix is empty."""
+    kept, sides = pc.if_else(whole.field("faithful"), np.arange(len(whole)), None), []
+    for side in "ab":
+        ids, sizes = (whole.field(f"{side}_{part}").take(kept) for part in ("ids", "sizes"))
+        groups, parts = sizes.value_lengths().fill_null(1).to_numpy() - 1, sizes.flatten().to_numpy()
+        sides += [list_array(ids.value_lengths().fill_null(0), ids.flatten()), list_array(groups, parts[parts > 0])]
+    return pa.record_batch(sides, SIDES)
 
 
 def _cut_into_ranges(texts: DataFrame, range_bytes: int) -> DataFrame:
@@ -129,7 +156,12 @@ def _reduced(fragments: DataFrame, most_parts: int, fan_in: int) -> DataFrame:
 
 
 def align(
-    docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer, range_bytes: int = RANGE_BYTES, fan_in: int = FAN_IN
+    docs: DataFrame,
+    a: ByteTokenizer,
+    b: ByteTokenizer,
+    range_bytes: int = RANGE_BYTES,
+    fan_in: int = FAN_IN,
+    summary: Summary = Summary(_unchanged, _ALIGNED),
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``a_ids``, ``a_sizes``, ``b_ids`` and ``b_sizes``.
 
@@ -137,22 +169,25 @@ def align(
     A null or empty text, or one that either side doesn't spell byte for byte, gets four empty arrays. Only texts
     longer than ``range_bytes`` are shuffled; a stretch without any space stays in one task. A ``doc_id`` may be
     null or repeat, since it is only passed on. Other columns are ignored, and no rows give no rows.
+
+    The arrays are several times the size of the text. A ``summary`` takes their place, in the task that makes them.
     """
     if range_bytes < 1 or fan_in < 2:
         raise ValueError("A range must hold at least one byte, and the tree must compose at least two at a time.")
     text, size = text_or_empty(), F.octet_length("text")
     texts = docs.select("doc_id", F.concat(F.when(text != "", " ").otherwise(""), text).cast("binary").alias("text"))
-    short = _fragments(texts.where(size <= range_bytes).withColumns({"skip": F.lit(0), "span": size}), (a, b))
+    schema = f"{texts.select('doc_id').schema.toDDL()}, {summary.columns}"
+
+    def finish(whole: pa.RecordBatch) -> pa.RecordBatch:
+        return summary.of_batch(_groups(whole["fragment"])).add_column(0, "doc_id", whole["doc_id"])
 
+    one_range = texts.where(size <= range_bytes).withColumns({"skip": F.lit(0), "span": size})
+    short = _fragments(one_range, (a, b), finish, schema)
     parts = _cut_into_ranges(texts.where(size > range_bytes), range_bytes)
-    most_parts, total = parts.agg(F.max("parts"), F.sum("span")).fillna(0).first()
-    fragments = short
-    if most_parts:
-        tasks = max(total // _BLOCK_BYTES, min(docs.sparkSession.sparkContext.defaultParallelism, most_parts))
-        long = checkpoint(_fragments(parts.repartition(tasks, "row_no", "part"), (a, b)))
-        fragments = short.union(_reduced(long, most_parts, fan_in))
-
-    # A whole text ends with a token of each side, so its open suffix is empty.
-    whole = F.when(F.col("fragment.faithful"), F.col("fragment")).otherwise(empty_fragment())
-    closed = {name: F.slice(name, 1, F.size(name) - 1) for name in ("a_sizes", "b_sizes")}
-    return fragments.withColumn("fragment", whole).select("doc_id", "fragment.*").withColumns(closed).drop("faithful")
+    most_parts, total = parts.agg(F.max("parts"), F.sum("span")).first()
+    if not most_parts:
+        return short
+    tasks = max(total // _BLOCK_BYTES, min(docs.sparkSession.sparkContext.defaultParallelism, total // range_bytes + 1))
+    fragment_schema = f"{parts.drop(*_RANGE).schema.toDDL()}, fragment {_FRAGMENT}"
+    fragments = checkpoint(_fragments(parts.repartition(tasks, "row_no", "part"), (a, b), _unchanged, fragment_schema))
+    return short.union(_reduced(fragments, most_parts, fan_in).mapInArrow(lambda whole: map(finish, whole), schema))

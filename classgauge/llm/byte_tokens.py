@@ -8,6 +8,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +16,21 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from classgauge.llm.arrays import list_array, offsets_of
+from classgauge.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 from classgauge.llm.pieces import MARKER, load_model, tokenizer_file
 
-_WORDS_AT_ONCE = 512
+_WORDS_AT_ONCE, _WORDS_PER_TEXT = 2048, 64
 # Whether a byte can be the last of some white space, or of the marker that stands for it.
 _MAY_END_BLANK = np.isin(
     np.arange(256), [sign.encode()[-1] for sign in (MARKER, *filter(str.isspace, map(chr, range(0x3001))))]
 )
 
-Encoder = Callable[[pa.Array], pa.ListArray]
+Encoder = Callable[[list[str]], list[list[int]]]
 
 
 @dataclass(frozen=True)
 class ByteTokenizer:
-    """The bytes of every id, and a way for a task to ``open`` an encoder of words that begin with a space."""
+    """The bytes of every id, and a way for a task to ``open`` an encoder of texts that begin with a space."""
 
     token_bytes: pa.Array
     open: Callable[[], Encoder]
@@ -38,10 +39,28 @@ class ByteTokenizer:
     def lengths(self) -> np.ndarray:
         return pc.binary_length(self.token_bytes).to_numpy()
 
-    def spells(self, ids: pa.ListArray, words: pa.Array) -> np.ndarray:
-        """Whether the bytes of each list of ids are those of its word."""
-        parts = pa.ListArray.from_arrays(ids.offsets, self.token_bytes.take(ids.values))
-        return pc.equal(pc.binary_join(parts, b""), words.cast(pa.binary())).to_numpy(zero_copy_only=False)
+    def encode_words(self, encoder: Encoder, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of each word, and whether their bytes are the word's."""
+        tables, spelt = [], np.ones(len(words), bool)
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            own = words[start : start + _WORDS_AT_ONCE]
+            if (ids := self._encode_joined(encoder, own)) is None:
+                ids = pa.array(encoder(own.cast(pa.large_string()).to_pylist()), pa.list_(pa.int32()))
+                joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.token_bytes.take(ids.values)), b"")
+                spelt[start : start + len(own)] = pc.equal(joined, own.cast(pa.binary()))
+            tables.append(ids)
+        return pa.chunked_array(tables, pa.list_(pa.int32())).combine_chunks(), spelt
+
+    def _encode_joined(self, encoder: Encoder, words: pa.Array) -> pa.ListArray | None:
+        """Encode runs of words as one text, which is faster, and part them by their bytes; None if those changed."""
+        data, offsets = bytes_of(words)
+        opens = _MAY_END_BLANK[data[offsets[:-1] - 1]] | (np.arange(len(words)) % _WORDS_PER_TEXT == 0)
+        texts = binary_array(data, offsets[:-1][opens]).cast(pa.large_string()).to_pylist()
+        ids = np.fromiter(chain.from_iterable(encoder(texts)), np.int32)
+        spelling, token_offsets = bytes_of(self.token_bytes.take(ids))
+        if not np.array_equal(spelling, data):
+            return None
+        return list_array(np.diff(np.searchsorted(token_offsets, offsets)), ids)
 
 
 def word_starts(data: np.ndarray, text_starts: Sequence[int]) -> np.ndarray:
@@ -52,26 +71,13 @@ def word_starts(data: np.ndarray, text_starts: Sequence[int]) -> np.ndarray:
     return np.flatnonzero(opens[:-1])
 
 
-def encode_words(encoder: Encoder, words: pa.Array) -> pa.ListArray:
-    """The ids of each word, from calls small enough to keep few Python objects alive."""
-    starts = range(0, len(words), _WORDS_AT_ONCE)
-    parts = [encoder(words[start : start + _WORDS_AT_ONCE].cast(pa.large_string())) for start in starts]
-    return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
-
-
-def _byte_level_encoder(description: str, lengths: np.ndarray) -> Encoder:
+def _byte_level_encoder(description: str) -> Encoder:
     tokenizer = Tokenizer.from_str(description)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(words: pa.Array) -> pa.ListArray:
-        (encoded,) = tokenizer.encode_batch_fast([words.to_pylist()], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, np.int32)
-        borders = np.searchsorted(offsets_of(lengths[ids]), offsets_of(pc.binary_length(words)))
-        return list_array(np.diff(borders), ids)
-
-    return encode
+    # A batch of one text stays on one core, and skips the offsets that a plain call computes.
+    return lambda texts: [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
 
 
 def byte_level_tokenizer(name: str, folder: str | None = None) -> ByteTokenizer:
@@ -87,20 +93,14 @@ def byte_level_tokenizer(name: str, folder: str | None = None) -> ByteTokenizer:
     byte_of = dict(enumerate((byte for byte in range(256) if byte not in visible), 0x100))
     ids = parts["model"]["vocab"]
     token_bytes = pa.array([entry.translate(byte_of).encode("latin-1") for entry in sorted(ids, key=ids.get)])
-    lengths = pc.binary_length(token_bytes).to_numpy()
-    return ByteTokenizer(token_bytes, partial(_byte_level_encoder, description, lengths))
+    return ByteTokenizer(token_bytes, partial(_byte_level_encoder, description))
 
 
 def _piece_encoder(model: bytes) -> Encoder:
     processor = SentencePieceProcessor(model_proto=model)
     lone_marker = [processor.piece_to_id(MARKER)]
-
-    def encode(words: pa.Array) -> pa.ListArray:
-        # The processor puts the first space back, except before an empty text.
-        encoded = processor.encode(pc.utf8_slice_codeunits(words, 1).to_pylist(), num_threads=1)
-        return pa.array([ids or lone_marker for ids in encoded], pa.list_(pa.int32()))
-
-    return encode
+    # The processor puts the first space back, except before an empty text.
+    return lambda texts: [ids or lone_marker for ids in processor.encode([text[1:] for text in texts], num_threads=1)]
 
 
 def piece_tokenizer(name: str, folder: str | None = None) -> ByteTokenizer:

@@ -29,12 +29,16 @@ from classgauge.llm.ngram_model import fit_ngram_model
 from classgauge.llm.spans import Rule, let, listed, of_kinds
 from classgauge.llm.tables import StoredRows, read_table
 from classgauge.llm.words import text_or_empty
+from classgauge.runtime import session_settings
 from classgauge.sources.store import ScratchFolder
 
 SOURCE_WEIGHTS = mixing.repeating_weights(5, 2, 1)
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
 
+# A text's links take more room than the text, and tasks hold several arrays of that size.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes, at two passes at most.
@@ -159,17 +163,11 @@ def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
-    tokenizers = byte_level_tokenizer(BYTE_LEVEL_MODEL), piece_tokenizer(PIECE_MODEL)
-    aligned = alignment.align(read_table(spark, folder, "documents"), *tokenizers)
-    lengths = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    linked = StoredRows(
-        aligned.select(
-            "doc_id",
-            *(F.size(column).cast("bigint").alias(name) for name, column in lengths.items()),
-            token_links.links().alias("links"),
-            token_links.groups_digest().alias("groups_sha256"),
-        )
-    )
-    supported = linked.rows.withColumn("support", token_links.link_support(token_links.link_counts(linked.rows)))
-    n_links = F.size("links").cast("bigint").alias("n_links")
-    return linked.replaced_by(supported.select("doc_id", *lengths, n_links, "support.*", "groups_sha256")).rows
+    a, b = byte_level_tokenizer(BYTE_LEVEL_MODEL), piece_tokenizer(PIECE_MODEL)
+    summary = token_links.link_summary(max(len(a.token_bytes), len(b.token_bytes)))
+    with session_settings(spark, _SMALL_BATCHES):
+        linked = StoredRows(alignment.align(read_table(spark, folder, "documents"), a, b, summary=summary))
+        support = token_links.link_support(token_links.link_counts(linked.rows))
+        supported = linked.rows.withColumns({"support": support, "n_links": F.size("links").cast("bigint")})
+        report = supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "support.*", "groups_sha256")
+        return linked.replaced_by(report).rows

@@ -6,6 +6,8 @@ the two end with those of the other, so the vocabularies alone bound the number
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,60 +15,43 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from classgauge.llm.alignment import SIDES, Summary
 from classgauge.llm.arrays import bytes_of, cuts_by_size, list_array, offsets_of
 from classgauge.runtime import TooLargeError
 
 MAX_DISTINCT_LINKS = 2**23
 
-_SIDES = ("a_ids", "a_sizes", "b_ids", "b_sizes")
-_ITEMS_AT_ONCE = 2**17
+_LINKS_AT_ONCE = 2**17
 
 
-def _in_slices(*lists: pa.ListArray) -> Iterator[list[pa.ListArray]]:
-    for start, end in cuts_by_size(lists[0].value_lengths().to_numpy() + 1, _ITEMS_AT_ONCE):
-        yield [own[start:end] for own in lists]
+def _summarise(spellings: pa.Array, aligned: pa.RecordBatch) -> pa.RecordBatch:
+    a_ids, a_sizes, b_ids, b_sizes = (aligned[side].flatten().to_numpy() for side in SIDES)
+    n_a, n_groups, n_b, _ = (aligned[side].value_lengths().cast(pa.int64()) for side in SIDES)
+    a_ends, b_ends = offsets_of(a_sizes), offsets_of(b_sizes)
+    links = list_array(n_groups, a_ids[a_ends[1:] - 1].astype(np.int64) << 32 | b_ids[b_ends[1:] - 1])
 
+    # All tokens in the order in which they are written, each as the place of its id and sign in ``spellings``.
+    middles, ends = a_ends[1:] + b_ends[:-1], a_ends + b_ends
+    tokens, turns = np.empty(ends[-1], np.int32), np.zeros(ends[-1], bool)
+    turns[middles] = turns[ends[1:-1]] = True
+    is_b = np.logical_xor.accumulate(turns)
+    tokens[np.flatnonzero(~is_b)], tokens[np.flatnonzero(is_b)] = 3 * a_ids, 3 * b_ids
+    tokens[middles - 1] += 1
+    tokens[ends[1:] - 1] += 2
+    written, offsets = bytes_of(spellings.take(tokens))
+    borders = pairwise(offsets[ends[offsets_of(n_groups)]].tolist())
+    digests = [hashlib.sha256(written[start : end - 1]).hexdigest() if end > start else "" for start, end in borders]
+    return pa.record_batch({"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "links": links, "groups_sha256": digests})
 
-def links() -> Column:
-    """The links of each aligned text, in order."""
 
-    def of_slice(sides: list[pa.ListArray]) -> pa.ListArray:
-        a_ids, a_sizes, b_ids, b_sizes = (side.flatten().to_numpy() for side in sides)
-        last_a, last_b = a_ids[np.cumsum(a_sizes) - 1], b_ids[np.cumsum(b_sizes) - 1]
-        return list_array(sides[1].value_lengths(), last_a.astype(np.int64) << 32 | last_b)
+def link_summary(vocabulary_size: int) -> Summary:
+    """For ids below that size: each text's numbers of tokens and groups, its ``links``, and its groups' digest.
 
-    @F.arrow_udf("array<bigint>")
-    def group_ends(a_ids: pa.Array, a_sizes: pa.Array, b_ids: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        return pa.concat_arrays([of_slice(sides) for sides in _in_slices(a_ids, a_sizes, b_ids, b_sizes)])
-
-    return group_ends(*_SIDES)
-
-
-def groups_digest() -> Column:
-    """The SHA-256 of each aligned text's groups, written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-
-    def of_slice(sides: list[pa.ListArray], spellings: pa.Array) -> Iterator[str]:
-        a_ids, a_sizes, b_ids, b_sizes = (side.flatten().to_numpy() for side in sides)
-        a_ends, b_ends = offsets_of(a_sizes), offsets_of(b_sizes)
-        tokens = np.empty(len(a_ids) + len(b_ids), np.int32)
-        is_b = np.repeat(np.tile([False, True], len(a_sizes)), np.column_stack([a_sizes, b_sizes]).ravel())
-        tokens[np.flatnonzero(~is_b)], tokens[np.flatnonzero(is_b)] = 3 * a_ids, 3 * b_ids
-        tokens[a_ends[1:] + b_ends[:-1] - 1] += 1
-        tokens[a_ends[1:] + b_ends[1:] - 1] += 2
-        written, offsets = bytes_of(spellings.take(tokens))
-        borders = offsets[(a_ends + b_ends)[offsets_of(sides[1].value_lengths())]]
-        for start, end in zip(borders, borders[1:]):
-            yield hashlib.sha256(written[start : end - 1]).hexdigest() if end > start else ""
-
-    @F.arrow_udf("string")
-    def digest(a_ids: pa.Array, a_sizes: pa.Array, b_ids: pa.Array, b_sizes: pa.Array) -> pa.Array:
-        places = np.arange(3 * (1 + max(pc.max(ids.flatten()).as_py() or 0 for ids in (a_ids, b_ids))))
-        numbers, signs = pa.array(places // 3).cast(pa.string()), pa.array([",", "|", ";"]).take(places % 3)
-        spellings = pc.binary_join_element_wise(numbers, signs, "").cast(pa.large_binary())
-        slices = _in_slices(a_ids, a_sizes, b_ids, b_sizes)
-        return pa.array([own for sides in slices for own in of_slice(sides, spellings)], pa.string())
-
-    return digest(*_SIDES)
+    The digest is the SHA-256 of the groups written as ``a1,a2|b1;a3|b2,b3``, and is empty without tokens.
+    """
+    spellings = pa.array([f"{number}{sign}" for number in range(vocabulary_size) for sign in ",|;"], pa.large_binary())
+    columns = "n_a bigint, n_b bigint, n_groups bigint, links array<bigint>, groups_sha256 string"
+    return Summary(partial(_summarise, spellings), columns)
 
 
 def link_counts(linked: DataFrame) -> DataFrame:
@@ -87,15 +72,20 @@ def link_support(counts: DataFrame) -> Column:
     ``counts`` comes from ``link_counts``; links that it lacks count 0.
     """
     link = F.shiftleft("a_id", 32).bitwiseOR(F.col("b_id")).alias("link")
-    known = counts.select(link, "count", F.col("is_best").cast("bigint")).limit(MAX_DISTINCT_LINKS + 1).toArrow()
+    known = counts.select(link, "count", F.col("is_best").cast("bigint")).limit(MAX_DISTINCT_LINKS + 1)
+    known = known.toArrow().combine_chunks()
     if len(known) > MAX_DISTINCT_LINKS:
         raise TooLargeError(f"The two vocabularies have more than {MAX_DISTINCT_LINKS:,} different links.")
 
-    @F.arrow_udf("n_best bigint, count_sum bigint")
-    def support(lists: pa.Array) -> pa.Array:
+    def of_slice(lists: pa.ListArray) -> pa.Array:
         places, borders = pc.index_in(lists.flatten(), known["link"]), offsets_of(lists.value_lengths())
         amounts = (known[name].take(places).fill_null(0).to_numpy() for name in ("is_best", "count"))
         sums = [np.diff(offsets_of(own)[borders]) for own in amounts]
         return pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
 
+    @F.arrow_udf("n_best bigint, count_sum bigint")
+    def support(lists: pa.Array) -> pa.Array:
+        cuts = cuts_by_size(lists.value_lengths().to_numpy(), max(_LINKS_AT_ONCE, len(known)))
+        return pa.concat_arrays([of_slice(lists[start:end]) for start, end in cuts])
+
     return support("links")
