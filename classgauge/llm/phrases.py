@@ -6,8 +6,8 @@ A phrase of count ``a`` among ``n`` words, cut into parts of counts ``l`` and ``
 best bound first, until no open one could reach or tie its language's last wanted score.
 
 The texts are read once. Hashed counts, which are never too low, show which words and pairs of words can be
-frequent at all, and only distinct windows of such pairs are kept. All counts of the result are then taken
-from the windows' own words.
+frequent at all, and each block keeps only its distinct windows of such pairs. Those are never shuffled, and all
+counts of the result are taken from their own words.
 """
 
 from functools import partial
@@ -30,6 +30,8 @@ from classgauge.runtime import session_settings
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 # Each step of the search admits bounds this many times lower than the step before.
 _WIDENING = 32
+# The 64-bit words of the Bloom filter that tells which prefixes a step grows.
+_FILTER_WORDS = 2**17
 _WINDOWS = "lang string, before string, words string, room int, weight bigint"
 _KEY = ["lang", "phrase"]
 
@@ -75,12 +77,11 @@ def _block_windows(docs, counts, _hashes, rows, code, pairs, vocabulary, min_cou
 def _windows(docs: DataFrame, min_count: int, longest: int, block_bytes: int) -> DataFrame:
     """Each word occurrence as ``room`` ``words`` that hold any frequent phrase it begins, and the word ``before``.
 
-    Equal windows are one row with a ``weight``. A rare word's window is empty.
+    A block's equal windows are one row with a ``weight``. A rare word's window is empty.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang"), text_or_empty())
     finish = partial(_block_windows, min_count=min_count, longest=longest)
-    per_block = with_corpus_counts(texts.toDF("lang", "text"), _words_and_pairs, finish, _WINDOWS, block_bytes)
-    return per_block.groupBy("lang", "before", "words", "room").agg(F.sum("weight").alias("weight"))
+    return with_corpus_counts(texts.toDF("lang", "text"), _words_and_pairs, finish, _WINDOWS, block_bytes)
 
 
 def exact_score(a: Column, n: Column, left: Column, right: Column) -> Column:
@@ -122,11 +123,19 @@ def _with_suffixes(chosen: DataFrame, phrases: DataFrame) -> DataFrame:
     return phrases.where("open").join(suffixes, _KEY, "left_semi").select(*_KEY, "n", "heads")
 
 
+def _possibly_among(rows: DataFrame, phrases: DataFrame) -> DataFrame:
+    """At least the rows whose phrase is one of ``phrases``, found without a shuffle by a filter of fixed size."""
+    word = F.pmod(F.xxhash64(*_KEY), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash(lang, phrase), {6 * n}))" for n in range(3)))
+    marks = F.broadcast(phrases.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("marked")))
+    return rows.join(marks, (word == F.col("word")) & (F.col("marked").bitwiseAND(bits) == bits), "left_semi")
+
+
 def _extensions(parents: DataFrame, windows: DataFrame, min_count: int) -> DataFrame:
     """The frequent phrases that add a word to a parent. One is ``enclosed`` if it always has the same neighbour."""
     size = F.col("size")
     places = windows.where("room > 1").withColumn("size", F.explode(F.sequence(F.lit(2), "room")))
-    places = places.withColumn("phrase", _some_words("words", size - 1)).join(parents, _KEY, "left_semi")
+    places = _possibly_among(places.withColumn("phrase", _some_words("words", size - 1)), parents)
 
     def never_varies(neighbour: Column) -> Column:
         mark = F.when(neighbour.isNull(), 0).otherwise(F.xxhash64(neighbour).bitwiseOR(1))
