@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from classgauge.llm.arrays import binary_array, bytes_of, list_array, offsets_of
+from classgauge.llm.arrays import binary_array, bytes_of, list_array
 from classgauge.llm.pieces import MARKER, load_model, tokenizer_file
 
 _WORDS_AT_ONCE, _WORDS_PER_TEXT = 2048, 64
