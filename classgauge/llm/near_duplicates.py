@@ -2,16 +2,17 @@
 
 Two sets can reach a similarity only if, under *any* order of all tokens, their first few tokens overlap.
 Following Rong et al., "Efficient and scalable processing of string similarity join" (2013), candidates
-are found under one order, rarest first, and must pass the same test under further orders before
-their sets are compared. Shingles are 64-bit hashes.
+are found under one order, rarest first, and must share enough prefix tokens under every further order
+before their whole sets are fetched and compared. The further orders also begin with rare tokens: they keep
+the bands of frequency in place and rearrange the tokens inside each band. Shingles are 64-bit hashes.
 
 No group is expanded into all its pairs. Equal sets become one node. Each node is first tried against
 the most typical holders of its prefix tokens, which links a group of near copies with a comparison
 or two per member. Only candidates that this leaves in different components are then compared, in tiles.
 """
 
-from collections.abc import Callable
-from functools import cache, partial
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classgauge.llm.arrays import hash_strings, list_array, offsets_of, run_starts, scramble
+from classgauge.llm.arrays import dense_codes, hash_strings, list_array, offsets_of, ranges, run_starts, scramble
 from classgauge.llm.blocks import BLOCK_BYTES, with_corpus_counts
 from classgauge.llm.components import component_roots
 from classgauge.llm.tables import StoredRows, document_key, scratch_tables, stored
 from classgauge.llm.words import split_words, text_or_empty
 from classgauge.runtime import salt_count
 
-FURTHER_ORDERS = 2
+Order = Callable[[Column], Column]
 
+# How each further order rearranges a band: most frequent first, and by hash alone.
+FURTHER_ORDERS: tuple[Order, ...] = (F.reverse, F.sort_array)
+
+# The counts within a band differ by less than this power of two.
+_BAND_BITS = 3
 _TILE_NODES = 128
 
 
@@ -54,6 +60,16 @@ def _least_overlap(size, percent: int):
     return -(-size * percent // 100)
 
 
+def _band_starts(counts: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Where each band of frequency begins in each set, from the sets' ascending ``counts`` laid end to end."""
+    offsets = offsets_of(sizes)
+    begins = run_starts((np.frexp(counts.astype(np.float32))[1] - 1) // _BAND_BITS)
+    begins[offsets[:-1][sizes > 0]] = True
+    starts = np.flatnonzero(begins)
+    rows = offsets.searchsorted(starts, "right") - 1
+    return list_array(np.bincount(rows, minlength=len(sizes)), starts - offsets[rows])
+
+
 def _ordered_sets(docs: pa.RecordBatch, counts, hashes, rows, percent: int) -> pa.Table:
     """Each set's size and, unless too few of them recur for any link, its recurring tokens from the rarest on.
 
@@ -72,15 +88,20 @@ def _ordered_sets(docs: pa.RecordBatch, counts, hashes, rows, percent: int) -> p
             "digest": pa.array(digests, pa.binary(), mask=~linkable),
             "typicality": np.bincount(rows, np.log(counts), len(docs)) / np.maximum(sizes, 1),
             "tokens": list_array(recurring * linkable, hashes[kept][order].view(np.int64)),
+            "band_starts": _band_starts(counts[kept][order], recurring * linkable),
         }
     )
 
 
+def _prefix(ordered: Column, percent: int) -> Column:
+    """The first of a node's tokens: so many that the others alone are too few for a link."""
+    return F.slice(ordered, 1, (F.size("tokens") - F.ceil(F.col("size") * percent / 100) + 1).cast("int"))
+
+
 def _prefix_entries(nodes: DataFrame, percent: int) -> DataFrame:
     """Each node's prefix tokens under the first order, with the number of tokens from there on as ``rest``."""
-    count = F.size("tokens")
-    prefix = F.slice("tokens", 1, (count - F.ceil(F.col("size") * percent / 100) + 1).cast("int"))
-    entries = nodes.select("node", "size", count.alias("count"), prefix.alias("prefix"))
+    prefix = _prefix(F.col("tokens"), percent)
+    entries = nodes.select("node", "size", F.size("tokens").alias("count"), prefix.alias("prefix"))
     entries = entries.select("node", "size", "count", F.posexplode("prefix").alias("place", "token"))
     return entries.select("token", "node", "size", (F.col("count") - F.col("place")).alias("rest"))
 
@@ -123,40 +144,82 @@ def _remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.xxhash64("token", _tile("node"), _tile("other")).alias("cell"), "node", "other")
 
 
-def _overlap(one: np.ndarray, other: np.ndarray) -> int:
-    """How many values two sorted, non-empty arrays share."""
-    return np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
+def _overlaps(lists: pa.ChunkedArray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For pairs of places in non-empty ``lists``, how many values of the other list are in the one.
 
+    Each list is marked once and tried against all its partners together, so memory follows the lists, not the pairs.
+    """
+    codes, sizes = dense_codes(pc.list_flatten(lists).to_numpy()), pc.list_value_length(lists).to_numpy()
+    offsets, marked = offsets_of(sizes), np.full(len(codes), -1, np.int32)
+    common, by_one = np.zeros(len(ones), np.int64), ones.argsort()
+    starts = np.flatnonzero(run_starts(ones[by_one]))
+    for one, pairs in zip(ones[by_one[starts]], np.split(by_one, starts[1:])):
+        partners = others[pairs]
+        marked[codes[offsets[one] : offsets[one + 1]]] = one
+        found = marked[codes[ranges(offsets[partners], sizes[partners])]] == one
+        common[pairs] = np.add.reduceat(found, offsets_of(sizes[partners])[:-1], dtype=np.int64)
+    return common
+
+
+def _sharing(pairs: DataFrame, lists: DataFrame, needed: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """The stored ``pairs`` whose nodes share, in every array of ``lists``, as many values as their two sizes need.
+
+    ``lists`` has ``node``, ``size`` and the arrays. A node's row travels once to each ``cell`` of pairs that names it.
+    """
+
+    def sift(candidates: pa.Table, own: pa.Table) -> pa.Table:
+        ones, others = (pc.index_in(candidates[end], own["node"]).to_numpy() for end in ("other", "node"))
+        sizes, kept = own["size"].to_numpy(), np.arange(len(candidates))
+        least = needed(sizes[ones], sizes[others])
+        for arrays in own.drop_columns(["node", "home", "size"]).columns:
+            kept = kept[_overlaps(arrays, ones[kept], others[kept]) >= least[kept]]
+        return candidates.select(["cell", "node", "other"]).take(kept)
+
+    members = pairs.select("cell", F.explode(F.array("node", "other")).alias("node")).distinct()
+    by_cell = members.join(lists, "node").withColumnRenamed("cell", "home").groupBy("home")
+    return pairs.groupBy("cell").cogroup(by_cell).applyInArrow(sift, "cell bigint, node bigint, other bigint")
 
-def _link_test(sets: pa.Table, percent: int) -> Callable[[int, int], bool]:
-    """Tell whether two of these nodes share prefix tokens under every further order, and then whether they link."""
-    sizes = dict(zip(sets["node"].to_pylist(), sets["size"].to_pylist()))
-    tokens = {node: np.sort(own.values.to_numpy().view(np.uint64)) for node, own in zip(sizes, sets["tokens"])}
 
-    @cache
-    def prefix(node: int, order: int) -> np.ndarray:
-        ordered = np.sort(scramble(tokens[node] + np.uint64(order)))
-        return ordered[: len(ordered) - _least_overlap(sizes[node], percent) + 1].copy()
+def _needed_in_sets(size: np.ndarray, other_size: np.ndarray, percent: int) -> np.ndarray:
+    """How many tokens two sets of these sizes must share to link."""
+    return -(-(size + other_size) * percent // (100 + percent))
 
-    def links(node: int, other: int) -> bool:
-        if not all(_overlap(prefix(node, order), prefix(other, order)) for order in range(FURTHER_ORDERS)):
-            return False
-        common = _overlap(tokens[node], tokens[other])
-        return 100 * common >= percent * (sizes[node] + sizes[other] - common)
 
-    return links
+def _needed_in_prefixes(size: np.ndarray, other_size: np.ndarray, percent: int) -> np.ndarray:
+    """How many of those must lie in both prefixes, under any order. The others follow the prefix that ends first."""
+    after_prefix = _least_overlap(np.maximum(size, other_size), percent) - 1
+    return np.maximum(_needed_in_sets(size, other_size, percent) - after_prefix, 1)
+
+
+def _under_further_orders(
+    pairs: DataFrame, nodes: DataFrame, percent: int, orders: Sequence[Order] = FURTHER_ORDERS
+) -> DataFrame:
+    """The stored ``pairs`` whose prefixes share enough tokens under each of ``orders``.
+
+    Only prefixes are shuffled, at 32 bits a token. Tokens that collide there can keep a pair, but never reject one.
+    """
+
+    def band(start: Column, place: Column) -> Column:
+        return F.slice("tokens", start + 1, F.coalesce(F.get("band_starts", place + 1), F.size("tokens")) - start)
+
+    def prefix_under(order: Order) -> Column:
+        ordered = F.flatten(F.transform("band_starts", lambda start, place: order(band(start, place))))
+        return F.transform(_prefix(ordered, percent), lambda token: F.shiftright(token, 32).cast("int"))
+
+    prefixes = (prefix_under(order).alias(f"prefix_{number}") for number, order in enumerate(orders))
+    return _sharing(pairs, nodes.select("node", "size", *prefixes), partial(_needed_in_prefixes, percent=percent))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The stored ``pairs`` that link. A set travels once to each ``cell`` of pairs that names it."""
+    """The stored ``pairs`` that link, by their whole sets."""
+    sets = nodes.select("node", "size", "tokens")
+    return _sharing(pairs, sets, partial(_needed_in_sets, percent=percent)).drop("cell")
 
-    def verify(candidates: pa.Table, sets: pa.Table) -> pa.Table:
-        linked = map(_link_test(sets, percent), candidates["node"].to_pylist(), candidates["other"].to_pylist())
-        return candidates.select(["node", "other"]).filter(np.fromiter(linked, bool))
 
-    members = pairs.select("cell", F.explode(F.array("node", "other")).alias("node")).distinct()
-    sets = members.join(nodes.select("node", "size", "tokens"), "node").withColumnRenamed("cell", "home")
-    return pairs.groupBy("cell").cogroup(sets.groupBy("home")).applyInArrow(verify, "node bigint, other bigint")
+def _links_among(candidates: StoredRows, nodes: DataFrame, percent: int) -> StoredRows:
+    """Replace candidate pairs by those that pass the further orders, and these by the ones that link."""
+    passed = candidates.replaced_by(_under_further_orders(candidates.rows, nodes, percent))
+    return passed.replaced_by(_verified(passed.rows, nodes, percent))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, column: str, name: str) -> DataFrame:
@@ -181,19 +244,25 @@ def _node_roots(nodes: DataFrame, percent: int) -> DataFrame:
     """The ``digest`` of every node with the ``root`` of its component."""
     entries = _candidate_entries(nodes, percent)
     with scratch_tables() as store:
-        first_roots = component_roots(_verified(_in_even_cells(store(_leader_pairs(entries.rows))), nodes, percent))
+        passed = store(_under_further_orders(_in_even_cells(store(_leader_pairs(entries.rows))), nodes, percent))
+        first_roots = component_roots(_verified(passed, nodes, percent))
 
     placed = _with_root(_with_root(entries.rows, first_roots, "node", "root"), first_roots, "leader", "leader_root")
-    links = _verified(entries.replaced_by(_remaining_pairs(placed, percent)).rows, nodes, percent)
-    links = _with_root(_with_root(links, first_roots, "node", "node"), first_roots, "other", "other")
+    links = _links_among(entries.replaced_by(_remaining_pairs(placed, percent)), nodes, percent)
+    bridges = _with_root(_with_root(links.rows, first_roots, "node", "node"), first_roots, "other", "other")
+    last_roots = component_roots(bridges)
+    links.discard()
     named = _with_root(nodes.select("node", "digest"), first_roots, "node", "root")
-    return _with_root(named, component_roots(links), "root", "root").select("digest", "root")
+    return _with_root(named, last_roots, "root", "root").select("digest", "root")
 
 
 def _members_and_nodes(docs: DataFrame, width: int, percent: int, block_bytes: int) -> tuple[DataFrame, StoredRows]:
     """Each document with its set's ``digest``, null if it can't link, and the distinct sets, most typical first."""
     texts = docs.select(document_key(), text_or_empty().alias("text"))
-    schema = f"document {texts.dtypes[0][1]}, size bigint, digest binary, typicality double, tokens array<bigint>"
+    schema = (
+        f"document {texts.dtypes[0][1]}, size bigint, digest binary, typicality double, "
+        "tokens array<bigint>, band_starts array<int>"
+    )
     extract, finish = partial(_shingles, width=width), partial(_ordered_sets, percent=percent)
     sets = StoredRows(with_corpus_counts(texts, extract, finish, schema, block_bytes))
 
@@ -213,7 +282,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> tuple[D
     members, nodes = _members_and_nodes(docs, width, percent, BLOCK_BYTES)
     entries = _candidate_entries(nodes.rows, percent)
     apart = entries.rows.withColumns({"root": F.col("node"), "leader_root": F.col("leader")})
-    links = _verified(entries.replaced_by(_remaining_pairs(apart, percent)).rows, nodes.rows, percent)
+    links = _links_among(entries.replaced_by(_remaining_pairs(apart, percent)), nodes.rows, percent).rows
     lowest = stored(members.groupBy("digest").agg(F.min("document").alias("representative")))
     for end in ("node", "other"):
         keys = nodes.rows.join(lowest, "digest").select("node", "representative").toDF(end, f"{end}_key")

@@ -2,6 +2,8 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from classgauge.llm import near_duplicates, queries
@@ -62,6 +64,51 @@ def test_the_whole_join_links_the_representatives_of_different_sets(spark):
     assert_rows(memberships, list(enumerate(map(sets.index, sets))))
 
 
+def _filled_forms(count: int) -> list[str]:
+    """Made-up texts of one template whose ten blanks take a few values each, so that many pairs nearly link."""
+    draw = random.Random(0)
+    return [
+        " ".join(f"v{draw.randrange(12)}" if place % 12 == 6 else f"w{place}" for place in range(120))
+        for _ in range(count)
+    ]
+
+
+def test_every_further_order_rejects_near_misses_and_no_link(spark, monkeypatch):
+    left, sift, orders = [], near_duplicates._under_further_orders, near_duplicates.FURTHER_ORDERS
+
+    def counting(pairs, nodes, percent):
+        left.extend(sift(pairs, nodes, percent, orders[:used]).count() for used in range(len(orders) + 1))
+        return sift(pairs, nodes, percent)
+
+    monkeypatch.setattr(near_duplicates, "_under_further_orders", counting)
+    texts = _filled_forms(400)
+    texts += [text.replace(" w60 ", " changed ") for text in texts[:20]]
+    sets = [shingle_set(text) for text in texts]
+    expected = [
+        (one, other)
+        for one, other in combinations(range(len(sets)), 2)
+        if 100 * len(sets[one] & sets[other]) >= 75 * len(sets[one] | sets[other])
+    ]
+    links, _ = near_duplicates.similar_pairs(frame(spark, numbered(texts)))
+    assert_rows(links.selectExpr("document.doc_id", "other.doc_id AS other"), expected)
+    assert left[0] > 10 * left[1] > 10 * left[2] >= 10 * len(expected) > 0
+
+
+def test_overlaps_equal_those_of_python_sets():
+    draw = random.Random(0)
+    lists = [draw.sample(range(-20, 20), draw.randint(1, 30)) for _ in range(12)]
+    ones, others = np.array([draw.sample(range(12), 2) for _ in range(80)]).T
+    chunks = pa.chunked_array([lists[:5], lists[5:]])
+    expected = [len(set(lists[one]) & set(lists[other])) for one, other in zip(ones, others)]
+    assert near_duplicates._overlaps(chunks, ones, others).tolist() == expected
+    assert near_duplicates._overlaps(chunks, ones[:0], others[:0]).tolist() == []
+
+
+def test_bands_begin_anew_in_every_set():
+    counts, sizes = np.array([2, 7, 8, 63, 64, 64, 70, 3]), np.array([0, 5, 0, 2, 1, 0])
+    assert near_duplicates._band_starts(counts, sizes).to_pylist() == [[], [0, 2, 4], [], [0], [0], []]
+
+
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 300)), (7, 7), (900, 900)]
