@@ -73,27 +73,40 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     """The highest entropy, in bits a character, of any ``window`` characters of a string at least that long.
 
     Entropy is ``log2(window) - sum(c * log2(c)) / window`` over the character counts ``c``. A step of the
-    window lowers one count and raises one, and corrects the sum for those two alone.
+    window lowers one count and raises one, and corrects the sum for those two alone. The counts are packed
+    into a few 64-bit words, and a character is known by the number of the bit at which its count begins.
     """
+    bits = window.bit_length()
+    per_word = 63 // bits
+    first_bits = F.lit([place // per_word * 64 + place % per_word * bits for place in range(len(alphabet))])
     terms = [count * math.log2(count) if count else 0.0 for count in range(window + 1)]
     rises = F.lit([after - before for before, after in zip(terms, terms[1:])])
 
     def state(counts: Column, total: Column, lowest: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), lowest.alias("lowest"))
 
+    def count_of(symbol: Column, counts: Column) -> Column:
+        word = F.get(counts, F.shiftright(symbol, 6))
+        return (F.call_function("shiftright", word, symbol % 64) % 2**bits).cast("int")
+
+    def one_of(symbol: Column, word: Column) -> Column:
+        one = F.call_function("shiftleft", F.lit(1).cast("bigint"), symbol % 64)
+        return F.when(F.shiftright(symbol, 6) == word, one).otherwise(0)
+
     def lowest_total(symbols: Column) -> Column:
         def slide(before: Column, at: Column) -> Column:
-            counts, entering = before["counts"], symbols[at]
-            leaving = F.coalesce(F.get(symbols, at - window), F.lit(-1))
-            fall = F.coalesce(F.get(rises, F.get(counts, leaving) - 1), F.lit(0.0))
-            total = before["total"] + F.when(entering == leaving, 0.0).otherwise(rises[counts[entering]] - fall)
-            moved = F.transform(counts, lambda n, s: n + (s == entering).cast("int") - (s == leaving).cast("int"))
+            counts, entering, leaving = before["counts"], symbols[at], F.get(symbols, at - window)
+            fall = F.coalesce(F.get(rises, count_of(leaving, counts) - 1), F.lit(0.0))
+            change = F.when(entering == leaving, 0.0).otherwise(rises[count_of(entering, counts)] - fall)
+            total = before["total"] + change
+            moved = F.transform(counts, lambda packed, word: packed - one_of(leaving, word) + one_of(entering, word))
             return state(moved, total, F.when(at >= window - 1, F.least(before["lowest"], total)))
 
-        empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double"))
+        zeros = F.array_repeat(F.lit(0).cast("bigint"), math.ceil(len(alphabet) / per_word))
+        empty = state(zeros, F.lit(0.0), F.lit(None).cast("double"))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide)["lowest"]
 
-    symbols = F.transform(F.split(candidate, ""), lambda character: F.position(character, F.lit(alphabet)) - 1)
+    symbols = F.transform(F.split(candidate, ""), lambda letter: first_bits[F.position(letter, F.lit(alphabet)) - 1])
     return math.log2(window) - let(symbols, lowest_total) / window
 
 
