@@ -166,14 +166,20 @@ class Workspace:
     def path(self) -> str:
         return self.root.path
 
-    def reserved_for(self, job: str) -> "Workspace":
-        """Tie the folder to a job that resumes from it, so that no job takes another's progress for its own."""
+    def reserved_for(self, job: str, **settings: str | int) -> "Workspace":
+        """Tie the folder to a job that resumes from it, so that no job takes another's progress for its own.
+
+        ``settings`` are those that the stored progress depends on. To go on with other values is refused.
+        """
         owners = self.journal("owner")
         number, owner = owners.latest()
         if not number:
-            owners.add(1, {"job": job})
+            owners.add(1, {"job": job, **settings})
         elif owner["job"] != job:
             raise ValueError(f"{self.path} holds the progress of {owner['job']}; {job} needs a folder of its own.")
+        elif changed := [name for name, value in settings.items() if owner.get(name) != value]:
+            changes = " and ".join(f"{name} {owner.get(name)!r}, not {settings[name]!r}" for name in changed)
+            raise ValueError(f"{job} was begun in {self.path} with {changes}. Restore that, or use a new folder.")
         return self
 
     def within(self, name: str) -> "Workspace":

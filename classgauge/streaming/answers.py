@@ -83,16 +83,24 @@ def stream_model_disagreement(
     *,
     first: str = FIRST_MODEL,
     second: str = SECOND_MODEL,
+    splits: int = 2,
 ) -> DataFrame:
     """Append to ``disagreements`` each pair of the two models' differing answers on an image within an hour.
 
     The streams join on the image and a two-hour period, so an image that is scored again and
-    again is compared only with its neighbours in time.
+    again is compared only with its neighbours in time. Against a burst of calls on one image, each model's answers
+    are also dealt into ``splits`` parts, and every two parts meet under a key of their own. That shares a burst
+    among up to ``splits ** 2`` tasks, and multiplies the join's state by ``splits``.
+
+    The job refuses to go on with other models or ``splits`` than it began with.
     """
-    workspace = Workspace(spark, output).reserved_for("stream_model_disagreement")
+    if splits < 1:
+        raise ValueError(f"The answers must be dealt into at least one part, not {splits}.")
+    settings = {"first": first, "second": second, "splits": splits}
+    workspace = Workspace(spark, output).reserved_for("stream_model_disagreement", **settings)
     responses = stream_table(workspace, source, "score_responses")
 
-    def side(model: str, name: str, *columns: str) -> DataFrame:
+    def side(model: str, name: str, other: str, *columns: str) -> DataFrame:
         predictions = scoring.scored(scoring.read_answers(responses.where(F.col("model") == model)))
         named = predictions.select(
             F.col("response_id").alias(f"response_{name}"),
@@ -101,17 +109,19 @@ def stream_model_disagreement(
             "file_id",
             *columns,
         )
-        return named.dropDuplicates([f"response_{name}"])
+        own_part = F.pmod(F.hash(f"response_{name}"), F.lit(splits)).alias(f"part_{name}")
+        other_parts = F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias(f"part_{other}")
+        return named.dropDuplicates([f"response_{name}"]).select("*", own_part, other_parts)
 
     hour = F.expr("INTERVAL 1 HOUR")
     earliest, latest = F.col("at_v1") - hour, F.col("at_v1") + hour
     periods = F.array(period_start(earliest, 2 * HOUR_MICROS), period_start(latest, 2 * HOUR_MICROS))
-    v1 = side(first, "v1").withColumn("period", F.explode(periods))
-    v2 = side(second, "v2", "true_label").withColumn("period", period_start(F.col("at_v2"), 2 * HOUR_MICROS))
+    v1 = side(first, "v1", "v2").withColumn("period", F.explode(periods))
+    v2 = side(second, "v2", "v1", "true_label").withColumn("period", period_start(F.col("at_v2"), 2 * HOUR_MICROS))
     by_v1, by_v2, truth = F.col("predicted_v1"), F.col("predicted_v2"), F.col("true_label")
     winner = F.when(by_v1 == truth, "v1").when(by_v2 == truth, "v2").otherwise("neither")
     pairs = (
-        v1.join(v2, ["file_id", "period"])
+        v1.join(v2, ["file_id", "period", "part_v1", "part_v2"])
         .where(F.col("at_v2").between(earliest, latest) & (by_v1 != by_v2))
         .select("response_v1", "response_v2", "file_id", truth, by_v1, by_v2, winner.alias("winner"))
     )

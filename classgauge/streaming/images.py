@@ -7,6 +7,7 @@ from classgauge.defaults import FEATURE_COUNT
 from classgauge.models.exported import import_models, predict_with_each
 from classgauge.operators.duplicates import DUPLICATE, OK, REJECTED, fingerprints, originals, without_images
 from classgauge.operators.examples import checked, unusable, usable
+from classgauge.operators.identity import fingerprint
 from classgauge.operators.scoring import scored
 from classgauge.operators.uploads import is_accepted
 from classgauge.sources.files import literal_path
@@ -89,10 +90,13 @@ def stream_score_features(
 ) -> DataFrame:
     """Score arriving features with an exported model into ``predictions``, and keep ``live_confusion`` counts.
 
-    Images without usable features go to ``unusable_features``.
+    Images without usable features go to ``unusable_features``. The job refuses to go on with another model,
+    or with other weights under the same name, so that the counts never mix two models' predictions.
     """
-    workspace = Workspace(spark, output).reserved_for("stream_score_features")
     models = import_models(read_table(spark, source, "exported_models").where(F.col("model") == model), width)
+    weights = fingerprint([[*one.labels, *(part.tobytes() for part in one.layers[0])] for one in models.values()])
+    settings = {"model": model, "width": width, "weights": weights}
+    workspace = Workspace(spark, output).reserved_for("stream_score_features", **settings)
     items = checked(stream_table(workspace, source, "image_features"), width)
     predictions = scored(predict_with_each(models, usable(items).dropDuplicates(["file_id"])))
     append_streams(workspace, predictions=predictions, unusable_features=unusable(items).dropDuplicates(["file_id"]))

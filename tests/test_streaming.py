@@ -1,11 +1,12 @@
 import hashlib
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from classgauge.sources.inputs import Inputs
 from classgauge.streaming import answers, answers_sql, images, images_sql
-from tests.support import assert_rows, at, image_rows, run_sql, tuples, write_files, write_rows
+from tests.support import assert_rows, at, image_rows, run_sql, tuples, write_files, write_rows, write_tables
 
 
 @pytest.mark.parametrize(
@@ -52,6 +53,36 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward, workspace, sto
     assert_rows(job(spark, awkward, workspace.path), run_sql(awkward, statement))
 
 
+def test_live_counts_never_mix_two_models(spark, tmp_path, workspace):
+    def export(bias: float) -> str:
+        tags = [(name, tag, own, [1.0]) for name in ("one", "two") for tag, own in [("a", bias), ("b", 0.0)]]
+        return write_tables(tmp_path, exported_models=tags, image_features=[(1, "a", [0.5])])
+
+    def counts(source: str, model: str) -> list[tuple]:
+        cells = images.stream_score_features(spark, source, workspace.path, model=model, width=1)
+        return tuples(cells, "predicted_label", "images")
+
+    assert counts(export(1.0), "one") == [("a", 1)]
+    with pytest.raises(ValueError, match="model 'one', not 'two'"):
+        counts(export(1.0), "two")
+    with pytest.raises(ValueError, match="with weights"):
+        counts(export(-1.0), "one")
+
+
+def test_a_burst_of_calls_on_one_image_is_shared_among_tasks(spark, tmp_path, workspace):
+    calls = [
+        (number, f"v{1 + number % 2}", 7, "a", at(30), at(30), None, [("abc"[number % 3], 1.0)]) for number in range(80)
+    ]
+    write_rows(tmp_path / "score_responses.parquet" / "burst.parquet", "score_responses", calls)
+    pairs = answers.stream_model_disagreement(spark, str(tmp_path), workspace.path, splits=4)
+    expected = run_sql(str(tmp_path), answers_sql.STREAM_MODEL_DISAGREEMENT)
+    assert_rows(pairs, expected)
+    per_task = [pq.read_metadata(file).num_rows for file in Path(workspace.path, "disagreements").glob("*.parquet")]
+    assert max(per_task) < len(expected) / 2
+    with pytest.raises(ValueError, match="splits 4, not 2"):
+        answers.stream_model_disagreement(spark, str(tmp_path), workspace.path)
+
+
 def test_an_answer_delivered_again_months_later_counts_once(spark, tmp_path, workspace):
     def deliver(name: str, *calls: tuple) -> list[tuple]:
         rows = [(number, "v1", 1, "a", at(made), at(logged), None, [("a", 1.0)]) for number, made, logged in calls]
