@@ -74,6 +74,7 @@ def upload_with_user_uploader(
     output: str | None = None,
     *,
     uploader: uploads.Uploader | None = None,
+    project: str = "main",
     batch_size: int = BATCH_SIZE,
     wave_size: int = UPLOAD_WAVE_SIZE,
     work_list: str | None = None,
@@ -82,10 +83,15 @@ def upload_with_user_uploader(
 
     Each task commits its answers to ``upload_log`` after every wave of about ``wave_size`` images. Run again with
     the same ``output``, the job sends and reports only the images that the log doesn't show as accepted, so a stop
-    resends only uncommitted batches. ``work_list`` is the output folder of ``resume_upload`` and limits the job
-    to its images. Without an uploader the job is a dry run.
+    resends only uncommitted batches. ``project`` names where the uploader sends them; a log holds for one project
+    only, so another is refused. ``work_list`` is the output folder of ``resume_upload`` and limits the job
+    to its images.
+
+    Without an uploader the job is a dry run: it reports what would be sent, and its made-up answers go to
+    ``dry_run_log``, where they keep no image from a real upload.
     """
-    workspace, images, carrier = Workspace(spark, output), chosen_images(spark, source), ContentCarrier(source)
+    workspace = Workspace(spark, output).reserved_for("upload_with_user_uploader", project=project)
+    images, carrier = chosen_images(spark, source), ContentCarrier(source)
     log, pending = workspace.table("upload_log"), on_work_list(images, work_list, "upload_work_list")
     if log.exists():
         # By name, which stays the same even if a table numbers its files anew.
@@ -93,7 +99,9 @@ def upload_with_user_uploader(
     work = uploads.assign_batches(pending.select("file_id", "label"), batch_size)
     per_wave = max(wave_size // batch_size, 1)
     shipments = uploads.in_shipments(images.select("file_id", "label", "file_name", carrier.column), work, per_wave)
-    answers = send_batches(carrier.with_content(shipments), uploader or dry_run_uploader, per_wave, log)
+    if uploader is None:
+        uploader, log = dry_run_uploader, workspace.table("dry_run_log")
+    answers = send_batches(carrier.with_content(shipments), uploader, per_wave, log)
     return answers.groupBy("label", "batch_no").agg(F.count("*").alias("images"), *uploads.status_counts("failed"))
 
 

@@ -74,15 +74,34 @@ def test_a_second_upload_sends_only_what_the_first_left_open(spark, tmp_path, wo
         answers = {("a", "0.png", b"\0"): ["OK", "OKDuplicate"], ("a", "2.png", b"\2"): ["OK", "ErrorSize"]}
         return ["too few"] if label == "b" else answers[label, *batch[0]]
 
+    def accepting(_label, batch):
+        return ["OK"] * len(batch)
+
     first = upload.upload_with_user_uploader(spark, source, workspace.path, uploader=unreliable, batch_size=2)
     assert tuples(first) == [("a", 1, 2, 1, 1, 0), ("a", 2, 2, 1, 0, 1), ("a", 3, 1, 0, 0, 1), ("b", 1, 2, 0, 0, 2)]
-    second = upload.upload_with_user_uploader(spark, source, workspace.path, batch_size=2)
+    second = upload.upload_with_user_uploader(spark, source, workspace.path, uploader=accepting, batch_size=2)
     assert tuples(second) == [("a", 1, 2, 2, 0, 0), ("b", 1, 2, 2, 0, 0)]
     grown = [(0, "a/!new.png", at(0), b"new"), *((file_id + 1, *rest) for file_id, *rest in files)]
-    upload.upload_with_user_uploader(spark, write_tables(tmp_path, image_files=grown), workspace.path)
+    write_tables(tmp_path, image_files=grown)
+    upload.upload_with_user_uploader(spark, source, workspace.path, uploader=accepting)
     assert tuples(workspace.table("upload_log").read("3"), "file_name") == [("!new.png",)]
 
 
+def test_neither_a_dry_run_nor_another_project_keeps_an_image_from_its_upload(spark, tmp_path, workspace):
+    files = [(number, f"a/{number}.png", at(0), b"x") for number in range(3)]
+    source = write_tables(tmp_path, class_names=[("a", "A")], image_files=files)
+
+    def holding_all(_label, batch):
+        return ["OKDuplicate"] * len(batch)
+
+    assert tuples(upload.upload_with_user_uploader(spark, source, workspace.path)) == [("a", 1, 3, 3, 0, 0)]
+    real = upload.upload_with_user_uploader(spark, source, workspace.path, uploader=holding_all)
+    assert tuples(real) == [("a", 1, 3, 0, 3, 0)]
+    assert tuples(workspace.read("upload_log"), "status") == [("OKDuplicate",)] * 3
+    with pytest.raises(ValueError, match="project 'main', not 'trial'"):
+        upload.upload_with_user_uploader(spark, source, workspace.path, uploader=holding_all, project="trial")
+
+
 def test_a_stopped_upload_resends_only_uncommitted_batches(spark, tmp_path, workspace, monkeypatch):
     monkeypatch.setattr(uploads, "MAX_SHIPMENTS", 1)
     files = [(number, f"a/{number}.png", at(0), b"x") for number in range(12)]
