@@ -1,34 +1,95 @@
 """Telling whether a scorer is the one that an earlier process used.
 
-Pickles differ from process to process, so the fingerprint is taken from what decides the answers instead.
+Pickles differ from process to process, so the fingerprint is taken from what decides the answers instead: code,
+the values that it holds, and the globals, class attributes, module settings and environment variables that it
+names. Installed libraries keep caches and counters that differ between processes, so they are not followed.
+Nothing here can see a file that a scorer reads, or a new model behind an unchanged address.
 """
 
 import hashlib
-import inspect
+import os
+import sys
+from collections import ChainMap
 from collections.abc import Iterable, Iterator, Mapping, Set
+from contextlib import suppress
+from itertools import count
+from pathlib import PurePath
 from types import CodeType, FunctionType, MethodType, ModuleType
 
 _PLAIN = str | bytes | int | float | complex | None
+_LIBRARY_FOLDERS = {"site-packages", "dist-packages"}
 
 
-def _global_names(code: CodeType) -> set[str]:
-    nested = (_global_names(constant) for constant in code.co_consts if isinstance(constant, CodeType))
-    return set(code.co_names).union(*nested)
+def _is_installed(module: str | None) -> bool:
+    """Whether a module belongs to Python or to an installed library, rather than to the scorer's own project."""
+    place = PurePath(getattr(sys.modules.get(module), "__file__", None) or "")
+    return (module or "").partition(".")[0] in sys.stdlib_module_names or not _LIBRARY_FOLDERS.isdisjoint(place.parts)
+
+
+def _with_nested(code: CodeType) -> Iterator[CodeType]:
+    yield code
+    for constant in code.co_consts:
+        if isinstance(constant, CodeType):
+            yield from _with_nested(constant)
+
+
+def _closure(function: FunctionType) -> Iterator:
+    for cell in function.__closure__ or ():
+        # A cell is empty until its variable is assigned.
+        with suppress(ValueError):
+            yield cell.cell_contents
+
+
+def _named(space: Mapping[str, object], names: Set[str]) -> list:
+    return [space[name] for name in sorted(names & space.keys())]
+
+
+def _references(function: FunctionType, names: Set[str]) -> Iterator:
+    """What a function's ``names`` stand for: its closure, its globals, and the attributes of its project's modules."""
+    pending, entered = [*_closure(function), *_named(function.__globals__, names)], set()
+    for value in pending:
+        if isinstance(value, ModuleType) and value not in entered and not _is_installed(value.__name__):
+            entered.add(value)
+            pending += _named(vars(value), names)
+        is_imported = isinstance(value, FunctionType | type) and value.__module__ != function.__module__
+        # A function that a library made to order holds the settings that it was given.
+        if is_imported and _is_installed(value.__module__) and "<locals>" not in value.__qualname__:
+            yield f"{value.__module__}.{value.__qualname__}"
+        else:
+            yield value
 
 
 def _function_parts(function: FunctionType) -> list:
-    """Its code and what that refers to. Of other modules' functions and classes only the names count."""
+    codes = list(_with_nested(function.__code__))
+    names = {name for code in codes for name in code.co_names}
+    held = [*(function.__defaults__ or ()), *(function.__kwdefaults__ or {}).values(), *_references(function, names)]
+    if not names.isdisjoint({"environ", "getenv"}):
+        values = (*held, *(constant for code in codes for constant in code.co_consts))
+        held += [(key, os.environ[key]) for key in values if isinstance(key, str) and key in os.environ]
+    return [function.__code__, *held]
+
 
-    def own(value: object) -> object:
-        is_foreign = isinstance(value, FunctionType | type) and value.__module__ != function.__module__
-        return f"{value.__module__}.{value.__qualname__}" if is_foreign else value
+def _class_parts(kind: type) -> list:
+    members = vars(kind).items()
+    if _is_installed(kind.__module__):
+        return [kind.__qualname__, *(member.__code__ for _, member in members if isinstance(member, FunctionType))]
+    # Python keeps line numbers and caches under special names; of those only the methods count.
+    own = [(name, member) for name, member in members if isinstance(member, FunctionType) or not name.startswith("__")]
+    return [kind.__qualname__, kind.__bases__, *own]
 
-    used = sorted(_global_names(function.__code__) & function.__globals__.keys())
-    held = inspect.getclosurevars(function).nonlocals, [own(function.__globals__[name]) for name in used]
-    return [function.__code__, function.__defaults__, function.__kwdefaults__, *held]
+
+def _object_parts(value: object) -> list:
+    try:
+        reduced = value.__reduce_ex__(4)
+    except Exception:
+        # Such as a lock or a connection, which decides no answer. Each kind refuses with an error of its own.
+        return [type(value)]
+    if isinstance(reduced, str):
+        return [reduced, getattr(value, "__wrapped__", None)]
+    return [list(part) if place > 2 and isinstance(part, Iterator) else part for place, part in enumerate(reduced)]
 
 
-def _parts(value: object) -> Iterable:
+def _parts(value: object, seen: ChainMap) -> Iterable:
     match value:
         case ModuleType():
             return [value.__name__]
@@ -38,32 +99,40 @@ def _parts(value: object) -> Iterable:
             return _function_parts(value)
         case MethodType():
             return [value.__func__, value.__self__]
+        case staticmethod() | classmethod():
+            return [value.__func__]
+        case property():
+            return [value.fget]
         case type():
-            methods = (member.__code__ for member in vars(value).values() if isinstance(member, FunctionType))
-            return [value.__qualname__, *methods]
+            return _class_parts(value)
         case Set():
-            return sorted(map(fingerprint, value))
+            return sorted(_digest(member, seen.new_child()) for member in value)
         case Mapping():
-            return value.items()
+            return [] if value is os.environ else value.items()
         case list() | tuple():
             return value
-    try:
-        reduced = value.__reduce_ex__(4)
-    except TypeError:
-        # Such as a lock or a connection, which decides no answer.
-        return [type(value)]
-    return [list(part) if place > 2 and isinstance(part, Iterator) else part for place, part in enumerate(reduced)]
+    return _object_parts(value)
 
 
-def fingerprint(scorer: object) -> str:
-    """A digest of a callable's code and of the values that it holds or refers to. It reveals none of them."""
-    digest, pending, seen = hashlib.sha256(), [scorer], {}
+def _digest(root: object, seen: ChainMap) -> str:
+    """``seen`` numbers the objects met so far by their ids, and holds them so that no id is used twice."""
+    digest, pending, numbers = hashlib.sha256(), [root], count()
     while pending:
         value = pending.pop()
         if isinstance(value, _PLAIN):
             digest.update(b"%b\0" % (value if isinstance(value, bytes) else ascii(value).encode()))
-        elif isinstance(value, tuple) or id(value) not in seen:
-            seen[id(value)], parts = value, list(_parts(value))
+        elif id(value) in seen:
+            digest.update(b"#%d\0" % seen[id(value)][0])
+        else:
+            # Whether equal constants are one object differs between a compiled module and a cached one.
+            if not isinstance(value, tuple | frozenset):
+                seen[id(value)] = next(numbers), value
+            parts = list(_parts(value, seen))
             digest.update(b"%d(" % len(parts))
             pending += parts
-    return digest.hexdigest()[:16]
+    return digest.hexdigest()
+
+
+def fingerprint(scorer: object) -> str:
+    """A digest of a callable's code and of the values that it holds or refers to. It reveals none of them."""
+    return _digest(scorer, ChainMap())[:16]

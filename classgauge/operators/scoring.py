@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from classgauge.functions import answers
 from classgauge.operators.ordering import latest_rows
+from classgauge.runtime import error_text
 
 SCORED = "scored"
 FAILED = "failed"
@@ -115,9 +116,11 @@ def call_scorer(
         try:
             answer = scorer(content)
             entries = answer.items() if isinstance(answer, Mapping) else answer
-            return None, [(str(tag), float(value)) for tag, value in entries if tag is not None and value is not None]
+            given = ((tag, value) for tag, value in entries if tag is not None and value is not None)
+            # Encoded here, so that a tag that is no text fails its own image and not the task.
+            return None, [(str(tag).encode(), float(value)) for tag, value in given]
         except Exception as error:
-            return f"{type(error).__name__}: {error}", None
+            return error_text(error), None
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_call = time.monotonic()

@@ -23,6 +23,11 @@ class TooLargeError(RuntimeError):
     """Something that must fit in one process, such as a model or a CSV header, does not."""
 
 
+def error_text(error: Exception) -> str:
+    """``Kind: detail`` as a string column can hold it, even if the detail quotes bytes that are no text."""
+    return f"{type(error).__name__}: {error}".encode(errors="backslashreplace").decode()
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with adaptive execution on, UTC times and the web UI off."""
     builder = SparkSession.builder.appName("classgauge")

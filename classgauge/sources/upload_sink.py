@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from classgauge.operators.uploads import Uploader
-from classgauge.runtime import register_source
+from classgauge.runtime import error_text, register_source
 from classgauge.sources.files import whole_file
 from classgauge.sources.store import Table
 
@@ -95,7 +95,7 @@ class _BatchWriter(DataSourceArrowWriter):
             statuses = list(self.uploader(batch[0].label, list(zip(sent[-1], contents))))
             return pa.table([*sent, statuses, times], schema=_RECEIPT)
         except Exception as error:
-            return pa.table([*sent, [f"Error: {type(error).__name__}: {error}"] * len(batch), times], schema=_RECEIPT)
+            return pa.table([*sent, [f"Error: {error_text(error)}"] * len(batch), times], schema=_RECEIPT)
 
     def _sum_up(self, messages: list[_Committed | None], finished: bool) -> None:
         done = [vars(message) for message in messages if message is not None]

@@ -92,6 +92,19 @@ def test_a_scorer_is_called_once_per_image_and_a_failure_loses_only_that_one(spa
     assert len(list(tmp_path.glob("call-*"))) == 20
 
 
+def test_an_error_or_tag_that_is_no_text_loses_only_its_image(spark, twenty_images, workspace):
+    def scorer(content):
+        # The broken text is made up for the test.
+        if content == b"\0":
+            raise ValueError("bad \udce9")
+        return {"\udce9" if content == b"\1" else "a": 1.0}
+
+    scoring.score_with_user_scorer(spark, twenty_images, workspace.path, scorer=scorer)
+    (_, raised), (_, mistagged) = tuples(workspace.read("failures"), "file_id", "error")
+    assert raised == r"ValueError: bad \udce9" and mistagged.startswith("UnicodeEncodeError")
+    assert workspace.read("predictions").count() == 18
+
+
 def counting_scorer(folder: Path, tag: str = "a", fatal_call: int = 0):
     """A scorer that leaves a file per call, and ends its whole task at the ``fatal_call``."""
 
