@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from classgauge.functions.paths import extension_of
 from classgauge.runtime import checkpoint, register_source
 from classgauge.sources.files import STAGING, SUPERSEDED, Location
-from classgauge.sources.tree_source import ClassFolders
+from classgauge.sources.tree_source import ClassFolders, top_folder_names
 
 FILES_PER_TASK = 5000
 
@@ -29,9 +29,7 @@ _OVERLAP_SECONDS = 3600
 
 def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
     """The folders directly under ``root`` as a class list, each named after itself."""
-    system, base = Location(spark, root).for_tasks()
-    entries = system.get_file_info(fs.FileSelector(base))
-    labels = pa.array([entry.base_name for entry in entries if entry.type == fs.FileType.Directory], pa.string())
+    labels = pa.array(top_folder_names(*Location(spark, root).for_tasks()), pa.string())
     return spark.createDataFrame(pa.table({"label": labels, "display_name": labels}))
 
 

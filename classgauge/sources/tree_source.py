@@ -5,17 +5,20 @@ levels are not entered, and other files are not even asked for their size. Spark
 loaded frame, so load anew for each filter. The source gives no bytes, because it isn't told which columns are used.
 
 On a mounted file system a folder is read name by name, and a huge one is shared by several tasks. Arrow's
-clients for HDFS and object stores only give the names of one folder at once.
+clients for HDFS and object stores only give the names of one folder at once. Links are followed, unless they lead
+nowhere or back to a folder above them. In a name, bytes that are no UTF-8 are shown as U+FFFD.
 
 Options: ``path`` (a URI), ``tasks``, and for streams ``folders`` (a JSON list) and ``overlapSeconds``.
 """
 
+import errno
 import json
 import operator
 import os
 import time
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
@@ -88,6 +91,24 @@ def _mounted_facts(path: bytes) -> _Facts:
     return _Facts(status.st_size, status.st_mtime_ns, status.st_ctime_ns, status.st_ino)
 
 
+def _raw(name: str) -> bytes:
+    return name.encode(errors="surrogateescape")
+
+
+def _shown(name: str) -> str:
+    return _raw(name).decode(errors="replace")
+
+
+def _mounted_entries(folder: str) -> Iterator[tuple[str, bool, Callable[[], _Facts]]]:
+    with os.scandir(_raw(folder)) as entries:
+        for entry in entries:
+            try:
+                yield entry.name.decode(errors="surrogateescape"), entry.is_dir(), partial(_mounted_facts, entry.path)
+            except OSError as error:
+                if error.errno != errno.ELOOP:
+                    raise
+
+
 @dataclass
 class _Tree:
     system: fs.FileSystem
@@ -104,8 +125,8 @@ class _Tree:
         return all(value is not None and _TESTS[type(pushed)](value, pushed.value) for pushed in own)
 
     def top_folders(self) -> dict[str, _Facts]:
-        entries = self._entries(self.root)
-        return {name: facts() for name, is_folder, facts in entries if is_folder and self.admits("folder", name)}
+        folders = ((name, facts) for name, is_folder, facts in self._entries(self.root) if is_folder)
+        return {name: facts() for name, facts in folders if self.admits("folder", _shown(name))}
 
     def partitions(self, folders: Iterable[tuple[str | None, int, float, float]]) -> list[InputPartition]:
         """Deal folders, each with the bytes of its names and its span of time, over at most ``tasks`` partitions."""
@@ -121,35 +142,50 @@ class _Tree:
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_FILE)
 
     def _files(self, share: _Share, place: tuple[str, ...]) -> Iterator[tuple]:
-        depth = len(place) + 1
+        depth, folder = len(place) + 1, share.folder and _shown(share.folder)
+        if self._leads_back(place):
+            return
         goes_deeper = all(pushed.value > depth for pushed in self.filters if pushed.attribute == ("depth",))
         has_files, is_shared = self.admits("depth", depth), share.count > 1 and depth <= 2
         for name, is_folder, facts in self._entries("/".join([self.root, *place])):
-            if is_shared and zlib.crc32(name.encode()) % share.count != share.number:
+            if is_shared and zlib.crc32(_raw(name)) % share.count != share.number:
                 continue
-            extension = name.rpartition(".")[2].encode().lower().decode() if "." in name else ""
+            extension = _raw(name.rpartition(".")[2]).lower().decode(errors="replace") if "." in name else ""
             if is_folder and place and goes_deeper:
-                yield from self._files(share, (*place, name))
+                # It was removed since this task saw it. A missing top folder may mean a missing mount, and fails.
+                with suppress(FileNotFoundError):
+                    yield from self._files(share, (*place, name))
             elif not is_folder and has_files and self.admits("extension", extension):
                 try:
                     size, modified, arrived, _ = facts()
                 except FileNotFoundError:
                     continue
                 if share.after < arrived <= share.until:
-                    yield "/".join([*place, name]), share.folder, depth, extension, size, modified // 1000
+                    yield _shown("/".join([*place, name])), folder, depth, extension, size, modified // 1000
+
+    def _leads_back(self, place: tuple[str, ...]) -> bool:
+        """Whether a folder is, through links, one of those above it."""
+        if not self.is_mounted:
+            return False
+        trail = ("/".join([self.root, *place[:depth]]) for depth in range(len(place) + 1))
+        *above, own = (os.path.realpath(_raw(folder)) for folder in trail)
+        return own in above
 
     def _entries(self, folder: str) -> Iterator[tuple[str, bool, Callable[[], _Facts]]]:
         """Each entry's name, whether it is a folder, and a way to fetch the rest."""
         if self.is_mounted:
-            with os.scandir(folder.encode()) as entries:
-                for entry in entries:
-                    yield entry.name.decode(errors="replace"), entry.is_dir(), partial(_mounted_facts, entry.path)
+            yield from _mounted_entries(folder)
         else:
             for info in self.system.get_file_info(fs.FileSelector(folder)):
                 facts = partial(_Facts, info.size or 0, info.mtime_ns or 0, info.mtime_ns or 0)
                 yield info.base_name, info.type == fs.FileType.Directory, facts
 
 
+def top_folder_names(system: fs.FileSystem, root: str) -> list[str]:
+    """The values that ``folder`` can take in a tree, empty folders included. The root's files are passed over."""
+    return sorted(set(map(_shown, _Tree(system, root, tasks=1).top_folders())))
+
+
 @dataclass
 class _TreeReader(DataSourceReader):
     tree: _Tree

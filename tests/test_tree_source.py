@@ -56,6 +56,34 @@ def test_a_huge_folder_is_shared_by_tasks_that_each_hold_one_batch(source, tmp_p
     assert len(next(reader.read(partitions[0]))) == len(looked_at) == 10
 
 
+def test_links_are_followed_unless_they_lead_nowhere_or_in_a_circle(source, tmp_path):
+    links = {"a/up": "..", "a/to_ab": "../ab", "ab/to_a": "../a", "a/self.png": "self.png", "a/dead.png": "gone.png"}
+    for link, target in links.items():
+        (tmp_path / "tree" / link).symlink_to(target)
+    linked = ["a/to_ab/.4.png", *(f"ab/to_{path}" for path in FILES if path.startswith("a/"))]
+    assert listed(source.reader(source.schema())) == sorted([*FILES, *linked])
+
+
+def test_names_that_are_no_utf8_are_listed(source, tmp_path):
+    root = write_files(tmp_path / "tree", {os.fsdecode(b"caf\xe9/\xff/1.png"): b"x"})
+    reader = source.reader(source.schema())
+    assert not list(reader.pushFilters([EqualTo(("folder",), "caf\ufffd")]))
+    assert listed(reader) == ["caf\ufffd/\ufffd/1.png"]
+    assert tree_source.top_folder_names(fs.LocalFileSystem(), root) == ["a", "ab", "caf\ufffd", "é "]
+
+
+def test_an_inner_folder_may_vanish_during_the_listing_but_a_planned_one_may_not(source, monkeypatch):
+    def scan(folder: bytes):
+        return scandir(folder + b"-gone" if os.path.basename(folder) in gone else folder)
+
+    gone, scandir, reader = {b"old"}, os.scandir, source.reader(source.schema())
+    monkeypatch.setattr(os, "scandir", scan)
+    assert listed(reader) == sorted(FILES.keys() - {"a/old/3.png"})
+    gone.add(b"ab")
+    with pytest.raises(FileNotFoundError):
+        listed(reader)
+
+
 def test_offsets_give_each_arrival_once_whatever_its_own_time_and_replay_alike(source, tmp_path):
     def next_offset() -> dict:
         offset, probe = reader.latestOffset(), tmp_path / "probe"
