@@ -18,6 +18,7 @@ from classgauge.runtime import broadcast_if_small
 
 CURVE = ["model", "label"]
 _POINT = ("point_no", "threshold", "tp", "fp", "new_tp", "new_fp")
+_CLASS_SIZES = ("listed_total AS listed", "tp_total AS positives", "negatives")
 
 
 def one_vs_rest(outcomes: DataFrame) -> DataFrame:
@@ -104,6 +105,63 @@ def _corner_number() -> Column:
     return F.when(number == 1, number).when(dropped == 0, number - dropped_before)
 
 
+def _exact(count: Column) -> Column:
+    """Counts of pairs may pass 64 bits."""
+    return count.cast("decimal(17, 0)")
+
+
+def _twice_lost_in_slice() -> Column:
+    """An aggregate: twice the negatives above each positive, plus the tied ones, by the partition's own sums."""
+    new_tp, twice_above = F.col("new_tp"), 2 * F.col("fp") - F.col("new_fp")
+    return F.coalesce(F.sum(F.when(new_tp > 0, _exact(new_tp) * _exact(twice_above))), F.lit(0))
+
+
+def _with_areas(offsets: DataFrame) -> DataFrame:
+    """Add ``auc`` and ``macro_auc``. An area is the share of pairs in which the positive doesn't lose, ties as half."""
+    in_slice = F.col("twice_lost") + _exact(F.col("slice_tp")) * _exact(2 * F.col("fp_shift"))
+    tied_at_zero = _exact(F.col("zero_tp_total")) * _exact(F.col("negatives") - F.col("fp_total"))
+    twice_pairs = _exact(2 * F.col("tp_total")) * _exact(F.col("negatives"))
+    twice_won = twice_pairs - F.sum(in_slice).over(Window.partitionBy(*CURVE)) - tied_at_zero
+    areas = offsets.withColumn("auc", share_or_nan(twice_won.cast("double"), twice_pairs.cast("double")))
+    return areas.withColumn("macro_auc", F.avg(F.when(F.col("opens"), F.col("auc"))).over(Window.partitionBy("model")))
+
+
+class Curves:
+    """The curves of all models and classes of some outcomes, sorted once for both their points and their areas.
+
+    With ``corners``, points are also compared with their neighbours where the sort leaves them.
+    """
+
+    def __init__(self, outcomes: DataFrame, corners: bool = False):
+        counted = one_vs_rest(outcomes).groupBy(*CURVE, F.col("probability").alias("threshold")).agg(*side_counts())
+        sums = RangeSums(counted, CURVE, [F.desc("threshold")], corners, tp=F.col("new_tp"), fp=F.col("new_fp"))
+        inner = (F.col("threshold") > 0).cast("int")
+        totals = {"listed": F.col("listed"), "inner": inner, "zero_tp": F.col("new_tp") * (1 - inner)}
+        facts = {"twice_lost": _twice_lost_in_slice(), "slice_tp": F.sum("new_tp")}
+        if corners:
+            facts, totals = facts | _slice_ends(), totals | {"marked": F.col("repeated") * inner}
+        everyone = F.sum(F.when(F.col("opens"), F.col("tp_total"))).over(Window.partitionBy("model"))
+        # A tag that is no class has nothing listed, and its steps drop out in the join.
+        offsets = sums.offsets(facts, **totals).where("listed_total > 0")
+        offsets = _with_areas(offsets.withColumn("negatives", everyone - F.col("tp_total")))
+        self._offsets = broadcast_if_small(_settle_slice_ends(offsets) if corners else offsets)
+        self._sums, self._corners = sums, corners
+
+    def points(self) -> DataFrame:
+        """The rows of ``curve_points``."""
+        steps = self._sums.corrected(self._offsets).where("threshold > 0").withColumnRenamed("position", "point_no")
+        ends, columns = _end_points(self._offsets.where("opens")), [*CURVE, *_POINT, *_CLASS_SIZES]
+        if self._corners:
+            steps = steps.withColumn("corner_no", _corner_number())
+            ends = ends.withColumn("corner_no", F.greatest(F.col("point_no") - F.col("dropped_total"), F.lit(0)))
+            columns.append("corner_no")
+        return steps.selectExpr(*columns).union(ends.selectExpr(*columns))
+
+    def areas(self) -> DataFrame:
+        """The rows of ``area_under_curves``, from the slices' sums alone: no point is read again."""
+        return self._offsets.where("opens").selectExpr(*CURVE, *_CLASS_SIZES, "auc", "macro_auc")
+
+
 def curve_points(outcomes: DataFrame, corners: bool = False) -> DataFrame:
     """One point per model, class and distinct probability, by falling ``threshold``.
 
@@ -114,26 +172,7 @@ def curve_points(outcomes: DataFrame, corners: bool = False) -> DataFrame:
     ``corners`` adds ``corner_no``: null for a redundant point, an inner one whose steps in and out are equal, and
     a new numbering of the rest. Points are compared where the sort leaves them, so that takes no further shuffle.
     """
-    counted = one_vs_rest(outcomes).groupBy(*CURVE, F.col("probability").alias("threshold")).agg(*side_counts())
-    sums = RangeSums(counted, CURVE, [F.desc("threshold")], corners, tp=F.col("new_tp"), fp=F.col("new_fp"))
-    inner = (F.col("threshold") > 0).cast("int")
-    totals = {"listed": F.col("listed"), "inner": inner, "zero_tp": F.col("new_tp") * (1 - inner)}
-    if corners:
-        offsets = sums.offsets(_slice_ends(), marked=F.col("repeated") * inner, **totals)
-    else:
-        offsets = sums.offsets(**totals)
-    everyone = F.sum(F.when(F.col("opens"), F.col("tp_total"))).over(Window.partitionBy("model"))
-    # A tag that is no class has nothing listed, and its steps drop out in the join.
-    offsets = offsets.where("listed_total > 0").withColumn("negatives", everyone - F.col("tp_total"))
-    offsets = broadcast_if_small(_settle_slice_ends(offsets) if corners else offsets)
-    steps = sums.corrected(offsets).where("threshold > 0").withColumnRenamed("position", "point_no")
-    ends = _end_points(offsets.where("opens"))
-    columns = [*CURVE, *_POINT, "listed_total AS listed", "tp_total AS positives", "negatives"]
-    if corners:
-        steps = steps.withColumn("corner_no", _corner_number())
-        ends = ends.withColumn("corner_no", F.greatest(F.col("point_no") - F.col("dropped_total"), F.lit(0)))
-        columns.append("corner_no")
-    return steps.selectExpr(*columns).union(ends.selectExpr(*columns))
+    return Curves(outcomes, corners).points()
 
 
 def with_rates(points: DataFrame) -> DataFrame:

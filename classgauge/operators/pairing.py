@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classgauge.functions.answers import is_correct
-from classgauge.operators.curves import area_under_curves, curve_points
+from classgauge.operators.curves import Curves
 from classgauge.operators.metrics import class_report, confusion_counts
 from classgauge.operators.scoring import latest_predictions
 from classgauge.runtime import checkpoint
@@ -48,7 +48,8 @@ def auc_on_shared_images(predictions: DataFrame, before: str, after: str) -> Dat
     sides = (F.struct(F.lit(side).alias("model"), F.col(side).alias("probs")) for side in _SIDES)
     outcomes = shared.select(F.col("label").alias("true_label"), F.inline(F.array(*sides)))
     return (
-        area_under_curves(curve_points(outcomes))
+        Curves(outcomes)
+        .areas()
         .groupBy("label", "positives", "negatives")
         .agg(*(F.max(F.when(F.col("model") == side, F.col("auc"))).alias(f"auc_{side}") for side in _SIDES))
         .withColumn("auc_delta", F.col("auc_v2") - F.col("auc_v1"))

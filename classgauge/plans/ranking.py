@@ -26,13 +26,13 @@ def roc_curves(spark: SparkSession, source: Source) -> DataFrame:
 
 def roc_chart_lines(spark: SparkSession, source: Source, *, model: str = FIRST_MODEL) -> DataFrame:
     """Give one model's ROC lines for a chart: no redundant points, each line's AUC, and the diagonal."""
-    points = curves.curve_points(distinct_answers(responses(spark, source, model)), corners=True)
-    return roc_lines(points, curves.area_under_curves(points), class_names(spark, source))
+    roc = curves.Curves(distinct_answers(responses(spark, source, model)), corners=True)
+    return roc_lines(roc.points(), roc.areas(), class_names(spark, source))
 
 
 def class_auc(spark: SparkSession, source: Source) -> DataFrame:
     """Give the exact AUC of each model and class, and each model's macro average."""
-    return curves.area_under_curves(_points(spark, source)).drop("listed")
+    return curves.Curves(distinct_answers(responses(spark, source))).areas().drop("listed")
 
 
 def average_precision(spark: SparkSession, source: Source) -> DataFrame:

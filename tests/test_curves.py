@@ -73,6 +73,18 @@ def test_corners_are_found_and_numbered_without_another_shuffle(spark, as_if_lar
     assert_rows(thinned, expected)
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_areas_from_the_slices_equal_the_trapezoids_and_read_no_points(spark, as_if_large, partitions):
+    pick = random.Random(2)
+    answers = ({tag: pick.randrange(6) / 5 for tag in pick.sample("abcx", 2)} for _ in range(200))
+    rows = [(pick.choice("abc"), answer) for answer in answers]
+    outcomes = outcomes_of(spark, *rows).union(outcomes_of(spark, *rows[:50], ("d", None)).replace("m", "n", "model"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        roc = curves.Curves(outcomes)
+    assert_rows(roc.areas(), curves.area_under_curves(roc.points()))
+    assert not re.search(r"\b(Exchange|threshold)\b", plan_of(roc.areas()))
+
+
 def test_crowded_probabilities_stay_apart(spark, crowded, as_if_large):
     assert_rows(ranking.class_auc(spark, crowded), run_sql(crowded, ranking_sql.CLASS_AUC))
 
