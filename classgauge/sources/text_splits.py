@@ -21,6 +21,7 @@ from classgauge.sources.tree import FILES_PER_TASK, list_text_files
 
 SPLIT_BYTES = 32 * 2**20
 
+_BYTES_PER_TASK = 32 * 2**20
 _LINES_PER_BLOCK = 1000
 _BLOCKS = "file_id bigint, run string, header binary, lines_before bigint, lines array<binary>"
 
@@ -45,12 +46,13 @@ def read_line_blocks(spark: SparkSession, root: str, extension: str) -> DataFram
     """The non-empty lines of ``list_text_files`` in blocks, as bytes.
 
     A block has its file's ``file_id``, ``run`` and first line as ``header``, the number of ``lines_before`` it
-    in that file, and its ``lines``.
+    in that file, and its ``lines``. What is appended after the listing is left out. It is an error if a range has
+    another number of lines when it is read than when it was counted, since later lines would be misnumbered.
     """
     files, folder = list_text_files(spark, root, extension)
     (system, base), size = folder.for_tasks(), F.col("size_bytes")
     count, total = files.agg(F.count("*"), F.sum(size)).first()
-    tasks = max(spark.sparkContext.defaultParallelism, count // FILES_PER_TASK, (total or 0) // SPLIT_BYTES)
+    tasks = max(spark.sparkContext.defaultParallelism, count // FILES_PER_TASK, (total or 0) // _BYTES_PER_TASK)
 
     @F.arrow_udf("count bigint, first binary")
     def measure(paths: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -61,8 +63,10 @@ def read_line_blocks(spark: SparkSession, root: str, extension: str) -> DataFram
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for place, split in enumerate(batch.select(["path", "start", "end"]).to_pylist()):
+            for place, split in enumerate(batch.select(["path", "start", "end", "count"]).to_pylist()):
                 lines = _lines(system, f"{base}/{split['path']}", split["start"], split["end"])
+                if len(lines) != split["count"]:
+                    raise OSError(f"{base}/{split['path']} was changed while it was being read.")
                 blocks = pa.array(batched(lines, _LINES_PER_BLOCK), pa.list_(pa.binary()))
                 own = batch.take(np.full(len(blocks), place))
                 before = pc.add(own["lines_before"], np.arange(len(blocks)) * _LINES_PER_BLOCK)
@@ -74,7 +78,7 @@ def read_line_blocks(spark: SparkSession, root: str, extension: str) -> DataFram
     splits = splits.repartition(tasks, "file_id", "start")
     so_far = Window.partitionBy("file_id").orderBy("start")
     placed = splits.withColumn("found", measure("path", "start", "end")).select(
-        *("file_id", "run", "path", "start", "end"),
+        *("file_id", "run", "path", "start", "end", "found.count"),
         F.first("found.first", ignorenulls=True).over(so_far).alias("header"),
         (F.sum("found.count").over(so_far) - F.col("found.count")).alias("lines_before"),
     )

@@ -90,6 +90,15 @@ def test_one_file_is_read_by_several_tasks_with_the_same_records(spark, tmp_path
     )
 
 
+def test_a_file_may_grow_while_it_is_read_but_not_lose_lines(spark, tmp_path):
+    blocks = text_splits.read_line_blocks(spark, write_files(tmp_path, {"saved.csv": b"head\n1\n2\n"}), "csv")
+    write_files(tmp_path, {"saved.csv": b"head\n1\n2\n3\n"})
+    assert tuples(blocks, "lines") == [([b"head", b"1", b"2"],)]
+    write_files(tmp_path, {"saved.csv": b"head\n1\n"})
+    with pytest.raises(Exception, match="saved.csv was changed while it was being read"):
+        blocks.count()
+
+
 def test_summary_files_hold_exactly_the_short_form(spark, tmp_path, workspace):
     rows = [(1, "first", "é", guess, None, at(0)) for guess in ("é", "é", None)]
     exchange.write_eval_summaries(spark, write_tables(tmp_path, saved_predictions=rows), workspace.path)
