@@ -1,16 +1,17 @@
 """Exact top-k search by inner product, with cover trees over the queries and the data.
 
-The top of the index is shared: a bounded set of pivots cuts all vectors into cells with covering radii, and
-large cells into blocks. A query first searches one block of its best cell, which gives a floor for its kth
-score, and is then sent only to the cells that could reach that floor. Wherever a block of queries meets
-a block of vectors, both are indexed and searched by ``DualTreeSearch``.
+The top of the index is shared: a bounded set of pivots cuts all vectors into cells, a large cell is cut by distance
+from its pivot into shells, each with a covering radius of its own, and a large shell into blocks. A query first
+searches one block of its best cell, which gives a floor for its kth score, and is then sent only to the shells that
+could reach that floor. Wherever a block of queries meets a block of vectors, both are indexed and searched by
+``DualTreeSearch``.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classgauge.functions.vectors import is_finite
@@ -18,10 +19,13 @@ from classgauge.llm.arrays import list_array
 from classgauge.llm.cover_tree import LOWEST_SCORE, OVERFLOW, DualTreeSearch, farthest_first, score_bounds
 from classgauge.llm.tables import StoredRows, scratch_tables, stored
 from classgauge.operators.ordering import top_rows
+from classgauge.runtime import broadcast_if_small
 
 MAX_PIVOTS = 512
+MAX_SHELLS = 32
 PIVOT_SAMPLE = 4096
 
+_SHELL = ["cell", "shell"]
 _MATCHES = "query_no bigint, query_id bigint, vec_id bigint, score bigint"
 
 
@@ -62,6 +66,31 @@ def _search_block(queries: pa.Table, vectors: pa.Table, width: int, k: int) -> p
     return named.append_column("vec_id", pa.array(vec_id)).append_column("score", pa.array(score))
 
 
+def _pivots(sample: np.ndarray, most: int) -> np.ndarray:
+    """The means of well-separated groups. The farthest points themselves lie at the rim, which doubles the radii."""
+    centres, nearest, _ = farthest_first(sample, most)
+    return np.array([sample[nearest == group].mean(axis=0) for group in range(len(centres))])
+
+
+def _with_shells(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Number each vector's ``shell`` within its cell. Shells hold about equally many, a block's worth if they can."""
+    quantiles = F.percentile_approx("distance", [n / MAX_SHELLS for n in range(MAX_SHELLS)], 1000).alias("quantiles")
+    shells = F.least(F.ceil(F.count("*") / block_rows), F.lit(MAX_SHELLS)).alias("shells")
+    edges = F.filter("quantiles", lambda _, n: (n > 0) & (n * F.col("shells") % MAX_SHELLS < F.col("shells")))
+    cells = broadcast_if_small(placed.groupBy("cell").agg(quantiles, shells).select("cell", edges.alias("edges")))
+    shell = F.size(F.filter("edges", lambda edge: edge < F.col("distance")))
+    return placed.join(cells, "cell").withColumn("shell", shell).drop("edges")
+
+
+def _shell_table(vectors: DataFrame, block_rows: int) -> DataFrame:
+    """Each shell's ``radius`` and ``blocks``. The outermost well-filled one of a cell ``opens`` its search."""
+    shells = vectors.groupBy(*_SHELL).agg(F.count("*").alias("rows"), F.max("distance").alias("radius"))
+    promise = F.least("rows", F.lit(block_rows // 2)).desc(), F.desc("radius")
+    opens = F.row_number().over(Window.partitionBy("cell").orderBy(*promise)) == 1
+    blocks = F.ceil(F.col("rows") / block_rows)
+    return broadcast_if_small(shells.select(*_SHELL, "radius", blocks.alias("blocks"), opens.alias("opens")))
+
+
 class VectorIndex:
     """All of ``vectors`` (``vec_id``, integer ``vector``), stored by cell. Only the pivots come from a sample."""
 
@@ -72,14 +101,14 @@ class VectorIndex:
         self.block_rows, self.width = block_rows, width or 1
         sample = vectors.orderBy(F.xxhash64("row_no")).limit(PIVOT_SAMPLE).toArrow()["vector"]
         points = _matrix(sample, self.width).astype(np.float64) if count else np.zeros((1, self.width))
-        self.pivots = points[farthest_first(points, min(1 + 2 * count // block_rows, MAX_PIVOTS))[0]]
+        self.pivots = _pivots(points, min(1 + 2 * count // block_rows, MAX_PIVOTS))
 
         placed = vectors.withColumn("placed", self._nearest_pivot())
         self._stored = numbered.replaced_by(placed.select(*vectors.columns, "placed.*"))
-        self.vectors = self._stored.rows
-        self.radii, self.blocks = np.zeros(len(self.pivots)), np.ones(len(self.pivots), np.int64)
-        for cell, rows, radius in self.vectors.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-            self.radii[cell], self.blocks[cell] = radius, -(-rows // block_rows)
+        self.vectors = _with_shells(self._stored.rows, block_rows)
+        self.shells, self.radii = _shell_table(self.vectors, block_rows), np.zeros(len(self.pivots))
+        for cell, radius in self.shells.groupBy("cell").max("radius").collect():
+            self.radii[cell] = radius
 
     def discard(self) -> None:
         """Remove the stored index. Results that it gave stay readable."""
@@ -100,30 +129,33 @@ class VectorIndex:
         with scratch_tables() as store:
             queries = store(numbered.withColumn("vector", scoring_part))
             first_visits = store(queries.withColumns({"floor": no_floor, "cell": self._best_cell()}))
-            floors = self._visit(first_visits, k, first_block_only=True).where(F.col("rank") == k)
+            openings = first_visits.join(self.shells, "cell").where("opens")
+            floors = self._visit(openings, k, first_block_only=True).where(F.col("rank") == k)
             floored = queries.join(floors.select("query_no", "score"), "query_no", "left")
             floor = F.when(F.col("score") > -OVERFLOW, F.col("score")).otherwise(no_floor)
-            visits = floored.withColumn("floor", floor).withColumn("cell", F.explode(self._reachable_cells()))
-            best = self._visit(store(visits.drop("score")), k, first_block_only=False)
+            cells = floored.withColumn("floor", floor).select("*", F.inline(self._reachable_cells()))
+            visits = store(cells.drop("score")).join(self.shells, "cell").where("radius >= least_radius")
+            best = self._visit(visits, k, first_block_only=False)
             score = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(_too_large("A score of vector %d"))
             return stored(best.select("query_id", "rank", "vec_id", score.alias("score")))
 
     def _visit(self, visits: DataFrame, k: int, first_block_only: bool) -> DataFrame:
-        """Search the blocks of each query's ``cell``, a bounded tile of queries at a time, and rank what is found."""
-        tile_counts = np.zeros(len(self.pivots), np.int64)
-        for cell, rows in visits.groupBy("cell").count().collect():
-            tile_counts[cell] = -(-rows // self.block_rows)
-        blocks, tiles = (F.lit(counts.tolist())[F.col("cell")] for counts in (self.blocks, tile_counts))
-        searched = F.lit(1) if first_block_only else blocks
+        """Search the blocks of each query's shell, a bounded tile of queries at a time, and rank what is found."""
+        tile_count = F.ceil(F.count("*") / self.block_rows).alias("tiles")
+        visited = broadcast_if_small(visits.groupBy(*_SHELL, "blocks").agg(tile_count))
+        blocks, tiles, meeting = F.col("blocks"), F.col("tiles"), [*_SHELL, "block", "tile"]
+        searched = F.lit(1).cast("bigint") if first_block_only else blocks
 
         def each_below(count: Column) -> Column:
             return F.explode(F.sequence(F.lit(0), count - 1))
 
-        asked = visits.withColumn("block", each_below(searched)).withColumn("tile", F.pmod(F.hash("query_no"), tiles))
-        held = self.vectors.withColumn("block", F.pmod(F.hash("row_no"), blocks))
-        held = held.where((F.col("block") < searched) & (tiles > 0)).withColumn("tile", each_below(tiles))
+        asked = visits.drop("blocks").join(visited, _SHELL).withColumn("tile", F.pmod(F.hash("query_no"), tiles))
+        asked = asked.withColumn("block", each_below(searched)).select(*meeting, "query_no", "query_id", "vector", "floor")
+        held = self.vectors.join(visited, _SHELL)
+        held = held.withColumn("block", F.pmod(F.hash("row_no"), blocks)).where(F.col("block") < searched)
+        held = held.withColumn("tile", each_below(tiles)).select(*meeting, "vec_id", "vector")
         search = partial(_search_block, width=self.width, k=k)
-        meetings = asked.groupBy("cell", "block", "tile").cogroup(held.groupBy("cell", "block", "tile"))
+        meetings = asked.groupBy(*meeting).cogroup(held.groupBy(*meeting))
         matches = meetings.applyInArrow(lambda left, right: search(left, right), _MATCHES)
         return top_rows(matches, ["query_no"], [F.desc("score"), "vec_id"], k)
 
@@ -149,12 +181,18 @@ class VectorIndex:
         return best_cell("vector")
 
     def _reachable_cells(self) -> Column:
+        """Each ``cell`` that could match a query's floor, and the ``least_radius`` at which its vectors could."""
         pivots, radii, width = self.pivots, self.radii, self.width
 
-        @F.arrow_udf("array<bigint>")
+        @F.arrow_udf("array<struct<cell: bigint, least_radius: double>>")
         def reachable_cells(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            bounds = score_bounds(_matrix(vectors, width).astype(np.float64), 0.0, pivots, radii)
-            reachable = bounds >= floors.to_numpy()[:, None]
-            return list_array(reachable.sum(axis=1), np.nonzero(reachable)[1])
+            points = _matrix(vectors, width).astype(np.float64)
+            to_spare = score_bounds(points, 0.0, pivots, radii) - floors.to_numpy()[:, None]
+            rows, cells = np.nonzero(to_spare >= 0)
+            # A bound falls by the query's length with each unit of radius, so a query of zeros ties everywhere.
+            lengths = np.linalg.norm(points, axis=1)[rows]
+            least = np.where(lengths > 0, radii[cells] - to_spare[rows, cells] / np.maximum(lengths, 1), 0.0)
+            reached = pa.record_batch({"cell": cells, "least_radius": least}).to_struct_array()
+            return list_array(np.bincount(rows, minlength=len(points)), reached)
 
         return reachable_cells("vector", "floor")

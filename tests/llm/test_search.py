@@ -75,6 +75,23 @@ def test_many_cells_blocks_and_tiles_with_a_hot_vector(spark, as_if_large):
     assert_rows(found, top_scores(vectors[::2], vectors, 4))
 
 
+def test_the_inner_shells_of_a_large_cell_are_passed_over(spark, as_if_large, monkeypatch):
+    visited, visit = [], search.VectorIndex._visit
+
+    def noting(index, visits, *others, **options):
+        visited.append((visits.count(), visits.where(f"floor = {LOWEST_SCORE}").count()))
+        return visit(index, visits, *others, **options)
+
+    monkeypatch.setattr(search.VectorIndex, "_visit", noting)
+    monkeypatch.setattr(search, "MAX_PIVOTS", 1)
+    vectors = list(enumerate([[0, 0], *np.random.default_rng(0).integers(-999, 999, (999, 2)).tolist()]))
+    rows = spark.createDataFrame(vectors, "vec_id bigint, vector array<bigint>")
+    index = search.VectorIndex(rows.coalesce(1), block_rows=100)
+    assert_rows(index.top_k(rows.where("vec_id % 20 = 0"), 3), top_scores(vectors[::20], vectors, 3))
+    shells, without_floor = visited[-1]
+    assert index.shells.count() == 10 and without_floor == 0 and shells < 0.7 * 50 * 10
+
+
 @pytest.mark.parametrize(
     ("indexed", "expected"),
     [([(1, [2, 0]), (2, [0, 3])], [(9, 1, 2, 3), (9, 2, 1, 2)]), ([], [])],
