@@ -48,6 +48,12 @@ def test_the_mixing_stage_repeats_documents_up_to_the_budget(apply_to_odd_rows):
     assert sum(sizes) == pytest.approx(1.5 * sum(len(words_of(row[1])) for row in odd_documents()), abs=100)
 
 
+def test_the_last_stage_encodes_every_row_as_the_library_does(spark, odd_corpus):
+    library = SentencePieceProcessor(model_proto=pieces.load_model(queries.PIECE_MODEL))
+    encoded = corpus_pipeline.tokenise(spark, read_table(spark, odd_corpus, "documents"), odd_corpus)
+    assert_rows(encoded.select("doc_id", "ids"), [(row[0], library.encode(row[1] or "")) for row in odd_documents()])
+
+
 def test_every_decision_reaches_the_token_ids(spark, odd_corpus):
     library = SentencePieceProcessor(model_proto=pieces.load_model(queries.PIECE_MODEL))
     rows = corpus_pipeline.run(spark, odd_corpus).collect()
