@@ -48,7 +48,10 @@ def _words_and_pairs(texts: pa.Array) -> tuple:
 
 
 def _block_windows(docs, counts, _hashes, rows, code, pairs, vocabulary, min_count: int, longest: int) -> pa.Table:
-    """For every word of a block, the frequent pairs that go on from it and the one that leads to it, counted."""
+    """For every word of a block, the frequent pairs that go on from it and the one that leads to it, counted.
+
+    Windows are ordered by length, so that a scan for long phrases skips the pages of short windows.
+    """
     languages, goes_on = docs["lang"].dictionary_encode(), np.zeros(len(code), bool)
     goes_on[pairs] = counts[len(code) :] >= min_count
     columns, reaches = [], counts[: len(code)] >= min_count
@@ -71,7 +74,7 @@ def _block_windows(docs, counts, _hashes, rows, code, pairs, vocabulary, min_cou
             "room": room,
             "weight": weights,
         }
-    )
+    ).sort_by("room")
 
 
 def _windows(docs: DataFrame, min_count: int, longest: int, block_bytes: int) -> DataFrame:
@@ -132,9 +135,14 @@ def _possibly_among(rows: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _extensions(parents: DataFrame, windows: DataFrame, min_count: int) -> DataFrame:
-    """The frequent phrases that add a word to a parent. One is ``enclosed`` if it always has the same neighbour."""
-    size = F.col("size")
-    places = windows.where("room > 1").withColumn("size", F.explode(F.sequence(F.lit(2), "room")))
+    """The frequent phrases that add a word to a parent. One is ``enclosed`` if it always has the same neighbour.
+
+    Windows are unfolded only to the lengths that these parents grow to.
+    """
+    size, grown_size = F.col("size"), F.size("heads") + 1
+    shortest, longest = map(F.lit, parents.agg(F.min(grown_size), F.max(grown_size)).first())
+    sizes = F.sequence(shortest, F.least("room", longest))
+    places = windows.where(F.col("room") >= shortest).withColumn("size", F.explode(sizes))
     places = _possibly_among(places.withColumn("phrase", _some_words("words", size - 1)), parents)
 
     def never_varies(neighbour: Column) -> Column:

@@ -1,4 +1,5 @@
 import random
+import re
 
 import duckdb
 import pytest
@@ -8,7 +9,7 @@ from classgauge.llm import phrases, queries, queries_sql
 from classgauge.llm.tables import read_table
 from tests.llm.brute_force import strongest_phrases
 from tests.llm.corpus import document, frame, odd_documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plans
 
 
 def _expected(rows: list[tuple], *settings: int) -> list[tuple]:
@@ -58,6 +59,14 @@ def test_prefixes_that_cannot_reach_the_last_rank_are_never_grown(spark, monkeyp
     assert "rocky" in grown and grown.isdisjoint(["the", "of", "and"])
 
 
+def test_a_step_scans_only_the_windows_that_are_long_enough_for_it(spark):
+    rows = [document(number, "one two three four") for number in range(3)]
+    with executed_plans(spark) as plans:
+        found = phrases.mine_phrases(frame(spark, rows), top=5, min_count=3, longest=4)
+    assert_rows(found, _expected(rows, 5, 3, 4))
+    assert set(re.findall(r"GreaterThanOrEqual\(room,(\d)\)", "".join(plans))) == {"2", "3", "4"}
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, n, left, right = 10**13 + 1, 3 * 10**15 + 7, 10**13 + 3, 3 * 10**13 + 1
     score = phrases.exact_score(*map(F.lit, (a, n, left, right)))
