@@ -24,7 +24,7 @@ from classgauge.llm.language import UNDETERMINED
 from classgauge.llm.tables import StoredRows
 from classgauge.llm.words import split_words, text_or_empty
 from classgauge.operators.ordering import top_rows
-from classgauge.runtime import session_settings
+from classgauge.runtime import checkpoint, session_settings
 
 # Punctuation and line ends, which no phrase crosses.
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -126,24 +126,33 @@ def _with_suffixes(chosen: DataFrame, phrases: DataFrame) -> DataFrame:
     return phrases.where("open").join(suffixes, _KEY, "left_semi").select(*_KEY, "n", "heads")
 
 
-def _possibly_among(rows: DataFrame, phrases: DataFrame) -> DataFrame:
-    """At least the rows whose phrase is one of ``phrases``, found without a shuffle by a filter of fixed size."""
-    word = F.pmod(F.xxhash64(*_KEY), F.lit(_FILTER_WORDS))
+def _with_size(windows: DataFrame, parents: DataFrame, sizes: range) -> DataFrame:
+    """The windows that may extend a parent, each with the lowest ``size`` at which it may.
+
+    That takes no shuffle of the windows, only a filter of fixed size, which may mistake a phrase for a parent.
+    """
+    word = F.when(F.isnotnull("phrase"), F.pmod(F.xxhash64(*_KEY), F.lit(_FILTER_WORDS)))
     bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash(lang, phrase), {6 * n}))" for n in range(3)))
-    marks = F.broadcast(phrases.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("marked")))
-    return rows.join(marks, (word == F.col("word")) & (F.col("marked").bitwiseAND(bits) == bits), "left_semi")
+    marks = F.broadcast(parents.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("marked")))
+    rows = windows.withColumn("size", F.lit(None).cast("int"))
+    for size in sizes:
+        prefix = F.when(F.isnull("size") & (F.col("room") >= size), F.substring_index("words", " ", size - 1))
+        tried = rows.withColumn("phrase", prefix).withColumn("word", word).join(marks, "word", "left")
+        found = F.when(F.col("marked").bitwiseAND(bits) == bits, size)
+        rows = tried.select(*windows.columns, F.coalesce("size", found).alias("size"))
+    return rows.where(F.isnotnull("size"))
 
 
 def _extensions(parents: DataFrame, windows: DataFrame, min_count: int) -> DataFrame:
     """The frequent phrases that add a word to a parent. One is ``enclosed`` if it always has the same neighbour.
 
-    Windows are unfolded only to the lengths that these parents grow to.
+    A phrase exists only once its prefixes are grown, so a window extends one parent at most. If the filter mistakes
+    a parent's own prefix for a parent, it hides all of that parent's windows. Such parents get a further pass,
+    and the shortest never need one.
     """
     size, grown_size = F.col("size"), F.size("heads") + 1
-    shortest, longest = map(F.lit, parents.agg(F.min(grown_size), F.max(grown_size)).first())
-    sizes = F.sequence(shortest, F.least("room", longest))
-    places = windows.where(F.col("room") >= shortest).withColumn("size", F.explode(sizes))
-    places = _possibly_among(places.withColumn("phrase", _some_words("words", size - 1)), parents)
+    shortest, longest = parents.agg(F.min(grown_size), F.max(grown_size)).first()
+    places = _with_size(windows.where(F.col("room") >= shortest), parents, range(shortest, longest + 1))
 
     def never_varies(neighbour: Column) -> Column:
         mark = F.when(neighbour.isNull(), 0).otherwise(F.xxhash64(neighbour).bitwiseOR(1))
@@ -154,7 +163,13 @@ def _extensions(parents: DataFrame, windows: DataFrame, min_count: int) -> DataF
     grown = places.groupBy("lang", _some_words("words", size).alias("grown"), size)
     frequent = grown.agg(F.sum("weight").alias("a"), enclosed).where(F.col("a") >= min_count)
     with_heads = frequent.withColumn("phrase", _some_words("grown", size - 1)).join(parents, _KEY)
-    return with_heads.select("lang", F.col("grown").alias("phrase"), "a", "n", "heads", "enclosed")
+    found = with_heads.select("lang", F.col("grown").alias("phrase"), "a", "n", "heads", "enclosed")
+
+    as_windows = parents.withColumnRenamed("phrase", "words").withColumn("room", F.size("heads"))
+    hidden = _with_size(as_windows, parents, range(shortest, longest)).withColumnRenamed("words", "phrase")
+    if hidden.isEmpty():
+        return found
+    return found.union(_extensions(checkpoint(hidden.select(parents.columns)), windows, min_count))
 
 
 def _scored(grown: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:

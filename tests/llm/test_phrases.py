@@ -9,7 +9,7 @@ from classgauge.llm import phrases, queries, queries_sql
 from classgauge.llm.tables import read_table
 from tests.llm.brute_force import strongest_phrases
 from tests.llm.corpus import document, frame, odd_documents, prose
-from tests.support import assert_rows, executed_plans
+from tests.support import assert_rows, executed_plans, plan_of
 
 
 def _expected(rows: list[tuple], *settings: int) -> list[tuple]:
@@ -67,6 +67,17 @@ def test_a_step_scans_only_the_windows_that_are_long_enough_for_it(spark):
     assert set(re.findall(r"GreaterThanOrEqual\(room,(\d)\)", "".join(plans))) == {"2", "3", "4"}
 
 
+def test_a_saturated_filter_loses_no_phrase_and_no_window_is_unfolded(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "_FILTER_WORDS", 1)
+    prefixes = [*(f"w{n}" for n in range(300)), "a b", "c d e"]
+    rows = [("en", prefix, 999, [9] * len(prefix.split())) for prefix in prefixes]
+    parents = spark.createDataFrame(rows, "lang string, phrase string, n bigint, heads array<bigint>")
+    rows = [("en", None, f"{prefix} z", len(prefix.split()) + 1, 5) for prefix in [*prefixes, "a", "c x"]]
+    grown = phrases._extensions(parents, spark.createDataFrame(rows, phrases._WINDOWS), 5)
+    assert_rows(grown.select("phrase", "a"), [(f"{prefix} z", 5) for prefix in prefixes])
+    assert "Generate" not in plan_of(grown)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, n, left, right = 10**13 + 1, 3 * 10**15 + 7, 10**13 + 3, 3 * 10**13 + 1
     score = phrases.exact_score(*map(F.lit, (a, n, left, right)))
