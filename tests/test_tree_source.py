@@ -111,6 +111,13 @@ def test_jobs_push_their_class_list_into_the_listing(spark, tmp_path):
     assert all(pushed in "".join(plans) for pushed in ("In(folder, [a,é ])", "EqualTo(depth,2)", "In(extension"))
 
 
+def test_each_reader_gets_one_sorted_range_of_paths(spark, tmp_path):
+    paths = sorted(f"{folder}/{number}.png" for folder in "abc" for number in range(100))
+    files = tree.list_files(spark, write_files(tmp_path, dict.fromkeys(paths, b"x")))
+    assert [row.path for row in files.collect()] == paths
+    assert files.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_paths_of_one_hash_get_ids_of_their_own(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tree, "_path_id", lambda: F.length("path").cast("bigint").alias("file_id"))
     ids = dict(tuples(tree.list_files(spark, write_files(tmp_path, FILES)), "file_id", "path"))
