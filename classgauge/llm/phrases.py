@@ -10,7 +10,7 @@ frequent at all, and each block keeps only its distinct windows of such pairs. T
 counts of the result are taken from their own words.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -126,21 +126,34 @@ def _with_suffixes(chosen: DataFrame, phrases: DataFrame) -> DataFrame:
     return phrases.where("open").join(suffixes, _KEY, "left_semi").select(*_KEY, "n", "heads")
 
 
-def _with_size(windows: DataFrame, parents: DataFrame, sizes: range) -> DataFrame:
+def _filter_place(key: Column) -> tuple[Column, Column]:
+    """For a phrase's hash, its word of the Bloom filter and its bits in that word."""
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(key, F.lit(n))) for n in range(3))
+    return F.pmod(key, F.lit(_FILTER_WORDS)).cast("int"), reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+
+
+def _filter_of(parents: DataFrame) -> Column:
+    """The parents' Bloom filter, as one array of fixed size that any row can look into."""
+    word, bits = _filter_place(F.xxhash64(*_KEY))
+    marks = parents.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    words = np.zeros(_FILTER_WORDS, np.int64)
+    words[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+    return parents.sparkSession.createDataFrame(pa.table({"marks": [words]})).scalar()
+
+
+def _with_size(windows: DataFrame, marks: Column, sizes: range) -> DataFrame:
     """The windows that may extend a parent, each with the lowest ``size`` at which it may.
 
-    That takes no shuffle of the windows, only a filter of fixed size, which may mistake a phrase for a parent.
+    That takes no shuffle or join of the windows, only the filter ``marks``, which may mistake a phrase for a parent.
     """
-    word = F.when(F.isnotnull("phrase"), F.pmod(F.xxhash64(*_KEY), F.lit(_FILTER_WORDS)))
-    bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash(lang, phrase), {6 * n}))" for n in range(3)))
-    marks = F.broadcast(parents.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("marked")))
-    rows = windows.withColumn("size", F.lit(None).cast("int"))
-    for size in sizes:
-        prefix = F.when(F.isnull("size") & (F.col("room") >= size), F.substring_index("words", " ", size - 1))
-        tried = rows.withColumn("phrase", prefix).withColumn("word", word).join(marks, "word", "left")
-        found = F.when(F.col("marked").bitwiseAND(bits) == bits, size)
-        rows = tried.select(*windows.columns, F.coalesce("size", found).alias("size"))
-    return rows.where(F.isnotnull("size"))
+    rows, lowest = windows, F.lit(None).cast("int")
+    for size in reversed(sizes):
+        key = F.when(F.col("room") >= size, F.xxhash64("lang", F.substring_index("words", " ", size - 1)))
+        rows, (word, bits) = rows.withColumn(f"key_{size}", key), _filter_place(F.col(f"key_{size}"))
+        lowest = F.when(F.bitwise_not(F.get(marks, word)).bitwiseAND(bits) == 0, size).otherwise(lowest)
+    # Spark would copy a deterministic expression into the condition below, and hash every prefix many times over.
+    computed_once = F.when(F.spark_partition_id() >= 0, lowest).alias("size")
+    return rows.select(*windows.columns, computed_once).where(F.isnotnull("size"))
 
 
 def _extensions(parents: DataFrame, windows: DataFrame, min_count: int) -> DataFrame:
@@ -150,9 +163,9 @@ def _extensions(parents: DataFrame, windows: DataFrame, min_count: int) -> DataF
     a parent's own prefix for a parent, it hides all of that parent's windows. Such parents get a further pass,
     and the shortest never need one.
     """
-    size, grown_size = F.col("size"), F.size("heads") + 1
+    size, grown_size, marks = F.col("size"), F.size("heads") + 1, _filter_of(parents)
     shortest, longest = parents.agg(F.min(grown_size), F.max(grown_size)).first()
-    places = _with_size(windows.where(F.col("room") >= shortest), parents, range(shortest, longest + 1))
+    places = _with_size(windows.where(F.col("room") >= shortest), marks, range(shortest, longest + 1))
 
     def never_varies(neighbour: Column) -> Column:
         mark = F.when(neighbour.isNull(), 0).otherwise(F.xxhash64(neighbour).bitwiseOR(1))
@@ -166,7 +179,7 @@ def _extensions(parents: DataFrame, windows: DataFrame, min_count: int) -> DataF
     found = with_heads.select("lang", F.col("grown").alias("phrase"), "a", "n", "heads", "enclosed")
 
     as_windows = parents.withColumnRenamed("phrase", "words").withColumn("room", F.size("heads"))
-    hidden = _with_size(as_windows, parents, range(shortest, longest)).withColumnRenamed("words", "phrase")
+    hidden = _with_size(as_windows, marks, range(shortest, longest)).withColumnRenamed("words", "phrase")
     if hidden.isEmpty():
         return found
     return found.union(_extensions(checkpoint(hidden.select(parents.columns)), windows, min_count))

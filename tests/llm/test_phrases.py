@@ -78,6 +78,17 @@ def test_a_saturated_filter_loses_no_phrase_and_no_window_is_unfolded(spark, mon
     assert "Generate" not in plan_of(grown)
 
 
+def test_a_step_joins_no_window_and_hashes_each_prefix_once(spark):
+    prefixes = ["a", "b c", "d e f", "g h i j"]
+    rows = [("en", prefix, 999, [9] * len(prefix.split())) for prefix in prefixes]
+    parents = spark.createDataFrame(rows, "lang string, phrase string, n bigint, heads array<bigint>")
+    rows = [("en", None, f"{prefix} z", len(prefix.split()) + 1, 5) for prefix in [*prefixes, "b", "d x"]]
+    grown = phrases._extensions(parents, spark.createDataFrame(rows, phrases._WINDOWS), 5)
+    plan = plan_of(grown)
+    assert re.findall(r"Join type: (\w+)", plan) == ["Inner"] and plan.count("xxhash64(lang") == len(prefixes)
+    assert_rows(grown.select("phrase", "a"), [(f"{prefix} z", 5) for prefix in prefixes])
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, n, left, right = 10**13 + 1, 3 * 10**15 + 7, 10**13 + 3, 3 * 10**13 + 1
     score = phrases.exact_score(*map(F.lit, (a, n, left, right)))

@@ -58,6 +58,8 @@ def run_sql(source: str, statement: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet(?)", [str(files)])
+        if (documents := Path(source) / "documents.parquet").exists():
+            connection.read_parquet(str(documents)).create_view("documents")
         return connection.sql(statement).to_arrow_table()
 
 
