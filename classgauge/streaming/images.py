@@ -11,7 +11,7 @@ from classgauge.operators.identity import fingerprint
 from classgauge.operators.scoring import scored
 from classgauge.operators.uploads import is_accepted
 from classgauge.sources.files import literal_path
-from classgauge.sources.inputs import Source, read_table
+from classgauge.sources.inputs import ContentCarrier, Source, read_table
 from classgauge.sources.merging import BucketedTable
 from classgauge.sources.store import Workspace
 from classgauge.streaming.runner import append_streams, first_seen, follow_images, run_stream, stream_table
@@ -25,7 +25,7 @@ def stream_image_ingest(spark: SparkSession, source: Source, output: str | None
     """
     workspace = Workspace(spark, output).reserved_for("stream_image_ingest")
     log, held = workspace.table("ingest_log"), BucketedTable(workspace.root / "held_digests", "sha256")
-    is_new = F.col("status") == OK
+    is_new, carrier = F.col("status") == OK, ContentCarrier(source)
 
     def store(images: DataFrame, load: str) -> None:
         if not log.has_load(load):
@@ -33,8 +33,9 @@ def stream_image_ingest(spark: SparkSession, source: Source, output: str | None
             new = held.without_stored(originals(prints)).select("file_id", F.lit(OK).alias("status"))
             status = F.when(F.isnull("sha256"), REJECTED).otherwise(F.coalesce("status", F.lit(DUPLICATE)))
             log.append(prints.join(new, "file_id", "left").withColumn("status", status), load)
-        logged, pictures = log.read(load), images.select("file_id", "label", "file_name", "content")
-        workspace.table("image_store").append(without_images(pictures, logged.where(~is_new)), load)
+        logged, pictures = log.read(load), images.select("file_id", "label", "file_name", carrier.column)
+        new_pictures = carrier.with_content(without_images(pictures, logged.where(~is_new)))
+        workspace.table("image_store").append(new_pictures, load)
         held.append(logged.where(is_new).select("sha256"), load)
 
     follow_images(workspace, source, store)

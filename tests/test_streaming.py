@@ -3,9 +3,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from classgauge.sources import inputs
 from classgauge.sources.inputs import Inputs
-from classgauge.streaming import answers, answers_sql, images, images_sql
+from classgauge.sources.tree import file_contents
+from classgauge.streaming import answers, answers_sql, images, images_sql, runner
 from tests.support import assert_rows, at, image_rows, run_sql, tuples, write_files, write_rows, write_tables
 
 
@@ -130,3 +133,30 @@ def test_a_growing_tree_is_followed_without_a_copy_and_old_statuses_stay(spark,
     assert len(second) == 5 and sorted(status for *_, status in set(second) - set(first)) == ["OK", "OKDuplicate"]
     assert tuples(workspace.read("image_store"), "content") == [(b"new",), (b"same",)]
     assert not Path(workspace.path, "inbox").exists()
+
+
+def test_a_followed_tree_is_handed_over_in_ranges_of_paths(spark, tmp_path, workspace):
+    paths, handed = sorted(f"{folder}/{number}.png" for folder in "abc" for number in range(100)), []
+    source = Inputs(tree=write_files(tmp_path / "tree", dict.fromkeys(paths, b"x")))
+    runner.follow_images(workspace, source, lambda rows, _load: handed.extend(row.path for row in rows.collect()))
+    assert handed == paths
+
+
+def test_only_the_new_pictures_of_a_tree_are_read_again_for_the_store(spark, tmp_path, workspace, monkeypatch):
+    reads = tmp_path / "reads"
+
+    def noted_contents(session, root):
+        @F.udf("string")
+        def noted(path):
+            with reads.open("a") as log:
+                log.write(f"{path}\n")
+            return path
+
+        return file_contents(session, root, noted("path"))
+
+    for module in (runner, inputs):
+        monkeypatch.setattr(module, "file_contents", noted_contents)
+    files = {f"a/{number}.png": b"same" for number in range(20)} | {"b/1.png": b"other"}
+    images.stream_image_ingest(spark, Inputs(tree=write_files(tmp_path / "tree", files)), workspace.path)
+    assert tuples(workspace.read("image_store"), "label", "content") == [("a", b"same"), ("b", b"other")]
+    assert len(reads.read_text().split()) == len(files) + 2
