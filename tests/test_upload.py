@@ -164,5 +164,10 @@ def test_an_upload_can_be_limited_to_a_work_list(spark, tmp_path, workspace):
     results = [(1, "main", 1, "a", 0, "OK", at(0)), (2, "main", 1, "a", 1, "ErrorSize", at(0))]
     source = write_tables(tmp_path, class_names=[("a", "A")], image_files=files, upload_results=results)
     upload.resume_upload(spark, source, str(tmp_path / "open"))
-    upload.upload_with_user_uploader(spark, source, workspace.path, work_list=str(tmp_path / "open"))
+
+    def accepting(_label, batch):
+        return ["OK"] * len(batch)
+
+    work_list = str(tmp_path / "open")
+    upload.upload_with_user_uploader(spark, source, workspace.path, uploader=accepting, work_list=work_list)
     assert tuples(workspace.read("upload_log"), "file_id") == [(1,), (2,)]
