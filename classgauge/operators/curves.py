@@ -2,8 +2,8 @@
 
 Two things keep these cheap. Absent tags are never expanded: they all have probability 0,
 so they form each curve's last step, whose size follows from the class totals. And equal
-probabilities are counted before the one shuffle that sorts them, after which each curve is
-accumulated where it lies, by as many tasks as its length calls for.
+probabilities are counted in bounded batches before the one shuffle that sorts them, after which
+each curve is accumulated where it lies, by as many tasks as its length calls for.
 """
 
 from collections.abc import Sequence
@@ -44,14 +44,15 @@ def one_vs_rest(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _sides() -> dict[str, Column]:
+    """The counts that a ``one_vs_rest`` row adds to."""
+    positive = F.col("positive")
+    return {"new_tp": positive, "new_fp": ~positive, "listed": positive.isNull() | positive}
+
+
 def side_counts() -> list[Column]:
     """Aggregates over ``one_vs_rest`` rows: ``new_tp``, ``new_fp``, and ``listed`` outcomes of the class."""
-    positive = F.col("positive")
-    return [
-        F.count_if(positive).alias("new_tp"),
-        F.count_if(~positive).alias("new_fp"),
-        F.count_if(positive.isNull() | positive).alias("listed"),
-    ]
+    return [F.count_if(counts).alias(name) for name, counts in _sides().items()]
 
 
 def class_totals(steps: DataFrame, *aggregates: Column) -> DataFrame:
@@ -133,8 +134,10 @@ class Curves:
     """
 
     def __init__(self, outcomes: DataFrame, corners: bool = False):
-        counted = one_vs_rest(outcomes).groupBy(*CURVE, F.col("probability").alias("threshold")).agg(*side_counts())
-        sums = RangeSums(counted, CURVE, [F.desc("threshold")], corners, tp=F.col("new_tp"), fp=F.col("new_fp"))
+        ones = (F.when(counts, 1).otherwise(0).cast("bigint").alias(name) for name, counts in _sides().items())
+        steps = one_vs_rest(outcomes).select(*CURVE, F.col("probability").alias("threshold"), *ones)
+        amounts = {"tp": F.col("new_tp"), "fp": F.col("new_fp")}
+        sums = RangeSums(steps, CURVE, [F.desc("threshold")], corners, [*CURVE, "threshold"], **amounts)
         inner = (F.col("threshold") > 0).cast("int")
         totals = {"listed": F.col("listed"), "inner": inner, "zero_tp": F.col("new_tp") * (1 - inner)}
         facts = {"twice_lost": _twice_lost_in_slice(), "slice_tp": F.sum("new_tp")}

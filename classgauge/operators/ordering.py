@@ -5,19 +5,23 @@ cut into *slices*; sums then run within one slice, and each slice adds the total
 group's earlier slices. However large a class is, no task holds more than its share.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from classgauge.operators.packing import Batches, PackedRows
 from classgauge.runtime import broadcast_if_small, checkpoint
 
 SLICE = "slice_no"
 _SLICE_BITS = 17
+_BATCHES_PER_MERGE = 16
+_ROWS_PER_SORT = 2**19
 
 Order = Sequence[Column | str]
 
@@ -59,21 +63,84 @@ def _equals_next(batch: pa.StructArray, following: pa.StructArray | None) -> pa.
     return reduce(pc.and_, map(pc.equal, batch.flatten(), ahead.flatten())).fill_null(False).cast(pa.int64())
 
 
-def _sums_so_far(amounts: Mapping[str, Column], mark_repeats: bool) -> Column:
-    """A struct of each non-null integer amount's sum over the partition's rows up to and including this one."""
-    names = [*amounts, "repeats", "repeated"] if mark_repeats else list(amounts)
+def _merge_nearby_ties(rows: DataFrame, keys: Sequence[str]) -> PackedRows:
+    """Add up the rows of equal ``keys`` within a few Arrow batches at a time.
 
-    @F.arrow_udf(", ".join(f"{name} bigint" for name in names))
-    def sums_so_far(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        carried = [0] * len(names)
-        for batch, following in pairwise(chain(batches, [None])):
-            marks = [_equals_next(batch, following)] if mark_repeats else []
-            sums = [pc.cumulative_sum(values, start) for values, start in zip([*batch.flatten(), *marks], carried)]
-            carried = [values[-1].as_py() for values in sums]
-            yield pa.StructArray.from_arrays([*sums, *marks], names)
-
-    fields = (amount.cast("bigint").alias(name) for name, amount in amounts.items())
-    return sums_so_far.asNondeterministic()(F.struct(*fields))
+    That keeps a frequent key from flooding one task. A ``groupBy`` would too, but it holds all of a task's keys.
+    """
+    sums = {f"{name}_sum": name for name in rows.columns if name not in keys}
+    columns = rows.columns
+
+    def merge(batches: Batches) -> Batches:
+        for some in batched(batches, _BATCHES_PER_MERGE):
+            groups = pa.Table.from_batches(some).group_by(keys, use_threads=False)
+            merged = groups.aggregate([(name, "sum") for name in sums.values()])
+            yield from merged.rename_columns(sums).select(columns).to_batches()
+
+    return PackedRows(rows, merge, rows.schema)
+
+
+def _ties_with_previous(values: pa.Array) -> np.ndarray:
+    """For each value after the first, whether it sorts like the one before. Nulls tie, and so do NaNs."""
+    before, after = values[:-1], values[1:]
+    both_nan = pc.and_(pc.not_equal(before, before), pc.not_equal(after, after))
+    both_null = pc.and_(before.is_null(), after.is_null())
+    return pc.coalesce(pc.or_(pc.equal(before, after), both_nan), both_null).to_numpy(zero_copy_only=False)
+
+
+def _merge_sorted_ties(batches: Batches, keys: Sequence[str]) -> Batches:
+    """Add up each run of equal ``keys``. A batch's last run waits for the next batch, in which it may go on."""
+    waiting = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        ties = np.logical_and.reduce([_ties_with_previous(rows[name]) for name in keys])
+        starts = np.flatnonzero(np.append(True, ~ties))
+        columns = [
+            values.take(starts) if name in keys else np.add.reduceat(values.to_numpy(), starts)
+            for name, values in zip(rows.schema.names, rows.columns)
+        ]
+        merged = pa.record_batch(columns, schema=rows.schema)
+        waiting = [merged[-1:]]
+        if len(merged) > 1:
+            yield merged[:-1]
+    yield from waiting
+
+
+def _with_sums_so_far(
+    rows: DataFrame, amounts: Mapping[str, Column], mark_repeats: bool, tie_keys: Sequence[str]
+) -> DataFrame:
+    """Checkpoint the rows with their ``position`` in the partition, and each non-null integer amount's sum so far."""
+    summed, names = list(amounts), [*amounts, "repeats", "repeated"] if mark_repeats else list(amounts)
+
+    def add_sums(batches: Batches) -> Batches:
+        carried, seen = [0] * len(names), 0
+        for batch, following in pairwise(chain(_merge_sorted_ties(batches, tie_keys) if tie_keys else batches, [None])):
+            own, kept = batch.select(summed), batch.drop_columns(summed)
+            ahead = None if following is None else following.select(summed).to_struct_array()
+            marks = [_equals_next(own.to_struct_array(), ahead)] if mark_repeats else []
+            sums = [pc.cumulative_sum(values, start) for values, start in zip([*own.columns, *marks], carried)]
+            positions = pa.array(np.arange(len(batch)) + seen + 1)
+            carried, seen = [values[-1].as_py() for values in sums], seen + len(batch)
+            yield pa.record_batch([*kept.columns, *sums, *marks, positions], [*kept.schema.names, *names, "position"])
+
+    result = rows.withColumns(dict.fromkeys([*names, "position"], F.lit(None).cast("bigint"))).schema
+    with_amounts = rows.withColumns({name: amount.cast("bigint") for name, amount in amounts.items()})
+    return PackedRows(with_amounts, add_sums, result).rows
+
+
+def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    return ranged.withColumn(SLICE, F.spark_partition_id())
+
+
+def _sorted_counts(rows: DataFrame, group: Sequence[str], order: Order, tie_keys: Sequence[str]) -> DataFrame:
+    """``_sorted_slices`` of bounded size for rows of counts, of which some that tie are added up first."""
+    merged = _merge_nearby_ties(rows, tie_keys)
+    slices = merged.count() // _ROWS_PER_SORT
+    how_many = [slices] if slices > rows.sparkSession.sparkContext.defaultParallelism else []
+    # A slice holds few groups, so a cheap sort on the order alone spares the full sort most comparisons of names.
+    nearly_sorted = merged.rows.repartitionByRange(*how_many, *group, *order).sortWithinPartitions(*order)
+    return nearly_sorted.withColumn(SLICE, F.spark_partition_id()).sortWithinPartitions(*group, *order)
 
 
 class RangeSums:
@@ -84,20 +151,29 @@ class RangeSums:
 
     With ``mark_repeats``, a row is ``repeated`` if the next one of its partition has the same amounts, and
     ``repeats`` is the running sum of those marks.
+
+    With ``tie_keys``, the names of the columns of group and order, rows that tie become one. All other columns must
+    be non-null counts, and are added up. The number of slices then grows with the rows, and a task's memory doesn't.
     """
 
     def __init__(
-        self, rows: DataFrame, group: Sequence[str], order: Order, mark_repeats: bool = False, **amounts: Column
+        self,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Order,
+        mark_repeats: bool = False,
+        tie_keys: Sequence[str] = (),
+        **amounts: Column,
     ):
         self._group, self._amounts = list(group), {"position": F.lit(1), **amounts}
         if mark_repeats:
             self._amounts["repeats"] = F.col("repeated")
-        ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-        if amounts:
-            ranged = ranged.withColumn("sums", _sums_so_far(amounts, mark_repeats)).select(*rows.columns, "sums.*")
-        places = {SLICE: F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+        ranged = _sorted_counts(rows, group, order, tie_keys) if tie_keys else _sorted_slices(rows, group, order)
         # Spark samples the range bounds; the checkpoint fixes one cut for every later reader and retry.
-        self._rows = checkpoint(ranged.withColumns(places))
+        if amounts or tie_keys:
+            self._rows = _with_sums_so_far(ranged, amounts, mark_repeats, [*tie_keys, SLICE] if tie_keys else [])
+        else:
+            self._rows = checkpoint(ranged.withColumn("position", F.monotonically_increasing_id()))
 
     def offsets(self, facts: Mapping[str, Column] | None = None, **others: Column) -> DataFrame:
         """Per group and slice, whether it ``opens`` the group, and the group's ``<name>_total`` of all amounts.

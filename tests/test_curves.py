@@ -6,11 +6,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
-from classgauge.operators import curves
+from classgauge.operators import curves, ordering
 from classgauge.plans import ranking, ranking_sql
 from classgauge.runtime import session_settings
-from tests.support import assert_rows, at, plan_of, run_sql, tuples, write_tables
+from tests.support import assert_rows, at, executed_plans, plan_of, run_sql, tuples, write_tables
 
 
 def outcomes_of(spark, *rows):
@@ -85,6 +86,29 @@ def test_areas_from_the_slices_equal_the_trapezoids_and_read_no_points(spark, as
     assert not re.search(r"\b(Exchange|threshold)\b", plan_of(roc.areas()))
 
 
+def test_no_task_hashes_or_sorts_more_than_a_bounded_share_of_the_probabilities(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_ROWS_PER_SORT", 500)
+    count = 2000 * spark.sparkContext.defaultParallelism
+    outcomes = spark.range(count).selectExpr("'m' AS model", "'a' AS true_label", "map('a', 1 / (id + 1)) AS probs")
+    with executed_plans(spark) as plans:
+        points = curves.curve_points(outcomes)
+    assert not re.search(r"Keys \[\d+\]: .*(threshold|probability)", "".join(plans))
+    sizes = [size for _, size in tuples(points.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == count + 1 and max(sizes) < 1000
+
+
+def test_ties_across_tasks_and_batches_are_one_point(spark, as_if_large):
+    pick = random.Random(8)
+    rows = [(pick.choice("ab"), {"a": pick.choice([0.5, 0.5, 0.0, -0.0, pick.randrange(9) / 8])}) for _ in range(600)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        points = curves.curve_points(outcomes_of(spark, *rows)).where("label = 'a' AND point_no > 0")
+    expected = [
+        (number, level, *(sum(truth == side and probs["a"] >= level for truth, probs in rows) for side in "ab"))
+        for number, level in enumerate(sorted({probs["a"] for _, probs in rows}, reverse=True), 1)
+    ]
+    assert tuples(points, "point_no", "threshold", "tp", "fp") == expected
+
+
 def test_crowded_probabilities_stay_apart(spark, crowded, as_if_large):
     assert_rows(ranking.class_auc(spark, crowded), run_sql(crowded, ranking_sql.CLASS_AUC))
 
