@@ -6,10 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from classgauge.plans import comparison, errors, evaluation, exchange
-from classgauge.sources import text_splits
+from classgauge.sources import text_splits, wide_csv
 from classgauge.sources.inputs import Inputs
 from classgauge.sources.prediction_csv import parse_prediction_csv
-from tests.support import assert_rows, at, executed_plans, read_rows, scans_of, tuples, write_files, write_tables
+from tests.support import (
+    assert_rows,
+    at,
+    executed_plans,
+    plan_of,
+    read_rows,
+    scans_of,
+    tuples,
+    write_files,
+    write_tables,
+)
 
 ANSWERS = [
     (1, "v1", 11, "é, x ", at(0), at(0), None, [("é, x ", 0.75), ("NA", 0.25)]),
@@ -171,3 +181,15 @@ def test_real_files_are_read_whatever_their_names_and_empty_ones_are_quarantined
     assert tuples(workspace.read("invalid_summaries"), "reason") == [("empty_file",)]
     assert tuples(exchange.read_prediction_csv(spark, source), "run", "status") == [("_r", "ok")] * 3
     assert tuples(exchange.read_eval_summaries(spark, Inputs(summaries=f"{root}/r/_x.json")), "run") == [("r",)]
+
+
+@pytest.mark.parametrize(("kind", "number"), [("double", float), ("bigint", int)])
+def test_class_columns_are_filled_without_searching_the_map_for_each(spark, monkeypatch, kind, number):
+    monkeypatch.setattr(wide_csv, "_CELLS_PER_BATCH", 4)
+    large = number(2**60 + 1)
+    maps = [{"b": number(1), "x": number(2)}, None, {}, {"a": None, "é": large}, {"é": number(4), "a": number(5)}]
+    rows = spark.createDataFrame(list(enumerate(maps)), f"id int, cells map<string, {kind}>").coalesce(1)
+    wide = wide_csv.widen(rows, "cells", ["a", "b", "é"], "p_")
+    assert wide.dtypes == [("id", "int"), ("p_a", kind), ("p_b", kind), ("p_é", kind)]
+    assert tuples(wide) == [(0, 0, 1, 0), (1, 0, 0, 0), (2, 0, 0, 0), (3, 0, 0, large), (4, 5, 0, 4)]
+    assert "element_at" not in plan_of(wide)
